@@ -1,0 +1,135 @@
+"""Redraw tangled outlines around the ground that the odd-crossings rule gives them."""
+
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from fractions import Fraction
+from itertools import pairwise
+from math import atan2, tau
+
+import numpy as np
+import pyarrow as pa
+
+from tractwise.operators.outlines.audit import is_faulty
+from tractwise.operators.outlines.batch import (
+    Outlines,
+    cross,
+    encloses,
+    meetings,
+    nest_holes,
+    signed_area,
+    to_coordinates,
+)
+
+Point = tuple[float, float]
+Edge = tuple[Point, Point]
+
+# A crossing point is rounded to doubles, which can tip a new edge over a vertex right beside it.
+_MAX_CUTTING_ROUNDS = 20
+
+
+def repair_batch(coordinates: pa.Array) -> pa.Array:
+    """New coordinates for each faulty outline, empty if it encloses nothing; null for the others."""
+    outlines = Outlines.of(coordinates)
+    faulty = enumerate(is_faulty(outlines))
+    return to_coordinates([_redraw(outlines, index) if fault else None for index, fault in faulty])
+
+
+def area_batch(coordinates: pa.Array) -> pa.Array:
+    """The enclosed area of each outline. Only one that is not a single simple ring is redrawn."""
+    outlines = Outlines.of(coordinates)
+    xy, count = outlines.xy, outlines.count_per_outline
+    following = xy[outlines.edge_ends(np.arange(len(xy)))]
+    real = (xy != following).any(axis=1)
+    a, b, outline = xy[real], following[real], outlines.outline[real]
+    origin = a[np.searchsorted(outline, outline)]
+    area = abs(np.bincount(outline, cross(a - origin, b - origin), len(coordinates))) / 2
+    # In a simple ring each edge meets just its two neighbours: as many meetings as edges.
+    touches_itself = count(outline[meetings(a, b, outline)[0]]) != count(outline)
+    for index in np.flatnonzero(touches_itself | (count(outlines.outline_of_ring) > 1)):
+        area[index] = sum(signed_area(ring) for rings in _redraw(outlines, index) for ring in rings)
+    return pa.array(area, mask=coordinates.is_null().to_numpy(zero_copy_only=False))
+
+
+def _redraw(outlines: Outlines, index: int) -> list[list[np.ndarray]]:
+    """One outline as polygons of simple rings: shells counterclockwise, holes clockwise."""
+    starts = np.arange(*np.searchsorted(outlines.outline, [index, index + 1]))
+    a, b = outlines.xy[starts].tolist(), outlines.xy[outlines.edge_ends(starts)].tolist()
+    edges = _cut_where_they_meet(_uncancelled(zip(map(tuple, a), map(tuple, b))))
+    if not edges:
+        return []
+    rings = [np.array(ring) for ring in _trace(edges)]
+    shells = [ring for ring in rings if signed_area(ring) > 0]
+    return nest_holes(shells, [ring for ring in rings if signed_area(ring) < 0])
+
+
+def _uncancelled(edges: Iterable[Edge]) -> list[Edge]:
+    """The edges that bound something: not empty, and not drawn an even number of times."""
+    drawn = Counter((min(edge), max(edge)) for edge in edges if edge[0] != edge[1])
+    return [edge for edge, times in drawn.items() if times % 2]
+
+
+def _cut_where_they_meet(edges: list[Edge]) -> list[Edge]:
+    """Cut edges until they meet only at their ends. Gives none if rounding never lets them."""
+    for _ in range(_MAX_CUTTING_ROUNDS):
+        ends = np.array(edges).reshape(-1, 2, 2)
+        stops = [set(edge) for edge in edges]
+        for i, j, proper in zip(*meetings(ends[:, 0], ends[:, 1], np.zeros(len(edges), int))):
+            if proper:
+                crossing = _crossing(edges[i], edges[j])
+                stops[i].add(crossing)
+                stops[j].add(crossing)
+            else:
+                stops[i].update(end for end in edges[j] if _lies_within(end, edges[i]))
+                stops[j].update(end for end in edges[i] if _lies_within(end, edges[j]))
+        if all(len(points) == 2 for points in stops):
+            return edges
+        edges = _uncancelled(piece for cut in map(_pieces, edges, stops) for piece in cut)
+    return []
+
+
+def _lies_within(point: Point, edge: Edge) -> bool:
+    (x, y), (x1, y1), (x2, y2) = point, *edge
+    return edge[0] < point < edge[1] and (x2 - x1) * (y - y1) == (y2 - y1) * (x - x1)
+
+
+def _crossing(edge: Edge, other: Edge) -> Point:
+    """Computed exactly and rounded once, so that all edges through one point agree on it."""
+    (x1, y1), (x2, y2), (x3, y3), (x4, y4) = (map(Fraction, point) for point in (*edge, *other))
+    along = ((x3 - x1) * (y4 - y3) - (y3 - y1) * (x4 - x3)) / (
+        (x2 - x1) * (y4 - y3) - (y2 - y1) * (x4 - x3) or 1
+    )
+    return float(x1 + along * (x2 - x1)), float(y1 + along * (y2 - y1))
+
+
+def _pieces(edge: Edge, stops: set[Point]) -> Iterator[Edge]:
+    start, end = edge
+    inner = sorted(stops - {start, end}, key=lambda p: (abs(p[0] - start[0]), abs(p[1] - start[1])))
+    return pairwise([start, *inner, end])
+
+
+def _trace(edges: list[Edge]) -> Iterator[list[Point]]:
+    """Walk the edges with the enclosed ground on the left, closing a ring at each revisit."""
+    a, b = np.array(edges).transpose(1, 0, 2)
+    fans = defaultdict(list)
+    for start, end in edges:
+        fans[start].append(end)
+        fans[end].append(start)
+    for (x, y), fan in fans.items():
+        fan.sort(key=lambda point: atan2(point[1] - y, point[0] - x) % tau or tau)
+    unwalked = set(edges)
+    for start, end in edges:
+        if (start, end) not in unwalked:
+            continue
+        # Around a vertex, enclosed and open wedges alternate, beginning just north of east.
+        if encloses(a, b, np.array(start)) == (fans[start].index(end) % 2 == 0):
+            start, end = end, start
+        path = {start: None}
+        while (edge := (min(start, end), max(start, end))) in unwalked:
+            unwalked.remove(edge)
+            if end in path:
+                ring = [end]
+                while end in path:
+                    ring.append(path.popitem()[0])
+                yield ring[::-1]
+            path[end] = None
+            start, end = end, fans[end][fans[end].index(start) - 1]
