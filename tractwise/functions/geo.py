@@ -28,7 +28,7 @@ def in_box(longitude: Sql = "longitude", latitude: Sql = "latitude") -> Sql:
 
 def point(longitude: Sql, latitude: Sql) -> Sql:
     """A GeoJSON point, whose coordinates may be null."""
-    return record({"type": "'Point'", "coordinates": f"array({longitude}, {latitude})"})
+    return f"cast(struct('Point', array({longitude}, {latitude})) AS {POINT_TYPE})"
 
 
 def point_or_null(longitude: Sql, latitude: Sql) -> Sql:
@@ -69,7 +69,7 @@ def is_shape(shape: Sql) -> Sql:
 
 def multi_polygon(coordinates: Sql) -> Sql:
     """A shape that is valid GeoJSON as it is stored, or null without coordinates."""
-    shape = record({"type": "'MultiPolygon'", "coordinates": coordinates})
+    shape = f"cast(struct('MultiPolygon', {coordinates}) AS {SHAPE_TYPE})"
     return f"IF({coordinates} IS NULL, NULL, {shape})"
 
 

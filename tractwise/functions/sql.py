@@ -6,13 +6,16 @@ Sql = str
 Scalar = str | int | float | bool | None
 Layout = Mapping[str, "Sql | Layout"]
 
+# Spark would replace ${name} by the value of that setting, even inside quotes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def literal(value: Scalar) -> Sql:
     """A Python value as a constant. Floats become doubles, never decimals."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, float):
         return f"double('{float(value)!r}')"
     return str(value)

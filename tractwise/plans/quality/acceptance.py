@@ -1,5 +1,6 @@
 """The acceptance check of a census load against figures that are known from outside."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -30,6 +31,13 @@ class Expectations:
     min_state_percent: int = 95
     percentages: Sequence[str] = MAIN_RATES
 
+    @classmethod
+    def from_json(cls, text: str) -> "Expectations":
+        """Read an object with the fields above, whose region has a ``name`` and ``states``."""
+        fields = json.loads(text)
+        region = fields.pop("region")
+        return cls(Region(region["name"], tuple(region["states"])), **fields)
+
 
 # Official counts and population ranges of the north-east in the 2022 census.
 NORTHEAST_2022 = Expectations(
@@ -114,12 +122,12 @@ def run_acceptance(
 
     Every finding is reported first; then ``NotAccepted`` is raised if any is an error.
     """
-    tables, report = Tables(spark, data_dir), Report()
-    documents = AreaDocuments(tables, warehouse or Warehouse.scratch(spark)).everything()
+    tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    report = warehouse.report
     checks = (
         table_inventory(tables.read("census_themes"), expected.region),
         benchmark_reconciliation(spark, data_dir, expected),
-        block_coverage(documents),
+        block_coverage(AreaDocuments(tables, warehouse).everything()),
     )
     # Each has one row per expected table, expectation or level.
     inventory, findings, coverage = run_together(spark, [check.collect for check in checks])

@@ -31,6 +31,11 @@ def _sum(first: int, last: int) -> Sql:
     return sum_or_zero(variables(first, last))
 
 
+# Sanitation is counted in one theme and divided by the dwellings of another. Without the first,
+# its sums would read as 0 and give shares of 0 instead of none.
+_HAS_SANITATION = "has_caracteristicas_domicilio2"
+_DWELLINGS = f"IF({_HAS_SANITATION}, v0003, NULL)"
+
 # The formulas, over the census's own variable numbers.
 HEADCOUNT = {
     POPULATION: "bigint(v0001)",
@@ -50,14 +55,14 @@ RACE = {
     "pct_indigena": share("v01321", _sum(1317, 1321)),
 }
 SANITATION = {
-    WATER: share("v00111", "v0003"),
-    SEWERAGE: share("v00309", "v0003"),
-    "pct_lixo_coletado": share("v00397 + v00398", "v0003"),
-    "pct_agua_inadequada": share(_sum(113, 118), "v0003"),
-    "pct_esgoto_inadequado": share(sum_or_zero(["v00311", *variables(313, 316)]), "v0003"),
-    "pct_lixo_inadequado": share(_sum(399, 402), "v0003"),
-    "pct_dom_sem_banheiro": share("v00238", "v0003"),
-    "pct_agua_nao_encanada": share("v00201", "v0003"),
+    WATER: share("v00111", _DWELLINGS),
+    SEWERAGE: share("v00309", _DWELLINGS),
+    "pct_lixo_coletado": share("v00397 + v00398", _DWELLINGS),
+    "pct_agua_inadequada": share(_sum(113, 118), _DWELLINGS),
+    "pct_esgoto_inadequado": share(sum_or_zero(["v00311", *variables(313, 316)]), _DWELLINGS),
+    "pct_lixo_inadequado": share(_sum(399, 402), _DWELLINGS),
+    "pct_dom_sem_banheiro": share("v00238", _DWELLINGS),
+    "pct_agua_nao_encanada": share("v00201", _DWELLINGS),
 }
 LITERACY = {ILLITERACY: share("v00901", f"v00901 + {_sum(748, 760)}")}
 FAMILY = {"pct_responsavel_feminino": share("v01063", "v01042")}
@@ -166,7 +171,7 @@ def census_race(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_sanitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight water, sewage, waste and bathroom shares of every area that has sanitation figures."""
     cells = _cells_per_area(_themes(spark, data_dir), SANITATION.values())
-    return project(cells.where("has_caracteristicas_domicilio2"), *AREA_KEY, **SANITATION)
+    return project(cells.where(_HAS_SANITATION), *AREA_KEY, **SANITATION)
 
 
 def census_literacy_family_deaths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,6 @@ from tractwise.functions.geo import COORDINATES_TYPE
 from tractwise.functions.parsing import NOT_OFFERED
 from tractwise.functions.sql import Sql, literal
 from tractwise.operators.outlines.batch import to_coordinates
-from tractwise.operators.ranking import running_total
 from tractwise.operators.relational import aggregate, project
 from tractwise.sources import delimited, shapefiles, workbooks
 from tractwise.sources.archives import DAMAGE, UnusableFile, find_member, open_archive, status_of
@@ -36,36 +35,15 @@ FILE_ORDER = "struct(file_id, record_no)"
 _FILE_COLUMNS = ("file_id", "file_path", "kind", "nivel", "dataset", "uf")
 _BATCH_ROWS = 2_000
 
-# The items of a file that is one strict UTF-8 JSON array, as text; null for any other content.
-# The extra brackets make the parser read to the end instead of stopping after the first value.
-_JSON_DOCUMENTS = (
-    "from_json(concat('[', try_validate_utf8(string(content)), ']'), 'array<array<string>>',"
-    " map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
+# Spark's parser stops after the first value, so a file is parsed inside a list that goes on with
+# this marker. Only a file that is one array and nothing else lets the parser get that far.
+_END_MARKER = "end of the landed file"
+_JSON_AND_MARKER = (
+    f"from_json(concat('[', try_validate_utf8(string(content)), ',[\"{_END_MARKER}\"]]'),"
+    " 'array<array<string>>', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
 )
 
 
-def land_files(
-    spark: SparkSession, pattern: str, kind: str, after_file_id: int = 0, **labels: str | None
-) -> DataFrame:
-    """Rows of the files table for the files that match a path pattern.
-
-    They are numbered from ``after_file_id + 1`` by file time. ``labels`` gives their ``nivel``,
-    ``dataset`` and ``uf``.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
-    order = ["modificationTime", "path"]
-    numbers = running_total(files.selectExpr(*order), [], order).selectExpr("path", "running")
-    return project(
-        files.join(numbers, "path"),
-        file_id=f"running + {after_file_id}",
-        file_path="path",
-        kind=literal(kind),
-        **{name: f"string({literal(labels.get(name))})" for name in ("nivel", "dataset", "uf")},
-        modified_at="modificationTime",
-        content="content",
-    )
-
-
 def spread(files: DataFrame) -> DataFrame:
     """Deal the files out to at least one task per core; their size says little about the work."""
     cores = files.sparkSession.sparkContext.defaultParallelism
@@ -167,8 +145,9 @@ def scan_shapefiles(files: DataFrame, reproject: bool = False) -> DataFrame:
 
 def with_json_items(files: DataFrame, wanted: Sql = "true") -> DataFrame:
     """Add ``items``: the elements, as text, of each wanted file that is a JSON array; else null."""
-    parsed = project(files, "*", _documents=f"IF({wanted}, {_JSON_DOCUMENTS}, NULL)")
-    return project(parsed, *files.columns, items="IF(size(_documents) = 1, _documents[0], NULL)")
+    parsed = project(files, "*", _values=f"IF({wanted}, {_JSON_AND_MARKER}, NULL)")
+    complete = f"get(_values, 1) = array('{_END_MARKER}')"
+    return project(parsed, *files.columns, items=f"IF({complete}, _values[0], NULL)")
 
 
 def scan_json_objects(files: DataFrame, schema: str) -> DataFrame:
