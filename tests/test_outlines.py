@@ -21,6 +21,8 @@ BOW_TIE = [[[[0, 0], [4, 4], [4, 0], [0, 4], [0, 0]]]]
 # On a coarse lattice, random rings touch, overlap and run through each other's vertices.
 LATTICE = st.integers(0, 5).map(lambda step: -35 + step / 1024)
 DECIMALS = st.integers(0, 9_999).map(lambda step: round(-35 + step / 1e6, 6))
+# Around zero, differences of decimals are rounded, and points that look collinear are not quite.
+EQUATOR = st.integers(-3, 3).map(lambda step: step / 10)
 thorough = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
 
@@ -37,24 +39,29 @@ def column(outlines: list) -> pa.Array:
 
 
 @thorough
-@given(batches(LATTICE) | batches(DECIMALS))
+@given(batches(LATTICE) | batches(DECIMALS) | batches(EQUATOR))
 def test_audit_finds_what_comparing_all_edges_finds(outlines):
     assert audit_batch(column(outlines)).to_pylist() == list(map(geometry.faults, outlines))
 
 
 @thorough
-@given(batches(LATTICE) | batches(DECIMALS))
+@given(batches(LATTICE) | batches(DECIMALS) | batches(EQUATOR))
 def test_repair_gives_valid_outlines_around_the_same_ground(outlines):
-    for before, after in zip(outlines, repair_batch(column(outlines)).to_pylist()):
-        assert (after is None) == (not any(geometry.faults(before).values()))
-        if after is not None:
-            assert not any(geometry.faults(after).values())
+    coordinates, statuses = (array.to_pylist() for array in repair_batch(column(outlines)))
+    for before, after, status in zip(outlines, coordinates, statuses):
+        area = geometry.enclosed_area(before)
+        if not any(geometry.faults(before).values()):
+            assert (status, after) == ("valid", before)
+        elif not area:
+            assert (status, after) == ("failed", before)
+        else:
+            assert status == "repaired" and not any(geometry.faults(after).values())
             # Drawing both on top of each other leaves only the ground on which they differ.
-            assert geometry.enclosed_area(before + after) <= geometry.enclosed_area(before) / 10**6
+            assert geometry.enclosed_area(before + after) <= area / 10**6
 
 
 @thorough
-@given(batches(LATTICE) | batches(DECIMALS))
+@given(batches(LATTICE) | batches(DECIMALS) | batches(EQUATOR))
 def test_area_is_that_of_the_enclosed_ground(outlines):
     expected = [float(geometry.enclosed_area(outline)) for outline in outlines]
     assert area_batch(column(outlines)).to_pylist() == pytest.approx(expected, rel=1e-6, abs=1e-15)
@@ -117,5 +124,5 @@ def test_repair_statuses_and_repeating_a_repair(spark):
 
 def test_repair_keeps_holes_with_their_shells_and_islands_apart():
     nested = [[box(0, 0, 9, 9)[:-1]], [box(1, 1, 8, 8), box(3, 3, 4, 4)], [box(2, 2, 7, 7)]]
-    (polygons,) = repair_batch(column([nested])).to_pylist()
+    (polygons,) = repair_batch(column([nested]))[0].to_pylist()
     assert sorted([min(ring)[0] for ring in polygon] for polygon in polygons) == [[0, 1], [2, 3]]

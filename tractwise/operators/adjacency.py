@@ -6,9 +6,7 @@ A task settles one block at a time and Spark reconciles the nodes that blocks sh
 of rounds follows the number of blocks on a path rather than the number of areas.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame
 from tractwise.functions.geo import vertices_of, z_order
 from tractwise.functions.sql import Sql, is_in
 from tractwise.operators.lineage import checkpoint, measured_checkpoint
-from tractwise.operators.relational import aggregate, lookup, project, union_all
+from tractwise.operators.relational import aggregate, lookup, never_broadcast, project, union_all
 
 LINKS_PER_BLOCK = 500_000
 
@@ -92,7 +90,7 @@ def _links(areas: DataFrame, key: str, links_per_block: int) -> tuple[DataFrame,
     links = union_all([
         project(shared.where("uses = 2"), *spot, "a", "b", half_steps="2"),
         project(
-            lookup(corners, junctions, spot, "left_semi"),
+            lookup(corners, never_broadcast(junctions), spot, "left_semi"),
             *spot,
             "a",
             b="concat('v', longitude, ' ', latitude)",
@@ -154,21 +152,27 @@ def _contract_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _settle_block(key: tuple[int], links: pd.DataFrame, labels: pd.DataFrame) -> pd.DataFrame:
     """Spread the known labels through one block, nearest first and then by lowest source."""
-    neighbours = defaultdict(list)
-    for a, b, half_steps in zip(links["a"], links["b"], links["half_steps"]):
-        neighbours[a].append((b, half_steps))
-        neighbours[b].append((a, half_steps))
-    queue = sorted(zip(labels["distance"], labels["source"], labels["node"]))
-    best = {}
-    while queue:
-        distance, source, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = (distance, source)
-            for other, half_steps in neighbours[node]:
-                if other not in best:
-                    heapq.heappush(queue, (distance + half_steps, source, other))
-    rows = [(*key, node, *best.get(node, (None, None))) for node in neighbours]
-    return pd.DataFrame(rows, columns=["block", "node", "distance", "source"], dtype=object)
+    tails, nodes = pd.factorize(pd.concat([links["a"], links["b"]]))
+    order = np.argsort(tails)
+    heads, lengths = np.roll(tails, len(links))[order], np.tile(links["half_steps"], 2)[order]
+    degree = np.bincount(tails)
+    first_link = np.cumsum(degree) - degree
+
+    # A label is one integer that sorts by distance and then by source.
+    ranks, sources = pd.factorize(labels["source"], sort=True)
+    unit, unreached = np.int64(len(sources) + 1), np.iinfo(np.int64).max
+    best = np.full(len(nodes), unreached)
+    frontier = nodes.get_indexer(labels["node"])
+    best[frontier] = labels["distance"] * unit + ranks
+    while len(frontier):
+        fan = degree[frontier]
+        leaving = np.repeat(first_link[frontier] - np.cumsum(fan) + fan, fan) + np.arange(fan.sum())
+        offers, targets = np.repeat(best[frontier], fan) + lengths[leaving] * unit, heads[leaving]
+        frontier = np.unique(targets[offers < best[targets]])
+        np.minimum.at(best, targets, offers)
+    rank = np.where(best == unreached, len(sources), best % unit)
+    source = np.append(sources.to_numpy(object), None)[rank]
+    return pd.DataFrame({"block": key[0], "node": nodes, "distance": best // unit, "source": source})
 
 
 def _share_best_labels(labels: DataFrame) -> DataFrame:

@@ -41,6 +41,15 @@ def measured_checkpoint(frame: DataFrame, /, **figures: Sql) -> tuple[DataFrame,
     return checkpoint(frame), observation.get
 
 
+def broadcast_if_small(frame: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Count a table of short rows and mark it for broadcast if they are few.
+
+    The other side of a join is then not shuffled at all. A larger table joins as usual.
+    """
+    frame, size = measured_checkpoint(frame)
+    return F.broadcast(frame) if size["rows"] <= max_rows else frame
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Compute a wide table once and keep it as Parquet, so that readers can prune columns."""
     spark = frame.sparkSession

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tractwise.functions.sql import Sql, all_of, any_of, array, identifier, literal, packed, record
-from tractwise.operators.relational import aggregate, lookup, project, union_all
+from tractwise.operators.relational import aggregate, lookup, never_broadcast, project, union_all
 
 OUTCOME = "outcome"
 MATCHED_ROWS = "matched_rows"
@@ -49,24 +49,36 @@ def outcome_with_match_as(label: str) -> Sql:
 
 
 def upsert_fields(
-    target: DataFrame, updates: DataFrame, keys: Sequence[str], rules: FieldRules
+    target: DataFrame,
+    updates: DataFrame,
+    keys: Sequence[str],
+    rules: FieldRules,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Apply each update to every target row with its key, or insert it if there is none.
 
-    ``updates`` has one row per key, none null. The target may repeat keys or lack them.
+    ``updates`` has one row per key, none null. The target may repeat keys or lack them; if it is
+    known not to, ``unique_keys`` saves a pass over both tables.
     """
     old, new = _aligned(target, updates.selectExpr(*keys, *rules.columns))
+    existing = project(old, "*", _old="true")
+    changes = project(new, *keys, _new=packed(rules.columns))
+    if unique_keys:
+        paired = existing.join(changes, list(keys), "full")
+    else:
+        # Spark cannot split a hot key in a full outer join, but it can in either half of one.
+        unmatched = changes.join(target.selectExpr(*keys).distinct(), list(keys), "left_anti")
+        paired = union_all([lookup(existing, changes, keys), unmatched])
     values = _updated_values(old.schema, rules)
     same = all_of(f"{value} <=> {identifier(name)}" for name, value in values.items())
     columns = {name: identifier(name) for name in old.columns}
-    columns |= {name: f"IF(_new IS NULL, {columns[name]}, {value})" for name, value in values.items()}
+    for name, value in values.items():
+        columns[name] = f"IF(_new IS NULL, {columns[name]}, {value})"
     columns[OUTCOME] = (
-        f"CASE WHEN _new IS NULL THEN 'kept' WHEN {same} THEN 'unchanged' ELSE 'modified' END"
+        "CASE WHEN _new IS NULL THEN 'kept' WHEN _old IS NULL THEN 'inserted'"
+        f" WHEN {same} THEN 'unchanged' ELSE 'modified' END"
     )
-    matched = lookup(old, project(new, *keys, _new=packed(rules.columns)), keys)
-    unmatched = new.join(target.selectExpr(*keys).distinct(), list(keys), "left_anti")
-    inserted = project(unmatched, "*", **{OUTCOME: "'inserted'"})
-    return project(matched, **columns).unionByName(inserted)
+    return project(paired, **columns)
 
 
 def has_any_key(keys: Sequence[str]) -> Sql:
@@ -99,7 +111,7 @@ def replace_rows(
         _old="any_value(_old)",
     )
     loaded = project(
-        new.join(claims, key, "left"),
+        new.join(never_broadcast(claims), key, "left"),
         *map(identifier, content),
         **{
             identity: "_identity",
@@ -122,8 +134,9 @@ def _aligned(target: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _updated_values(schema: StructType, rules: FieldRules) -> dict[str, Sql]:
-    """The value of each column that can change in a row that is matched with ``_new``."""
+    """The value of each column that can change in a row that has an update, ``_new``."""
     values = {name: "NULL" for name in rules.clear if name in schema.names}
+    values |= {name: f"IF(_old IS NULL, _new.{name}, {name})" for name in rules.on_insert}
     values |= {name: f"coalesce(_new.{name}, {name})" for name in rules.unless_null}
     values |= {name: f"_new.{name}" for name in rules.overwrite if "." not in name}
     for block in {path.partition(".")[0] for path in rules.overwrite if "." in path}:

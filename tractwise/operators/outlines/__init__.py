@@ -6,6 +6,7 @@ Arrow batches with NumPy. Shapes must be usable or null, as ``spatial.with_exten
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,18 +47,25 @@ def simplified(shapes: DataFrame, tolerance: float | str) -> DataFrame:
     )
 
 
-def repaired(shapes: DataFrame) -> DataFrame:
+def repaired(shapes: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Redraw invalid outlines around the same ground, and tell what was done in ``repair_status``.
 
     The status is ``absent``, ``valid``, ``repaired``, or ``failed`` for an outline that encloses
-    nothing and is left as it was.
+    nothing and is left as it was. With a ``tolerance``, the same pass also does ``simplified``.
     """
+
+    def mend(coordinates: pa.Array) -> pa.Array:
+        coordinates, status = repair_batch(coordinates)
+        if tolerance:
+            coordinates = simplify_batch(coordinates, pa.repeat(tolerance, len(coordinates)))
+        return pa.StructArray.from_arrays([coordinates, status], ["coordinates", "status"])
+
+    mended = _per_outline(mend, f"struct<coordinates: {COORDINATES_TYPE}, status: string>")
     return project(
-        shapes.withColumn("_redrawn", _per_outline(repair_batch, COORDINATES_TYPE)),
-        "* EXCEPT (geometria, _redrawn)",
-        geometria=multi_polygon("IF(array_size(_redrawn) > 0, _redrawn, geometria.coordinates)"),
-        repair_status="CASE WHEN geometria IS NULL THEN 'absent' WHEN _redrawn IS NULL THEN 'valid'"
-        " WHEN size(_redrawn) = 0 THEN 'failed' ELSE 'repaired' END",
+        shapes.withColumn("_mended", mended),
+        "* EXCEPT (geometria, _mended)",
+        geometria=multi_polygon("_mended.coordinates"),
+        repair_status="_mended.status",
     )
 
 

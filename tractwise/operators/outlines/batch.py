@@ -1,6 +1,7 @@
 """A batch of outlines as flat NumPy arrays, and the plane geometry that the operators share."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,22 @@ def cross(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return u[..., 0] * v[..., 1] - u[..., 1] * v[..., 0]
 
 
+def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Per row of points, 1 if ``c`` is left of the line from ``a`` to ``b``, -1 if right, else 0.
+
+    The answer is exact: the rare cases that rounding could decide are redone in fractions.
+    """
+    a, b, c = np.broadcast_arrays(*np.atleast_2d(a, b, c))
+    u, v = b - a, c - a
+    left, right = u[:, 0] * v[:, 1], u[:, 1] * v[:, 0]
+    side = np.sign(left - right)
+    close = np.flatnonzero(abs(left - right) < 1e-15 * abs(left + right))
+    for row in close[(b[close] != c[close]).any(axis=1)]:
+        (ax, ay), (bx, by), (cx, cy) = (map(Fraction, points[row]) for points in (a, b, c))
+        side[row] = np.sign((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
+    return side
+
+
 def signed_area(ring: np.ndarray) -> float:
     """The area of a simple ring, positive if it runs counterclockwise."""
     spokes = ring - ring[:1]
@@ -77,7 +94,7 @@ def encloses(a: np.ndarray, b: np.ndarray, point: np.ndarray) -> bool:
     """Whether an eastward ray, starting just north-east of ``point``, crosses oddly many edges."""
     straddles = (a[:, 1] > point[1]) != (b[:, 1] > point[1])
     a, b = a[straddles], b[straddles]
-    return bool(np.count_nonzero(cross(b - a, point - a) * np.sign(b[:, 1] - a[:, 1]) > 0) % 2)
+    return bool(np.count_nonzero(turn(a, b, point) == np.sign(b[:, 1] - a[:, 1])) % 2)
 
 
 def meetings(
@@ -95,9 +112,8 @@ def meetings(
     low, high = np.minimum(a, b), np.maximum(a, b)
 
     def sides(edge: np.ndarray, other: np.ndarray) -> np.ndarray:
-        origin, direction = a[edge], b[edge] - a[edge]
-        first, second = cross(direction, a[other] - origin), cross(direction, b[other] - origin)
-        return np.sign(first) * np.sign(second)
+        start, end = a[edge], b[edge]
+        return turn(start, end, a[other]) * turn(start, end, b[other])
 
     found = [(order[:0], order[:0], np.zeros(0, bool))]
     sweeping, gap = np.arange(len(order)), 0

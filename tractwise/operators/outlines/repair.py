@@ -1,10 +1,11 @@
 """Redraw tangled outlines around the ground that the odd-crossings rule gives them."""
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
-from math import atan2, tau
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from tractwise.operators.outlines.batch import (
     nest_holes,
     signed_area,
     to_coordinates,
+    turn,
 )
 
 Point = tuple[float, float]
@@ -25,13 +27,22 @@ Edge = tuple[Point, Point]
 
 # A crossing point is rounded to doubles, which can tip a new edge over a vertex right beside it.
 _MAX_CUTTING_ROUNDS = 20
+_SAME_POINT_DEGREES = 1e-13
 
 
-def repair_batch(coordinates: pa.Array) -> pa.Array:
-    """New coordinates for each faulty outline, empty if it encloses nothing; null for the others."""
+def repair_batch(coordinates: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The outlines with the faulty ones redrawn, and the status of each."""
     outlines = Outlines.of(coordinates)
-    faulty = enumerate(is_faulty(outlines))
-    return to_coordinates([_redraw(outlines, index) if fault else None for index, fault in faulty])
+    status = np.where(coordinates.is_null(), "absent", "valid").astype(object)
+    source, redrawn = np.arange(len(coordinates)), []
+    for index in np.flatnonzero(is_faulty(outlines)):
+        polygons = _redraw(outlines, index)
+        status[index] = "repaired" if polygons else "failed"
+        if polygons:
+            source[index] = len(coordinates) + len(redrawn)
+            redrawn.append(polygons)
+    old_and_new = pa.concat_arrays([coordinates, to_coordinates(redrawn).cast(coordinates.type)])
+    return old_and_new.take(source), pa.array(status, pa.string())
 
 
 def area_batch(coordinates: pa.Array) -> pa.Array:
@@ -57,9 +68,12 @@ def _redraw(outlines: Outlines, index: int) -> list[list[np.ndarray]]:
     edges = _cut_where_they_meet(_uncancelled(zip(map(tuple, a), map(tuple, b))))
     if not edges:
         return []
-    rings = [np.array(ring) for ring in _trace(edges)]
-    shells = [ring for ring in rings if signed_area(ring) > 0]
-    return nest_holes(shells, [ring for ring in rings if signed_area(ring) < 0])
+    shells, holes = [], []
+    for ring in _trace(edges):
+        west = ring.index(min(ring))
+        counterclockwise = turn(ring[:-1][west - 1], ring[west], ring[west + 1])[0] > 0
+        (shells if counterclockwise else holes).append(np.array(ring))
+    return nest_holes(shells, holes)
 
 
 def _uncancelled(edges: Iterable[Edge]) -> list[Edge]:
@@ -88,17 +102,20 @@ def _cut_where_they_meet(edges: list[Edge]) -> list[Edge]:
 
 
 def _lies_within(point: Point, edge: Edge) -> bool:
-    (x, y), (x1, y1), (x2, y2) = point, *edge
-    return edge[0] < point < edge[1] and (x2 - x1) * (y - y1) == (y2 - y1) * (x - x1)
+    return edge[0] < point < edge[1] and not turn(*edge, point).any()
 
 
 def _crossing(edge: Edge, other: Edge) -> Point:
-    """Computed exactly and rounded once, so that all edges through one point agree on it."""
+    """Computed exactly and rounded once, so that all edges through one point agree on it.
+
+    An end that lies within rounding error of the crossing stands in for it.
+    """
     (x1, y1), (x2, y2), (x3, y3), (x4, y4) = (map(Fraction, point) for point in (*edge, *other))
-    along = ((x3 - x1) * (y4 - y3) - (y3 - y1) * (x4 - x3)) / (
-        (x2 - x1) * (y4 - y3) - (y2 - y1) * (x4 - x3) or 1
-    )
-    return float(x1 + along * (x2 - x1)), float(y1 + along * (y2 - y1))
+    to_other = (x3 - x1) * (y4 - y3) - (y3 - y1) * (x4 - x3)
+    along = to_other / ((x2 - x1) * (y4 - y3) - (y2 - y1) * (x4 - x3))
+    crossing = float(x1 + along * (x2 - x1)), float(y1 + along * (y2 - y1))
+    nearest = min(*edge, *other, key=partial(math.dist, crossing))
+    return nearest if math.dist(crossing, nearest) < _SAME_POINT_DEGREES else crossing
 
 
 def _pieces(edge: Edge, stops: set[Point]) -> Iterator[Edge]:
@@ -107,6 +124,13 @@ def _pieces(edge: Edge, stops: set[Point]) -> Iterator[Edge]:
     return pairwise([start, *inner, end])
 
 
+def _bearing(origin: Point, point: Point) -> Fraction:
+    """An exact stand-in for the angle from east, counterclockwise: above 0 and at most 4."""
+    east, north = (Fraction(end) - Fraction(start) for start, end in zip(origin, point))
+    eastward = east / (abs(east) + abs(north))
+    return 1 - eastward if north > 0 else 3 + eastward
+
+
 def _trace(edges: list[Edge]) -> Iterator[list[Point]]:
     """Walk the edges with the enclosed ground on the left, closing a ring at each revisit."""
     a, b = np.array(edges).transpose(1, 0, 2)
@@ -114,14 +138,16 @@ def _trace(edges: list[Edge]) -> Iterator[list[Point]]:
     for start, end in edges:
         fans[start].append(end)
         fans[end].append(start)
-    for (x, y), fan in fans.items():
-        fan.sort(key=lambda point: atan2(point[1] - y, point[0] - x) % tau or tau)
+    for vertex, fan in fans.items():
+        if len(fan) > 2:
+            fan.sort(key=partial(_bearing, vertex))
     unwalked = set(edges)
     for start, end in edges:
         if (start, end) not in unwalked:
             continue
         # Around a vertex, enclosed and open wedges alternate, beginning just north of east.
-        if encloses(a, b, np.array(start)) == (fans[start].index(end) % 2 == 0):
+        wedge = sorted(fans[start], key=partial(_bearing, start)).index(end)
+        if encloses(a, b, np.array(start)) == (wedge % 2 == 0):
             start, end = end, start
         path = {start: None}
         while (edge := (min(start, end), max(start, end))) in unwalked:

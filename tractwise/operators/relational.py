@@ -104,6 +104,14 @@ def lookup(
     return joined.drop("_key_hash")
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Have the next join shuffle a table that Spark would take for far smaller than it is.
+
+    Its estimates count an array as one item and an ``explode`` as one row.
+    """
+    return frame.hint("merge")
+
+
 def side_by_side(
     stacked: DataFrame,
     keys: Sequence[str],

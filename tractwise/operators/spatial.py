@@ -22,7 +22,7 @@ from tractwise.functions.geo import (
     vertices_of,
 )
 from tractwise.functions.sql import Sql, array, literal
-from tractwise.operators.relational import aggregate, project
+from tractwise.operators.relational import aggregate, never_broadcast, project
 
 PLANE_M_PER_DEGREE = 111_320
 SPHERE_M_PER_DEGREE = math.radians(EARTH_RADIUS_M)
@@ -187,13 +187,12 @@ def _points_with_edges(points: DataFrame, areas: DataFrame, reach_degrees: float
     )
     lowest, highest = _band(f"latitude - {reach}"), _band(f"latitude + {reach}")
     probes = project(
-        points_in_boxes(points, boxes),
+        points_in_boxes(points, never_broadcast(boxes)),
         "*",
         _own_band=_band("latitude"),
         _band=f"explode(sequence({lowest}, {highest}))",
     )
-    # Size estimates ignore explode, so without the hint Spark would broadcast the edges.
-    return probes.join(_edges_by_band(banded).hint("merge"), ["_area", "_band"])
+    return probes.join(never_broadcast(_edges_by_band(banded)), ["_area", "_band"])
 
 
 def _edges_by_band(banded: DataFrame) -> DataFrame:

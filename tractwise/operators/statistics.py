@@ -15,8 +15,9 @@ from tractwise.functions.distributions import (
     significance_stars,
 )
 from tractwise.functions.sql import literal
+from tractwise.operators.lineage import broadcast_if_small
 from tractwise.operators.ranking import running_total
-from tractwise.operators.relational import aggregate, project
+from tractwise.operators.relational import aggregate, lookup, project
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -61,10 +62,10 @@ def outliers(
     values: DataFrame, by: Sequence[str], iqr_factor: float = 1.5, z_limit: float = 3.0
 ) -> DataFrame:
     """The rows whose ``value`` is extreme in its group, ``by_iqr`` or ``by_z`` (its ``z_score``)."""
-    spread = describe(values, by).where("min_value < max_value")
+    spread = broadcast_if_small(describe(values, by).where("min_value < max_value"))
     z_score = "try_divide(value - mean, stddev)"
     flagged = project(
-        values.join(spread, list(by)),
+        lookup(values, spread, by, "inner"),
         *values.columns,
         z_score=z_score,
         by_iqr=f"greatest(q1 - value, value - q3) - {literal(iqr_factor)} * (q3 - q1) > {_MARGIN}",

@@ -29,7 +29,7 @@ class AreaDocuments:
 
     def upsert(self, level: str, updates: DataFrame, rules: FieldRules) -> None:
         """Merge one row per area into a level's documents and publish them."""
-        merged = upsert_fields(self.current(level), updates, AREA_KEY, rules)
+        merged = upsert_fields(self.current(level), updates, AREA_KEY, rules, unique_keys=True)
         self._loaded[level] = self._warehouse.publish(level, merged)
 
     def everything(self) -> DataFrame:

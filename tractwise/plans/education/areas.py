@@ -1,15 +1,17 @@
 """The education metrics of each municipality, neighbourhood and tract."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tractwise.functions.arithmetic import exact_mean
 from tractwise.functions.geo import point_or_null
 from tractwise.functions.parsing import whole
-from tractwise.functions.sql import labelled, literal
+from tractwise.functions.sql import is_in, labelled, literal
 from tractwise.functions.text import usable_name
-from tractwise.operators.relational import project
+from tractwise.operators.lineage import checkpoint_all
+from tractwise.operators.relational import never_broadcast, project
 from tractwise.plans.education.metrics import (
     METRICS,
     education_metrics,
@@ -41,28 +43,49 @@ OTHER_TRACT_TYPE = "outro"
 _WHEREABOUTS = ("sg_uf", "co_municipio", "no_municipio", "longitude", "latitude", "located")
 
 
-def school_facts(schools: DataFrame, records: DataFrame, results: DataFrame) -> DataFrame:
-    """Per geocoded school, where it is and all that the metrics need to know about it."""
-    narrow = schools.selectExpr("co_entidade", *_WHEREABOUTS, *metric_inputs(schools))
-    return with_measures(narrow, records, results)
+class AreaInputs(NamedTuple):
+    """What the metrics of any level are computed from. Each is read more than once."""
+
+    facts: DataFrame
+    """Per school, where it is and all that the metrics need to know about it."""
+    areas: DataFrame
+    """The current boundaries with their attributes."""
+    members: DataFrame
+    """Which school lies in which neighbourhood and tract."""
+
+
+def gather_inputs(
+    schools: DataFrame,
+    records: DataFrame,
+    results: DataFrame,
+    boundaries: DataFrame,
+    levels: Sequence[str],
+) -> AreaInputs:
+    """Checkpoint the inputs of some levels, placing the schools while their measures are joined."""
+    schools, areas = checkpoint_all(
+        schools.selectExpr("co_entidade", *_WHEREABOUTS, *metric_inputs(schools)),
+        current_outlines(boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES),
+    )
+    by_location = is_in("nivel", [level for level in levels if level != MUNICIPALITY])
+    placed = place_schools(schools, areas.where(by_location).drop(*BOUNDARY_ATTRIBUTES))
+    facts, members = checkpoint_all(
+        with_measures(schools, records, results), placed.selectExpr("co_entidade", *AREA_KEY)
+    )
+    return AreaInputs(facts, areas, members)
 
 
-def facts_from_tables(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """``school_facts`` of the input tables."""
+def inputs_from_tables(tables: Tables, warehouse: Warehouse, levels: Sequence[str]) -> AreaInputs:
+    """``gather_inputs`` from the input tables."""
     sheets = tables.optional("indicator_sheets")
-    schools = geocoded_schools(tables, warehouse)
-    return school_facts(schools, indicator_records(sheets), school_results(sheets))
-
-
-def described_outlines(boundaries: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """The current boundaries of some levels, with all their attributes."""
-    return current_outlines(boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES)
-
-
-def memberships(facts: DataFrame, areas: DataFrame) -> DataFrame:
-    """Which school lies in which of the ``described_outlines``."""
-    placed = place_schools(facts, areas.drop(*BOUNDARY_ATTRIBUTES))
-    return placed.selectExpr("co_entidade", *AREA_KEY)
+    # Municipalities group by declared code, and need boundaries only to draw them.
+    read = tables.optional if list(levels) == [MUNICIPALITY] else tables.read
+    return gather_inputs(
+        geocoded_schools(tables, warehouse),
+        indicator_records(sheets),
+        school_results(sheets, ["inse"]),
+        read("boundaries"),
+        levels,
+    )
 
 
 def declared_metrics(facts: DataFrame) -> DataFrame:
@@ -98,14 +121,15 @@ def placed_metrics(facts: DataFrame, members: DataFrame) -> DataFrame:
 
 def municipality_rows(facts: DataFrame, areas: DataFrame) -> DataFrame:
     """``declared_metrics`` with each municipality's outline, where there is one."""
-    return declared_metrics(facts).join(areas.selectExpr("cd_area", "geometria"), "cd_area", "left")
+    outlines = never_broadcast(areas.selectExpr("cd_area", "geometria"))
+    return declared_metrics(facts).join(outlines, "cd_area", "left")
 
 
 def placed_rows(facts: DataFrame, members: DataFrame, areas: DataFrame) -> DataFrame:
     """``placed_metrics`` with each area's outline, attributes and display labels."""
     neighbourhood = usable_name("nm_bairro")
     return project(
-        placed_metrics(facts, members).join(areas, list(AREA_KEY)),
+        placed_metrics(facts, members).join(never_broadcast(areas), list(AREA_KEY)),
         *AREA_KEY,
         *BOUNDARY_ATTRIBUTES,
         *METRICS,

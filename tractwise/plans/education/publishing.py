@@ -9,11 +9,17 @@ from tractwise.functions.arithmetic import round_binary
 from tractwise.functions.nested import camel_case
 from tractwise.functions.sql import Sql, record
 from tractwise.functions.text import usable_name
-from tractwise.operators.lineage import checkpoint, checkpoint_all
 from tractwise.operators.merge import FieldRules
 from tractwise.operators.relational import project, union_all
 from tractwise.plans.area_documents import AreaDocuments
-from tractwise.plans.education import areas as area_metrics
+from tractwise.plans.education.areas import (
+    AreaInputs,
+    declared_metrics,
+    inputs_from_tables,
+    municipality_rows,
+    placed_metrics,
+    placed_rows,
+)
 from tractwise.plans.education.metrics import MEANS, METRICS
 from tractwise.plans.geography.layers import OUTLINE_COUNTS, fit_for_maps
 from tractwise.plans.geography.placement import report_placement
@@ -86,19 +92,15 @@ def education_block() -> Sql:
 
 
 def publish_level(
-    level: str, facts: DataFrame, areas: DataFrame, warehouse: Warehouse, documents: AreaDocuments
+    level: str, inputs: AreaInputs, warehouse: Warehouse, documents: AreaDocuments
 ) -> DataFrame:
-    """Write one level's metrics with outlines for maps, load them, and return them as stored.
-
-    ``facts`` and ``areas`` are read several times and should be checkpointed.
-    """
-    reports = []
+    """Write one level's metrics with outlines for maps, load them, and return them as stored."""
+    areas, members = (frame.where(f"nivel = '{level}'") for frame in (inputs.areas, inputs.members))
     if level == MUNICIPALITY:
-        rows = area_metrics.municipality_rows(facts, areas)
+        rows, reports = municipality_rows(inputs.facts, areas), []
     else:
-        members = checkpoint(area_metrics.memberships(facts, areas))
-        rows = area_metrics.placed_rows(facts, members, areas)
-        reports.append(partial(report_placement, warehouse.report, level, facts, members))
+        rows = placed_rows(inputs.facts, members, areas)
+        reports = [partial(report_placement, warehouse.report, level, inputs.facts, members)]
 
     def write_and_load() -> DataFrame:
         name = f"gold/education/{level}"
@@ -125,18 +127,9 @@ def _publish_from_tables(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, levels: Sequence[str]
 ) -> tuple[list[DataFrame], AreaDocuments]:
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    # Municipalities group by declared code, and need boundaries only to draw them.
-    read = tables.optional if list(levels) == [MUNICIPALITY] else tables.read
-    boundaries = read("boundaries")
-    facts, *layers = checkpoint_all(
-        area_metrics.facts_from_tables(tables, warehouse),
-        *(area_metrics.described_outlines(boundaries, [level]) for level in levels),
-    )
+    inputs = inputs_from_tables(tables, warehouse, levels)
     documents = AreaDocuments(tables, warehouse)
-    loads = [
-        partial(publish_level, level, facts, areas, warehouse, documents)
-        for level, areas in zip(levels, layers)
-    ]
+    loads = [partial(publish_level, level, inputs, warehouse, documents) for level in levels]
     return run_together(spark, loads), documents
 
 
@@ -182,14 +175,10 @@ def education_blocks(
     Returns one row per area and field, read back from the export. Null metrics are left out.
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    facts, areas = checkpoint_all(
-        area_metrics.facts_from_tables(tables, warehouse),
-        area_metrics.described_outlines(tables.read("boundaries"), [NEIGHBOURHOOD, TRACT]),
+    facts, _, members = inputs_from_tables(tables, warehouse, [NEIGHBOURHOOD, TRACT])
+    metrics = union_all(
+        [declared_metrics(facts).selectExpr(*AREA_KEY, *METRICS), placed_metrics(facts, members)]
     )
-    metrics = union_all([
-        area_metrics.declared_metrics(facts).selectExpr(*AREA_KEY, *METRICS),
-        area_metrics.placed_metrics(facts, area_metrics.memberships(facts, areas)),
-    ])
     document = record({"nivel": "nivel", "cd_area": "cd_area", "educacao": education_block()})
     lines = metrics.selectExpr(f"to_json({document}, map('ignoreNullFields', 'true')) AS value")
     layout = "nivel string, cd_area string, educacao map<string, double>"

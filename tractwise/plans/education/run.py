@@ -1,15 +1,14 @@
 """The whole education side, from downloaded archives to published school and area documents."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.operators.geocoding import Geocoder
-from tractwise.operators.lineage import checkpoint
 from tractwise.operators.relational import last_per_key
 from tractwise.plans.area_documents import AreaDocuments
-from tractwise.plans.education.areas import described_outlines, school_facts
+from tractwise.plans.education.areas import gather_inputs
 from tractwise.plans.education.publishing import education_overview, publish_level
 from tractwise.plans.ingest.boundaries import as_boundaries, ingest_boundaries, layer_table
 from tractwise.plans.ingest.indicator_sheets import as_indicator_sheets, ingest_workbooks
@@ -19,6 +18,7 @@ from tractwise.plans.schools import indicators, locations
 from tractwise.plans.schools.documents import SCHOOL_DOCUMENTS, build_documents
 from tractwise.plans.schools.publishing import load_documents
 from tractwise.report import require_known
+from tractwise.session import run_together
 from tractwise.sources.landing import FILE_ORDER
 from tractwise.sources.tables import Tables, empty_table
 from tractwise.sources.warehouse import Warehouse
@@ -83,8 +83,12 @@ class _Run:
     def indicators(self) -> None:
         rows = ingest_workbooks(self.tables.read("landed_files"), self.warehouse, self.region)
         sheets = as_indicator_sheets(rows)
-        indicators.write_indicator_records(sheets, self.warehouse, self.region)
-        self.warehouse.write(indicators.SCHOOL_RESULTS, indicators.school_results(sheets))
+        results = indicators.school_results(sheets)
+        writes = [
+            partial(indicators.write_indicator_records, sheets, self.warehouse, self.region),
+            partial(self.warehouse.write, indicators.SCHOOL_RESULTS, results),
+        ]
+        run_together(self.warehouse.spark, writes)
 
     def geocoding(self) -> None:
         records = self.warehouse.read(REGIONAL_SCHOOLS)
@@ -93,27 +97,25 @@ class _Run:
         if self.geocoder is not None:
             locations.look_up_pending(locate(), self.tables, self.warehouse, self.geocoder)
         schools = locations.write_geocoded_schools(locate(), self.warehouse)
-        documents = self.warehouse.write(SCHOOL_DOCUMENTS, build_documents(schools, self._records))
-        load_documents(documents, self.tables, self.warehouse)
+        documents = build_documents(schools, self._records())
+        load_documents(self.warehouse.write(SCHOOL_DOCUMENTS, documents), self.tables, self.warehouse)
 
     def boundaries(self) -> None:
         ingest_boundaries(self.tables.read("landed_files"), self.warehouse)
 
     def areas(self, level: str) -> None:
-        layer = as_boundaries(self.warehouse.read(layer_table(level)))
-        areas = checkpoint(described_outlines(layer, [level]))
-        publish_level(level, self._facts, areas, self.warehouse, self.documents)
+        inputs = gather_inputs(
+            self.warehouse.read(locations.GEOCODED_SCHOOLS),
+            self._records(),
+            self._from_sheets(indicators.SCHOOL_RESULTS, indicators.school_results),
+            as_boundaries(self.warehouse.read(layer_table(level))),
+            [level],
+        )
+        publish_level(level, inputs, self.warehouse, self.documents)
 
-    @cached_property
     def _records(self) -> DataFrame:
         return self._from_sheets(indicators.INDICATOR_RECORDS, indicators.indicator_records)
 
-    @cached_property
-    def _facts(self) -> DataFrame:
-        schools = self.warehouse.read(locations.GEOCODED_SCHOOLS)
-        results = self._from_sheets(indicators.SCHOOL_RESULTS, indicators.school_results)
-        return checkpoint(school_facts(schools, self._records, results))
-
     def _from_sheets(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """A table of the optional indicators stage, empty if that stage has not run."""
         if self.warehouse.has(name):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.functions.parsing import whole
 from tractwise.operators.adjacency import connected_zones, steps_to_nearest
 from tractwise.operators.lineage import checkpoint, checkpoint_all
-from tractwise.operators.relational import aggregate, lookup, project
+from tractwise.operators.relational import aggregate, lookup, never_broadcast, project
 from tractwise.operators.spatial import points_in_areas
 from tractwise.plans.geography.layers import current_outlines
 from tractwise.plans.schools.locations import geocoded_schools, school_points
@@ -25,8 +25,9 @@ def deprived_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     profiles = area_profiles(tables.read("census_themes"), [TRACT], [POPULATION, ILLITERACY, SEWERAGE])
     outlines = current_outlines(tables.read("boundaries"), [TRACT]).where("geometria IS NOT NULL")
-    deprived = profiles.where(is_deprived(ILLITERACY, SEWERAGE)).join(outlines, "cd_area")
-    tracts = checkpoint(project(deprived, POPULATION, "geometria", cd_setor="cd_area"))
+    deprived = profiles.where(is_deprived(ILLITERACY, SEWERAGE))
+    drawn = deprived.join(never_broadcast(outlines), "cd_area")
+    tracts = checkpoint(project(drawn, POPULATION, "geometria", cd_setor="cd_area"))
     members = connected_zones(tracts, "cd_setor")
     zones = aggregate(
         members, ["zone_id"], zone_tracts="count(*)", zone_population=f"coalesce(sum({POPULATION}), 0)"

@@ -46,12 +46,8 @@ def current_outlines(
 
 
 def fit_for_maps(areas: DataFrame, level: str) -> DataFrame:
-    """Simplify ``geometria`` as far as the level allows and repair it, as GeoJSON.
-
-    Repair comes first, so that a mended outline is thinned like the others.
-    """
-    areas = repaired(areas)
-    return simplified(areas, MAP_TOLERANCES[level]) if level in MAP_TOLERANCES else areas
+    """Repair ``geometria`` and simplify it as far as the level allows, as a GeoJSON struct."""
+    return repaired(areas, MAP_TOLERANCES.get(level, 0.0))
 
 
 def boundary_layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

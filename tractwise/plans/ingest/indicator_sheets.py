@@ -30,7 +30,9 @@ _DESCRIPTIVE_HEADER = "^(NU|NO|SG|CO|ID)_"
 
 
 def header_row(dataset: str | None) -> int:
-    """Where the title rows of a dataset's sheets end."""
+    """Where the title rows of a dataset's sheets end. All quality-index sheets share a layout."""
+    if dataset and dataset.startswith("ideb_"):
+        return HEADER_ROWS["ideb_ai"]
     return HEADER_ROWS.get(dataset, USUAL_HEADER_ROW)
 
 

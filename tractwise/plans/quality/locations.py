@@ -1,17 +1,20 @@
 """Are the schools' coordinates there, and are they where the schools say they are?"""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.arithmetic import percent
 from tractwise.functions.geo import in_box
 from tractwise.functions.parsing import whole
 from tractwise.functions.text import match_key
-from tractwise.operators.lineage import checkpoint_all
+from tractwise.operators.lineage import broadcast_if_small, checkpoint, checkpoint_all
 from tractwise.operators.relational import aggregate, lookup, project
 from tractwise.operators.spatial import points_in_areas, points_in_boxes
 from tractwise.plans.geography.layers import OVERALL_BOX, current_outlines
 from tractwise.plans.geography.placement import place_schools
 from tractwise.plans.schools.locations import geocoded_schools, school_points
+from tractwise.session import run_together
 from tractwise.sources.tables import Tables
 from tractwise.territory import MUNICIPALITY, NEIGHBOURHOOD, TRACT
 
@@ -20,9 +23,10 @@ PLACEHOLDER = -999
 
 def outside_own_state(schools: DataFrame, tracts: DataFrame) -> DataFrame:
     """The located schools outside the box around their state's tracts, with the likely ``cause``."""
-    points, boxes = checkpoint_all(
-        school_points(schools, "sg_uf"),
-        aggregate(tracts.where("geometria IS NOT NULL"), ["uf"], **OVERALL_BOX),
+    boxes = aggregate(tracts.where("vertices > 0"), ["uf"], **OVERALL_BOX)
+    points, boxes = run_together(
+        schools.sparkSession,
+        [partial(checkpoint, school_points(schools, "sg_uf")), partial(broadcast_if_small, boxes)],
     )
     with_own_box = lookup(points, boxes.withColumnRenamed("uf", "sg_uf"), ["sg_uf"], "inner")
     strays = project(

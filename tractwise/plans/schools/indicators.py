@@ -1,6 +1,7 @@
 """Each school's performance measures, gathered from the indicator spreadsheets."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,15 +100,16 @@ def _measure(stage: Stage, measure: str) -> Sql:
     return cells[0] if len(cells) == 1 else f"double({sum_or_null(map(as_decimal, cells))})"
 
 
-def school_results(sheets: DataFrame) -> DataFrame:
-    """Each school's latest socioeconomic index and its observed and target quality scores."""
-    texts = {"inse": {"inse_classificacao": "inse_classificacao"}}
-    wide = side_by_side(
-        sheets, ["co_entidade"], "fonte", _RESULT_NUMBERS, texts, number, keep_last=True
-    )
-    fields = {name: name for name in RESULT_FIELDS}
-    fields["inse_classificacao"] = offered("inse_classificacao")
-    return project(wide, "co_entidade", **fields)
+def school_results(sheets: DataFrame, sources: Sequence[str] = tuple(_RESULT_NUMBERS)) -> DataFrame:
+    """Each school's latest socioeconomic index and its observed and target quality scores.
+
+    ``sources`` can narrow this to the fields of some of the three sheets.
+    """
+    numbers = {name: _RESULT_NUMBERS[name] for name in sources}
+    texts = {"inse": {"inse_class": "inse_classificacao"}}
+    wide = side_by_side(sheets, ["co_entidade"], "fonte", numbers, texts, number, keep_last=True)
+    fields = (field for outputs in numbers.values() for field in outputs)
+    return project(wide, "co_entidade", *fields, inse_classificacao=offered("inse_class"))
 
 
 def per_stage(records: DataFrame) -> DataFrame:

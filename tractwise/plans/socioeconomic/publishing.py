@@ -9,7 +9,7 @@ from tractwise.functions.nested import camel_case
 from tractwise.functions.sql import Sql, literal, record
 from tractwise.operators.lineage import checkpoint, measured_checkpoint
 from tractwise.operators.merge import FieldRules
-from tractwise.operators.relational import project, union_all, unpivot
+from tractwise.operators.relational import never_broadcast, project, union_all, unpivot
 from tractwise.plans.area_documents import AreaDocuments
 from tractwise.plans.geography.layers import OUTLINE_COUNTS, current_outlines, fit_for_maps
 from tractwise.plans.quality.census_inputs import municipal_gate_passes
@@ -84,7 +84,7 @@ def publish_level(
         outlines = current_outlines(tables.optional("boundaries"), [level])
         outlines = outlines.selectExpr("cd_area", "geometria")
         stored, outlines = run_together(warehouse.spark, [write, partial(checkpoint, outlines)])
-        drawn = fit_for_maps(stored.join(outlines, "cd_area", "left"), level)
+        drawn = fit_for_maps(stored.join(never_broadcast(outlines), "cd_area", "left"), level)
         rows, counts = measured_checkpoint(drawn, **OUTLINE_COUNTS)
         report.record(name, **counts)
         warnings = []

@@ -17,6 +17,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    # A run is many queries over the same wide rows: compile each projection once, not per query.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # The JVM never compiles a longer method, so the widest stages are faster in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -22,8 +22,6 @@ DAMAGE = (
     RuntimeError,
 )
 
-_CHUNK_BYTES = 1 << 22
-
 
 class UnusableFile(Exception):
     """A file that gives no rows. Its argument is the status that the audit shows."""
@@ -35,10 +33,17 @@ def status_of(error: Exception) -> str:
 
 
 def open_archive(content: bytes) -> zipfile.ZipFile:
-    """The archive held by a file's bytes."""
+    """The archive held by a file's bytes.
+
+    Its checksums are verified first, in constant memory, so that a reader can hand records on as
+    it goes without finding the damage halfway.
+    """
     if not content:
         raise UnusableFile("empty")
-    return zipfile.ZipFile(io.BytesIO(content))
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    if archive.testzip() is not None:
+        raise UnusableFile("unreadable")
+    return archive
 
 
 def find_member(archive: zipfile.ZipFile, suffix: str, containing: str = "") -> zipfile.ZipInfo:
@@ -48,10 +53,3 @@ def find_member(archive: zipfile.ZipFile, suffix: str, containing: str = "") ->
         if file_name.endswith(suffix) and containing in file_name.lower():
             return member
     raise UnusableFile("no_member")
-
-
-def verify(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> None:
-    """Check a member against its checksum, in constant memory, before any of it is handed on."""
-    with archive.open(member) as stream:
-        while stream.read(_CHUNK_BYTES):
-            pass

@@ -10,8 +10,6 @@ from itertools import islice
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 
-from tractwise.sources.archives import verify
-
 _ENCODING = "latin-1"
 _DELIMITER = ";"
 _BLOCK_BYTES = 1 << 22
@@ -31,7 +29,6 @@ def read_columns(
     Empty fields, absent columns and the end of a short record are null. Surplus fields and empty
     lines are ignored. Of two columns with one name, the first counts.
     """
-    verify(archive, member)
     header = read_header(archive, member)
     positions = [header.index(name) if name in header else None for name in wanted]
     done = 0

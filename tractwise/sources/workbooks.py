@@ -3,6 +3,8 @@
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from functools import cache
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -30,14 +32,14 @@ def sheet_rows(
     strings = []
     if _SHARED_STRINGS_PART in workbook.namelist():
         strings = [_rich_text(item) for item in _elements(workbook, _SHARED_STRINGS_PART, "si")]
-    number = 0
+    number, column_number = 0, cache(_column_number)
     for row in _elements(workbook, _sheet_part(workbook, sheet_name), "row"):
         number = int(row.get("r", number + 1))
         namespace = row.tag.removesuffix("row")
-        cells, column = {}, 0
+        cells, column, value_tag = {}, 0, f"{namespace}v"
         for cell in row.findall(f"{namespace}c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            kind, text = cell.get("t"), cell.findtext(f"{namespace}v")
+            column = column_number(cell.get("r", "").rstrip(digits)) or column + 1
+            kind, text = cell.get("t"), cell.findtext(value_tag)
             if kind == "s" and text:
                 text = strings[int(text)]
             elif kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
@@ -74,8 +76,8 @@ def _rich_text(item: Element) -> str:
     return "".join(piece.findtext(f"{namespace}t", "") for piece in pieces)
 
 
-def _column_number(cell_name: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in cell_name.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
