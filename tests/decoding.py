@@ -20,9 +20,13 @@ _HEADER_ROWS = {"inse": 1, "dsu": 10, "ideb": 10, "afd": 11, "ied": 11, "icg": 1
 
 
 def landed(folder: Path, kind: str, current_only: bool = True) -> list[dict]:
-    files = sorted(pq.read_table(folder / "landed_files.parquet").to_pylist(), key=lambda f: f["file_id"])
+    files = sorted(
+        pq.read_table(folder / "landed_files.parquet").to_pylist(), key=lambda f: f["file_id"]
+    )
     latest = {file["file_path"]: file for file in files}
-    return [f for f in files if f["kind"] == kind and (latest[f["file_path"]] is f or not current_only)]
+    return [
+        f for f in files if f["kind"] == kind and (latest[f["file_path"]] is f or not current_only)
+    ]
 
 
 def member(content: bytes, pattern: str) -> bytes:
@@ -30,18 +34,26 @@ def member(content: bytes, pattern: str) -> bytes:
     if not zipfile.is_zipfile(io.BytesIO(content)):
         return b""
     archive = zipfile.ZipFile(io.BytesIO(content))
-    return next((archive.read(name) for name in archive.namelist() if re.search(pattern, name)), b"")
+    return next(
+        (archive.read(name) for name in archive.namelist() if re.search(pattern, name)), b""
+    )
 
 
 def csv_records(data: bytes) -> Iterator[tuple[int, dict]]:
-    reader = csv.DictReader(io.StringIO(data.decode("latin-1"), newline=""), delimiter=";", restkey="")
+    reader = csv.DictReader(
+        io.StringIO(data.decode("latin-1"), newline=""), delimiter=";", restkey=""
+    )
     for number, row in enumerate(reader, 1):
         yield number, {name.lower(): value or None for name, value in row.items() if name}
 
 
 def school_records(folder: Path, current_only: bool = True) -> list[dict]:
     return [
-        {"file_id": file["file_id"], "record_no": number, **{name: row.get(name) for name in SCHOOL_COLUMNS}}
+        {
+            "file_id": file["file_id"],
+            "record_no": number,
+            **{name: row.get(name) for name in SCHOOL_COLUMNS},
+        }
         for file in landed(folder, "school_census", current_only)
         for number, row in csv_records(member(file["content"], r"(?i:basica)[^/]*\.csv$"))
         if (row.get("no_regiao") or "").upper() == "NORDESTE"
@@ -51,21 +63,35 @@ def school_records(folder: Path, current_only: bool = True) -> list[dict]:
 def theme_records(folder: Path) -> Iterator[dict]:
     for file in landed(folder, "census_theme"):
         for number, row in csv_records(member(file["content"], r"\.csv$")):
-            key = next(row[name] for name in ("cd_setor", "setor", "cd_bairro", "cd_mun") if name in row)
+            key = next(
+                row[name] for name in ("cd_setor", "setor", "cd_bairro", "cd_mun") if name in row
+            )
             if re.match("2[1-9]", row.get("cd_uf", key) or ""):
                 position = {"file_id": file["file_id"], "record_no": number}
-                yield {**position, "nivel": file["nivel"], "tema": file["dataset"], "cd_area": key, **row}
+                yield {
+                    **position,
+                    "nivel": file["nivel"],
+                    "tema": file["dataset"],
+                    "cd_area": key,
+                    **row,
+                }
 
 
 def sheet_records(folder: Path) -> Iterator[tuple[dict, int, dict]]:
     """The file, row number and cells by header of each row of a public school in the region."""
     for file in landed(folder, "indicator_sheet"):
-        book = file["content"] if file["file_path"].endswith(".xlsx") else member(file["content"], r"\.xlsx$")
+        book = file["content"] if file["file_path"].endswith(".xlsx") else member(
+            file["content"], r"\.xlsx$"
+        )
         strings = re.findall(r"<si>(.*?)</si>", member(book, "sharedStrings").decode(), re.DOTALL)
         rows = {}
-        first = re.findall(r'Id="rId1".*?Target="(.*?)"', member(book, "workbook.xml.rels").decode())
+        first = re.findall(
+            r'Id="rId1".*?Target="(.*?)"', member(book, "workbook.xml.rels").decode()
+        )
         sheet = member(book, first[0]).decode() if first else ""
-        for column, row, kind, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^/>]*)>(.*?)</c>', sheet, re.DOTALL):
+        for column, row, kind, body in re.findall(
+            r'<c r="([A-Z]+)(\d+)"([^/>]*)>(.*?)</c>', sheet, re.DOTALL
+        ):
             markup = strings[int(body[3:-4])] if 't="s"' in kind else body
             rows.setdefault(int(row), {})[column] = html.unescape(re.sub("<.*?>", "", markup))
         top = _HEADER_ROWS.get((file["dataset"] or "").split("_")[0], 9)
@@ -83,15 +109,25 @@ def sheet_records(folder: Path) -> Iterator[tuple[dict, int, dict]]:
 def boundary_records(folder: Path) -> Iterator[dict]:
     """Attributes and a flat list of ``rings`` for each record of each geographic shapefile."""
     for file in landed(folder, "boundary"):
-        shapes, table, system = (member(file["content"], rf"\.{end}$") for end in ("shp", "dbf", "prj"))
+        shapes, table, system = (
+            member(file["content"], rf"\.{end}$") for end in ("shp", "dbf", "prj")
+        )
         if not system.startswith(b"GEOGCS"):
             continue
         count, top, width = struct.unpack_from("<IHH", table, 4)
-        fields = {table[at : at + 11].strip(b"\0").decode().lower(): table[at + 16] for at in range(32, top - 1, 32)}
+        fields = {
+            table[at : at + 11].strip(b"\0").decode().lower(): table[at + 16]
+            for at in range(32, top - 1, 32)
+        }
         offset = 100
         for index in range(count):
-            values = struct.unpack_from("x" + "".join(f"{n}s" for n in fields.values()), table, top + index * width)
-            record = {name: value.decode("latin-1").rstrip(" ") or None for name, value in zip(fields, values)}
+            values = struct.unpack_from(
+                "x" + "".join(f"{n}s" for n in fields.values()), table, top + index * width
+            )
+            record = {
+                name: value.decode("latin-1").rstrip(" ") or None
+                for name, value in zip(fields, values)
+            }
             rings = []
             if shapes[offset + 8]:
                 parts, points = struct.unpack_from("<ii", shapes, offset + 44)
@@ -101,7 +137,14 @@ def boundary_records(folder: Path) -> Iterator[dict]:
             offset += 8 + 2 * struct.unpack_from(">i", shapes, offset + 4)[0]
             code = record.get(f"cd_{file['nivel']}".replace("municipio", "mun"))
             position = {"file_id": file["file_id"], "record_no": index + 1}
-            yield {**position, "nivel": file["nivel"], "uf": file["uf"], "cd_area": code, **record, "rings": rings}
+            yield {
+                **position,
+                "nivel": file["nivel"],
+                "uf": file["uf"],
+                "cd_area": code,
+                **record,
+                "rings": rings,
+            }
 
 
 def postal_objects(folder: Path) -> Iterator[dict]:

@@ -1,4 +1,4 @@
-"""Writers for the file formats that the agencies publish. All contents are made up for the tests."""
+"""Writers for the agencies' file formats. All contents are made up for the tests."""
 
 import io
 import struct
@@ -6,7 +6,10 @@ import zipfile
 from itertools import accumulate
 from xml.sax.saxutils import escape
 
-GRS80 = 'GEOGCS["SIRGAS",DATUM["SIRGAS",SPHEROID["GRS_1980",6378137.0,298.257222101]],UNIT["Degree",0.01745]]'
+GRS80 = (
+    'GEOGCS["SIRGAS",DATUM["SIRGAS",SPHEROID["GRS_1980",6378137.0,298.257222101]],'
+    'UNIT["Degree",0.01745]]'
+)
 
 _SHEETS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -17,15 +20,22 @@ def zipped(members: dict[str, bytes | str], compression: int = zipfile.ZIP_DEFLA
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", compression) as archive:
         for name, content in members.items():
-            archive.writestr(name, content.encode("latin-1") if isinstance(content, str) else content)
+            archive.writestr(
+                name, content.encode("latin-1") if isinstance(content, str) else content
+            )
     return buffer.getvalue()
 
 
 def csv_text(rows: list[dict]) -> str:
     """Records as fully quoted lines below an upper-case header."""
     names = list(dict.fromkeys(name for row in rows for name in row))
-    lines = [[name.upper() for name in names], *([row.get(name) or "" for name in names] for row in rows)]
-    return "".join(";".join('"' + v.replace('"', '""') + '"' for v in line) + "\r\n" for line in lines)
+    lines = [
+        [name.upper() for name in names],
+        *([row.get(name) or "" for name in names] for row in rows),
+    ]
+    return "".join(
+        ";".join('"' + v.replace('"', '""') + '"' for v in line) + "\r\n" for line in lines
+    )
 
 
 def workbook(sheets: dict[str, dict[int, list]]) -> bytes:
@@ -41,7 +51,9 @@ def workbook(sheets: dict[str, dict[int, list]]) -> bytes:
             return "" if value is None else f'<c r="{name}"><v>{value}</v></c>'
         if (row + column) % 2:
             return f'<c r="{name}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        shared.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
+        shared.append(
+            f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>"
+        )
         return f'<c r="{name}" t="s"><v>{len(shared) - 1}</v></c>'
 
     for index, (title, rows) in enumerate(sheets.items()):
@@ -50,7 +62,9 @@ def workbook(sheets: dict[str, dict[int, list]]) -> bytes:
             f'<row r="{number}">{"".join(cell(number, *item) for item in enumerate(values))}</row>'
             for number, values in rows.items()
         )
-        parts[f"xl/{part}"] = f'<worksheet xmlns="{_SHEETS}"><sheetData>{body}</sheetData></worksheet>'
+        parts[
+            f"xl/{part}"
+        ] = f'<worksheet xmlns="{_SHEETS}"><sheetData>{body}</sheetData></worksheet>'
         listed += f'<sheet name="{title}" sheetId="{index + 1}" r:id="r{index}"/>'
         links += f'<Relationship Id="r{index}" Target="{part}"/>'
     parts["xl/workbook.xml"] = (
@@ -61,7 +75,9 @@ def workbook(sheets: dict[str, dict[int, list]]) -> bytes:
     return zipped({name: text.encode() for name, text in parts.items()})
 
 
-def shapefile(features: list[tuple[dict, list | None]], system: str = GRS80) -> dict[str, bytes | str]:
+def shapefile(
+    features: list[tuple[dict, list | None]], system: str = GRS80
+) -> dict[str, bytes | str]:
     """The members of a polygon shapefile from attributes and lists of rings."""
     names = list(dict.fromkeys(name for attributes, _ in features for name in attributes))
     table = struct.pack("<B3xIHH20x", 3, len(features), 33 + 32 * len(names), 1 + 60 * len(names))
@@ -69,12 +85,16 @@ def shapefile(features: list[tuple[dict, list | None]], system: str = GRS80) ->
     table += b"\r"
     shapes = b""
     for number, (attributes, rings) in enumerate(features, 1):
-        table += (" " + "".join((attributes.get(name) or "").ljust(60) for name in names)).encode("latin-1")
+        table += (
+            " " + "".join((attributes.get(name) or "").ljust(60) for name in names)
+        ).encode("latin-1")
         body = struct.pack("<i", 0)
         if rings is not None:
             *starts, points = accumulate(map(len, rings), initial=0)
             numbers = [value for ring in rings for vertex in ring for value in vertex]
-            body = struct.pack(f"<i32xii{len(rings)}i{2 * points}d", 5, len(rings), points, *starts, *numbers)
+            body = struct.pack(
+                f"<i32xii{len(rings)}i{2 * points}d", 5, len(rings), points, *starts, *numbers
+            )
         shapes += struct.pack(">ii", number, len(body) // 2) + body
     header = struct.pack(">i20xi", 9994, 50 + len(shapes) // 2) + struct.pack("<ii64x", 1000, 5)
     return {"layer.shp": header + shapes, "layer.dbf": table, "layer.prj": system}

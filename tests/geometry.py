@@ -125,7 +125,10 @@ def arc_to_edge(point, a, b) -> float:
     low, high = 0.0, 1.0
     for _ in range(35):
         third = (high - low) / 3
-        low, high = (low, high - third) if at(low + third) < at(high - third) else (low + third, high)
+        low, high = (low, high - third) if at(low + third) < at(high - third) else (
+            low + third,
+            high,
+        )
     return at(low)
 
 

@@ -35,7 +35,21 @@ _HOT_COLUMNS = {
     "published_schools": "escola_id_inep",
 }
 
-_ODD_TEXT = ("", " ", "\t1\n", "1.0", "-3", "2,5", "0", "nan", "1d", "--", "1e3", "999999999999", "é'")
+_ODD_TEXT = (
+    "",
+    " ",
+    "\t1\n",
+    "1.0",
+    "-3",
+    "2,5",
+    "0",
+    "nan",
+    "1d",
+    "--",
+    "1e3",
+    "999999999999",
+    "é'",
+)
 _ODD_DOUBLES = (float("nan"), float("inf"), -999.0, 0.0)
 _ODD_COORDINATES = (
     None,
@@ -60,7 +74,9 @@ def roughen(source: Path, target: Path, seed: int) -> Path:
         table = pq.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
         hot = dict(rng.choice(rows))
-        free = [field for field in table.schema if field.name not in _NEVER_NULL.get(name, {"row_no"})]
+        free = [
+            field for field in table.schema if field.name not in _NEVER_NULL.get(name, {"row_no"})
+        ]
         for row in rows:
             if rng.random() < 1 / 3:
                 row.update({column: hot[column] for column in _HOT_COLUMNS.get(name, "").split()})

@@ -98,12 +98,16 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert list(got) == list(wanted)
-        differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
+        differing = {
+            name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])
+        }
         assert not differing, f"{differing} in {wanted}"
 
 
 def _sort_key(row: dict) -> list[str]:
-    return [f"{value + 0.0:.7g}" if isinstance(value, float) else repr(value) for value in row.values()]
+    return [
+        f"{value + 0.0:.7g}" if isinstance(value, float) else repr(value) for value in row.values()
+    ]
 
 
 def _same(a: object, b: object) -> bool:

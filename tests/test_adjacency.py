@@ -49,7 +49,9 @@ def test_steps_lead_to_the_lowest_of_the_nearest_sources(spark, outlines, links_
     starts = frame(spark, "code string", [(code,) for code in sources * 2])
     found = keyed(steps_to_nearest(areas(spark, outlines), starts, "code", links_per_block), "code")
     assert {code: (row["hops"], row["source"]) for code, row in found.items()} == {
-        code: min(((steps[code], s) for s, steps in reach.items() if code in steps), default=(None, None))
+        code: min(
+            ((steps[code], s) for s, steps in reach.items() if code in steps), default=(None, None)
+        )
         for code in outlines
     }
 

@@ -40,7 +40,9 @@ def municipalities(folder) -> pd.DataFrame:
 def small_layers(sample_data) -> tuple[str, dict]:
     """A smaller folder, and the coordinates of its current boundaries."""
     small = str(sample_data / "sf0.01")
-    rows = duckdb_views(small).sql(crosscheck.statement("current_boundaries")).to_arrow_table().to_pylist()
+    rows = duckdb_views(small).sql(
+        crosscheck.statement("current_boundaries")
+    ).to_arrow_table().to_pylist()
     return small, {(row["nivel"], row["cd_area"]): row["polygons"] for row in rows}
 
 
@@ -49,11 +51,18 @@ def assert_correlation(row: dict, table: pd.DataFrame, a: str, b: str) -> None:
     r = both[a].corr(both[b])
     p = student_p_value(r, len(both))
     stars = "*" * sum(p < limit for limit in (0.05, 0.01, 0.001)) or "n.s."
-    assert (row["n"], row["r"], row["p_value"], row["significance"]) == (len(both), pytest.approx(r), round(p, 3), stars)
+    assert (row["n"], row["r"], row["p_value"], row["significance"]) == (
+        len(both),
+        pytest.approx(r),
+        round(p, 3),
+        stars,
+    )
 
 
 def test_indicator_correlations(spark, folder, profiles):
-    found = keyed(distributions.indicator_correlations(spark, folder), "nivel", "indicator_a", "indicator_b")
+    found = keyed(
+        distributions.indicator_correlations(spark, folder), "nivel", "indicator_a", "indicator_b"
+    )
     assert len(found) == 90
     for level in ("municipio", "setor"):
         for a, b in combinations(sorted(MAIN_INDICATORS), 2):
@@ -61,7 +70,11 @@ def test_indicator_correlations(spark, folder, profiles):
 
 
 def test_cross_domain_correlations(spark, folder, municipalities):
-    found = keyed(cross_domain.cross_domain_correlations(spark, folder), "school_indicator", "census_indicator")
+    found = keyed(
+        cross_domain.cross_domain_correlations(spark, folder),
+        "school_indicator",
+        "census_indicator",
+    )
     assert len(found) == 9
     for pair, row in found.items():
         assert_correlation(row, municipalities, *pair)
@@ -69,14 +82,22 @@ def test_cross_domain_correlations(spark, folder, municipalities):
 
 def test_size_bands(spark, folder, profiles):
     towns = profiles.loc["municipio"].dropna(subset="total_populacao")
-    bands = towns.total_populacao.map(lambda n: "small" if n < 10_000 else "medium" if n <= 50_000 else "large")
+    bands = towns.total_populacao.map(
+        lambda n: "small" if n < 10_000 else "medium" if n <= 50_000 else "large"
+    )
     found = keyed(distributions.size_band_comparison(spark, folder), "indicator")
     for name in MAIN_RATES:
         values = towns[name].dropna()
         h = kruskal_wallis(values, bands)
-        assert (found[name]["h"], found[name]["p_value"]) == (pytest.approx(h), round(math.exp(-h / 2), 3))
+        assert (found[name]["h"], found[name]["p_value"]) == (
+            pytest.approx(h),
+            round(math.exp(-h / 2), 3),
+        )
         for band, part in values.groupby(bands):
-            assert (found[name][f"n_{band}"], found[name][f"mean_{band}"]) == (len(part), pytest.approx(part.mean()))
+            assert (found[name][f"n_{band}"], found[name][f"mean_{band}"]) == (
+                len(part),
+                pytest.approx(part.mean()),
+            )
 
 
 def test_illiteracy_quartiles(spark, folder, municipalities):
@@ -89,7 +110,9 @@ def test_illiteracy_quartiles(spark, folder, municipalities):
         values = extremes[name].dropna()
         means, h = values.groupby(high).mean(), kruskal_wallis(values, high)
         expected = [*values.groupby(high).count(), *means, means[True] - means[False], h]
-        assert list(row.values())[1:] == pytest.approx([*expected, round(math.erfc(math.sqrt(h / 2)), 3)])
+        assert list(row.values())[1:] == pytest.approx(
+            [*expected, round(math.erfc(math.sqrt(h / 2)), 3)]
+        )
 
 
 def test_approximate_quartiles_are_within_a_percent_of_their_rank(spark, folder):
@@ -108,8 +131,14 @@ def test_approximate_quartiles_are_within_a_percent_of_their_rank(spark, folder)
 
 
 def test_approximate_school_counts_are_within_five_percent(spark, folder):
-    rows = pd.read_parquet(f"{folder}/yearly_indicators.parquet").dropna(subset=["id_municipio", "id_escola"])
-    scopes = {"municipio": rows.id_municipio, "uf": rows.id_municipio.str[:2], "all": ["ALL"] * len(rows)}
+    rows = pd.read_parquet(f"{folder}/yearly_indicators.parquet").dropna(
+        subset=["id_municipio", "id_escola"]
+    )
+    scopes = {
+        "municipio": rows.id_municipio,
+        "uf": rows.id_municipio.str[:2],
+        "all": ["ALL"] * len(rows),
+    }
     found = keyed(sketches.approx_distinct_schools(spark, folder), "scope", "code")
     assert {key: (row["row_count"], row["schools"]) for key, row in found.items()} == {
         (scope, code): (len(ids), pytest.approx(ids.nunique(), rel=0.05))
@@ -124,34 +153,57 @@ def test_tract_types_are_compact(spark, folder, profiles):
     found = estimates.tract_typology(spark, folder).toPandas().set_index("cd_setor")
     assert len(found) == len(points) and set(found.type_id) == set(range(5))
     found = found.loc[points.index]
-    distances = np.linalg.norm(points.values[:, None] - points.groupby(found.type_id).mean().values, axis=2)
+    distances = np.linalg.norm(
+        points.values[:, None] - points.groupby(found.type_id).mean().values, axis=2
+    )
     assert found.distance.values == pytest.approx(distances[np.arange(len(found)), found.type_id])
     assert (distances.argmin(axis=1) == found.type_id).mean() >= 0.95
     fifths = np.arange(len(points)) * 5 // len(points)
-    assert (found.distance**2).sum() < ((points - points.groupby(fifths).transform("mean")) ** 2).values.sum()
+    assert (found.distance**2).sum() < (
+        (points - points.groupby(fifths).transform("mean")) ** 2
+    ).values.sum()
 
 
 def test_illiteracy_regression_is_ordinary_least_squares(spark, folder, profiles):
-    predictors = ["pct_agua_rede_geral", "pct_esgoto_rede_geral", "pct_lixo_coletado", "pct_idosos_60_mais"]
+    predictors = [
+        "pct_agua_rede_geral",
+        "pct_esgoto_rede_geral",
+        "pct_lixo_coletado",
+        "pct_idosos_60_mais",
+    ]
     tracts = profiles.loc["setor"].dropna(subset=predictors)
     design, labelled = tracts[predictors].assign(one=1.0), tracts[ILLITERACY].notna()
     expected = design @ np.linalg.lstsq(design[labelled], tracts[ILLITERACY][labelled])[0]
-    found = estimates.illiteracy_regression(spark, folder).toPandas().set_index("cd_setor").sort_index()
+    found = estimates.illiteracy_regression(
+        spark, folder
+    ).toPandas().set_index("cd_setor").sort_index()
     assert found.predicted.to_dict() == pytest.approx(expected.to_dict())
-    assert found.residual.values == pytest.approx((tracts[ILLITERACY] - expected).round(3).values, nan_ok=True)
+    assert found.residual.values == pytest.approx(
+        (tracts[ILLITERACY] - expected).round(3).values, nan_ok=True
+    )
 
 
 def test_quality_index_estimates_beat_the_mean_on_held_out_schools(spark, folder):
     found = estimates.ideb_estimation(spark, folder).toPandas()
     test, mean = found[found.role == "test"], found[found.role == "train"].observed.mean()
     assert len(test) >= 200 and found.predicted.between(0, 10).all()
-    assert math.dist(test.observed, test.predicted) <= 0.9 * math.dist(test.observed, [mean] * len(test))
+    assert math.dist(test.observed, test.predicted) <= 0.9 * math.dist(
+        test.observed, [mean] * len(test)
+    )
 
 
 def test_held_out_scores_do_not_reach_the_estimates(spark, inputs):
     def add_school(code: str, teachers: str, score: str | None) -> None:
-        row = {"co_entidade": code, "sg_uf": "PB", "no_dependencia": "Municipal", "fun_ai_cat_0": teachers}
-        inputs.add("indicator_sheets", [{**row, "fonte": "dsu"}, {**row, "fonte": "ideb_ai", "vl_observado_2023": score}])
+        row = {
+            "co_entidade": code,
+            "sg_uf": "PB",
+            "no_dependencia": "Municipal",
+            "fun_ai_cat_0": teachers,
+        }
+        inputs.add(
+            "indicator_sheets",
+            [{**row, "fonte": "dsu"}, {**row, "fonte": "ideb_ai", "vl_observado_2023": score}],
+        )
 
     add_school("15", "90", "9.9")
     assert tuple(estimates.ideb_estimation(spark, inputs.path).first()) == ("15", "test", 9.9, None)
@@ -176,32 +228,47 @@ def test_geojson_gives_back_the_same_doubles(spark, small_layers):
 def test_sample_boundaries_are_repaired_and_thinned(spark, small_layers):
     small, outlines = small_layers
     repairs = keyed(layers.repair_boundaries(spark, small), "nivel", "cd_area")
-    assert set(repairs) == set(outlines) and "repaired" in {row["status"] for row in repairs.values()}
+    assert set(repairs) == set(outlines) and "repaired" in {
+        row["status"] for row in repairs.values()
+    }
     for key, row in repairs.items():
         if row["status"] == "repaired":
             assert not any(geometry.faults(row["coordinates"]).values())
-            assert row["area_deg2"] == pytest.approx(float(geometry.enclosed_area(outlines[key])), rel=1e-6, abs=0)
+            assert row["area_deg2"] == pytest.approx(
+                float(geometry.enclosed_area(outlines[key])), rel=1e-6, abs=0
+            )
         else:
             assert row["coordinates"] == outlines[key]
     thinned = keyed(layers.simplify_boundaries(spark, small), "nivel", "cd_area")
-    assert set(thinned) == {key for key, polygons in outlines.items() if polygons and key[0] != "municipio"}
+    assert set(thinned) == {
+        key for key, polygons in outlines.items() if polygons and key[0] != "municipio"
+    }
     for key, row in thinned.items():
         if repairs[key]["status"] == "valid":
-            geometry.assert_thinned(outlines[key], row["coordinates"], 0.0005 if key[0] == "setor" else 0.0001)
+            geometry.assert_thinned(
+                outlines[key], row["coordinates"], 0.0005 if key[0] == "setor" else 0.0001
+            )
 
 
 def test_tracts_within_five_kilometres(spark, small_layers):
     small, outlines = small_layers
     found = keyed(proximity.tracts_within_radius(spark, small), "cd_municipio", "cd_setor")
     centres = duckdb_views(small).sql(
-        "SELECT cd_area, centroide.coordinates AS c FROM published_areas WHERE nivel = 'municipio' AND len(c) = 2"
+        "SELECT cd_area, centroide.coordinates AS c FROM published_areas"
+        " WHERE nivel = 'municipio' AND len(c) = 2"
     )
     expected = {}
     for town, centre in centres.fetchall():
         for (level, tract), polygons in outlines.items():
-            if level == "setor" and polygons and geometry.great_circle(centre, polygons[0][0][0]) < 20_000:
+            if level == "setor" and polygons and geometry.great_circle(
+                centre, polygons[0][0][0]
+            ) < 20_000:
                 inside = geometry.position(centre, geometry.edges_of(polygons)) == "inside"
                 edges = geometry.edges_of(polygons, float)
-                expected[town, tract] = 0 if inside else min(geometry.arc_to_edge(centre, *e) for e in edges)
+                expected[town, tract] = 0 if inside else min(
+                    geometry.arc_to_edge(centre, *e) for e in edges
+                )
     within = {pair: metres for pair, metres in expected.items() if metres <= 5_000}
-    assert {pair: row["distance_m"] for pair, row in found.items()} == pytest.approx(within, abs=0.05)
+    assert {pair: row["distance_m"] for pair, row in found.items()} == pytest.approx(
+        within, abs=0.05
+    )

@@ -18,16 +18,22 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 def test_a_file_that_lands_again_supersedes_itself(spark, tmp_path, capsys):
     download, folders = tmp_path / "census.zip", ["--data", str(tmp_path / "data")]
     for school in ("1", "2"):
-        download.write_bytes(zipped({"basica.csv": csv_text([{"co_entidade": school, "no_regiao": "Nordeste"}])}))
+        download.write_bytes(
+            zipped({"basica.csv": csv_text([{"co_entidade": school, "no_regiao": "Nordeste"}])})
+        )
         assert main(["land", "school_census", str(download), *folders]) == 0
         assert report_of(capsys)["figures"] == {"landed_files": {"added": 1}}
-    assert main(["run", "school_census_ingest", *folders, "--warehouse", str(tmp_path / "out")]) == 0
+    assert main(
+        ["run", "school_census_ingest", *folders, "--warehouse", str(tmp_path / "out")]
+    ) == 0
     stored = spark.read.parquet(str(tmp_path / "out/results/school_census_ingest"))
     assert [(row.file_id, row.co_entidade) for row in stored.collect()] == [(2, "2")]
 
 
 def test_failures_set_the_exit_code_and_still_report(spark, sample_data, tmp_path, capsys):
-    assert main(["education", "--data", str(tmp_path), "--warehouse", str(tmp_path), "--stages", "tracts"]) == 1
+    assert main(
+        ["education", "--data", str(tmp_path), "--warehouse", str(tmp_path), "--stages", "tracts"]
+    ) == 1
     assert report_of(capsys)["failure"] == "Stage 'tracts' failed"
 
     expected = {
@@ -38,5 +44,16 @@ def test_failures_set_the_exit_code_and_still_report(spark, sample_data, tmp_pat
         "municipalities_per_state": {"PB": 223},
     }
     (tmp_path / "expected.json").write_text(json.dumps(expected))
-    assert main(["accept", "--data", str(sample_data / "sf0.001"), "--expected", str(tmp_path / "expected.json")]) == 1
-    assert {finding["severity"] for finding in report_of(capsys)["findings"]} == {"warning", "error"}
+    assert main(
+        [
+            "accept",
+            "--data",
+            str(sample_data / "sf0.001"),
+            "--expected",
+            str(tmp_path / "expected.json"),
+        ]
+    ) == 1
+    assert {finding["severity"] for finding in report_of(capsys)["findings"]} == {
+        "warning",
+        "error",
+    }

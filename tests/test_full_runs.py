@@ -6,7 +6,7 @@ import pytest
 
 from tests import decoding
 from tests.geometry import shape
-from tests.support import InputFolder, assert_same_rows, duckdb_views, keyed, records
+from tests.support import InputFolder, assert_same_rows, duckdb_views, records
 from tractwise import crosscheck
 from tractwise.plans.education.run import STAGES, education_full_run
 from tractwise.plans.socioeconomic.run import run_socioeconomic, socioeconomic_full_run
@@ -25,16 +25,32 @@ def documents(warehouse: Warehouse, *names: str) -> dict:
 
 def test_education_run_equals_a_load_of_the_decoded_files(spark, sample_data, inputs, warehouse):
     folder = sample_data / "sf0.1"
-    inputs.copy(folder, "known_coordinates", "geocode_cache", "postal_codes", "published_areas", "published_schools")
-    inputs.add("school_census", {row["co_entidade"]: row for row in decoding.school_records(folder)}.values())
+    inputs.copy(
+        folder,
+        "known_coordinates",
+        "geocode_cache",
+        "postal_codes",
+        "published_areas",
+        "published_schools",
+    )
+    inputs.add(
+        "school_census",
+        {row["co_entidade"]: row for row in decoding.school_records(folder)}.values(),
+    )
     inputs.add(
         "indicator_sheets",
         (
-            {"fonte": file["dataset"], **{re.sub(r"^(?=\d)", "c", name.lower()): v for name, v in cells.items()}}
+            {
+                "fonte": file["dataset"],
+                **{re.sub(r"^(?=\d)", "c", name.lower()): v for name, v in cells.items()},
+            }
             for file, _, cells in decoding.sheet_records(folder)
         ),
     )
-    inputs.add("boundaries", ({**row, "geometria": shape(row["rings"])} for row in decoding.boundary_records(folder)))
+    inputs.add(
+        "boundaries",
+        ({**row, "geometria": shape(row["rings"])} for row in decoding.boundary_records(folder)),
+    )
 
     result = records(education_full_run(spark, str(folder), warehouse))
     assert_same_rows(result, by_sql(inputs, "publish_education_areas"))
@@ -45,7 +61,9 @@ def test_education_run_equals_a_load_of_the_decoded_files(spark, sample_data, in
 
 def test_education_run_names_its_failed_stage_and_resumes(spark, sample_data, inputs, tmp_path):
     inputs.copy(sample_data / "sf0.001", "landed_files")
-    street = next(row for row in decoding.postal_objects(sample_data / "sf0.001") if row["latitude"])
+    street = next(
+        row for row in decoding.postal_objects(sample_data / "sf0.001") if row["latitude"]
+    )
     unbroken, resumed = (Warehouse(spark, str(tmp_path / name)) for name in ("unbroken", "resumed"))
     point = street["latitude"], street["longitude"]
     education_full_run(spark, inputs.path, unbroken, geocoder=lambda address: point)
@@ -88,6 +106,8 @@ def test_census_run_by_level_ends_like_a_whole_one(spark, sample_data, tmp_path)
 
 def test_a_failed_gate_stops_the_census_run(spark, sample_data, warehouse):
     with pytest.raises(StageFailed, match="'input_gate'"):
-        run_socioeconomic(spark, str(sample_data / "sf0.001"), warehouse, region=Region("SUL", ("RS",)))
+        run_socioeconomic(
+            spark, str(sample_data / "sf0.001"), warehouse, region=Region("SUL", ("RS",))
+        )
     assert len([f for f in warehouse.report.findings if f.step == "input_gate"]) == 8
     assert all(warehouse.published(level) is None for level in LEVELS)

@@ -21,17 +21,28 @@ NAN, INF = float("nan"), float("inf")
         (
             parsing.number("x"),
             {" 1.5\t": 1.5, "-0.25": -0.25, "007": 7.0, "1\n": 1.0}
-            | dict.fromkeys([None, "", "--", "X", "nan", "1d", "1e3", "+1", "1.", ".5", "2,9", "١", "1" * 13]),
+            | dict.fromkeys(
+                [None, "", "--", "X", "nan", "1d", "1e3", "+1", "1.", ".5", "2,9", "١", "1" * 13]
+            ),
+        ),
+        (
+            parsing.number("x", decimal_comma=True),
+            {"2,9": 2.9, "2.9": 2.9, "1,2,3": None, ".": None},
         ),
-        (parsing.number("x", decimal_comma=True), {"2,9": 2.9, "2.9": 2.9, "1,2,3": None, ".": None}),
         (parsing.whole("x"), {"7.9": 7, "-7.9": -7, " 25.0 ": 25, "2." + "9" * 20: 2, "3,5": None}),
         (
             parsing.flag("x"),
             {None: None, "": False, "0": False, "0.5": False, "1.0": True, "9": True, "S": True},
         ),
         (parsing.non_blank("x"), {" \t\r\n": None, " a b\n": "a b"}),
-        (text.clean_postal_code("x"), {"5800-123": "05800123", "123456789": "123456789", "s/n": None}),
-        (text.usable_name("x"), {" Centro ": "Centro", " NaN": None, "": None, "Nanuque": "Nanuque"}),
+        (
+            text.clean_postal_code("x"),
+            {"5800-123": "05800123", "123456789": "123456789", "s/n": None},
+        ),
+        (
+            text.usable_name("x"),
+            {" Centro ": "Centro", " NaN": None, "": None, "Nanuque": "Nanuque"},
+        ),
         (text.capitalized("x"), {"ÁREA RURAL": "Área rural", "": "", None: None}),
         (text.address_line(["'Rua A'", "x", "'PB'"]), {None: "Rua A, , PB", "7": "Rua A, 7, PB"}),
         (text.equals_in_any_case("x", "NORDESTE"), {"Nordeste": True, "Nordeste\n": False}),
@@ -99,7 +110,10 @@ def test_unknown_states_are_errors(spark):
 
 
 def test_documents_are_pruned_and_renamed_at_every_depth(spark):
-    layout = "doc struct<a_b: double, empty_one: struct<v: double>, all_of: array<struct<x_y: array<double>>>>"
+    layout = (
+        "doc struct<a_b: double, empty_one: struct<v: double>,"
+        " all_of: array<struct<x_y: array<double>>>>"
+    )
     document = {"a_b": INF, "empty_one": {"v": NAN}, "all_of": [None, {"x_y": [0.0, NAN, None]}]}
     table = frame(spark, layout, [(document,)])
     table = table.selectExpr(f"{nested.camel_cased('doc', table.schema[0].dataType)} AS doc")
@@ -113,7 +127,9 @@ def test_published_spelling_of_names():
 
 
 def test_correlation_p_values(spark):
-    cases = [(r, n) for r in (0.0, 0.003, -0.1, 0.5, 0.99, 1.0) for n in (3, 4, 5, 30, 223, 400_000)]
+    cases = [
+        (r, n) for r in (0.0, 0.003, -0.1, 0.5, 0.99, 1.0) for n in (3, 4, 5, 30, 223, 400_000)
+    ]
     table = frame(spark, "r double, n bigint", cases)
     found = [p for (p,) in table.selectExpr(distributions.correlation_p_value("r", "n")).collect()]
     assert found == pytest.approx([student_p_value(*case) for case in cases], abs=1e-8)
@@ -121,8 +137,13 @@ def test_correlation_p_values(spark):
 
 def test_chi_square_p_values(spark):
     values = [0.0, 0.3, 3.841, 25.0, 1e6]
-    tails = {1: [math.erfc(math.sqrt(h / 2)) for h in values], 2: [math.exp(-h / 2) for h in values]}
+    tails = {
+        1: [math.erfc(math.sqrt(h / 2)) for h in values],
+        2: [math.exp(-h / 2) for h in values],
+    }
     for degrees, expected in tails.items():
         p_value = distributions.chi_square_p_value("h", str(degrees))
         table = frame(spark, "h double", [(h,) for h in values])
-        assert [p for (p,) in table.selectExpr(p_value).collect()] == pytest.approx(expected, abs=1e-8)
+        assert [p for (p,) in table.selectExpr(p_value).collect()] == pytest.approx(
+            expected, abs=1e-8
+        )

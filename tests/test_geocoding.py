@@ -35,11 +35,15 @@ def recording(log: Path, crash_at: str | None = None):
 def test_each_uncached_address_is_looked_up_once(spark, inputs, warehouse, tmp_path):
     streets = ["1", "1", "2", "unknown", "raises", "cached failure", "known"]
     inputs.add("school_census", [school(*item) for item in enumerate(streets)])
-    inputs.add("geocode_cache", [{"endereco_completo": address("cached failure")}, {"latitude": 1.0}])
+    inputs.add(
+        "geocode_cache", [{"endereco_completo": address("cached failure")}, {"latitude": 1.0}]
+    )
     inputs.add("known_coordinates", [{"co_entidade": "6", "latitude": -999.0}])
     log = tmp_path / "calls"
     for _ in range(2):
-        cache = keyed(geocode_resume(spark, inputs.path, warehouse, recording(log)), "endereco_completo")
+        cache = keyed(
+            geocode_resume(spark, inputs.path, warehouse, recording(log)), "endereco_completo"
+        )
         assert sorted(log.read_text().splitlines()) == ["1", "2", "raises", "unknown"]
         assert {line: (row["latitude"], row["is_new"]) for line, row in cache.items()} == {
             address("1"): (-1, True),
@@ -51,17 +55,23 @@ def test_each_uncached_address_is_looked_up_once(spark, inputs, warehouse, tmp_p
     assert geocode_schools(spark, inputs.path, warehouse).where("located").count() == 3
 
 
-def test_a_restart_looks_up_only_what_was_not_saved(spark, inputs, warehouse, tmp_path, monkeypatch):
+def test_a_restart_looks_up_only_what_was_not_saved(
+    spark, inputs, warehouse, tmp_path, monkeypatch
+):
     monkeypatch.setattr(geocoding, "BATCHES_PER_JOB", 5)
     streets = [str(number) for number in range(10, 50)]
     inputs.add("school_census", [school(*item) for item in enumerate(streets)])
     with pytest.raises(Exception, match="SystemExit"):
-        geocode_resume(spark, inputs.path, warehouse, recording(tmp_path / "first", "49"), batch_size=3)
+        geocode_resume(
+            spark, inputs.path, warehouse, recording(tmp_path / "first", "49"), batch_size=3
+        )
     replies = spark.read.parquet(warehouse.path(SAVED_REPLIES))
     saved = {row.endereco_completo.split(",")[0] for row in replies.collect()}
     assert 30 <= len(saved) < 40 and len(replies.inputFiles()) == len(saved) / 3
 
-    cache = geocode_resume(spark, inputs.path, warehouse, recording(tmp_path / "second"), batch_size=3)
+    cache = geocode_resume(
+        spark, inputs.path, warehouse, recording(tmp_path / "second"), batch_size=3
+    )
     assert sorted((tmp_path / "second").read_text().split()) == sorted(set(streets) - saved)
     assert sorted(-row.latitude for row in cache.collect()) == list(range(10, 50))
 
@@ -69,4 +79,9 @@ def test_a_restart_looks_up_only_what_was_not_saved(spark, inputs, warehouse, tm
 def test_absent_coordinates_and_cache_count_as_empty(spark, inputs, warehouse):
     inputs.add("school_census", [school(1, "Rua A")])
     assert geocode_schools(spark, inputs.path, warehouse).first().origin == "pending"
-    assert warehouse.report.figures["silver/geocoded_schools"] == {"rows": 1, "matched": 0, "pending": 1, "located": 0}
+    assert warehouse.report.figures["silver/geocoded_schools"] == {
+        "rows": 1,
+        "matched": 0,
+        "pending": 1,
+        "located": 0,
+    }

@@ -33,23 +33,32 @@ def run_in_two_sittings(spark, job, source: Path, name: str, inputs, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("job", "name"), [(stream_latest_indicators, "yearly_indicators"), (stream_geocodes_by_tract, "geocode_cache")]
+    ("job", "name"), [
+        (stream_latest_indicators, "yearly_indicators"),
+        (stream_geocodes_by_tract, "geocode_cache"),
+    ]
 )
 def test_row_streams(spark, sample_data, inputs, warehouse, job, name):
     source = sample_data / "sf0.01"
     inputs.copy(source, "boundaries")
     result = run_in_two_sittings(spark, job, source, name, inputs, warehouse)
-    expected = duckdb_views(source).sql(crosscheck.statement(job.__name__)).to_arrow_table().to_pylist()
+    expected = duckdb_views(source).sql(
+        crosscheck.statement(job.__name__)
+    ).to_arrow_table().to_pylist()
     assert_same_rows(records(result), expected)
 
 
 def test_archive_stream(spark, sample_data, inputs, warehouse):
     source = sample_data / "sf0.1"
-    result = run_in_two_sittings(spark, stream_school_archives, source, "landed_files", inputs, warehouse)
+    result = run_in_two_sittings(
+        spark, stream_school_archives, source, "landed_files", inputs, warehouse
+    )
     every_record = decoding.school_records(source, current_only=False)
     versions = Counter(row["co_entidade"] for row in every_record)
     assert keyed(result, "co_entidade") == {
-        row["co_entidade"]: {name: row.get(name, versions[row["co_entidade"]]) for name in result.columns}
+        row["co_entidade"]: {
+            name: row.get(name, versions[row["co_entidade"]]) for name in result.columns
+        }
         for row in every_record
     }
     assert warehouse.report.messages("error")
@@ -80,7 +89,10 @@ def test_a_replayed_batch_is_not_counted_twice_across_folds(spark, inputs, wareh
 
 
 def test_deliveries_move_schools_and_rewrite_only_their_years(spark, warehouse):
-    layout = "row_no bigint, id_escola string, ano int, id_municipio string, tdi double, late boolean"
+    layout = (
+        "row_no bigint, id_escola string, ano int, id_municipio string, tdi double,"
+        " late boolean"
+    )
     first = [(1, "a", 2020, "X", 10.0), (2, "a", 2021, "X", 20.0), (3, "b", 2021, "X", 40.0)]
     first += [(4, "c", 2021, "Z", None), (5, "a", 2022, "X", 1.0)]
     second = [(6, "b", 2021, "Y", 50.0), (7, "a", 2022, None, 1.0), (8, "b", 2019, "X", 5.0)]

@@ -27,12 +27,17 @@ PLATE_CARREE = f'PROJCS["Grid",{GRS80},PROJECTION["Plate_Carree"],UNIT["Meter",1
 
 
 def add_files(inputs, kind: str, contents: dict[str, bytes], **labels) -> None:
-    rows = [{"file_path": path, "kind": kind, "content": data, **labels} for path, data in contents.items()]
+    rows = [
+        {"file_path": path, "kind": kind, "content": data, **labels}
+        for path, data in contents.items()
+    ]
     inputs.add("landed_files", rows)
 
 
 def problems(warehouse, source: str) -> dict[str, str]:
-    return {row["file_path"]: row["problem"] for row in records(warehouse.read(f"rejected/{source}"))}
+    return {
+        row["file_path"]: row["problem"] for row in records(warehouse.read(f"rejected/{source}"))
+    }
 
 
 def test_sample_school_archives(spark, sample_data, warehouse):
@@ -43,7 +48,9 @@ def test_sample_school_archives(spark, sample_data, warehouse):
     for row in expected:
         filled = sum(row[name] is not None for name in SCHOOL_COLUMNS)
         assert result[row["file_id"], row["record_no"]]["filled_cells"] == filled
-    sizes = {warehouse.report.figures[f"silver/school_domains/{name}"]["rows"] for name in SCHOOL_DOMAINS}
+    sizes = {
+        warehouse.report.figures[f"silver/school_domains/{name}"]["rows"] for name in SCHOOL_DOMAINS
+    }
     assert sizes == {len(expected)}
 
 
@@ -62,10 +69,16 @@ def test_sample_workbooks(spark, sample_data):
 def test_sample_theme_archives(spark, sample_data):
     folder, expected = sample_data / "sf0.1", []
     for record in decoding.theme_records(folder):
-        cells = [(text or "").strip() for name, text in record.items() if re.fullmatch(r"v\d+", name)]
-        numbers = [float(c.replace(",", ".")) for c in cells if re.fullmatch(r"-?\d{1,12}([.,]\d+)?", c)]
+        cells = [
+            (text or "").strip() for name, text in record.items() if re.fullmatch(r"v\d+", name)
+        ]
+        numbers = [
+            float(c.replace(",", ".")) for c in cells if re.fullmatch(r"-?\d{1,12}([.,]\d+)?", c)
+        ]
         tally = {"number_cells": len(numbers), "missing_cells": len(cells) - len(numbers)}
-        expected.append({**dict(list(record.items())[:5]), **tally, "cell_total": float(sum(numbers))})
+        expected.append(
+            {**dict(list(record.items())[:5]), **tally, "cell_total": float(sum(numbers))}
+        )
     assert_same_rows(records(census_theme_ingest(spark, str(folder))), expected)
 
 
@@ -77,7 +90,9 @@ def test_sample_shapefiles(spark, sample_data):
         record |= {"rings": len(record["rings"]), "vertices": len(vertices)}
         for extreme in (min, max):
             for axis, name in enumerate(("lon", "lat")):
-                record[f"{extreme.__name__}_{name}"] = extreme((v[axis] for v in vertices), default=None)
+                record[f"{extreme.__name__}_{name}"] = extreme(
+                    (v[axis] for v in vertices), default=None
+                )
         expected.append({name: record.get(name) for name in result.columns})
     assert_same_rows(records(result), expected)
 
@@ -102,13 +117,17 @@ def read_member(text: str, wanted: list[str]) -> list[list]:
 @given(st.lists(st.text('aç;" \r\n', max_size=5).map("x;{}".format), max_size=3).map("\n".join))
 def test_fast_csv_path_reads_like_the_standard_library(body):
     rows = [row + [""] for row in csv.reader(io.StringIO(body, newline=""), delimiter=";") if row]
-    assert read_member(f"\nA;b\r\n{body}", ["b", "c", "a"]) == [[r[1] or None, None, r[0] or None] for r in rows]
+    assert read_member(f"\nA;b\r\n{body}", ["b", "c", "a"]) == [
+        [r[1] or None, None, r[0] or None] for r in rows
+    ]
 
 
 def test_a_ragged_record_late_in_a_large_member_loses_and_repeats_nothing():
     lines = [f'{number};"{"x" * 200}\n"' for number in range(50_000)]
     lines[45_000] = "45000"
-    assert [int(row[0]) for row in read_member("\n".join(["n;text", *lines]), ["n"])] == list(range(50_000))
+    assert [
+        int(row[0]) for row in read_member("\n".join(["n;text", *lines]), ["n"])
+    ] == list(range(50_000))
 
 
 def test_awkward_school_archives(spark, inputs, warehouse):
@@ -123,14 +142,24 @@ def test_awkward_school_archives(spark, inputs, warehouse):
     # One byte is flipped on purpose, so that the member fails its checksum.
     corrupt = zipped({"basica.csv": text}, zipfile.ZIP_STORED).replace(b"surplus", b"surpluz")
     add_files(inputs, "school_census", {"replaced": good})
-    add_files(inputs, "school_census", {"good": good, "replaced": b"", "corrupt": corrupt, "bare": zipped({})})
+    add_files(
+        inputs,
+        "school_census",
+        {"good": good, "replaced": b"", "corrupt": corrupt, "bare": zipped({})},
+    )
     rows = keyed(school_census_ingest(spark, inputs.path, warehouse), "record_no")
-    assert {n: (row["co_entidade"], row["ds_endereco"], row["filled_cells"]) for n, row in rows.items()} == {
+    assert {
+        n: (row["co_entidade"], row["ds_endereco"], row["filled_cells"]) for n, row in rows.items()
+    } == {
         1: ("1", 'Rua "A"; São\r\nJoão', 3),
         3: ("3", None, 2),
         4: ("1", " ", 3),
     }
-    assert problems(warehouse, "school_census") == {"replaced": "empty", "corrupt": "unreadable", "bare": "no_member"}
+    assert problems(warehouse, "school_census") == {
+        "replaced": "empty",
+        "corrupt": "unreadable",
+        "bare": "no_member",
+    }
     assert warehouse.report.messages("error")
     assert keyed(school_census_ingest(spark, inputs.path, warehouse), "record_no") == rows
 
@@ -138,17 +167,44 @@ def test_awkward_school_archives(spark, inputs, warehouse):
 def test_awkward_workbooks(spark, inputs, warehouse):
     wide = ["ID_ESCOLA", "1_CAT.X", *[None] * 26, "FAR & WIDE"]
     book = workbook({
-        "Escolas": {1: wide, 2: [11, "--", *[None] * 26, " a<b "], 4: [None, "a note"], 5: ["12", 7.50]},
-        "Outra": {1: ["CO_ESCOLA", "SG_UF", "V"], 2: [13, "PB", 1], 3: [14, "SP", 2], 4: [15, None, 3]},
+        "Escolas": {
+            1: wide,
+            2: [11, "--", *[None] * 26, " a<b "],
+            4: [None, "a note"],
+            5: ["12", 7.50],
+        },
+        "Outra": {
+            1: ["CO_ESCOLA", "SG_UF", "V"],
+            2: [13, "PB", 1],
+            3: [14, "SP", 2],
+            4: [15, None, 3],
+        },
     })
-    add_files(inputs, "indicator_sheet", {"a.zip": zipped({"d/a.xlsx": book}), "b.xlsx": book[:-30]}, dataset="inse")
-    add_files(inputs, "indicator_sheet", {"c.xlsx": workbook({"S": {9: wide[:2], 10: [16, 1]}})}, dataset="new")
+    add_files(
+        inputs,
+        "indicator_sheet",
+        {"a.zip": zipped({"d/a.xlsx": book}), "b.xlsx": book[:-30]},
+        dataset="inse",
+    )
+    add_files(
+        inputs,
+        "indicator_sheet",
+        {"c.xlsx": workbook({"S": {9: wide[:2], 10: [16, 1]}})},
+        dataset="new",
+    )
 
     def cells(**options) -> list:
         result = indicator_workbook_ingest(spark, inputs.path, warehouse, **options)
-        return sorted(tuple(row) for row in result.select("co_entidade", "sheet_row", "column_name", "cell").collect())
-
-    assert cells() == [("11", 2, "FAR & WIDE", " a<b "), ("12", 5, "1_CAT.X", "7.5"), ("16", 10, "1_CAT.X", "1")]
+        return sorted(
+            tuple(row)
+            for row in result.select("co_entidade", "sheet_row", "column_name", "cell").collect()
+        )
+
+    assert cells() == [
+        ("11", 2, "FAR & WIDE", " a<b "),
+        ("12", 5, "1_CAT.X", "7.5"),
+        ("16", 10, "1_CAT.X", "1"),
+    ]
     assert problems(warehouse, "indicator_sheets") == {"b.xlsx": "unreadable"}
     assert keyed(warehouse.read("silver/indicator_sheets/inse"), "record_no")[5]["1_CAT.X"] == "7.5"
     assert cells(datasets=["inse"], sheet_name="Outra") == [("13", 2, "V", "1")]
@@ -163,10 +219,22 @@ def test_theme_files_with_differing_keys_and_columns(spark, inputs, warehouse):
     }
     archives = {path: zipped({"t.csv": text}) for path, text in files.items()}
     add_files(inputs, "census_theme", archives, nivel="setor", dataset="basico")
-    add_files(inputs, "census_theme", {"not chosen": archives["unfiltered"]}, nivel="bairro", dataset="basico")
+    add_files(
+        inputs,
+        "census_theme",
+        {"not chosen": archives["unfiltered"]},
+        nivel="bairro",
+        dataset="basico",
+    )
     result = census_theme_ingest(spark, inputs.path, warehouse, levels=["setor"])
-    assert [tuple(row)[4:] for row in sorted(result.collect())] == [("9", 1, 0, 2.5), ("35", 1, 1, 4), ("35", 0, 1, 0)]
-    assert {"nota", "v01", "v02", "v03", "cd_uf"} < set(warehouse.read("silver/census_themes/setor/basico").columns)
+    assert [tuple(row)[4:] for row in sorted(result.collect())] == [
+        ("9", 1, 0, 2.5),
+        ("35", 1, 1, 4),
+        ("35", 0, 1, 0),
+    ]
+    assert {"nota", "v01", "v02", "v03", "cd_uf"} < set(
+        warehouse.read("silver/census_themes/setor/basico").columns
+    )
     assert warehouse.report.figures["census_themes"] == {"records_read": 5, "records_kept": 3}
     assert problems(warehouse, "census_themes") == {"keyless": "no_key"}
     with pytest.raises(ValueError, match="Unknown theme: renda"):
@@ -175,7 +243,10 @@ def test_theme_files_with_differing_keys_and_columns(spark, inputs, warehouse):
 
 def test_holes_join_their_shells_and_complete_layers_are_reused(spark, inputs, warehouse):
     west, east, hole = box(0, 0, 4, 4)[::-1], box(5, 0, 9, 4)[::-1], box(1, 1, 2, 2)
-    features = [({"cd_setor": "1", "nm_mun": " São  ", "area_km2": "3"}, [hole, east, west]), ({"cd_setor": "2"}, None)]
+    features = [
+        ({"cd_setor": "1", "nm_mun": " São  ", "area_km2": "3"}, [hole, east, west]),
+        ({"cd_setor": "2"}, None),
+    ]
     members = shapefile(features)
     files = {
         "good": zipped(members),
@@ -200,7 +271,9 @@ def test_holes_join_their_shells_and_complete_layers_are_reused(spark, inputs, w
 
 def test_projected_shapefiles_are_brought_to_degrees(spark, inputs, warehouse):
     metres_per_degree = 111_319.490793
-    features = [({"cd_mun": "1"}, [box(*(degrees * metres_per_degree for degrees in (-36, -8, -35, -7)))])]
+    features = [
+        ({"cd_mun": "1"}, [box(*(degrees * metres_per_degree for degrees in (-36, -8, -35, -7)))])
+    ]
     files = {
         "known": zipped(shapefile(features, PLATE_CARREE)),
         "unknown": zipped(shapefile(features, PLATE_CARREE.replace("Plate_Carree", "Fuller"))),
@@ -212,11 +285,22 @@ def test_projected_shapefiles_are_brought_to_degrees(spark, inputs, warehouse):
 
 
 def test_postal_files_are_read_against_a_schema(spark, inputs, warehouse):
-    objects = [{"cep": 1234, "id_mundv": 25, "latitude": -999}, 7, {"bairro": "keyless"}, {"cep": "00001234"}]
+    objects = [
+        {"cep": 1234, "id_mundv": 25, "latitude": -999},
+        7,
+        {"bairro": "keyless"},
+        {"cep": "00001234"},
+    ]
     objects += [{"cep": "123456789", "latitude": "north", "bairro": " São "}]
-    add_files(inputs, "postal", {"a": json.dumps(objects, indent=1).encode(), "b": b'{"cep": 5}', "c": b"[]"})
+    add_files(
+        inputs,
+        "postal",
+        {"a": json.dumps(objects, indent=1).encode(), "b": b'{"cep": 5}', "c": b"[]"},
+    )
     found = keyed(postal_lookup_ingest(spark, inputs.path, warehouse), "cep")
-    assert {cep: (row["id_mundv"], row["latitude"], row["bairro"]) for cep, row in found.items()} == {
+    assert {
+        cep: (row["id_mundv"], row["latitude"], row["bairro"]) for cep, row in found.items()
+    } == {
         "00001234": ("25", -999, None),
         "123456789": (None, None, " São "),
     }
@@ -241,10 +325,25 @@ def test_audit_names_the_first_problem_of_each_file(spark, inputs):
         *(
             ("postal", f"j{index}", content, "unreadable")
             for index, content in enumerate(
-                [b" ", b"{}", b"[1", b"[1] x", b"[1],[2]", b"[1]]", b'["\xe3"]', b"['a']", b"null", b'"[]"']
+                [
+                    b" ",
+                    b"{}",
+                    b"[1",
+                    b"[1] x",
+                    b"[1],[2]",
+                    b"[1]]",
+                    b'["\xe3"]',
+                    b"['a']",
+                    b"null",
+                    b'"[]"',
+                ]
             )
         ),
     ]
-    inputs.add("landed_files", [dict(zip(("kind", "file_path", "content"), case)) for case in cases])
+    inputs.add(
+        "landed_files", [dict(zip(("kind", "file_path", "content"), case)) for case in cases]
+    )
     found = sorted(landed_archive_audit(spark, inputs.path).collect())
-    assert [(row.size_bytes, row.status) for row in found] == [(len(case[2]), case[3]) for case in cases]
+    assert [(row.size_bytes, row.status) for row in found] == [
+        (len(case[2]), case[3]) for case in cases
+    ]

@@ -1,7 +1,6 @@
 """Audit, repair, area and simplification of outlines, against exact arithmetic."""
 
 import random
-from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -72,7 +71,9 @@ def douglas_peucker_size(ring: list, tolerance: float) -> int:
     if max(distances) <= tolerance:
         return 2
     cut = distances.index(max(distances))
-    return douglas_peucker_size(ring[: cut + 1], tolerance) + douglas_peucker_size(ring[cut:], tolerance) - 1
+    return douglas_peucker_size(ring[: cut + 1], tolerance) + douglas_peucker_size(
+        ring[cut:], tolerance
+    ) - 1
 
 
 @thorough
@@ -99,9 +100,13 @@ def test_simplification_is_about_as_short_as_douglas_peucker(spark):
 
 def test_a_shortcut_never_cuts_through_a_hole(spark):
     shell = [[0, 0], [10, 0], [10, 10], [5, 10.4], [0, 10], [0, 0]]
-    layer = areas(spark, {"plain": [[shell]], "holed": [[shell, box(4.9, 9.9, 5.1, 10.1)]], "none": None})
+    layer = areas(
+        spark, {"plain": [[shell]], "holed": [[shell, box(4.9, 9.9, 5.1, 10.1)]], "none": None}
+    )
     found = keyed(audited(simplified(layer, 0.5)), "code")
-    assert [len(found[code]["geometria"]["coordinates"][0][0]) for code in ("plain", "holed")] == [5, 6]
+    assert [
+        len(found[code]["geometria"]["coordinates"][0][0]) for code in ("plain", "holed")
+    ] == [5, 6]
     assert found["holed"]["is_valid"] and found["none"]["no_geometry"]
 
 
@@ -116,7 +121,9 @@ def test_repair_statuses_and_repeating_a_repair(spark):
     found = keyed(with_area(once), "code")
     assert all(row["repair_status"] == code for code, row in found.items())
     assert [found[code]["area_deg2"] for code in outlines] == [None, 15, 0, 8]
-    assert all(found[code]["geometria"]["coordinates"] == outlines[code] for code in ("valid", "failed"))
+    assert all(
+        found[code]["geometria"]["coordinates"] == outlines[code] for code in ("valid", "failed")
+    )
     assert list(map(len, found["repaired"]["geometria"]["coordinates"])) == [1, 1]
     twice = keyed(repaired(once.drop("repair_status")), "code")
     assert all(twice[code]["geometria"] == found[code]["geometria"] for code in outlines)

@@ -1,4 +1,4 @@
-"""Inverse projections against the worked examples of Snyder's "Map Projections: A Working Manual"."""
+"""Inverse projections against the worked examples in Snyder's manual of map projections."""
 
 import numpy as np
 import pytest
@@ -9,7 +9,9 @@ CLARKE_1866 = "6378206.4,294.9786982"
 WGS_84 = "6378137.0,298.257223563"
 
 
-def system(projection: str, spheroid: str = CLARKE_1866, unit: float = 1.0, **parameters: float) -> str:
+def system(
+    projection: str, spheroid: str = CLARKE_1866, unit: float = 1.0, **parameters: float
+) -> str:
     listed = "".join(f'PARAMETER["{name}",{value}],' for name, value in parameters.items())
     globe = f'GEOGCS["G",DATUM["D",SPHEROID["S",{spheroid}]],UNIT["Degree",0.0174532925199433]]'
     return f'PROJCS["P",{globe},PROJECTION["{projection}"],{listed}UNIT["U",{unit}]]'
@@ -22,12 +24,16 @@ CONE = {"Central_Meridian": -96, "Latitude_Of_Origin": 23}
     ("text", "projected", "degrees"),
     [
         (
-            system("Transverse_Mercator", Central_Meridian=-75, Scale_Factor=0.9996, False_Easting=5e5),
+            system(
+                "Transverse_Mercator", Central_Meridian=-75, Scale_Factor=0.9996, False_Easting=5e5
+            ),
             (627_106.5, 4_484_124.4),
             (-73.5, 40.5),
         ),
         (
-            system("Transverse_Mercator", Central_Meridian=-33, Scale_Factor=0.9996, False_Northing=1e7),
+            system(
+                "Transverse_Mercator", Central_Meridian=-33, Scale_Factor=0.9996, False_Northing=1e7
+            ),
             (-127_106.5, 1e7 - 4_484_124.4),
             (-34.5, -40.5),
         ),
@@ -38,7 +44,9 @@ CONE = {"Central_Meridian": -96, "Latitude_Of_Origin": 23}
             (-75, 35),
         ),
         (
-            system("Lambert_Conformal_Conic", Standard_Parallel_1=33, Standard_Parallel_2=45, **CONE),
+            system(
+                "Lambert_Conformal_Conic", Standard_Parallel_1=33, Standard_Parallel_2=45, **CONE
+            ),
             (1_894_410.9, 1_564_649.5),
             (-75, 35),
         ),
@@ -47,7 +55,11 @@ CONE = {"Central_Meridian": -96, "Latitude_Of_Origin": 23}
             (1_776.7745, 1_319.6578),
             (-75, 40),
         ),
-        (system("Mercator_Auxiliary_Sphere", WGS_84), (-10_018_754.17, 20_037_508.34), (-90, 85.051129)),
+        (
+            system("Mercator_Auxiliary_Sphere", WGS_84),
+            (-10_018_754.17, 20_037_508.34),
+            (-90, 85.051129),
+        ),
     ],
 )
 def test_published_examples(text, projected, degrees):

@@ -43,14 +43,21 @@ def test_area_loads_commute_and_repeat_without_effect(spark, folder, tmp_path):
         first(spark, folder, one)
         second(spark, folder, other)
     for level in LEVELS:
-        blocks = [keyed(w.published(level).select("cd_area", "educacao", "socioeconomico"), "cd_area") for w in (one, other)]
+        blocks = [
+            keyed(w.published(level).select("cd_area", "educacao", "socioeconomico"), "cd_area")
+            for w in (one, other)
+        ]
         assert blocks[0] == blocks[1]
     for load in loads:
         load(spark, folder, one)
-        assert [one.report.figures[f"published/{level}"]["written"] for level in LEVELS] == [0, 0, 0]
+        assert [
+            one.report.figures[f"published/{level}"]["written"] for level in LEVELS
+        ] == [0, 0, 0]
 
 
-@pytest.mark.parametrize("load", [publish_schools, school_results_enrichment, patch_school_documents])
+@pytest.mark.parametrize(
+    "load", [publish_schools, school_results_enrichment, patch_school_documents]
+)
 def test_school_loads_repeat_without_effect(spark, folder, warehouse, load):
     written = []
     for _ in range(2):
@@ -70,16 +77,25 @@ def test_loaded_schools_carry_the_whole_document_in_camel_case(spark, folder, wa
     publish_schools(spark, folder, warehouse)
     loaded = warehouse.published("escolas").where("endereco.completo IS NOT NULL")
     block = "indicadores.fundamentalAnosIniciais"
-    new, old = loaded.selectExpr(f"count({block}.alunosPorTurma)", f"count({block}.alunos_por_turma)").first()
+    new, old = loaded.selectExpr(
+        f"count({block}.alunosPorTurma)", f"count({block}.alunos_por_turma)"
+    ).first()
     assert new > 0 == old
-    assert {"purged", "skipped", "inserted", "modified"} < set(warehouse.report.figures["published/escolas"])
+    assert {"purged", "skipped", "inserted", "modified"} < set(
+        warehouse.report.figures["published/escolas"]
+    )
 
 
 def test_a_failed_write_leaves_the_old_version_current(spark, warehouse):
     table = frame(spark, "k int, outcome string", [(1, "inserted")])
     warehouse.publish("things", table)
     with pytest.raises(Exception, match="disk on fire"):
-        warehouse.publish("things", spark.range(9).selectExpr("int(assert_true(id < 8, 'disk on fire')) AS k", "'kept' AS outcome"))
+        warehouse.publish(
+            "things",
+            spark.range(9).selectExpr(
+                "int(assert_true(id < 8, 'disk on fire')) AS k", "'kept' AS outcome"
+            ),
+        )
     assert records(warehouse.published("things")) == [{"k": 1}]
     warehouse.publish("things", table.selectExpr("2 AS k", "outcome"))
     assert records(warehouse.published("things")) == [{"k": 2}]
@@ -90,18 +106,24 @@ def test_the_gate_blocks_writes_but_not_the_rows(spark, inputs, warehouse):
     inputs.add("census_themes", [{**area, "tema": theme, "v0001": "10"} for theme in THEMES[:-1]])
     row = socioeconomic_by_municipality(spark, inputs.path, warehouse).first()
     assert (row.total_populacao, row.gate_passed) == (10, False)
-    assert not warehouse.has("gold/socioeconomic/municipio") and warehouse.published("municipio") is None
+    assert not warehouse.has(
+        "gold/socioeconomic/municipio"
+    ) and warehouse.published("municipio") is None
 
     inputs.add("census_themes", [{**area, "tema": THEMES[-1]}])
     assert socioeconomic_by_municipality(spark, inputs.path, warehouse).first().gate_passed
     assert warehouse.published("municipio").first().socioeconomico.populacao.total == 10
-    assert "total_populacao is outside 800 to 3000000 in 1 areas" in warehouse.report.messages("warning")
+    assert "total_populacao is outside 800 to 3000000 in 1 areas" in warehouse.report.messages(
+        "warning"
+    )
 
 
 def test_municipalities_are_published_without_boundaries(spark, sample_data, inputs, warehouse):
     inputs.copy(sample_data / "sf0.001", "school_census")
     rows = records(education_by_municipality(spark, inputs.path, warehouse))
-    assert rows and {(row["has_geometry"], row["centro_lon"], row["media_inse"]) for row in rows} == {(False, None, None)}
+    assert rows and {
+        (row["has_geometry"], row["centro_lon"], row["media_inse"]) for row in rows
+    } == {(False, None, None)}
     assert warehouse.report.figures["published/municipio"]["inserted"] == len(rows)
 
 
@@ -109,7 +131,9 @@ def test_exports_omit_or_keep_nulls_as_their_readers_expect(spark, folder, wareh
     for export in (education_blocks, socioeconomic_blocks, school_document_export):
         export(spark, folder, warehouse)
     for document in exported(warehouse, "education_blocks"):
-        assert type(document["educacao"]["totalEscolas"]) is int and None not in document["educacao"].values()
+        assert type(
+            document["educacao"]["totalEscolas"]
+        ) is int and None not in document["educacao"].values()
     for document in exported(warehouse, "socioeconomic_blocks"):
         block = document["socioeconomico"]
         dwellings = "totalDomicilios" + ("" if document["nivel"] == "municipio" else "Particulares")

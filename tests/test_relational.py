@@ -20,10 +20,24 @@ MANY_SMALL_TASKS = {
 
 
 def test_whole_rows_are_kept_by_their_order(spark):
-    rows = [(5, "a", None), (1, "a", "old"), (3, "a", "middle"), (2, "b", "only"), (9, None, "keyless")]
+    rows = [
+        (5, "a", None),
+        (1, "a", "old"),
+        (3, "a", "middle"),
+        (2, "b", "only"),
+        (9, None, "keyless"),
+    ]
     table = frame(spark, "row_no bigint, k string, v string", rows).repartition(3)
-    assert {k: row["v"] for k, row in keyed(first_per_key(table, ["k"]), "k").items()} == {"a": "old", "b": "only"}
-    assert keyed(last_per_key(table, ["k"], n="count(*)"), "k")["a"] == {"k": "a", "row_no": 5, "v": None, "n": 3}
+    assert {k: row["v"] for k, row in keyed(first_per_key(table, ["k"]), "k").items()} == {
+        "a": "old",
+        "b": "only",
+    }
+    assert keyed(last_per_key(table, ["k"], n="count(*)"), "k")["a"] == {
+        "k": "a",
+        "row_no": 5,
+        "v": None,
+        "n": 3,
+    }
 
 
 def test_lookup_splits_a_hot_key_even_after_deduplicating_the_entries(spark):
@@ -67,7 +81,9 @@ def target(spark):
     )
 
 
-RULES = FieldRules(overwrite=["block"], unless_null=["name"], on_insert=["born"], clear=["legacy", "gone"])
+RULES = FieldRules(
+    overwrite=["block"], unless_null=["name"], on_insert=["born"], clear=["legacy", "gone"]
+)
 UPDATE_LAYOUT = "k string, block struct<new: int>, name string, born string"
 
 
@@ -96,7 +112,9 @@ def test_upserting_again_changes_nothing(spark, target):
 def test_one_field_of_a_block_can_be_overwritten(spark):
     layout = "k int, block struct<a: int, b: int>"
     target = frame(spark, layout, [(1, {"a": 1, "b": 2}), (2, None), (3, None)])
-    updates = frame(spark, "k int, block struct<a: int>", [(1, {"a": None}), (2, {"a": None}), (3, {"a": 9})])
+    updates = frame(
+        spark, "k int, block struct<a: int>", [(1, {"a": None}), (2, {"a": None}), (3, {"a": 9})]
+    )
     merged = upsert_fields(target, updates, ["k"], FieldRules(overwrite=["block.a"]))
     assert [(row["block"], row["outcome"]) for _, row in sorted(keyed(merged, "k").items())] == [
         ({"a": None, "b": 2}, "modified"),
@@ -109,7 +127,13 @@ def test_rows_are_replaced_under_either_key(spark):
     target = frame(
         spark,
         "id int, k string, old_k string, extra int",
-        [(1, "a", None, 1), (2, None, "a", 2), (3, "b", "b", 3), (4, "x", None, 4), (5, "x", None, 5)],
+        [
+            (1, "a", None, 1),
+            (2, None, "a", 2),
+            (3, "b", "b", 3),
+            (4, "x", None, 4),
+            (5, "x", None, 5),
+        ],
     )
     updates = frame(spark, "k string, v int", [("a", 10), ("b", 20), ("c", 30)])
     once = replace_rows(target, updates, "k", "old_k", "id")

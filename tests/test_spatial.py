@@ -56,18 +56,32 @@ def test_areas_of_every_size_and_vertex_count(spark):
         for _ in range(30)
     ] + [polygons[0][0][3] for polygons in outlines.values()]
     found = keyed(points_in_areas(points(spark, scattered), areas(spark, outlines)), "id", "code")
-    assert set(found) == {pair for pair, at in positions(scattered, outlines).items() if at == "inside"}
+    assert set(found) == {
+        pair for pair, at in positions(scattered, outlines).items() if at == "inside"
+    }
 
 
 @pytest.mark.parametrize("latitude", [-7.0, 68.0])
 def test_distance_on_the_sphere_is_to_the_nearest_point_of_an_edge(spark, latitude):
     rng = random.Random(3)
     outlines = {
-        str(i): [[blob(rng, rng.uniform(0, 0.2), latitude + rng.uniform(0, 0.2), 0.04, rng.choice([3, 40]))]]
+        str(i): [
+            [
+                blob(
+                    rng,
+                    rng.uniform(0, 0.2),
+                    latitude + rng.uniform(0, 0.2),
+                    0.04,
+                    rng.choice([3, 40]),
+                )
+            ]
+        ]
         for i in range(8)
     }
     centres = [(rng.uniform(0, 0.2), latitude + rng.uniform(0, 0.2)) for _ in range(12)]
-    near = points_near_areas(points(spark, centres), areas(spark, outlines), 5_000.0, on_sphere=True)
+    near = points_near_areas(
+        points(spark, centres), areas(spark, outlines), 5_000.0, on_sphere=True
+    )
     found = keyed(near, "id", "code")
     for (index, code), at in positions(centres, outlines).items():
         edges = geometry.edges_of(outlines[code], float)
@@ -84,11 +98,19 @@ def test_nearest_site_anywhere_on_the_globe(spark, sites_per_cell):
     sites = [*city, *[city[0]] * 300, (179.9, 10), (0, 89.9), (1e-7, 1), (-1e-7, 1), (0, -1)]
     rng.shuffle(sites)
     places = [(rng.gauss(-35, 0.03), rng.gauss(-7, 0.03)) for _ in range(60)]
-    places += [(rng.uniform(-180, 180), math.degrees(math.asin(rng.uniform(-1, 1)))) for _ in range(40)]
+    places += [
+        (rng.uniform(-180, 180), math.degrees(math.asin(rng.uniform(-1, 1)))) for _ in range(40)
+    ]
     places += [city[0], (-179.9, 10), (180, 89.9), (0, 0), (145, 7)]
-    nearest = nearest_site(points(spark, places), "id", points(spark, sites, "site"), "site", 1, sites_per_cell)
-    assert {index: (row["distance_m"], row["site"]) for index, row in keyed(nearest, "id").items()} == {
-        index: min((round(geometry.great_circle(place, site), 1), n) for n, site in enumerate(sites))
+    nearest = nearest_site(
+        points(spark, places), "id", points(spark, sites, "site"), "site", 1, sites_per_cell
+    )
+    assert {
+        index: (row["distance_m"], row["site"]) for index, row in keyed(nearest, "id").items()
+    } == {
+        index: min(
+            (round(geometry.great_circle(place, site), 1), n) for n, site in enumerate(sites)
+        )
         for index, place in enumerate(places)
     }
 

@@ -12,7 +12,9 @@ from tractwise.operators import models, statistics
 
 
 def test_describe_with_ties_constants_and_nothing(spark):
-    sample = np.concatenate([np.random.default_rng(7).exponential(size=198).round(1), np.zeros(100)])
+    sample = np.concatenate(
+        [np.random.default_rng(7).exponential(size=198).round(1), np.zeros(100)]
+    )
     rows = [("skewed", v) for v in sample] + [("flat", 0.1)] * 3 + [("one", 2.0), ("none", None)]
     found = keyed(statistics.describe(frame(spark, "g string, value double", rows), ["g"]), "g")
     z = (sample - sample.mean()) / sample.std()
@@ -30,18 +32,29 @@ def test_describe_with_ties_constants_and_nothing(spark):
 
 
 def test_a_value_on_the_fence_is_no_outlier(spark):
-    rows = [("fence", v) for v in (0.1, 0.2, 0.3, 0.4, 0.7)] + [("beyond", v) for v in (1, 2, 3, 4, 7.1)]
+    rows = [("fence", v) for v in (0.1, 0.2, 0.3, 0.4, 0.7)] + [
+        ("beyond", v) for v in (1, 2, 3, 4, 7.1)
+    ]
     table = frame(spark, "g string, value double", rows + [("flat", 5.0)] * 4)
-    assert [(r.g, r.value, r.by_iqr, r.by_z) for r in statistics.outliers(table, ["g"]).collect()] == [
+    assert [
+        (r.g, r.value, r.by_iqr, r.by_z) for r in statistics.outliers(table, ["g"]).collect()
+    ] == [
         ("beyond", 7.1, True, False)
     ]
 
 
 def test_degenerate_correlations_are_null(spark):
-    rows = [(1.0, -2.0, 7.0, 1.0), (2.0, -4.0, 7.0, 5.0), (4.0, -8.0, 7.0, None), (None, 3.0, 8.0, 2.0)]
+    rows = [
+        (1.0, -2.0, 7.0, 1.0),
+        (2.0, -4.0, 7.0, 5.0),
+        (4.0, -8.0, 7.0, None),
+        (None, 3.0, 8.0, 2.0),
+    ]
     table = frame(spark, "x double, opposite double, constant double, sparse double", rows)
     pairs = [("x", name) for name in table.columns[1:]]
-    assert sorted(tuple(row)[1:] for row in statistics.correlations(table, [], pairs).collect()) == [
+    assert sorted(
+        tuple(row)[1:] for row in statistics.correlations(table, [], pairs).collect()
+    ) == [
         ("constant", 3, None, None, None),
         ("opposite", 3, pytest.approx(-1), 0, "***"),
         ("sparse", 2, None, None, None),
@@ -50,7 +63,9 @@ def test_degenerate_correlations_are_null(spark):
 
 def test_group_comparison(spark):
     rng = np.random.default_rng(8)
-    data = pd.DataFrame({"band": rng.choice(list("abc"), 90), "value": rng.integers(0, 9, 90) * 1.0})
+    data = pd.DataFrame(
+        {"band": rng.choice(list("abc"), 90), "value": rng.integers(0, 9, 90) * 1.0}
+    )
     pair = data[data.band != "c"]
     rows = [(name, *row) for name, part in (("three", data), ("two", pair)) for row in part.values]
     rows += [("equal", "a", 1.0), ("equal", "b", 1.0), ("alone", "a", 1.0), ("alone", "a", 2.0)]

@@ -45,7 +45,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error, exc_info=error.__cause__)
         failure = str(error)
     findings = [finding._asdict() for finding in warehouse.report.findings]
-    print(json.dumps({"failure": failure, "findings": findings, "figures": warehouse.report.figures}))
+    print(
+        json.dumps({"failure": failure, "findings": findings, "figures": warehouse.report.figures})
+    )
     return 0 if failure is None else 1
 
 
@@ -66,7 +68,9 @@ def _socioeconomic(spark: SparkSession, warehouse: Warehouse, args: argparse.Nam
 
 
 def _accept(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
-    expected = Expectations.from_json(args.expected.read_text()) if args.expected else NORTHEAST_2022
+    expected = Expectations.from_json(
+        args.expected.read_text()
+    ) if args.expected else NORTHEAST_2022
     run_acceptance(spark, args.data, warehouse, expected)
 
 
@@ -85,13 +89,17 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs")
 
-    def command(name: str, action, summary: str, whole_run: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, action, summary: str, whole_run: bool = False
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary)
         sub.set_defaults(action=action)
         sub.add_argument("--data", required=True, help="folder of the input tables")
         sub.add_argument("--warehouse", required=whole_run, help="folder of the output tables")
         if whole_run:
-            sub.add_argument("--region", default=NORTHEAST.name, help="its name in the school census")
+            sub.add_argument(
+                "--region", default=NORTHEAST.name, help="its name in the school census"
+            )
             sub.add_argument("--states", nargs="+", default=NORTHEAST.states, metavar="UF")
         return sub
 

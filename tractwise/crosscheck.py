@@ -31,7 +31,9 @@ def statement(name: str) -> str:
     parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_text(part)})" for part in _with_uses(name))
     sql, expanded = f"WITH {parts}\nSELECT * FROM {name}", 1
     while expanded:
-        sql, expanded = _CALL.subn(lambda call: _SHORTHANDS[call[1]].format(*call[2].split(";")), sql)
+        sql, expanded = _CALL.subn(
+            lambda call: _SHORTHANDS[call[1]].format(*call[2].split(";")), sql
+        )
     return sql
 
 

@@ -39,7 +39,7 @@ def exact_mean(value: Sql, decimals: int) -> Sql:
 
 
 def percent(part: Sql, total: Sql) -> Sql:
-    """``part`` per hundred of ``total``, unrounded and uncapped; null unless ``total`` is positive."""
+    """``part`` per hundred of ``total``, unrounded and uncapped; null unless ``total`` > 0."""
     return f"IF({total} > 0, ({part}) / ({total}) * 100, NULL)"
 
 

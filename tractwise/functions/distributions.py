@@ -1,6 +1,6 @@
 """Tail probabilities for significance tests, meant for the few rows left after aggregating.
 
-Each is the ratio of two integrals of a smooth, unnormalised density, so no gamma function is needed.
+Each is the ratio of two integrals of a smooth, unnormalised density, which needs no gamma function.
 """
 
 from tractwise.functions.sql import Sql

@@ -57,7 +57,7 @@ def vertices_of(shape: Sql) -> Sql:
 
 
 def is_shape(shape: Sql) -> Sql:
-    """Whether a stored shape is usable: it has vertices, all valid, and no null item. Never null."""
+    """Whether a stored shape is usable: some vertices, all valid, no null item. Never null."""
     valid = is_valid_point("get(vertex, 0)", "get(vertex, 1)")
     complete = "(size(vertex) = 2 OR size(array_compact(vertex)) = size(vertex))"
     vertices = vertices_of(shape)

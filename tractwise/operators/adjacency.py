@@ -42,7 +42,9 @@ def steps_to_nearest(
     links = checkpoint(
         project(_in_blocks(links, blocks), "a", "b", "half_steps", block="spark_partition_id()")
     )
-    starts = checkpoint(project(sources, node=_area_node(key), distance="0L", source=key).distinct())
+    starts = checkpoint(
+        project(sources, node=_area_node(key), distance="0L", source=key).distinct()
+    )
     members = links.selectExpr("block", "explode(array(a, b)) AS node").distinct()
     labels, unsettled = members.join(starts, "node"), range(blocks)
     while unsettled:
@@ -172,7 +174,9 @@ def _settle_block(key: tuple[int], links: pd.DataFrame, labels: pd.DataFrame) ->
         np.minimum.at(best, targets, offers)
     rank = np.where(best == unreached, len(sources), best % unit)
     source = np.append(sources.to_numpy(object), None)[rank]
-    return pd.DataFrame({"block": key[0], "node": nodes, "distance": best // unit, "source": source})
+    return pd.DataFrame(
+        {"block": key[0], "node": nodes, "distance": best // unit, "source": source}
+    )
 
 
 def _share_best_labels(labels: DataFrame) -> DataFrame:

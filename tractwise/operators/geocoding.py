@@ -1,4 +1,4 @@
-"""Send addresses to a geocoder and save the replies as they come, so that none is paid for twice."""
+"""Send addresses to a geocoder and save the replies as they come, so none is paid for twice."""
 
 import math
 from collections.abc import Callable, Iterator

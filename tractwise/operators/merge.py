@@ -28,7 +28,7 @@ class FieldRules:
     """What an update does to the fields of its row. Fields that are not named survive."""
 
     overwrite: Sequence[str] = ()
-    """Replaced, even by null. ``block.field`` replaces one field and keeps the rest of the block."""
+    """Replaced, even by null. ``block.field`` replaces one field and keeps its siblings."""
     unless_null: Sequence[str] = ()
     """Replaced only by a value."""
     on_insert: Sequence[str] = ()
@@ -117,7 +117,8 @@ def replace_rows(
             identity: "_identity",
             MATCHED_ROWS: "coalesce(_matches, 0)",
             OUTCOME: "CASE WHEN _matches IS NULL THEN 'inserted'"
-            f" WHEN _matches = 1 AND _old <=> {packed(content)} THEN 'unchanged' ELSE 'modified' END",
+            f" WHEN _matches = 1 AND _old <=> {packed(content)} THEN 'unchanged'"
+            " ELSE 'modified' END",
         },
     )
     kept = old
@@ -142,7 +143,9 @@ def _updated_values(schema: StructType, rules: FieldRules) -> dict[str, Sql]:
     for block in {path.partition(".")[0] for path in rules.overwrite if "." in path}:
         paths = {field: f"{block}.{field}" for field in schema[block].dataType.names}
         touched = [path for path in paths.values() if path in rules.overwrite]
-        fields = {field: f"_new.{path}" if path in touched else path for field, path in paths.items()}
+        fields = {
+            field: f"_new.{path}" if path in touched else path for field, path in paths.items()
+        }
         same = all_of(f"_new.{path} <=> {path}" for path in touched)
         values[block] = f"IF({same}, {block}, {record(fields)})"
     return values

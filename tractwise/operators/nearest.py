@@ -65,11 +65,13 @@ def nearest_site(
 def _cells_to_search(
     points: DataFrame, key: str, spots: DataFrame, tie_m: float, sites_per_cell: int
 ) -> tuple[DataFrame, list[int]]:
-    """Pair each point with uncrowded cells that include all its nearest sites; give their levels."""
+    """Pair each point with uncrowded cells that hold all its nearest sites; give their levels."""
     point = [key, "longitude", "latitude", *_AXES]
     corners = {f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in _AXES}
     all_levels = list(range(_TOP_LEVEL + 1))
-    pyramid = checkpoint(aggregate(_in_cells(spots, all_levels), _CELL, sites="count(*)", **corners))
+    pyramid = checkpoint(
+        aggregate(_in_cells(spots, all_levels), _CELL, sites="count(*)", **corners)
+    )
     children = project(
         pyramid,
         child="struct(*)",

@@ -132,7 +132,7 @@ def meetings(
 
 
 def nest_holes(shells: list[np.ndarray], holes: list[np.ndarray]) -> list[list[np.ndarray]]:
-    """Polygons in which each hole follows the smallest shell around it; a stray one stands alone."""
+    """Polygons in which each hole follows the smallest shell around it, or else stands alone."""
     polygons = [[shell] for shell in shells]
     smallest_first = sorted(polygons, key=lambda rings: abs(signed_area(rings[0]))) if holes else []
     for hole in holes:

@@ -27,7 +27,7 @@ def lowest_examples(frame: DataFrame, by: Sequence[str], column: str, k: int) ->
 def running_total(
     frame: DataFrame, by: Sequence[str], order: Sequence[str], weight: Sql = "1"
 ) -> DataFrame:
-    """Add ``running``, the sum of ``weight`` up to each row of its group, and the group's ``total``.
+    """Add ``running``, the sum of ``weight`` up to each row of its group, and its ``total``.
 
     Rows ascend by the ``order`` columns; with the default weight, ``running`` is the row number.
     The table is cut into sorted slices that are summed independently, and only one subtotal per

@@ -28,7 +28,7 @@ PLANE_M_PER_DEGREE = 111_320
 SPHERE_M_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
 # Cell sizes in degrees, from a city block to a large state. Each box is filed in the finest grid
-# in which it is at most _CELLS_ACROSS cells wide, so cells hold few boxes in town and country alike.
+# in which it is at most _CELLS_ACROSS cells wide, so cells hold few boxes in town or country.
 _GRIDS = (2.0**-9, 2.0**-6, 2.0**-3, 1.0, 8.0)
 _CELLS_ACROSS = 4
 

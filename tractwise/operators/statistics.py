@@ -61,7 +61,7 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
 def outliers(
     values: DataFrame, by: Sequence[str], iqr_factor: float = 1.5, z_limit: float = 3.0
 ) -> DataFrame:
-    """The rows whose ``value`` is extreme in its group, ``by_iqr`` or ``by_z`` (its ``z_score``)."""
+    """The rows whose ``value`` is extreme in its group, ``by_iqr`` or ``by_z``."""
     spread = broadcast_if_small(describe(values, by).where("min_value < max_value"))
     z_score = "try_divide(value - mean, stddev)"
     flagged = project(

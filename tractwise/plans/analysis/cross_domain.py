@@ -77,7 +77,7 @@ def cross_domain_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def state_mean_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each municipality lies above or below its state's mean in facilities and illiteracy."""
+    """How far each municipality lies from its state's mean in school facilities and illiteracy."""
     values = unpivot(cross_domain_table(spark, data_dir), ["cd_mun", "uf"], _COMPARED_WITH_STATE)
     # The broadcast holds one row per state and indicator.
     means = aggregate(values, ["uf", "indicator"], state_mean="avg(value)").hint("broadcast")
@@ -111,7 +111,9 @@ def illiteracy_quartile_comparison(spark: SparkSession, data_dir: str) -> DataFr
         quarter=f"CASE WHEN {ILLITERACY} <= {literal(cuts.q1)} THEN 'low'"
         f" WHEN {ILLITERACY} > {literal(cuts.q3)} THEN 'high' END",
     )
-    return compare_indicators(quarters, _COMPARED_BY_QUARTILE, "quarter", ("low", "high")).selectExpr(
+    return compare_indicators(
+        quarters, _COMPARED_BY_QUARTILE, "quarter", ("low", "high")
+    ).selectExpr(
         *("indicator", "n_low", "n_high", "mean_low", "mean_high"),
         f"{snap_to_zero('mean_high - mean_low')} AS difference",
         *("h", "p_value"),
@@ -138,4 +140,6 @@ def vulnerability_score(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = with_composite_score(table, [ILLITERACY], benefits)
     ordered = project(scored, *shown, "score", descending="-round(score, 6)")
     ranked = running_total(ordered, [], ["descending", "cd_mun"])
-    return project(ranked, *shown, "score", place="running", top_ten=f"running <= {_MOST_VULNERABLE}")
+    return project(
+        ranked, *shown, "score", place="running", top_ten=f"running <= {_MOST_VULNERABLE}"
+    )

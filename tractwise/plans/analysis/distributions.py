@@ -26,7 +26,7 @@ _PER_INDICATOR = ("nivel", "indicator")
 def compare_indicators(
     areas: DataFrame, indicators: Sequence[str], group: str, names: Sequence[str]
 ) -> DataFrame:
-    """``statistics.compare_groups`` for several columns, with a row for each even without values."""
+    """``statistics.compare_groups`` for several columns, with a row even for an empty one."""
     values = unpivot(areas, [group], indicators)
     tested = statistics.compare_groups(values, ["indicator"], group, names)
     expected = constant_rows(areas.sparkSession, ["indicator"], [(name,) for name in indicators])

@@ -32,14 +32,14 @@ def _tracts(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFra
 
 
 def tract_typology(spark: SparkSession, data_dir: str, types: int = 5) -> DataFrame:
-    """Group the tracts into five socioeconomic types by k-means on their standardised main rates."""
+    """Group the tracts into five socioeconomic types by k-means on their standardised rates."""
     tracts = checkpoint(_tracts(spark, data_dir, MAIN_RATES).where(all_filled(MAIN_RATES)))
     typed = cluster(tracts, standardised(tracts, MAIN_RATES), types)
     return typed.selectExpr("cd_setor", "cluster AS type_id", "distance")
 
 
 def illiteracy_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tracts that are more or less illiterate than their sanitation and age structure predict."""
+    """Find tracts that are more or less illiterate than sanitation and age structure predict."""
     tracts = _tracts(spark, data_dir, [*_ILLITERACY_PREDICTORS, ILLITERACY])
     tracts = checkpoint(tracts.where(all_filled(_ILLITERACY_PREDICTORS)))
     predicted = fit_linear(tracts, _ILLITERACY_PREDICTORS, ILLITERACY)

@@ -18,7 +18,9 @@ def worst_water_areas(spark: SparkSession, data_dir: str, places: int = 5) -> Da
         pct_agua_rede_geral=finite("socioeconomico.saneamento.pctAguaRedeGeral"),
         populacao_total="socioeconomico.populacao.total",
     )
-    worst = top_per_group(supply.where(f"{WATER} IS NOT NULL"), ["nivel"], [WATER, "cd_area"], places)
+    worst = top_per_group(
+        supply.where(f"{WATER} IS NOT NULL"), ["nivel"], [WATER, "cd_area"], places
+    )
     return worst.selectExpr("nivel", "place", "cd_area", "nome", WATER, "populacao_total")
 
 
@@ -27,7 +29,9 @@ def deprived_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         Tables(spark, data_dir).read("published_areas").where(f"nivel = '{NEIGHBOURHOOD}'"),
         *("cd_area", "nome", "cd_municipio"),
-        taxa_analfabetismo_15_mais=finite("socioeconomico.educacaoPopulacao.taxaAnalfabetismo15Mais"),
+        taxa_analfabetismo_15_mais=finite(
+            "socioeconomico.educacaoPopulacao.taxaAnalfabetismo15Mais"
+        ),
         pct_esgoto_rede_geral=finite("socioeconomico.saneamento.pctEsgotoRedeGeral"),
         total_escolas="educacao.totalEscolas",
         pct_com_internet=finite("educacao.pctComInternet"),

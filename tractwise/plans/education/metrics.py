@@ -38,7 +38,9 @@ _SHORT = {"ai": PRIMARY, "af": LOWER_SECONDARY, "em": UPPER_SECONDARY}
 
 
 def _means_of(measure: str, name: str, stages: dict) -> dict[str, str]:
-    return {f"media_{name}_{suffix}": f"{stage.block}.{measure}" for suffix, stage in stages.items()}
+    return {
+        f"media_{name}_{suffix}": f"{stage.block}.{measure}" for suffix, stage in stages.items()
+    }
 
 
 # Each mean, and the field of a school's indicator record or results that it averages.
@@ -62,7 +64,9 @@ _NETWORK_GROUPS = ("sg_uf", "dependencia", "zona")
 
 def with_measures(schools: DataFrame, records: DataFrame, results: DataFrame) -> DataFrame:
     """Give each school its own value of every mean that the indicator records or results have."""
-    available = {path for field in records.schema for path, _ in field_paths(field.name, field.dataType)}
+    available = {
+        path for field in records.schema for path, _ in field_paths(field.name, field.dataType)
+    }
     measures = {name: path for name, path in MEANS.items() if path in available}
     return schools.join(
         project(records, co_entidade="id_escola", **measures), "co_entidade", "left"
@@ -82,7 +86,9 @@ def education_metrics(schools: DataFrame, by: Sequence[str], **labels: Sql) -> D
     If the table lacks a column altogether, its metric is null.
     """
     present = {column.lower() for column in schools.columns}
-    enrolments = sum_or_zero(["0L", *(whole(name) for name in _ENROLMENT_COLUMNS if name in present)])
+    enrolments = sum_or_zero(
+        ["0L", *(whole(name) for name in _ENROLMENT_COLUMNS if name in present)]
+    )
     metrics = dict.fromkeys(METRICS, "double(NULL)")
     metrics |= {"total_escolas": "count(*)", "total_matriculas": f"sum({enrolments})"}
     metrics |= {
@@ -100,7 +106,7 @@ def _by_network(tables: Tables) -> DataFrame:
 
 
 def school_infrastructure_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schools, enrolments and the share with each of 13 facilities, by state, ownership and zone."""
+    """Schools, enrolments and shares with each of 13 facilities, by state, ownership and zone."""
     metrics = education_metrics(_by_network(Tables(spark, data_dir)), _NETWORK_GROUPS)
     return metrics.selectExpr(*_NETWORK_GROUPS, *COUNTS, *SHARES)
 

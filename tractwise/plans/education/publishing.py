@@ -72,7 +72,9 @@ _RULES = {
         unless_null=("centroide", "geometria"),
         clear=_LEGACY_FIELDS,
     ),
-    NEIGHBOURHOOD: FieldRules(overwrite=("educacao",), unless_null=tuple(_ROOT_FIELDS[NEIGHBOURHOOD])),
+    NEIGHBOURHOOD: FieldRules(
+        overwrite=("educacao",), unless_null=tuple(_ROOT_FIELDS[NEIGHBOURHOOD])
+    ),
     TRACT: FieldRules(
         overwrite=("educacao",), unless_null=tuple(_ROOT_FIELDS[TRACT]), clear=_LEGACY_FIELDS
     ),
@@ -162,7 +164,7 @@ def education_by_tract(
 def publish_education_areas(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Upsert the education block into the documents of all levels, leaving the census block alone."""
+    """Upsert the education block into all area documents, leaving the census block alone."""
     _, documents = _publish_from_tables(spark, data_dir, warehouse, LEVELS)
     return education_overview(documents)
 

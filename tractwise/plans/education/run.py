@@ -93,12 +93,16 @@ class _Run:
     def geocoding(self) -> None:
         records = self.warehouse.read(REGIONAL_SCHOOLS)
         census = last_per_key(records, ["co_entidade"], FILE_ORDER).drop(*POSITION)
-        locate = partial(locations.geocoded_schools, self.tables, self.warehouse, census, self.region)
+        locate = partial(
+            locations.geocoded_schools, self.tables, self.warehouse, census, self.region
+        )
         if self.geocoder is not None:
             locations.look_up_pending(locate(), self.tables, self.warehouse, self.geocoder)
         schools = locations.write_geocoded_schools(locate(), self.warehouse)
         documents = build_documents(schools, self._records())
-        load_documents(self.warehouse.write(SCHOOL_DOCUMENTS, documents), self.tables, self.warehouse)
+        load_documents(
+            self.warehouse.write(SCHOOL_DOCUMENTS, documents), self.tables, self.warehouse
+        )
 
     def boundaries(self) -> None:
         ingest_boundaries(self.tables.read("landed_files"), self.warehouse)

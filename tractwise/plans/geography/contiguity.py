@@ -21,16 +21,20 @@ from tractwise.territory import TRACT
 
 
 def deprived_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge adjoining tracts with high illiteracy and little sewerage into zones for intervention."""
+    """Merge adjoining tracts with high illiteracy and little sewerage into intervention zones."""
     tables = Tables(spark, data_dir)
-    profiles = area_profiles(tables.read("census_themes"), [TRACT], [POPULATION, ILLITERACY, SEWERAGE])
+    profiles = area_profiles(
+        tables.read("census_themes"), [TRACT], [POPULATION, ILLITERACY, SEWERAGE]
+    )
     outlines = current_outlines(tables.read("boundaries"), [TRACT]).where("geometria IS NOT NULL")
     deprived = profiles.where(is_deprived(ILLITERACY, SEWERAGE))
     drawn = deprived.join(never_broadcast(outlines), "cd_area")
     tracts = checkpoint(project(drawn, POPULATION, "geometria", cd_setor="cd_area"))
     members = connected_zones(tracts, "cd_setor")
     zones = aggregate(
-        members, ["zone_id"], zone_tracts="count(*)", zone_population=f"coalesce(sum({POPULATION}), 0)"
+        members, [
+            "zone_id"
+        ], zone_tracts="count(*)", zone_population=f"coalesce(sum({POPULATION}), 0)"
     )
     return lookup(members, zones, ["zone_id"]).selectExpr("cd_setor", *zones.columns)
 

@@ -85,7 +85,9 @@ def repair_boundaries(
     areas = with_area(repaired(current_outlines(Tables(spark, data_dir).read("boundaries"), None)))
     return warehouse.write(
         "gold/repaired_boundaries",
-        areas.selectExpr(*AREA_KEY, "repair_status AS status", "area_deg2", "geometria.coordinates"),
+        areas.selectExpr(
+            *AREA_KEY, "repair_status AS status", "area_deg2", "geometria.coordinates"
+        ),
         repaired="count_if(status = 'repaired')",
         failed="count_if(status = 'failed')",
     )

@@ -31,9 +31,9 @@ def landed_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_id",
         "kind",
         size_bytes="bigint(length(content))",
-        status="CASE WHEN is_current IS NULL THEN 'superseded' WHEN length(content) = 0 THEN 'empty'"
-        " WHEN kind != 'postal' THEN archive_status WHEN items IS NULL THEN 'unreadable'"
-        " ELSE 'ok' END",
+        status="CASE WHEN is_current IS NULL THEN 'superseded'"
+        " WHEN length(content) = 0 THEN 'empty' WHEN kind != 'postal' THEN archive_status"
+        " WHEN items IS NULL THEN 'unreadable' ELSE 'ok' END",
     )
 
 

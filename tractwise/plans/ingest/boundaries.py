@@ -79,7 +79,7 @@ def as_boundaries(records: DataFrame) -> DataFrame:
 def boundary_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, refresh: bool = False
 ) -> DataFrame:
-    """Consolidate zipped per-state shapefiles into the municipality, neighbourhood and tract layers.
+    """Consolidate zipped per-state shapefiles into municipality, neighbourhood and tract layers.
 
     Returns each record's codes and names with the size and bounds of its outline.
     """

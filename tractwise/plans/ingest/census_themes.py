@@ -22,7 +22,7 @@ from tractwise.sources.landing import FILE_ORDER, current_files, scan_csv_cells
 from tractwise.sources.schemas import DOWNLOADED_THEMES, THEME_COLUMNS
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
-from tractwise.territory import LEVELS, NORTHEAST, Region, state_code
+from tractwise.territory import LEVELS, NORTHEAST, Region
 
 # The names that the files give their area code, finest level first.
 _KEY_HEADERS = ("cd_setor", "setor", "cd_bairro", "bairro", "cd_mun", "mun")
@@ -40,7 +40,7 @@ def _by_first_header(branches: Mapping[str, Sql], default: Sql) -> Sql:
 
 
 def keyed_records(scanned: DataFrame, region: Region = NORTHEAST) -> DataFrame:
-    """Give each record its ``cd_area``, whatever its file calls it, and tell if it is ``regional``."""
+    """Give each record its ``cd_area``, whatever its file calls it, and the mark ``regional``."""
     in_region = {
         "cd_uf": region.has_state_code("cells['cd_uf']"),
         **{header: region.has_area(f"cells['{header}']") for header in _PREFIXED_HEADERS},

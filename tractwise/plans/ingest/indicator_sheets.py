@@ -44,7 +44,9 @@ def public_school_rows(scanned: DataFrame, region: Region = NORTHEAST) -> DataFr
         return f"(NOT map_contains_key(cells, {literal(header)}) OR {is_in(cell, allowed)})"
 
     school_id = ", ".join(f"cells[{literal(header)}]" for header in _SCHOOL_ID_HEADERS)
-    return project(scanned, *POSITION, "dataset", "cells", co_entidade=f"coalesce({school_id})").where(
+    return project(
+        scanned, *POSITION, "dataset", "cells", co_entidade=f"coalesce({school_id})"
+    ).where(
         f"co_entidade IS NOT NULL AND {if_present('SG_UF', region.states)}"
         f" AND {if_present('NO_DEPENDENCIA', PUBLIC_NETWORKS)}"
     )

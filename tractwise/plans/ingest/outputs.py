@@ -1,4 +1,4 @@
-"""What all ingest jobs write: the list of rejected files, and tables with their sources' columns."""
+"""What ingest jobs write: lists of rejected files, and tables with their sources' columns."""
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
@@ -19,7 +19,9 @@ def report_rejected(warehouse: Warehouse, source: str, scanned: DataFrame) -> No
     rejected = scanned.where(f"NOT {USABLE}")
     warehouse.write(name, project(rejected, "file_id", "file_path", "problem", severity="'error'"))
     if files := warehouse.report.figures[name]["rows"]:
-        warehouse.report.error(source, f"{files} unusable file(s), listed in {warehouse.path(name)}")
+        warehouse.report.error(
+            source, f"{files} unusable file(s), listed in {warehouse.path(name)}"
+        )
 
 
 def cells_as_struct(names: Iterable[str]) -> Sql:
@@ -41,7 +43,9 @@ def source_table_writes(
     cases = " ".join(f"WHEN {belongs} THEN {literal(name)}" for name, belongs in tables.items())
     layouts = project(records, target=f"CASE {cases} END", header="map_keys(cells)").distinct()
     columns = aggregate(
-        layouts.where("target IS NOT NULL").selectExpr("target", "posexplode(header) AS (at, name)"),
+        layouts.where("target IS NOT NULL").selectExpr(
+            "target", "posexplode(header) AS (at, name)"
+        ),
         ["target", "name"],
         at="min(at)",
     )

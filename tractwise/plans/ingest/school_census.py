@@ -47,7 +47,7 @@ def domain_writes(warehouse: Warehouse, schools: DataFrame) -> list[Callable[[],
 def ingest_school_census(
     landed: DataFrame, warehouse: Warehouse, region: Region = NORTHEAST
 ) -> DataFrame:
-    """Write the regional table and the subject tables from the current archives; give the former."""
+    """Write the regional and the subject tables from the current archives; give the former."""
     scanned = staged(scan_archives(current_files(landed, SCHOOL_CENSUS_FILES)))
     schools = in_region(scanned, region).selectExpr(*POSITION, *SCHOOL_COLUMNS)
     actions = [

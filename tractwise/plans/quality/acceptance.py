@@ -4,9 +4,9 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from tractwise.functions.sql import Sql, array, literal, record
+from tractwise.functions.sql import Sql, array, is_in, literal, record
 from tractwise.operators.relational import project
 from tractwise.plans.area_documents import AreaDocuments
 from tractwise.plans.quality.census_inputs import table_inventory
@@ -81,7 +81,9 @@ def reconcile(profiles: DataFrame, expected: Expectations) -> DataFrame:
         checks.append(_finding("state", state, found, error=f"{found} = 0", warning=too_few))
     for name in expected.percentages:
         outside = f"count_if({name} < 0 OR {name} > 100)"
-        checks.append(_finding("percent", name, outside, f"{outside} > 0", f"count({name}) = 0", name))
+        checks.append(
+            _finding("percent", name, outside, f"{outside} > 0", f"count({name}) = 0", name)
+        )
     return project(profiles, findings=array(checks)).selectExpr("inline(findings)")
 
 
@@ -91,7 +93,12 @@ def _within(check: str, subject: str, observed: Sql, bounds: tuple[int, int]) ->
 
 
 def _finding(
-    check: str, subject: str, observed: Sql, error: Sql, warning: Sql = "false", range_of: Sql = "NULL"
+    check: str,
+    subject: str,
+    observed: Sql,
+    error: Sql,
+    warning: Sql = "false",
+    range_of: Sql = "NULL",
 ) -> Sql:
     return record({
         "check_name": literal(check),
@@ -123,27 +130,48 @@ def run_acceptance(
     Every finding is reported first; then ``NotAccepted`` is raised if any is an error.
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    report = warehouse.report
+    report, documents = warehouse.report, AreaDocuments(tables, warehouse)
+    capitals = documents.current(MUNICIPALITY).where(is_in("cd_area", expected.capitals))
     checks = (
         table_inventory(tables.read("census_themes"), expected.region),
         benchmark_reconciliation(spark, data_dir, expected),
-        block_coverage(AreaDocuments(tables, warehouse).everything()),
+        block_coverage(documents.everything()),
+        capitals.selectExpr("cd_area", "socioeconomico.populacao.total"),
     )
-    # Each has one row per expected table, expectation or level.
-    inventory, findings, coverage = run_together(spark, [check.collect for check in checks])
+    # Each has one row per expected table, expectation, level or capital.
+    inventory, findings, coverage, people = run_together(spark, [rows.collect for rows in checks])
+    _report_inventory(report, inventory)
+    _report_findings(report, findings)
+    _report_documents(report, coverage, dict(people), expected)
+    if report.messages("error"):
+        raise NotAccepted(report)
+    return report
+
+
+def _report_inventory(report: Report, inventory: list[Row]) -> None:
     for table in inventory:
         report.record(f"inventory/{table.nivel}/{table.tema}", regional_rows=table.regional_rows)
         if table.status != "ok":
             report.warn("inventory", f"{table.nivel}/{table.tema} has no rows of the region")
-    for finding in findings:
-        report.record(f"benchmark/{finding.check_name}/{finding.subject}", observed=finding.observed)
-        if finding.severity != "ok":
-            note = report.error if finding.severity == "error" else report.warn
-            note("benchmark", f"{finding.check_name} of {finding.subject} is {finding.observed}")
+
+
+def _report_findings(report: Report, findings: list[Row]) -> None:
+    for check, subject, observed, *_, severity in findings:
+        report.record(f"benchmark/{check}/{subject}", observed=observed)
+        if severity != "ok":
+            note = report.error if severity == "error" else report.warn
+            note("benchmark", f"the {check} check of {subject} found {observed}")
+
+
+def _report_documents(
+    report: Report, coverage: list[Row], people: dict[str, int | None], expected: Expectations
+) -> None:
     for level in coverage:
         report.record(f"coverage/{level.nivel}", **level.asDict())
         if not level.with_socioeconomico:
             report.error("coverage", f"no {level.nivel} document has a census block")
-    if report.messages("error"):
-        raise NotAccepted(report)
-    return report
+    for code, (fewest, most) in expected.capitals.items():
+        if people.get(code) is None:
+            report.warn("coverage", f"capital {code} has no published population")
+        elif not fewest <= people[code] <= most:
+            report.error("coverage", f"capital {code} is published with {people[code]} people")

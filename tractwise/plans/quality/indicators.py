@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.functions.sql import Sql
 from tractwise.operators.ranking import lowest_examples
 from tractwise.operators.relational import aggregate, constant_rows, project, totals, unpivot
-from tractwise.plans.socioeconomic.indicators import FORMULAS, POPULATION, PROFILE, area_profiles
+from tractwise.plans.socioeconomic.indicators import (
+    FORMULAS,
+    MAIN_RATES,
+    POPULATION,
+    PROFILE,
+    area_profiles,
+)
 from tractwise.sources.tables import Tables
 from tractwise.territory import MUNICIPALITY
 
@@ -69,7 +75,10 @@ def check_ranges(profiles: DataFrame, ranges: Ranges) -> DataFrame:
     limits = constant_rows(
         profiles.sparkSession,
         ["indicator", "low", "high", "present"],
-        [(name, float(low), float(high), name in profiles.columns) for name, (low, high) in ranges.items()],
+        [
+            (name, float(low), float(high), name in profiles.columns)
+            for name, (low, high) in ranges.items()
+        ],
     )
     columns = {name: name if name in profiles.columns else "NULL" for name in ranges}
     # The limits are configuration, a handful of rows.
@@ -132,3 +141,15 @@ def indicator_consistency_rules(spark: SparkSession, data_dir: str) -> DataFrame
         violations="count_if(broken = 1)",
         first_area="min(IF(broken = 1, cd_area, NULL))",
     )
+
+
+def profile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas, population and mean main rates per level: control totals to compare two loads by."""
+    themes = Tables(spark, data_dir).read("census_themes")
+    return aggregate(
+        area_profiles(themes, names=[POPULATION, *MAIN_RATES]),
+        ["nivel"],
+        areas="count(*)",
+        population=f"coalesce(sum({POPULATION}), 0)",
+        **{name: f"avg({name})" for name in MAIN_RATES},
+    )

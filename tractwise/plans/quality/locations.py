@@ -8,6 +8,7 @@ from tractwise.functions.arithmetic import percent
 from tractwise.functions.geo import in_box
 from tractwise.functions.parsing import whole
 from tractwise.functions.text import match_key
+from tractwise.operators.geocoding import ADDRESS
 from tractwise.operators.lineage import broadcast_if_small, checkpoint, checkpoint_all
 from tractwise.operators.relational import aggregate, lookup, project
 from tractwise.operators.spatial import points_in_areas, points_in_boxes
@@ -22,7 +23,7 @@ PLACEHOLDER = -999
 
 
 def outside_own_state(schools: DataFrame, tracts: DataFrame) -> DataFrame:
-    """The located schools outside the box around their state's tracts, with the likely ``cause``."""
+    """The located schools outside the box around their state's tracts, with a likely ``cause``."""
     boxes = aggregate(tracts.where("vertices > 0"), ["uf"], **OVERALL_BOX)
     points, boxes = run_together(
         schools.sparkSession,
@@ -30,7 +31,9 @@ def outside_own_state(schools: DataFrame, tracts: DataFrame) -> DataFrame:
     )
     with_own_box = lookup(points, boxes.withColumnRenamed("uf", "sg_uf"), ["sg_uf"], "inner")
     strays = project(
-        with_own_box.where(f"NOT {in_box()}"), *points.columns, swapped=in_box("latitude", "longitude")
+        with_own_box.where(f"NOT {in_box()}"), *points.columns, swapped=in_box(
+            "latitude", "longitude"
+        )
     )
     found = aggregate(points_in_boxes(strays, boxes), ["co_entidade"], found_uf="min(uf)")
     return project(
@@ -66,7 +69,7 @@ def declared_area_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocoding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per state and overall: schools with coordinates, their origin, and how many lie in an area."""
+    """Per state and overall: schools with coordinates, their origin, and those in an area."""
     tables = Tables(spark, data_dir)
     whereabouts = ("co_entidade", "sg_uf", "origin", "longitude", "latitude", "located")
     schools, areas = checkpoint_all(
@@ -90,5 +93,36 @@ def geocoding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "in_neighbourhood": "count_if(in_neighbourhood)",
     }
     states = aggregate(schools.join(placed, "co_entidade", "left"), ["sg_uf"], **counts)
-    overall = project(states, sg_uf="'ALL'", **{name: f"coalesce(sum({name}), 0)" for name in counts})
+    overall = project(
+        states, sg_uf="'ALL'", **{name: f"coalesce(sum({name}), 0)" for name in counts}
+    )
     return project(states.unionByName(overall), "*", pct_located=percent("located", "schools"))
+
+
+def shared_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the points that schools with different addresses share.
+
+    A geocoder that cannot find a street answers with the middle of the town, and every such school
+    then counts toward the one tract there.
+    """
+    points = school_points(geocoded_schools(Tables(spark, data_dir)), ADDRESS)
+    return aggregate(
+        points,
+        ["longitude", "latitude"],
+        schools="count(*)",
+        addresses=f"count(DISTINCT {ADDRESS})",
+        first_school="min(co_entidade)",
+    ).where("addresses > 1")
+
+
+def double_counted_schools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find schools that count toward several areas of one level, because their outlines overlap."""
+    tables = Tables(spark, data_dir)
+    areas = current_outlines(tables.read("boundaries"), [NEIGHBOURHOOD, TRACT], "uf")
+    return aggregate(
+        place_schools(geocoded_schools(tables), areas),
+        ["co_entidade", "nivel"],
+        areas="count(*)",
+        first_area="min(cd_area)",
+        last_area="max(cd_area)",
+    ).where("areas > 1")

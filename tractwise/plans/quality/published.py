@@ -61,7 +61,7 @@ def lost_indicator_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_school_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare fresh and published school documents: unpublished, orphaned, doubled, stale or equal."""
+    """Find the school documents that are unpublished, orphaned, doubled or stale."""
     tables = Tables(spark, data_dir)
     longitude, latitude = map(finite, coordinates_of("localizacao"))
     compared = record(

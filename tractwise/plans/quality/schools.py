@@ -41,13 +41,15 @@ def key_coverage(left: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def value_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column, the count and percentage of each raw value, with null shown as ``(null)``."""
+    """Per text column, the count and percentage of each raw value, with null as ``(null)``."""
     cells = ", ".join(f"{literal(name)}, coalesce({name}, '(null)')" for name in columns)
     stacked = frame.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, category)")
     counts = aggregate(stacked, ["column_name", "category"], row_count="count(*)")
     # The broadcast holds one row per column.
     totals = aggregate(counts, ["column_name"], total="sum(row_count)").hint("broadcast")
-    return project(counts.join(totals, "column_name"), *counts.columns, pct=percent("row_count", "total"))
+    return project(
+        counts.join(totals, "column_name"), *counts.columns, pct=percent("row_count", "total")
+    )
 
 
 def school_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,9 @@ def _municipality_scores(themes: DataFrame, schools: DataFrame) -> DataFrame:
 def _scores(items: DataFrame, **tests: Sql) -> DataFrame:
     """One row per test. An item for which a test is null is not checked by it."""
     scores = array(
-        record({"metric": literal(name), "checked": f"count({test})", "passed": f"count_if({test})"})
+        record(
+            {"metric": literal(name), "checked": f"count({test})", "passed": f"count_if({test})"}
+        )
         for name, test in tests.items()
     )
     return project(items, scores=scores).selectExpr("inline(scores)")

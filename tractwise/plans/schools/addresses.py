@@ -18,7 +18,7 @@ def postal_entries(postal_codes: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_postal_entry(schools: DataFrame, postal_codes: DataFrame) -> DataFrame:
-    """Each school's cleaned ``cep``, that code's entry, and whether there is one, in ``matched``."""
+    """Each school's cleaned ``cep``, that code's entry, and whether one ``matched``."""
     entries = project(
         postal_entries(postal_codes, "bairro", "municipio", "id_mundv", "longitude", "latitude"),
         "cep",
@@ -30,14 +30,16 @@ def with_postal_entry(schools: DataFrame, postal_codes: DataFrame) -> DataFrame:
         matched="true",
     )
     # A whole town can share one postal code.
-    joined = lookup(project(schools, "co_entidade", cep=clean_postal_code("co_cep")), entries, ["cep"])
+    joined = lookup(
+        project(schools, "co_entidade", cep=clean_postal_code("co_cep")), entries, ["cep"]
+    )
     return joined.selectExpr("co_entidade", *entries.columns).fillna({"matched": False})
 
 
 def postal_enrichment(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Add a standard neighbourhood, municipality and street centre to each school by postal code."""
+    """Add a standard neighbourhood, municipality and street centre to schools by postal code."""
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     return warehouse.write(
         "gold/school_postal_entries",

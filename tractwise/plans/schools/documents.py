@@ -163,7 +163,9 @@ def with_published_names(documents: DataFrame) -> DataFrame:
 
 def as_json_lines(documents: DataFrame) -> DataFrame:
     """Each document as one line of strict JSON, without null or NaN at any depth."""
-    fields = {field.name: pruned(identifier(field.name), field.dataType) for field in documents.schema}
+    fields = {
+        field.name: pruned(identifier(field.name), field.dataType) for field in documents.schema
+    }
     return project(documents, value=f"to_json({record(fields)}, map('ignoreNullFields', 'true'))")
 
 
@@ -198,7 +200,7 @@ def flatten_school_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift the point and 25 nested measures out of the published school documents."""
     indexes = {stage.ideb: f"indicadores.{camel_case(stage.ideb)}" for stage in GRADED_STAGES}
     measures = {
-        f"{MEASURES[name]}_{stage.code}": f"indicadores.{camel_case(stage.block)}.{camel_case(name)}"
+        f"{MEASURES[name]}_{stage.code}": camel_case(f"indicadores.{stage.block}.{name}")
         for name, stages in _FLATTENED.items()
         for stage in stages
     }

@@ -75,12 +75,17 @@ def indicator_records(sheets: DataFrame, region: Region = NORTHEAST) -> DataFram
     is_ideb = is_in("fonte", [stage.ideb_sheet for stage in GRADED_STAGES])
     rows = sheets.where(f"{region.has_state('sg_uf')} AND ({public} OR {is_ideb})")
     rows = project(rows, "*", id_escola=offered("co_entidade"))
-    wide = side_by_side(rows, ["id_escola"], "fonte", numbers, _SHEET_TEXTS, number, keep_last=False)
+    wide = side_by_side(
+        rows, ["id_escola"], "fonte", numbers, _SHEET_TEXTS, number, keep_last=False
+    )
     return project(
         wide.where("has_dsu"),
         "id_escola",
         ano=whole("ano"),
-        **{name: offered(name) for name in ("id_municipio", "localizacao", "rede", MANAGEMENT_LEVEL)},
+        **{
+            name: offered(name)
+            for name in ("id_municipio", "localizacao", "rede", MANAGEMENT_LEVEL)
+        },
         **{stage.ideb: stage.ideb for stage in GRADED_STAGES},
         **{
             stage.block: record({measure: _measure(stage, measure) for measure in stage.measures})

@@ -64,7 +64,9 @@ def address_cache(tables: Tables, warehouse: Warehouse | None = None) -> DataFra
     cache = project(tables.optional("geocode_cache"), "*", is_new="false")
     if warehouse is None or not folders.exists(tables.spark, warehouse.path(SAVED_REPLIES)):
         return cache
-    saved = tables.spark.read.schema(SCHEMAS["geocode_cache"]).parquet(warehouse.path(SAVED_REPLIES))
+    saved = tables.spark.read.schema(SCHEMAS["geocode_cache"]).parquet(
+        warehouse.path(SAVED_REPLIES)
+    )
     return union_all([cache, project(saved, "*", is_new="true")])
 
 
@@ -106,7 +108,9 @@ def look_up_pending(
     """Add the geocoder's reply for each pending address to the warehouse's cache."""
     (last_row_no,) = address_cache(tables, warehouse).selectExpr("coalesce(max(row_no), 0)").first()
     pending = schools.where("origin = 'pending'")
-    lookups = geocode_into(warehouse.path(SAVED_REPLIES), pending, geocoder, last_row_no, batch_size)
+    lookups = geocode_into(
+        warehouse.path(SAVED_REPLIES), pending, geocoder, last_row_no, batch_size
+    )
     warehouse.report.record("geocoder", lookups=lookups)
 
 

@@ -100,7 +100,7 @@ def publish_schools(
 def school_results_enrichment(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Patch published schools with their socioeconomic index and quality scores, never with null."""
+    """Patch published schools with socioeconomic index and quality scores, never with null."""
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     results = school_results(tables.read("indicator_sheets"))
     enriched = warehouse.write(

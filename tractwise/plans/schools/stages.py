@@ -33,7 +33,12 @@ class Stage:
 
 PRESCHOOL = Stage("ei", "educacao_infantil", "ed_inf", "ei", measures=_PRESCHOOL_MEASURES)
 PRIMARY = Stage(
-    "efi", "fundamental_anos_iniciais", "fun_ai", "ef_anos_iniciais", "ideb_anos_iniciais", "ideb_ai"
+    "efi",
+    "fundamental_anos_iniciais",
+    "fun_ai",
+    "ef_anos_iniciais",
+    "ideb_anos_iniciais",
+    "ideb_ai",
 )
 LOWER_SECONDARY = Stage(
     "eff", "fundamental_anos_finais", "fun_af", "ef_anos_finais", "ideb_anos_finais", "ideb_af"

@@ -78,7 +78,10 @@ HOUSING = {
     "pct_dom_tipo_apto": share("v00049", "v00001"),
     "pct_dom_degradado": share("v00052", "v00001"),
 }
-SEX = {"pct_pop_masculina": share("v00011", "v00005"), "pct_pop_feminina": share("v00014", "v00005")}
+SEX = {
+    "pct_pop_masculina": share("v00011", "v00005"),
+    "pct_pop_feminina": share("v00014", "v00005"),
+}
 FORMULAS = HEADCOUNT | AGE | RACE | SANITATION | LITERACY | FAMILY | DEATHS | HOUSING | SEX
 
 # The dwelling count is only a denominator in the published profile.

@@ -68,7 +68,9 @@ def block_groups(level: str, columns: Iterable[str]) -> dict[str, dict[str, Sql]
 
 def socioeconomic_block(level: str, columns: Iterable[str]) -> Sql:
     """A profile with these columns as the nested block that readers get."""
-    return record({"anoReferencia": "ano_referencia", "fonte": "fonte", **block_groups(level, columns)})
+    return record(
+        {"anoReferencia": "ano_referencia", "fonte": "fonte", **block_groups(level, columns)}
+    )
 
 
 def publish_level(
@@ -147,7 +149,9 @@ def socioeconomic_by_neighbourhood(
 ) -> DataFrame:
     """Build and publish the 30-indicator profile of each neighbourhood, with its outline."""
     stored = _publish_one(Tables(spark, data_dir), warehouse, NEIGHBOURHOOD)
-    return stored.selectExpr("cd_area", "nm_bairro", "cd_mun", "nm_mun", "uf", *PROFILE, *PROVENANCE)
+    return stored.selectExpr(
+        "cd_area", "nm_bairro", "cd_mun", "nm_mun", "uf", *PROFILE, *PROVENANCE
+    )
 
 
 def socioeconomic_by_tract(
@@ -175,7 +179,7 @@ def publish_levels(
 def publish_socioeconomic_areas(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Upsert the census block into the documents of all levels, leaving the education block alone."""
+    """Upsert the census block into all area documents, leaving the education block alone."""
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     return publish_levels(tables.read("census_themes"), LEVELS, NORTHEAST, tables, warehouse)
 

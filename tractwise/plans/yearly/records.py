@@ -114,7 +114,7 @@ def latest_school_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_municipal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Primary pass rate, dropout and class size per municipality and year, and the yearly change."""
+    """Primary pass rate, dropout and class size per municipality and year, with the change."""
     means = {
         "mean_aprovacao": PASS_RATE,
         "mean_abandono": "taxa_abandono_ef_anos_iniciais",

@@ -17,7 +17,8 @@ SUMMARY = "gold/municipal_years"
 
 _DISTORTION = "tdi_ef_anos_iniciais"
 _SCHEMAS = {
-    HISTORY: "row_no bigint, id_escola string, id_municipio string, tdi double, late boolean, ano int",
+    HISTORY: "row_no bigint, id_escola string, id_municipio string, tdi double,"
+    " late boolean, ano int",
     SUMMARY: "id_municipio string, schools bigint, late_schools bigint, mean_tdi double, ano int",
 }
 
@@ -52,7 +53,10 @@ class YearlySummary:
         summary = _summarise(last_per_key(delivery, SCHOOL_YEAR))
         run_together(
             self._warehouse.spark,
-            [partial(write, HISTORY, _by_year(delivery)), partial(write, SUMMARY, _by_year(summary))],
+            [
+                partial(write, HISTORY, _by_year(delivery)),
+                partial(write, SUMMARY, _by_year(summary)),
+            ],
         )
 
     def apply(self, delivery: DataFrame) -> None:
@@ -68,9 +72,13 @@ class YearlySummary:
 
         history = self._read(HISTORY).where(in_its_years)
         delivered = delivery.selectExpr(*SCHOOL_YEAR).distinct()
-        versions = lookup(history, delivered, SCHOOL_YEAR, "left_semi").selectExpr(*MUNICIPALITY_YEAR)
+        versions = lookup(history, delivered, SCHOOL_YEAR, "left_semi").selectExpr(
+            *MUNICIPALITY_YEAR
+        )
         touched, found = measured_checkpoint(versions.where("id_municipio IS NOT NULL").distinct())
-        counted = lookup(last_per_key(history, SCHOOL_YEAR), touched, MUNICIPALITY_YEAR, "left_semi")
+        counted = lookup(
+            last_per_key(history, SCHOOL_YEAR), touched, MUNICIPALITY_YEAR, "left_semi"
+        )
         # A municipality-year that lost its last school stays as an empty row, so that its folder
         # is rewritten even if nothing else is left in it.
         recomputed = touched.join(_summarise(counted), list(MUNICIPALITY_YEAR), "left")

@@ -21,7 +21,9 @@ def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     if not exists(spark, path):
         return []
     location = _hadoop_path(spark, path)
-    names = [child.getPath().getName() for child in _file_system(spark, location).listStatus(location)]
+    names = [
+        child.getPath().getName() for child in _file_system(spark, location).listStatus(location)
+    ]
     suffixes = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 

@@ -108,7 +108,10 @@ def scan_sheets(
                 pa.array([_offered(cells.get(at)) for cells in rows.values()], pa.string())
                 for at in positions.values()
             ]
-            yield {"record_no": list(rows), "cells": _cell_maps(list(positions), columns, len(rows))}
+            yield {
+                "record_no": list(rows),
+                "cells": _cell_maps(list(positions), columns, len(rows)),
+            }
 
     # A sheet holds at most a million rows, so it can be read to its end before any is handed on.
     return decode(files, lambda file: list(batches(file)), "cells map<string, string>")

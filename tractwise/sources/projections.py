@@ -126,7 +126,9 @@ def unprojector(system: str) -> Callable[[np.ndarray], np.ndarray]:
     known = [f for pattern, f in _PROJECTIONS.items() if name and re.fullmatch(pattern, name[1])]
     if not known or not spheroid:
         raise UnusableFile("projected")
-    values = {key: float(value) for key, value in re.findall(rf'parameter\["([^"]*)",{_NUMBER}', text)}
+    values = {
+        key: float(value) for key, value in re.findall(rf'parameter\["([^"]*)",{_NUMBER}', text)
+    }
     unit = re.search(rf'unit\["[^"]*",{_NUMBER}', text[name.end() :])
     unit_m = float(unit[1]) if unit else 1.0
 

@@ -134,7 +134,8 @@ SCHEMAS = {
     f" {text_columns(BOUNDARY_ATTRIBUTES)}, geometria {SHAPE_TYPE}",
     "census_themes": "row_no bigint, nivel string, tema string, cd_area string,"
     f" {text_columns(THEME_COLUMNS)}",
-    "published_schools": "doc_id bigint, escola_id_inep string, co_entidade string, inse_valor double",
+    "published_schools": "doc_id bigint, escola_id_inep string, co_entidade string,"
+    " inse_valor double",
     "published_areas": "cd_area string, nivel string, nome string, cd_municipio string, uf string,"
     f" centroide {POINT_TYPE}, geometria {SHAPE_TYPE},"
     " educacao struct<totalEscolas: bigint, pctComInternet: double, mediaIdebAnosIniciais: double>,"

@@ -60,7 +60,7 @@ def stream_latest_indicators(
     warehouse: Warehouse | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each school's latest yearly row current as rows arrive late; summarise by municipality."""
+    """Keep each school's latest yearly row current as rows arrive; summarise by municipality."""
     warehouse = warehouse or Warehouse.scratch(spark)
     schema = SCHEMAS["yearly_indicators"]
     latest = UpsertTable(warehouse, "latest_indicators", schema, latest_per_school)

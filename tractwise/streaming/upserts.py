@@ -68,7 +68,9 @@ class UpsertTable:
         return spark.read.schema(self.schema).parquet(*map(self.warehouse.path, parts))
 
     def _committed(self, kind: str, after: int = -1) -> list[int]:
-        numbers = folders.numbered(self.warehouse.spark, self.warehouse.path(f"live/{self.name}"), kind)
+        numbers = folders.numbered(
+            self.warehouse.spark, self.warehouse.path(f"live/{self.name}"), kind
+        )
         return [n for n in numbers if n > after and self.warehouse.has(self._part(kind, n))]
 
     def _part(self, kind: str, batch_id: int) -> str:
