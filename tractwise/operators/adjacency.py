@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from tractwise.functions.geo import vertices_of, z_order
-from tractwise.functions.sql import Sql, is_in
+from tractwise.functions.sql import Sql, all_filled, is_in
 from tractwise.operators.lineage import checkpoint, measured_checkpoint
 from tractwise.operators.relational import aggregate, lookup, never_broadcast, project, union_all
 
@@ -81,12 +81,13 @@ def _area_key(node: Sql) -> Sql:
 def _links(areas: DataFrame, key: str, links_per_block: int) -> tuple[DataFrame, int]:
     """The links ``(a, b, half_steps, place)`` of the graph, and how many blocks they need."""
     spot = ["longitude", "latitude"]
+    # Adding zero turns -0.0 into 0.0, so that one vertex has one name.
     corners = project(
         areas.selectExpr(key, f"explode({vertices_of('geometria')}) AS vertex"),
         a=_area_node(key),
         longitude="vertex[0] + 0D",
         latitude="vertex[1] + 0D",
-    )
+    ).where(all_filled(spot))
     shared = aggregate(corners, spot, a="min(a)", b="max(a)", uses="count(*)").where("a != b")
     junctions = shared.where("uses > 2").selectExpr(*spot)
     links = union_all([
@@ -117,6 +118,8 @@ def _lowest_connected(
 ) -> DataFrame:
     """The lowest node, ``root``, of each linked node's component, by repeated contraction."""
     local = _in_blocks(links, blocks).mapInPandas(_contract_block, "node string, local string")
+    if blocks == 1:
+        return checkpoint(local.withColumnRenamed("local", "root"))
     # A node has at most one row per block, which bounds the window.
     roots, found = measured_checkpoint(
         project(local, "*", root="min(local) OVER (PARTITION BY node)"),

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tractwise.functions.sql import Sql
+from tractwise.functions.sql import Sql, packed
 from tractwise.operators.lineage import checkpoint
 from tractwise.operators.relational import aggregate, project
 
@@ -14,7 +14,7 @@ def top_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[Sql], k:
 
     Spark applies the limit in every task before the shuffle, so a large group is never gathered.
     """
-    place = f"row_number() OVER ({_partition(by)} ORDER BY {', '.join(order)})"
+    place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)})"
     return project(frame, "*", place=place).where(f"place <= {k}")
 
 
@@ -34,20 +34,17 @@ def running_total(
     slice and group is brought together. The ``by`` columns must not be null.
     """
     # The checkpoint fixes the sampled slice bounds, which both readers below must agree on.
+    ordered = frame.repartitionByRange(*by, *order)
     slices = checkpoint(
-        project(frame.repartitionByRange(*by, *order), "*", _slice="spark_partition_id()")
+        project(ordered, "*", _slice="spark_partition_id()", _group=packed(by) if by else "0")
     )
-    piece = ["_slice", *by]
+    piece = ["_slice", "_group"]
     offsets = project(
         aggregate(slices, piece, _subtotal=f"sum({weight})"),
         *piece,
-        _before=f"sum(_subtotal) OVER ({_partition(by)} ORDER BY _slice) - _subtotal",
-        total=f"sum(_subtotal) OVER ({_partition(by)})",
+        _before="sum(_subtotal) OVER (PARTITION BY _group ORDER BY _slice) - _subtotal",
+        total="sum(_subtotal) OVER (PARTITION BY _group)",
     )
-    within = f"{_partition(piece)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    within = f"PARTITION BY _slice, _group ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     summed = project(slices, "*", _within=f"sum({weight}) OVER ({within})").join(offsets, piece)
-    return project(summed, "* EXCEPT (_slice, _before, _within)", running="_before + _within")
-
-
-def _partition(by: Sequence[str]) -> Sql:
-    return f"PARTITION BY {', '.join(by)}" if by else ""
+    return project(summed, *frame.columns, "total", running="_before + _within")

@@ -17,6 +17,7 @@ from tractwise.functions.sql import (
     literal,
     named,
     packed,
+    record,
 )
 
 
@@ -116,45 +117,47 @@ def side_by_side(
     stacked: DataFrame,
     keys: Sequence[str],
     source: str,
-    numbers: Mapping[str, Mapping[str, str]],
-    texts: Mapping[str, Mapping[str, str]],
+    numbers: Mapping[str, Sequence[str]],
+    texts: Mapping[str, Sequence[str]],
     parse: Callable[[Sql], Sql],
     keep_last: bool,
 ) -> DataFrame:
     """Combine stacked sources into one wide row per key, in one shuffle instead of a join each.
 
-    ``numbers`` and ``texts`` map each value of the ``source`` column to ``{output: column}``;
-    numbers go through ``parse``. The first or last row by ``row_no`` of each source counts.
-    An absent source or column gives nulls, and ``has_<source>`` tells whether there was a row.
+    ``numbers`` and ``texts`` list the columns to take for each value of the ``source`` column;
+    numbers go through ``parse``. Each source becomes a struct of its name, from its first or last
+    row by ``row_no``. An absent source or column gives null fields, and the field ``present``
+    tells whether there was a row.
     """
-    present = {name.lower() for name in stacked.columns}
+    available = {name.lower() for name in stacked.columns}
+    sources = list({**numbers, **texts})
 
-    def cells(wanted: Mapping[str, Mapping[str, str]]) -> Sql:
+    def cells(wanted: Mapping[str, Sequence[str]]) -> Sql:
         arrays = {
-            name: array(column if column in present else "NULL" for column in columns.values())
+            name: array(column if column in available else "NULL" for column in columns)
             for name, columns in wanted.items()
         }
         return choose(source, arrays, default="cast(NULL AS array<string>)")
 
-    sources = list({**numbers, **texts})
+    def fields(name: str) -> dict[str, Sql]:
+        return {"present": f"{name} IS NOT NULL"} | {
+            column: f"{name}.{kind}[{position}]"
+            for kind, wanted in (("numbers", numbers), ("texts", texts))
+            for position, column in enumerate(wanted.get(name, ()))
+        }
+
+    # Packed into arrays, a row carries only the cells of its own source through the shuffle.
+    parsed = f"transform({cells(numbers)}, cell -> {parse('cell')})"
     narrow = project(
         stacked.where(f"{is_in(source, sources)} AND {all_filled(keys)}"),
         *keys,
         source,
         "row_no",
-        _row=f"struct(transform({cells(numbers)}, cell -> {parse('cell')}) AS numbers,"
-        f" {cells(texts)} AS texts)",
+        _row=record({"numbers": parsed, "texts": cells(texts)}),
     )
     pick = "max_by" if keep_last else "min_by"
     rows = {
-        f"_{name}": f"{pick}(_row, row_no) FILTER (WHERE {source} = {literal(name)})"
-        for name in sources
-    }
-    outputs = {
-        output: f"_{name}.{kind}[{position}]"
-        for kind, wanted in (("numbers", numbers), ("texts", texts))
-        for name, columns in wanted.items()
-        for position, output in enumerate(columns)
+        name: f"{pick}(_row, row_no) FILTER (WHERE {source} = {literal(name)})" for name in sources
     }
-    presence = {f"has_{name}": f"_{name} IS NOT NULL" for name in sources}
-    return project(aggregate(narrow, keys, **rows), *keys, **presence, **outputs)
+    structs = {name: record(fields(name)) for name in sources}
+    return project(aggregate(narrow, keys, **rows), *keys, **structs)

@@ -116,5 +116,5 @@ def school_performance_means(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sheets = tables.read("indicator_sheets")
     schools = _by_network(tables).selectExpr("co_entidade", *_NETWORK_GROUPS)
-    measured = with_measures(schools, indicator_records(sheets), school_results(sheets))
+    measured = with_measures(schools, indicator_records(sheets), school_results(sheets, ["inse"]))
     return education_metrics(measured, _NETWORK_GROUPS).selectExpr(*_NETWORK_GROUPS, *MEANS)

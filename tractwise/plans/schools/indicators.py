@@ -35,27 +35,19 @@ _SHEET_CELLS = {
     "ied": ("ied", "{}_cat_1", "{}_cat_2"),
 }
 _SHEET_TEXTS = {
-    "dsu": {
-        "ano": "nu_ano_censo",
-        "id_municipio": "co_municipio",
-        "localizacao": "no_categoria",
-        "rede": "no_dependencia",
-    },
-    "icg": {MANAGEMENT_LEVEL: "complex"},
+    "dsu": ("nu_ano_censo", "co_municipio", "no_categoria", "no_dependencia"),
+    "icg": ("complex",),
 }
 
 _OBSERVED, _TARGET = "vl_observado_2023", "vl_meta_2023"
-_RESULT_NUMBERS = {
+
+# The numeric results that each sheet gives, and their columns.
+_RESULTS = {
     "inse": {"inse_valor": "inse_valor_absoluto"},
     "ideb_ai": {"ideb_anos_iniciais": _OBSERVED, "ideb_meta_anos_iniciais": _TARGET},
     "ideb_af": {"ideb_anos_finais": _OBSERVED, "ideb_meta_anos_finais": _TARGET},
 }
-RESULT_FIELDS = (
-    "inse_valor",
-    "inse_classificacao",
-    *_RESULT_NUMBERS["ideb_ai"],
-    *_RESULT_NUMBERS["ideb_af"],
-)
+RESULT_FIELDS = ("inse_valor", "inse_classificacao", *_RESULTS["ideb_ai"], *_RESULTS["ideb_af"])
 
 
 def indicator_records(sheets: DataFrame, region: Region = NORTHEAST) -> DataFrame:
@@ -64,29 +56,27 @@ def indicator_records(sheets: DataFrame, region: Region = NORTHEAST) -> DataFram
     The teachers' sheet, ``dsu``, covers every school and so decides which there are. Of a school's
     repeated rows in a sheet, the first counts.
     """
-    numbers = defaultdict(dict)
+    numbers = defaultdict(list, {stage.ideb_sheet: [_OBSERVED] for stage in GRADED_STAGES})
     for stage in STAGES:
         for measure in stage.measures:
-            numbers[_SHEET_CELLS[measure][0]] |= _cells(stage, measure)
-    for stage in GRADED_STAGES:
-        numbers[stage.ideb_sheet][stage.ideb] = _OBSERVED
+            sheet, columns = _cells(stage, measure)
+            numbers[sheet] += columns
     # The quality-index sheets do not tell ownership.
-    public = is_in("no_dependencia", PUBLIC_NETWORKS)
-    is_ideb = is_in("fonte", [stage.ideb_sheet for stage in GRADED_STAGES])
-    rows = sheets.where(f"{region.has_state('sg_uf')} AND ({public} OR {is_ideb})")
+    public = f"({is_in('no_dependencia', PUBLIC_NETWORKS)} OR startswith(fonte, 'ideb_'))"
+    rows = sheets.where(f"{region.has_state('sg_uf')} AND {public}")
     rows = project(rows, "*", id_escola=offered("co_entidade"))
     wide = side_by_side(
         rows, ["id_escola"], "fonte", numbers, _SHEET_TEXTS, number, keep_last=False
     )
     return project(
-        wide.where("has_dsu"),
+        wide.where("dsu.present"),
         "id_escola",
-        ano=whole("ano"),
-        **{
-            name: offered(name)
-            for name in ("id_municipio", "localizacao", "rede", MANAGEMENT_LEVEL)
-        },
-        **{stage.ideb: stage.ideb for stage in GRADED_STAGES},
+        ano=whole("dsu.nu_ano_censo"),
+        id_municipio=offered("dsu.co_municipio"),
+        localizacao=offered("dsu.no_categoria"),
+        rede="dsu.no_dependencia",
+        **{MANAGEMENT_LEVEL: offered("icg.complex")},
+        **{stage.ideb: f"{stage.ideb_sheet}.{_OBSERVED}" for stage in GRADED_STAGES},
         **{
             stage.block: record({measure: _measure(stage, measure) for measure in stage.measures})
             for stage in STAGES
@@ -94,27 +84,30 @@ def indicator_records(sheets: DataFrame, region: Region = NORTHEAST) -> DataFram
     )
 
 
-def _cells(stage: Stage, measure: str) -> dict[str, str]:
+def _cells(stage: Stage, measure: str) -> tuple[str, list[str]]:
     sheet, *patterns = _SHEET_CELLS[measure]
-    columns = [pattern.format(stage.sheet_stem) for pattern in patterns]
-    return {f"{sheet}_{column}": column for column in columns}
+    return sheet, [pattern.format(stage.sheet_stem) for pattern in patterns]
 
 
 def _measure(stage: Stage, measure: str) -> Sql:
-    cells = list(_cells(stage, measure))
+    sheet, columns = _cells(stage, measure)
+    cells = [f"{sheet}.{column}" for column in columns]
     return cells[0] if len(cells) == 1 else f"double({sum_or_null(map(as_decimal, cells))})"
 
 
-def school_results(sheets: DataFrame, sources: Sequence[str] = tuple(_RESULT_NUMBERS)) -> DataFrame:
+def school_results(sheets: DataFrame, sources: Sequence[str] = tuple(_RESULTS)) -> DataFrame:
     """Each school's latest socioeconomic index and its observed and target quality scores.
 
     ``sources`` can narrow this to the fields of some of the three sheets.
     """
-    numbers = {name: _RESULT_NUMBERS[name] for name in sources}
-    texts = {"inse": {"inse_class": "inse_classificacao"}}
-    wide = side_by_side(sheets, ["co_entidade"], "fonte", numbers, texts, number, keep_last=True)
-    fields = (field for outputs in numbers.values() for field in outputs)
-    return project(wide, "co_entidade", *fields, inse_classificacao=offered("inse_class"))
+    numbers = {sheet: list(_RESULTS[sheet].values()) for sheet in sources}
+    texts = {"inse": ["inse_classificacao"]}
+    return project(
+        side_by_side(sheets, ["co_entidade"], "fonte", numbers, texts, number, keep_last=True),
+        "co_entidade",
+        inse_classificacao=offered("inse.inse_classificacao"),
+        **{name: f"{sheet}.{cell}" for sheet in sources for name, cell in _RESULTS[sheet].items()},
+    )
 
 
 def per_stage(records: DataFrame) -> DataFrame:

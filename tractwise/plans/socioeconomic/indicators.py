@@ -5,7 +5,7 @@ one that uses ``_sum`` reads such terms as 0.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def _sum(first: int, last: int) -> Sql:
 
 # Sanitation is counted in one theme and divided by the dwellings of another. Without the first,
 # its sums would read as 0 and give shares of 0 instead of none.
-_HAS_SANITATION = "has_caracteristicas_domicilio2"
+_HAS_SANITATION = "caracteristicas_domicilio2.present"
 _DWELLINGS = f"IF({_HAS_SANITATION}, v0003, NULL)"
 
 # The formulas, over the census's own variable numbers.
@@ -97,7 +97,10 @@ MAIN_RATES = (
     "pct_responsavel_feminino",
 )
 MAIN_INDICATORS = (POPULATION, "media_moradores_por_domicilio", *MAIN_RATES)
-PROVENANCE = ("ano_referencia", "fonte")
+PROVENANCE = {"ano_referencia": literal(CENSUS_YEAR), "fonte": literal(CENSUS_NAME)}
+
+_VARIABLE = re.compile(r"\bv\d+\b")
+_THEME_OF = {name: theme for theme, names in THEME_VARIABLES.items() for name in names}
 
 
 def is_deprived(illiteracy: Sql, sewerage: Sql) -> Sql:
@@ -107,8 +110,7 @@ def is_deprived(illiteracy: Sql, sewerage: Sql) -> Sql:
 
 def area_indicators(themes: DataFrame, names: Iterable[str]) -> DataFrame:
     """Some indicators for every area, in any state, that has a row in a theme they draw on."""
-    formulas = {name: FORMULAS[name] for name in names}
-    return project(_cells_per_area(themes, formulas.values()), *AREA_KEY, **formulas)
+    return _evaluate(themes, {name: FORMULAS[name] for name in names})
 
 
 def area_profiles(
@@ -121,35 +123,33 @@ def area_profiles(
 
     Only the variables behind the named indicators are read.
     """
-    formulas = {name: FORMULAS[name] for name in names}
     rows = themes.where(f"{is_in('nivel', levels)} AND {region.has_area('cd_area')}")
-    return project(
-        _cells_per_area(rows, formulas.values(), THEMES, THEME_LABELS),
-        *AREA_KEY,
-        *THEME_LABELS,
-        uf=state_of("cd_area"),
-        **formulas,
-        ano_referencia=literal(CENSUS_YEAR),
-        fonte=literal(CENSUS_NAME),
-    )
-
-
-def _cells_per_area(
+    ids = {**{label: f"basico.{label}" for label in THEME_LABELS}, "uf": state_of("cd_area")}
+    formulas = ids | {name: FORMULAS[name] for name in names} | PROVENANCE
+    return _evaluate(rows, formulas, THEMES, THEME_LABELS)
+
+
+def _evaluate(
     themes: DataFrame,
-    formulas: Iterable[Sql],
+    formulas: Mapping[str, Sql],
     also_themes: Sequence[str] = (),
     labels: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per area with the variables of the formulas, each from its theme's last row."""
-    used = set(re.findall(r"\bv\d+\b", " ".join(formulas)))
+    """The formulas for each area, with every variable taken from the last row of its theme."""
+    used = set(_VARIABLE.findall(" ".join(formulas.values())))
     numbers = {
-        theme: {name: name for name in names if name in used}
+        theme: [name for name in names if name in used]
         for theme, names in THEME_VARIABLES.items()
         if theme in also_themes or used.intersection(names)
     }
-    texts = {"basico": {label: label for label in labels}} if labels else {}
+    texts = {"basico": labels} if labels else {}
     parse = partial(number, decimal_comma=True)
-    return side_by_side(themes, AREA_KEY, "tema", numbers, texts, parse, keep_last=True)
+    cells = side_by_side(themes, AREA_KEY, "tema", numbers, texts, parse, keep_last=True)
+    qualified = {
+        name: _VARIABLE.sub(lambda match: f"{_THEME_OF[match[0]]}.{match[0]}", formula)
+        for name, formula in formulas.items()
+    }
+    return project(cells, *AREA_KEY, **qualified)
 
 
 def _themes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +173,8 @@ def census_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def census_sanitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight water, sewage, waste and bathroom shares of every area that has sanitation figures."""
-    cells = _cells_per_area(_themes(spark, data_dir), SANITATION.values())
-    return project(cells.where(_HAS_SANITATION), *AREA_KEY, **SANITATION)
+    shares = _evaluate(_themes(spark, data_dir), {**SANITATION, "counted": _HAS_SANITATION})
+    return shares.where("counted").drop("counted")
 
 
 def census_literacy_family_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
