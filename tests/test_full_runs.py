@@ -104,6 +104,17 @@ def test_census_run_by_level_ends_like_a_whole_one(spark, sample_data, tmp_path)
     assert documents(stepwise, *LEVELS) == documents(whole, *LEVELS)
 
 
+def test_the_dwelling_count_is_published_on_request(spark, sample_data, warehouse):
+    folder = sample_data / "sf0.01"
+    run_socioeconomic(spark, str(folder), warehouse, ["municipio"], with_dwellings=True)
+    field = "socioeconomico.populacao.totalDomicilios"
+    assert dict(warehouse.published("municipio").select("cd_area", field).dropna().collect()) == {
+        row["cd_area"]: int(row["v0003"])
+        for row in decoding.theme_records(folder)
+        if (row["nivel"], row["tema"]) == ("municipio", "basico")
+    }
+
+
 def test_a_failed_gate_stops_the_census_run(spark, sample_data, warehouse):
     with pytest.raises(StageFailed, match="'input_gate'"):
         run_socioeconomic(

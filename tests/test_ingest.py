@@ -19,13 +19,22 @@ from tractwise.plans.ingest.boundaries import boundary_ingest, reproject_boundar
 from tractwise.plans.ingest.census_themes import census_theme_ingest
 from tractwise.plans.ingest.indicator_sheets import indicator_workbook_ingest
 from tractwise.plans.ingest.postal_codes import postal_lookup_ingest
-from tractwise.plans.ingest.school_census import school_census_ingest
-from tractwise.sources import delimited
+from tractwise.plans.ingest.school_census import in_region, scan_unpacked, school_census_ingest
+from tractwise.sources import delimited, scans, workbooks
 from tractwise.sources.schemas import SCHOOL_COLUMNS, SCHOOL_DOMAINS
 
 PLATE_CARREE = f'PROJCS["Grid",{GRS80},PROJECTION["Plate_Carree"],UNIT["Meter",1.0]]'
 
 
+@pytest.fixture(params=["whole", "in pieces"])
+def piece_sizes(request, monkeypatch):
+    """Read files once as they are, and once as if most of them were large."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(delimited, "BLOCK_BYTES", 8_192)
+        monkeypatch.setattr(workbooks, "FRAGMENT_BYTES", 20_000)
+        monkeypatch.setattr(scans, "SHAPES_PER_PIECE", 7)
+
+
 def add_files(inputs, kind: str, contents: dict[str, bytes], **labels) -> None:
     rows = [
         {"file_path": path, "kind": kind, "content": data, **labels}
@@ -40,7 +49,7 @@ def problems(warehouse, source: str) -> dict[str, str]:
     }
 
 
-def test_sample_school_archives(spark, sample_data, warehouse):
+def test_sample_school_archives(spark, sample_data, warehouse, piece_sizes):
     folder = sample_data / "sf0.1"
     result = keyed(school_census_ingest(spark, str(folder), warehouse), "file_id", "record_no")
     expected = decoding.school_records(folder)
@@ -54,7 +63,7 @@ def test_sample_school_archives(spark, sample_data, warehouse):
     assert sizes == {len(expected)}
 
 
-def test_sample_workbooks(spark, sample_data):
+def test_sample_workbooks(spark, sample_data, piece_sizes):
     folder = sample_data / "sf0.1"
     expected = {
         (file["file_id"], number, name, file["dataset"], cells["CO_ENTIDADE"], text)
@@ -66,7 +75,7 @@ def test_sample_workbooks(spark, sample_data):
     assert len(found) == len(expected) and set(found) == expected
 
 
-def test_sample_theme_archives(spark, sample_data):
+def test_sample_theme_archives(spark, sample_data, piece_sizes):
     folder, expected = sample_data / "sf0.1", []
     for record in decoding.theme_records(folder):
         cells = [
@@ -82,7 +91,7 @@ def test_sample_theme_archives(spark, sample_data):
     assert_same_rows(records(census_theme_ingest(spark, str(folder))), expected)
 
 
-def test_sample_shapefiles(spark, sample_data):
+def test_sample_shapefiles(spark, sample_data, piece_sizes):
     folder, expected = sample_data / "sf0.1", []
     result = boundary_ingest(spark, str(folder))
     for record in decoding.boundary_records(folder):
@@ -164,6 +173,17 @@ def test_awkward_school_archives(spark, inputs, warehouse):
     assert keyed(school_census_ingest(spark, inputs.path, warehouse), "record_no") == rows
 
 
+def test_an_unpacked_archive_is_read_by_spark_itself(spark, tmp_path):
+    text = 'NO_REGIAO;EXTRA;DS_ENDERECO\r\nNordeste;x;"Rua ""A"";\nSão"\r\nSul;x;b\r\n'
+    archive = zipped({"dados/ed_basica.csv": text, "dados/suplemento.csv": "OTHER\n1\n"})
+    zipfile.ZipFile(io.BytesIO(archive)).extractall(tmp_path)
+    (school,) = records(in_region(scan_unpacked(spark, str(tmp_path))))
+    assert school == dict.fromkeys(SCHOOL_COLUMNS) | {
+        "no_regiao": "Nordeste",
+        "ds_endereco": 'Rua "A";\nSão',
+    }
+
+
 def test_awkward_workbooks(spark, inputs, warehouse):
     wide = ["ID_ESCOLA", "1_CAT.X", *[None] * 26, "FAR & WIDE"]
     book = workbook({
@@ -210,6 +230,45 @@ def test_awkward_workbooks(spark, inputs, warehouse):
     assert cells(datasets=["inse"], sheet_name="Outra") == [("13", 2, "V", "1")]
 
 
+@pytest.mark.parametrize("size", [1, 90, 10_000])
+def test_fragments_of_a_sheet_with_a_prefix_and_unnumbered_rows(monkeypatch, size):
+    monkeypatch.setattr(workbooks, "FRAGMENT_BYTES", size)
+    cells = '<x:c t="s"><x:v>0</x:v></x:c><x:c><x:v>7</x:v></x:c></x:row>'
+    rows = f"<x:row>{cells}<x:row ht='9' r='5'>{cells}<x:row/><x:row>{cells}"
+    xml = f'<x:worksheet xmlns:x="n"><x:sheetData>{rows}</x:sheetData><x:rowBreaks/></x:worksheet>'
+    plain = zipfile.ZipFile(io.BytesIO(workbook({"S": {2: ["shared"]}})))
+    parts = {name: plain.read(name) for name in plain.namelist()} | {
+        "xl/worksheets/sheet1.xml": xml
+    }
+    found = workbooks.fragments(workbooks.open_workbook("a.xlsx", zipped(parts)))
+    filled = {1: "shared", 2: "7"}
+    assert [row for part in found for row in part.rows()] == [
+        (1, filled),
+        (5, filled),
+        (6, {}),
+        (7, filled),
+    ]
+
+
+def test_damage_deep_in_a_file_takes_back_all_its_records(spark, inputs, warehouse, piece_sizes):
+    book = workbook({"S": {1: ["CO_ESCOLA", "V"], **{n: [n, n] for n in range(2, 2_000)}}})
+    archive = zipfile.ZipFile(io.BytesIO(book))
+    # Two rows far apart are broken on purpose, and the shapefile is cut off in its last record.
+    broken = {
+        name: re.sub(rb"<v>1?900</v>", b"<v>", archive.read(name)) for name in archive.namelist()
+    }
+    layer = shapefile([({"cd_mun": str(n)}, [box(0, 0, 1, 1)]) for n in range(30)])
+    cut = {**layer, "layer.shp": layer["layer.shp"][:-8]}
+    add_files(
+        inputs, "indicator_sheet", {"good.xlsx": book, "bad.xlsx": zipped(broken)}, dataset="inse"
+    )
+    add_files(inputs, "boundary", {"good": zipped(layer), "bad": zipped(cut)}, nivel="municipio")
+    assert indicator_workbook_ingest(spark, inputs.path, warehouse).count() == 1_998
+    assert boundary_ingest(spark, inputs.path, warehouse).count() == 30
+    for source in ("indicator_sheets", "boundaries"):
+        assert warehouse.report.figures[f"rejected/{source}"] == {"rows": 1}
+
+
 def test_theme_files_with_differing_keys_and_columns(spark, inputs, warehouse):
     files = {
         "finest key": "CD_MUN;CD_setor;V01;Nota\n2507507;9;2,5;a\n3550308;25;1;b\n",
@@ -237,6 +296,10 @@ def test_theme_files_with_differing_keys_and_columns(spark, inputs, warehouse):
     )
     assert warehouse.report.figures["census_themes"] == {"records_read": 5, "records_kept": 3}
     assert problems(warehouse, "census_themes") == {"keyless": "no_key"}
+
+    add_files(inputs, "census_theme", dict.fromkeys(files, b""), nivel="setor", dataset="basico")
+    census_theme_ingest(spark, inputs.path, warehouse, levels=["setor"])
+    assert warehouse.read("silver/census_themes/setor/basico").isEmpty()
     with pytest.raises(ValueError, match="Unknown theme: renda"):
         census_theme_ingest(spark, inputs.path, warehouse, themes=["renda"])
 

@@ -101,6 +101,12 @@ def test_a_failed_write_leaves_the_old_version_current(spark, warehouse):
     assert records(warehouse.published("things")) == [{"k": 2}]
 
 
+@pytest.mark.parametrize("name", ["", "..", "silver/../..", "/tmp"])
+def test_table_names_stay_inside_the_warehouse(warehouse, name):
+    with pytest.raises(ValueError, match="Not a table name"):
+        warehouse.path(name)
+
+
 def test_the_gate_blocks_writes_but_not_the_rows(spark, inputs, warehouse):
     area = {"nivel": "municipio", "cd_area": "2507507"}
     inputs.add("census_themes", [{**area, "tema": theme, "v0001": "10"} for theme in THEMES[:-1]])

@@ -64,7 +64,9 @@ def _education(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespa
 
 def _socioeconomic(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     region = Region(args.region, tuple(args.states))
-    run_socioeconomic(spark, args.data, warehouse, args.levels, region, not args.report_only)
+    run_socioeconomic(
+        spark, args.data, warehouse, args.levels, region, not args.report_only, args.with_dwellings
+    )
 
 
 def _accept(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -117,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("socioeconomic", _socioeconomic, "from archives to area documents", True)
     sub.add_argument("--levels", nargs="+", choices=LEVELS, default=LEVELS)
     sub.add_argument("--report-only", action="store_true", help="publish despite a failed gate")
+    sub.add_argument("--with-dwellings", action="store_true", help="publish the dwelling count")
 
     sub = command("accept", _accept, "check a census load against known figures")
     sub.add_argument("--expected", type=Path, metavar="JSON_FILE")

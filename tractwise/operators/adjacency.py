@@ -3,7 +3,7 @@
 Neighbours are never listed pair by pair: where more than two outlines meet, the vertex becomes a
 node of its own, half a step from each area. The links are cut into compact blocks of bounded size.
 A task settles one block at a time and Spark reconciles the nodes that blocks share, so the number
-of rounds follows the number of blocks on a path rather than the number of areas.
+of passes follows the number of blocks on a path rather than the number of areas.
 """
 
 import math

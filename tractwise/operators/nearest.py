@@ -43,7 +43,7 @@ def nearest_site(
 
     Both tables have valid ``longitude`` and ``latitude``. Distances are rounded to ``decimals``
     first, and ties go to the lowest site key. Without any site, both results are null.
-    ``sites_per_cell`` trades rounds against comparisons and does not change the result.
+    ``sites_per_cell`` trades passes against comparisons and does not change the result.
     """
     spots = aggregate(sites, ["longitude", "latitude"], **{site_key: f"min({site_key})"})
     spots = checkpoint(_in_space(spots))

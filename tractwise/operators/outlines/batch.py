@@ -1,11 +1,15 @@
 """A batch of outlines as flat NumPy arrays, and the plane geometry that the operators share."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 
+_SLANT = 0.618
+_PAIRS_PER_CHUNK = 200_000
+
 
 @dataclass(frozen=True)
 class Outlines:
@@ -102,35 +106,49 @@ def meetings(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of edges of one group that share a point, and whether it is an end of neither.
 
-    Edges run from ``a`` to ``b``. A sweep compares only those that overlap along one direction,
-    which is slanted so that borders along a meridian or a parallel do not overlap all at once.
+    Edges run from ``a`` to ``b``.
     """
-    along_a, along_b = a[:, 0] + 0.618 * a[:, 1], b[:, 0] + 0.618 * b[:, 1]
-    order = np.lexsort((np.minimum(along_a, along_b), group))
-    enter, leave = np.minimum(along_a, along_b)[order], np.maximum(along_a, along_b)[order] + 1e-12
-    a, b, group = a[order], b[order], group[order]
-    low, high = np.minimum(a, b), np.maximum(a, b)
 
     def sides(edge: np.ndarray, other: np.ndarray) -> np.ndarray:
         start, end = a[edge], b[edge]
         return turn(start, end, a[other]) * turn(start, end, b[other])
 
-    found = [(order[:0], order[:0], np.zeros(0, bool))]
-    sweeping, gap = np.arange(len(order)), 0
-    while len(sweeping):
-        gap += 1
-        sweeping = sweeping[sweeping + gap < len(order)]
-        ahead = sweeping + gap
-        sweeping = sweeping[(group[ahead] == group[sweeping]) & (enter[ahead] <= leave[sweeping])]
-        i, j = sweeping, sweeping + gap
-        boxes_touch = ((low[i] <= high[j]) & (low[j] <= high[i])).all(axis=1)
-        i, j = i[boxes_touch], j[boxes_touch]
+    found = []
+    for i, j in _nearby_edges(a, b, group):
         apart = np.maximum(sides(i, j), sides(j, i))
-        found.append((order[i[apart <= 0]], order[j[apart <= 0]], apart[apart <= 0] < 0))
+        found.append((i[apart <= 0], j[apart <= 0], apart[apart <= 0] < 0))
     first, second, proper = map(np.concatenate, zip(*found))
     return first, second, proper
 
 
+def _nearby_edges(a: np.ndarray, b: np.ndarray, group: np.ndarray) -> Iterator[np.ndarray]:
+    """Chunks of the pairs of edges of one group whose bounding boxes touch.
+
+    A sweep compares only edges that overlap along one direction, which is slanted so that borders
+    along a meridian or a parallel do not overlap all at once.
+    """
+    along = np.stack([a[:, 0] + _SLANT * a[:, 1], b[:, 0] + _SLANT * b[:, 1]])
+    order = np.lexsort((along.min(axis=0), group))
+    # The group numbers end in a mark that stops the sweep.
+    enter, group = np.append(along.min(axis=0)[order], 0), np.append(group[order], -1)
+    leave = along.max(axis=0)[order] + 1e-12
+    (west, south), (east, north) = np.minimum(a, b)[order].T, np.maximum(a, b)[order].T
+    chunk, size = [np.empty((2, 0), int)], 0
+    i, gap = np.arange(len(order)), 0
+    while len(i):
+        gap += 1
+        i = i[(group[i + gap] == group[i]) & (enter[i + gap] <= leave[i])]
+        j = i + gap
+        touch = (west[i] <= east[j]) & (west[j] <= east[i])
+        touch &= (south[i] <= north[j]) & (south[j] <= north[i])
+        chunk.append(order[[i[touch], j[touch]]])
+        size += chunk[-1].shape[1]
+        if size > _PAIRS_PER_CHUNK:
+            yield np.hstack(chunk)
+            chunk, size = chunk[:1], 0
+    yield np.hstack(chunk)
+
+
 def nest_holes(shells: list[np.ndarray], holes: list[np.ndarray]) -> list[list[np.ndarray]]:
     """Polygons in which each hole follows the smallest shell around it, or else stands alone."""
     polygons = [[shell] for shell in shells]

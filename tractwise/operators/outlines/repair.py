@@ -26,7 +26,7 @@ Point = tuple[float, float]
 Edge = tuple[Point, Point]
 
 # A crossing point is rounded to doubles, which can tip a new edge over a vertex right beside it.
-_MAX_CUTTING_ROUNDS = 20
+_MAX_CUTTING_PASSES = 20
 _SAME_POINT_DEGREES = 1e-13
 
 
@@ -84,25 +84,34 @@ def _uncancelled(edges: Iterable[Edge]) -> list[Edge]:
 
 def _cut_where_they_meet(edges: list[Edge]) -> list[Edge]:
     """Cut edges until they meet only at their ends. Gives none if rounding never lets them."""
-    for _ in range(_MAX_CUTTING_ROUNDS):
-        ends = np.array(edges).reshape(-1, 2, 2)
-        stops = [set(edge) for edge in edges]
-        for i, j, proper in zip(*meetings(ends[:, 0], ends[:, 1], np.zeros(len(edges), int))):
-            if proper:
-                crossing = _crossing(edges[i], edges[j])
-                stops[i].add(crossing)
-                stops[j].add(crossing)
-            else:
-                stops[i].update(end for end in edges[j] if _lies_within(end, edges[i]))
-                stops[j].update(end for end in edges[i] if _lies_within(end, edges[j]))
-        if all(len(points) == 2 for points in stops):
+    for _ in range(_MAX_CUTTING_PASSES):
+        stops = _inner_meetings(edges)
+        if not stops:
             return edges
-        edges = _uncancelled(piece for cut in map(_pieces, edges, stops) for piece in cut)
+        uncut = [edge for index, edge in enumerate(edges) if index not in stops]
+        pieces = [piece for index in stops for piece in _pieces(edges[index], stops[index])]
+        edges = _uncancelled(uncut + pieces)
     return []
 
 
-def _lies_within(point: Point, edge: Edge) -> bool:
-    return edge[0] < point < edge[1] and not turn(*edge, point).any()
+def _inner_meetings(edges: list[Edge]) -> dict[int, set[Point]]:
+    """By position in the list, the points between an edge's ends where another one meets it."""
+    ends = np.array(edges).reshape(-1, 2, 2)
+    first, second, proper = meetings(ends[:, 0], ends[:, 1], np.zeros(len(edges), int))
+    stops = defaultdict(set)
+    for i, j in zip(first[proper], second[proper]):
+        crossing = _crossing(edges[i], edges[j])
+        stops[i].add(crossing)
+        stops[j].add(crossing)
+    touched = np.repeat(np.concatenate([first, second]), 2)
+    points = ends[np.concatenate([second, first])].reshape(-1, 2)
+    a, b = ends[touched, 0], ends[touched, 1]
+    between = (np.sign(points - a) * np.sign(b - points) > 0).any(axis=1) & (
+        turn(a, b, points) == 0
+    )
+    for index, point in zip(touched[between], points[between].tolist()):
+        stops[index].add(tuple(point))
+    return stops
 
 
 def _crossing(edge: Edge, other: Edge) -> Point:

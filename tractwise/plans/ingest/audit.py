@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tractwise.operators.relational import project
 from tractwise.sources.archives import DAMAGE, UnusableFile, find_member, open_archive, status_of
-from tractwise.sources.landing import current_file_ids, spread, with_json_items
+from tractwise.sources.landing import current_file_ids, spread
+from tractwise.sources.scans import with_json_items
 from tractwise.sources.shapefiles import coordinate_system, is_geographic
 from tractwise.sources.tables import Tables
 from tractwise.sources.workbooks import WORKBOOK_PART

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import BOX_COLUMNS, multi_polygon
 from tractwise.functions.sql import any_of, choose, is_in
-from tractwise.operators.lineage import staged
 from tractwise.operators.relational import project, union_all
 from tractwise.operators.spatial import with_box
 from tractwise.plans.ingest.outputs import POSITION, USABLE, report_rejected
 from tractwise.session import run_together
-from tractwise.sources.landing import FILE_ORDER, current_files, scan_shapefiles
+from tractwise.sources.landing import FILE_ORDER, current_files
+from tractwise.sources.scans import scan_shapefiles
 from tractwise.sources.schemas import BOUNDARY_ATTRIBUTES
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -60,7 +60,7 @@ def ingest_boundaries(
     actions = [partial(warehouse.read, layer_table(layer)) for layer in reused]
     if pending:
         files = current_files(landed, f"kind = 'boundary' AND {any_of(map(_LAYERS.get, pending))}")
-        scanned = staged(scan_shapefiles(files, reproject))
+        scanned = scan_shapefiles(files, reproject)
         records = boundary_records(scanned)
         actions += [
             partial(warehouse.write, layer_table(layer), records.where(_LAYERS[layer]))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.parsing import number
 from tractwise.functions.sql import Sql, all_of, is_in, literal
-from tractwise.operators.lineage import staged
 from tractwise.operators.relational import project
 from tractwise.plans.ingest.outputs import (
     POSITION,
@@ -18,7 +17,8 @@ from tractwise.plans.ingest.outputs import (
 )
 from tractwise.report import require_known
 from tractwise.session import run_together
-from tractwise.sources.landing import FILE_ORDER, current_files, scan_csv_cells
+from tractwise.sources.landing import FILE_ORDER, current_files
+from tractwise.sources.scans import scan_csv_cells
 from tractwise.sources.schemas import DOWNLOADED_THEMES, THEME_COLUMNS
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -68,7 +68,7 @@ def ingest_themes(
     require_known("theme", themes or (), DOWNLOADED_THEMES)
     choices = {"kind": ["census_theme"], "nivel": levels, "dataset": themes}
     chosen = all_of(is_in(column, names) for column, names in choices.items() if names)
-    scanned = staged(scan_csv_cells(current_files(landed, chosen), _KEY_HEADERS))
+    scanned = scan_csv_cells(current_files(landed, chosen), _KEY_HEADERS)
     records = keyed_records(scanned, region)
     kept = records.where("regional").drop("regional")
     tables = {

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.sql import Sql, is_in, literal
-from tractwise.operators.lineage import staged
 from tractwise.operators.relational import project
 from tractwise.plans.ingest.outputs import POSITION, report_rejected, source_table_writes
 from tractwise.plans.schools.eligibility import PUBLIC_NETWORKS
 from tractwise.session import run_together
-from tractwise.sources.landing import FILE_ORDER, current_files, scan_sheets
+from tractwise.sources.landing import FILE_ORDER, current_files
+from tractwise.sources.scans import scan_sheets
 from tractwise.sources.schemas import SHEET_COLUMNS
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -62,7 +62,7 @@ def ingest_workbooks(
     """Write one all-text table per chosen or known dataset, and return the kept rows of all."""
     chosen = is_in("dataset", datasets) if datasets else "true"
     files = current_files(landed, f"kind = 'indicator_sheet' AND {chosen}")
-    scanned = staged(scan_sheets(files, header_row, sheet_name))
+    scanned = scan_sheets(files, header_row, sheet_name)
     rows = public_school_rows(scanned, region)
     tables = {
         f"silver/indicator_sheets/{name}": f"dataset = {literal(name)}"

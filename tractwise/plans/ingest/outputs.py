@@ -36,30 +36,33 @@ def cells_as_struct(names: Iterable[str]) -> Sql:
 def source_table_writes(
     warehouse: Warehouse, records: DataFrame, key: str, tables: Mapping[str, Sql]
 ) -> list[Callable[[], DataFrame]]:
-    """For each named table that has records, an action that writes it with all its source columns.
+    """Actions that write each named table with all the columns of its source files.
 
-    ``tables`` gives the condition for a record to belong to each.
+    ``tables`` gives the condition for a record to belong to each. A table without records is
+    written only to empty what an earlier run left in it.
     """
+    headers = _headers(records, tables, reserved=(*POSITION, key))
+
+    def write(name: str) -> DataFrame:
+        rows, columns = records.where(tables[name]), [*POSITION, key]
+        if headers.get(name):
+            columns.append(f"inline(array({cells_as_struct(headers[name])}))")
+        return warehouse.write(name, rows.selectExpr(*columns))
+
+    return [partial(write, name) for name in tables if name in headers or warehouse.has(name)]
+
+
+def _headers(
+    records: DataFrame, tables: Mapping[str, Sql], reserved: Iterable[str]
+) -> dict[str, list[str]]:
+    """The source columns of each table that has records, in file order and distinct in any case."""
     cases = " ".join(f"WHEN {belongs} THEN {literal(name)}" for name, belongs in tables.items())
-    layouts = project(records, target=f"CASE {cases} END", header="map_keys(cells)").distinct()
-    columns = aggregate(
-        layouts.where("target IS NOT NULL").selectExpr(
-            "target", "posexplode(header) AS (at, name)"
-        ),
-        ["target", "name"],
-        at="min(at)",
-    )
+    layouts = project(records, target=f"CASE {cases} END", header="map_keys(cells)")
+    names = layouts.where("target IS NOT NULL").selectExpr("target", "posexplode(header)")
+    columns = aggregate(names, ["target", "col"], pos="min(pos)").selectExpr("pos", "target", "col")
     headers: dict[str, dict[str, str]] = {}
-    for row in sorted(columns.collect(), key=lambda row: (row["at"], row["name"])):
-        header = headers.setdefault(row["target"], {})
-        if row["name"].lower() not in (*POSITION, key, ""):
-            header.setdefault(row["name"].lower(), row["name"])
-
-    def write(name: str, header: Iterable[str]) -> DataFrame:
-        rows = records.where(tables[name]).selectExpr(*POSITION, key, "cells")
-        if header:
-            rows = project(rows, *POSITION, key, cells=cells_as_struct(header))
-            rows = rows.selectExpr(*POSITION, key, "cells.*")
-        return warehouse.write(name, rows if header else rows.drop("cells"))
-
-    return [partial(write, name, list(header.values())) for name, header in headers.items()]
+    for _, table, name in sorted(columns.collect()):
+        header = headers.setdefault(table, {})
+        if name and name.lower() not in reserved:
+            header.setdefault(name.lower(), name)
+    return {table: list(header.values()) for table, header in headers.items()}

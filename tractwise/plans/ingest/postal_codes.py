@@ -9,7 +9,8 @@ from tractwise.operators.relational import project
 from tractwise.plans.ingest.outputs import report_rejected
 from tractwise.plans.schools.addresses import postal_entries
 from tractwise.session import run_together
-from tractwise.sources.landing import FILE_ORDER, current_files, scan_json_objects
+from tractwise.sources.landing import FILE_ORDER, current_files
+from tractwise.sources.scans import scan_json_objects
 from tractwise.sources.schemas import POSTAL_ENTRY
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse

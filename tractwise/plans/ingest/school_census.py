@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.sql import count_filled, literal
 from tractwise.functions.text import equals_in_any_case
-from tractwise.operators.lineage import staged
 from tractwise.operators.relational import project, union_all
 from tractwise.plans.ingest.outputs import POSITION, report_rejected
 from tractwise.session import run_together
-from tractwise.sources.landing import current_files, scan_csv_columns
+from tractwise.sources.delimited import scan_extracted
+from tractwise.sources.landing import current_files
+from tractwise.sources.scans import scan_csv_columns
 from tractwise.sources.schemas import SCHOOL_COLUMNS, SCHOOL_DOMAINS
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -29,6 +30,11 @@ def scan_archives(files: DataFrame) -> DataFrame:
     return scan_csv_columns(files, "basica", SCHOOL_COLUMNS)
 
 
+def scan_unpacked(spark: SparkSession, folder: str) -> DataFrame:
+    """The same records from an archive that has already been unpacked."""
+    return scan_extracted(spark, folder, "*{basica,Basica,BASICA}*.csv", SCHOOL_COLUMNS)
+
+
 def in_region(census: DataFrame, region: Region = NORTHEAST) -> DataFrame:
     """The schools that the census files under the region's name."""
     return census.where(equals_in_any_case("no_regiao", region.name))
@@ -48,7 +54,7 @@ def ingest_school_census(
     landed: DataFrame, warehouse: Warehouse, region: Region = NORTHEAST
 ) -> DataFrame:
     """Write the regional and the subject tables from the current archives; give the former."""
-    scanned = staged(scan_archives(current_files(landed, SCHOOL_CENSUS_FILES)))
+    scanned = scan_archives(current_files(landed, SCHOOL_CENSUS_FILES))
     schools = in_region(scanned, region).selectExpr(*POSITION, *SCHOOL_COLUMNS)
     actions = [
         partial(warehouse.write, REGIONAL_SCHOOLS, schools),

@@ -1,6 +1,6 @@
 """The ``socioeconomico`` block of the area documents, and the jobs that compute and load it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,15 +19,7 @@ from tractwise.plans.socioeconomic.indicators import POPULATION, PROFILE, PROVEN
 from tractwise.session import run_together
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
-from tractwise.territory import (
-    AREA_KEY,
-    LEVELS,
-    MUNICIPALITY,
-    NEIGHBOURHOOD,
-    NORTHEAST,
-    TRACT,
-    Region,
-)
+from tractwise.territory import AREA_KEY, LEVELS, MUNICIPALITY, NEIGHBOURHOOD, TRACT
 
 # The published name of each group of the block, except populacao, and its indicators.
 _GROUPS = {
@@ -163,16 +155,15 @@ def socioeconomic_by_tract(
 
 
 def publish_levels(
-    themes: DataFrame, levels: Iterable[str], region: Region, tables: Tables, warehouse: Warehouse
+    profiles: Mapping[str, DataFrame], tables: Tables, warehouse: Warehouse
 ) -> DataFrame:
-    """Compute and load several levels side by side, and list all documents afterwards."""
+    """Load the profiles of several levels side by side, and list all documents afterwards."""
     documents = AreaDocuments(tables, warehouse)
-
-    def load(level: str) -> None:
-        profiles = area_profiles(themes, [level], region=region)
-        publish_level(level, profiles, tables, warehouse, documents)
-
-    run_together(warehouse.spark, [partial(load, level) for level in dict.fromkeys(levels)])
+    loads = [
+        partial(publish_level, level, rows, tables, warehouse, documents)
+        for level, rows in profiles.items()
+    ]
+    run_together(warehouse.spark, loads)
     return socioeconomic_overview(documents)
 
 
@@ -181,7 +172,9 @@ def publish_socioeconomic_areas(
 ) -> DataFrame:
     """Upsert the census block into all area documents, leaving the education block alone."""
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    return publish_levels(tables.read("census_themes"), LEVELS, NORTHEAST, tables, warehouse)
+    themes = tables.read("census_themes")
+    profiles = {level: area_profiles(themes, [level]) for level in LEVELS}
+    return publish_levels(profiles, tables, warehouse)
 
 
 def socioeconomic_blocks(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.plans.ingest.census_themes import as_census_themes, ingest_themes
 from tractwise.plans.quality.census_inputs import municipal_gate_passes
+from tractwise.plans.socioeconomic.indicators import FORMULAS, PROFILE, area_profiles
 from tractwise.plans.socioeconomic.publishing import publish_levels
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -19,11 +20,13 @@ def run_socioeconomic(
     levels: Sequence[str] = LEVELS,
     region: Region = NORTHEAST,
     enforce_gate: bool = True,
+    with_dwellings: bool = False,
 ) -> DataFrame:
     """Ingest, compute and publish the chosen levels, and list the area documents afterwards.
 
     The municipal themes must pass the input gate before anything is published; without
     ``enforce_gate`` a failure is only reported. A stopped run can simply be started again.
+    Readers have always had a null for the number of dwellings; ``with_dwellings`` fills it.
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     report = warehouse.report
@@ -34,8 +37,10 @@ def run_socioeconomic(
         with report.stage("input_gate"):
             if not municipal_gate_passes(themes, report, region) and enforce_gate:
                 raise ValueError("The municipal census themes are incomplete or inconsistent.")
+    names = FORMULAS if with_dwellings else PROFILE
+    profiles = {level: area_profiles(themes, [level], names, region) for level in levels}
     with report.stage("publishing"):
-        return publish_levels(themes, levels, region, tables, warehouse)
+        return publish_levels(profiles, tables, warehouse)
 
 
 def socioeconomic_full_run(

@@ -31,10 +31,12 @@ class Report:
 
     figures: dict[str, dict[str, Any]] = field(default_factory=dict)
     findings: list[Finding] = field(default_factory=list)
+    _steps: list[str] = field(default_factory=list, repr=False)
 
     def record(self, step: str, /, **figures: Any) -> None:
         """Add counts or totals to those of ``step``."""
         self.figures.setdefault(step, {}).update(figures)
+        self._steps.append(step)
         log.info("%s: %s", step, ", ".join(f"{name}={value}" for name, value in figures.items()))
 
     def warn(self, step: str, message: str) -> None:
@@ -50,17 +52,13 @@ class Report:
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
         """Run a stage of a longer job: record the rows it wrote, or name it when it fails."""
-        before = {step: dict(figures) for step, figures in self.figures.items()}
+        start = len(self._steps)
         try:
             yield
         except Exception as error:
             raise StageFailed(name) from error
-        written = {
-            step: figures["rows"]
-            for step, figures in self.figures.items()
-            if "rows" in figures and figures != before.get(step)
-        }
-        self.record(f"stage/{name}", **written)
+        tables = [step for step in self._steps[start:] if "rows" in self.figures[step]]
+        self.record(f"stage/{name}", **{step: self.figures[step]["rows"] for step in tables})
 
     def messages(self, severity: str) -> list[str]:
         """The messages of all findings of one severity."""

@@ -1,4 +1,4 @@
-"""Stream the statistics agencies' CSV dialect, Latin-1 with semicolons, out of a ZIP member."""
+"""Read the agencies' CSV dialect, Latin-1 with semicolons, from folders and ZIP members."""
 
 import csv
 import io
@@ -9,13 +9,38 @@ from itertools import islice
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
+from pyspark.sql import DataFrame, SparkSession
+
+from tractwise.functions.sql import identifier, named
 
 _ENCODING = "latin-1"
 _DELIMITER = ";"
-_BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 22
 _RAGGED_BATCH_ROWS = 5_000
 
 
+def scan_extracted(
+    spark: SparkSession, folder: str, name_pattern: str, wanted: Sequence[str]
+) -> DataFrame:
+    """The wanted lower-case columns, all text, of the matching files at any depth of a folder.
+
+    An absent column is null. Files whose headers differ fail the job rather than be misread.
+    """
+    table = spark.read.csv(
+        folder,
+        sep=_DELIMITER,
+        encoding="ISO-8859-1",
+        escape='"',
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        pathGlobFilter=name_pattern,
+        recursiveFileLookup=True,
+    )
+    found = {name.lower(): identifier(name) for name in table.columns}
+    return table.selectExpr(*named({name: found.get(name, "string(NULL)") for name in wanted}))
+
+
 def read_header(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> list[str]:
     """The column names of a member, in lower case."""
     return [name.lower() for name in next(_rows(archive, member), [])]
@@ -53,7 +78,7 @@ def _regular_batches(
         arrow_csv.ReadOptions(
             column_names=list(map(str, range(width))),
             encoding=_ENCODING,
-            block_size=_BLOCK_BYTES,
+            block_size=BLOCK_BYTES,
             use_threads=False,
         ),
         arrow_csv.ParseOptions(delimiter=_DELIMITER, newlines_in_values=True),

@@ -1,12 +1,17 @@
-"""Scans that turn a table of downloaded files into tables of records.
+"""Turn a table of downloaded files into a table of records, in parallel also within a file.
 
-Compressed files cannot be split, so the unit of work is one file: the files are spread over the
-tasks, and each is streamed out in Arrow batches. Records carry ``file_id`` and ``record_no``. A
-file that cannot be used gives one row with a ``problem`` instead, and never fails the job.
+Only one task can inflate a compressed file, so that task does little else: it streams the file out
+in self-contained pieces. A small file is one piece and is parsed on the spot. The pieces of large
+files are shuffled and parsed by many tasks.
+
+Records carry ``file_id`` and ``record_no``. A file that cannot be used, wherever the damage is,
+gives one row with a ``problem`` and no records, and never fails the job.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain, islice
 from typing import Any
 
 import numpy as np
@@ -15,39 +20,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tractwise.functions.geo import COORDINATES_TYPE
-from tractwise.functions.parsing import NOT_OFFERED
-from tractwise.functions.sql import Sql, literal
-from tractwise.operators.outlines.batch import to_coordinates
-from tractwise.operators.relational import aggregate, project
-from tractwise.sources import delimited, shapefiles, workbooks
-from tractwise.sources.archives import DAMAGE, UnusableFile, find_member, open_archive, status_of
-from tractwise.sources.projections import unprojector
+from tractwise.functions.sql import Sql
+from tractwise.operators.lineage import broadcast_if_small, observed, staged
+from tractwise.operators.relational import aggregate, lookup, union_all
+from tractwise.sources.archives import DAMAGE, UnusableFile, status_of
 from tractwise.sources.schemas import text_columns
 
 File = Mapping[str, Any]
 Columns = Mapping[str, pa.Array | Sequence]
-Decoder = Callable[[File], Iterable[Columns]]
-"""Turns one row of the files table into batches of columns. It fails before its first batch."""
 
+FILE_COLUMNS = ("file_id", "file_path", "kind", "nivel", "dataset", "uf")
 FILE_ORDER = "struct(file_id, record_no)"
 
-_FILE_COLUMNS = ("file_id", "file_path", "kind", "nivel", "dataset", "uf")
-_BATCH_ROWS = 2_000
+_TASKS_PER_SCAN_PARTITION = 4
+_PIECES_PER_TASK = 32
+
+
+def as_columns(piece: pa.RecordBatch) -> Columns:
+    """Parse a piece that already holds its records."""
+    return dict(zip(piece.schema.names, piece.columns))
+
+
+@dataclass(frozen=True)
+class FileFormat:
+    """How to read one kind of file."""
 
-# Spark's parser stops after the first value, so a file is parsed inside a list that goes on with
-# this marker. Only a file that is one array and nothing else lets the parser get that far.
-_END_MARKER = "end of the landed file"
-_JSON_AND_MARKER = (
-    f"from_json(concat('[', try_validate_utf8(string(content)), ',[\"{_END_MARKER}\"]]'),"
-    " 'array<array<string>>', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
-)
+    columns: str
+    """The schema text of a record."""
+    split: Callable[[File], Iterator[pa.RecordBatch]]
+    """Cuts a row of the files table into pieces of bounded size, in a layout of its own."""
+    parse: Callable[[pa.RecordBatch], Columns] = as_columns
+    """Gives a piece's records: one per row of the piece, or else with their own ``record_no``."""
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Deal the files out to at least one task per core; their size says little about the work."""
+    """Deal the files out to more tasks than their compressed size would get them."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, files.rdd.getNumPartitions()), "file_id")
+    tasks = _TASKS_PER_SCAN_PARTITION * files.rdd.getNumPartitions()
+    return files.repartition(max(cores, tasks), "file_id")
 
 
 def current_file_ids(landed: DataFrame) -> DataFrame:
@@ -60,169 +70,82 @@ def current_files(landed: DataFrame, wanted: Sql) -> DataFrame:
     return spread(landed.where(wanted)).join(current_file_ids(landed), "file_id", "left_semi")
 
 
-def scan_csv_columns(files: DataFrame, member_word: str, columns: Sequence[str]) -> DataFrame:
-    """Declared text columns of the zipped CSV file whose name contains ``member_word``."""
-
-    def decoder(file: File) -> Iterator[Columns]:
-        archive = open_archive(file["content"])
-        member = find_member(archive, ".csv", member_word)
-        for batch in delimited.read_columns(archive, member, columns):
-            yield dict(zip(columns, batch.columns))
-
-    return decode(files, decoder, text_columns(columns))
-
-
-def scan_csv_cells(files: DataFrame, key_columns: Sequence[str]) -> DataFrame:
-    """All ``cells``, by lower-case header, of zipped CSV files that have one of ``key_columns``."""
-
-    def decoder(file: File) -> Iterator[Columns]:
-        archive = open_archive(file["content"])
-        member = find_member(archive, ".csv")
-        names = [name for name in dict.fromkeys(delimited.read_header(archive, member)) if name]
-        if set(names).isdisjoint(key_columns):
-            raise UnusableFile("no_key")
-        for batch in delimited.read_columns(archive, member, names):
-            yield {"cells": _cell_maps(names, batch.columns, batch.num_rows)}
-
-    return decode(files, decoder, "cells map<string, string>")
-
-
-def scan_sheets(
-    files: DataFrame, header_row: Callable[[str | None], int], sheet_name: str | None = None
-) -> DataFrame:
-    """The ``cells``, by header, of each row below the header row of bare or zipped workbooks.
-
-    ``header_row`` gives that row's number for a file's dataset. ``record_no`` is the sheet's own
-    row number, and every header is a key of ``cells``, with null for an absent or dashed cell.
-    """
-
-    def batches(file: File) -> Iterator[Columns]:
-        workbook = workbooks.open_workbook(file["file_path"], file["content"])
-        top, positions = header_row(file["dataset"]), {}
-        for chunk in batched(workbooks.sheet_rows(workbook, sheet_name), _BATCH_ROWS):
-            for position, name in dict(chunk).get(top, {}).items():
-                if name not in (None, NOT_OFFERED):
-                    positions.setdefault(name, position)
-            rows = {number: cells for number, cells in chunk if number > top}
-            columns = [
-                pa.array([_offered(cells.get(at)) for cells in rows.values()], pa.string())
-                for at in positions.values()
-            ]
-            yield {
-                "record_no": list(rows),
-                "cells": _cell_maps(list(positions), columns, len(rows)),
-            }
-
-    # A sheet holds at most a million rows, so it can be read to its end before any is handed on.
-    return decode(files, lambda file: list(batches(file)), "cells map<string, string>")
-
-
-def scan_shapefiles(files: DataFrame, reproject: bool = False) -> DataFrame:
-    """The ``attributes`` and ``coordinates`` of zipped polygon shapefiles.
-
-    Projected ones are a problem, unless ``reproject`` brings them to longitude and latitude.
-    """
-
-    def batches(file: File) -> Iterator[Columns]:
-        archive = open_archive(file["content"])
-        system = shapefiles.coordinate_system(archive)
-        projected = not shapefiles.is_geographic(system)
-        if projected and not reproject:
-            raise UnusableFile("projected")
-        features = shapefiles.features(archive, unprojector(system) if projected else None)
-        for chunk in batched(features, _BATCH_ROWS):
-            attributes, outlines = zip(*chunk)
-            yield {
-                "attributes": attributes,
-                "coordinates": to_coordinates(outlines),
-                "reprojected": [projected] * len(chunk),
-            }
-
-    # The format ends at 2 GB, so a shapefile too is read to its end before any row is handed on.
-    return decode(
-        files,
-        lambda file: list(batches(file)),
-        f"attributes map<string, string>, coordinates {COORDINATES_TYPE}, reprojected boolean",
+def decode(files: DataFrame, file_format: FileFormat) -> DataFrame:
+    """The records and problems of all files, computed once and staged."""
+    schema = StructType.fromDDL(
+        f"file_id bigint, {text_columns(FILE_COLUMNS[1:])}, problem string, record_no bigint,"
+        f" {file_format.columns}, piece binary"
     )
+    reader = _Reader(file_format, to_arrow_schema(schema))
+    opened = files.selectExpr(*FILE_COLUMNS, "content").mapInArrow(reader.read, schema)
+    opened, deferred = observed(opened, pieces="count(piece)")
+    opened = staged(opened)
+    if not deferred.get["pieces"]:
+        return opened.drop("piece")
 
-
-def with_json_items(files: DataFrame, wanted: Sql = "true") -> DataFrame:
-    """Add ``items``: the elements, as text, of each wanted file that is a JSON array; else null."""
-    parsed = project(files, "*", _values=f"IF({wanted}, {_JSON_AND_MARKER}, NULL)")
-    complete = f"get(_values, 1) = array('{_END_MARKER}')"
-    return project(parsed, *files.columns, items=f"IF({complete}, _values[0], NULL)")
-
-
-def scan_json_objects(files: DataFrame, schema: str) -> DataFrame:
-    """The elements of files that each hold one JSON array, read against a declared schema."""
-    items = with_json_items(files).selectExpr(
-        *_FILE_COLUMNS,
-        "CASE WHEN length(content) = 0 THEN 'empty' WHEN items IS NULL THEN 'unreadable' END"
-        " AS problem",
-        "items",
-    )
-    objects = project(
-        items.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (position, item)"),
-        *_FILE_COLUMNS,
-        "problem",
-        record_no="position + 1L",
-        fields=f"from_json(item, {literal(schema)})",
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(deferred.get["pieces"] / _PIECES_PER_TASK))
+    pieces = opened.where("piece IS NOT NULL").selectExpr(*FILE_COLUMNS, "record_no", "piece")
+    parsed = staged(pieces.repartition(tasks).mapInArrow(reader.read, schema))
+    rows = opened.where("piece IS NULL").unionByName(parsed).drop("piece")
+    problems = broadcast_if_small(
+        aggregate(rows.where("problem IS NOT NULL"), FILE_COLUMNS, problem="min(problem)")
     )
-    return objects.selectExpr("* EXCEPT (fields)", "fields.*")
+    intact = lookup(rows, problems.selectExpr("file_id"), ["file_id"], "left_anti")
+    return union_all([intact, problems])
 
 
-def decode(files: DataFrame, decoder: Decoder, columns: str) -> DataFrame:
-    """Run a decoder over every file; ``columns`` is the schema text of what it yields."""
-    schema = StructType.fromDDL(
-        f"file_id bigint, {text_columns(_FILE_COLUMNS[1:])}, problem string, record_no bigint,"
-        f" {columns}"
-    )
-    arrow_schema = to_arrow_schema(schema)
-
-    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                (file,) = batch.slice(row, 1).to_pylist()
-                yield from _decode_file(file, decoder, arrow_schema)
-
-    return files.selectExpr(*_FILE_COLUMNS, "content").mapInArrow(decode_all, schema)
-
-
-def _decode_file(file: File, decoder: Decoder, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    done = 0
-    try:
-        for columns in decoder(file):
-            size = len(next(iter(columns.values())))
-            numbered = {"record_no": np.arange(done + 1, done + size + 1), **columns}
-            yield _record_batch(file, numbered, size, schema)
-            done += size
-    except (UnusableFile, *DAMAGE) as error:
-        if done:
-            raise
-        yield _record_batch(file, {"problem": [status_of(error)]}, 1, schema)
-
-
-def _record_batch(file: File, columns: Columns, size: int, schema: pa.Schema) -> pa.RecordBatch:
-    """The given columns, the file's own repeated in every row, and nulls in the rest."""
-    arrays = [
-        pa.array(columns[field.name], field.type)
-        if field.name in columns
-        else pa.repeat(pa.scalar(file.get(field.name), field.type), size)
-        for field in schema
-    ]
-    return pa.record_batch(arrays, schema=schema)
-
-
-def _cell_maps(names: Sequence[str], columns: Sequence[pa.Array], rows: int) -> pa.MapArray:
-    """Turn equally long text columns into one map from column name to text per row."""
-    width = len(names)
-    row_by_row = np.arange(rows * width).reshape(width, rows).T.ravel()
-    return pa.MapArray.from_arrays(
-        np.arange(rows + 1, dtype=np.int32) * width,
-        pa.array(names, pa.string()).take(np.tile(np.arange(width), rows)),
-        pa.concat_arrays([pa.array([], pa.string()), *columns]).take(row_by_row),
-    )
+@dataclass(frozen=True)
+class _Reader:
+    """The part of ``decode`` that runs in tasks."""
 
+    file_format: FileFormat
+    schema: pa.Schema
 
-def _offered(text: str | None) -> str | None:
-    return None if text == NOT_OFFERED else text
+    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Open rows that hold a file's ``content``, and parse those that hold a ``piece``."""
+        for batch in batches:
+            for index in range(batch.num_rows):
+                (row,) = batch.slice(index, 1).to_pylist()
+                try:
+                    if "content" in row:
+                        yield from self._open(row)
+                    else:
+                        piece = pa.ipc.open_stream(row["piece"]).read_next_batch()
+                        yield self._parse(row, piece, row["record_no"])
+                except (UnusableFile, *DAMAGE) as error:
+                    yield self._rows(row, {"problem": [status_of(error)]})
+
+    def _open(self, file: File) -> Iterator[pa.RecordBatch]:
+        pieces = self.file_format.split(file)
+        leading, first_record = list(islice(pieces, 2)), 1
+        for piece in chain(leading, pieces):
+            if len(leading) == 1:
+                yield self._parse(file, piece, first_record)
+            else:
+                yield self._rows(file, {"record_no": [first_record], "piece": [_packed(piece)]})
+            first_record += piece.num_rows
+
+    def _parse(self, file: File, piece: pa.RecordBatch, first_record: int) -> pa.RecordBatch:
+        numbers = np.arange(first_record, first_record + piece.num_rows)
+        return self._rows(file, {"record_no": numbers, **self.file_format.parse(piece)})
+
+    def _rows(self, file: File, columns: Columns) -> pa.RecordBatch:
+        """The given columns, the file's own repeated in every row, and nulls in the rest."""
+        size = len(next(iter(columns.values())))
+        constants = {name: file[name] for name in FILE_COLUMNS}
+        arrays = [
+            pa.array(columns[field.name], field.type)
+            if field.name in columns
+            else pa.repeat(pa.scalar(constants.get(field.name), field.type), size)
+            for field in self.schema
+        ]
+        return pa.record_batch(arrays, schema=self.schema)
+
+
+def _packed(piece: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, piece.schema, options=options) as writer:
+        writer.write_batch(piece)
+    return sink.getvalue().to_pybytes()

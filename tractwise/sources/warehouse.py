@@ -8,7 +8,7 @@ goes to a new ``version=N`` folder, and the current table is the highest version
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tractwise.functions.sql import Sql
 from tractwise.operators.lineage import observed, scratch_path
@@ -33,7 +33,9 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def path(self, name: str) -> str:
-        """Where a table lies."""
+        """Where a table lies. Its name cannot lead out of the warehouse."""
+        if not all(part.strip(".") for part in name.split("/")):
+            raise ValueError(f"Not a table name: {name!r}")
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
@@ -54,7 +56,7 @@ class Warehouse:
         Its row count and the aggregates in ``figures`` are taken during the write and reported.
         """
         counted, observation = observed(frame, **figures)
-        counted.write.parquet(self.path(name), "overwrite", list(partition_by) or None)
+        _writer(counted).parquet(self.path(name), "overwrite", list(partition_by) or None)
         self.report.record(name, **observation.get)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
@@ -73,7 +75,7 @@ class Warehouse:
         folder = self.path(f"published/{name}")
         version = max(folders.numbered(self.spark, folder, _VERSION), default=0) + 1
         counted, observation = observed(merged, **OUTCOME_COUNTS)
-        counted.write.parquet(f"{folder}/{_VERSION}{version}")
+        _writer(counted).parquet(f"{folder}/{_VERSION}{version}")
         self.report.record(f"published/{name}", version=version, **observation.get)
         return self.spark.read.schema(merged.schema).parquet(f"{folder}/{_VERSION}{version}")
 
@@ -84,3 +86,9 @@ class Warehouse:
             if folders.is_complete(self.spark, path := f"{folder}/{_VERSION}{version}"):
                 return self.spark.read.parquet(path).drop(OUTCOME, MATCHED_ROWS)
         return None
+
+
+def _writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that marks its commit and overwrites whole tables, whatever the defaults are."""
+    marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return marked.option("partitionOverwriteMode", "static")

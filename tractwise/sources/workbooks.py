@@ -1,10 +1,14 @@
 """Stream the stored text of one sheet out of an XLSX workbook."""
 
+import io
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from functools import cache
+from itertools import takewhile
 from string import digits
+from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -14,6 +18,44 @@ WORKBOOK_PART = "xl/workbook.xml"
 _RELATIONSHIPS_PART = "xl/_rels/workbook.xml.rels"
 _SHARED_STRINGS_PART = "xl/sharedStrings.xml"
 
+FRAGMENT_BYTES = 1 << 21
+_DATA_START = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
+_ROW_START = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["'](\d+))?""")
+_WHOLE_NUMBER = re.compile(rb"v>\s*(\d{1,9})\s*</")
+
+Cells = dict[int, str | None]
+
+
+class Fragment(NamedTuple):
+    """Some consecutive rows of a sheet, with all that it takes to read them on their own."""
+
+    xml: bytes
+    after_row: int
+    string_numbers: list[int]
+    strings: list[str]
+
+    def rows(self) -> Iterator[tuple[int, Cells]]:
+        """Each row's number, from 1, and its stored text by column number."""
+        strings = dict(zip(self.string_numbers, self.strings))
+        number, column_number = self.after_row, cache(_column_number)
+        for row in _elements(io.BytesIO(self.xml), "row"):
+            number = int(row.get("r", number + 1))
+            namespace = row.tag.removesuffix("row")
+            cells, column, value_tag = {}, 0, f"{namespace}v"
+            for cell in row.findall(f"{namespace}c"):
+                column = column_number(cell.get("r", "").rstrip(digits)) or column + 1
+                kind, text = cell.get("t"), cell.findtext(value_tag)
+                if kind == "s" and text:
+                    text = strings[int(text)]
+                elif kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
+                    text = _rich_text(inline)
+                cells[column] = text
+            yield number, cells
+
+    def row(self, number: int) -> Cells:
+        """One row, empty if it is not here. The rows after it are not read."""
+        return dict(takewhile(lambda row: row[0] <= number, self.rows())).get(number, {})
+
 
 def open_workbook(file_path: str, content: bytes) -> zipfile.ZipFile:
     """A bare workbook, or the first one inside a ZIP archive."""
@@ -25,27 +67,33 @@ def open_workbook(file_path: str, content: bytes) -> zipfile.ZipFile:
     return archive
 
 
-def sheet_rows(
-    workbook: zipfile.ZipFile, sheet_name: str | None = None
-) -> Iterator[tuple[int, dict[int, str | None]]]:
-    """The rows of the named or first listed sheet: number from 1, and text by column number."""
+def fragments(workbook: zipfile.ZipFile, sheet_name: str | None = None) -> Iterator[Fragment]:
+    """The named or first listed sheet in fragments, cut without parsing its cells."""
     strings = []
     if _SHARED_STRINGS_PART in workbook.namelist():
-        strings = [_rich_text(item) for item in _elements(workbook, _SHARED_STRINGS_PART, "si")]
-    number, column_number = 0, cache(_column_number)
-    for row in _elements(workbook, _sheet_part(workbook, sheet_name), "row"):
-        number = int(row.get("r", number + 1))
-        namespace = row.tag.removesuffix("row")
-        cells, column, value_tag = {}, 0, f"{namespace}v"
-        for cell in row.findall(f"{namespace}c"):
-            column = column_number(cell.get("r", "").rstrip(digits)) or column + 1
-            kind, text = cell.get("t"), cell.findtext(value_tag)
-            if kind == "s" and text:
-                text = strings[int(text)]
-            elif kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
-                text = _rich_text(inline)
-            cells[column] = text
-        yield number, cells
+        with workbook.open(_SHARED_STRINGS_PART) as stream:
+            strings = [_rich_text(item) for item in _elements(stream, "si")]
+    last_row = 0
+    with workbook.open(_sheet_part(workbook, sheet_name)) as stream:
+        for xml in _cut_between_rows(stream):
+            # Any whole number in a cell may be the number of a shared string.
+            used = [n for n in map(int, set(_WHOLE_NUMBER.findall(xml))) if n < len(strings)]
+            yield Fragment(xml, last_row, used, [strings[n] for n in used])
+            for number in _ROW_START.findall(xml):
+                last_row = int(number or last_row + 1)
+
+
+def _cut_between_rows(stream: IO[bytes]) -> Iterator[bytes]:
+    """A sheet's XML as smaller documents, each with the original's opening and some whole rows."""
+    text = stream.read(FRAGMENT_BYTES)
+    while more := stream.read(FRAGMENT_BYTES):
+        if opening := _DATA_START.search(text):
+            rows, row_end, rest = text.rpartition(b"</%brow>" % opening[1])
+            if row_end:
+                yield rows + row_end + b"</%bsheetData></%bworksheet>" % (opening[1], opening[1])
+                text = text[: opening.end()] + rest
+        text += more
+    yield text
 
 
 def _sheet_part(workbook: zipfile.ZipFile, sheet_name: str | None) -> str:
@@ -61,14 +109,13 @@ def _sheet_part(workbook: zipfile.ZipFile, sheet_name: str | None) -> str:
     raise UnusableFile("no_member")
 
 
-def _elements(workbook: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
+def _elements(stream: IO[bytes], name: str) -> Iterator[Element]:
     """Each element of that name in turn; it is emptied afterwards to keep memory flat."""
     qualified = "}" + name
-    with workbook.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(qualified) or element.tag == name:
-                yield element
-                element.clear()
+    for _, element in ElementTree.iterparse(stream):
+        if element.tag.endswith(qualified) or element.tag == name:
+            yield element
+            element.clear()
 
 
 def _rich_text(item: Element) -> str:

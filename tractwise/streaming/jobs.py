@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import is_valid_point
 from tractwise.operators.geocoding import ADDRESS
-from tractwise.operators.lineage import checkpoint, staged
+from tractwise.operators.lineage import checkpoint
 from tractwise.operators.relational import aggregate, last_per_key, project
 from tractwise.operators.spatial import points_in_areas
 from tractwise.plans.geography.layers import current_outlines
@@ -41,7 +41,7 @@ def stream_school_archives(
         return last_per_key(records, ["co_entidade"], FILE_ORDER, versions="sum(versions)")
 
     def read_archives(files: DataFrame, batch_id: int) -> DataFrame:
-        scanned = staged(scan_archives(spread(files)))
+        scanned = scan_archives(spread(files))
         report_rejected(warehouse, f"school_census_stream/batch={batch_id}", scanned)
         return project(in_region(scanned), *POSITION, *SCHOOL_COLUMNS, versions="1L")
 
