@@ -5,19 +5,11 @@ from itertools import accumulate
 
 import pytest
 
-from tests.support import frame, keyed, records, settings
+from tests.support import MANY_SMALL_TASKS, frame, keyed, records, settings
 from tractwise.operators.merge import FieldRules, replace_rows, upsert_fields
 from tractwise.operators.ranking import lowest_examples, running_total
 from tractwise.operators.relational import first_per_key, last_per_key, lookup, union_all
 
-MANY_SMALL_TASKS = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.shuffle.partitions": "64",
-}
-
 
 def test_whole_rows_are_kept_by_their_order(spark):
     rows = [

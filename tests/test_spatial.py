@@ -7,7 +7,7 @@ import pytest
 
 from tests import geometry
 from tests.geometry import arc_to_edge, areas, blob, box
-from tests.support import frame, keyed, records
+from tests.support import MANY_SMALL_TASKS, frame, keyed, records, settings
 from tractwise.operators.nearest import nearest_site
 from tractwise.operators.spatial import points_in_areas, points_near_areas
 
@@ -61,6 +61,19 @@ def test_areas_of_every_size_and_vertex_count(spark):
     }
 
 
+def test_both_joins_split_a_point_that_a_third_of_the_rows_share(spark):
+    layer = areas(spark, {str(x): [[box(x, 0, x + 1, 1)]] for x in range(100)})
+    crowd = spark.range(0, 150_000, 1, 8).selectExpr(
+        "id", "IF(id % 3 = 0, 0.5D, id / 1500 + 1e-4) AS longitude", "0.25D AS latitude"
+    )
+    with settings(spark, MANY_SMALL_TASKS):
+        placed = points_in_areas(crowd, layer).selectExpr("count_if(int(code) = floor(longitude))")
+        assert placed.collect()[0][0] == 150_000
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("skew=true") == 2
+    assert not any(slow in plan for slow in ("NestedLoop", "Cartesian", "Python"))
+
+
 @pytest.mark.parametrize("latitude", [-7.0, 68.0])
 def test_distance_on_the_sphere_is_to_the_nearest_point_of_an_edge(spark, latitude):
     rng = random.Random(3)

@@ -1,14 +1,15 @@
 """The whole education side, from downloaded archives to published school and area documents."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.operators.geocoding import Geocoder
-from tractwise.operators.relational import last_per_key
+from tractwise.operators.relational import last_per_key, union_all
 from tractwise.plans.area_documents import AreaDocuments
-from tractwise.plans.education.areas import gather_inputs
+from tractwise.plans.education.areas import AreaInputs, gather_inputs
 from tractwise.plans.education.publishing import education_overview, publish_level
 from tractwise.plans.ingest.boundaries import as_boundaries, ingest_boundaries, layer_table
 from tractwise.plans.ingest.indicator_sheets import as_indicator_sheets, ingest_workbooks
@@ -24,15 +25,8 @@ from tractwise.sources.tables import Tables, empty_table
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import MUNICIPALITY, NEIGHBOURHOOD, NORTHEAST, TRACT, Region
 
-STAGES = (
-    "school_census",
-    "indicators",
-    "geocoding",
-    "boundaries",
-    "neighbourhoods",
-    "municipalities",
-    "tracts",
-)
+_AREA_STAGES = {"neighbourhoods": NEIGHBOURHOOD, "municipalities": MUNICIPALITY, "tracts": TRACT}
+STAGES = ("school_census", "indicators", "geocoding", "boundaries", *_AREA_STAGES)
 
 
 def education_full_run(
@@ -50,32 +44,33 @@ def education_full_run(
     """
     require_known("stage", stages, STAGES)
     warehouse = warehouse or Warehouse.scratch(spark)
-    run = _Run(Tables(spark, data_dir), warehouse, region, geocoder)
-    steps = (
-        run.school_census,
-        run.indicators,
-        run.geocoding,
-        run.boundaries,
-        *(partial(run.areas, level) for level in (NEIGHBOURHOOD, MUNICIPALITY, TRACT)),
-    )
-    for name, step in zip(STAGES, steps, strict=True):
+    tables = Tables(spark, data_dir)
+    levels = [level for name, level in _AREA_STAGES.items() if name in stages]
+    run = _Run(tables, warehouse, AreaDocuments(tables, warehouse), region, geocoder, levels)
+    steps = {
+        "school_census": run.school_census,
+        "indicators": run.indicators,
+        "geocoding": run.geocoding,
+        "boundaries": run.boundaries,
+        **{name: partial(run.areas, level) for name, level in _AREA_STAGES.items()},
+    }
+    for name in STAGES:
         if name in stages:
             with warehouse.report.stage(name):
-                step()
+                steps[name]()
     return education_overview(run.documents)
 
 
+@dataclass
 class _Run:
     """The stages, and what they share."""
 
-    def __init__(
-        self, tables: Tables, warehouse: Warehouse, region: Region, geocoder: Geocoder | None
-    ) -> None:
-        self.tables = tables
-        self.warehouse = warehouse
-        self.region = region
-        self.geocoder = geocoder
-        self.documents = AreaDocuments(tables, warehouse)
+    tables: Tables
+    warehouse: Warehouse
+    documents: AreaDocuments
+    region: Region
+    geocoder: Geocoder | None
+    levels: list[str]
 
     def school_census(self) -> None:
         ingest_school_census(self.tables.read("landed_files"), self.warehouse, self.region)
@@ -108,14 +103,19 @@ class _Run:
         ingest_boundaries(self.tables.read("landed_files"), self.warehouse)
 
     def areas(self, level: str) -> None:
-        inputs = gather_inputs(
+        publish_level(level, self._area_inputs, self.warehouse, self.documents)
+
+    @cached_property
+    def _area_inputs(self) -> AreaInputs:
+        """Gathered by the first area stage, for all that this run includes."""
+        layers = union_all(self.warehouse.read(layer_table(level)) for level in self.levels)
+        return gather_inputs(
             self.warehouse.read(locations.GEOCODED_SCHOOLS),
             self._records(),
             self._from_sheets(indicators.SCHOOL_RESULTS, indicators.school_results),
-            as_boundaries(self.warehouse.read(layer_table(level))),
-            [level],
+            as_boundaries(layers),
+            self.levels,
         )
-        publish_level(level, inputs, self.warehouse, self.documents)
 
     def _records(self) -> DataFrame:
         return self._from_sheets(indicators.INDICATOR_RECORDS, indicators.indicator_records)

@@ -50,6 +50,13 @@ def fit_for_maps(areas: DataFrame, level: str) -> DataFrame:
     return repaired(areas, MAP_TOLERANCES.get(level, 0.0))
 
 
+def write_map_outlines(boundaries: DataFrame, level: str, warehouse: Warehouse) -> DataFrame:
+    """Write the outline, fit for maps, of each area of a level that has one."""
+    outlines = current_outlines(boundaries, [level]).where("geometria IS NOT NULL")
+    drawn = fit_for_maps(outlines.selectExpr("cd_area", "geometria"), level)
+    return warehouse.write(f"gold/outlines/{level}", drawn, repaired=OUTLINE_COUNTS["repaired"])
+
+
 def boundary_layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, coverage and bounds of each boundary layer in each state."""
     boundaries = Tables(spark, data_dir).read("boundaries")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.nested import camel_case
 from tractwise.functions.sql import Sql, literal, record
-from tractwise.operators.lineage import checkpoint, measured_checkpoint
+from tractwise.operators.lineage import checkpoint
 from tractwise.operators.merge import FieldRules
 from tractwise.operators.relational import never_broadcast, project, union_all, unpivot
 from tractwise.plans.area_documents import AreaDocuments
-from tractwise.plans.geography.layers import OUTLINE_COUNTS, current_outlines, fit_for_maps
+from tractwise.plans.geography.layers import write_map_outlines
 from tractwise.plans.quality.census_inputs import municipal_gate_passes
 from tractwise.plans.quality.indicators import profile_warnings
 from tractwise.plans.socioeconomic import indicators
@@ -69,19 +69,32 @@ def publish_level(
     level: str, profiles: DataFrame, tables: Tables, warehouse: Warehouse, documents: AreaDocuments
 ) -> DataFrame:
     """Write one level's profiles, check them, load them, and return them as stored."""
-    name, report = f"gold/socioeconomic/{level}", warehouse.report
-    write = partial(warehouse.write, name, profiles, population=f"coalesce(sum({POPULATION}), 0)")
+    write = partial(write_profiles, level, profiles, warehouse)
     if level == MUNICIPALITY:
-        stored = rows = write()
-        warnings = profile_warnings(stored)
-    else:
-        outlines = current_outlines(tables.optional("boundaries"), [level])
-        outlines = outlines.selectExpr("cd_area", "geometria")
-        stored, outlines = run_together(warehouse.spark, [write, partial(checkpoint, outlines)])
-        drawn = fit_for_maps(stored.join(never_broadcast(outlines), "cd_area", "left"), level)
-        rows, counts = measured_checkpoint(drawn, **OUTLINE_COUNTS)
-        report.record(name, **counts)
-        warnings = []
+        stored = write()
+        documents.upsert(level, _as_updates(level, stored), _RULES[level])
+        return stored
+
+    draw = partial(write_map_outlines, tables.optional("boundaries"), level, warehouse)
+    stored, outlines = run_together(warehouse.spark, [write, draw])
+    updates = _as_updates(level, stored).join(never_broadcast(outlines), "cd_area", "left")
+    undrawn = stored.join(outlines, "cd_area", "left_anti")
+    load = partial(documents.upsert, level, updates, _RULES[level])
+    _, without_geometry = run_together(warehouse.spark, [load, undrawn.count])
+    warehouse.report.record(profile_table(level), without_geometry=without_geometry)
+    return stored
+
+
+def profile_table(level: str) -> str:
+    """The name of a level's indicator table in the warehouse."""
+    return f"gold/socioeconomic/{level}"
+
+
+def write_profiles(level: str, profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write a level's indicator table, and warn of what looks wrong in it."""
+    name, report = profile_table(level), warehouse.report
+    stored = warehouse.write(name, profiles, population=f"coalesce(sum({POPULATION}), 0)")
+    warnings = profile_warnings(stored) if level == MUNICIPALITY else []
     if not report.figures[name]["rows"]:
         warnings.append("no area has census figures")
     elif report.figures[name]["population"] <= 0:
@@ -89,16 +102,19 @@ def publish_level(
     for warning in warnings:
         report.warn(name, warning)
     report.record(name, warnings=len(warnings))
-    updates = project(
-        rows,
-        "*",
-        socioeconomico=socioeconomic_block(level, rows.columns),
+    return stored
+
+
+def _as_updates(level: str, profiles: DataFrame) -> DataFrame:
+    return project(
+        profiles,
+        *AREA_KEY,
+        "uf",
+        socioeconomico=socioeconomic_block(level, profiles.columns),
         nome="nm_bairro",
         cd_municipio="cd_mun",
         nm_municipio="nm_mun",
     )
-    documents.upsert(level, updates, _RULES[level])
-    return stored
 
 
 def socioeconomic_overview(documents: AreaDocuments) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.functions.sql import all_filled, is_in
+from tractwise.functions.sql import Sql, all_filled, is_in
 from tractwise.operators.lineage import checkpoint, measured_checkpoint
 from tractwise.operators.relational import aggregate, last_per_key, lookup, project
 from tractwise.plans.yearly.records import MUNICIPALITY_YEAR, SCHOOL_YEAR, measure
@@ -66,34 +66,34 @@ class YearlySummary:
         a school away from, also when the delivery is applied again after a stop.
         """
         in_its_years = is_in("ano", delivery.selectExpr("collect_set(ano)").first()[0])
-        known = self._read(HISTORY).where(in_its_years)
-        unseen = delivery.join(known.selectExpr("row_no"), "row_no", "left_anti")
-        _by_year(unseen).write.parquet(self._warehouse.path(HISTORY), "append", ["ano"])
-
-        history = self._read(HISTORY).where(in_its_years)
+        history = self._extend_history(delivery, in_its_years)
         delivered = delivery.selectExpr(*SCHOOL_YEAR).distinct()
-        versions = lookup(history, delivered, SCHOOL_YEAR, "left_semi").selectExpr(
-            *MUNICIPALITY_YEAR
-        )
-        touched, found = measured_checkpoint(versions.where("id_municipio IS NOT NULL").distinct())
-        counted = lookup(
-            last_per_key(history, SCHOOL_YEAR), touched, MUNICIPALITY_YEAR, "left_semi"
-        )
+        versions = lookup(history, delivered, SCHOOL_YEAR, "left_semi")
+        touched = versions.selectExpr(*MUNICIPALITY_YEAR).dropna().distinct()
+        touched, found = measured_checkpoint(touched)
+
+        current = last_per_key(history, SCHOOL_YEAR)
+        fresh = _summarise(lookup(current, touched, MUNICIPALITY_YEAR, "left_semi"))
         # A municipality-year that lost its last school stays as an empty row, so that its folder
         # is rewritten even if nothing else is left in it.
-        recomputed = touched.join(_summarise(counted), list(MUNICIPALITY_YEAR), "left")
+        recomputed = touched.join(fresh, list(MUNICIPALITY_YEAR), "left")
         stored = self._read(SUMMARY).where(in_its_years)
         merged = stored.join(touched, list(MUNICIPALITY_YEAR), "left_anti").unionByName(recomputed)
-        _by_year(checkpoint(merged)).write.option("partitionOverwriteMode", "dynamic").parquet(
-            self._warehouse.path(SUMMARY), "overwrite", ["ano"]
-        )
+        writer = _by_year(checkpoint(merged)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._warehouse.path(SUMMARY), "overwrite", ["ano"])
         self._warehouse.report.record(SUMMARY, recomputed=found["rows"])
 
     def read(self) -> DataFrame:
         """The summary as it is stored now."""
-        return self._read(SUMMARY).where("schools > 0").selectExpr(
-            *MUNICIPALITY_YEAR, "schools", "late_schools", "mean_tdi"
-        )
+        filled = self._read(SUMMARY).where("schools > 0")
+        return filled.selectExpr(*MUNICIPALITY_YEAR, "schools", "late_schools", "mean_tdi")
+
+    def _extend_history(self, delivery: DataFrame, in_its_years: Sql) -> DataFrame:
+        """Append the rows that are not there yet, and return the history of those years."""
+        known = self._read(HISTORY).where(in_its_years).selectExpr("row_no")
+        unseen = delivery.join(known, "row_no", "left_anti")
+        _by_year(unseen).write.parquet(self._warehouse.path(HISTORY), "append", ["ano"])
+        return self._read(HISTORY).where(in_its_years)
 
     def _read(self, name: str) -> DataFrame:
         return self._warehouse.spark.read.schema(_SCHEMAS[name]).parquet(self._warehouse.path(name))

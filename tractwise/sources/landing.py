@@ -34,6 +34,7 @@ FILE_ORDER = "struct(file_id, record_no)"
 
 _TASKS_PER_SCAN_PARTITION = 4
 _PIECES_PER_TASK = 32
+_RECORDS_PER_FILE = 20_000
 
 
 def as_columns(piece: pa.RecordBatch) -> Columns:
@@ -78,19 +79,22 @@ def decode(files: DataFrame, file_format: FileFormat) -> DataFrame:
     )
     reader = _Reader(file_format, to_arrow_schema(schema))
     opened = files.selectExpr(*FILE_COLUMNS, "content").mapInArrow(reader.read, schema)
-    opened, deferred = observed(opened, pieces="count(piece)")
-    opened = staged(opened)
-    if not deferred.get["pieces"]:
-        return opened.drop("piece")
+    opened, observation = observed(opened, pieces="count(piece)")
+    opened, found = staged(opened), observation.get
+    if not found["pieces"]:
+        # Many tables are written from the records, and a small load should not shatter them.
+        return opened.drop("piece").coalesce(2 + found["rows"] // _RECORDS_PER_FILE)
 
     cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(deferred.get["pieces"] / _PIECES_PER_TASK))
+    tasks = max(cores, math.ceil(found["pieces"] / _PIECES_PER_TASK))
     pieces = opened.where("piece IS NOT NULL").selectExpr(*FILE_COLUMNS, "record_no", "piece")
     parsed = staged(pieces.repartition(tasks).mapInArrow(reader.read, schema))
     rows = opened.where("piece IS NULL").unionByName(parsed).drop("piece")
-    problems = broadcast_if_small(
-        aggregate(rows.where("problem IS NOT NULL"), FILE_COLUMNS, problem="min(problem)")
-    )
+    failures = rows.where("problem IS NOT NULL")
+    if failures.isEmpty():
+        return rows
+    # Damage in one piece takes back the records of the file's other pieces.
+    problems = broadcast_if_small(aggregate(failures, FILE_COLUMNS, problem="min(problem)"))
     intact = lookup(rows, problems.selectExpr("file_id"), ["file_id"], "left_anti")
     return union_all([intact, problems])
 

@@ -20,8 +20,8 @@ _SHARED_STRINGS_PART = "xl/sharedStrings.xml"
 
 FRAGMENT_BYTES = 1 << 21
 _DATA_START = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
-_ROW_START = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["'](\d+))?""")
-_WHOLE_NUMBER = re.compile(rb"v>\s*(\d{1,9})\s*</")
+_ROW_ATTRIBUTES = rb"""\b(?:[^>]*?\sr=["'](\d+))?"""
+_SHARED_STRING_CELL = re.compile(rb"""s["'][^<>]*>\s*<(?:\w+:)?v>\s*(\d+)""")
 
 Cells = dict[int, str | None]
 
@@ -76,11 +76,18 @@ def fragments(workbook: zipfile.ZipFile, sheet_name: str | None = None) -> Itera
     last_row = 0
     with workbook.open(_sheet_part(workbook, sheet_name)) as stream:
         for xml in _cut_between_rows(stream):
-            # Any whole number in a cell may be the number of a shared string.
-            used = [n for n in map(int, set(_WHOLE_NUMBER.findall(xml))) if n < len(strings)]
-            yield Fragment(xml, last_row, used, [strings[n] for n in used])
-            for number in _ROW_START.findall(xml):
-                last_row = int(number or last_row + 1)
+            numbers = map(int, set(_SHARED_STRING_CELL.findall(xml)))
+            used = [number for number in numbers if number < len(strings)]
+            yield Fragment(xml, last_row, used, [strings[number] for number in used])
+            last_row = _last_row_number(xml, last_row)
+
+
+def _last_row_number(xml: bytes, number: int) -> int:
+    """A row that states no number follows the one before it."""
+    if opening := _DATA_START.search(xml):
+        for stated in re.findall(b"<" + opening[1] + b"row" + _ROW_ATTRIBUTES, xml):
+            number = int(stated or number + 1)
+    return number
 
 
 def _cut_between_rows(stream: IO[bytes]) -> Iterator[bytes]:
