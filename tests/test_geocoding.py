@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import keyed
-from tractwise.operators import geocoding
+from tractwise.operators.geocoding import Pace
 from tractwise.plans.schools.locations import SAVED_REPLIES, geocode_resume, geocode_schools
 
 
@@ -55,22 +55,20 @@ def test_each_uncached_address_is_looked_up_once(spark, inputs, warehouse, tmp_p
     assert geocode_schools(spark, inputs.path, warehouse).where("located").count() == 3
 
 
-def test_a_restart_looks_up_only_what_was_not_saved(
-    spark, inputs, warehouse, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(geocoding, "BATCHES_PER_JOB", 5)
+def test_a_restart_looks_up_only_what_was_not_saved(spark, inputs, warehouse, tmp_path):
+    pace = Pace(batch_size=3, batches_at_once=5)
     streets = [str(number) for number in range(10, 50)]
     inputs.add("school_census", [school(*item) for item in enumerate(streets)])
     with pytest.raises(Exception, match="SystemExit"):
         geocode_resume(
-            spark, inputs.path, warehouse, recording(tmp_path / "first", "49"), batch_size=3
+            spark, inputs.path, warehouse, recording(tmp_path / "first", "49"), pace
         )
     replies = spark.read.parquet(warehouse.path(SAVED_REPLIES))
     saved = {row.endereco_completo.split(",")[0] for row in replies.collect()}
     assert 30 <= len(saved) < 40 and len(replies.inputFiles()) == len(saved) / 3
 
     cache = geocode_resume(
-        spark, inputs.path, warehouse, recording(tmp_path / "second"), batch_size=3
+        spark, inputs.path, warehouse, recording(tmp_path / "second"), pace
     )
     assert sorted((tmp_path / "second").read_text().split()) == sorted(set(streets) - saved)
     assert sorted(-row.latitude for row in cache.collect()) == list(range(10, 50))

@@ -327,9 +327,14 @@ def test_holes_join_their_shells_and_complete_layers_are_reused(spark, inputs, w
     assert dict(stored["attributes"])["area_km2"] == "3"
     assert problems(warehouse, "boundaries") == {"cut": "unreadable", "projected": "projected"}
 
-    add_files(inputs, "boundary", {"later": files["good"]}, nivel="setor", uf="PE")
+    written = warehouse.read("silver/boundaries/setor").inputFiles()
     assert keyed(boundary_ingest(spark, inputs.path, warehouse), "cd_area") == first
-    assert boundary_ingest(spark, inputs.path, warehouse, refresh=True).count() == 4
+    assert warehouse.read("silver/boundaries/setor").inputFiles() == written
+
+    add_files(inputs, "boundary", {"later": files["good"]}, nivel="setor", uf="PE")
+    for refresh, reused in ((False, ["municipio", "bairro", "unassigned"]), (True, [])):
+        assert boundary_ingest(spark, inputs.path, warehouse, refresh).count() == 4
+        assert warehouse.report.figures["boundaries"]["reused_layers"] == reused
 
 
 def test_projected_shapefiles_are_brought_to_degrees(spark, inputs, warehouse):

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
 import pandas as pd
@@ -13,8 +14,6 @@ from tractwise.operators.ranking import running_total
 from tractwise.operators.relational import project
 
 ADDRESS = "endereco_completo"
-DEFAULT_BATCH_SIZE = 100
-BATCHES_PER_JOB = 10_000
 
 AddressGeocoder = Callable[[str], tuple[float, float] | None]
 """Takes one address and gives ``(latitude, longitude)``, or None. It runs on the executors."""
@@ -31,12 +30,22 @@ class TableGeocoder(Protocol):
 Geocoder = AddressGeocoder | TableGeocoder
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How the lookups are portioned."""
+
+    batch_size: int = 100
+    """The addresses that are looked up, one after the other, before their replies are saved."""
+    batches_at_once: int = 10_000
+    """The batches in one Spark job. Lower it to keep within a service's limit on parallel calls."""
+
+    def __post_init__(self) -> None:
+        if min(self.batch_size, self.batches_at_once) < 1:
+            raise ValueError(f"Both numbers must be positive: {self}")
+
+
 def geocode_into(
-    path: str,
-    addresses: DataFrame,
-    geocoder: Geocoder,
-    after_row_no: int,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    path: str, addresses: DataFrame, geocoder: Geocoder, after_row_no: int, pace: Pace = Pace()
 ) -> int:
     """Look up each distinct address, append the replies to ``path``, and return their number.
 
@@ -44,22 +53,20 @@ def geocode_into(
     coordinates. Each batch is one task that commits its own file, so a stopped run or a lost
     executor forfeits only the batches in flight.
     """
-    if batch_size < 1:
-        raise ValueError("A batch holds at least one address.")
     numbered, found = measured_checkpoint(
         running_total(addresses.selectExpr(ADDRESS).distinct(), [], [ADDRESS])
     )
-    batch = f"int((running - 1) div {batch_size})"
-    batches = math.ceil(found["rows"] / batch_size)
-    for first in range(0, batches, BATCHES_PER_JOB):
-        tasks = min(BATCHES_PER_JOB, batches - first)
+    batch = f"int((running - 1) div {pace.batch_size})"
+    batches = math.ceil(found["rows"] / pace.batch_size)
+    for first in range(0, batches, pace.batches_at_once):
+        tasks = min(pace.batches_at_once, batches - first)
         wave = numbered.where(f"{batch} >= {first} AND {batch} < {first + tasks}")
         wave = wave.repartitionById(tasks, F.expr(f"{batch} - {first}"))
         requests = project(wave, row_no=f"running + {after_row_no}", **{ADDRESS: ADDRESS})
         (
             _ask(geocoder, requests)
             .write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-            .option("maxRecordsPerFile", batch_size)
+            .option("maxRecordsPerFile", pace.batch_size)
             .parquet(path, mode="append")
         )
     return found["rows"]

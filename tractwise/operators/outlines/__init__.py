@@ -16,6 +16,9 @@ from tractwise.operators.outlines.repair import area_batch, repair_batch
 from tractwise.operators.outlines.simplify import simplify_batch
 from tractwise.operators.relational import project
 
+# The working arrays are several times the size of the outlines, so a batch is taken in slices.
+_OUTLINES_PER_SLICE = 500
+
 _FAULTS_TYPE = "struct<open_rings: int, repeated_vertices: int, flat_rings: int, crosses: boolean>"
 
 
@@ -75,4 +78,9 @@ def with_area(shapes: DataFrame) -> DataFrame:
 
 
 def _per_outline(function: Callable, result_type: str, *arguments: Column) -> Column:
-    return F.arrow_udf(function, result_type)("geometria.coordinates", *arguments)
+    def in_slices(*columns: pa.Array) -> pa.Array:
+        starts = range(0, len(columns[0]), _OUTLINES_PER_SLICE)
+        slices = ([column.slice(at, _OUTLINES_PER_SLICE) for column in columns] for at in starts)
+        return pa.concat_arrays([function(*parts) for parts in slices])
+
+    return F.arrow_udf(in_slices, result_type)("geometria.coordinates", *arguments)

@@ -199,14 +199,8 @@ def _edges_by_band(banded: DataFrame) -> DataFrame:
     """One row per edge and band that it touches. Open rings are closed."""
     scale = ("_area", "_south", "_bands", "_band_height")
     rings = banded.selectExpr(*scale, "explode(flatten(geometria.coordinates)) AS ring")
-    following = "ring[(position + 1) % size(ring)]"
-    edges = project(
-        rings.selectExpr("*", "posexplode(ring) AS (position, vertex)"),
-        *scale,
-        x1="vertex[0]",
-        y1="vertex[1]",
-        x2=f"{following}[0]",
-        y2=f"{following}[1]",
-    )
+    following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
+    ends = rings.selectExpr(*scale, f"inline(arrays_zip(ring, {following})) AS (a, b)")
+    edges = project(ends, *scale, x1="a[0]", y1="a[1]", x2="b[0]", y2="b[1]")
     touched = f"explode(sequence({_band('least(y1, y2)')}, {_band('greatest(y1, y2)')}))"
     return project(edges, "_area", "x1", "y1", "x2", "y2", _band=touched)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import BOX_COLUMNS, multi_polygon
-from tractwise.functions.sql import any_of, choose, is_in
+from tractwise.functions.sql import any_of, choose, is_in, literal
 from tractwise.operators.relational import project, union_all
 from tractwise.operators.spatial import with_box
 from tractwise.plans.ingest.outputs import POSITION, USABLE, report_rejected
@@ -52,9 +52,16 @@ def ingest_boundaries(
 ) -> DataFrame:
     """Write one table per layer and return the records of all.
 
-    Boundaries change once in years, so a layer that is complete is reused unless ``refresh``.
+    Boundaries change once in years, so a layer that is complete, and for which no file has landed
+    since, is reused unless ``refresh``.
     """
-    pending = [layer for layer in _LAYERS if refresh or not warehouse.has(layer_table(layer))]
+    newest = project(
+        landed.where("kind = 'boundary'"),
+        **{layer: f"max(IF({belongs}, file_id, NULL))" for layer, belongs in _LAYERS.items()},
+    ).first()
+    pending = [
+        layer for layer in _LAYERS if refresh or not _is_complete(warehouse, layer, newest[layer])
+    ]
     reused = [layer for layer in _LAYERS if layer not in pending]
     warehouse.report.record("boundaries", reused_layers=reused)
     actions = [partial(warehouse.read, layer_table(layer)) for layer in reused]
@@ -62,14 +69,21 @@ def ingest_boundaries(
         files = current_files(landed, f"kind = 'boundary' AND {any_of(map(_LAYERS.get, pending))}")
         scanned = scan_shapefiles(files, reproject)
         records = boundary_records(scanned)
-        actions += [
-            partial(warehouse.write, layer_table(layer), records.where(_LAYERS[layer]))
-            for layer in pending
-        ]
+        for layer in pending:
+            as_of = f"bigint({literal(newest[layer])})"
+            rows = project(records.where(_LAYERS[layer]), "*", as_of_file_id=as_of)
+            actions.append(partial(warehouse.write, layer_table(layer), rows))
         actions.append(partial(report_rejected, warehouse, "boundaries", scanned))
     return union_all(run_together(warehouse.spark, actions)[: len(_LAYERS)])
 
 
+def _is_complete(warehouse: Warehouse, layer: str, newest_file_id: int | None) -> bool:
+    if not warehouse.has(layer_table(layer)):
+        return False
+    stored = warehouse.read(layer_table(layer)).selectExpr("max(as_of_file_id)")
+    return stored.first()[0] == newest_file_id
+
+
 def as_boundaries(records: DataFrame) -> DataFrame:
     """Ingested records in the layout of the ``boundaries`` table."""
     columns = ("nivel", "cd_area", "uf", *BOUNDARY_ATTRIBUTES, "geometria")

@@ -8,7 +8,7 @@ from tractwise.functions.geo import is_valid_point
 from tractwise.functions.parsing import finite
 from tractwise.functions.sql import record
 from tractwise.functions.text import address_line, clean_postal_code
-from tractwise.operators.geocoding import ADDRESS, DEFAULT_BATCH_SIZE, Geocoder, geocode_into
+from tractwise.operators.geocoding import ADDRESS, Geocoder, Pace, geocode_into
 from tractwise.operators.relational import aggregate, last_per_key, lookup, project, union_all
 from tractwise.plans.schools.addresses import postal_entries
 from tractwise.plans.schools.eligibility import eligible_schools
@@ -64,9 +64,8 @@ def address_cache(tables: Tables, warehouse: Warehouse | None = None) -> DataFra
     cache = project(tables.optional("geocode_cache"), "*", is_new="false")
     if warehouse is None or not folders.exists(tables.spark, warehouse.path(SAVED_REPLIES)):
         return cache
-    saved = tables.spark.read.schema(SCHEMAS["geocode_cache"]).parquet(
-        warehouse.path(SAVED_REPLIES)
-    )
+    reader = tables.spark.read.schema(SCHEMAS["geocode_cache"])
+    saved = reader.parquet(warehouse.path(SAVED_REPLIES))
     return union_all([cache, project(saved, "*", is_new="true")])
 
 
@@ -103,14 +102,12 @@ def look_up_pending(
     tables: Tables,
     warehouse: Warehouse,
     geocoder: Geocoder,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    pace: Pace = Pace(),
 ) -> None:
     """Add the geocoder's reply for each pending address to the warehouse's cache."""
     (last_row_no,) = address_cache(tables, warehouse).selectExpr("coalesce(max(row_no), 0)").first()
     pending = schools.where("origin = 'pending'")
-    lookups = geocode_into(
-        warehouse.path(SAVED_REPLIES), pending, geocoder, last_row_no, batch_size
-    )
+    lookups = geocode_into(warehouse.path(SAVED_REPLIES), pending, geocoder, last_row_no, pace)
     warehouse.report.record("geocoder", lookups=lookups)
 
 
@@ -130,15 +127,16 @@ def geocode_resume(
     data_dir: str,
     warehouse: Warehouse | None = None,
     geocoder: Geocoder | None = None,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Send each uncached address to a geocoder once; a rerun on the warehouse resumes the work.
 
-    Returns the cache afterwards. Without a geocoder, the postal-code table answers.
+    Returns the cache afterwards. Without a geocoder, the postal-code table answers. ``pace``
+    sets how many addresses are saved at a time, by default 100.
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     geocoder = geocoder or PostalCodeGeocoder(tables.read("postal_codes"))
-    look_up_pending(geocoded_schools(tables, warehouse), tables, warehouse, geocoder, batch_size)
+    look_up_pending(geocoded_schools(tables, warehouse), tables, warehouse, geocoder, pace)
     return project(
         last_per_key(address_cache(tables, warehouse), [ADDRESS]),
         ADDRESS,

@@ -107,9 +107,8 @@ def _sheet_part(workbook: zipfile.ZipFile, sheet_name: str | None) -> str:
     """The order of sheets is that of the workbook's list, whatever their parts are called."""
     links = ElementTree.fromstring(workbook.read(_RELATIONSHIPS_PART))
     targets = {link.get("Id"): link.get("Target", "") for link in links}
-    for sheet in ElementTree.fromstring(workbook.read(WORKBOOK_PART)).iterfind(
-        "{*}sheets/{*}sheet"
-    ):
+    listing = ElementTree.fromstring(workbook.read(WORKBOOK_PART))
+    for sheet in listing.iterfind("{*}sheets/{*}sheet"):
         if sheet_name in (None, sheet.get("name")):
             attributes = {name.rpartition("}")[2]: value for name, value in sheet.items()}
             return posixpath.normpath(posixpath.join("/xl", targets[attributes["id"]])).lstrip("/")
