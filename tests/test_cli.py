@@ -30,6 +30,11 @@ def test_a_file_that_lands_again_supersedes_itself(spark, tmp_path, capsys):
     assert [(row.file_id, row.co_entidade) for row in stored.collect()] == [(2, "2")]
 
 
+def test_a_file_without_its_labels_is_refused(spark, tmp_path, capsys):
+    assert main(["land", "boundary", "layer.zip", "--state", "PB", "--data", str(tmp_path)]) == 1
+    assert report_of(capsys)["failure"] == "A boundary file needs its level."
+
+
 def test_failures_set_the_exit_code_and_still_report(spark, sample_data, tmp_path, capsys):
     assert main(
         ["education", "--data", str(tmp_path), "--warehouse", str(tmp_path), "--stages", "tracts"]

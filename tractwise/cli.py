@@ -5,9 +5,10 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tractwise.catalog import jobs
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     failure = None
     try:
         args.action(spark, warehouse, args)
-    except (StageFailed, NotAccepted) as error:
+    except (StageFailed, NotAccepted, AnalysisException, ValueError) as error:
         log.error("%s", error, exc_info=error.__cause__)
         failure = str(error)
     findings = [finding._asdict() for finding in warehouse.report.findings]
@@ -86,13 +87,20 @@ def _run(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) ->
         result.show()
 
 
+def _function(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tractwise", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list all jobs")
 
     def command(
-        name: str, action, summary: str, whole_run: bool = False
+        name: str, action: Callable, summary: str, whole_run: bool = False
     ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary)
         sub.set_defaults(action=action)
@@ -114,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("education", _education, "from archives to school and area documents", True)
     sub.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    sub.add_argument("--geocoder", type=pkgutil.resolve_name, metavar="MODULE:FUNCTION")
+    sub.add_argument("--geocoder", type=_function, metavar="MODULE:FUNCTION")
 
     sub = command("socioeconomic", _socioeconomic, "from archives to area documents", True)
     sub.add_argument("--levels", nargs="+", choices=LEVELS, default=LEVELS)

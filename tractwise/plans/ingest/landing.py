@@ -7,27 +7,37 @@ from tractwise.operators.relational import project
 from tractwise.report import require_known
 from tractwise.sources.tables import Tables
 
-KINDS = ("school_census", "indicator_sheet", "census_theme", "boundary", "postal")
+# Each kind of file, and the labels without which no load would pick it up.
+KINDS = {
+    "school_census": (),
+    "indicator_sheet": ("dataset",),
+    "census_theme": ("level", "dataset"),
+    "boundary": ("level", "state"),
+    "postal": (),
+}
 
 
 def land(
     tables: Tables,
     pattern: str,
     kind: str,
-    nivel: str | None = None,
+    level: str | None = None,
     dataset: str | None = None,
-    uf: str | None = None,
+    state: str | None = None,
 ) -> int:
     """Append the files that match a path pattern, byte for byte, and return their number.
 
     They are numbered after all earlier files, so a path that lands again supersedes itself.
     """
     require_known("kind", [kind], KINDS)
+    given = {"level": level, "dataset": dataset, "state": state}
+    if missing := [label for label in KINDS[kind] if not given[label]]:
+        raise ValueError(f"A {kind} file needs its {' and '.join(missing)}.")
     (last_id,) = tables.optional("landed_files").selectExpr("coalesce(max(file_id), 0)").first()
     files = tables.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
     order = ["modificationTime", "path"]
     numbers = running_total(files.selectExpr(*order), [], order).selectExpr("path", "running")
-    labels = {"kind": kind, "nivel": nivel, "dataset": dataset, "uf": uf}
+    labels = {"kind": kind, "nivel": level, "dataset": dataset, "uf": state}
     rows, observation = observed(
         project(
             files.join(numbers, "path"),
