@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import pytest
 
@@ -9,7 +10,7 @@ from tests import geometry
 from tests.geometry import arc_to_edge, areas, blob, box
 from tests.support import MANY_SMALL_TASKS, frame, keyed, records, settings
 from tractwise.operators.nearest import nearest_site
-from tractwise.operators.spatial import points_in_areas, points_near_areas
+from tractwise.operators.spatial import SPOT, points_in_areas, spots_in_areas, spots_near_areas
 
 AWKWARD = {
     "holed": [[box(0, 0, 4, 4), box(1, 1, 2, 2)]],
@@ -39,7 +40,10 @@ def positions(coordinates: list, outlines: dict) -> dict:
 
 @pytest.mark.parametrize("include_edges", [False, True])
 def test_edges_vertices_holes_and_broken_rings(spark, include_edges):
-    lattice = [(x / 2, y / 2) for x in range(-7, 14) for y in range(-7, 14)] + [(180, 90), (1.5, 3)]
+    lattice = [(x / 2, y / 2) for x in range(-7, 14) for y in range(-7, 14)] + [
+        (180, 90),
+        (-0.0, 3),
+    ]
     layer = areas(spark, {**AWKWARD, "absent": None, "off the globe": [[box(0, 0, 200, 5)]]})
     found = keyed(points_in_areas(points(spark, lattice), layer, include_edges), "id", "code")
     wanted = ("inside", "edge") if include_edges else ("inside",)
@@ -61,16 +65,19 @@ def test_areas_of_every_size_and_vertex_count(spark):
     }
 
 
-def test_both_joins_split_a_point_that_a_third_of_the_rows_share(spark):
+def test_a_point_that_a_third_of_the_rows_share_is_tested_once_and_joined_in_parts(spark):
     layer = areas(spark, {str(x): [[box(x, 0, x + 1, 1)]] for x in range(100)})
     crowd = spark.range(0, 150_000, 1, 8).selectExpr(
         "id", "IF(id % 3 = 0, 0.5D, id / 1500 + 1e-4) AS longitude", "0.25D AS latitude"
     )
     with settings(spark, MANY_SMALL_TASKS):
-        placed = points_in_areas(crowd, layer).selectExpr("count_if(int(code) = floor(longitude))")
-        assert placed.collect()[0][0] == 150_000
+        # Spark sees skew in compressed bytes, so the rows keep their ids, as they do in the jobs.
+        checks = ("count_if(int(code) = floor(longitude))", "sum(id)")
+        placed = points_in_areas(crowd, layer).selectExpr(*checks)
+        assert tuple(placed.collect()[0]) == (150_000, sum(range(150_000)))
     plan = placed._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("skew=true") == 2
+    assert re.findall(r"skew=true\) \[(\w+)#", plan) == ["_key_hash"]
+    assert spots_in_areas(crowd, layer).count() == 100_001
     assert not any(slow in plan for slow in ("NestedLoop", "Cartesian", "Python"))
 
 
@@ -92,10 +99,10 @@ def test_distance_on_the_sphere_is_to_the_nearest_point_of_an_edge(spark, latitu
         for i in range(8)
     }
     centres = [(rng.uniform(0, 0.2), latitude + rng.uniform(0, 0.2)) for _ in range(12)]
-    near = points_near_areas(
+    near = spots_near_areas(
         points(spark, centres), areas(spark, outlines), 5_000.0, on_sphere=True
     )
-    found = keyed(near, "id", "code")
+    found = keyed(points(spark, centres).join(near, list(SPOT)), "id", "code")
     for (index, code), at in positions(centres, outlines).items():
         edges = geometry.edges_of(outlines[code], float)
         exact = 0 if at == "inside" else min(arc_to_edge(centres[index], *edge) for edge in edges)

@@ -53,8 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _land(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
-    labels = {"nivel": args.level, "dataset": args.dataset, "uf": args.state}
-    files = land(Tables(spark, args.data), args.pattern, args.kind, **labels)
+    tables = Tables(spark, args.data)
+    files = land(tables, args.pattern, args.kind, args.level, args.dataset, args.state)
     warehouse.report.record("landed_files", added=files)
 
 

@@ -9,7 +9,7 @@ that remain, so a village beside a metropolis never meets all of the metropolis'
 from pyspark.sql import DataFrame
 
 from tractwise.functions.geo import EARTH_RADIUS_M, great_circle_m
-from tractwise.functions.sql import Sql, array
+from tractwise.functions.sql import Sql, array, packed
 from tractwise.operators.lineage import checkpoint, measured_checkpoint
 from tractwise.operators.relational import aggregate, lookup, project, union_all
 
@@ -29,6 +29,7 @@ def _length(component: str) -> Sql:
 # Straight-line distance from a point to the nearest and farthest corner of a cell's sites.
 _AT_LEAST = _length("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
 _AT_MOST = _length("greatest({0} - min_{0}, max_{0} - {0})")
+_TO_SITE = _length("{0} - _site.{0}")
 
 
 def nearest_site(
@@ -50,11 +51,11 @@ def nearest_site(
     points = checkpoint(_in_space(points.selectExpr(point_key, "longitude", "latitude")))
     searched, levels = _cells_to_search(points, point_key, spots, 10.0**-decimals, sites_per_cell)
     members = project(
-        _in_cells(spots, levels), *_CELL, site_key, site_lon="longitude", site_lat="latitude"
+        _in_cells(spots, levels), *_CELL, site_key, _site=packed(["longitude", "latitude", *_AXES])
     )
-    distance = great_circle_m("longitude", "latitude", "site_lon", "site_lat")
+    distance = great_circle_m("longitude", "latitude", "_site.longitude", "_site.latitude")
     nearest = aggregate(
-        lookup(searched, members, _CELL, "inner"),
+        lookup(searched, members, _CELL, "inner").where(f"{_TO_SITE} <= reach"),
         [point_key],
         nearest=f"min(struct(round({distance}, {decimals}) AS distance_m, {site_key}))",
     )
@@ -89,10 +90,13 @@ def _cells_to_search(
             *point,
             *_CELL,
             crowded=f"sites > {sites_per_cell} AND level > 0",
-            possible=f"{_AT_LEAST} <= min({_AT_MOST}) OVER (PARTITION BY {key}) + {tie_m}",
+            at_least=_AT_LEAST,
+            reach=f"min({_AT_MOST}) OVER (PARTITION BY {key}) + {tie_m}",
         )
         candidates, found = measured_checkpoint(
-            bounded.where("possible"), crowded="count_if(crowded)", levels="collect_set(level)"
+            bounded.where(
+                "at_least <= reach"
+            ), crowded="count_if(crowded)", levels="collect_set(level)"
         )
         settled.append(candidates.where("NOT crowded"))
         levels.update(found["levels"])

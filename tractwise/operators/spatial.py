@@ -1,12 +1,12 @@
 """Joins between points and polygons, as equi-joins and aggregates that stay inside the JVM.
 
-Points have valid ``longitude`` and ``latitude`` columns, and no two of their rows are equal.
-Areas come from ``with_extent`` and have a unique ``row_no``. All other columns of both sides are
-carried along and must differ in name.
+Points have valid ``longitude`` and ``latitude`` columns. Areas come from ``with_extent`` and have a
+unique ``row_no``; their other columns are carried into the result.
 
-A join has two steps. A grid pairs each point with the areas whose bounding box holds it. Then the
-pair meets only those edges of the area that lie in the point's own band of latitude, so an outline
-of many thousand vertices is never copied or walked per point.
+The geometry is done once per spot, a distinct pair of coordinates, however many points share it. A
+grid pairs each spot with the areas whose bounding box holds it. Then the pair meets only those
+edges of the area that lie in the spot's own band of latitude, so an outline of many thousand
+vertices is never copied or walked per point.
 """
 
 import math
@@ -22,8 +22,9 @@ from tractwise.functions.geo import (
     vertices_of,
 )
 from tractwise.functions.sql import Sql, array, literal
-from tractwise.operators.relational import aggregate, never_broadcast, project
+from tractwise.operators.relational import aggregate, lookup, never_broadcast, project
 
+SPOT = ("longitude", "latitude")
 PLANE_M_PER_DEGREE = 111_320
 SPHERE_M_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
@@ -94,15 +95,19 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame, include_edges: bool = False) -> DataFrame:
-    """One row per point and area that contains it.
+    """One row per point and area that contains it, with the columns of both."""
+    return lookup(points, spots_in_areas(points, areas, include_edges), SPOT, "inner")
 
-    A point is inside if a ray from it crosses the edges of all rings an odd number of times, which
+
+def spots_in_areas(points: DataFrame, areas: DataFrame, include_edges: bool = False) -> DataFrame:
+    """One row per spot of the points and area that contains it.
+
+    A spot is inside if a ray from it crosses the edges of all rings an odd number of times, which
     covers holes, exclaves and self-crossing rings. One exactly on an edge needs ``include_edges``.
     """
-    pair = _pair_columns(points, areas)
-    at_latitude = _points_with_edges(points, areas, reach_degrees=0.0).where(
-        "latitude >= least(y1, y2) AND latitude <= greatest(y1, y2)"
-    )
+    pair = [*SPOT, *_area_attributes(areas)]
+    edges = _spots_with_edges(points, areas, reach_degrees=0.0)
+    at_latitude = edges.where("latitude >= least(y1, y2) AND latitude <= greatest(y1, y2)")
     tested = aggregate(
         at_latitude,
         ["_area", *pair],
@@ -113,17 +118,17 @@ def points_in_areas(points: DataFrame, areas: DataFrame, include_edges: bool = F
     return tested.where(contained).selectExpr(*pair)
 
 
-def points_near_areas(
+def spots_near_areas(
     points: DataFrame, areas: DataFrame, metres: float, on_sphere: bool
 ) -> DataFrame:
-    """One row per point and area at most ``metres`` apart, with ``inside`` and ``distance_m``.
+    """One row per spot and area at most ``metres`` apart, with ``inside`` and ``distance_m``.
 
     The distance is 0 inside the area, and otherwise that to the nearest point of any edge. That
-    point is found in a plane scaled to the point's latitude. The way to it is measured in the same
+    point is found in a plane scaled to the spot's latitude. The way to it is measured in the same
     plane, or along the great circle if ``on_sphere``. The search does not cross longitude 180.
     """
-    pair = _pair_columns(points, areas)
-    edges = _points_with_edges(points, areas, reach_degrees=metres / SPHERE_M_PER_DEGREE)
+    pair = [*SPOT, *_area_attributes(areas)]
+    edges = _spots_with_edges(points, areas, reach_degrees=metres / SPHERE_M_PER_DEGREE)
     squeeze = "pow(cos(radians(latitude)), 2)"
     along = (
         f"try_divide((longitude - x1) * (x2 - x1) * {squeeze} + (latitude - y1) * (y2 - y1),"
@@ -150,17 +155,13 @@ def _area_attributes(areas: DataFrame) -> list[str]:
     return [name for name in areas.columns if name not in ("row_no", *_EXTENT)]
 
 
-def _pair_columns(points: DataFrame, areas: DataFrame) -> list[str]:
-    return [*points.columns, *_area_attributes(areas)]
-
-
 def _band(latitude: Sql) -> Sql:
     """Which of an area's ``_bands`` slices holds a latitude; the outermost for one beyond it."""
     return f"int(least(_bands - 1, greatest(0, ({latitude} - _south) / _band_height)))"
 
 
-def _points_with_edges(points: DataFrame, areas: DataFrame, reach_degrees: float) -> DataFrame:
-    """Pair each point with the edges, of the areas within reach, in the bands within reach."""
+def _spots_with_edges(points: DataFrame, areas: DataFrame, reach_degrees: float) -> DataFrame:
+    """Pair each spot with the edges, of the areas within reach, in the bands within reach."""
     bands = "ceil(sqrt(vertices) / 2)"
     banded = project(
         areas.where("geometria IS NOT NULL"),
@@ -187,7 +188,7 @@ def _points_with_edges(points: DataFrame, areas: DataFrame, reach_degrees: float
     )
     lowest, highest = _band(f"latitude - {reach}"), _band(f"latitude + {reach}")
     probes = project(
-        points_in_boxes(points, never_broadcast(boxes)),
+        points_in_boxes(points.selectExpr(*SPOT).distinct(), never_broadcast(boxes)),
         "*",
         _own_band=_band("latitude"),
         _band=f"explode(sequence({lowest}, {highest}))",

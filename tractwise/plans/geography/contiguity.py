@@ -6,7 +6,7 @@ from tractwise.functions.parsing import whole
 from tractwise.operators.adjacency import connected_zones, steps_to_nearest
 from tractwise.operators.lineage import checkpoint, checkpoint_all
 from tractwise.operators.relational import aggregate, lookup, never_broadcast, project
-from tractwise.operators.spatial import points_in_areas
+from tractwise.operators.spatial import spots_in_areas
 from tractwise.plans.geography.layers import current_outlines
 from tractwise.plans.schools.locations import geocoded_schools, school_points
 from tractwise.plans.socioeconomic.indicators import (
@@ -46,5 +46,5 @@ def school_access_hops(spark: SparkSession, data_dir: str) -> DataFrame:
         school_points(geocoded_schools(tables).where(f"{whole('qt_mat_med')} > 0")),
         current_outlines(tables.read("boundaries"), [TRACT]).where("geometria IS NOT NULL"),
     )
-    steps = steps_to_nearest(tracts, points_in_areas(schools, tracts), "cd_area")
+    steps = steps_to_nearest(tracts, spots_in_areas(schools, tracts), "cd_area")
     return project(steps, cd_setor="cd_area", hops="hops", source_setor="source")

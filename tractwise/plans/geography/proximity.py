@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.functions.geo import valid_coordinates_of
 from tractwise.operators.lineage import checkpoint_all
 from tractwise.operators.nearest import nearest_site
-from tractwise.operators.relational import aggregate, project
-from tractwise.operators.spatial import points_in_areas, points_near_areas
+from tractwise.operators.relational import aggregate, lookup, project
+from tractwise.operators.spatial import SPOT, spots_in_areas, spots_near_areas
 from tractwise.plans.geography.layers import current_outlines
 from tractwise.plans.schools.locations import geocoded_schools, school_points
 from tractwise.sources.tables import Tables
@@ -22,7 +22,7 @@ def tracts_within_radius(spark: SparkSession, data_dir: str, metres: float = 5_0
         **valid_coordinates_of("centroide"),
     ).where("longitude IS NOT NULL")
     tracts = current_outlines(tables.read("boundaries"), [TRACT])
-    near = points_near_areas(centres, tracts, metres, on_sphere=True)
+    near = lookup(centres, spots_near_areas(centres, tracts, metres, on_sphere=True), SPOT, "inner")
     return near.selectExpr("cd_municipio", "cd_area AS cd_setor", "distance_m")
 
 
@@ -32,17 +32,19 @@ def near_boundary_recovery(spark: SparkSession, data_dir: str, metres: float = 5
     Distances count to the millimetre, and a tie goes to the lowest code.
     """
     tables = Tables(spark, data_dir)
-    points = school_points(geocoded_schools(tables))
-    tracts = current_outlines(tables.read("boundaries"), [TRACT])
+    points, tracts = checkpoint_all(
+        school_points(geocoded_schools(tables)),
+        current_outlines(tables.read("boundaries"), [TRACT]),
+    )
     distance = "round(distance_m, 3)"
     found = aggregate(
-        points_near_areas(points, tracts, metres + 0.001, on_sphere=False),
-        ["co_entidade"],
+        spots_near_areas(points, tracts, metres + 0.001, on_sphere=False),
+        SPOT,
         placed="bool_or(inside)",
         nearest=f"min(struct({distance} AS distance_m, cd_area AS cd_setor))"
         f" FILTER (WHERE {distance} <= {metres})",
     )
-    stray = points.join(found, "co_entidade", "left").where("placed IS NOT TRUE")
+    stray = lookup(points, found, SPOT).where("placed IS NOT TRUE")
     return stray.selectExpr("co_entidade", "nearest.cd_setor", "nearest.distance_m")
 
 
@@ -53,7 +55,7 @@ def nearest_school(spark: SparkSession, data_dir: str) -> DataFrame:
         school_points(geocoded_schools(tables)),
         current_outlines(tables.read("boundaries"), [TRACT]).where("geometria IS NOT NULL"),
     )
-    served = points_in_areas(schools, tracts).selectExpr("cd_area").distinct()
+    served = spots_in_areas(schools, tracts).selectExpr("cd_area").distinct()
     middles = project(
         tracts.join(served, "cd_area", "left_anti"),
         cd_setor="cd_area",

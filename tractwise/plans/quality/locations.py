@@ -55,8 +55,10 @@ def coordinates_out_of_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_area_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schools whose point lies in another municipality or neighbourhood than they declare."""
     tables = Tables(spark, data_dir)
-    points = school_points(geocoded_schools(tables), "co_municipio", "no_bairro")
-    areas = current_outlines(tables.read("boundaries"), [MUNICIPALITY, NEIGHBOURHOOD], "nm_bairro")
+    points, areas = checkpoint_all(
+        school_points(geocoded_schools(tables), "co_municipio", "no_bairro"),
+        current_outlines(tables.read("boundaries"), [MUNICIPALITY, NEIGHBOURHOOD], "nm_bairro"),
+    )
     municipal = f"nivel = '{MUNICIPALITY}'"
     other_code = f"{whole('co_municipio')} != {whole('cd_area')}"
     other_name = f"nullif({match_key('no_bairro')}, '') != nullif({match_key('nm_bairro')}, '')"
@@ -118,9 +120,12 @@ def shared_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_counted_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schools that count toward several areas of one level, because their outlines overlap."""
     tables = Tables(spark, data_dir)
-    areas = current_outlines(tables.read("boundaries"), [NEIGHBOURHOOD, TRACT], "uf")
+    schools, areas = checkpoint_all(
+        school_points(geocoded_schools(tables), "sg_uf", "located"),
+        current_outlines(tables.read("boundaries"), [NEIGHBOURHOOD, TRACT], "uf"),
+    )
     return aggregate(
-        place_schools(geocoded_schools(tables), areas),
+        place_schools(schools, areas),
         ["co_entidade", "nivel"],
         areas="count(*)",
         first_area="min(cd_area)",

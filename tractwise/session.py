@@ -15,6 +15,7 @@ SETTINGS = {
     # Hot keys in lookups and spatial joins are split at run time, even at the price of a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     # A run is many queries over the same wide rows: compile each projection once, not per query.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.functions.geo import is_valid_point
 from tractwise.operators.geocoding import ADDRESS
 from tractwise.operators.lineage import checkpoint
-from tractwise.operators.relational import aggregate, last_per_key, project
-from tractwise.operators.spatial import points_in_areas
+from tractwise.operators.relational import aggregate, last_per_key, lookup, project
+from tractwise.operators.spatial import SPOT, spots_in_areas
 from tractwise.plans.geography.layers import current_outlines
 from tractwise.plans.ingest.outputs import POSITION, report_rejected
 from tractwise.plans.ingest.school_census import SCHOOL_CENSUS_FILES, in_region, scan_archives
@@ -89,19 +89,19 @@ def stream_geocodes_by_tract(
 
     def place(batch: DataFrame, batch_id: int) -> DataFrame:
         replies = last_per_key(batch, [ADDRESS])
-        points = project(replies.where(is_valid_point()), "longitude", "latitude", reply="row_no")
-        found = project(points_in_areas(points, tracts), row_no="reply", cd_setor="cd_area")
-        return checkpoint(replies.selectExpr("row_no", ADDRESS).join(found, "row_no", "left"))
+        found = spots_in_areas(replies.where(is_valid_point()), tracts)
+        placed = lookup(replies, found, SPOT)
+        return checkpoint(project(placed, "row_no", ADDRESS, cd_setor="cd_area"))
 
     def of_newest_reply(rows: DataFrame) -> DataFrame:
         newest = aggregate(rows, [ADDRESS], row_no="max(row_no)").drop(ADDRESS)
         return rows.join(newest, "row_no", "left_semi")
 
     schema = f"row_no bigint, {ADDRESS} string, cd_setor string"
-    placed = UpsertTable(warehouse, "address_tracts", schema, of_newest_reply)
-    placed.follow(tables.stream("geocode_cache", files_per_batch), place)
+    addresses = UpsertTable(warehouse, "address_tracts", schema, of_newest_reply)
+    addresses.follow(tables.stream("geocode_cache", files_per_batch), place)
     return aggregate(
-        placed.read().where("cd_setor IS NOT NULL"),
+        addresses.read().where("cd_setor IS NOT NULL"),
         ["cd_setor"],
         addresses="count(*)",
         last_row_no="max(row_no)",
