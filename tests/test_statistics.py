@@ -100,3 +100,14 @@ def test_clustering_finds_separate_clouds_and_copes_with_few_rows(spark):
     assert [found[x]["distance"] for (x,) in rows] == [1, 0, 1] * 3
     assert models.cluster(table.limit(1), ["x"], 3).first().distance == 0
     assert models.cluster(table.limit(0), ["x"], 3).count() == 0
+
+
+def test_clustering_with_fewer_distinct_rows_than_groups(spark):
+    table = frame(spark, "x double", [(x,) for x in (-9.0, 0.1, 0.1, 9.0)])
+    assert {row.distance for row in models.cluster(table, ["x", "0D"], 5).collect()} == {0}
+
+
+def test_far_outliers_leave_no_cluster_unused(spark):
+    values = [*map(float, range(100)), 1e4, 1e8, 1e12]
+    clustered = models.cluster(frame(spark, "x double", [(x,) for x in values]), ["x"], 5)
+    assert {row.cluster for row in clustered.collect()} == set(range(5))

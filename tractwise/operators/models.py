@@ -72,7 +72,16 @@ def cluster(frame: DataFrame, features: Sequence[Sql], groups: int, seed: int =
     points = project(frame, "*", _point=array(features))
     points = points.withColumn("_vector", array_to_vector("_point"))
     k_means = KMeans(
-        featuresCol="_vector", predictionCol="cluster", k=groups, seed=seed, maxIter=100, tol=0.01
+        featuresCol="_vector",
+        predictionCol="cluster",
+        k=groups,
+        seed=seed,
+        maxIter=100,
+        tol=0.01,
+        # A seeding step may find just one far outlier, so there is one step for every centre.
+        initSteps=groups,
+        # The block solver fails on a table with fewer distinct rows than groups.
+        solver="row",
     )
     assigned = k_means.fit(points).transform(points)
     axes = range(len(features))
