@@ -227,6 +227,7 @@ def test_awkward_workbooks(spark, inputs, warehouse):
     ]
     assert problems(warehouse, "indicator_sheets") == {"b.xlsx": "unreadable"}
     assert keyed(warehouse.read("silver/indicator_sheets/inse"), "record_no")[5]["1_CAT.X"] == "7.5"
+    assert warehouse.read("silver/indicator_sheets/unassigned").first().co_entidade == "16"
     assert cells(datasets=["inse"], sheet_name="Outra") == [("13", 2, "V", "1")]
 
 

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import BOX_COLUMNS, multi_polygon
-from tractwise.functions.sql import any_of, choose, is_in, literal
+from tractwise.functions.sql import any_of, choose, literal
 from tractwise.operators.relational import project, union_all
 from tractwise.operators.spatial import with_box
-from tractwise.plans.ingest.outputs import POSITION, USABLE, report_rejected
+from tractwise.plans.ingest.outputs import POSITION, USABLE, report_rejected, with_remainder
 from tractwise.session import run_together
 from tractwise.sources.landing import FILE_ORDER, current_files
 from tractwise.sources.scans import scan_shapefiles
@@ -19,11 +19,7 @@ from tractwise.territory import LEVELS, MUNICIPALITY, NEIGHBOURHOOD, TRACT
 
 _KEY_ATTRIBUTES = {MUNICIPALITY: "cd_mun", NEIGHBOURHOOD: "cd_bairro", TRACT: "cd_setor"}
 
-# Files that were landed without a known level are kept apart, not lost.
-_LAYERS = {
-    **{level: f"nivel = '{level}'" for level in LEVELS},
-    "unassigned": f"NOT coalesce({is_in('nivel', LEVELS)}, false)",
-}
+_LAYERS = with_remainder({level: f"nivel = '{level}'" for level in LEVELS})
 
 
 def layer_table(layer: str) -> str:

@@ -72,7 +72,7 @@ def ingest_themes(
     records = keyed_records(scanned, region)
     kept = records.where("regional").drop("regional")
     tables = {
-        f"silver/census_themes/{level}/{theme}": f"nivel = '{level}' AND tema = '{theme}'"
+        f"{level}/{theme}": f"nivel = '{level}' AND tema = '{theme}'"
         for level in levels or LEVELS
         for theme in themes or DOWNLOADED_THEMES
     }
@@ -81,7 +81,7 @@ def ingest_themes(
         counts = project(records, records_read="count(*)", records_kept="count_if(regional)")
         warehouse.report.record("census_themes", **counts.first().asDict())
 
-    writes = source_table_writes(warehouse, kept, "cd_area", tables)
+    writes = source_table_writes(warehouse, "silver/census_themes", kept, "cd_area", tables)
     rejects = partial(report_rejected, warehouse, "census_themes", scanned)
     run_together(warehouse.spark, [report_counts, rejects, *writes])
     return kept

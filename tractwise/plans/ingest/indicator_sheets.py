@@ -64,11 +64,8 @@ def ingest_workbooks(
     files = current_files(landed, f"kind = 'indicator_sheet' AND {chosen}")
     scanned = scan_sheets(files, header_row, sheet_name)
     rows = public_school_rows(scanned, region)
-    tables = {
-        f"silver/indicator_sheets/{name}": f"dataset = {literal(name)}"
-        for name in datasets or HEADER_ROWS
-    }
-    writes = source_table_writes(warehouse, rows, "co_entidade", tables)
+    tables = {name: f"dataset = {literal(name)}" for name in datasets or HEADER_ROWS}
+    writes = source_table_writes(warehouse, "silver/indicator_sheets", rows, "co_entidade", tables)
     rejects = partial(report_rejected, warehouse, "indicator_sheets", scanned)
     run_together(warehouse.spark, [rejects, *writes])
     return rows

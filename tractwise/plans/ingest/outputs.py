@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tractwise.functions.sql import Sql, identifier, literal
+from tractwise.functions.sql import Sql, any_of, identifier, literal
 from tractwise.operators.relational import aggregate, project
 from tractwise.sources.warehouse import Warehouse
 
@@ -24,6 +24,11 @@ def report_rejected(warehouse: Warehouse, source: str, scanned: DataFrame) -> No
         )
 
 
+def with_remainder(tables: Mapping[str, Sql]) -> dict[str, Sql]:
+    """Add a table for the records that belong to no other, so that a wrong label loses none."""
+    return {**tables, "unassigned": f"NOT coalesce({any_of(tables.values())}, false)"}
+
+
 def cells_as_struct(names: Iterable[str]) -> Sql:
     """The named entries of the ``cells`` map as text fields.
 
@@ -34,13 +39,14 @@ def cells_as_struct(names: Iterable[str]) -> Sql:
 
 
 def source_table_writes(
-    warehouse: Warehouse, records: DataFrame, key: str, tables: Mapping[str, Sql]
+    warehouse: Warehouse, folder: str, records: DataFrame, key: str, tables: Mapping[str, Sql]
 ) -> list[Callable[[], DataFrame]]:
-    """Actions that write each named table with all the columns of its source files.
+    """Actions that write each table of a folder with all the columns of its source files.
 
     ``tables`` gives the condition for a record to belong to each. A table without records is
     written only to empty what an earlier run left in it.
     """
+    tables = {f"{folder}/{name}": belongs for name, belongs in with_remainder(tables).items()}
     headers = _headers(records, tables, reserved=(*POSITION, key))
 
     def write(name: str) -> DataFrame:
