@@ -2,6 +2,7 @@
 
 import tempfile
 from typing import Any
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -59,10 +60,14 @@ def staged(frame: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``; only a local run may lack one."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.split("[")[0] != "local":
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlparse(configured).path.rstrip("/") + "/" not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tractwise-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tractwise-"))
     return context.getCheckpointDir()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tractwise.functions.geo import EARTH_RADIUS_M, great_circle_m
 from tractwise.functions.sql import Sql, array, packed
-from tractwise.operators.lineage import checkpoint, measured_checkpoint
+from tractwise.operators.lineage import checkpoint, checkpoint_all, measured_checkpoint
 from tractwise.operators.relational import aggregate, lookup, project, union_all
 
 # Cells are 8 m wide at level 0 and four times wider at each next; the top one holds the globe.
@@ -47,8 +47,8 @@ def nearest_site(
     ``sites_per_cell`` trades passes against comparisons and does not change the result.
     """
     spots = aggregate(sites, ["longitude", "latitude"], **{site_key: f"min({site_key})"})
-    spots = checkpoint(_in_space(spots))
-    points = checkpoint(_in_space(points.selectExpr(point_key, "longitude", "latitude")))
+    points = points.selectExpr(point_key, "longitude", "latitude")
+    spots, points = checkpoint_all(_in_space(spots), _in_space(points))
     searched, levels = _cells_to_search(points, point_key, spots, 10.0**-decimals, sites_per_cell)
     members = project(
         _in_cells(spots, levels), *_CELL, site_key, _site=packed(["longitude", "latitude", *_AXES])
@@ -94,9 +94,9 @@ def _cells_to_search(
             reach=f"min({_AT_MOST}) OVER (PARTITION BY {key}) + {tie_m}",
         )
         candidates, found = measured_checkpoint(
-            bounded.where(
-                "at_least <= reach"
-            ), crowded="count_if(crowded)", levels="collect_set(level)"
+            bounded.where("at_least <= reach"),
+            crowded="count_if(crowded)",
+            levels="collect_set(level)",
         )
         settled.append(candidates.where("NOT crowded"))
         levels.update(found["levels"])

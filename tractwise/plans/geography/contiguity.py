@@ -32,9 +32,10 @@ def deprived_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     tracts = checkpoint(project(drawn, POPULATION, "geometria", cd_setor="cd_area"))
     members = connected_zones(tracts, "cd_setor")
     zones = aggregate(
-        members, [
-            "zone_id"
-        ], zone_tracts="count(*)", zone_population=f"coalesce(sum({POPULATION}), 0)"
+        members,
+        ["zone_id"],
+        zone_tracts="count(*)",
+        zone_population=f"coalesce(sum({POPULATION}), 0)",
     )
     return lookup(members, zones, ["zone_id"]).selectExpr("cd_setor", *zones.columns)
 
