@@ -8,6 +8,7 @@ from tractwise.functions.arithmetic import snap_to_zero
 from tractwise.functions.geo import point
 from tractwise.functions.parsing import finite, reported, whole
 from tractwise.functions.sql import Sql, count_filled, record
+from tractwise.operators.lineage import broadcast_if_small
 from tractwise.operators.relational import aggregate, last_per_key, lookup, project
 from tractwise.plans.schools.eligibility import eligible_schools
 from tractwise.plans.schools.indicators import MANAGEMENT_LEVEL
@@ -48,7 +49,8 @@ def with_directories(yearly: DataFrame, directories: DataFrame) -> DataFrame:
         longitude=finite("longitude"),
         latitude=finite("latitude"),
     )
-    named = lookup(yearly, municipalities.distinct(), ["id_municipio"])
+    # Spark would size the few municipalities by the whole directory and shuffle the yearly rows.
+    named = lookup(yearly, broadcast_if_small(municipalities.distinct()), ["id_municipio"])
     return lookup(named, schools.distinct(), ["id_escola"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.sql import Sql, all_filled, is_in
 from tractwise.operators.lineage import checkpoint, measured_checkpoint
-from tractwise.operators.relational import aggregate, last_per_key, lookup, project
+from tractwise.operators.relational import aggregate, last_per_key, lookup, never_broadcast, project
 from tractwise.plans.yearly.records import MUNICIPALITY_YEAR, SCHOOL_YEAR, measure
 from tractwise.session import run_together
 from tractwise.sources.tables import Tables
@@ -31,7 +31,7 @@ def marked_late(yearly: DataFrame) -> DataFrame:
     earliest_from_then_on = "min(row_no) OVER (PARTITION BY id_escola ORDER BY ano DESC)"
     timely = project(firsts, "row_no", on_time=f"row_no = {earliest_from_then_on}")
     return project(
-        rows.join(timely, "row_no", "left"),
+        rows.join(never_broadcast(timely), "row_no", "left"),
         *("row_no", *SCHOOL_YEAR, "id_municipio"),
         tdi=measure(_DISTORTION),
         late="on_time IS NOT TRUE",
@@ -91,7 +91,7 @@ class YearlySummary:
     def _extend_history(self, delivery: DataFrame, in_its_years: Sql) -> DataFrame:
         """Append the rows that are not there yet, and return the history of those years."""
         known = self._read(HISTORY).where(in_its_years).selectExpr("row_no")
-        unseen = delivery.join(known, "row_no", "left_anti")
+        unseen = delivery.join(never_broadcast(known), "row_no", "left_anti")
         _by_year(unseen).write.parquet(self._warehouse.path(HISTORY), "append", ["ano"])
         return self._read(HISTORY).where(in_its_years)
 

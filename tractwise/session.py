@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Broadcast by the size that a table turns out to have, never by an estimate.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.checkpoint.compress": "true",
     # A run is many queries over the same wide rows: compile each projection once, not per query.
     "spark.sql.codegen.cache.maxEntries": "2000",
