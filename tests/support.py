@@ -17,6 +17,7 @@ from tractwise.sources.schemas import SCHEMAS
 # Settings under which a small table is planned and split like a very large one.
 MANY_SMALL_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
