@@ -2,6 +2,7 @@
 
 import struct
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -10,7 +11,8 @@ MARK = "▁"
 # Field numbers and enum values of the model's protocol-buffer messages.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_MODEL_TYPE, _DUMMY_PREFIX = 3, 3
+_MODEL_TYPE = 3
+_DUMMY_PREFIX, _TRIMS_SPACES = 3, 4
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _UNIGRAM, _BPE = 1, 2
 _VARINT, _DELIMITED, _FIXED_BYTES = 0, 2, {1: 8, 5: 4}
@@ -29,6 +31,7 @@ class PieceModel:
     unknown_id: int
     merges_pairs: bool
     dummy_prefix: bool
+    trims_spaces: bool
 
     @classmethod
     def load(cls, path: str | Path) -> "PieceModel":
@@ -57,10 +60,20 @@ class PieceModel:
                 surfaces.append(b"")
             else:
                 raise ValueError(f"The piece {text!r} keeps {path} from working word by word.")
-        dummy_prefix = bool(_last(_fields(b"".join(model[_NORMALIZER])), _DUMMY_PREFIX, True))
-        return cls(
-            definition, pieces, surfaces, byte_ids, unknown_id, model_type == _BPE, dummy_prefix
-        )
+        normaliser = _fields(b"".join(model[_NORMALIZER]))
+        flags = [bool(_last(normaliser, number, True)) for number in (_DUMMY_PREFIX, _TRIMS_SPACES)]
+        return cls(definition, pieces, surfaces, byte_ids, unknown_id, model_type == _BPE, *flags)
+
+    def added_spaces(self, ids: Iterable[int]) -> int:
+        """How many of the spaces that the surfaces of some ids start with are no part of the text."""
+        spaces = 0
+        for piece_id in ids if self.dummy_prefix or self.trims_spaces else ():
+            surface = self.surfaces[piece_id]
+            marked = surface[:1] == b" " and piece_id not in (self.unknown_id, self.byte_ids.get(32))
+            spaces += marked
+            if surface and not (marked and surface == b" " and self.trims_spaces):
+                break
+        return spaces
 
 
 def _last(fields: dict[int, list], number: int, default):

@@ -11,6 +11,7 @@ like its unknown piece. An empty table gives an empty result.
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +82,5 @@ def _texts(lists: pa.ListArray, surfaces: pa.Array, model: PieceModel) -> list[s
     ids = lists.flatten().fill_null(model.unknown_id).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(surfaces)), ids, model.unknown_id)
     pieces = list_array(surfaces.take(ids), lists.value_lengths().to_numpy())
-    added = b" " if model.dummy_prefix else b""
-    return [
-        joined.removeprefix(added).decode(errors="replace")
-        for joined in pc.binary_join(pieces, b"").to_pylist()
-    ]
+    rows = zip(pc.binary_join(pieces, b"").to_pylist(), pairwise(pieces.offsets.to_pylist()))
+    return [text[model.added_spaces(ids[a:b]) :].decode(errors="replace") for text, (a, b) in rows]
