@@ -50,7 +50,7 @@ class Label(Enum):
 class BlockRules:
     """Thresholds of the first pass: lengths in characters, densities as shares."""
 
-    max_link_density: float = 0.5
+    link_density: float = 0.5
     short_length: int = 70
     long_length: int = 200
     low_stop_density: float = 0.12
@@ -59,7 +59,7 @@ class BlockRules:
 
     def classify(self, block: Block) -> Label:
         """What a block is by itself."""
-        linked = block.link_chars > self.max_link_density * len(block.text)
+        linked = block.link_chars >= self.link_density * len(block.text)
         if linked and not (block.heading == 1 and block.marking):
             return Label.BOILERPLATE
         if len(block.text) < self.short_length:
