@@ -9,7 +9,6 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.texts import ODD_ROWS, documents, prose, unordered
 from tests.support import frame
-from tractwise.llm.batches import WordCache
 from tractwise.llm.files import tokenizer_file
 from tractwise.llm.jobs import PIECE_MODEL
 from tractwise.llm.piece_lattice import PieceLattice
@@ -75,19 +74,3 @@ def test_odd_ids_and_empty_tables(spark):
     decoded = decode_documents(frame(spark, "doc_id int, piece_ids array<int>", rows), model)
     assert unordered(decoded) == [(1, ""), (2, "a"), (3, " ⁇ " * 3), (4, "�")]
     assert decode_documents(encode_documents(documents(spark, []), model), model).isEmpty()
-
-
-def test_a_full_cache_forgets_words_but_no_result():
-    asked = []
-
-    def spell(words: list[str]) -> dict[str, bytes]:
-        asked.extend(words)
-        return {word: word.encode() for word in words}
-
-    cache = WordCache(spell, capacity=4)
-    assert [cache.encode([list(text)]) for text in ("aba", "cdefab", "ac")] == [
-        [b"aba"],
-        [b"cdefab"],
-        [b"ac"],
-    ]
-    assert sorted(asked) == list("abccdef")

@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+_CHUNK_BYTES = 1 << 19
+
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Just ``doc_id``, as a long, and ``text``, with null as empty."""
@@ -43,6 +45,41 @@ def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarra
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def in_chunks(block: pa.Table) -> list[pa.RecordBatch]:
+    """A block in pieces small enough for the processor's cache."""
+    pieces = in_blocks(block.to_batches(), _CHUNK_BYTES)
+    return [batch for piece in pieces for batch in piece.to_batches()]
+
+
+def encode_by_words(
+    chunks: Iterable[pa.Array], safe_cuts: np.ndarray, encode: Callable[[pa.Array], pa.ListArray]
+) -> Iterator[pa.ListArray]:
+    """The ids of each array of texts, for which ``encode`` is given each distinct word once.
+
+    ``safe_cuts`` tells for every two bytes whether a word ends between them.
+    """
+    words, text_bounds = zip(*(_cut(texts, safe_cuts) for texts in chunks))
+    sizes = list(map(len, words))
+    words = pa.concat_arrays(words).dictionary_encode()
+    encoded = encode(words.dictionary)
+    for numbers, bounds in zip(np.split(words.indices.to_numpy(), np.cumsum(sizes)), text_bounds):
+        gathered = encoded.take(numbers)
+        yield pa.ListArray.from_arrays(gathered.offsets.take(bounds), gathered.flatten())
+
+
+def _cut(texts: pa.Array, safe_cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of some texts, and the number of the first word of each."""
+    data = b"".join(texts.cast(pa.binary()).to_numpy(zero_copy_only=False))
+    text_starts = offsets_of(pc.binary_length(texts).to_numpy())
+    codes = np.frombuffer(data, np.uint8)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = safe_cuts.take(codes[:-1].astype(np.uint16) << 8 | codes[1:])
+    cuts[text_starts] = True
+    starts = np.flatnonzero(cuts).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return words, np.searchsorted(starts, text_starts)
+
+
 class WordCache:
     """Encode each distinct word once, and put texts together from the encodings of their words.
 

@@ -35,10 +35,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str | Path) -> "PieceModel":
-        """Read a unigram or BPE model.
-
-        One with user-defined or unused pieces, or with pieces that span words, is refused.
-        """
+        """Read a unigram or BPE model. One with user-defined or unused pieces is refused."""
         definition = Path(path).read_bytes()
         model = _fields(definition)
         model_type = _last(_fields(b"".join(model[_TRAINER])), _MODEL_TYPE, _UNIGRAM)
@@ -47,7 +44,7 @@ class PieceModel:
         pieces, surfaces, byte_ids, unknown_id = {}, [], {}, 0
         for piece_id, entry in enumerate(map(_fields, model[_PIECES])):
             text, kind = entry[_TEXT][0].decode(), _last(entry, _KIND, _NORMAL)
-            if kind == _NORMAL and MARK not in text.lstrip(MARK):
+            if kind == _NORMAL:
                 pieces[text] = piece_id, struct.unpack("<f", _last(entry, _SCORE, bytes(4)))[0]
                 surfaces.append(text.replace(MARK, " ").encode())
             elif kind == _BYTE:
@@ -59,7 +56,7 @@ class PieceModel:
             elif kind == _CONTROL:
                 surfaces.append(b"")
             else:
-                raise ValueError(f"The piece {text!r} keeps {path} from working word by word.")
+                raise ValueError(f"The piece {text!r} of {path} is user-defined or unused.")
         normaliser = _fields(b"".join(model[_NORMALIZER]))
         flags = [bool(_last(normaliser, number, True)) for number in (_DUMMY_PREFIX, _TRIMS_SPACES)]
         return cls(definition, pieces, surfaces, byte_ids, unknown_id, model_type == _BPE, *flags)

@@ -1,14 +1,13 @@
 """Encode documents to SentencePiece ids and decode them again, without any shuffle.
 
-Each task marks the spaces of its texts, cuts them into words, and segments each distinct word once
-in a ``PieceLattice``. The model's own library only normalises the text.
+Each task marks the spaces of a block of texts, cuts them into words, and segments each distinct
+word once in a ``PieceLattice``. The model's own library only normalises the text.
 
 Every row gives one row, whatever its id, and other columns are never read. Null and empty texts
 have no ids; null and empty lists decode to the empty text, and an id that the model lacks decodes
 like its unknown piece. An empty table gives an empty result.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -19,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from tractwise.llm.batches import WordCache, ids_and_texts, in_blocks, list_array
+from tractwise.llm.batches import encode_by_words, ids_and_texts, in_blocks, in_chunks, list_array
 from tractwise.llm.piece_lattice import PieceLattice
 from tractwise.llm.piece_model import MARK, PieceModel
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 32 << 20
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _DECODED_ROWS = 512
 
 
@@ -47,26 +47,40 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 def _encode(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     normalise = SentencePieceProcessor(model_proto=model.definition).normalize
-    cache, surfaces = WordCache(PieceLattice(model).segment), pa.array(model.surfaces)
-    # A line feed that is in no piece ends a word as surely as a mark does.
-    stops = "" if any("\n" in piece for piece in model.pieces) else "\n"
-    words_of = re.compile(f"{MARK}*+[^{MARK}{stops}]+|{MARK}+|\n").findall
-    for block in in_blocks(batches, _BLOCK_BYTES):
-        texts = block["text"].to_pylist()
-        packed = cache.encode([words_of(normalise(text)) for text in texts])
-        if not model.byte_ids:
-            packed = [_unknowns_joined(ids, model.unknown_id) for ids in packed]
-        ids = list_array(np.frombuffer(b"".join(packed), "<i4"), [len(row) // 4 for row in packed])
-        same = [a == b for a, b in zip(_texts(ids, surfaces, model), texts)]
-        yield pa.record_batch(
-            {"doc_id": block["doc_id"].combine_chunks(), "piece_ids": ids, "round_trips": same}
-        )
-
-
-def _unknowns_joined(packed: bytes, unknown_id: int) -> bytes:
+    lattice, surfaces, safe_cuts = PieceLattice(model), pa.array(model.surfaces), _safe_cuts(model)
+
+    def spaced(texts: pa.Array) -> pa.Array:
+        """Normalised texts, in which a space of one byte stands for each mark."""
+        return pa.array([normalise(text).replace(MARK, " ") for text in texts.to_pylist()])
+
+    def segment(distinct: pa.Array) -> pa.ListArray:
+        marked = pc.replace_substring(distinct, " ", MARK).to_pylist()
+        packed = list(map(lattice.segment(marked).get, marked))
+        return list_array(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
+
+    for chunks in map(in_chunks, in_blocks(batches, _BLOCK_BYTES)):
+        encoded = encode_by_words((spaced(chunk["text"]) for chunk in chunks), safe_cuts, segment)
+        for chunk, ids in zip(chunks, encoded):
+            ids = ids if model.byte_ids else _unknowns_joined(ids, model.unknown_id)
+            same = [a == b for a, b in zip(_texts(ids, surfaces, model), chunk["text"].to_pylist())]
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "piece_ids": ids, "round_trips": same})
+
+
+def _safe_cuts(model: PieceModel) -> np.ndarray:
+    """A word ends between two characters that stand side by side in no piece."""
+    safe = np.ones((256, 256), bool)
+    safe[:, _CONTINUATION_BYTES] = False
+    spellings = (model.surfaces[piece_id] for piece_id, _ in model.pieces.values())
+    for neighbours in {pair for spelling in spellings for pair in pairwise(spelling)}:
+        safe[neighbours] = False
+    return safe
+
+
+def _unknowns_joined(lists: pa.ListArray, unknown_id: int) -> pa.ListArray:
     """A run of unknown characters is one unknown piece."""
-    ids = np.frombuffer(packed, "<i4")
-    return ids[(ids != unknown_id) | (np.diff(ids, prepend=-1) != 0)].tobytes()
+    ids, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    kept = (ids != unknown_id) | (np.diff(ids, prepend=-1) != 0) | (np.diff(rows, prepend=-1) != 0)
+    return list_array(ids[kept], np.bincount(rows[kept], minlength=len(lists)))
 
 
 def _decode(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
