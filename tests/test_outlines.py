@@ -1,5 +1,6 @@
 """Audit, repair, area and simplification of outlines, against exact arithmetic."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -66,6 +67,46 @@ def test_area_is_that_of_the_enclosed_ground(outlines):
     assert area_batch(column(outlines)).to_pylist() == pytest.approx(expected, rel=1e-6, abs=1e-15)
 
 
+def test_a_triangle_whose_slanted_side_is_retraced():
+    ring = [[-35.0923, -7.1846], [-35.0945, -7.189], [-35.0998, -7.1996], [-35.0972, -7.1944]]
+    ring += [[-35.095, -7.19], [-35.0982, -7.1964], [-35.0996, -7.1992], [-35.0908, -7.1816]]
+    coordinates, statuses = repair_batch(column([[[[*ring, [-35.08, -7.2], ring[0]]]]]))
+    assert statuses.to_pylist() == ["repaired"]
+    assert not any(geometry.faults(coordinates[0].as_py()).values())
+    assert area_batch(coordinates).to_pylist() == [pytest.approx(3.0e-5)]
+
+
+@settings(max_examples=40, deadline=None, derandomize=True, database=None)
+@given(
+    st.integers(5, 200),
+    st.sampled_from([(-35.1, -7.2), (-32.01, -0.01), (0.0, 0.0), (179.0, 63.99)]),
+    st.tuples(st.integers(1, 7), st.integers(-7, 7)),
+    st.randoms(use_true_random=False),
+)
+def test_retraced_borders_cancel_without_growing(vertices, origin, step, rng):
+    def at(along: int, aside: int = 0) -> list[float]:
+        east, north = along * step[0], along * step[1] + aside
+        return [round(origin[0] + east / 1e4, 4), round(origin[1] + north / 1e4, 4)]
+
+    ring = [at(n) for n in (40, *rng.sample(range(300), vertices - 4), 250)] + [at(99, 500), at(40)]
+    coordinates, _ = repair_batch(column([[[ring]]]))
+    after, triangle = coordinates[0].as_py(), [[ring[-3:]]]
+    assert not any(audit_batch(coordinates)[0].as_py().values())
+    assert sum(map(len, geometry.rings_of(after))) <= 2 * vertices
+    expected = float(geometry.enclosed_area(triangle))
+    assert area_batch(coordinates)[0].as_py() == pytest.approx(expected)
+    assert area_batch(column([after + triangle]))[0].as_py() < 1e-12
+
+
+@thorough
+@given(st.lists(st.lists(st.integers(-6, 6), min_size=2, max_size=2), min_size=4, max_size=14))
+def test_a_tangle_of_a_few_last_digits_is_repaired_too(offsets):
+    tangle = [[-35 + x * math.ulp(35) * 9, -8 + y * math.ulp(7) * 9] for x, y in offsets]
+    (after,) = repair_batch(column([[[[*tangle, [-34, -8], [-35, -7]]]]]))[0].to_pylist()
+    assert not any(geometry.faults(after).values())
+    assert float(geometry.enclosed_area(after)) == pytest.approx(0.5)
+
+
 def douglas_peucker_size(ring: list, tolerance: float) -> int:
     distances = [geometry.distance_to_edge(vertex, ring[0], ring[-1]) for vertex in ring]
     if max(distances) <= tolerance:

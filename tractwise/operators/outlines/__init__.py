@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.geo import COORDINATES_TYPE, multi_polygon
 from tractwise.operators.outlines.audit import audit_batch
-from tractwise.operators.outlines.repair import area_batch, repair_batch
+from tractwise.operators.outlines.repair import area_batch, oriented_batch, repair_batch
 from tractwise.operators.outlines.simplify import simplify_batch
 from tractwise.operators.relational import project
 
@@ -77,6 +77,17 @@ def with_area(shapes: DataFrame) -> DataFrame:
     return shapes.withColumn("area_deg2", _per_outline(area_batch, "double"))
 
 
+def oriented(shapes: DataFrame) -> DataFrame:
+    """Draw each outline with its ground on one side: the left if ``signed_deg2`` is positive."""
+    result_type = f"struct<coordinates: {COORDINATES_TYPE}, signed_deg2: double>"
+    return project(
+        shapes.withColumn("_turned", _per_outline(oriented_batch, result_type)),
+        "* EXCEPT (geometria, _turned)",
+        geometria=multi_polygon("_turned.coordinates"),
+        signed_deg2="_turned.signed_deg2",
+    )
+
+
 def _per_outline(function: Callable, result_type: str, *arguments: Column) -> Column:
     def in_slices(*columns: pa.Array) -> pa.Array:
         starts = range(0, len(columns[0]), _OUTLINES_PER_SLICE)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -75,16 +74,19 @@ def cross(u: np.ndarray, v: np.ndarray) -> np.ndarray:
 def turn(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Per row of points, 1 if ``c`` is left of the line from ``a`` to ``b``, -1 if right, else 0.
 
-    The answer is exact: the rare cases that rounding could decide are redone in fractions.
+    The answer is exact: the rare cases that rounding could decide are redone in long integers.
     """
     a, b, c = np.broadcast_arrays(*np.atleast_2d(a, b, c))
     u, v = b - a, c - a
     left, right = u[:, 0] * v[:, 1], u[:, 1] * v[:, 0]
     side = np.sign(left - right)
     close = np.flatnonzero(abs(left - right) < 1e-15 * abs(left + right))
-    for row in close[(b[close] != c[close]).any(axis=1)]:
-        (ax, ay), (bx, by), (cx, cy) = (map(Fraction, points[row]) for points in (a, b, c))
-        side[row] = np.sign((bx - ax) * (cy - ay) - (by - ay) * (cx - ax))
+    close = close[(b[close] != c[close]).any(axis=1)]
+    if len(close):
+        fractions, exponents = np.frexp(np.stack([a[close], b[close], c[close]]))
+        mantissas = np.ldexp(fractions, 53).astype(np.int64).astype(object)
+        a, b, c = mantissas << (exponents - exponents.min()).astype(object)
+        side[close] = np.sign(cross(b - a, c - a))
     return side
 
 
@@ -114,14 +116,14 @@ def meetings(
         return turn(start, end, a[other]) * turn(start, end, b[other])
 
     found = []
-    for i, j in _nearby_edges(a, b, group):
+    for i, j in nearby_edges(a, b, group):
         apart = np.maximum(sides(i, j), sides(j, i))
         found.append((i[apart <= 0], j[apart <= 0], apart[apart <= 0] < 0))
     first, second, proper = map(np.concatenate, zip(*found))
     return first, second, proper
 
 
-def _nearby_edges(a: np.ndarray, b: np.ndarray, group: np.ndarray) -> Iterator[np.ndarray]:
+def nearby_edges(a: np.ndarray, b: np.ndarray, group: np.ndarray) -> Iterator[np.ndarray]:
     """Chunks of the pairs of edges of one group whose bounding boxes touch.
 
     A sweep compares only edges that overlap along one direction, which is slanted so that borders
@@ -131,7 +133,7 @@ def _nearby_edges(a: np.ndarray, b: np.ndarray, group: np.ndarray) -> Iterator[n
     order = np.lexsort((along.min(axis=0), group))
     # The group numbers end in a mark that stops the sweep.
     enter, group = np.append(along.min(axis=0)[order], 0), np.append(group[order], -1)
-    leave = along.max(axis=0)[order] + 1e-12
+    leave = along.max(axis=0)[order] + 1e-14 * abs(np.stack([a, b])).max(initial=0)
     (west, south), (east, north) = np.minimum(a, b)[order].T, np.maximum(a, b)[order].T
     chunk, size = [np.empty((2, 0), int)], 0
     i, gap = np.arange(len(order)), 0

@@ -1,14 +1,13 @@
 """Redraw tangled outlines around the ground that the odd-crossings rule gives them."""
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tractwise.operators.outlines.audit import is_faulty
 from tractwise.operators.outlines.batch import (
@@ -21,51 +20,63 @@ from tractwise.operators.outlines.batch import (
     to_coordinates,
     turn,
 )
+from tractwise.operators.outlines.noding import Edge, Point, noded
 
-Point = tuple[float, float]
-Edge = tuple[Point, Point]
-
-# A crossing point is rounded to doubles, which can tip a new edge over a vertex right beside it.
-_MAX_CUTTING_PASSES = 20
-_SAME_POINT_DEGREES = 1e-13
+Polygons = list[list[np.ndarray]]
 
 
 def repair_batch(coordinates: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The outlines with the faulty ones redrawn, and the status of each."""
     outlines = Outlines.of(coordinates)
     status = np.where(coordinates.is_null(), "absent", "valid").astype(object)
-    source, redrawn = np.arange(len(coordinates)), []
-    for index in np.flatnonzero(is_faulty(outlines)):
-        polygons = _redraw(outlines, index)
+    redrawn = {index: _redraw(outlines, index) for index in np.flatnonzero(is_faulty(outlines))}
+    for index, polygons in redrawn.items():
         status[index] = "repaired" if polygons else "failed"
-        if polygons:
-            source[index] = len(coordinates) + len(redrawn)
-            redrawn.append(polygons)
-    old_and_new = pa.concat_arrays([coordinates, to_coordinates(redrawn).cast(coordinates.type)])
-    return old_and_new.take(source), pa.array(status, pa.string())
+    with_ground = {index: polygons for index, polygons in redrawn.items() if polygons}
+    return _replaced(coordinates, with_ground), pa.array(status, pa.string())
 
 
-def area_batch(coordinates: pa.Array) -> pa.Array:
-    """The enclosed area of each outline. Only one that is not a single simple ring is redrawn."""
+def oriented_batch(coordinates: pa.Array) -> pa.StructArray:
+    """Each outline with all its ground on one side, and its area: positive if that is the left.
+
+    Only an outline that is not a single simple ring is redrawn.
+    """
     outlines = Outlines.of(coordinates)
     xy, count = outlines.xy, outlines.count_per_outline
     following = xy[outlines.edge_ends(np.arange(len(xy)))]
     real = (xy != following).any(axis=1)
     a, b, outline = xy[real], following[real], outlines.outline[real]
     origin = a[np.searchsorted(outline, outline)]
-    area = abs(np.bincount(outline, cross(a - origin, b - origin), len(coordinates))) / 2
+    area = np.bincount(outline, cross(a - origin, b - origin), len(coordinates)) / 2
     # In a simple ring each edge meets just its two neighbours: as many meetings as edges.
     touches_itself = count(outline[meetings(a, b, outline)[0]]) != count(outline)
-    for index in np.flatnonzero(touches_itself | (count(outlines.outline_of_ring) > 1)):
-        area[index] = sum(signed_area(ring) for rings in _redraw(outlines, index) for ring in rings)
-    return pa.array(area, mask=coordinates.is_null().to_numpy(zero_copy_only=False))
+    intricate = np.flatnonzero(touches_itself | (count(outlines.outline_of_ring) > 1))
+    redrawn = {index: _redraw(outlines, index) for index in intricate}
+    for index, polygons in redrawn.items():
+        area[index] = sum(signed_area(ring) for rings in polygons for ring in rings)
+    areas = pa.array(area, mask=coordinates.is_null().to_numpy(zero_copy_only=False))
+    return pa.StructArray.from_arrays(
+        [_replaced(coordinates, redrawn), areas], ["coordinates", "signed_deg2"]
+    )
+
+
+def area_batch(coordinates: pa.Array) -> pa.Array:
+    """The enclosed area of each outline."""
+    return pc.abs(oriented_batch(coordinates).field("signed_deg2"))
+
 
+def _replaced(coordinates: pa.Array, redrawn: dict[int, Polygons]) -> pa.Array:
+    source = np.arange(len(coordinates))
+    source[list(redrawn)] = len(coordinates) + np.arange(len(redrawn))
+    new = to_coordinates(list(redrawn.values())).cast(coordinates.type)
+    return pa.concat_arrays([coordinates, new]).take(source)
 
-def _redraw(outlines: Outlines, index: int) -> list[list[np.ndarray]]:
+
+def _redraw(outlines: Outlines, index: int) -> Polygons:
     """One outline as polygons of simple rings: shells counterclockwise, holes clockwise."""
     starts = np.arange(*np.searchsorted(outlines.outline, [index, index + 1]))
     a, b = outlines.xy[starts].tolist(), outlines.xy[outlines.edge_ends(starts)].tolist()
-    edges = _cut_where_they_meet(_uncancelled(zip(map(tuple, a), map(tuple, b))))
+    edges = noded(zip(map(tuple, a), map(tuple, b)))
     if not edges:
         return []
     shells, holes = [], []
@@ -76,63 +87,6 @@ def _redraw(outlines: Outlines, index: int) -> list[list[np.ndarray]]:
     return nest_holes(shells, holes)
 
 
-def _uncancelled(edges: Iterable[Edge]) -> list[Edge]:
-    """The edges that bound something: not empty, and not drawn an even number of times."""
-    drawn = Counter((min(edge), max(edge)) for edge in edges if edge[0] != edge[1])
-    return [edge for edge, times in drawn.items() if times % 2]
-
-
-def _cut_where_they_meet(edges: list[Edge]) -> list[Edge]:
-    """Cut edges until they meet only at their ends. Gives none if rounding never lets them."""
-    for _ in range(_MAX_CUTTING_PASSES):
-        stops = _inner_meetings(edges)
-        if not stops:
-            return edges
-        uncut = [edge for index, edge in enumerate(edges) if index not in stops]
-        pieces = [piece for index in stops for piece in _pieces(edges[index], stops[index])]
-        edges = _uncancelled(uncut + pieces)
-    return []
-
-
-def _inner_meetings(edges: list[Edge]) -> dict[int, set[Point]]:
-    """By position in the list, the points between an edge's ends where another one meets it."""
-    ends = np.array(edges).reshape(-1, 2, 2)
-    first, second, proper = meetings(ends[:, 0], ends[:, 1], np.zeros(len(edges), int))
-    stops = defaultdict(set)
-    for i, j in zip(first[proper], second[proper]):
-        crossing = _crossing(edges[i], edges[j])
-        stops[i].add(crossing)
-        stops[j].add(crossing)
-    touched = np.repeat(np.concatenate([first, second]), 2)
-    points = ends[np.concatenate([second, first])].reshape(-1, 2)
-    a, b = ends[touched, 0], ends[touched, 1]
-    between = (np.sign(points - a) * np.sign(b - points) > 0).any(axis=1) & (
-        turn(a, b, points) == 0
-    )
-    for index, point in zip(touched[between], points[between].tolist()):
-        stops[index].add(tuple(point))
-    return stops
-
-
-def _crossing(edge: Edge, other: Edge) -> Point:
-    """Computed exactly and rounded once, so that all edges through one point agree on it.
-
-    An end that lies within rounding error of the crossing stands in for it.
-    """
-    (x1, y1), (x2, y2), (x3, y3), (x4, y4) = (map(Fraction, point) for point in (*edge, *other))
-    to_other = (x3 - x1) * (y4 - y3) - (y3 - y1) * (x4 - x3)
-    along = to_other / ((x2 - x1) * (y4 - y3) - (y2 - y1) * (x4 - x3))
-    crossing = float(x1 + along * (x2 - x1)), float(y1 + along * (y2 - y1))
-    nearest = min(*edge, *other, key=partial(math.dist, crossing))
-    return nearest if math.dist(crossing, nearest) < _SAME_POINT_DEGREES else crossing
-
-
-def _pieces(edge: Edge, stops: set[Point]) -> Iterator[Edge]:
-    start, end = edge
-    inner = sorted(stops - {start, end}, key=lambda p: (abs(p[0] - start[0]), abs(p[1] - start[1])))
-    return pairwise([start, *inner, end])
-
-
 def _bearing(origin: Point, point: Point) -> Fraction:
     """An exact stand-in for the angle from east, counterclockwise: above 0 and at most 4."""
     east, north = (Fraction(end) - Fraction(start) for start, end in zip(origin, point))
