@@ -111,3 +111,11 @@ def test_far_outliers_leave_no_cluster_unused(spark):
     values = [*map(float, range(100)), 1e4, 1e8, 1e12]
     clustered = models.cluster(frame(spark, "x double", [(x,) for x in values]), ["x"], 5)
     assert {row.cluster for row in clustered.collect()} == set(range(5))
+
+
+def test_a_poor_clustering_is_settled(spark):
+    rows = [([float(x)], int(x > 3)) for x in range(100)]
+    found = models.settled(frame(spark, "_point array<double>, cluster int", rows), 1).collect()
+    means = [np.mean([row._point[0] for row in found if row.cluster == n]) for n in (0, 1)]
+    at_home = [row.distance <= min(abs(row._point[0] - mean) for mean in means) for row in found]
+    assert sum(at_home) >= 95

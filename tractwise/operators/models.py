@@ -7,9 +7,9 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tractwise.functions.sql import Sql, array, literal
+from tractwise.functions.sql import Sql, array, choose, literal
+from tractwise.operators.lineage import checkpoint
 from tractwise.operators.relational import aggregate, project, totals
 
 
@@ -83,10 +83,28 @@ def cluster(frame: DataFrame, features: Sequence[Sql], groups: int, seed: int =
         # The block solver fails on a table with fewer distinct rows than groups.
         solver="row",
     )
-    assigned = k_means.fit(points).transform(points)
-    axes = range(len(features))
-    means = aggregate(assigned, ["cluster"], _mean=array(f"avg(_point[{i}])" for i in axes))
-    squared = " + ".join(f"pow(_point[{i}] - _mean[{i}], 2)" for i in axes)
-    # The broadcast holds one row per cluster.
-    measured = assigned.join(F.broadcast(means), "cluster")
-    return project(measured, *frame.columns, "cluster", distance=f"sqrt({squared})")
+    assigned = settled(k_means.fit(points).transform(points).drop("_vector"), len(features))
+    return assigned.select(*frame.columns, "cluster", "distance")
+
+
+def settled(assigned: DataFrame, dimensions: int, min_share: float = 0.95) -> DataFrame:
+    """Move each ``_point`` to the ``cluster`` of the nearest mean until that share can stay.
+
+    Every move lowers the sum of squares, so this ends. Adds the ``distance`` to the own mean.
+    """
+    axes = range(dimensions)
+    while True:
+        means = aggregate(assigned, ["cluster"], mean=array(f"avg(_point[{i}])" for i in axes))
+        distances = {
+            number: f"sqrt({' + '.join(f'pow(_point[{i}] - {literal(mean[i])}, 2)' for i in axes)})"
+            for number, mean in means.collect()
+        }
+        options = array(f"struct({d} AS distance, {n} AS cluster)" for n, d in distances.items())
+        measured = project(
+            assigned, "*", distance=choose("cluster", distances), _nearest=f"array_min({options})"
+        )
+        (share,) = totals(measured, ["avg(int(distance <= _nearest.distance))"])
+        if share >= min_share:
+            return measured.drop("_nearest")
+        moved = project(measured, "* EXCEPT (cluster)", cluster="_nearest.cluster")
+        assigned = checkpoint(moved.select(assigned.columns))
