@@ -53,11 +53,12 @@ def indicator_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations, with significance, between the ten main census indicators."""
-    areas = _main_indicators(spark, data_dir, [MUNICIPALITY, TRACT])
-    pairs = list(combinations(sorted(MAIN_INDICATORS), 2))
-    return statistics.correlations(areas, ["nivel"], pairs).withColumnsRenamed(
-        {"column_a": "indicator_a", "column_b": "indicator_b"}
-    )
+    levels, pairs = [MUNICIPALITY, TRACT], list(combinations(sorted(MAIN_INDICATORS), 2))
+    found = statistics.correlations(_main_indicators(spark, data_dir, levels), ["nivel"], pairs)
+    key = ["nivel", "indicator_a", "indicator_b"]
+    expected = constant_rows(spark, key, [(level, *pair) for level in levels for pair in pairs])
+    named = found.withColumnsRenamed({"column_a": "indicator_a", "column_b": "indicator_b"})
+    return expected.join(named, key, "left").fillna({"n": 0})
 
 
 def size_band_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
