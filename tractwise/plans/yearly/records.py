@@ -1,7 +1,5 @@
 """Yearly school indicators as nested records, each school's latest, and municipal trends."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.arithmetic import snap_to_zero
@@ -13,7 +11,6 @@ from tractwise.operators.relational import aggregate, last_per_key, lookup, proj
 from tractwise.plans.schools.eligibility import eligible_schools
 from tractwise.plans.schools.indicators import MANAGEMENT_LEVEL
 from tractwise.plans.schools.stages import MEASURES, STAGES
-from tractwise.session import run_together
 from tractwise.sources.schemas import YEARLY_COLUMNS
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -85,13 +82,12 @@ def yearly_indicator_records(
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     regional = tables.read("yearly_indicators").where(f"startswith(id_municipio, '{REGION_DIGIT}')")
-    flat = with_directories(regional, tables.read("directories"))
-    writes = [
-        partial(warehouse.write, "silver/yearly_indicators", flat),
-        partial(warehouse.write, "gold/yearly_indicator_records", nested_records(flat)),
-    ]
+    flat = warehouse.write(
+        "silver/yearly_indicators", with_directories(regional, tables.read("directories"))
+    )
+    warehouse.write("gold/yearly_indicator_records", nested_records(flat))
     return project(
-        run_together(spark, writes)[0],
+        flat,
         *("row_no", "ano", f"{whole('id_municipio')} AS id_municipio", "id_escola"),
         *("nome_municipio", "nome_escola", "longitude", "latitude"),
         ei_alunos_por_turma=measure("atu_ei"),

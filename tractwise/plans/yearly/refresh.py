@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.functions.sql import Sql, all_filled, is_in
+from tractwise.functions.sql import Sql, all_filled, all_of, is_in
 from tractwise.operators.lineage import checkpoint, measured_checkpoint
 from tractwise.operators.relational import aggregate, last_per_key, lookup, never_broadcast, project
 from tractwise.plans.yearly.records import MUNICIPALITY_YEAR, SCHOOL_YEAR, measure
@@ -16,10 +16,12 @@ HISTORY = "silver/school_year_history"
 SUMMARY = "gold/municipal_years"
 
 _DISTORTION = "tdi_ef_anos_iniciais"
+_FIGURES = ("schools", "late_schools", "mean_tdi")
 _SCHEMAS = {
     HISTORY: "row_no bigint, id_escola string, id_municipio string, tdi double,"
     " late boolean, ano int",
-    SUMMARY: "id_municipio string, schools bigint, late_schools bigint, mean_tdi double, ano int",
+    SUMMARY: "id_municipio string, schools bigint, late_schools bigint, mean_tdi double,"
+    " revision bigint, ano int",
 }
 
 
@@ -41,7 +43,8 @@ def marked_late(yearly: DataFrame) -> DataFrame:
 class YearlySummary:
     """The stored summary and the rows behind it, both with one folder per year.
 
-    Deliveries have the columns that ``marked_late`` gives.
+    Deliveries have the columns that ``marked_late`` gives. They only ever add files: a recomputed
+    municipality-year is appended with a higher ``revision``, so a stop can lose nothing.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -50,7 +53,7 @@ class YearlySummary:
     def build(self, delivery: DataFrame) -> None:
         """Start afresh from a first delivery."""
         write = partial(self._warehouse.write, partition_by=["ano"])
-        summary = _summarise(last_per_key(delivery, SCHOOL_YEAR))
+        summary = project(_summarise(last_per_key(delivery, SCHOOL_YEAR)), "*", revision="0L")
         run_together(
             self._warehouse.spark,
             [
@@ -60,7 +63,7 @@ class YearlySummary:
         )
 
     def apply(self, delivery: DataFrame) -> None:
-        """Recompute the municipality-years that a delivery touches, and rewrite only their years.
+        """Recompute the municipality-years that a delivery touches, from their schools alone.
 
         The history keeps superseded rows. That is how a correction finds the municipality it takes
         a school away from, also when the delivery is applied again after a stop.
@@ -72,21 +75,27 @@ class YearlySummary:
         touched = versions.selectExpr(*MUNICIPALITY_YEAR).dropna().distinct()
         touched, found = measured_checkpoint(touched)
 
-        current = last_per_key(history, SCHOOL_YEAR)
+        schools = lookup(history, touched, MUNICIPALITY_YEAR, "left_semi").select(*SCHOOL_YEAR)
+        current = last_per_key(lookup(history, schools, SCHOOL_YEAR, "left_semi"), SCHOOL_YEAR)
         fresh = _summarise(lookup(current, touched, MUNICIPALITY_YEAR, "left_semi"))
-        # A municipality-year that lost its last school stays as an empty row, so that its folder
-        # is rewritten even if nothing else is left in it.
+        # A municipality-year that lost its last school gets an empty row, which hides the old one.
         recomputed = touched.join(fresh, list(MUNICIPALITY_YEAR), "left")
-        stored = self._read(SUMMARY).where(in_its_years)
-        merged = stored.join(touched, list(MUNICIPALITY_YEAR), "left_anti").unionByName(recomputed)
-        writer = _by_year(checkpoint(merged)).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._warehouse.path(SUMMARY), "overwrite", ["ano"])
+        stored = self._current(in_its_years).withColumnsRenamed({n: f"old_{n}" for n in _FIGURES})
+        same = all_of(f"{name} <=> old_{name}" for name in _FIGURES)
+        changed = project(
+            recomputed.join(stored, list(MUNICIPALITY_YEAR), "left").where(f"NOT {same}"),
+            *recomputed.columns,
+            revision="coalesce(revision, 0) + 1",
+        )
+        _by_year(changed).write.parquet(self._warehouse.path(SUMMARY), "append", ["ano"])
         self._warehouse.report.record(SUMMARY, recomputed=found["rows"])
 
     def read(self) -> DataFrame:
         """The summary as it is stored now."""
-        filled = self._read(SUMMARY).where("schools > 0")
-        return filled.selectExpr(*MUNICIPALITY_YEAR, "schools", "late_schools", "mean_tdi")
+        return self._current().where("schools > 0").select(*MUNICIPALITY_YEAR, *_FIGURES)
+
+    def _current(self, years: Sql = "true") -> DataFrame:
+        return last_per_key(self._read(SUMMARY).where(years), MUNICIPALITY_YEAR, "revision")
 
     def _extend_history(self, delivery: DataFrame, in_its_years: Sql) -> DataFrame:
         """Append the rows that are not there yet, and return the history of those years."""
