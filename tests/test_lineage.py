@@ -38,7 +38,7 @@ def test_only_a_local_run_falls_back_to_a_temporary_folder():
 @pytest.mark.parametrize(("rows", "broadcast"), [(10, True), (11, False)])
 def test_a_table_is_broadcast_only_up_to_the_limit(spark, capsys, rows, broadcast):
     with settings(spark, MANY_SMALL_TASKS):
-        spark.range(99).join(broadcast_if_small(spark.range(rows), max_rows=10), "id").explain()
+        spark.range(99).join(broadcast_if_small(spark.range(rows), max_bytes=80), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
 
 

@@ -3,14 +3,19 @@
 import math
 import random
 import re
+from itertools import combinations
 
 import pytest
 
 from tests import geometry
 from tests.geometry import arc_to_edge, areas, blob, box
 from tests.support import MANY_SMALL_TASKS, frame, keyed, records, settings
+from tractwise.operators import spatial
 from tractwise.operators.nearest import nearest_site
+from tractwise.operators.overlaps import shared_ground
 from tractwise.operators.spatial import SPOT, points_in_areas, spots_in_areas, spots_near_areas
+from tractwise.plans.geography.layers import current_outlines
+from tractwise.sources.tables import Tables
 
 AWKWARD = {
     "holed": [[box(0, 0, 4, 4), box(1, 1, 2, 2)]],
@@ -50,7 +55,9 @@ def test_edges_vertices_holes_and_broken_rings(spark, include_edges):
     assert set(found) == {pair for pair, at in positions(lattice, AWKWARD).items() if at in wanted}
 
 
-def test_areas_of_every_size_and_vertex_count(spark):
+@pytest.mark.parametrize("spots_per_key", [2, 10_000])
+def test_areas_of_every_size_and_vertex_count(spark, monkeypatch, spots_per_key):
+    monkeypatch.setattr(spatial, "_SPOTS_PER_KEY", spots_per_key)
     rng = random.Random(2)
     sizes = [(1e-4, 8), (3e-3, 40), (0.05, 1_500), (0.6, 200), (3, 30), (20, 12)]
     outlines = {str(radius): [[blob(rng, -35, -7, radius, n)]] for radius, n in sizes}
@@ -138,3 +145,28 @@ def test_nearest_site_anywhere_on_the_globe(spark, sites_per_cell):
 def test_nearest_site_is_null_without_sites(spark):
     nearest = nearest_site(points(spark, [(0, 0)]), "id", points(spark, [], "site"), "site")
     assert records(nearest) == [{"id": 0, "site": None, "distance_m": None}]
+
+
+def test_finding_the_current_outlines_shuffles_none(spark, sample_data, capsys):
+    current_outlines(Tables(spark, str(sample_data / "sf0.01")).read("boundaries"), None).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_shared_ground_in_exact_arithmetic(spark):
+    rng = random.Random(5)
+    outlines = {
+        **{code: polygons for code, polygons in AWKWARD.items() if code != "world"},
+        "filling the hole": [[box(1, 1, 2, 2)]],
+        "twin": AWKWARD["holed"],
+        "slanted neighbour": [[[[-3, 0], [-2, 1], [0, 3], [-3, 3]]]],
+        **{str(size): [[blob(rng, 3, 3, size, 15)]] for size in (1e-4, 0.003, 0.02, 0.2, 9)},
+    }
+    sizes = {code: geometry.enclosed_area(polygons) for code, polygons in outlines.items()}
+    expected = {}
+    for a, b in combinations(sorted(outlines), 2):
+        # Drawn on top of each other, two outlines enclose what only one of them does.
+        if shared := (sizes[a] + sizes[b] - geometry.enclosed_area(outlines[a] + outlines[b])) / 2:
+            expected[a, b] = pytest.approx([float(shared), float(sizes[a]), float(sizes[b])])
+    layers = areas(spark, {**outlines, "absent": None, "apart": AWKWARD["holed"]})
+    found = shared_ground(layers.selectExpr("*", "code = 'apart' AS layer"), "layer", "code")
+    assert {(row[1], row[2]): list(row[3:]) for row in found.collect()} == expected

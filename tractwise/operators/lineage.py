@@ -1,6 +1,7 @@
 """Cut lineage in the cluster's shared folder, so that a lost executor costs only its own tasks."""
 
 import tempfile
+from functools import partial
 from typing import Any
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -8,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.functions.sql import Sql, named
+from tractwise.functions.sql import Sql, named, packed
 from tractwise.session import run_together
 
 
@@ -42,13 +43,15 @@ def measured_checkpoint(frame: DataFrame, /, **figures: Sql) -> tuple[DataFrame,
     return checkpoint(frame), observation.get
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Count a table of short rows and mark it for broadcast if they are few.
+def broadcast_if_small(frame: DataFrame, max_bytes: int = 16 << 20) -> DataFrame:
+    """Measure a table, as the length of its rows in JSON, and mark it for broadcast if it is small.
 
-    The other side of a join is then not shuffled at all. A larger table joins as usual.
+    The other side of a join is then not shuffled at all. With a larger table both are, whatever
+    Spark would estimate.
     """
-    frame, size = measured_checkpoint(frame)
-    return F.broadcast(frame) if size["rows"] <= max_rows else frame
+    size = f"coalesce(sum(octet_length(to_json({packed(frame.columns)}))), 0)"
+    frame, found = measured_checkpoint(frame, size=size)
+    return frame.hint("broadcast" if found["size"] <= max_bytes else "merge")
 
 
 def staged(frame: DataFrame) -> DataFrame:
@@ -59,6 +62,12 @@ def staged(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def staged_all(*frames: DataFrame) -> list[DataFrame]:
+    """``staged`` for several independent tables at the same time."""
+    _shared_folder(frames[0].sparkSession)
+    return run_together(frames[0].sparkSession, [partial(staged, frame) for frame in frames])
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``; only a local run may lack one."""
     context = spark.sparkContext

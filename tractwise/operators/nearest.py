@@ -7,6 +7,7 @@ that remain, so a village beside a metropolis never meets all of the metropolis'
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tractwise.functions.geo import EARTH_RADIUS_M, great_circle_m
 from tractwise.functions.sql import Sql, array, packed
@@ -16,6 +17,8 @@ from tractwise.operators.relational import aggregate, lookup, project, union_all
 # Cells are 8 m wide at level 0 and four times wider at each next; the top one holds the globe.
 _FINEST_CELL_M = 8
 _TOP_LEVEL = 11
+# From this level up, under 50,000 cells touch the globe, and one of them may hold all points.
+_COARSE_LEVEL = 7
 _CELL_WIDTH = f"shiftleft({_FINEST_CELL_M}L, 2 * level)"
 
 _AXES = ("x", "y", "z")
@@ -80,7 +83,11 @@ def _cells_to_search(
         **{f"cell_{axis}": f"shiftright(cell_{axis}, 2)" for axis in _AXES},
     )
 
-    own_cells = lookup(_in_cells(points, all_levels), pyramid, _CELL, "inner")
+    coarse = F.broadcast(pyramid.where(f"level >= {_COARSE_LEVEL}"))
+    own_cells = union_all([
+        lookup(_in_cells(points, all_levels[:_COARSE_LEVEL]), pyramid, _CELL, "inner"),
+        _in_cells(points, all_levels[_COARSE_LEVEL:]).join(coarse, list(_CELL)),
+    ])
     reaches = aggregate(own_cells, point, reach=f"min({_AT_MOST}) + {tie_m}")
     frontier = lookup(_cells_within_reach(reaches), pyramid, _CELL, "inner")
     settled, levels = [], set()

@@ -4,14 +4,16 @@ Points have valid ``longitude`` and ``latitude`` columns. Areas come from ``with
 unique ``row_no``; their other columns are carried into the result.
 
 The geometry is done once per spot, a distinct pair of coordinates, however many points share it. A
-grid pairs each spot with the areas whose bounding box holds it. Then the pair meets only those
-edges of the area that lie in the spot's own band of latitude, so an outline of many thousand
-vertices is never copied or walked per point.
+grid pairs each spot with the areas whose bounding box holds it. Only those areas are taken apart
+into edges, and a spot meets only the edges in its own band of latitude, so an outline of many
+thousand vertices is never copied or walked per point. Areas are read more than once, mostly
+without their geometry, so they should be ``staged``.
 """
 
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tractwise.functions.geo import (
     BOX_COLUMNS,
@@ -22,16 +24,19 @@ from tractwise.functions.geo import (
     vertices_of,
 )
 from tractwise.functions.sql import Sql, array, literal
+from tractwise.operators.lineage import broadcast_if_small, checkpoint
 from tractwise.operators.relational import aggregate, lookup, never_broadcast, project
 
 SPOT = ("longitude", "latitude")
 PLANE_M_PER_DEGREE = 111_320
 SPHERE_M_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
-# Cell sizes in degrees, from a city block to a large state. Each box is filed in the finest grid
+# Cell sizes in degrees, from a city block to a rural county. Each box is filed in the finest grid
 # in which it is at most _CELLS_ACROSS cells wide, so cells hold few boxes in town or country.
-_GRIDS = (2.0**-9, 2.0**-6, 2.0**-3, 1.0, 8.0)
+_GRIDS = (2.0**-9, 2.0**-6, 2.0**-3, 1.0)
 _CELLS_ACROSS = 4
+_CELL = ["_column", "_row", "_grid"]
+_SPOTS_PER_KEY = 10_000
 
 _EXTENT = ("geometria", "vertices", *BOX_COLUMNS)
 
@@ -72,26 +77,49 @@ def with_box(shapes: DataFrame) -> DataFrame:
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """One row per point and rectangle that holds it, edges included."""
-    width = "greatest(max_lon - min_lon, max_lat - min_lat)"
-    fits = " ".join(
-        f"WHEN {width} <= {literal(size * _CELLS_ACROSS)} THEN {literal(size)}"
-        for size in _GRIDS[:-1]
-    )
-    box_cells = project(
-        project(boxes, "*", _grid=f"CASE {fits} ELSE {literal(_GRIDS[-1])} END"),
+    filed = _with_grid(boxes)
+    degrees = _in_cells(project(filed, *BOX_COLUMNS, _own_grid="_grid", _grid="1D"))
+    # At most one short row for each of the globe's 65,000 square degrees.
+    in_use = F.broadcast(aggregate(degrees, ["_column", "_row"], _grids="collect_set(_own_grid)"))
+    near = project(points, "*", _column="floor(longitude)", _row="floor(latitude)")
+    probes = project(
+        project(near.join(in_use, ["_column", "_row"]), *points.columns, _grid="explode(_grids)"),
         "*",
-        _column="explode(sequence(floor(min_lon / _grid), floor(max_lon / _grid)))",
-        _row="explode(sequence(floor(min_lat / _grid), floor(max_lat / _grid)))",
-    )
-    cells = array(
-        f"struct({size} AS _grid, floor(longitude / {size}) AS _column,"
-        f" floor(latitude / {size}) AS _row)"
-        for size in map(literal, _GRIDS)
+        _column="floor(longitude / _grid)",
+        _row="floor(latitude / _grid)",
     )
-    cell = ["_column", "_row", "_grid"]
     # A box is in one grid and a point in one cell of it, so no pair is found twice.
-    pairs = points.selectExpr("*", f"inline({cells})").join(box_cells, cell)
-    return pairs.where(in_box()).drop(*cell)
+    return probes.join(never_broadcast(_in_cells(filed)), _CELL).where(in_box()).drop(*_CELL)
+
+
+def overlapping_boxes(boxes: DataFrame, layer: str, key: str) -> DataFrame:
+    """The rows ``a`` and ``b``, by rising ``key``, of any two boxes of a layer that share ground.
+
+    They meet in the larger one's grid, in the cell of the south-west corner of their common part.
+    """
+    filed = _with_grid(project(boxes, layer, *BOX_COLUMNS, box="struct(*)"))
+    coarser = f"explode(filter({array(map(literal, _GRIDS))}, grid -> grid >= _grid))"
+    lifted = project(filed, "* EXCEPT (_grid)", _own_grid="_grid", _grid=coarser)
+    small = project(_in_cells(lifted), layer, *_CELL, "_own_grid", small="box")
+    large = project(_in_cells(filed), layer, *_CELL, large="box")
+    west, south = (f"greatest(small.{side}, large.{side})" for side in ("min_lon", "min_lat"))
+    in_order = f"small.{key} < large.{key}"
+    pairs = small.join(never_broadcast(large), [layer, *_CELL]).where(
+        f"(_own_grid < _grid OR {in_order})"
+        f" AND {west} < least(small.max_lon, large.max_lon) AND floor({west} / _grid) = _column"
+        f" AND {south} < least(small.max_lat, large.max_lat) AND floor({south} / _grid) = _row"
+    )
+    return project(
+        pairs, layer, a=f"IF({in_order}, small, large)", b=f"IF({in_order}, large, small)"
+    )
+
+
+def edges_of(shapes: DataFrame, *kept: str) -> DataFrame:
+    """One row per edge, from ``x1, y1`` to ``x2, y2``, with some columns. Open rings are closed."""
+    rings = shapes.selectExpr(*kept, "explode(flatten(geometria.coordinates)) AS ring")
+    following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
+    ends = rings.selectExpr(*kept, f"inline(arrays_zip(ring, {following})) AS (a, b)")
+    return project(ends, *kept, x1="a[0]", y1="a[1]", x2="b[0]", y2="b[1]")
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame, include_edges: bool = False) -> DataFrame:
@@ -125,7 +153,7 @@ def spots_near_areas(
 
     The distance is 0 inside the area, and otherwise that to the nearest point of any edge. That
     point is found in a plane scaled to the spot's latitude. The way to it is measured in the same
-    plane, or along the great circle if ``on_sphere``. The search does not cross longitude 180.
+    plane, or along the great circle if ``on_sphere``. The search reaches across longitude 180.
     """
     pair = [*SPOT, *_area_attributes(areas)]
     edges = _spots_with_edges(points, areas, reach_degrees=metres / SPHERE_M_PER_DEGREE)
@@ -155,53 +183,78 @@ def _area_attributes(areas: DataFrame) -> list[str]:
     return [name for name in areas.columns if name not in ("row_no", *_EXTENT)]
 
 
+def _with_grid(boxes: DataFrame) -> DataFrame:
+    width = "greatest(max_lon - min_lon, max_lat - min_lat)"
+    fits = " ".join(
+        f"WHEN {width} <= {literal(size * _CELLS_ACROSS)} THEN {literal(size)}"
+        for size in _GRIDS[:-1]
+    )
+    return project(boxes, "*", _grid=f"CASE {fits} ELSE {literal(_GRIDS[-1])} END")
+
+
+def _in_cells(boxes: DataFrame) -> DataFrame:
+    return project(
+        boxes,
+        "*",
+        _column="explode(sequence(floor(min_lon / _grid), floor(max_lon / _grid)))",
+        _row="explode(sequence(floor(min_lat / _grid), floor(max_lat / _grid)))",
+    )
+
+
 def _band(latitude: Sql) -> Sql:
     """Which of an area's ``_bands`` slices holds a latitude; the outermost for one beyond it."""
-    return f"int(least(_bands - 1, greatest(0, ({latitude} - _south) / _band_height)))"
+    return f"int(least(_bands - 1, greatest(0, ({latitude} - _south) / _height * _bands)))"
 
 
 def _spots_with_edges(points: DataFrame, areas: DataFrame, reach_degrees: float) -> DataFrame:
-    """Pair each spot with the edges, of the areas within reach, in the bands within reach."""
-    bands = "ceil(sqrt(vertices) / 2)"
-    banded = project(
-        areas.where("geometria IS NOT NULL"),
+    """Pair each spot with the edges, of the areas within reach, in the bands within reach.
+
+    The more spots an area has, the thinner its bands, and the spots of a crowded band are salted.
+    """
+    drawn = project(
+        areas.where("vertices > 0"),
         "*",
         _area="row_no",
         _south="min_lat",
-        _bands=bands,
-        _band_height=f"greatest((max_lat - min_lat) / {bands}, 1e-12)",
+        _height="greatest(max_lat - min_lat, 1e-12)",
     )
-    reach = literal(reach_degrees)
-    poleward = f"least(90, greatest(abs(min_lat), abs(max_lat)) + {reach})"
-    reach_east = f"{reach} / cos(radians({poleward}))"
-    boxes = project(
-        banded,
-        *_area_attributes(areas),
-        "_area",
-        "_south",
-        "_bands",
-        "_band_height",
-        min_lon=f"greatest(-180, min_lon - {reach_east})",
-        min_lat=f"min_lat - {reach}",
-        max_lon=f"least(180, max_lon + {reach_east})",
-        max_lat=f"max_lat + {reach}",
+    boxes = drawn.drop("geometria", "row_no")
+    boxes = _widened(boxes, reach_degrees) if reach_degrees else project(boxes, "*", _turn="0")
+    pairs = checkpoint(points_in_boxes(points.select(*SPOT).distinct(), boxes).drop(*BOX_COLUMNS))
+    bands = "ceil(least(max(vertices) / 4, sqrt(max(vertices) * count(*)) / 2))"
+    cuts = broadcast_if_small(
+        aggregate(
+            pairs, ["_area"], _bands=bands, _salts=f"ceil(count(*) / {bands} / {_SPOTS_PER_KEY})"
+        )
     )
-    lowest, highest = _band(f"latitude - {reach}"), _band(f"latitude + {reach}")
+    reach = literal(reach_degrees)
     probes = project(
-        points_in_boxes(points.selectExpr(*SPOT).distinct(), never_broadcast(boxes)),
+        pairs.join(cuts, "_area"),
         "*",
+        _salt="pmod(xxhash64(longitude, latitude), _salts)",
         _own_band=_band("latitude"),
-        _band=f"explode(sequence({lowest}, {highest}))",
+        _band=f"explode(sequence({_band(f'latitude - {reach}')}, {_band(f'latitude + {reach}')}))",
     )
-    return probes.join(never_broadcast(_edges_by_band(banded)), ["_area", "_band"])
+    edges = project(
+        edges_of(drawn.join(cuts, "_area"), "_area", "_south", "_height", "_bands", "_salts"),
+        *("_area", "x1", "y1", "x2", "y2"),
+        _band=f"explode(sequence({_band('least(y1, y2)')}, {_band('greatest(y1, y2)')}))",
+        _salt="explode(sequence(0, _salts - 1))",
+    )
+    met = probes.join(never_broadcast(edges), ["_area", "_band", "_salt"])
+    return project(met, "* EXCEPT (x1, x2)", x1="x1 + _turn", x2="x2 + _turn")
 
 
-def _edges_by_band(banded: DataFrame) -> DataFrame:
-    """One row per edge and band that it touches. Open rings are closed."""
-    scale = ("_area", "_south", "_bands", "_band_height")
-    rings = banded.selectExpr(*scale, "explode(flatten(geometria.coordinates)) AS ring")
-    following = "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1))"
-    ends = rings.selectExpr(*scale, f"inline(arrays_zip(ring, {following})) AS (a, b)")
-    edges = project(ends, *scale, x1="a[0]", y1="a[1]", x2="b[0]", y2="b[1]")
-    touched = f"explode(sequence({_band('least(y1, y2)')}, {_band('greatest(y1, y2)')}))"
-    return project(edges, "_area", "x1", "y1", "x2", "y2", _band=touched)
+def _widened(boxes: DataFrame, reach_degrees: float) -> DataFrame:
+    """Boxes grown by the reach. What sticks out past longitude 180 is a box one ``_turn`` away."""
+    reach = literal(reach_degrees)
+    poleward = f"least(90, greatest(abs(min_lat), abs(max_lat)) + {reach})"
+    reach_east = f"least(180, {reach} / cos(radians({poleward})))"
+    return project(
+        project(boxes, "*", _turn="explode(array(-360, 0, 360))"),
+        f"* EXCEPT ({', '.join(BOX_COLUMNS)})",
+        min_lon=f"greatest(-180, min_lon + _turn - {reach_east})",
+        min_lat=f"greatest(-90, min_lat - {reach})",
+        max_lon=f"least(180, max_lon + _turn + {reach_east})",
+        max_lat=f"least(90, max_lat + {reach})",
+    ).where("min_lon <= max_lon")

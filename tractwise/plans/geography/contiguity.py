@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.parsing import whole
 from tractwise.operators.adjacency import connected_zones, steps_to_nearest
-from tractwise.operators.lineage import checkpoint, checkpoint_all
+from tractwise.operators.lineage import checkpoint, staged_all
 from tractwise.operators.relational import aggregate, lookup, never_broadcast, project
 from tractwise.operators.spatial import spots_in_areas
 from tractwise.plans.geography.layers import current_outlines
@@ -43,7 +43,7 @@ def deprived_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_access_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the steps from each tract to the nearest one with a public upper-secondary school."""
     tables = Tables(spark, data_dir)
-    schools, tracts = checkpoint_all(
+    schools, tracts = staged_all(
         school_points(geocoded_schools(tables).where(f"{whole('qt_mat_med')} > 0")),
         current_outlines(tables.read("boundaries"), [TRACT]).where("geometria IS NOT NULL"),
     )

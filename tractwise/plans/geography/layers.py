@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import geojson, geojson_type, vertices_of
-from tractwise.functions.sql import Sql, is_in, labelled
+from tractwise.functions.sql import all_filled, is_in, labelled
+from tractwise.operators.lineage import broadcast_if_small
 from tractwise.operators.outlines import audited, repaired, simplified, with_area
+from tractwise.operators.overlaps import shared_ground
 from tractwise.operators.relational import aggregate, last_per_key, project
 from tractwise.operators.spatial import with_extent
 from tractwise.sources.tables import Tables
@@ -37,12 +39,20 @@ def current_attributes(boundaries: DataFrame, levels: Sequence[str], *columns: s
 
 
 def current_outlines(
-    boundaries: DataFrame, levels: Sequence[str] | None, *columns: str, **totals: Sql
+    boundaries: DataFrame, levels: Sequence[str] | None, *columns: str
 ) -> DataFrame:
-    """Each area's latest boundary, of some or all levels, with its geometry and extent."""
-    rows = boundaries if levels is None else boundaries.where(is_in("nivel", levels))
-    rows = rows.selectExpr("row_no", *AREA_KEY, *columns, "geometria")
-    return last_per_key(with_extent(rows), AREA_KEY, **totals)
+    """Each area's latest boundary, of some or all levels, with its geometry and extent.
+
+    The revised areas are found from the keys alone; while they are few, no outline is shuffled.
+    ``versions``, the number of an area's boundaries, may be among the ``columns``.
+    """
+    rows = boundaries.where(all_filled(AREA_KEY))
+    rows = rows if levels is None else rows.where(is_in("nivel", levels))
+    history = aggregate(rows, AREA_KEY, _latest="max(row_no)", _versions="count(*)")
+    revised = broadcast_if_small(history.where("_versions > 1"))
+    latest = rows.join(revised, list(AREA_KEY), "left").where("coalesce(row_no = _latest, true)")
+    counted = project(latest, "*", versions="coalesce(_versions, 1)")
+    return with_extent(counted.selectExpr("row_no", *AREA_KEY, *columns, "geometria"))
 
 
 def fit_for_maps(areas: DataFrame, level: str) -> DataFrame:
@@ -62,7 +72,7 @@ def boundary_layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     boundaries = Tables(spark, data_dir).read("boundaries")
     holes = "aggregate(geometria.coordinates, 0L, (n, rings) -> n + greatest(size(rings) - 1, 0))"
     return aggregate(
-        current_outlines(boundaries, None, "uf", "cd_mun", versions="count(*)"),
+        current_outlines(boundaries, None, "uf", "cd_mun", "versions"),
         ["nivel", "uf"],
         areas="count(*)",
         revised_areas="count_if(versions > 1)",
@@ -84,6 +94,12 @@ def boundary_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def overlapping_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pairs of current areas of one level whose outlines overlap, and by how much."""
+    areas = current_outlines(Tables(spark, data_dir).read("boundaries"), None)
+    return shared_ground(areas, *AREA_KEY)
+
+
 def repair_boundaries(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

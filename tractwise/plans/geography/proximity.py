@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import valid_coordinates_of
-from tractwise.operators.lineage import checkpoint_all
+from tractwise.operators.lineage import staged, staged_all
 from tractwise.operators.nearest import nearest_site
 from tractwise.operators.relational import aggregate, lookup, project
 from tractwise.operators.spatial import SPOT, spots_in_areas, spots_near_areas
@@ -21,7 +21,7 @@ def tracts_within_radius(spark: SparkSession, data_dir: str, metres: float = 5_0
         cd_municipio="cd_area",
         **valid_coordinates_of("centroide"),
     ).where("longitude IS NOT NULL")
-    tracts = current_outlines(tables.read("boundaries"), [TRACT])
+    tracts = staged(current_outlines(tables.read("boundaries"), [TRACT]))
     near = lookup(centres, spots_near_areas(centres, tracts, metres, on_sphere=True), SPOT, "inner")
     return near.selectExpr("cd_municipio", "cd_area AS cd_setor", "distance_m")
 
@@ -32,7 +32,7 @@ def near_boundary_recovery(spark: SparkSession, data_dir: str, metres: float = 5
     Distances count to the millimetre, and a tie goes to the lowest code.
     """
     tables = Tables(spark, data_dir)
-    points, tracts = checkpoint_all(
+    points, tracts = staged_all(
         school_points(geocoded_schools(tables)),
         current_outlines(tables.read("boundaries"), [TRACT]),
     )
@@ -51,7 +51,7 @@ def near_boundary_recovery(spark: SparkSession, data_dir: str, metres: float = 5
 def nearest_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each tract without a public school, find the one nearest to its middle, however far."""
     tables = Tables(spark, data_dir)
-    schools, tracts = checkpoint_all(
+    schools, tracts = staged_all(
         school_points(geocoded_schools(tables)),
         current_outlines(tables.read("boundaries"), [TRACT]).where("geometria IS NOT NULL"),
     )

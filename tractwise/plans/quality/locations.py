@@ -9,7 +9,7 @@ from tractwise.functions.geo import in_box
 from tractwise.functions.parsing import whole
 from tractwise.functions.text import match_key
 from tractwise.operators.geocoding import ADDRESS
-from tractwise.operators.lineage import broadcast_if_small, checkpoint, checkpoint_all
+from tractwise.operators.lineage import broadcast_if_small, checkpoint, staged_all
 from tractwise.operators.relational import aggregate, lookup, project
 from tractwise.operators.spatial import points_in_areas, points_in_boxes
 from tractwise.plans.geography.layers import OVERALL_BOX, current_outlines
@@ -55,7 +55,7 @@ def coordinates_out_of_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_area_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schools whose point lies in another municipality or neighbourhood than they declare."""
     tables = Tables(spark, data_dir)
-    points, areas = checkpoint_all(
+    points, areas = staged_all(
         school_points(geocoded_schools(tables), "co_municipio", "no_bairro"),
         current_outlines(tables.read("boundaries"), [MUNICIPALITY, NEIGHBOURHOOD], "nm_bairro"),
     )
@@ -74,7 +74,7 @@ def geocoding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and overall: schools with coordinates, their origin, and those in an area."""
     tables = Tables(spark, data_dir)
     whereabouts = ("co_entidade", "sg_uf", "origin", "longitude", "latitude", "located")
-    schools, areas = checkpoint_all(
+    schools, areas = staged_all(
         geocoded_schools(tables).selectExpr(*whereabouts),
         current_outlines(tables.read("boundaries"), [NEIGHBOURHOOD, TRACT], "uf"),
     )
@@ -120,7 +120,7 @@ def shared_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_counted_schools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schools that count toward several areas of one level, because their outlines overlap."""
     tables = Tables(spark, data_dir)
-    schools, areas = checkpoint_all(
+    schools, areas = staged_all(
         school_points(geocoded_schools(tables), "sg_uf", "located"),
         current_outlines(tables.read("boundaries"), [NEIGHBOURHOOD, TRACT], "uf"),
     )

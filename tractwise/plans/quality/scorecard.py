@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.functions.arithmetic import percent
 from tractwise.functions.parsing import whole
 from tractwise.functions.sql import Sql, all_filled, array, literal, record
-from tractwise.operators.lineage import checkpoint_all
+from tractwise.operators.lineage import staged_all
 from tractwise.operators.outlines import audited
 from tractwise.operators.relational import project, union_all
 from tractwise.plans.geography.layers import current_outlines
@@ -22,7 +22,7 @@ def data_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight pass rates for completeness, consistency, integrity and geometry, in one table."""
     tables = Tables(spark, data_dir)
     whereabouts = ("co_entidade", "sg_uf", "co_municipio", "longitude", "latitude", "located")
-    schools, areas = checkpoint_all(
+    schools, areas = staged_all(
         geocoded_schools(tables).selectExpr(*whereabouts),
         current_outlines(tables.read("boundaries"), [NEIGHBOURHOOD, TRACT], "uf"),
     )

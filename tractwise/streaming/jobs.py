@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import is_valid_point
 from tractwise.operators.geocoding import ADDRESS
-from tractwise.operators.lineage import checkpoint
+from tractwise.operators.lineage import checkpoint, staged
 from tractwise.operators.relational import aggregate, last_per_key, lookup, project
 from tractwise.operators.spatial import SPOT, spots_in_areas
 from tractwise.plans.geography.layers import current_outlines
 from tractwise.plans.ingest.outputs import POSITION, report_rejected
 from tractwise.plans.ingest.school_census import SCHOOL_CENSUS_FILES, in_region, scan_archives
 from tractwise.plans.yearly.records import PASS_RATE, latest_per_school, measure
-from tractwise.sources.landing import FILE_ORDER, spread
+from tractwise.sources.landing import FILE_ORDER
 from tractwise.sources.schemas import SCHEMAS, SCHOOL_COLUMNS
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -41,7 +41,7 @@ def stream_school_archives(
         return last_per_key(records, ["co_entidade"], FILE_ORDER, versions="sum(versions)")
 
     def read_archives(files: DataFrame, batch_id: int) -> DataFrame:
-        scanned = scan_archives(spread(files))
+        scanned = scan_archives(files)
         report_rejected(warehouse, f"school_census_stream/batch={batch_id}", scanned)
         return project(in_region(scanned), *POSITION, *SCHOOL_COLUMNS, versions="1L")
 
@@ -85,7 +85,7 @@ def stream_geocodes_by_tract(
     A reply that lies in no tract is stored with a null tract, so that it displaces older ones.
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    tracts = checkpoint(current_outlines(tables.read("boundaries"), [TRACT]))
+    tracts = staged(current_outlines(tables.read("boundaries"), [TRACT]))
 
     def place(batch: DataFrame, batch_id: int) -> DataFrame:
         replies = last_per_key(batch, [ADDRESS])
