@@ -1,12 +1,18 @@
 """The geocoder is asked once per address, however a run is stopped."""
 
+import time
 from pathlib import Path
 
 import pytest
 
 from tests.support import keyed
-from tractwise.operators.geocoding import Pace
-from tractwise.plans.schools.locations import SAVED_REPLIES, geocode_resume, geocode_schools
+from tractwise.operators.geocoding import Pace, ReplyStore
+from tractwise.plans.schools.locations import (
+    SAVED_REPLIES,
+    geocode_resume,
+    geocode_schools,
+    reply_store,
+)
 
 
 def school(number: int, street: str) -> dict:
@@ -74,6 +80,39 @@ def test_a_restart_looks_up_only_what_was_not_saved(spark, inputs, warehouse, tm
     assert sorted(-row.latitude for row in cache.collect()) == list(range(10, 50))
 
 
+def test_the_postal_geocoder_resumes_and_leaves_few_files(spark, inputs, warehouse, monkeypatch):
+    inputs.add("school_census", [school(n, "Rua") | {"co_cep": str(n)} for n in range(1, 21)])
+    streets = [{"cep": str(n), "latitude": float(n), "longitude": 0.0} for n in range(1, 20)]
+    inputs.add("postal_codes", streets)
+    pace, fold = Pace(batch_size=2, batches_at_once=4), ReplyStore.fold
+
+    def stop_before_folding(store: ReplyStore) -> None:
+        if store.read() is not None:
+            raise ConnectionError
+
+    monkeypatch.setattr(ReplyStore, "fold", stop_before_folding)
+    with pytest.raises(ConnectionError):
+        geocode_resume(spark, inputs.path, warehouse, pace=pace)
+    assert len(reply_store(warehouse).read().inputFiles()) == 4
+
+    monkeypatch.setattr(ReplyStore, "fold", fold)
+    cache = geocode_resume(spark, inputs.path, warehouse, pace=pace).collect()
+    assert warehouse.report.figures["geocoder"] == {"lookups": 12}
+    assert sorted(row.latitude or 20 for row in cache) == list(range(1, 21))
+    assert len(reply_store(warehouse).read().inputFiles()) == 3
+
+
+def test_all_tasks_together_keep_to_the_rate(spark, inputs, warehouse):
+    def tell_the_time(line: str) -> tuple[float, float]:
+        return time.time(), 0.0
+
+    inputs.add("school_census", [school(n, str(n)) for n in range(24)])
+    pace = Pace(batch_size=6, calls_per_second=12)
+    cache = geocode_resume(spark, inputs.path, warehouse, tell_the_time, pace)
+    calls = sorted(row.latitude for row in cache.collect())
+    assert len(calls) == 24 and calls[-1] - calls[0] >= 20 / 12 - 0.01
+
+
 def test_absent_coordinates_and_cache_count_as_empty(spark, inputs, warehouse):
     inputs.add("school_census", [school(1, "Rua A")])
     assert geocode_schools(spark, inputs.path, warehouse).first().origin == "pending"

@@ -1,20 +1,26 @@
 """Send addresses to a geocoder and save the replies as they come, so none is paid for twice."""
 
 import math
+import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractwise.operators.lineage import measured_checkpoint
+from tractwise.operators.lineage import observed, scratch_path
 from tractwise.operators.ranking import running_total
 from tractwise.operators.relational import project
+from tractwise.sources import folders
 
 ADDRESS = "endereco_completo"
 
+_REPLY = f"row_no bigint, {ADDRESS} string, latitude double, longitude double"
+_WAVE = "wave="
+
 AddressGeocoder = Callable[[str], tuple[float, float] | None]
 """Takes one address and gives ``(latitude, longitude)``, or None. It runs on the executors."""
 
@@ -37,59 +43,129 @@ class Pace:
     batch_size: int = 100
     """The addresses that are looked up, one after the other, before their replies are saved."""
     batches_at_once: int = 10_000
-    """The batches in one Spark job. Lower it to keep within a service's limit on parallel calls."""
+    """The batches of a wave, which may run in parallel and are folded into one file afterwards."""
+    calls_per_second: float | None = None
+    """A limit on the calls of all executors together."""
 
     def __post_init__(self) -> None:
-        if min(self.batch_size, self.batches_at_once) < 1:
-            raise ValueError(f"Both numbers must be positive: {self}")
+        rate = 1 if self.calls_per_second is None else self.calls_per_second
+        if min(self.batch_size, self.batches_at_once, rate) <= 0:
+            raise ValueError(f"All numbers must be positive: {self}")
+
+    @property
+    def lanes(self) -> int:
+        """The batches in one Spark job. Under a limit, each makes about one call a second."""
+        return min(self.batches_at_once, math.ceil(self.calls_per_second or self.batches_at_once))
+
+
+@dataclass(frozen=True)
+class ReplyStore:
+    """Saved replies: one file per batch while a wave runs, and one per wave once it has ended.
+
+    Readers skip the batch files of a folded wave, so their cost does not grow with the batches.
+    """
+
+    spark: SparkSession
+    batches: str
+    folded: str
+
+    def read(self) -> DataFrame | None:
+        """All saved replies, or None before the first."""
+        unfolded = self._unfolded()
+        paths = [
+            f"{self.batches if wave in unfolded else self.folded}/{_WAVE}{wave}"
+            for wave in self._waves()
+        ]
+        return self.spark.read.schema(_REPLY).parquet(*paths) if paths else None
+
+    def new_wave(self) -> str:
+        """The folder for the batch files of another wave."""
+        return f"{self.batches}/{_WAVE}{max(self._waves(), default=0) + 1}"
+
+    def fold(self) -> None:
+        """Copy each wave that has only batch files, also that of a stopped run, into one file."""
+        for wave in self._unfolded():
+            replies = self.spark.read.schema(_REPLY).parquet(f"{self.batches}/{_WAVE}{wave}")
+            replies.repartition(1).write.parquet(f"{self.folded}/{_WAVE}{wave}", mode="append")
+
+    def _waves(self) -> list[int]:
+        found = (folders.numbered(self.spark, path, _WAVE) for path in (self.batches, self.folded))
+        return sorted(set().union(*found))
+
+    def _unfolded(self) -> list[int]:
+        return [
+            wave
+            for wave in self._waves()
+            if not folders.is_complete(self.spark, f"{self.folded}/{_WAVE}{wave}")
+        ]
 
 
 def geocode_into(
-    path: str, addresses: DataFrame, geocoder: Geocoder, after_row_no: int, pace: Pace = Pace()
+    store: ReplyStore,
+    addresses: DataFrame,
+    geocoder: Geocoder,
+    after_row_no: int,
+    pace: Pace = Pace(),
 ) -> int:
-    """Look up each distinct address, append the replies to ``path``, and return their number.
+    """Look up each distinct address, add the replies to the store, and return their number.
 
     Replies are numbered from ``after_row_no + 1``. A miss or an error is saved with null
     coordinates. Each batch is one task that commits its own file, so a stopped run or a lost
     executor forfeits only the batches in flight.
     """
-    numbered, found = measured_checkpoint(
-        running_total(addresses.selectExpr(ADDRESS).distinct(), [], [ADDRESS])
+    by_join = isinstance(geocoder, TableGeocoder)
+    requests = project(
+        running_total(addresses.selectExpr(ADDRESS).distinct(), [], [ADDRESS]),
+        f"running + {after_row_no} AS row_no",
+        ADDRESS,
+        wave=f"(running - 1) div {pace.batch_size * pace.batches_at_once}",
+        batch=f"int((running - 1) div {pace.batch_size} % {pace.batches_at_once})",
     )
-    batch = f"int((running - 1) div {pace.batch_size})"
-    batches = math.ceil(found["rows"] / pace.batch_size)
-    for first in range(0, batches, pace.batches_at_once):
-        tasks = min(pace.batches_at_once, batches - first)
-        wave = numbered.where(f"{batch} >= {first} AND {batch} < {first + tasks}")
-        wave = wave.repartitionById(tasks, F.expr(f"{batch} - {first}"))
-        requests = project(wave, row_no=f"running + {after_row_no}", **{ADDRESS: ADDRESS})
-        (
-            _ask(geocoder, requests)
-            .write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-            .option("maxRecordsPerFile", pace.batch_size)
-            .parquet(path, mode="append")
-        )
-    return found["rows"]
-
-
-def _ask(geocoder: Geocoder, requests: DataFrame) -> DataFrame:
-    if isinstance(geocoder, TableGeocoder):
-        return geocoder.locate_all(requests).selectExpr(*requests.columns, "latitude", "longitude")
-
+    requests, observation = observed(geocoder.locate_all(requests) if by_join else requests)
+    by_wave = scratch_path(store.spark, "requests")
+    requests.write.parquet(by_wave, partitionBy="wave")
+    found = observation.get["rows"]
+    batches = math.ceil(found / pace.batch_size)
+    lanes = pace.batches_at_once if by_join else pace.lanes
+    store.fold()
+    for wave, done in enumerate(range(0, batches, pace.batches_at_once)):
+        rows = store.spark.read.parquet(f"{by_wave}/{_WAVE}{wave}")
+        path, size = store.new_wave(), min(pace.batches_at_once, batches - done)
+        for first in range(0, size, lanes):
+            tasks = min(lanes, size - first)
+            share = rows.where(f"batch >= {first} AND batch < {first + tasks}")
+            share = share.repartitionById(tasks, F.expr(f"batch - {first}")).drop("batch")
+            replies = share if by_join else _ask(geocoder, share, tasks, pace.calls_per_second)
+            writer = replies.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+            writer.option("maxRecordsPerFile", pace.batch_size).parquet(path, mode="append")
+        store.fold()
+    return found
+
+
+def _ask(
+    geocoder: AddressGeocoder, requests: DataFrame, tasks: int, rate: float | None
+) -> DataFrame:
     def ask_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Each task has an equal share of the rate, and they take turns from the start.
+        slot = 1 / rate if rate else 0.0
+        time.sleep(slot * TaskContext.get().partitionId())
         for batch in batches:
-            latitudes, longitudes = zip(*(_reply(geocoder, address) for address in batch[ADDRESS]))
+            replies = [_reply(geocoder, address, slot * tasks) for address in batch[ADDRESS]]
+            latitudes, longitudes = zip(*replies)
             yield batch.assign(latitude=latitudes, longitude=longitudes)
 
-    return requests.mapInPandas(
-        ask_each, f"row_no bigint, {ADDRESS} string, latitude double, longitude double"
-    )
+    return requests.mapInPandas(ask_each, _REPLY)
 
 
-def _reply(geocoder: AddressGeocoder, address: str) -> tuple[float, float] | tuple[None, None]:
+def _reply(
+    geocoder: AddressGeocoder, address: str, min_seconds: float
+) -> tuple[float, float] | tuple[None, None]:
+    next_call = time.monotonic() + min_seconds
     # The geocoder is the caller's code: whatever it raises fails one address, not the job.
     try:
         latitude, longitude = geocoder(address)
         return float(latitude), float(longitude)
     except Exception:
         return None, None
+    finally:
+        time.sleep(max(0.0, next_call - time.monotonic()))

@@ -8,18 +8,17 @@ from tractwise.functions.geo import is_valid_point
 from tractwise.functions.parsing import finite
 from tractwise.functions.sql import record
 from tractwise.functions.text import address_line, clean_postal_code
-from tractwise.operators.geocoding import ADDRESS, Geocoder, Pace, geocode_into
+from tractwise.operators.geocoding import ADDRESS, Geocoder, Pace, ReplyStore, geocode_into
 from tractwise.operators.relational import aggregate, last_per_key, lookup, project, union_all
 from tractwise.plans.schools.addresses import postal_entries
 from tractwise.plans.schools.eligibility import eligible_schools
-from tractwise.sources import folders
-from tractwise.sources.schemas import SCHEMAS
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import NORTHEAST, Region
 
 GEOCODED_SCHOOLS = "silver/geocoded_schools"
 SAVED_REPLIES = "cache/geocoder_replies"
+FOLDED_REPLIES = "cache/geocoder_waves"
 
 _ADDRESS_PARTS = ("ds_endereco", "nu_endereco", "no_bairro", "no_municipio", "sg_uf", "co_cep")
 _POINT = record({"longitude": finite("longitude"), "latitude": finite("latitude")})
@@ -59,14 +58,16 @@ def with_coordinates(schools: DataFrame, known: DataFrame, cache: DataFrame) ->
     return project(chosen, "*", located=is_valid_point())
 
 
+def reply_store(warehouse: Warehouse) -> ReplyStore:
+    """Where a warehouse keeps the replies of its geocoder."""
+    return ReplyStore(warehouse.spark, *map(warehouse.path, (SAVED_REPLIES, FOLDED_REPLIES)))
+
+
 def address_cache(tables: Tables, warehouse: Warehouse | None = None) -> DataFrame:
     """The replies that were handed over, followed by those saved in the warehouse (``is_new``)."""
     cache = project(tables.optional("geocode_cache"), "*", is_new="false")
-    if warehouse is None or not folders.exists(tables.spark, warehouse.path(SAVED_REPLIES)):
-        return cache
-    reader = tables.spark.read.schema(SCHEMAS["geocode_cache"])
-    saved = reader.parquet(warehouse.path(SAVED_REPLIES))
-    return union_all([cache, project(saved, "*", is_new="true")])
+    saved = reply_store(warehouse).read() if warehouse else None
+    return cache if saved is None else union_all([cache, project(saved, "*", is_new="true")])
 
 
 def geocoded_schools(
@@ -107,7 +108,7 @@ def look_up_pending(
     """Add the geocoder's reply for each pending address to the warehouse's cache."""
     (last_row_no,) = address_cache(tables, warehouse).selectExpr("coalesce(max(row_no), 0)").first()
     pending = schools.where("origin = 'pending'")
-    lookups = geocode_into(warehouse.path(SAVED_REPLIES), pending, geocoder, last_row_no, pace)
+    lookups = geocode_into(reply_store(warehouse), pending, geocoder, last_row_no, pace)
     warehouse.report.record("geocoder", lookups=lookups)
 
 
