@@ -13,6 +13,8 @@ from tractwise.sources.schemas import SCHEMAS
 
 _NEVER_NULL = {
     "landed_files": {"file_id", "file_path", "kind", "modified_at", "content"},
+    "projected_archives": {"file_id", "file_path", "nivel", "uf", "modified_at", "content"},
+    "dictionary_workbooks": {"file_id", "file_path", "modified_at", "content"},
     "school_census": {"co_entidade"},
     "indicator_sheets": {"row_no", "fonte"},
     "directories": {"codigo", "tipo"},

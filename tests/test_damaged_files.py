@@ -51,7 +51,7 @@ def damaged(content: bytes, rng: random.Random) -> bytes:
         ("school_census", school_census_ingest, "school_census"),
         ("census_theme", census_theme_ingest, "census_themes"),
         ("indicator_sheet", indicator_workbook_ingest, "indicator_sheets"),
-        ("boundary", reproject_boundaries, "boundaries"),
+        ("boundary", reproject_boundaries, "reprojected_boundaries"),
         ("postal", postal_lookup_ingest, "postal_codes"),
     ],
 )

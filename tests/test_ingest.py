@@ -5,13 +5,15 @@ import io
 import json
 import re
 import zipfile
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import decoding
-from tests.files import GRS80, shapefile, workbook, zipped
+from tests.files import GRS80, csv_text, shapefile, workbook, zipped
 from tests.geometry import box
 from tests.support import assert_same_rows, keyed, records
 from tractwise.plans.ingest.audit import landed_archive_audit
@@ -22,6 +24,7 @@ from tractwise.plans.ingest.postal_codes import postal_lookup_ingest
 from tractwise.plans.ingest.school_census import in_region, scan_unpacked, school_census_ingest
 from tractwise.sources import delimited, scans, workbooks
 from tractwise.sources.schemas import SCHOOL_COLUMNS, SCHOOL_DOMAINS
+from tractwise.sources.warehouse import Warehouse
 
 PLATE_CARREE = f'PROJCS["Grid",{GRS80},PROJECTION["Plate_Carree"],UNIT["Meter",1.0]]'
 
@@ -117,18 +120,22 @@ def test_sample_postal_files(spark, sample_data):
 
 
 def read_member(text: str, wanted: list[str]) -> list[list]:
-    archive = zipfile.ZipFile(io.BytesIO(zipped({"a.csv": text})))
-    batches = delimited.read_columns(archive, archive.infolist()[0], wanted)
-    return [list(row.values()) for batch in batches for row in batch.to_pylist()]
+    rows = []
+    for piece in delimited.cut_records(io.BufferedReader(io.BytesIO(text.encode("latin-1")))):
+        parsed = pa.table(delimited.parse_records(piece, wanted))
+        assert parsed.num_rows == piece.num_rows
+        rows += [list(row.values()) for row in parsed.to_pylist()]
+    return rows
 
 
 @settings(max_examples=1_000, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text('aç;" \r\n', max_size=5).map("x;{}".format), max_size=3).map("\n".join))
-def test_fast_csv_path_reads_like_the_standard_library(body):
+@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+def test_fast_csv_path_reads_like_the_standard_library(block_bytes, body):
     rows = [row + [""] for row in csv.reader(io.StringIO(body, newline=""), delimiter=";") if row]
-    assert read_member(f"\nA;b\r\n{body}", ["b", "c", "a"]) == [
-        [r[1] or None, None, r[0] or None] for r in rows
-    ]
+    with patch.object(delimited, "BLOCK_BYTES", block_bytes):
+        found = read_member(f"\nA;b\r\n{body}", ["b", "c", "a"])
+    assert found == [[r[1] or None, None, r[0] or None] for r in rows]
 
 
 def test_a_ragged_record_late_in_a_large_member_loses_and_repeats_nothing():
@@ -179,11 +186,30 @@ def test_an_unpacked_archive_is_read_by_spark_itself(spark, tmp_path):
     zipfile.ZipFile(io.BytesIO(archive)).extractall(tmp_path)
     (school,) = records(in_region(scan_unpacked(spark, str(tmp_path))))
     assert school == dict.fromkeys(SCHOOL_COLUMNS) | {
+        "file_id": 1,
+        "record_no": 1,
         "no_regiao": "Nordeste",
         "ds_endereco": 'Rua "A";\nSão',
     }
 
 
+def test_an_unpacked_archive_gives_the_same_ten_tables(spark, inputs, warehouse, tmp_path):
+    schools = [
+        {"co_entidade": str(n), "no_regiao": "Sul" if n % 3 else "Nordeste", "no_entidade": "a\n;é"}
+        for n in range(20)
+    ]
+    archive = zipped({"dados/ed_basica.csv": csv_text(schools)})
+    add_files(inputs, "school_census", {"census.zip": archive})
+    zipfile.ZipFile(io.BytesIO(archive)).extractall(tmp_path / "unpacked")
+    other = Warehouse(spark, str(tmp_path / "other"))
+    school_census_ingest(spark, inputs.path, warehouse)
+    school_census_ingest(spark, str(tmp_path), other, unpacked_census=str(tmp_path / "unpacked"))
+    for name in ["school_census", *(f"school_domains/{domain}" for domain in SCHOOL_DOMAINS)]:
+        unpacked, landed = (records(store.read(f"silver/{name}")) for store in (other, warehouse))
+        assert len(unpacked) == 7
+        assert_same_rows(unpacked, landed)
+
+
 def test_awkward_workbooks(spark, inputs, warehouse):
     wide = ["ID_ESCOLA", "1_CAT.X", *[None] * 26, "FAR & WIDE"]
     book = workbook({
@@ -350,7 +376,22 @@ def test_projected_shapefiles_are_brought_to_degrees(spark, inputs, warehouse):
     add_files(inputs, "boundary", files, nivel="municipio", uf="PB")
     (row,) = reproject_boundaries(spark, inputs.path, warehouse).collect()
     assert (row.min_lon, row.min_lat, row.max_lon, row.max_lat) == pytest.approx((-36, -8, -35, -7))
-    assert row.reprojected and problems(warehouse, "boundaries") == {"unknown": "projected"}
+    assert row.reprojected
+    assert problems(warehouse, "reprojected_boundaries") == {"unknown": "projected"}
+    assert boundary_ingest(spark, inputs.path, warehouse).isEmpty()
+
+
+def test_an_outline_with_a_vertex_off_the_map_is_reported(spark, inputs, warehouse):
+    features = [({"cd_mun": "1"}, [box(0, 0, 9, 5e7)]), ({"cd_mun": "2"}, [box(0, 0, 9, 9)])]
+    survey = zipped(shapefile(features, PLATE_CARREE))
+    inputs.add("landed_files", [])
+    inputs.add("projected_archives", [{"file_path": "a", "nivel": "municipio", "content": survey}])
+    found = keyed(reproject_boundaries(spark, inputs.path, warehouse), "cd_area")
+    assert found["1"]["off_the_map"] and found["1"]["coordinates"] is None
+    assert not found["2"]["off_the_map"] and found["2"]["vertices"] == 5
+    assert warehouse.report.messages("error") == [
+        "1 outline(s) have a vertex that is no place on earth"
+    ]
 
 
 def test_postal_files_are_read_against_a_schema(spark, inputs, warehouse):

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tractwise.sources.archives import UnusableFile
 from tractwise.sources.projections import unprojector
 
 CLARKE_1866 = "6378206.4,294.9786982"
@@ -69,3 +70,24 @@ def test_published_examples(text, projected, degrees):
 def test_a_point_off_the_map_is_not_a_number():
     degrees = unprojector(system("Plate_Carree"))(np.array([[0.0, 5e7], [0.0, 0.0]]))
     assert np.isnan(degrees[0]).all() and not degrees[1].any()
+
+
+def test_longitudes_count_from_the_prime_meridian():
+    paris = system("Plate_Carree").replace('UNIT["Degree"', 'PRIMEM["Paris",\n2.5],UNIT["Degree"')
+    geographic = paris[paris.index("GEOGCS") : paris.index(",PROJECTION")]
+    assert unprojector(paris)(np.zeros((1, 2))).tolist() == [[2.5, 0]]
+    assert unprojector(geographic)(np.array([[179.0, 5.0]])).tolist() == [[-178.5, 5]]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        system("Polyconic")[:-20],
+        system("Polyconic").replace("0.0174532925199433", "0.015707963"),
+        'LOCAL_CS["Site",UNIT["Meter",1.0]]',
+        "",
+    ],
+)
+def test_a_system_that_cannot_be_converted_is_refused(text):
+    with pytest.raises(UnusableFile):
+        unprojector(text)

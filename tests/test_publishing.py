@@ -1,6 +1,7 @@
 """What loads do to the published tables, beyond the rows that the jobs return."""
 
 import json
+from collections import defaultdict
 
 import pytest
 
@@ -10,7 +11,8 @@ from tractwise.plans.education.publishing import (
     education_by_municipality,
     publish_education_areas,
 )
-from tractwise.plans.schools.documents import school_document_export
+from tractwise.plans.schools.catalog import published_school_catalog
+from tractwise.plans.schools.documents import flatten_school_documents, school_document_export
 from tractwise.plans.schools.publishing import (
     patch_school_documents,
     publish_schools,
@@ -66,6 +68,38 @@ def test_school_loads_repeat_without_effect(spark, folder, warehouse, load):
     assert written[0] > 0 == written[1]
 
 
+@pytest.mark.parametrize("patch", [school_results_enrichment, patch_school_documents])
+def test_a_padded_or_blank_id_is_inserted_only_once(spark, sample_data, inputs, warehouse, patch):
+    inputs.copy(sample_data / "sf0.001", "published_schools", "indicator_sheets")
+    public = {"sg_uf": "PB", "tp_dependencia": "3", "tp_situacao_funcionamento": "1"}
+    schools = [{**public, "co_entidade": n, "no_entidade": repr(n)} for n in ("7 ", "7", " ")]
+    inputs.add("school_census", schools)
+    for written in (3, 0):
+        patch(spark, inputs.path, warehouse)
+        assert warehouse.report.figures["published/escolas"]["written"] == written
+
+
+def test_the_catalog_has_one_document_per_school_in_one_spelling(spark, sample_data, warehouse):
+    folder = str(sample_data / "sf0.01")
+    catalog = keyed(published_school_catalog(spark, folder, warehouse), "school_id")
+    published = warehouse.published("escolas")
+    loaded = set(keyed(published.where("endereco IS NOT NULL"), "escola_id_inep"))
+    documents = keyed(flatten_school_documents(spark, folder, warehouse), "doc_id")
+    by_school = defaultdict(list)
+    for _, document in sorted(documents.items()):
+        by_school[document["school_id"]].append(document)
+    assert set(catalog) == set(by_school) - {None} > loaded
+    for school_id, row in catalog.items():
+        newest = by_school[school_id][-1]
+        assert row["origin"] == ("loaded" if school_id in loaded else "kept")
+        assert row["documents"] == len(by_school[school_id])
+        if row["origin"] == "kept" or row["documents"] == 1:
+            assert all(row[name] == newest[name] for name in row.keys() & newest.keys())
+    assert all("_" not in str(d.get("indicadores")) for d in exported(warehouse, "school_catalog"))
+    assert sum(warehouse.report.figures["exports/school_catalog"].values()) == len(documents)
+    assert keyed(published_school_catalog(spark, folder, warehouse), "school_id") == catalog
+
+
 def test_a_patch_leaves_other_fields_intact(spark, folder, warehouse):
     patch_school_documents(spark, folder, warehouse)
     patched = ("escola_nome", "estado_sigla", "matriculas")

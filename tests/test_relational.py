@@ -141,6 +141,12 @@ def test_rows_are_replaced_under_either_key(spark):
     assert sorted(row["outcome"] for row in records(twice)) == ["kept"] * 2 + ["unchanged"] * 3
 
 
+def test_a_row_that_two_updates_replace_hands_its_identity_to_one(spark):
+    target = frame(spark, "id int, k string, old_k string", [(1, "a", "b")])
+    merged = replace_rows(target, frame(spark, "k string", [("a",), ("b",)]), "k", "old_k", "id")
+    assert {k: row["id"] for k, row in keyed(merged, "k").items()} == {"a": 1, "b": None}
+
+
 def test_union_keeps_duplicates_and_fills_absent_columns(spark):
     a, b = frame(spark, "x int", [(1,), (1,)]), frame(spark, "y int, x int", [(2, 3)])
     assert sorted(map(tuple, union_all([a, b]).collect())) == [(1, None), (1, None), (3, 2)]

@@ -12,7 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tractwise.catalog import jobs
+from tractwise.operators.geocoding import Pace
 from tractwise.plans.education.run import STAGES, education_full_run
+from tractwise.plans.first_load import initial_load
 from tractwise.plans.ingest.landing import KINDS, land
 from tractwise.plans.quality.acceptance import (
     NORTHEAST_2022,
@@ -60,7 +62,17 @@ def _land(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -
 
 def _education(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     region = Region(args.region, tuple(args.states))
-    education_full_run(spark, args.data, warehouse, args.stages, region, args.geocoder)
+    education_full_run(spark, args.data, warehouse, args.stages, region, **_school_options(args))
+
+
+def _load(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    region = Region(args.region, tuple(args.states))
+    initial_load(spark, args.data, warehouse, region, **_school_options(args))
+
+
+def _school_options(args: argparse.Namespace) -> dict:
+    pace = Pace(calls_per_second=args.calls_per_second)
+    return {"geocoder": args.geocoder, "pace": pace, "unpacked_census": args.unpacked_census}
 
 
 def _socioeconomic(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -120,9 +132,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--dataset", help="the name of a census theme or an indicator sheet")
     sub.add_argument("--state", metavar="UF", help="of boundaries")
 
-    sub = command("education", _education, "from archives to school and area documents", True)
-    sub.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    sub.add_argument("--geocoder", type=_function, metavar="MODULE:FUNCTION")
+    load = command("load", _load, "build a whole store from landed files alone", True)
+    education = command("education", _education, "from archives to school and area documents", True)
+    education.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    for sub in (load, education):
+        sub.add_argument("--geocoder", type=_function, metavar="MODULE:FUNCTION")
+        sub.add_argument("--calls-per-second", type=float, help="the geocoder's overall limit")
+        sub.add_argument("--unpacked-census", metavar="FOLDER", help="of school-census CSV files")
 
     sub = command("socioeconomic", _socioeconomic, "from archives to area documents", True)
     sub.add_argument("--levels", nargs="+", choices=LEVELS, default=LEVELS)

@@ -91,8 +91,8 @@ def replace_rows(
 ) -> DataFrame:
     """Let each update replace, whole, all target rows that carry its key in either key column.
 
-    ``updates`` has one row per ``key``. A replacement inherits only the lowest ``identity`` of the
-    rows it replaces, and ``matched_rows`` counts them.
+    ``updates`` has one row per ``key``. ``matched_rows`` counts the rows that one replaces, and
+    it inherits only their lowest ``identity``. A row with two keys hands that to the current one.
     """
     old, new = _aligned(target, updates)
     content = [name for name in old.columns if name != identity]
@@ -101,13 +101,14 @@ def replace_rows(
         old,
         identity,
         _old=packed(content),
+        _heir=f"coalesce(nullif({key}, ''), {legacy_key})",
         _key=f"explode(array_distinct(array_compact({array([key, legacy_key])})))",
     )
     claims = aggregate(
         claimed,
         [f"_key AS {key}"],
         _matches="count(*)",
-        _identity=f"min({identity})",
+        _identity=f"min({identity}) FILTER (WHERE _key = _heir)",
         _old="any_value(_old)",
     )
     loaded = project(

@@ -1,6 +1,6 @@
 """Grouping, reshaping, deduplication and lookups that stay balanced when one key is hot."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,14 +120,14 @@ def side_by_side(
     numbers: Mapping[str, Sequence[str]],
     texts: Mapping[str, Sequence[str]],
     parse: Callable[[Sql], Sql],
-    keep_last: bool,
+    keep_last: Collection[str],
 ) -> DataFrame:
     """Combine stacked sources into one wide row per key, in one shuffle instead of a join each.
 
     ``numbers`` and ``texts`` list the columns to take for each value of the ``source`` column;
-    numbers go through ``parse``. Each source becomes a struct of its name, from its first or last
-    row by ``row_no``. An absent source or column gives null fields, and the field ``present``
-    tells whether there was a row.
+    numbers go through ``parse``. Each source becomes a struct of its name, from its first row by
+    ``row_no``, or its last if it is in ``keep_last``. An absent source or column gives null fields,
+    and the field ``present`` tells whether there was a row.
     """
     available = {name.lower() for name in stacked.columns}
     sources = list({**numbers, **texts})
@@ -155,9 +155,10 @@ def side_by_side(
         "row_no",
         _row=record({"numbers": parsed, "texts": cells(texts)}),
     )
-    pick = "max_by" if keep_last else "min_by"
+    picks = {name: "max_by" if name in keep_last else "min_by" for name in sources}
     rows = {
-        name: f"{pick}(_row, row_no) FILTER (WHERE {source} = {literal(name)})" for name in sources
+        name: f"{pick}(_row, row_no) FILTER (WHERE {source} = {literal(name)})"
+        for name, pick in picks.items()
     }
     structs = {name: record(fields(name)) for name in sources}
     return project(aggregate(narrow, keys, **rows), *keys, **structs)

@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.functions.parsing import finite
 from tractwise.operators.ranking import top_per_group
 from tractwise.operators.relational import project
+from tractwise.plans.readers import published_areas
 from tractwise.plans.socioeconomic.indicators import ILLITERACY, SEWERAGE, WATER, is_deprived
 from tractwise.sources.tables import Tables
+from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import NEIGHBOURHOOD
 
 
-def worst_water_areas(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """The five published areas of each level with the least mains water."""
+def least_mains_water(documents: DataFrame, places: int = 5) -> DataFrame:
+    """The documents of each level with the least mains water; a tie goes to the lowest code."""
     supply = project(
-        Tables(spark, data_dir).read("published_areas"),
+        documents,
         *("nivel", "cd_area", "nome"),
         pct_agua_rede_geral=finite("socioeconomico.saneamento.pctAguaRedeGeral"),
         populacao_total="socioeconomico.populacao.total",
@@ -24,10 +26,10 @@ def worst_water_areas(spark: SparkSession, data_dir: str, places: int = 5) -> Da
     return worst.selectExpr("nivel", "place", "cd_area", "nome", WATER, "populacao_total")
 
 
-def deprived_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published neighbourhoods with high illiteracy and little sewerage, beside their schools."""
+def deprived_among(documents: DataFrame) -> DataFrame:
+    """The neighbourhood documents with high illiteracy and little sewerage."""
     return project(
-        Tables(spark, data_dir).read("published_areas").where(f"nivel = '{NEIGHBOURHOOD}'"),
+        documents.where(f"nivel = '{NEIGHBOURHOOD}'"),
         *("cd_area", "nome", "cd_municipio"),
         taxa_analfabetismo_15_mais=finite(
             "socioeconomico.educacaoPopulacao.taxaAnalfabetismo15Mais"
@@ -36,3 +38,17 @@ def deprived_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
         total_escolas="educacao.totalEscolas",
         pct_com_internet=finite("educacao.pctComInternet"),
     ).where(is_deprived(ILLITERACY, SEWERAGE))
+
+
+def worst_water_areas(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, places: int = 5
+) -> DataFrame:
+    """The five published areas of each level with the least mains water."""
+    return least_mains_water(published_areas(Tables(spark, data_dir), warehouse), places)
+
+
+def deprived_neighbourhoods(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Published neighbourhoods with high illiteracy and little sewerage, beside their schools."""
+    return deprived_among(published_areas(Tables(spark, data_dir), warehouse))

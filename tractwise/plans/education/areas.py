@@ -1,6 +1,7 @@
 """The education metrics of each municipality, neighbourhood and tract."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,9 @@ from pyspark.sql import DataFrame
 from tractwise.functions.arithmetic import exact_mean
 from tractwise.functions.geo import point_or_null
 from tractwise.functions.parsing import whole
-from tractwise.functions.sql import is_in, labelled, literal
+from tractwise.functions.sql import labelled, literal
 from tractwise.functions.text import usable_name
-from tractwise.operators.lineage import checkpoint_all
+from tractwise.operators.lineage import checkpoint, staged
 from tractwise.operators.relational import never_broadcast, project
 from tractwise.plans.education.metrics import (
     METRICS,
@@ -20,8 +21,9 @@ from tractwise.plans.education.metrics import (
 )
 from tractwise.plans.geography.layers import current_outlines
 from tractwise.plans.geography.placement import place_schools
-from tractwise.plans.schools.indicators import indicator_records, school_results
+from tractwise.plans.schools.indicators import school_measures
 from tractwise.plans.schools.locations import geocoded_schools
+from tractwise.session import run_together
 from tractwise.sources.schemas import BOUNDARY_ATTRIBUTES
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -44,34 +46,31 @@ _WHEREABOUTS = ("sg_uf", "co_municipio", "no_municipio", "longitude", "latitude"
 
 
 class AreaInputs(NamedTuple):
-    """What the metrics of any level are computed from. Each is read more than once."""
+    """What the metrics of any level are computed from."""
 
     facts: DataFrame
     """Per school, where it is and all that the metrics need to know about it."""
     areas: DataFrame
     """The current boundaries with their attributes."""
-    members: DataFrame
-    """Which school lies in which neighbourhood and tract."""
+    members: DataFrame | None
+    """Which school lies in which neighbourhood and tract, if those levels are wanted."""
 
 
 def gather_inputs(
-    schools: DataFrame,
-    records: DataFrame,
-    results: DataFrame,
-    boundaries: DataFrame,
-    levels: Sequence[str],
+    schools: DataFrame, measures: Sequence[DataFrame], boundaries: DataFrame, levels: Sequence[str]
 ) -> AreaInputs:
-    """Checkpoint the inputs of some levels, placing the schools while their measures are joined."""
-    schools, areas = checkpoint_all(
-        schools.selectExpr("co_entidade", *_WHEREABOUTS, *metric_inputs(schools)),
-        current_outlines(boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES),
+    """The inputs of some levels. They are staged only if schools have to be placed in outlines."""
+    schools = schools.selectExpr("co_entidade", *_WHEREABOUTS, *metric_inputs(schools))
+    facts = partial(with_measures, schools, measures)
+    outlines = partial(current_outlines, boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES)
+    if list(levels) == [MUNICIPALITY]:
+        return AreaInputs(*run_together(schools.sparkSession, [facts, outlines]), None)
+    stored, areas = run_together(
+        schools.sparkSession, [lambda: staged(facts()), lambda: staged(outlines())]
     )
-    by_location = is_in("nivel", [level for level in levels if level != MUNICIPALITY])
-    placed = place_schools(schools, areas.where(by_location).drop(*BOUNDARY_ATTRIBUTES))
-    facts, members = checkpoint_all(
-        with_measures(schools, records, results), placed.selectExpr("co_entidade", *AREA_KEY)
-    )
-    return AreaInputs(facts, areas, members)
+    by_location = areas.where(f"nivel != '{MUNICIPALITY}'").drop(*BOUNDARY_ATTRIBUTES)
+    members = place_schools(stored, by_location).selectExpr("co_entidade", *AREA_KEY)
+    return AreaInputs(stored, areas, checkpoint(members))
 
 
 def inputs_from_tables(tables: Tables, warehouse: Warehouse, levels: Sequence[str]) -> AreaInputs:
@@ -81,8 +80,7 @@ def inputs_from_tables(tables: Tables, warehouse: Warehouse, levels: Sequence[st
     read = tables.optional if list(levels) == [MUNICIPALITY] else tables.read
     return gather_inputs(
         geocoded_schools(tables, warehouse),
-        indicator_records(sheets),
-        school_results(sheets, ["inse"]),
+        [school_measures(sheets)],
         read("boundaries"),
         levels,
     )

@@ -10,7 +10,7 @@ from tractwise.functions.parsing import whole
 from tractwise.functions.sql import Sql
 from tractwise.operators.relational import aggregate, project
 from tractwise.plans.schools.eligibility import eligible_schools
-from tractwise.plans.schools.indicators import indicator_records, school_results
+from tractwise.plans.schools.indicators import school_measures
 from tractwise.plans.schools.stages import LOWER_SECONDARY, PRESCHOOL, PRIMARY, UPPER_SECONDARY
 from tractwise.sources.tables import Tables
 
@@ -62,15 +62,16 @@ _ENROLMENT_COLUMNS = ("qt_mat_inf", "qt_mat_fund", "qt_mat_med")
 _NETWORK_GROUPS = ("sg_uf", "dependencia", "zona")
 
 
-def with_measures(schools: DataFrame, records: DataFrame, results: DataFrame) -> DataFrame:
-    """Give each school its own value of every mean that the indicator records or results have."""
-    available = {
-        path for field in records.schema for path, _ in field_paths(field.name, field.dataType)
-    }
-    measures = {name: path for name, path in MEANS.items() if path in available}
-    return schools.join(
-        project(records, co_entidade="id_escola", **measures), "co_entidade", "left"
-    ).join(project(results, "co_entidade", media_inse=MEANS["media_inse"]), "co_entidade", "left")
+def with_measures(schools: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    """Give each school its own value of every mean that one of some tables has by ``id_escola``."""
+    for source in sources:
+        available = {
+            path for field in source.schema for path, _ in field_paths(field.name, field.dataType)
+        }
+        own = {name: path for name, path in MEANS.items() if path in available}
+        measures = project(source, co_entidade="id_escola", **own)
+        schools = schools.join(measures, "co_entidade", "left")
+    return schools
 
 
 def metric_inputs(schools: DataFrame) -> list[str]:
@@ -116,5 +117,5 @@ def school_performance_means(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sheets = tables.read("indicator_sheets")
     schools = _by_network(tables).selectExpr("co_entidade", *_NETWORK_GROUPS)
-    measured = with_measures(schools, indicator_records(sheets), school_results(sheets, ["inse"]))
+    measured = with_measures(schools, [school_measures(sheets)])
     return education_metrics(measured, _NETWORK_GROUPS).selectExpr(*_NETWORK_GROUPS, *MEANS)

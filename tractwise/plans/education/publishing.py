@@ -97,10 +97,11 @@ def publish_level(
     level: str, inputs: AreaInputs, warehouse: Warehouse, documents: AreaDocuments
 ) -> DataFrame:
     """Write one level's metrics with outlines for maps, load them, and return them as stored."""
-    areas, members = (frame.where(f"nivel = '{level}'") for frame in (inputs.areas, inputs.members))
+    areas = inputs.areas.where(f"nivel = '{level}'")
     if level == MUNICIPALITY:
         rows, reports = municipality_rows(inputs.facts, areas), []
     else:
+        members = inputs.members.where(f"nivel = '{level}'")
         rows = placed_rows(inputs.facts, members, areas)
         reports = [partial(report_placement, warehouse.report, level, inputs.facts, members)]
 

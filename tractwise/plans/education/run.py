@@ -6,7 +6,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.operators.geocoding import Geocoder
+from tractwise.operators.geocoding import Geocoder, Pace
 from tractwise.operators.relational import last_per_key, union_all
 from tractwise.plans.area_documents import AreaDocuments
 from tractwise.plans.education.areas import AreaInputs, gather_inputs
@@ -25,8 +25,8 @@ from tractwise.sources.tables import Tables, empty_table
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import MUNICIPALITY, NEIGHBOURHOOD, NORTHEAST, TRACT, Region
 
-_AREA_STAGES = {"neighbourhoods": NEIGHBOURHOOD, "municipalities": MUNICIPALITY, "tracts": TRACT}
-STAGES = ("school_census", "indicators", "geocoding", "boundaries", *_AREA_STAGES)
+AREA_STAGES = {"neighbourhoods": NEIGHBOURHOOD, "municipalities": MUNICIPALITY, "tracts": TRACT}
+STAGES = ("school_census", "indicators", "geocoding", "boundaries", *AREA_STAGES)
 
 
 def education_full_run(
@@ -36,6 +36,8 @@ def education_full_run(
     stages: Sequence[str] = STAGES,
     region: Region = NORTHEAST,
     geocoder: Geocoder | None = None,
+    pace: Pace = Pace(),
+    unpacked_census: str | None = None,
 ) -> DataFrame:
     """Run the education side from raw archives to published documents; list the area documents.
 
@@ -44,38 +46,43 @@ def education_full_run(
     """
     require_known("stage", stages, STAGES)
     warehouse = warehouse or Warehouse.scratch(spark)
-    tables = Tables(spark, data_dir)
-    levels = [level for name, level in _AREA_STAGES.items() if name in stages]
-    run = _Run(tables, warehouse, AreaDocuments(tables, warehouse), region, geocoder, levels)
+    levels = [level for name, level in AREA_STAGES.items() if name in stages]
+    run = EducationRun(Tables(spark, data_dir), warehouse, region, levels, unpacked_census)
     steps = {
-        "school_census": run.school_census,
-        "indicators": run.indicators,
-        "geocoding": run.geocoding,
-        "boundaries": run.boundaries,
-        **{name: partial(run.areas, level) for name, level in _AREA_STAGES.items()},
+        "school_census": [run.school_census],
+        "indicators": [run.indicators],
+        "geocoding": [partial(run.locate_schools, geocoder, pace), run.load_schools],
+        "boundaries": [run.boundaries],
+        **{name: [partial(run.areas, level)] for name, level in AREA_STAGES.items()},
     }
-    for name in STAGES:
-        if name in stages:
-            with warehouse.report.stage(name):
-                steps[name]()
+    for name in filter(stages.__contains__, STAGES):
+        with warehouse.report.stage(name):
+            for step in steps[name]:
+                step()
     return education_overview(run.documents)
 
 
 @dataclass
-class _Run:
-    """The stages, and what they share."""
+class EducationRun:
+    """The steps of the education side, which hand over through the warehouse."""
 
     tables: Tables
     warehouse: Warehouse
-    documents: AreaDocuments
     region: Region
-    geocoder: Geocoder | None
     levels: list[str]
+    unpacked_census: str | None = None
+
+    @cached_property
+    def documents(self) -> AreaDocuments:
+        """The area documents that the steps load."""
+        return AreaDocuments(self.tables, self.warehouse)
 
     def school_census(self) -> None:
-        ingest_school_census(self.tables.read("landed_files"), self.warehouse, self.region)
+        """Write the regional school tables."""
+        ingest_school_census(self.tables, self.warehouse, self.region, self.unpacked_census)
 
     def indicators(self) -> None:
+        """Write the indicator sheets, and each school's record and results."""
         rows = ingest_workbooks(self.tables.read("landed_files"), self.warehouse, self.region)
         sheets = as_indicator_sheets(rows)
         results = indicators.school_results(sheets)
@@ -85,34 +92,40 @@ class _Run:
         ]
         run_together(self.warehouse.spark, writes)
 
-    def geocoding(self) -> None:
+    def locate_schools(self, geocoder: Geocoder | None, pace: Pace) -> None:
+        """Write the eligible schools with coordinates, asking the geocoder for missing ones."""
         records = self.warehouse.read(REGIONAL_SCHOOLS)
         census = last_per_key(records, ["co_entidade"], FILE_ORDER).drop(*POSITION)
         locate = partial(
             locations.geocoded_schools, self.tables, self.warehouse, census, self.region
         )
-        if self.geocoder is not None:
-            locations.look_up_pending(locate(), self.tables, self.warehouse, self.geocoder)
-        schools = locations.write_geocoded_schools(locate(), self.warehouse)
-        documents = build_documents(schools, self._records())
-        load_documents(
-            self.warehouse.write(SCHOOL_DOCUMENTS, documents), self.tables, self.warehouse
-        )
+        if geocoder is not None:
+            locations.look_up_pending(locate(), self.tables, self.warehouse, geocoder, pace)
+        locations.write_geocoded_schools(locate(), self.warehouse)
+
+    def load_schools(self) -> None:
+        """Write and publish the school documents."""
+        schools = self.warehouse.read(locations.GEOCODED_SCHOOLS)
+        built = build_documents(schools, self._records())
+        documents = self.warehouse.write(SCHOOL_DOCUMENTS, built)
+        load_documents(documents, self.tables, self.warehouse)
 
     def boundaries(self) -> None:
+        """Write the map layers that are not complete yet."""
         ingest_boundaries(self.tables.read("landed_files"), self.warehouse)
 
     def areas(self, level: str) -> None:
+        """Write and publish the metrics of one level."""
         publish_level(level, self._area_inputs, self.warehouse, self.documents)
 
     @cached_property
     def _area_inputs(self) -> AreaInputs:
         """Gathered by the first area stage, for all that this run includes."""
         layers = union_all(self.warehouse.read(layer_table(level)) for level in self.levels)
+        results = self._from_sheets(indicators.SCHOOL_RESULTS, indicators.school_results)
         return gather_inputs(
             self.warehouse.read(locations.GEOCODED_SCHOOLS),
-            self._records(),
-            self._from_sheets(indicators.SCHOOL_RESULTS, indicators.school_results),
+            [self._records(), results.selectExpr("co_entidade AS id_escola", "inse_valor")],
             as_boundaries(layers),
             self.levels,
         )

@@ -1,13 +1,22 @@
 """A look at every download before anything is loaded from it."""
 
+from collections import deque
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.operators.relational import project
-from tractwise.sources.archives import DAMAGE, UnusableFile, find_member, open_archive, status_of
-from tractwise.sources.landing import current_file_ids, spread
-from tractwise.sources.scans import with_json_items
+from tractwise.sources import json_arrays
+from tractwise.sources.archives import (
+    DAMAGE,
+    UnusableFile,
+    find_member,
+    open_archive,
+    status_of,
+    verify,
+)
+from tractwise.sources.landing import current_file_ids, current_files, spread
 from tractwise.sources.shapefiles import coordinate_system, is_geographic
 from tractwise.sources.tables import Tables
 from tractwise.sources.workbooks import WORKBOOK_PART
@@ -19,30 +28,22 @@ def landed_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The status is ``superseded``, ``empty``, ``unreadable``, ``no_member``, ``projected`` or ``ok``.
     """
     landed = Tables(spark, data_dir).read("landed_files")
-    current = project(current_file_ids(landed), "file_id", is_current="true")
-    files = with_json_items(
-        spread(landed).join(current, "file_id", "left"), "is_current AND kind = 'postal'"
-    )
-    archive = F.expr("IF(is_current AND kind != 'postal', content, NULL)")
-    probed = files.withColumn(
-        "archive_status", F.arrow_udf(_archive_statuses, "string")("kind", "file_path", archive)
-    )
-    return project(
-        probed,
-        "file_id",
-        "kind",
-        size_bytes="bigint(length(content))",
-        status="CASE WHEN is_current IS NULL THEN 'superseded'"
-        " WHEN length(content) = 0 THEN 'empty' WHEN kind != 'postal' THEN archive_status"
-        " WHEN items IS NULL THEN 'unreadable' ELSE 'ok' END",
-    )
+    sized = project(landed, "*", size_bytes="bigint(length(content))")
+    status = F.arrow_udf(_statuses, "string")("kind", "file_path", "content")
+    judged = spread(current_files(sized)).withColumn("status", status)
+    replaced = sized.join(current_file_ids(landed), "file_id", "left_anti")
+    shown = ("file_id", "kind", "size_bytes")
+    return judged.select(*shown, "status").union(project(replaced, *shown, status="'superseded'"))
 
 
-def _archive_statuses(kinds: pa.Array, paths: pa.Array, contents: pa.Array) -> pa.Array:
+def _statuses(kinds: pa.Array, paths: pa.Array, contents: pa.Array) -> pa.Array:
     statuses = []
-    for kind, path, content in zip(kinds, paths, contents):
+    for kind, path, content in zip(kinds.to_pylist(), paths.to_pylist(), contents):
         try:
-            _check_archive(kind.as_py(), path.as_py(), content.as_py())
+            if kind == "postal":
+                deque(json_arrays.elements(content.as_py()), maxlen=0)
+            else:
+                _check_archive(kind, path, content.as_py())
             statuses.append("ok")
         except (UnusableFile, *DAMAGE) as error:
             statuses.append(status_of(error))
@@ -52,6 +53,7 @@ def _archive_statuses(kinds: pa.Array, paths: pa.Array, contents: pa.Array) -> p
 def _check_archive(kind: str, file_path: str, content: bytes) -> None:
     """Raise unless the archive is intact and holds what its kind needs."""
     archive = open_archive(content)
+    verify(archive)
     if kind == "school_census":
         find_member(archive, ".csv", "basica")
     elif kind == "census_theme":

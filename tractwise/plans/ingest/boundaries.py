@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.functions.geo import BOX_COLUMNS, multi_polygon
+from tractwise.functions.geo import BOX_COLUMNS, is_shape, multi_polygon
 from tractwise.functions.sql import any_of, choose, literal
 from tractwise.operators.relational import project, union_all
 from tractwise.operators.spatial import with_box
@@ -43,9 +43,7 @@ def boundary_records(scanned: DataFrame) -> DataFrame:
     )
 
 
-def ingest_boundaries(
-    landed: DataFrame, warehouse: Warehouse, refresh: bool = False, reproject: bool = False
-) -> DataFrame:
+def ingest_boundaries(landed: DataFrame, warehouse: Warehouse, refresh: bool = False) -> DataFrame:
     """Write one table per layer and return the records of all.
 
     Boundaries change once in years, so a layer that is complete, and for which no file has landed
@@ -63,7 +61,7 @@ def ingest_boundaries(
     actions = [partial(warehouse.read, layer_table(layer)) for layer in reused]
     if pending:
         files = current_files(landed, f"kind = 'boundary' AND {any_of(map(_LAYERS.get, pending))}")
-        scanned = scan_shapefiles(files, reproject)
+        scanned = scan_shapefiles(files)
         records = boundary_records(scanned)
         for layer in pending:
             as_of = f"bigint({literal(newest[layer])})"
@@ -86,6 +84,13 @@ def as_boundaries(records: DataFrame) -> DataFrame:
     return project(records, *columns, row_no=FILE_ORDER)
 
 
+def level_boundaries(tables: Tables, warehouse: Warehouse, level: str) -> DataFrame:
+    """The ``boundaries`` input table or, without one, the layer that was ingested for a level."""
+    if not tables.has("boundaries") and warehouse.has(layer_table(level)):
+        return as_boundaries(warehouse.read(layer_table(level)))
+    return tables.optional("boundaries")
+
+
 def boundary_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, refresh: bool = False
 ) -> DataFrame:
@@ -107,17 +112,39 @@ def boundary_ingest(
 def reproject_boundaries(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rebuild the layers with projected shapefiles brought to longitude and latitude, not skipped.
+    """Bring shapefiles in map projections to longitude and latitude, instead of skipping them.
 
-    Returns every record with its outline in degrees and whether it was ``reprojected``. A file in
-    a projection that ``sources.projections`` lacks is still rejected and reported.
+    Reads the landed boundary files and, if there is such a table, the ``projected_archives``, each
+    as a ``source`` of its own. The result is stored apart from the official layers. A file whose
+    coordinate system is unknown is rejected, and an outline with a vertex that is ``off_the_map``
+    is left without coordinates; both are reported.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    landed = Tables(spark, data_dir).read("landed_files")
-    records = ingest_boundaries(landed, warehouse, refresh=True, reproject=True)
-    return with_box(records).selectExpr(
+    tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    sources = {
+        "boundaries": current_files(tables.read("landed_files"), "kind = 'boundary'"),
+        "surveys": current_files(tables.optional("projected_archives")),
+    }
+    writes = [partial(_write_reprojected, *source, warehouse) for source in sources.items()]
+    return with_box(union_all(run_together(spark, writes))).selectExpr(
+        "source",
         *POSITION,
-        *("nivel", "uf", "cd_area", "reprojected", "vertices"),
+        *("nivel", "uf", "cd_area", "reprojected", "off_the_map", "vertices"),
         *BOX_COLUMNS,
         "geometria.coordinates",
     )
+
+
+def _write_reprojected(source: str, files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    scanned, name = scan_shapefiles(files, reproject=True), f"silver/reprojected/{source}"
+    report_rejected(warehouse, f"reprojected_{source}", scanned)
+    records = project(
+        boundary_records(scanned),
+        "* EXCEPT (geometria)",
+        source=literal(source),
+        off_the_map=f"geometria IS NOT NULL AND NOT {is_shape('geometria')}",
+        geometria=f"IF({is_shape('geometria')}, geometria, NULL)",
+    )
+    stored = warehouse.write(name, records, off_the_map="count_if(off_the_map)")
+    if lost := warehouse.report.figures[name]["off_the_map"]:
+        warehouse.report.error(name, f"{lost} outline(s) have a vertex that is no place on earth")
+    return stored

@@ -24,6 +24,8 @@ from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import LEVELS, NORTHEAST, Region
 
+THEME_TABLES = "silver/census_themes"
+
 # The names that the files give their area code, finest level first.
 _KEY_HEADERS = ("cd_setor", "setor", "cd_bairro", "bairro", "cd_mun", "mun")
 # The codes that tell the state of a file without a cd_uf column, in order of preference.
@@ -81,7 +83,7 @@ def ingest_themes(
         counts = project(records, records_read="count(*)", records_kept="count_if(regional)")
         warehouse.report.record("census_themes", **counts.first().asDict())
 
-    writes = source_table_writes(warehouse, "silver/census_themes", kept, "cd_area", tables)
+    writes = source_table_writes(warehouse, THEME_TABLES, kept, "cd_area", tables)
     rejects = partial(report_rejected, warehouse, "census_themes", scanned)
     run_together(warehouse.spark, [report_counts, rejects, *writes])
     return kept

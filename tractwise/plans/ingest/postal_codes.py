@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.operators.lineage import checkpoint
 from tractwise.operators.relational import project
 from tractwise.plans.ingest.outputs import report_rejected
 from tractwise.plans.schools.addresses import postal_entries
@@ -18,16 +17,20 @@ from tractwise.sources.warehouse import Warehouse
 _ENTRY_COLUMNS = ("bairro", "municipio", "id_mundv", "sg_uf", "latitude", "longitude")
 
 
-def postal_lookup_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
-    """Load JSON postal-code files into a lookup with the first entry of each code."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    files = current_files(Tables(spark, data_dir).read("landed_files"), "kind = 'postal'")
-    scanned = checkpoint(scan_json_objects(files, POSTAL_ENTRY))
+def ingest_postal_codes(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write the lookup, with the first entry of each code in the current files."""
+    scanned = scan_json_objects(current_files(landed, "kind = 'postal'"), POSTAL_ENTRY)
     entries = postal_entries(project(scanned, "*", row_no=FILE_ORDER), *_ENTRY_COLUMNS)
     actions = [
         partial(warehouse.write, "silver/postal_lookup", entries),
         partial(report_rejected, warehouse, "postal_codes", scanned),
     ]
-    return run_together(spark, actions)[0]
+    return run_together(warehouse.spark, actions)[0]
+
+
+def postal_lookup_ingest(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load JSON postal-code files into a lookup with the first entry of each code."""
+    landed = Tables(spark, data_dir).read("landed_files")
+    return ingest_postal_codes(landed, warehouse or Warehouse.scratch(spark))

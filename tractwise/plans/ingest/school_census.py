@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.functions.sql import count_filled, literal
+from tractwise.functions.sql import Sql, count_filled, literal
 from tractwise.functions.text import equals_in_any_case
+from tractwise.operators.lineage import staged
 from tractwise.operators.relational import project, union_all
 from tractwise.plans.ingest.outputs import POSITION, report_rejected
 from tractwise.session import run_together
@@ -25,19 +26,19 @@ REGIONAL_SCHOOLS = "silver/school_census"
 _IDENTITY = ("no_entidade", "co_entidade", "sg_uf", "no_municipio")
 
 
-def scan_archives(files: DataFrame) -> DataFrame:
-    """The records of the basic-education member of each census archive."""
-    return scan_csv_columns(files, "basica", SCHOOL_COLUMNS)
+def scan_archives(files: DataFrame, region: Region = NORTHEAST) -> DataFrame:
+    """The region's records in the basic-education member of each census archive."""
+    return scan_csv_columns(files, "basica", SCHOOL_COLUMNS, keep=_is_in(region))
 
 
 def scan_unpacked(spark: SparkSession, folder: str) -> DataFrame:
-    """The same records from an archive that has already been unpacked."""
+    """All records of archives that have already been unpacked."""
     return scan_extracted(spark, folder, "*{basica,Basica,BASICA}*.csv", SCHOOL_COLUMNS)
 
 
 def in_region(census: DataFrame, region: Region = NORTHEAST) -> DataFrame:
     """The schools that the census files under the region's name."""
-    return census.where(equals_in_any_case("no_regiao", region.name))
+    return census.where(_is_in(region))
 
 
 def domain_writes(warehouse: Warehouse, schools: DataFrame) -> list[Callable[[], DataFrame]]:
@@ -51,29 +52,40 @@ def domain_writes(warehouse: Warehouse, schools: DataFrame) -> list[Callable[[],
 
 
 def ingest_school_census(
-    landed: DataFrame, warehouse: Warehouse, region: Region = NORTHEAST
+    tables: Tables, warehouse: Warehouse, region: Region = NORTHEAST, unpacked: str | None = None
 ) -> DataFrame:
-    """Write the regional and the subject tables from the current archives; give the former."""
-    scanned = scan_archives(current_files(landed, SCHOOL_CENSUS_FILES))
+    """Write the regional and the subject tables, and return the former.
+
+    They come from the current landed archives, or else from the CSV files in ``unpacked``.
+    """
+    if unpacked is None:
+        files = current_files(tables.read("landed_files"), SCHOOL_CENSUS_FILES)
+        scanned = scan_archives(files, region)
+        reports = [partial(report_rejected, warehouse, "school_census", scanned)]
+    else:
+        scanned, reports = staged(in_region(scan_unpacked(tables.spark, unpacked), region)), []
     schools = in_region(scanned, region).selectExpr(*POSITION, *SCHOOL_COLUMNS)
-    actions = [
+    writes = [
         partial(warehouse.write, REGIONAL_SCHOOLS, schools),
-        partial(report_rejected, warehouse, "school_census", scanned),
         *domain_writes(warehouse, schools),
     ]
-    return run_together(warehouse.spark, actions)[0]
+    return run_together(warehouse.spark, [*writes, *reports])[0]
 
 
 def school_census_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    unpacked_census: str | None = None,
 ) -> DataFrame:
     """Turn zipped school-census CSV files into the regional table and its nine subject tables.
 
+    ``unpacked_census`` names a folder of CSV files to read in place of the landed archives.
     Returns the main fields of each kept record and how many of its cells are filled.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     return project(
-        ingest_school_census(Tables(spark, data_dir).read("landed_files"), warehouse),
+        ingest_school_census(Tables(spark, data_dir), warehouse, unpacked=unpacked_census),
         *POSITION,
         *("co_entidade", "no_entidade", "sg_uf", "co_municipio", "ds_endereco", "co_cep"),
         *("in_internet", "in_tablet_aluno", "qt_mat_fund"),
@@ -98,3 +110,7 @@ def school_domain_split(
         )
         for domain, table in zip(SCHOOL_DOMAINS, stored)
     )
+
+
+def _is_in(region: Region) -> Sql:
+    return equals_in_any_case("no_regiao", region.name)

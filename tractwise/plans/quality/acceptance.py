@@ -7,16 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tractwise.functions.sql import Sql, array, is_in, literal, record
-from tractwise.operators.relational import project
+from tractwise.operators.lineage import checkpoint
+from tractwise.operators.relational import project, union_all
 from tractwise.plans.area_documents import AreaDocuments
+from tractwise.plans.ingest.census_themes import THEME_TABLES
 from tractwise.plans.quality.census_inputs import table_inventory
 from tractwise.plans.quality.published import block_coverage
 from tractwise.plans.socioeconomic.indicators import MAIN_RATES, POPULATION, area_profiles
+from tractwise.plans.socioeconomic.publishing import profile_table, stored_profiles
 from tractwise.report import Report
 from tractwise.session import run_together
+from tractwise.sources.schemas import DOWNLOADED_THEMES
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
-from tractwise.territory import MUNICIPALITY, NORTHEAST, Region
+from tractwise.territory import LEVELS, MUNICIPALITY, NEIGHBOURHOOD, NORTHEAST, TRACT, Region
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,7 @@ def reconcile(profiles: DataFrame, expected: Expectations) -> DataFrame:
         checks.append(
             _finding("percent", name, outside, f"{outside} > 0", f"count({name}) = 0", name)
         )
-    return project(profiles, findings=array(checks)).selectExpr("inline(findings)")
+    return _found(profiles, checks)
 
 
 def _within(check: str, subject: str, observed: Sql, bounds: tuple[int, int]) -> Sql:
@@ -119,6 +123,84 @@ def benchmark_reconciliation(
     return reconcile(area_profiles(themes, [MUNICIPALITY], names, expected.region), expected)
 
 
+def load_findings(warehouse: Warehouse, expected: Expectations = NORTHEAST_2022) -> DataFrame:
+    """One finding per ``layer``, check and subject about what a load stored. Nothing is changed."""
+    layers = {
+        "themes": _theme_findings(warehouse),
+        "indicators": _indicator_findings(warehouse, expected),
+        "published": _document_findings(warehouse, expected),
+    }
+    return checkpoint(
+        union_all(rows.selectExpr(f"'{layer}' AS layer", "*") for layer, rows in layers.items())
+    )
+
+
+def report_load(report: Report, findings: DataFrame) -> bool:
+    """Report the ``load_findings``, one per expectation, and tell whether none is an error."""
+    rows = findings.collect()
+    for layer in sorted({row.layer for row in rows}):
+        _report_findings(report, [row for row in rows if row.layer == layer], layer)
+    return all(row.severity != "error" for row in rows)
+
+
+def accept_load(warehouse: Warehouse, expected: Expectations = NORTHEAST_2022) -> Report:
+    """Report all findings about an existing store, then raise ``NotAccepted`` on any error."""
+    if not report_load(warehouse.report, load_findings(warehouse, expected)):
+        raise NotAccepted(warehouse.report)
+    return warehouse.report
+
+
+def _theme_findings(warehouse: Warehouse) -> DataFrame:
+    subjects = [f"{level}/{theme}" for level in LEVELS for theme in DOWNLOADED_THEMES]
+    reader = warehouse.spark.read.schema("file_id bigint")
+    stored = [
+        project(reader.parquet(warehouse.path(name)), source=literal(subject))
+        for subject in subjects
+        if warehouse.has(name := f"{THEME_TABLES}/{subject}")
+    ]
+    records = union_all([project(warehouse.spark.range(0), source="''"), *stored])
+    return _found(records, [_filled("table", name, f"source = '{name}'") for name in subjects])
+
+
+def _indicator_findings(warehouse: Warehouse, expected: Expectations) -> DataFrame:
+    profiles, checks = stored_profiles(warehouse, [POPULATION, *expected.percentages]), []
+    for level in (NEIGHBOURHOOD, TRACT):
+        people = f"coalesce(sum({POPULATION}) FILTER (WHERE nivel = '{level}'), 0)"
+        empty = f"count_if(nivel = '{level}') = 0"
+        checks.append(_filled("rows", level, f"nivel = '{level}'"))
+        checks.append(_finding("population", level, people, "false", warning=empty))
+    municipal = reconcile(profiles.where(f"nivel = '{MUNICIPALITY}'"), expected)
+    return municipal.union(_found(profiles, checks))
+
+
+def _document_findings(warehouse: Warehouse, expected: Expectations) -> DataFrame:
+    municipal = f"nivel = '{MUNICIPALITY}'"
+    checks = [_finding("documents", MUNICIPALITY, f"count_if({municipal})", "false")]
+    for level in (NEIGHBOURHOOD, TRACT):
+        checks.append(_filled("documents", level, f"nivel = '{level}'"))
+    for level in LEVELS:
+        found = f"count_if(nivel = '{level}' AND socioeconomico IS NOT NULL)"
+        limits = [f"{found} = 0", f"{found} < {expected.min_municipalities}"]
+        limits = limits if level == MUNICIPALITY else ["false"]
+        checks.append(_finding("with_socioeconomico", level, found, *limits))
+    for code, (fewest, most) in expected.capitals.items():
+        own = f"{municipal} AND cd_area = {literal(code)}"
+        people = f"max(socioeconomico.populacao.total) FILTER (WHERE {own})"
+        plausible = f"coalesce({people} >= {fewest} AND {people} <= {most}, false)"
+        checks.append(_finding("capital", code, people, "false", warning=f"NOT {plausible}"))
+    nothing_handed_over = Tables(warehouse.spark, warehouse.root, only=())
+    return _found(AreaDocuments(nothing_handed_over, warehouse).everything(), checks)
+
+
+def _filled(check: str, subject: str, belongs: Sql) -> Sql:
+    found = f"count_if({belongs})"
+    return _finding(check, subject, found, "false", warning=f"{found} = 0")
+
+
+def _found(rows: DataFrame, checks: Sequence[Sql]) -> DataFrame:
+    return project(rows, findings=array(checks)).selectExpr("inline(findings)")
+
+
 def run_acceptance(
     spark: SparkSession,
     data_dir: str,
@@ -127,9 +209,12 @@ def run_acceptance(
 ) -> Report:
     """Check the input tables, the municipal profile and the published documents together.
 
-    Every finding is reported first; then ``NotAccepted`` is raised if any is an error.
+    Every finding is reported first; then ``NotAccepted`` is raised if any is an error. If the
+    warehouse holds a census load, that load is checked in place of the input tables.
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    if not tables.has("census_themes") or any(map(warehouse.has, map(profile_table, LEVELS))):
+        return accept_load(warehouse, expected)
     report, documents = warehouse.report, AreaDocuments(tables, warehouse)
     capitals = documents.current(MUNICIPALITY).where(is_in("cd_area", expected.capitals))
     checks = (
@@ -141,7 +226,7 @@ def run_acceptance(
     # Each has one row per expected table, expectation, level or capital.
     inventory, findings, coverage, people = run_together(spark, [rows.collect for rows in checks])
     _report_inventory(report, inventory)
-    _report_findings(report, findings)
+    _report_findings(report, findings, "benchmark")
     _report_documents(report, coverage, dict(people), expected)
     if report.messages("error"):
         raise NotAccepted(report)
@@ -155,12 +240,12 @@ def _report_inventory(report: Report, inventory: list[Row]) -> None:
             report.warn("inventory", f"{table.nivel}/{table.tema} has no rows of the region")
 
 
-def _report_findings(report: Report, findings: list[Row]) -> None:
-    for check, subject, observed, *_, severity in findings:
-        report.record(f"benchmark/{check}/{subject}", observed=observed)
+def _report_findings(report: Report, findings: list[Row], step: str) -> None:
+    for *_, check, subject, observed, _, _, severity in findings:
+        report.record(f"{step}/{check}/{subject}", observed=observed)
         if severity != "ok":
             note = report.error if severity == "error" else report.warn
-            note("benchmark", f"the {check} check of {subject} found {observed}")
+            note(step, f"the {check} check of {subject} found {observed}")
 
 
 def _report_documents(

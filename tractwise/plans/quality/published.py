@@ -6,11 +6,14 @@ from tractwise.functions.geo import coordinates_of, is_shape
 from tractwise.functions.parsing import finite
 from tractwise.functions.sql import any_of, record
 from tractwise.operators.relational import aggregate, constant_rows, project, unpivot
-from tractwise.plans.schools.documents import SCHOOL_ID, build_documents
+from tractwise.plans.readers import published_areas, published_schools
+from tractwise.plans.schools.documents import SCHOOL_DOCUMENTS, SCHOOL_ID, build_documents
 from tractwise.plans.schools.locations import geocoded_schools
 from tractwise.plans.schools.publishing import loadable
 from tractwise.plans.socioeconomic.indicators import area_profiles
+from tractwise.plans.socioeconomic.publishing import stored_profiles
 from tractwise.sources.tables import Tables
+from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import AREA_KEY, LEVELS
 
 _LEGACY_ROOT_FIELDS = ("total_escolas", "pct_com_internet", "ano_referencia", "populacao")
@@ -42,16 +45,26 @@ def block_coverage(documents: DataFrame) -> DataFrame:
     return levels.join(counts, "nivel", "left").fillna(0)
 
 
-def published_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_coverage(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Per level, count the published documents with each block, a geometry or legacy fields."""
-    return block_coverage(Tables(spark, data_dir).read("published_areas"))
+    return block_coverage(published_areas(Tables(spark, data_dir), warehouse))
 
 
-def lost_indicator_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before publishing, find the census figures that a load would turn from a value into null."""
+def lost_indicator_check(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Before publishing, find the census figures that a load would turn from a value into null.
+
+    Without a ``census_themes`` table, the warehouse's own indicator tables stand for the load.
+    """
     tables = Tables(spark, data_dir)
-    fresh = area_profiles(tables.read("census_themes"), names=_WATCHED_FIELDS)
-    published = tables.read("published_areas").selectExpr(*AREA_KEY, "socioeconomico")
+    if warehouse is None or tables.has("census_themes"):
+        fresh = area_profiles(tables.read("census_themes"), names=_WATCHED_FIELDS)
+    else:
+        fresh = stored_profiles(warehouse, _WATCHED_FIELDS)
+    published = published_areas(tables, warehouse).selectExpr(*AREA_KEY, "socioeconomico")
     lost = {
         name: f"IF({name} IS NULL, {finite(f'socioeconomico.{path}')}, NULL)"
         for name, path in _WATCHED_FIELDS.items()
@@ -60,18 +73,27 @@ def lost_indicator_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.where("old_value IS NOT NULL")
 
 
-def published_school_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the school documents that are unpublished, orphaned, doubled or stale."""
+def published_school_drift(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Find the school documents that are unpublished, orphaned, doubled or stale.
+
+    Without a ``school_census`` table, they are compared with the documents last built.
+    """
     tables = Tables(spark, data_dir)
     longitude, latitude = map(finite, coordinates_of("localizacao"))
     compared = record(
         {"name": "escola_nome", "network": "dependencia_adm", "lon": longitude, "lat": latitude}
     )
-    documents = build_documents(geocoded_schools(tables)).selectExpr(
+    if warehouse is None or tables.has("school_census"):
+        built = build_documents(geocoded_schools(tables, warehouse))
+    else:
+        built = warehouse.read(SCHOOL_DOCUMENTS)
+    documents = built.selectExpr(
         "co_entidade", "escola_id_inep", "escola_nome", "dependencia_adm", "localizacao"
     )
     fresh = project(loadable(documents), school_id="escola_id_inep", fresh=compared)
-    keyed = project(tables.read("published_schools"), school_id=SCHOOL_ID, stored=compared)
+    keyed = project(published_schools(tables, warehouse), school_id=SCHOOL_ID, stored=compared)
     stored = aggregate(
         keyed.where("school_id IS NOT NULL"),
         ["school_id"],

@@ -14,6 +14,7 @@ from tractwise.functions.sql import Sql, all_of, identifier, labelled, literal,
 from tractwise.functions.text import capitalized
 from tractwise.operators.geocoding import ADDRESS
 from tractwise.operators.relational import project
+from tractwise.plans.readers import published_schools
 from tractwise.plans.schools.eligibility import OWNERSHIP, ZONES
 from tractwise.plans.schools.indicators import MANAGEMENT_LEVEL, indicator_records
 from tractwise.plans.schools.locations import geocoded_schools
@@ -161,6 +162,17 @@ def with_published_names(documents: DataFrame) -> DataFrame:
     return documents.withColumn("indicadores", F.expr(renamed))
 
 
+def flat_measures() -> dict[str, Sql]:
+    """The 25 measures of a document ``with_published_names``, under their short names."""
+    indexes = {stage.ideb: f"indicadores.{camel_case(stage.ideb)}" for stage in GRADED_STAGES}
+    measures = {
+        f"{MEASURES[name]}_{stage.code}": camel_case(f"indicadores.{stage.block}.{name}")
+        for name, stages in _FLATTENED.items()
+        for stage in stages
+    }
+    return {name: finite(path) for name, path in (indexes | measures).items()}
+
+
 def as_json_lines(documents: DataFrame) -> DataFrame:
     """Each document as one line of strict JSON, without null or NaN at any depth."""
     fields = {
@@ -196,20 +208,16 @@ def school_documents(
     )
 
 
-def flatten_school_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_school_documents(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Lift the point and 25 nested measures out of the published school documents."""
-    indexes = {stage.ideb: f"indicadores.{camel_case(stage.ideb)}" for stage in GRADED_STAGES}
-    measures = {
-        f"{MEASURES[name]}_{stage.code}": camel_case(f"indicadores.{stage.block}.{name}")
-        for name, stages in _FLATTENED.items()
-        for stage in stages
-    }
     return project(
-        with_published_names(Tables(spark, data_dir).read("published_schools")),
+        with_published_names(published_schools(Tables(spark, data_dir), warehouse)),
         "doc_id",
         school_id=SCHOOL_ID,
         **valid_coordinates_of("localizacao"),
-        **{name: finite(path) for name, path in (indexes | measures).items()},
+        **flat_measures(),
     )
 
 
@@ -222,7 +230,7 @@ def school_document_export(
     or an object that pruning left empty.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    documents = with_published_names(Tables(spark, data_dir).read("published_schools"))
+    documents = with_published_names(published_schools(Tables(spark, data_dir), warehouse))
     lines = warehouse.export("school_documents", as_json_lines(documents))
     schema = StructType([documents.schema["doc_id"], documents.schema["indicadores"]])
     leaves = []

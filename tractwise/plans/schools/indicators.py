@@ -1,7 +1,7 @@
 """Each school's performance measures, gathered from the indicator spreadsheets."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,32 +56,55 @@ def indicator_records(sheets: DataFrame, region: Region = NORTHEAST) -> DataFram
     The teachers' sheet, ``dsu``, covers every school and so decides which there are. Of a school's
     repeated rows in a sheet, the first counts.
     """
-    numbers = defaultdict(list, {stage.ideb_sheet: [_OBSERVED] for stage in GRADED_STAGES})
-    for stage in STAGES:
-        for measure in stage.measures:
-            sheet, columns = _cells(stage, measure)
-            numbers[sheet] += columns
-    # The quality-index sheets do not tell ownership.
-    public = f"({is_in('no_dependencia', PUBLIC_NETWORKS)} OR startswith(fonte, 'ideb_'))"
-    rows = sheets.where(f"{region.has_state('sg_uf')} AND {public}")
-    rows = project(rows, "*", id_escola=offered("co_entidade"))
-    wide = side_by_side(
-        rows, ["id_escola"], "fonte", numbers, _SHEET_TEXTS, number, keep_last=False
-    )
     return project(
-        wide.where("dsu.present"),
+        _sheets_per_school(sheets, region, _SHEET_TEXTS).where("dsu.present"),
         "id_escola",
         ano=whole("dsu.nu_ano_censo"),
         id_municipio=offered("dsu.co_municipio"),
         localizacao=offered("dsu.no_categoria"),
         rede="dsu.no_dependencia",
         **{MANAGEMENT_LEVEL: offered("icg.complex")},
-        **{stage.ideb: f"{stage.ideb_sheet}.{_OBSERVED}" for stage in GRADED_STAGES},
-        **{
-            stage.block: record({measure: _measure(stage, measure) for measure in stage.measures})
-            for stage in STAGES
-        },
+        **_record_measures(),
+    )
+
+
+def school_measures(sheets: DataFrame, region: Region = NORTHEAST) -> DataFrame:
+    """The measures of ``indicator_records`` and the latest ``inse_valor``, in a single pass."""
+    measures = {name: f"IF(dsu.present, {sql}, NULL)" for name, sql in _record_measures().items()}
+    wide = _sheets_per_school(sheets, region, {}, latest=["inse"])
+    results = {name: f"inse.{cell}" for name, cell in _RESULTS["inse"].items()}
+    return project(wide, "id_escola", **measures, **results)
+
+
+def _sheets_per_school(
+    sheets: DataFrame,
+    region: Region,
+    texts: Mapping[str, Sequence[str]],
+    latest: Sequence[str] = (),
+) -> DataFrame:
+    """The region's public schools side by side, and the ``latest`` results sheets of any school."""
+    numbers = defaultdict(list, {stage.ideb_sheet: [_OBSERVED] for stage in GRADED_STAGES})
+    numbers |= {sheet: list(_RESULTS[sheet].values()) for sheet in latest}
+    for stage in STAGES:
+        for measure in stage.measures:
+            sheet, columns = _cells(stage, measure)
+            numbers[sheet] += columns
+    # The quality-index sheets do not tell ownership.
+    public = f"({is_in('no_dependencia', PUBLIC_NETWORKS)} OR startswith(fonte, 'ideb_'))"
+    unfiltered = is_in("fonte", latest)
+    rows = project(
+        sheets.where(f"{region.has_state('sg_uf')} AND {public} OR {unfiltered}"),
+        "*",
+        id_escola=f"IF({unfiltered}, co_entidade, {offered('co_entidade')})",
     )
+    return side_by_side(rows, ["id_escola"], "fonte", numbers, texts, number, keep_last=latest)
+
+
+def _record_measures() -> dict[str, Sql]:
+    return {stage.ideb: f"{stage.ideb_sheet}.{_OBSERVED}" for stage in GRADED_STAGES} | {
+        stage.block: record({measure: _measure(stage, measure) for measure in stage.measures})
+        for stage in STAGES
+    }
 
 
 def _cells(stage: Stage, measure: str) -> tuple[str, list[str]]:
@@ -95,18 +118,15 @@ def _measure(stage: Stage, measure: str) -> Sql:
     return cells[0] if len(cells) == 1 else f"double({sum_or_null(map(as_decimal, cells))})"
 
 
-def school_results(sheets: DataFrame, sources: Sequence[str] = tuple(_RESULTS)) -> DataFrame:
-    """Each school's latest socioeconomic index and its observed and target quality scores.
-
-    ``sources`` can narrow this to the fields of some of the three sheets.
-    """
-    numbers = {sheet: list(_RESULTS[sheet].values()) for sheet in sources}
+def school_results(sheets: DataFrame) -> DataFrame:
+    """Each school's latest socioeconomic index and its observed and target quality scores."""
+    numbers = {sheet: list(cells.values()) for sheet, cells in _RESULTS.items()}
     texts = {"inse": ["inse_classificacao"]}
     return project(
-        side_by_side(sheets, ["co_entidade"], "fonte", numbers, texts, number, keep_last=True),
+        side_by_side(sheets, ["co_entidade"], "fonte", numbers, texts, number, keep_last=_RESULTS),
         "co_entidade",
         inse_classificacao=offered("inse.inse_classificacao"),
-        **{name: f"{sheet}.{cell}" for sheet in sources for name, cell in _RESULTS[sheet].items()},
+        **{name: f"{sheet}.{cell}" for sheet in _RESULTS for name, cell in _RESULTS[sheet].items()},
     )
 
 

@@ -16,6 +16,7 @@ from tractwise.operators.merge import (
     upsert_fields,
 )
 from tractwise.operators.relational import last_per_key, project
+from tractwise.plans.readers import SCHOOLS
 from tractwise.plans.schools.documents import (
     SCHOOL_DOCUMENTS,
     SCHOOL_ID,
@@ -31,8 +32,6 @@ from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import NORTHEAST
 
-SCHOOLS = "escolas"
-
 _KEYS = ("escola_id_inep", "co_entidade")
 _LOADABLE = "escola_id_inep != '' AND localizacao IS NOT NULL"
 
@@ -70,24 +69,31 @@ def patch_documents(
 ) -> DataFrame:
     """Apply updates by ``school_id`` to every document of that school and publish the result.
 
-    A school without a document gets one. The result has each document's ``school_id``.
+    A school without a document gets one. The result has each document's ``school_id``. An update
+    with a padded or blank id matches no school, but does match the document that it once inserted.
     """
-    target = project(current_school_documents(tables, warehouse), "*", school_id=SCHOOL_ID)
     updates = project(updates, "*", escola_id_inep="school_id")
+    # Only a patch inserts documents with an untidy id, and those have no doc_id.
+    matched_by = f"IF(doc_id IS NULL, coalesce(escola_id_inep, {SCHOOL_ID}), {SCHOOL_ID})"
+    target = project(current_school_documents(tables, warehouse), "*", school_id=matched_by)
     rules = replace(rules, on_insert=(*rules.on_insert, "escola_id_inep"))
     merged = upsert_fields(target, updates, ["school_id"], rules).drop("school_id")
     return project(warehouse.publish(SCHOOLS, merged), "*", school_id=SCHOOL_ID)
 
 
+def build_and_load(tables: Tables, warehouse: Warehouse) -> DataFrame:
+    """Write the documents of the input tables' schools, load them, and return all documents."""
+    records = indicator_records(tables.optional("indicator_sheets"))
+    documents = build_documents(geocoded_schools(tables, warehouse), records)
+    return load_documents(warehouse.write(SCHOOL_DOCUMENTS, documents), tables, warehouse)
+
+
 def publish_schools(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the school documents, each replacing those under its current or legacy key."""
-    tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    records = indicator_records(tables.optional("indicator_sheets"))
-    documents = build_documents(geocoded_schools(tables, warehouse), records)
     return project(
-        load_documents(warehouse.write(SCHOOL_DOCUMENTS, documents), tables, warehouse),
+        build_and_load(Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)),
         *_KEYS,
         outcome=outcome_with_match_as("replaced"),
         escola_nome="escola_nome",

@@ -144,7 +144,7 @@ def _evaluate(
     }
     texts = {"basico": labels} if labels else {}
     parse = partial(number, decimal_comma=True)
-    cells = side_by_side(themes, AREA_KEY, "tema", numbers, texts, parse, keep_last=True)
+    cells = side_by_side(themes, AREA_KEY, "tema", numbers, texts, parse, keep_last=numbers | texts)
     qualified = {
         name: _VARIABLE.sub(lambda match: f"{_THEME_OF[match[0]]}.{match[0]}", formula)
         for name, formula in formulas.items()

@@ -12,12 +12,13 @@ from tractwise.operators.merge import FieldRules
 from tractwise.operators.relational import never_broadcast, project, union_all, unpivot
 from tractwise.plans.area_documents import AreaDocuments
 from tractwise.plans.geography.layers import write_map_outlines
+from tractwise.plans.ingest.boundaries import level_boundaries
 from tractwise.plans.quality.census_inputs import municipal_gate_passes
 from tractwise.plans.quality.indicators import profile_warnings
 from tractwise.plans.socioeconomic import indicators
 from tractwise.plans.socioeconomic.indicators import POPULATION, PROFILE, PROVENANCE, area_profiles
 from tractwise.session import run_together
-from tractwise.sources.tables import Tables
+from tractwise.sources.tables import Tables, empty_table
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import AREA_KEY, LEVELS, MUNICIPALITY, NEIGHBOURHOOD, TRACT
 
@@ -75,7 +76,7 @@ def publish_level(
         documents.upsert(level, _as_updates(level, stored), _RULES[level])
         return stored
 
-    draw = partial(write_map_outlines, tables.optional("boundaries"), level, warehouse)
+    draw = partial(write_map_outlines, level_boundaries(tables, warehouse, level), level, warehouse)
     stored, outlines = run_together(warehouse.spark, [write, draw])
     updates = _as_updates(level, stored).join(never_broadcast(outlines), "cd_area", "left")
     undrawn = stored.join(outlines, "cd_area", "left_anti")
@@ -90,6 +91,13 @@ def profile_table(level: str) -> str:
     return f"gold/socioeconomic/{level}"
 
 
+def stored_profiles(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """Some indicators of every area in the warehouse's indicator tables; an absent one is empty."""
+    none = area_profiles(empty_table(warehouse.spark, "census_themes"), names=list(names))
+    tables = filter(warehouse.has, map(profile_table, LEVELS))
+    return union_all([none, *map(warehouse.read, tables)]).select(*AREA_KEY, "uf", *names)
+
+
 def write_profiles(level: str, profiles: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write a level's indicator table, and warn of what looks wrong in it."""
     name, report = profile_table(level), warehouse.report

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractwise.plans.ingest.boundaries import ingest_boundaries
 from tractwise.plans.ingest.census_themes import as_census_themes, ingest_themes
 from tractwise.plans.quality.census_inputs import municipal_gate_passes
 from tractwise.plans.socioeconomic.indicators import FORMULAS, PROFILE, area_profiles
@@ -13,10 +14,9 @@ from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import LEVELS, MUNICIPALITY, NORTHEAST, Region
 
 
-def run_socioeconomic(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
+def load_census(
+    tables: Tables,
+    warehouse: Warehouse,
     levels: Sequence[str] = LEVELS,
     region: Region = NORTHEAST,
     enforce_gate: bool = True,
@@ -27,11 +27,13 @@ def run_socioeconomic(
     The municipal themes must pass the input gate before anything is published; without
     ``enforce_gate`` a failure is only reported. A stopped run can simply be started again.
     Readers have always had a null for the number of dwellings; ``with_dwellings`` fills it.
+    Without a ``boundaries`` table, the outlines come from the landed boundary files.
     """
-    tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     report = warehouse.report
     with report.stage("ingest"):
         records = ingest_themes(tables.read("landed_files"), warehouse, region, levels)
+        if not tables.has("boundaries"):
+            ingest_boundaries(tables.read("landed_files"), warehouse)
     themes = as_census_themes(records)
     if MUNICIPALITY in levels:
         with report.stage("input_gate"):
@@ -43,6 +45,20 @@ def run_socioeconomic(
         return publish_levels(profiles, tables, warehouse)
 
 
+def run_socioeconomic(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    levels: Sequence[str] = LEVELS,
+    region: Region = NORTHEAST,
+    enforce_gate: bool = True,
+    with_dwellings: bool = False,
+) -> DataFrame:
+    """Run the census side from raw archives, by default stopping if the input gate fails."""
+    tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    return load_census(tables, warehouse, levels, region, enforce_gate, with_dwellings)
+
+
 def socioeconomic_full_run(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -33,17 +33,19 @@ def status_of(error: Exception) -> str:
 
 
 def open_archive(content: bytes) -> zipfile.ZipFile:
-    """The archive held by a file's bytes.
-
-    Its checksums are verified first, in constant memory, so that a reader can hand records on as
-    it goes without finding the damage halfway.
-    """
+    """The archive held by a file's bytes. Reading a member to its end verifies its checksum."""
     if not content:
         raise UnusableFile("empty")
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    if archive.testzip() is not None:
-        raise UnusableFile("unreadable")
-    return archive
+    return zipfile.ZipFile(io.BytesIO(content))
+
+
+def verify(archive: zipfile.ZipFile, but: zipfile.ZipInfo | None = None) -> None:
+    """Check all members, in constant memory, but for one that is going to be read anyway."""
+    for member in archive.infolist():
+        if member is not but:
+            with archive.open(member) as stream:
+                while stream.read(1 << 20):
+                    pass
 
 
 def find_member(archive: zipfile.ZipFile, suffix: str, containing: str = "") -> zipfile.ZipInfo:

@@ -2,21 +2,27 @@
 
 import csv
 import io
+import re
 import sys
-import zipfile
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from typing import IO
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.functions.sql import identifier, named
+from tractwise.functions.sql import identifier
+from tractwise.operators.lineage import broadcast_if_small, staged
+from tractwise.operators.ranking import running_total
+from tractwise.operators.relational import aggregate, project
 
 _ENCODING = "latin-1"
 _DELIMITER = ";"
 BLOCK_BYTES = 1 << 22
-_RAGGED_BATCH_ROWS = 5_000
+
+# A quote opens a field only at its start. One that is still open runs to the end of the text.
+_QUOTED_FIELD = re.compile(rb'"(?<![^;\r\n]")(?:[^"]++|"")*+("|\Z)')
 
 
 def scan_extracted(
@@ -24,6 +30,7 @@ def scan_extracted(
 ) -> DataFrame:
     """The wanted lower-case columns, all text, of the matching files at any depth of a folder.
 
+    ``file_id`` numbers the files by path, and ``record_no`` the records of each, both from 1.
     An absent column is null. Files whose headers differ fail the job rather than be misread.
     """
     table = spark.read.csv(
@@ -38,68 +45,102 @@ def scan_extracted(
         recursiveFileLookup=True,
     )
     found = {name.lower(): identifier(name) for name in table.columns}
-    return table.selectExpr(*named({name: found.get(name, "string(NULL)") for name in wanted}))
-
-
-def read_header(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> list[str]:
-    """The column names of a member, in lower case."""
-    return [name.lower() for name in next(_rows(archive, member), [])]
+    # A file whose fields may hold line breaks is read by one task, so its rows count up in order.
+    rows = staged(
+        project(
+            table,
+            _path="_metadata.file_path",
+            _serial="monotonically_increasing_id()",
+            **{name: found.get(name, "string(NULL)") for name in wanted},
+        )
+    )
+    files = running_total(aggregate(rows, ["_path"], _first="min(_serial)"), [], ["_path"])
+    return rows.join(broadcast_if_small(files), "_path").selectExpr(
+        "running AS file_id", "_serial - _first + 1 AS record_no", *wanted
+    )
 
 
-def read_columns(
-    archive: zipfile.ZipFile, member: zipfile.ZipInfo, wanted: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Batches of the wanted lower-case columns, all text, in file order.
+def cut_records(stream: IO[bytes]) -> Iterator[pa.RecordBatch]:
+    """A file in pieces of raw records, one per row, found without looking at their fields.
 
-    Empty fields, absent columns and the end of a short record are null. Surplus fields and empty
-    lines are ignored. Of two columns with one name, the first counts.
+    Every piece, and there is at least one, carries the header line. Empty lines are no records.
+    """
+    header, text, more = None, b"", True
+    while more:
+        block = stream.read(max(BLOCK_BYTES, len(text)))
+        text, more = text + block, bool(block) and bool(stream.peek(1))
+        bounds = np.append(0, _record_ends(text, is_last=not more))
+        if header is None and len(bounds) > 1:
+            header, bounds = text[: bounds[1]], bounds[1:]
+        if len(bounds) > 1 or not more:
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
+            records = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+            yield pa.record_batch({"record": records}, metadata={"header": header or b""})
+        text = text[bounds[-1] :]
+
+
+def header_of(piece: pa.RecordBatch) -> list[str]:
+    """The column names of a piece, in lower case."""
+    return [name.lower() for name in next(_rows(piece.schema.metadata[b"header"]), [])]
+
+
+def parse_records(piece: pa.RecordBatch, wanted: Sequence[str]) -> dict[str, pa.Array]:
+    """The wanted lower-case columns of a piece, all text.
+
+    Empty fields, absent columns and the end of a short record are null. Surplus fields are
+    ignored. Of two columns with one name, the first counts.
     """
-    header = read_header(archive, member)
-    positions = [header.index(name) if name in header else None for name in wanted]
-    done = 0
+    header, text = header_of(piece), b"".join(piece["record"].to_numpy(zero_copy_only=False))
+    positions = {name: header.index(name) for name in wanted if name in header}
     try:
-        for batch in _regular_batches(archive, member, len(header), positions):
-            yield batch.slice(0 if done else 1).rename_columns(list(wanted))
-            done += batch.num_rows
+        found = _regular_columns(text, len(header), positions)
     except pa.ArrowInvalid:
-        # Arrow's reader is much faster but stops at a record of another length: go on from there.
-        rows = islice(_rows(archive, member), max(done, 1), None)
-        while chunk := list(islice(rows, _RAGGED_BATCH_ROWS)):
-            yield pa.record_batch([_column(chunk, at) for at in positions], names=list(wanted))
-
-
-def _regular_batches(
-    archive: zipfile.ZipFile, member: zipfile.ZipInfo, width: int, positions: list[int | None]
-) -> Iterator[pa.RecordBatch]:
-    """The columns at ``positions``, header line included."""
-    chosen = [f"absent{index}" if at is None else str(at) for index, at in enumerate(positions)]
-    return arrow_csv.open_csv(
-        archive.open(member),
+        # Arrow's reader is much faster, but refuses a record of another length.
+        rows = list(_rows(text))
+        found = {
+            name: pa.array([(at < len(row) and row[at]) or None for row in rows], pa.string())
+            for name, at in positions.items()
+        }
+    absent = pa.nulls(piece.num_rows, pa.string())
+    return {name: found.get(name, absent) for name in wanted}
+
+
+def _record_ends(text: bytes, is_last: bool) -> np.ndarray:
+    """The offsets just after each record: after a line break outside quotes that follows data."""
+    data = np.frombuffer(text, np.uint8)
+    quotes = np.flatnonzero(data == ord('"'))
+    opening = quotes[0::2]
+    if not np.isin(data[opening[opening > 0] - 1], list(b';"\r\n')).all():
+        fields = _QUOTED_FIELD.finditer(text)
+        quotes = [at for field in fields for at in (field.start(), field.start(1))]
+    breaks = np.flatnonzero((data == ord("\n")) | (data == ord("\r")))
+    breaks = breaks[np.searchsorted(quotes, breaks) % 2 == 0]
+    if is_last:
+        breaks = np.append(breaks, len(text))
+    return np.minimum(breaks[np.diff(breaks, prepend=-1) > 1] + 1, len(text))
+
+
+def _regular_columns(text: bytes, width: int, positions: dict[str, int]) -> dict[str, pa.Array]:
+    chosen = list(map(str, positions.values()))
+    table = arrow_csv.read_csv(
+        pa.py_buffer(text.decode(_ENCODING).encode()),
         arrow_csv.ReadOptions(
             column_names=list(map(str, range(width))),
-            encoding=_ENCODING,
-            block_size=BLOCK_BYTES,
+            block_size=2 * len(text) + 1,
             use_threads=False,
         ),
         arrow_csv.ParseOptions(delimiter=_DELIMITER, newlines_in_values=True),
         arrow_csv.ConvertOptions(
             column_types=dict.fromkeys(chosen, pa.string()),
             include_columns=chosen,
-            include_missing_columns=True,
             null_values=[""],
             strings_can_be_null=True,
         ),
     )
+    return {name: table[str(at)].combine_chunks() for name, at in positions.items()}
 
 
-def _rows(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[list[str]]:
+def _rows(text: bytes) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(archive.open(member), _ENCODING, newline="")
-    return filter(None, csv.reader(text, delimiter=_DELIMITER))
-
-
-def _column(rows: list[list[str]], position: int | None) -> pa.Array:
-    if position is None:
-        return pa.nulls(len(rows), pa.string())
-    cells = [row[position] or None if position < len(row) else None for row in rows]
-    return pa.array(cells, pa.string())
+    lines = io.StringIO(text.decode(_ENCODING), newline="")
+    return filter(None, csv.reader(lines, delimiter=_DELIMITER))

@@ -16,6 +16,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_COMMIT_MARKER}")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files below a folder."""
+    location = _hadoop_path(spark, path)
+    return _file_system(spark, location).getContentSummary(location).getLength()
+
+
 def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The ascending numbers of the folder's children that are named ``<prefix><number>``."""
     if not exists(spark, path):

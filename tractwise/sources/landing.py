@@ -1,14 +1,12 @@
 """Turn a table of downloaded files into a table of records, in parallel also within a file.
 
-Only one task can inflate a compressed file, so that task does little else: it streams the file out
-in self-contained pieces. A small file is one piece and is parsed on the spot. The pieces of large
-files are shuffled and parsed by many tasks.
+Only one task can inflate a compressed file, so that task does little else: it cuts the raw bytes
+into self-contained pieces. Those are shuffled, and parsed and filtered by many tasks.
 
 Records carry ``file_id`` and ``record_no``. A file that cannot be used, wherever the damage is,
 gives one row with a ``problem`` and no records, and never fails the job.
 """
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice
@@ -21,8 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tractwise.functions.sql import Sql
-from tractwise.operators.lineage import broadcast_if_small, observed, staged
+from tractwise.operators.lineage import broadcast_if_small, observed, scratch_path
 from tractwise.operators.relational import aggregate, lookup, union_all
+from tractwise.sources import folders
 from tractwise.sources.archives import DAMAGE, UnusableFile, status_of
 from tractwise.sources.schemas import text_columns
 
@@ -33,8 +32,8 @@ FILE_COLUMNS = ("file_id", "file_path", "kind", "nivel", "dataset", "uf")
 FILE_ORDER = "struct(file_id, record_no)"
 
 _TASKS_PER_SCAN_PARTITION = 4
-_PIECES_PER_TASK = 32
-_RECORDS_PER_FILE = 20_000
+_STAGED_BYTES_PER_TASK = 1 << 20
+_FILE_SCHEMA = f"file_id bigint, {text_columns(FILE_COLUMNS[1:])}, problem string, record_no bigint"
 
 
 def as_columns(piece: pa.RecordBatch) -> Columns:
@@ -56,9 +55,7 @@ class FileFormat:
 
 def spread(files: DataFrame) -> DataFrame:
     """Deal the files out to more tasks than their compressed size would get them."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = _TASKS_PER_SCAN_PARTITION * files.rdd.getNumPartitions()
-    return files.repartition(max(cores, tasks), "file_id")
+    return files.repartition(_tasks(files), "file_id")
 
 
 def current_file_ids(landed: DataFrame) -> DataFrame:
@@ -66,78 +63,83 @@ def current_file_ids(landed: DataFrame) -> DataFrame:
     return aggregate(landed, ["file_path"], file_id="max(file_id)").drop("file_path")
 
 
-def current_files(landed: DataFrame, wanted: Sql) -> DataFrame:
-    """The wanted files that no later download has replaced, spread over the tasks."""
-    return spread(landed.where(wanted)).join(current_file_ids(landed), "file_id", "left_semi")
+def current_files(landed: DataFrame, wanted: Sql = "true") -> DataFrame:
+    """The wanted files that no later download has replaced. While those are few, no bytes move."""
+    replaced = landed.where(wanted).join(current_file_ids(landed), "file_id", "left_anti")
+    return landed.where(wanted).join(
+        broadcast_if_small(replaced.select("file_id")), "file_id", "left_anti"
+    )
 
 
-def decode(files: DataFrame, file_format: FileFormat) -> DataFrame:
-    """The records and problems of all files, computed once and staged."""
-    schema = StructType.fromDDL(
-        f"file_id bigint, {text_columns(FILE_COLUMNS[1:])}, problem string, record_no bigint,"
-        f" {file_format.columns}, piece binary"
+def decode(files: DataFrame, file_format: FileFormat, keep: Sql = "true") -> DataFrame:
+    """The problems of all files and the records to ``keep``, computed once and staged."""
+    pieces = StructType.fromDDL(f"{_FILE_SCHEMA}, piece binary, is_part boolean")
+    records = StructType.fromDDL(f"{_FILE_SCHEMA}, {file_format.columns}, is_part boolean")
+    spark, tasks = files.sparkSession, _tasks(files)
+    parsed, observation = observed(
+        files.select(*FILE_COLUMNS, "content")
+        .mapInArrow(_Reader(file_format, to_arrow_schema(pieces)).cut, pieces)
+        .repartition(tasks)
+        .mapInArrow(_Reader(file_format, to_arrow_schema(records)).parse, records)
+        .where(f"problem IS NOT NULL OR ({keep})"),
+        damaged_parts="count_if(is_part AND problem IS NOT NULL)",
     )
-    reader = _Reader(file_format, to_arrow_schema(schema))
-    opened = files.selectExpr(*FILE_COLUMNS, "content").mapInArrow(reader.read, schema)
-    opened, observation = observed(opened, pieces="count(piece)")
-    opened, found = staged(opened), observation.get
-    if not found["pieces"]:
-        # Many tables are written from the records, and a small load should not shatter them.
-        return opened.drop("piece").coalesce(2 + found["rows"] // _RECORDS_PER_FILE)
-
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(found["pieces"] / _PIECES_PER_TASK))
-    pieces = opened.where("piece IS NOT NULL").selectExpr(*FILE_COLUMNS, "record_no", "piece")
-    parsed = staged(pieces.repartition(tasks).mapInArrow(reader.read, schema))
-    rows = opened.where("piece IS NULL").unionByName(parsed).drop("piece")
-    failures = rows.where("problem IS NOT NULL")
-    if failures.isEmpty():
+    parsed, path = parsed.drop("is_part"), scratch_path(spark, "records")
+    parsed.write.parquet(path)
+    # Many tables are written from the records, and a small load should not shatter them.
+    rows = spark.read.schema(parsed.schema).parquet(path)
+    rows = rows.coalesce(2 + folders.size(spark, path) // _STAGED_BYTES_PER_TASK)
+    if not observation.get["damaged_parts"]:
         return rows
     # Damage in one piece takes back the records of the file's other pieces.
-    problems = broadcast_if_small(aggregate(failures, FILE_COLUMNS, problem="min(problem)"))
+    failures = aggregate(rows.where("problem IS NOT NULL"), FILE_COLUMNS, problem="min(problem)")
+    problems = broadcast_if_small(failures)
     intact = lookup(rows, problems.selectExpr("file_id"), ["file_id"], "left_anti")
     return union_all([intact, problems])
 
 
+def _tasks(files: DataFrame) -> int:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(cores, _TASKS_PER_SCAN_PARTITION * files.rdd.getNumPartitions())
+
+
 @dataclass(frozen=True)
 class _Reader:
-    """The part of ``decode`` that runs in tasks."""
+    """The parts of ``decode`` that run in tasks. ``is_part`` marks a file of several pieces."""
 
     file_format: FileFormat
     schema: pa.Schema
 
-    def read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Open rows that hold a file's ``content``, and parse those that hold a ``piece``."""
-        for batch in batches:
-            for index in range(batch.num_rows):
-                (row,) = batch.slice(index, 1).to_pylist()
-                try:
-                    if "content" in row:
-                        yield from self._open(row)
-                    else:
-                        piece = pa.ipc.open_stream(row["piece"]).read_next_batch()
-                        yield self._parse(row, piece, row["record_no"])
-                except (UnusableFile, *DAMAGE) as error:
-                    yield self._rows(row, {"problem": [status_of(error)]})
-
-    def _open(self, file: File) -> Iterator[pa.RecordBatch]:
-        pieces = self.file_format.split(file)
-        leading, first_record = list(islice(pieces, 2)), 1
-        for piece in chain(leading, pieces):
-            if len(leading) == 1:
-                yield self._parse(file, piece, first_record)
-            else:
-                yield self._rows(file, {"record_no": [first_record], "piece": [_packed(piece)]})
-            first_record += piece.num_rows
-
-    def _parse(self, file: File, piece: pa.RecordBatch, first_record: int) -> pa.RecordBatch:
-        numbers = np.arange(first_record, first_record + piece.num_rows)
-        return self._rows(file, {"record_no": numbers, **self.file_format.parse(piece)})
+    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn each file's ``content`` into pieces."""
+        for file in _one_by_one(batches):
+            first_record, is_part = 1, False
+            try:
+                pieces = self.file_format.split(file)
+                is_part = len(leading := list(islice(pieces, 2))) > 1
+                for piece in chain(leading, pieces):
+                    row = {"record_no": [first_record], "piece": [_packed(piece)]}
+                    yield self._rows({**file, "is_part": is_part}, row)
+                    first_record += piece.num_rows
+            except (UnusableFile, *DAMAGE) as error:
+                yield self._rows({**file, "is_part": is_part}, {"problem": [status_of(error)]})
+
+    def parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn each ``piece`` into records."""
+        for row in _one_by_one(batches):
+            try:
+                if row["problem"]:
+                    raise UnusableFile(row["problem"])
+                piece = pa.ipc.open_stream(row["piece"]).read_next_batch()
+                numbers = np.arange(piece.num_rows) + row["record_no"]
+                yield self._rows(row, {"record_no": numbers, **self.file_format.parse(piece)})
+            except (UnusableFile, *DAMAGE) as error:
+                yield self._rows(row, {"problem": [status_of(error)]})
 
     def _rows(self, file: File, columns: Columns) -> pa.RecordBatch:
         """The given columns, the file's own repeated in every row, and nulls in the rest."""
         size = len(next(iter(columns.values())))
-        constants = {name: file[name] for name in FILE_COLUMNS}
+        constants = {name: file[name] for name in (*FILE_COLUMNS, "is_part")}
         arrays = [
             pa.array(columns[field.name], field.type)
             if field.name in columns
@@ -147,9 +149,14 @@ class _Reader:
         return pa.record_batch(arrays, schema=self.schema)
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[File]:
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield from batch.slice(index, 1).to_pylist()
+
+
 def _packed(piece: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, piece.schema, options=options) as writer:
+    with pa.ipc.new_stream(sink, piece.schema) as writer:
         writer.write_batch(piece)
     return sink.getvalue().to_pybytes()

@@ -116,11 +116,34 @@ _PROJECTIONS = {
 
 
 def unprojector(system: str) -> Callable[[np.ndarray], np.ndarray]:
-    """The function from ``(n, 2)`` coordinates in the system of a .prj text to degrees.
+    """The function from ``(n, 2)`` coordinates in the system of a .prj text to Greenwich degrees.
 
-    A point that the projection cannot have produced comes out as NaN.
+    A point that is no place on earth in that system comes out as NaN. A text that is cut off, is
+    not tied to the earth, or has an unknown projection or unit of angle raises ``UnusableFile``.
     """
-    text = system.lower()
+    text = re.sub(r"\s+", "", system.lower())
+    angle = re.search(rf'unit\["[^"]*",{_NUMBER}', text.partition("projection[")[0])
+    in_degrees = not angle or abs(np.degrees(float(angle[1])) - 1) < 1e-3
+    whole = text.count("[") == text.count("]") > 0
+    if not (whole and in_degrees and text.startswith(("geogcs", "projcs"))):
+        raise UnusableFile("projected")
+    meridian = re.search(rf'primem\["[^"]*",{_NUMBER}', text)
+    locate = _inverse_projection(text) if text.startswith("projcs") else np.asarray
+
+    def to_degrees(xy: np.ndarray) -> np.ndarray:
+        lon, lat = locate(xy).T
+        on_earth = (abs(lon) <= 180) & (abs(lat) <= 90)
+        from_greenwich = _wrapped(lon + (float(meridian[1]) if meridian else 0.0))
+        return np.where(on_earth[:, None], np.column_stack([from_greenwich, lat]), np.nan)
+
+    return to_degrees
+
+
+def _wrapped(lon: np.ndarray) -> np.ndarray:
+    return np.where(abs(lon) > 180, lon - np.copysign(360, lon), lon)
+
+
+def _inverse_projection(text: str) -> Callable[[np.ndarray], np.ndarray]:
     name = re.search(r'projection\["([^"]*)"', text)
     spheroid = re.search(rf'spheroid\["[^"]*",{_NUMBER},{_NUMBER}', text)
     known = [f for pattern, f in _PROJECTIONS.items() if name and re.fullmatch(pattern, name[1])]
@@ -148,7 +171,8 @@ def unprojector(system: str) -> Callable[[np.ndarray], np.ndarray]:
 
     def to_degrees(xy: np.ndarray) -> np.ndarray:
         wanted = (xy - false_origin) * unit_m + forward(origin)
-        return np.degrees(_invert(forward, wanted, origin)) + (origin_lon, 0.0)
+        lon, lat = np.degrees(_invert(forward, wanted, origin)).T
+        return np.column_stack([np.where(abs(lon) <= 180, _wrapped(lon + origin_lon), np.nan), lat])
 
     return to_degrees
 
@@ -156,17 +180,19 @@ def unprojector(system: str) -> Callable[[np.ndarray], np.ndarray]:
 def _invert(
     forward: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    angles = np.repeat(start, len(wanted), axis=0)
+    """A point that is found stays put, so a vertex comes out the same in every outline."""
+    angles, open_rows = np.repeat(start, len(wanted), axis=0), np.arange(len(wanted))
     with np.errstate(all="ignore"):
         for _ in range(_NEWTON_STEPS):
-            reached = forward(angles)
-            miss_x, miss_y = (wanted - reached).T
-            found = hypot(miss_x, miss_y) <= _TOLERANCE_M
-            if found.all():
+            reached = forward(angles[open_rows])
+            missed = ~(hypot(*(wanted[open_rows] - reached).T) <= _TOLERANCE_M)
+            open_rows, reached = open_rows[missed], reached[missed]
+            if not len(open_rows):
                 break
-            (a, c), (b, d) = ((forward(angles + h) - reached).T / 1e-7 for h in 1e-7 * np.eye(2))
+            guess, (miss_x, miss_y) = angles[open_rows], (wanted[open_rows] - reached).T
+            (a, c), (b, d) = ((forward(guess + h) - reached).T / 1e-7 for h in 1e-7 * np.eye(2))
             step = np.column_stack([d * miss_x - b * miss_y, a * miss_y - c * miss_x])
-            # A point that is found stays put, so a vertex comes out the same in every outline.
-            angles[~found] += np.clip(step / (a * d - b * c)[:, None], -0.3, 0.3)[~found]
+            angles[open_rows] += np.clip(step / (a * d - b * c)[:, None], -0.3, 0.3)
             angles[:, 1] = np.clip(angles[:, 1], -1.5707, 1.5707)
-    return np.where(found[:, None], angles, np.nan)
+    angles[open_rows] = np.nan
+    return angles

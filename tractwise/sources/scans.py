@@ -1,6 +1,7 @@
 """Scans of the formats that the agencies publish, over a table of files. See ``landing``."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -12,50 +13,38 @@ from tractwise.functions.parsing import NOT_OFFERED
 from tractwise.functions.sql import Sql, literal
 from tractwise.operators.outlines.batch import to_coordinates
 from tractwise.operators.relational import project
-from tractwise.sources import delimited, shapefiles, workbooks
-from tractwise.sources.archives import UnusableFile, find_member, open_archive
-from tractwise.sources.landing import FILE_COLUMNS, Columns, File, FileFormat, decode
+from tractwise.sources import delimited, json_arrays, shapefiles, workbooks
+from tractwise.sources.archives import UnusableFile, find_member, open_archive, verify
+from tractwise.sources.landing import Columns, File, FileFormat, decode
 from tractwise.sources.projections import unprojector
 from tractwise.sources.schemas import text_columns
 
 SHAPES_PER_PIECE = 2_000
+ITEMS_PER_PIECE = 10_000
 
 _CELLS = "cells map<string, string>"
 
-# Spark's parser stops after the first value, so a file is parsed inside a list that goes on with
-# this marker. Only a file that is one array and nothing else lets the parser get that far.
-_END_MARKER = "end of the landed file"
-_JSON_AND_MARKER = (
-    f"from_json(concat('[', try_validate_utf8(string(content)), ',[\"{_END_MARKER}\"]]'),"
-    " 'array<array<string>>', map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"
-)
 
-
-def scan_csv_columns(files: DataFrame, member_word: str, columns: Sequence[str]) -> DataFrame:
+def scan_csv_columns(
+    files: DataFrame, member_word: str, columns: Sequence[str], keep: Sql = "true"
+) -> DataFrame:
     """Declared text columns of the zipped CSV file whose name contains ``member_word``."""
-
-    def split(file: File) -> Iterator[pa.RecordBatch]:
-        archive = open_archive(file["content"])
-        return delimited.read_columns(archive, find_member(archive, ".csv", member_word), columns)
-
-    return decode(files, FileFormat(text_columns(columns), split))
+    split = partial(_csv_pieces, member_word=member_word)
+    parse = partial(delimited.parse_records, wanted=columns)
+    return decode(files, FileFormat(text_columns(columns), split, parse), keep)
 
 
 def scan_csv_cells(files: DataFrame, key_columns: Sequence[str]) -> DataFrame:
     """All ``cells``, by lower-case header, of zipped CSV files that have one of ``key_columns``."""
 
-    def split(file: File) -> Iterator[pa.RecordBatch]:
-        archive = open_archive(file["content"])
-        member = find_member(archive, ".csv")
-        names = [name for name in dict.fromkeys(delimited.read_header(archive, member)) if name]
+    def parse(piece: pa.RecordBatch) -> Columns:
+        names = [name for name in dict.fromkeys(delimited.header_of(piece)) if name]
         if set(names).isdisjoint(key_columns):
             raise UnusableFile("no_key")
-        return delimited.read_columns(archive, member, names)
+        columns = delimited.parse_records(piece, names).values()
+        return {"cells": _cell_maps(names, list(columns), piece.num_rows)}
 
-    def parse(piece: pa.RecordBatch) -> Columns:
-        return {"cells": _cell_maps(piece.schema.names, piece.columns, piece.num_rows)}
-
-    return decode(files, FileFormat(_CELLS, split, parse))
+    return decode(files, FileFormat(_CELLS, _csv_pieces, parse))
 
 
 def scan_sheets(
@@ -90,6 +79,35 @@ def scan_sheets(
     return decode(files, FileFormat(_CELLS, split, parse))
 
 
+def scan_sheet_as_stored(files: DataFrame, sheet_name: str) -> DataFrame:
+    """The filled ``cells`` of each row below the first of one sheet of bare workbooks.
+
+    A cell is filed under its header. If it has none, or a column to its left has the same, it is
+    filed under ``column_<number>``. ``record_no`` is the sheet's own row number.
+    """
+
+    def split(file: File) -> Iterator[pa.RecordBatch]:
+        workbook, positions = workbooks.open_workbook(".xlsx", file["content"]), {}
+        for fragment in workbooks.fragments(workbook, sheet_name):
+            for position, name in sorted(fragment.row(1).items()):
+                if name:
+                    positions.setdefault(name, position)
+            header = {"names": list(positions), "positions": list(positions.values())}
+            yield pa.RecordBatch.from_pylist([{**header, "fragment": fragment._asdict()}])
+
+    def parse(piece: pa.RecordBatch) -> Columns:
+        (part,) = piece.to_pylist()
+        names = dict(zip(part["positions"], part["names"]))
+        rows = {
+            number: [(names.get(at, f"column_{at}"), text) for at, text in cells.items() if text]
+            for number, cells in workbooks.Fragment(**part["fragment"]).rows()
+            if number > 1 and any(cells.values())
+        }
+        return {"record_no": list(rows), "cells": list(rows.values())}
+
+    return decode(files, FileFormat(_CELLS, split, parse))
+
+
 def scan_shapefiles(files: DataFrame, reproject: bool = False) -> DataFrame:
     """The ``attributes`` and ``coordinates`` of zipped polygon shapefiles.
 
@@ -99,47 +117,43 @@ def scan_shapefiles(files: DataFrame, reproject: bool = False) -> DataFrame:
     def split(file: File) -> Iterator[pa.RecordBatch]:
         archive = open_archive(file["content"])
         system = shapefiles.coordinate_system(archive)
-        projected = not shapefiles.is_geographic(system)
-        if projected and not reproject:
+        if not (reproject or shapefiles.is_geographic(system)):
             raise UnusableFile("projected")
-        features = shapefiles.features(archive, unprojector(system) if projected else None)
-        for chunk in batched(features, SHAPES_PER_PIECE):
-            attributes, outlines = zip(*chunk)
-            yield pa.record_batch({
-                "attributes": pa.array(attributes, pa.map_(pa.string(), pa.string())),
-                "coordinates": to_coordinates(outlines),
-                "reprojected": [projected] * len(chunk),
-            })
-
-    columns = f"attributes map<string, string>, coordinates {COORDINATES_TYPE}, reprojected boolean"
-    return decode(files, FileFormat(columns, split))
+        return shapefiles.cut_records(archive, system, SHAPES_PER_PIECE)
 
+    def parse(piece: pa.RecordBatch) -> Columns:
+        system = shapefiles.system_of(piece)
+        outlines = shapefiles.shapes_of(piece, unprojector(system) if reproject else None)
+        return {
+            "attributes": list(shapefiles.attributes_of(piece)),
+            "coordinates": to_coordinates(outlines),
+            "reprojected": [not shapefiles.is_geographic(system)] * piece.num_rows,
+        }
 
-def with_json_items(files: DataFrame, wanted: Sql = "true") -> DataFrame:
-    """Add ``items``: the elements, as text, of each wanted file that is a JSON array; else null."""
-    parsed = project(files, "*", _values=f"IF({wanted}, {_JSON_AND_MARKER}, NULL)")
-    complete = f"get(_values, 1) = array('{_END_MARKER}')"
-    return project(parsed, *files.columns, items=f"IF({complete}, _values[0], NULL)")
+    columns = f"attributes map<string, string>, coordinates {COORDINATES_TYPE}, reprojected boolean"
+    return decode(files, FileFormat(columns, split, parse))
 
 
 def scan_json_objects(files: DataFrame, schema: str) -> DataFrame:
     """The elements of files that each hold one JSON array, read against a declared schema."""
-    items = with_json_items(files).selectExpr(
-        *FILE_COLUMNS,
-        "CASE WHEN length(content) = 0 THEN 'empty' WHEN items IS NULL THEN 'unreadable' END"
-        " AS problem",
-        "items",
-    )
-    objects = project(
-        items.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (position, item)"),
-        *FILE_COLUMNS,
-        "problem",
-        record_no="position + 1L",
-        fields=f"from_json(item, {literal(schema)})",
-    )
+
+    def split(file: File) -> Iterator[pa.RecordBatch]:
+        for items in batched(json_arrays.elements(file["content"]), ITEMS_PER_PIECE):
+            yield pa.record_batch({"item": items})
+
+    items = decode(files, FileFormat("item string", split))
+    objects = project(items, "* EXCEPT (item)", fields=f"from_json(item, {literal(schema)})")
     return objects.selectExpr("* EXCEPT (fields)", "fields.*")
 
 
+def _csv_pieces(file: File, member_word: str = "") -> Iterator[pa.RecordBatch]:
+    archive = open_archive(file["content"])
+    member = find_member(archive, ".csv", member_word)
+    verify(archive, but=member)
+    with archive.open(member) as stream:
+        yield from delimited.cut_records(stream)
+
+
 def _cell_maps(names: Sequence[str], columns: Sequence[pa.Array], rows: int) -> pa.MapArray:
     """Turn equally long text columns into one map from column name to text per row."""
     width = len(names)

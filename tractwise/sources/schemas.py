@@ -118,9 +118,15 @@ POSTAL_ENTRY = (
     f" {_COORDINATES}"
 )
 
+_FILES = (
+    "file_id bigint, file_path string, kind string, nivel string, dataset string, uf string,"
+    " content binary"
+)
+
 SCHEMAS = {
-    "landed_files": "file_id bigint, file_path string, kind string, nivel string, dataset string,"
-    " uf string, content binary",
+    "landed_files": _FILES,
+    "projected_archives": _FILES,
+    "dictionary_workbooks": _FILES,
     "school_census": text_columns(SCHOOL_COLUMNS),
     "indicator_sheets": f"row_no bigint, fonte string, {text_columns(SHEET_COLUMNS)}",
     "yearly_indicators": "row_no bigint, ano int, id_municipio string, id_escola string,"
@@ -140,7 +146,9 @@ SCHEMAS = {
     f" centroide {POINT_TYPE}, geometria {SHAPE_TYPE},"
     " educacao struct<totalEscolas: bigint, pctComInternet: double, mediaIdebAnosIniciais: double>,"
     " socioeconomico struct<anoReferencia: int, populacao: struct<total: bigint>,"
-    " saneamento: struct<pctAguaRedeGeral: double>>, total_escolas bigint,"
+    " saneamento: struct<pctAguaRedeGeral: double, pctEsgotoRedeGeral: double,"
+    " pctLixoColetado: double>, educacaoPopulacao: struct<taxaAnalfabetismo15Mais: double>>,"
+    " total_escolas bigint,"
     " pct_com_internet double, ano_referencia int, populacao struct<total: bigint>",
 }
 

@@ -6,15 +6,17 @@ from collections.abc import Callable, Iterator
 from typing import IO
 
 import numpy as np
+import pyarrow as pa
 
 from tractwise.operators.outlines.batch import nest_holes, signed_area
-from tractwise.sources.archives import find_member
+from tractwise.sources.archives import find_member, verify
 
 _ENCODING = "latin-1"
 _FILE_CODE = 9994
 _NULL_SHAPE = 0
 _POLYGON_SHAPES = (5, 15, 25)
 _END_OF_FIELDS = 0x0D
+_PIECE_BYTES = 1 << 21
 
 Polygons = list[list[np.ndarray]]
 
@@ -31,20 +33,33 @@ def is_geographic(system: str) -> bool:
     return system.startswith("GEOGCS")
 
 
-def features(
-    archive: zipfile.ZipFile, to_degrees: Callable[[np.ndarray], np.ndarray] | None = None
-) -> Iterator[tuple[dict[str, str | None], Polygons | None]]:
-    """Each record's attributes, by lower-case name, and its polygons as stored, without repair."""
-    with (
-        archive.open(find_member(archive, ".dbf")) as table,
-        archive.open(find_member(archive, ".shp")) as shapes,
-    ):
-        yield from zip(_attributes(table), _shapes(shapes, to_degrees), strict=True)
-
-
-def _attributes(stream: IO[bytes]) -> Iterator[dict[str, str | None]]:
-    count, header_size, record_size = struct.unpack("<4xIHH20x", stream.read(32))
-    header = _read_exactly(stream, header_size - 32)
+def cut_records(archive: zipfile.ZipFile, system: str, per_piece: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of undecoded attribute and shape records, which carry the fields and the system."""
+    shape_member = find_member(archive, ".shp")
+    verify(archive, but=shape_member)
+    with archive.open(find_member(archive, ".dbf")) as table, archive.open(shape_member) as shapes:
+        count, header_size, record_size = struct.unpack("<4xIHH20x", table.read(32))
+        layout = {"fields": _read_exactly(table, header_size - 32), "system": system}
+        rows = (_read_exactly(table, max(record_size, 1)) for _ in range(count))
+        piece, size = [], 0
+        for row, shape in zip(rows, _shape_records(shapes), strict=True):
+            piece.append({"row": row, "shape": shape})
+            size += len(row) + len(shape)
+            if len(piece) == per_piece or size >= _PIECE_BYTES:
+                yield pa.RecordBatch.from_pylist(piece, metadata=layout)
+                piece, size = [], 0
+    if piece:
+        yield pa.RecordBatch.from_pylist(piece, metadata=layout)
+
+
+def system_of(piece: pa.RecordBatch) -> str:
+    """The text that describes the coordinates of a piece."""
+    return piece.schema.metadata[b"system"].decode()
+
+
+def attributes_of(piece: pa.RecordBatch) -> Iterator[dict[str, str | None]]:
+    """Each record's attributes, by lower-case name."""
+    header = piece.schema.metadata[b"fields"]
     # The first byte of a record is a deletion mark, not part of any field.
     fields, offset = {}, 1
     for start in range(0, len(header), 32):
@@ -54,29 +69,43 @@ def _attributes(stream: IO[bytes]) -> Iterator[dict[str, str | None]]:
         name = name.partition(b"\0")[0].decode(_ENCODING).lower()
         fields.setdefault(name, slice(offset, offset + width))
         offset += width
-    for _ in range(count):
-        text = _read_exactly(stream, max(record_size, 1)).decode(_ENCODING)
+    for row in piece["row"].to_pylist():
+        text = row.decode(_ENCODING)
         yield {name: text[span].rstrip(" \0") or None for name, span in fields.items()}
 
 
-def _shapes(
-    stream: IO[bytes], to_degrees: Callable[[np.ndarray], np.ndarray] | None
-) -> Iterator[Polygons | None]:
+def shapes_of(
+    piece: pa.RecordBatch, to_degrees: Callable[[np.ndarray], np.ndarray] | None = None
+) -> list[Polygons | None]:
+    """Each record's polygons as stored, without repair."""
+    shapes = list(map(_ring_starts_and_vertices, piece["shape"].to_pylist()))
+    vertices = [xy for _, xy in shapes]
+    if to_degrees:
+        ends = np.cumsum(list(map(len, vertices)))
+        vertices = np.split(to_degrees(np.concatenate(vertices)), ends)
+    return [
+        None if starts is None else _polygons(np.split(xy, starts)[1:])
+        for (starts, _), xy in zip(shapes, vertices)
+    ]
+
+
+def _shape_records(stream: IO[bytes]) -> Iterator[bytes]:
     if struct.unpack(">i96x", stream.read(100)) != (_FILE_CODE,):
         raise ValueError("not a shapefile")
     while head := stream.read(8):
         (words,) = struct.unpack(">4xi", head)
-        record = _read_exactly(stream, 2 * words)
-        (shape_type,) = struct.unpack_from("<i", record)
-        if shape_type == _NULL_SHAPE:
-            yield None
-            continue
-        if shape_type not in _POLYGON_SHAPES:
-            raise ValueError("not a polygon shapefile")
-        parts, points = struct.unpack_from("<II", record, 36)
-        starts = np.frombuffer(record, "<i4", parts, 44)
-        xy = np.frombuffer(record, "<f8", 2 * points, 44 + 4 * parts).reshape(-1, 2)
-        yield _polygons(np.split(to_degrees(xy) if to_degrees else xy, starts)[1:])
+        yield _read_exactly(stream, 2 * words)
+
+
+def _ring_starts_and_vertices(record: bytes) -> tuple[np.ndarray | None, np.ndarray]:
+    (shape_type,) = struct.unpack_from("<i", record)
+    if shape_type == _NULL_SHAPE:
+        return None, np.empty((0, 2))
+    if shape_type not in _POLYGON_SHAPES:
+        raise ValueError("not a polygon shapefile")
+    parts, points = struct.unpack_from("<II", record, 36)
+    xy = np.frombuffer(record, "<f8", 2 * points, 44 + 4 * parts).reshape(-1, 2)
+    return np.frombuffer(record, "<i4", parts, 44), xy
 
 
 def _polygons(rings: list[np.ndarray]) -> Polygons:

@@ -1,5 +1,6 @@
 """The input tables: one Parquet file or folder, ``<name>.parquet``, per table."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from tractwise.sources.schemas import OPEN_LAYOUTS, SCHEMAS
 
 @dataclass(frozen=True)
 class Tables:
-    """The folder that a job reads its inputs from."""
+    """The folder that a job reads its inputs from. Tables outside ``only`` count as absent."""
 
     spark: SparkSession
     folder: str
+    only: Collection[str] = tuple(SCHEMAS)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -24,10 +26,13 @@ class Tables:
         reader = self.spark.read if name in OPEN_LAYOUTS else self.spark.read.schema(SCHEMAS[name])
         return reader.parquet(self.path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether a table is there."""
+        return name in self.only and folders.exists(self.spark, self.path(name))
+
     def optional(self, name: str) -> DataFrame:
         """A table that counts as empty if it is absent."""
-        present = folders.exists(self.spark, self.path(name))
-        return self.read(name) if present else empty_table(self.spark, name)
+        return self.read(name) if self.has(name) else empty_table(self.spark, name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that are added to it."""

@@ -12,7 +12,7 @@ from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-from tractwise.sources.archives import UnusableFile, find_member, open_archive
+from tractwise.sources.archives import UnusableFile, find_member, open_archive, verify
 
 WORKBOOK_PART = "xl/workbook.xml"
 _RELATIONSHIPS_PART = "xl/_rels/workbook.xml.rels"
@@ -61,7 +61,9 @@ def open_workbook(file_path: str, content: bytes) -> zipfile.ZipFile:
     """A bare workbook, or the first one inside a ZIP archive."""
     archive = open_archive(content)
     if not file_path.endswith(".xlsx"):
-        archive = open_archive(archive.read(find_member(archive, ".xlsx")))
+        inner = find_member(archive, ".xlsx")
+        verify(archive, but=inner)
+        archive = open_archive(archive.read(inner))
     if WORKBOOK_PART not in archive.namelist():
         raise UnusableFile("no_member")
     return archive
@@ -69,12 +71,13 @@ def open_workbook(file_path: str, content: bytes) -> zipfile.ZipFile:
 
 def fragments(workbook: zipfile.ZipFile, sheet_name: str | None = None) -> Iterator[Fragment]:
     """The named or first listed sheet in fragments, cut without parsing its cells."""
-    strings = []
+    sheet, strings = workbook.getinfo(_sheet_part(workbook, sheet_name)), []
+    verify(workbook, but=sheet)
     if _SHARED_STRINGS_PART in workbook.namelist():
         with workbook.open(_SHARED_STRINGS_PART) as stream:
             strings = [_rich_text(item) for item in _elements(stream, "si")]
     last_row = 0
-    with workbook.open(_sheet_part(workbook, sheet_name)) as stream:
+    with workbook.open(sheet) as stream:
         for xml in _cut_between_rows(stream):
             numbers = map(int, set(_SHARED_STRING_CELL.findall(xml)))
             used = [number for number in numbers if number < len(strings)]
