@@ -16,7 +16,7 @@ def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
     links += [(rng.randrange(1000, 1300), rng.randrange(1000, 1300)) for _ in range(200)]
     groups = groups_of({node for link in links for node in link}, links)
     found = connected_components(frame(spark, "a int, b int", links + links[:5])).collect()
-    assert sorted(found) == sorted((n, min(group)) for n, group in groups.items() if n != min(group))
+    assert sorted(found) == sorted((n, min(groups[n])) for n in groups if n != min(groups[n]))
 
 
 def test_a_key_with_a_third_of_the_rows_is_dealt_out(spark):

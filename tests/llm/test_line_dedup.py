@@ -90,7 +90,8 @@ def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, like_a
 
 
 def test_odd_rows_keep_their_columns(spark):
-    rows = [(5, "Same line\nmine\n\nsame, line"), (None, "same line\nother"), (6, "MINE"), *ODD_ROWS]
+    rows = [(5, "Same line\nmine\n\nsame, line"), (None, "same line\nother"), (6, "MINE")]
+    rows += ODD_ROWS
     table = documents(spark, rows)
     found = drop_repeated_lines(table, count_column="lost")
     assert found.columns == table.columns and found.first().whole == "whole"

@@ -53,7 +53,10 @@ def test_furniture_goes_however_much_it_looks_like_prose(furniture, wrapper):
         ("<article><header><h1><a href=/>Hi</a></h1>By me</header>So.<footer>Tags", "Hi So."),
         (f'<form><div class="has-sidebar"><main><p>So.</p>{MENU}</main></div></form>', "So."),
         (f"<article>Read this next</article>{MENU}<div><p>{FIRST}</p></div>", FIRST),
-        ("<article>a<b>b</b>c<br>d&nbsp;\n e<!-- x -->f &amp;lt; 1 < 2 &#233;", "abc d ef &lt; 1 < 2 é"),
+        (
+            "<article>a<b>b</b>c<br>d&nbsp;\n e<!-- x -->f &amp;lt; 1 < 2 &#233;",
+            "abc d ef &lt; 1 < 2 é",
+        ),
         ('<article><p title="a>b">x <span class="ad">Buy</span> y<img alt=it\'s>z</b></p>', "x yz"),
         (f"<title>Only a title</title>{MENU}", ""),
     ],
@@ -71,7 +74,9 @@ def test_an_article_comes_back_whatever_it_says(paragraphs):
     assert main_text(page) == " ".join(" ".join(paragraphs).split())
 
 
-@pytest.mark.parametrize("piece", ["<a", "<!--", "<div>", "</p>", "<![x", "<a b='", "&#9", "9", "<h1>"])
+@pytest.mark.parametrize(
+    "piece", ["<a", "<!--", "<div>", "</p>", "<![x", "<a b='", "&#9", "9", "<h1>"]
+)
 def test_hostile_pages_take_linear_time(piece):
     began = time.process_time()
     main_text("<article>&#" + piece * 50_000)

@@ -40,7 +40,8 @@ def test_statistics_and_base_rules(spark):
     pieces = ["a ", "b ", "é$ ", "\n", "\r\n", "😀<", "\x0b"]
     half = " ".join([prose(1, 15), prose(2, 30), prose(1, 15)])
     rows = [(n, "".join(rng.choices(pieces, k=rng.randint(0, 150)))) for n in range(80)]
-    rows += [(80, "a a a a"), (81, "a a a"), (82, half), (83, half.replace(prose(2, 30), prose(2, 29)))]
+    over_half = " ".join([prose(1, 15), prose(2, 29), prose(1, 15)])
+    rows += [(80, "a a a a"), (81, "a a a"), (82, half), (83, over_half)]
     rows += [(84, prose(3, 49)), (85, prose(3, 50)), *ODD_ROWS]
     found = quality_verdicts(documents(spark, rows), labels(spark, []))
     expected = [(doc_id, *counts(text)) for doc_id, text in rows]
@@ -91,7 +92,7 @@ def test_held_out_accuracy_from_a_bounded_sample(spark, sample_data):
     statistics = text_statistics(texts)
     rules = learn_rules(statistics, known.where("doc_id % 2 = 0"), max_examples=150)
     judged = apply_rules(statistics, rules).join(known.where("doc_id % 2 = 1"), "doc_id")
-    (accuracy,) = judged.where("NOT base_failed").selectExpr("avg(int(int(kept) = quality))").first()
+    (accuracy,) = judged.where("NOT base_failed").selectExpr("avg(int(int(kept)=quality))").first()
     assert rules.rules and accuracy > 0.98
 
 

@@ -63,7 +63,7 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
-    """An open element, with all that it inherits. ``furniture`` numbers the nearest such element."""
+    """An open element and all that it inherits. ``furniture`` numbers the nearest such element."""
 
     tag: str = ""
     number: int = 0

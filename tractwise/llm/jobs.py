@@ -116,7 +116,8 @@ def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds credentials, with counts and a digest of the pattern matches."""
 
     def listed(findings: Sql) -> Sql:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        spans = f"transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end))"
+        return f"array_join({spans}, ',')"
 
     by_pattern = f"filter(findings, f -> {is_in('f.kind', PATTERN_KINDS)})"
     return project(

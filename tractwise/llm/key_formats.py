@@ -79,7 +79,7 @@ def _der_format(data: bytes) -> str | None:
         [(_, key)] = _der_items(values[2])
         return "pkcs8" if _algorithm(values[1]) and len(key) >= _MIN_KEY_BYTES else None
     if tags[1:2] == [_OCTETS] and values[0] == b"\1" and len(values[1]) >= _MIN_KEY_BYTES:
-        options = all(tag & _CONSTRUCTED and len(_der_items(value)) == 1 for tag, value in items[2:])
+        options = all(tag & _CONSTRUCTED and len(_der_items(part)) == 1 for tag, part in items[2:])
         return "sec1" if options else None
     numbers = [int.from_bytes(value) for tag, value in items[1:] if tag == _INTEGER]
     if len(numbers) == 8:

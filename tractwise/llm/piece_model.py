@@ -62,11 +62,12 @@ class PieceModel:
         return cls(definition, pieces, surfaces, byte_ids, unknown_id, model_type == _BPE, *flags)
 
     def added_spaces(self, ids: Iterable[int]) -> int:
-        """How many of the spaces that the surfaces of some ids start with are no part of the text."""
+        """How many of the leading spaces in the surfaces of some ids are no part of the text."""
         spaces = 0
         for piece_id in ids if self.dummy_prefix or self.trims_spaces else ():
             surface = self.surfaces[piece_id]
-            marked = surface[:1] == b" " and piece_id not in (self.unknown_id, self.byte_ids.get(32))
+            ordinary = piece_id not in (self.unknown_id, self.byte_ids.get(ord(" ")))
+            marked = ordinary and surface.startswith(b" ")
             spaces += marked
             if surface and not (marked and surface == b" " and self.trims_spaces):
                 break
@@ -85,7 +86,8 @@ def _fields(message: bytes) -> dict[int, list]:
         if tag & 7 == _VARINT:
             value, at = _varint(message, at)
         else:
-            size, at = _varint(message, at) if tag & 7 == _DELIMITED else (_FIXED_BYTES[tag & 7], at)
+            delimited = tag & 7 == _DELIMITED
+            size, at = _varint(message, at) if delimited else (_FIXED_BYTES[tag & 7], at)
             value, at = message[at : at + size], at + size
         fields[tag >> 3].append(value)
     return fields

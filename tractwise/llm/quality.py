@@ -124,7 +124,8 @@ def _words_in_repeated_triples(words: Sql) -> Sql:
     """Sorting a text's triples puts equal ones side by side, in n log n however they repeat."""
     count = f"size({words}) - 2"
     starts = f"sequence(0, {count} - 1)"
-    triples = f"transform({starts}, i -> concat_ws(' ', {words}[i], {words}[i + 1], {words}[i + 2]))"
+    triple = f"concat_ws(' ', {words}[i], {words}[i + 1], {words}[i + 2])"
+    triples = f"transform({starts}, i -> {triple})"
     has_twin = "x.triple = get(ordered, i - 1).triple OR x.triple = get(ordered, i + 1).triple"
     repeated = bound(
         "ordered",

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from tractwise.llm.batches import encode_by_words, ids_and_texts, in_blocks, in_chunks, list_array
@@ -25,6 +26,9 @@ from tractwise.llm.piece_model import MARK, PieceModel
 _BLOCK_BYTES = 32 << 20
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 _DECODED_ROWS = 512
+_ENCODED = pa.schema(
+    {"doc_id": pa.int64(), "piece_ids": pa.list_(pa.int32()), "round_trips": pa.bool_()}
+)
 
 
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -33,7 +37,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     They do not where the model normalises the text or lacks a character, or where the text holds
     the mark U+2581 itself, which comes back as a space.
     """
-    schema = "doc_id long, piece_ids array<int>, round_trips boolean"
+    schema = from_arrow_schema(_ENCODED)
     return ids_and_texts(documents).mapInArrow(partial(_encode, model=model), schema)
 
 
@@ -63,7 +67,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa
         for chunk, ids in zip(chunks, encoded):
             ids = ids if model.byte_ids else _unknowns_joined(ids, model.unknown_id)
             same = [a == b for a, b in zip(_texts(ids, surfaces, model), chunk["text"].to_pylist())]
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "piece_ids": ids, "round_trips": same})
+            yield pa.record_batch([chunk["doc_id"], ids, same], _ENCODED)
 
 
 def _safe_cuts(model: PieceModel) -> np.ndarray:

@@ -47,7 +47,7 @@ def segments(fields: Fields, block: bytes, segment_bytes: int) -> Iterator[bytes
         yield record_bytes(continuation, block[start : start + segment_bytes])
 
 
-def parse_records(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[dict[str, str], bytes | None]]:
+def parse_records(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[dict, bytes | None]]:
     """The fields, by lower-case name, and the block of each record; None for too large a block."""
     while line := stream.readline(_MAX_LINE_BYTES):
         if not line.strip():

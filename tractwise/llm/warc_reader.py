@@ -84,7 +84,11 @@ def read_records(
         return listing.select("path").mapInArrow(scan, from_arrow_schema(_STORED))
 
     whole = project(
-        stored(segmented=False), *_FROM_FIRST_SEGMENT, "problem", n_segments="1", blocks="array(block)"
+        stored(segmented=False),
+        *_FROM_FIRST_SEGMENT,
+        "problem",
+        n_segments="1",
+        blocks="array(block)",
     )
     records = whole.unionByName(reassemble(stored(segmented=True), max_record_bytes))
     kept = records.select(*_HEADER, "n_segments").schema
@@ -205,7 +209,8 @@ def _decode(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
         rows = [_content(record, max_bytes) for record in batch.select(read).to_pylist()]
         header = batch.select([*_HEADER, "n_segments"])
         content = pa.RecordBatch.from_pylist(rows, _CONTENT)
-        yield pa.record_batch(header.columns + content.columns, header.schema.names + _CONTENT.names)
+        names = header.column_names + content.column_names
+        yield pa.record_batch(header.columns + content.columns, names)
 
 
 def _content(record: dict, max_bytes: int) -> dict:
