@@ -86,11 +86,10 @@ def test_encoding_by_words_changes_no_id(name):
     blanks = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["᠎", "﻿"]
     parts = [*blanks, *" " * 20, *"ab!1é😀" * 5, "'s", "'", "ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5_000)]
-    encoded = TextEncoder(vocabulary, np.dtype("<u4")).encode(texts)
+    chunks = [pa.array(texts).slice(0, 9), pa.array(texts).slice(9), pa.array([""])]
+    encoded = pa.concat_arrays(TextEncoder(vocabulary, np.dtype("<u4")).encode(chunks))
     assert vocabulary.word_by_word == (name == BYTE_VOCABULARY)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == whole_text_ids(
-        vocabulary, texts
-    )
+    assert encoded.to_pylist() == whole_text_ids(vocabulary, [*texts, ""])
 
 
 def test_an_empty_table_and_an_existing_folder(spark, vocabulary, tmp_path):

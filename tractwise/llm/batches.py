@@ -1,7 +1,6 @@
 """Helpers for operators that work on Arrow batches of texts inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,28 +77,3 @@ def _cut(texts: pa.Array, safe_cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     starts = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     return words, np.searchsorted(starts, text_starts)
-
-
-class WordCache:
-    """Encode each distinct word once, and put texts together from the encodings of their words.
-
-    ``encode_words`` gives the packed ids of some distinct words by word. Beyond ``capacity``
-    words, the later half is forgotten: frequent words turn up early, so they stay.
-    """
-
-    def __init__(
-        self, encode_words: Callable[[list[str]], dict[str, bytes]], capacity: int = 500_000
-    ) -> None:
-        self._encode_words = encode_words
-        self._capacity = capacity
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The packed ids of texts that are given as lists of words."""
-        known = self._known
-        known.update(self._encode_words(list(set(chain.from_iterable(texts)).difference(known))))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
-        if len(known) > self._capacity:
-            for _ in range(len(known) - self._capacity // 2):
-                known.popitem()
-        return encoded

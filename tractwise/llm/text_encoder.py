@@ -1,29 +1,49 @@
-"""Token ids from the ``tokenizers`` library, at the cost of a text's new words only."""
+"""Token ids from the ``tokenizers`` library, at the cost of the distinct words only.
+
+A byte-level tokenizer never merges across the start of a run of white space, nor from a letter
+into punctuation. Texts are cut there, each distinct word is encoded once, and the ids are gathered.
+"""
 
 import json
-import re
+import os
+import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tractwise.llm.batches import WordCache, offsets_of
+from tractwise.llm.batches import encode_by_words, list_array, offsets_of
 
-# Unicode's white space. A byte-level tokenizer never merges across the start of a run of it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]+|[{_SPACE}]+")
-_INNER_WORD = re.compile(f"[{_SPACE}]++.", re.DOTALL)
 _WORDS_PER_CALL = 256
 
+# Unicode's white space, and a word that stays whole wherever it is put between two of its kind.
+_SPACE = r"\t-\r\x{85}\pZ"
+_SELF_CONTAINED = f"(?s)^[{_SPACE}].*[^{_SPACE}]$"
+
+
+def _safe_cuts() -> np.ndarray:
+    """For every two bytes, whether a text may be cut between them."""
+    ends_of_spaces = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
+    safe = np.zeros((256, 256), bool)
+    safe[:, list(b" \n")] = True
+    safe[ends_of_spaces] = False
+    safe[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    return safe
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's JSON definition, its number of ids, and whether words encode independently."""
+    """A tokenizer's JSON definition, and whether its words encode independently.
+
+    ``token_bytes`` has an entry per id: for a byte-level tokenizer, the length of the token.
+    """
 
     definition: str
-    size: int
+    token_bytes: np.ndarray
     word_by_word: bool
 
     @classmethod
@@ -42,47 +62,48 @@ class Vocabulary:
             and sum(len(token) == 1 for token in model["vocab"]) == 256
             and all(token["special"] for token in parts.get("added_tokens", []))
         )
-        size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(definition, size, word_by_word)
+        ids = Tokenizer.from_str(definition).get_vocab()
+        token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
+        token_bytes[list(ids.values())] = list(map(len, ids))
+        return cls(definition, token_bytes, word_by_word)
 
 
 class TextEncoder:
     """Encodes whole texts, adding no special token and reading their spellings as plain text."""
 
     def __init__(self, vocabulary: Vocabulary, id_type: np.dtype) -> None:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._vocabulary = vocabulary
         self._id_type = id_type
-        self._cache = WordCache(self._encode_words) if vocabulary.word_by_word else None
-        # A byte-level token is spelt with one character per byte.
-        spellings = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(vocabulary.size, np.int64)
-        self._token_bytes[list(spellings.values())] = list(map(len, spellings))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed."""
-        if self._cache:
-            return self._cache.encode(list(map(_WORD.findall, texts)))
-        return self._encode_each(texts)
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, self._id_type).tobytes() for ids in self._ids(texts)]
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Words led by white space are encoded many to a call, and told apart by their lengths."""
-        inner = list(filter(_INNER_WORD.match, words))
-        calls = range(0, len(inner), _WORDS_PER_CALL)
-        joined = ["".join(inner[start : start + _WORDS_PER_CALL]) for start in calls]
-        ids = np.fromiter(chain.from_iterable(self._ids(joined)), self._id_type)
-        word_ends = offsets_of(list(map(len, map(str.encode, inner))))
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), word_ends) * ids.itemsize
-        packed = ids.tobytes()
-        encoded = {word: packed[a:b] for word, (a, b) in zip(inner, pairwise(cuts.tolist()))}
-        outer = [word for word in words if word not in encoded]
-        return encoded | dict(zip(outer, self._encode_each(outer)))
+
+    def encode(self, chunks: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+        """The ids of each array of texts."""
+        if self._vocabulary.word_by_word:
+            return encode_by_words(chunks, _safe_cuts(), self._encode_distinct)
+        return map(self._encode_each, chunks)
+
+    def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
+        """Self-contained words are encoded many to a call, and told apart by their lengths."""
+        contained = pc.match_substring_regex(words, _SELF_CONTAINED).to_numpy(zero_copy_only=False)
+        inner = words.filter(contained)
+        calls = np.diff(np.append(np.arange(0, len(inner), _WORDS_PER_CALL), len(inner)))
+        ids = self._encode_each(pc.binary_join(list_array(inner, calls), "")).flatten().to_numpy()
+        cuts = np.searchsorted(
+            offsets_of(self._vocabulary.token_bytes[ids]),
+            offsets_of(pc.binary_length(inner).to_numpy()),
+        )
+        both = [list_array(ids, np.diff(cuts)), self._encode_each(words.filter(~contained))]
+        places = np.where(contained, np.cumsum(contained), len(inner) + np.cumsum(~contained))
+        return pa.concat_arrays(both).take(places - 1)
+
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        rows = [np.empty(0, self._id_type)]
+        for text in texts.to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            rows.append(np.array(encoding.ids, self._id_type))
+        return list_array(np.concatenate(rows), list(map(len, rows[1:])))

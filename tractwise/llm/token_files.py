@@ -29,13 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractwise.llm import files
-from tractwise.llm.batches import ids_and_texts, in_blocks, list_array, offsets_of
+from tractwise.llm.batches import ids_and_texts, in_blocks, in_chunks, list_array, offsets_of
 from tractwise.llm.scratch import store
 from tractwise.llm.text_encoder import TextEncoder, Vocabulary
 from tractwise.operators.ranking import running_total
 from tractwise.operators.relational import project
 
-_BLOCK_BYTES = 2 << 20
 _FILES_PER_TASK = 4
 
 
@@ -119,17 +118,14 @@ def read_token_documents(spark: SparkSession, folder: str, with_ids: bool = True
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, vocabulary: Vocabulary, packing: Packing
 ) -> Iterator[pa.RecordBatch]:
-    id_type = np.dtype("<u2" if max(vocabulary.size - 1, packing.end_id) < 1 << 16 else "<u4")
-    encoder, end = TextEncoder(vocabulary, id_type), np.array(packing.end_id, id_type).tobytes()
+    largest_id = max(len(vocabulary.token_bytes) - 1, packing.end_id)
+    encoder = TextEncoder(vocabulary, np.dtype("<u2" if largest_id < 1 << 16 else "<u4"))
     for number, rows in enumerate(in_blocks(batches, packing.file_text_bytes)):
-        encoded = [
-            ids + end
-            for block in in_blocks(rows.to_batches(), _BLOCK_BYTES)
-            for ids in encoder.encode(block["text"].to_pylist())
-        ]
-        bounds = offsets_of(list(map(len, encoded))) // id_type.itemsize
-        tokens = np.frombuffer(b"".join(encoded), id_type)
-        table = _sequences(tokens, rows["doc_id"].combine_chunks(), bounds[:-1], packing)
+        encoded = pa.concat_arrays(encoder.encode(chunk["text"] for chunk in in_chunks(rows)))
+        lengths = encoded.value_lengths().to_numpy()
+        tokens = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), packing.end_id)
+        starts = offsets_of(lengths + 1)[:-1]
+        table = _sequences(tokens, rows["doc_id"].combine_chunks(), starts, packing)
         # Names sort in the order of the stream.
         name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.arrow"
         with files.created(f"{folder}/sequences/{name}") as stream:
