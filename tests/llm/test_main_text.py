@@ -51,16 +51,17 @@ def test_furniture_goes_however_much_it_looks_like_prose(furniture, wrapper):
         (f"{MENU}<article><h1>Hi</h1><p>So.</article><p>{ASIDE}", "Hi So."),
         (f"<main>Teaser<article><p>{prose(1, 90)}</p></article></main>", prose(1, 90)),
         ("<article><header><h1><a href=/>Hi</a></h1>By me</header>So.<footer>Tags", "Hi So."),
-        (f'<form><div class="has-sidebar"><main><p>So.</p>{MENU}</main></div></form>', "So."),
+        (f'<form><div class="sidebar-left"><main><p>So.</p>{MENU}</main></div></form>', "So."),
         (f"<article>Read this next</article>{MENU}<div><p>{FIRST}</p></div>", FIRST),
         (
             "<article>a<b>b</b>c<br>d&nbsp;\n e<!-- x -->f &amp;lt; 1 < 2 &#233;",
             "abc d ef &lt; 1 < 2 é",
         ),
         ('<article><p title="a>b">x <span class="ad">Buy</span> y<img alt=it\'s>z</b></p>', "x yz"),
+        ('<article class="post tag-cookies"><p>So.</p></article>', "So."),
         (f"<title>Only a title</title>{MENU}", ""),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup(page, text):
     assert main_text(page) == text

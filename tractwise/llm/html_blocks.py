@@ -43,6 +43,8 @@ _FURNITURE_WORDS = set(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# A name such as "has-sidebar" or "tag-cookies" tells of an element without saying what it is.
+_TRAIT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _ARTICLE_NAME = re.compile(
     r"(?:^|\s)(?:article|post|entry|story|content|main)(?:[-_]?(?:body|content|text))?(?:\s|$)"
 )
@@ -190,7 +192,7 @@ class _Outline:
         )
 
     def _acquit_wrappers(self, element: _Element) -> None:
-        """What holds the main area or its title is a wrapper, even if it is a form or "has-ads"."""
+        """What holds the main area or its title is a wrapper, whatever its name, or a form."""
         number = element.furniture
         while number in self._named_furniture and number not in self._wrappers:
             tag, outer = self._named_furniture[number]
@@ -207,4 +209,4 @@ class _Outline:
 
 
 def _names_furniture(names: str) -> bool:
-    return not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names))
+    return not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _TRAIT.sub("", names)))
