@@ -13,7 +13,7 @@ empty. An empty table gives an empty result.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.sql import Sql
+from tractwise.functions.sql import Sql, literal
 from tractwise.llm.corpus import KEY, bound, keyed_texts, words_of
 from tractwise.llm.joins import join_side, salted_lookup
 from tractwise.llm.line_links import Likeness, crowded_fingerprints, linked_groups
@@ -22,6 +22,8 @@ from tractwise.llm.simhash import simhash
 from tractwise.operators.relational import aggregate, project
 
 _LINES = r"split(text, '\n')"
+# Nested like this, a letter is recognised by the first test.
+_WORD = r"[\p{L}[\p{M}\p{N}]]+"
 _PLACE = "struct(doc_key, text_hash, line_no)"
 
 # Two independent 64-bit hashes stand for a normalised line, so its text need not be shuffled.
@@ -29,15 +31,15 @@ _CONTENT = ["line_hash", "fingerprint"]
 
 
 def repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The ``KEY`` and ``line_no``, from 0, of each line to remove, and the place of its ``keeper``."""
+    """The ``KEY`` and ``line_no``, from 0, of each line to remove, and where its ``keeper`` is."""
     texts = keyed_texts(documents)
-    occurrences = store(_fingerprinted(texts))
-    lines, size = store_measured(
-        aggregate(occurrences, _CONTENT, line=f"min({_PLACE})", copies="count(*)")
-    )
+    everything, size = store_measured(_fingerprinted(texts))
     masks = likeness.block_masks(size["rows"])
-    suspects = lines.join(crowded_fingerprints(lines, masks, likeness), "fingerprint", "left_semi")
-    roots = linked_groups(_with_text(suspects, texts), masks, likeness)
+    occurrences = _with_company(everything, masks, likeness)
+    lines = store(
+        aggregate(occurrences, [*_CONTENT, "fuzzy"], line=f"min({_PLACE})", copies="count(*)")
+    )
+    roots = linked_groups(_with_text(lines.where("fuzzy"), texts), masks, likeness)
     keepers = project(
         lines.join(roots, "line", "left").where("copies > 1 OR root != line"),
         *_CONTENT,
@@ -71,16 +73,37 @@ def drop_repeated_lines(
 
 
 def _normal_words(line: Sql) -> Sql:
-    return words_of(f"lower({line})", r"[a-z\p{L}\p{M}\p{N}]+")
+    return words_of(f"lower({line})", _WORD)
 
 
 def _fingerprinted(texts: DataFrame) -> DataFrame:
     """The place and content hashes of every line that has a word."""
     lines = texts.selectExpr(*KEY, f"posexplode({_LINES}) AS (line_no, line)")
-    words = project(lines, *KEY, "line_no", words=_normal_words("line"))
-    hashed = project(words, "*", line_hash="xxhash64(words)")
-    exploded = project(hashed, *KEY, "line_no", "line_hash", word="explode(array_distinct(words))")
-    return simhash(project(exploded, "*", feature="xxhash64(word)"), [*KEY, "line_no", "line_hash"])
+    worded = lines.where(f"line RLIKE {literal(_WORD)}")
+    words = project(worded, *KEY, "line_no", words=_normal_words("line"))
+    place = [*KEY, "line_no"]
+    hashed = project(words, *place, line_hash="xxhash64(words)", terms="array_distinct(words)")
+    return simhash(hashed, [*place, "line_hash"], "size(terms)", lambda n: f"xxhash64(terms[{n}])")
+
+
+def _with_company(occurrences: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
+    """The few occurrences that have a copy or, if they are ``fuzzy``, may have a variant."""
+    distinct = store(
+        aggregate(
+            occurrences, ["fingerprint"], copies="count(*)", fuzzy="min(line_hash) < max(line_hash)"
+        )
+    )
+    crowded = project(
+        crowded_fingerprints(distinct, masks, likeness), "*", copies="1", fuzzy="true"
+    )
+    entries = aggregate(
+        distinct.where("copies > 1").unionByName(crowded),
+        ["fingerprint"],
+        copies="max(copies)",
+        fuzzy="bool_or(fuzzy)",
+    )
+    found = salted_lookup(occurrences, store(entries), ["fingerprint"], spread_by=_PLACE)
+    return store(found.drop("salt", "copies"))
 
 
 def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _BUCKET = ["bits", "mask_no"]
 _CHANCE_NEIGHBOURS = 64
 _TEAM_LINES = 16
 _TILE_LINES = 1024
-_PIECE_CHARS = 256
+_PIECE_CHARS = (64, 192, 1024)
 
 
 @dataclass(frozen=True)
@@ -51,16 +51,14 @@ class Likeness:
         return f"int(greatest({length_a}, {length_b}) * {share} + 1e-9)"
 
 
-def crowded_fingerprints(lines: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
-    """The fingerprints that several distinct lines have, or that are close to another one.
+def crowded_fingerprints(distinct: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
+    """Those of some distinct fingerprints that are close to another one, some more than once.
 
     A semi join stops at the first partner, so a dense cluster costs no more than a sparse one.
     """
-    distinct = aggregate(lines, ["fingerprint"], variants="count(*)")
     buckets = bucketed(distinct.select("fingerprint"), masks)
     mine, theirs = buckets.alias("a"), buckets.alias("b").hint("merge")
-    partnered = mine.join(theirs, _partners(likeness), "left_semi").select("fingerprint")
-    return partnered.union(distinct.where("variants > 1").select("fingerprint"))
+    return mine.join(theirs, _partners(likeness), "left_semi").select("fingerprint")
 
 
 def linked_groups(lines: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
@@ -82,31 +80,34 @@ def linked_groups(lines: DataFrame, masks: list[int], likeness: Likeness) -> Dat
 def within_edits(a: Sql, b: Sql, allowed: Sql) -> Sql:
     """Whether the edit distance of two texts is at most ``allowed``.
 
-    That takes quadratic time, so two upper bounds of linear cost get the chance to say yes first:
+    That takes quadratic time, so upper bounds of linear cost get the chance to say yes first:
     replacing the words that differ, and aligning the texts piece by piece.
     """
     word_costs = (
         f"zip_with(split({a}, ' '), split({b}, ' '), "
         "(x, y) -> IF(x <=> y, 0, greatest(length(x), length(y)) + 1))"
     )
-    pieces = f"(greatest(length({a}), length({b})) DIV {_PIECE_CHARS} + 1)"
-
-    def piece(text: Sql) -> Sql:
-        width = f"(length({text}) DIV {pieces} + 1)"
-        return f"substr({text}, i * {width} + 1, {width})"
-
-    piece_costs = f"transform(sequence(0, {pieces} - 1), i -> levenshtein({piece(a)}, {piece(b)}))"
     bounds = [
         f"aggregate({costs}, 0, (total, cost) -> total + cost) <= {allowed}"
-        for costs in (word_costs, piece_costs)
+        for costs in (word_costs, *(_piece_costs(a, b, chars) for chars in _PIECE_CHARS))
     ]
-    return any_of([*bounds, f"{pieces} > 1 AND levenshtein({a}, {b}, {allowed}) >= 0"])
+    return any_of([*bounds, f"levenshtein({a}, {b}, {allowed}) >= 0"])
+
+
+def _piece_costs(a: Sql, b: Sql, chars: int) -> Sql:
+    """The edit distances between two texts that are each cut into the same number of pieces."""
+    pieces = f"(greatest(length({a}), length({b})) DIV {chars} + 1)"
+    cut_a, cut_b = (
+        f"regexp_extract_all({text}, concat('(?s).{{1,', length({text}) DIV {pieces} + 1, '}}'), 0)"
+        for text in (a, b)
+    )
+    return f"zip_with({cut_a}, {cut_b}, (x, y) -> levenshtein(coalesce(x, ''), coalesce(y, '')))"
 
 
 def _partners(likeness: Likeness) -> Column:
-    same_bucket = " AND ".join(f"a.{name} = b.{name}" for name in _BUCKET)
+    """The bits alone nearly always tell the mask, and a single long is the fastest key to sort."""
     close = likeness.close("a.fingerprint", "b.fingerprint")
-    return F.expr(f"{same_bucket} AND {close} AND a.fingerprint != b.fingerprint")
+    return F.expr(f"a.bits = b.bits AND {close} AND a.fingerprint != b.fingerprint")
 
 
 def _candidates(mine: DataFrame, theirs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -84,15 +84,13 @@ def document_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataF
 
     A to Z are lower-cased first. A text shorter than a shingle is one shingle.
     """
+
+    def shingle_hash(start: Sql) -> Sql:
+        members = ", ".join(f"get(words, {start} + {place})" for place in range(shingle_words))
+        return f"IF(size(words) = 0, 0L, xxhash64(concat_ws(' ', {members})))"
+
     words = project(keyed_texts(documents), *KEY, words=words_of(ascii_lower("text")))
-    starts = f"explode(sequence(0, greatest(size(words) - {shingle_words}, 0)))"
-    members = ", ".join(f"get(words, start + {place})" for place in range(shingle_words))
-    features = project(
-        project(words, "*", start=starts),
-        *KEY,
-        feature=f"IF(size(words) = 0, 0L, xxhash64(concat_ws(' ', {members})))",
-    )
-    return simhash(features, KEY)
+    return simhash(words, KEY, f"greatest(size(words) - {shingle_words} + 1, 1)", shingle_hash)
 
 
 def close_fingerprints(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame:

@@ -1,6 +1,6 @@
 """64-bit SimHash fingerprints as a Spark aggregate, and the buckets that close ones share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -13,25 +13,48 @@ BITS = 64
 _HALF = BITS // 2
 _LOW_HALF = (1 << _HALF) - 1
 _ONE_IN_EACH_HALF = 1 << _HALF | 1
+_ONE_IN_EACH_NIBBLE = 0x1111_1111_1111_1111
 
+# The most features whose count fits in four bits without reaching the sign of a long.
+_BUNDLE = 7
 
-def simhash(features: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the ``fingerprint`` of the bits set in over half of its ``feature`` hashes.
 
-    Each sum counts two bit positions, one in either half of a long. The features of a text are
-    summed in the task that exploded them, so one row per text is shuffled.
+def simhash(
+    texts: DataFrame, by: Sequence[str], features: Sql, hash_of: Callable[[Sql], Sql]
+) -> DataFrame:
+    """Per text, the ``fingerprint`` of the bits that are set in over half of its features' hashes.
+
+    A text is a row, known ``by`` some columns, that has at least one of its ``features``;
+    ``hash_of`` gives the hash of the one with some number, from 0. Bits are counted many to a long:
+    first those of a few features in fields of four bits, then all in fields of 32. Only one row
+    per text is shuffled.
     """
+    counted = project(texts, "*", features=features)
+    bundles = project(counted, "*", first=f"explode(sequence(0, features - 1, {_BUNDLE}))")
+    hashes = {
+        f"hash{n}": f"IF(first + {n} < features, {hash_of(f'first + {n}')}, 0L)"
+        for n in range(_BUNDLE)
+    }
+    nibbles = {
+        f"nibbles{k}": " + ".join(f"({name} >> {k} & {_ONE_IN_EACH_NIBBLE}L)" for name in hashes)
+        for k in range(4)
+    }
+    hashed = project(bundles, *by, voters=f"least(features - first, {_BUNDLE})", **hashes)
+    two_nibbles = f"{15 * _ONE_IN_EACH_HALF}L"
     sums = {
-        f"votes{bit}": f"sum(shiftrightunsigned(feature, {bit}) & {_ONE_IN_EACH_HALF}L)"
+        f"votes{bit}": f"nvl(sum(shiftright(nibbles{bit % 4}, {bit - bit % 4}) & {two_nibbles}), 0)"
         for bit in range(_HALF)
     }
-    majorities = (
-        f"IF((votes{bit} & {_LOW_HALF}L) * 2 > voters, {bit_mask(1 << bit)}, 0L) | "
-        f"IF(shiftright(votes{bit}, {_HALF}) * 2 > voters, {bit_mask(1 << bit + _HALF)}, 0L)"
+    # Added to a sum, this sets the low half's top bit if its count is a majority, and the high
+    # half's if its count is not. Without branches, the generated code is short enough to compile.
+    bias = f"{1 << _HALF - 1}L - (shiftright(nvl(sum(voters), 0), 1) + 1) * {_ONE_IN_EACH_HALF}L"
+    top_bits = bit_mask(_ONE_IN_EACH_HALF << _HALF - 1)
+    verdicts = " | ".join(
+        f"shiftrightunsigned((votes{bit} + bias) & {top_bits}, {_HALF - 1 - bit})"
         for bit in range(_HALF)
     )
-    votes = aggregate(features, by, voters="count(*)", **sums)
-    return project(votes, *by, fingerprint=" | ".join(majorities))
+    votes = aggregate(project(hashed, *by, "voters", **nibbles), by, bias=bias, **sums)
+    return project(votes, *by, fingerprint=f"({verdicts}) ^ {bit_mask(_LOW_HALF << _HALF)}")
 
 
 def bit_mask(bits: int) -> Sql:
