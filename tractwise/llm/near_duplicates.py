@@ -86,11 +86,11 @@ def document_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataF
     """
 
     def shingle_hash(start: Sql) -> Sql:
-        members = ", ".join(f"get(words, {start} + {place})" for place in range(shingle_words))
-        return f"IF(size(words) = 0, 0L, xxhash64(concat_ws(' ', {members})))"
+        return f"xxhash64(concat_ws(' ', slice(words, {start} + 1, {shingle_words})))"
 
     words = project(keyed_texts(documents), *KEY, words=words_of(ascii_lower("text")))
-    return simhash(words, KEY, f"greatest(size(words) - {shingle_words} + 1, 1)", shingle_hash)
+    shingles = f"least(size(words), greatest(size(words) - {shingle_words} + 1, 1))"
+    return simhash(words, KEY, shingles, shingle_hash)
 
 
 def close_fingerprints(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame:

@@ -24,13 +24,13 @@ def simhash(
 ) -> DataFrame:
     """Per text, the ``fingerprint`` of the bits that are set in over half of its features' hashes.
 
-    A text is a row, known ``by`` some columns, that has at least one of its ``features``;
-    ``hash_of`` gives the hash of the one with some number, from 0. Bits are counted many to a long:
-    first those of a few features in fields of four bits, then all in fields of 32. Only one row
-    per text is shuffled.
+    A text is a row, known ``by`` some columns, with a number of ``features``; ``hash_of`` gives the
+    hash of the one at some place, from 0. Bits are counted many to a long: first those of a few
+    features in fields of four bits, then all in fields of 32. Only one row per text is shuffled.
     """
     counted = project(texts, "*", features=features)
-    bundles = project(counted, "*", first=f"explode(sequence(0, features - 1, {_BUNDLE}))")
+    firsts = f"explode(sequence(0, greatest(features - 1, 0), {_BUNDLE}))"
+    bundles = project(counted, "*", first=firsts)
     hashes = {
         f"hash{n}": f"IF(first + {n} < features, {hash_of(f'first + {n}')}, 0L)"
         for n in range(_BUNDLE)
