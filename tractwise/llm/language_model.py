@@ -23,14 +23,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tractwise.llm.batches import ids_and_texts, list_array
+from tractwise.llm.batches import ids_and_texts
 from tractwise.llm.ngram_blocks import (
     BLOCK_SCHEMA,
+    COUNT_COLUMNS,
     HASH_RANGE,
     Block,
+    as_count_runs,
+    as_runs,
     backoff_scores,
+    from_count_runs,
+    from_runs,
     looked_up,
     pack_blocks,
     summed,
@@ -52,7 +58,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """A model: the ``count`` of each hashed ``gram`` of up to ``order`` words, and the words read."""
+    """A model: the ``count`` of each hashed ``gram`` of up to ``order`` words, and their total."""
 
     table: DataFrame
     order: int
@@ -114,14 +120,12 @@ class _Corpus:
         """The count table of the n-grams that occur at least ``min_count`` times."""
 
         def total(runs: pa.Table) -> pa.Table:
-            grams, counts = summed(_flat(runs["grams"]), _flat(runs["counts"]))
+            grams, counts = summed(from_runs(runs["grams"]), from_count_runs(runs))
             kept = counts >= min_count
             return pa.table({"gram": grams[kept], "count": counts[kept]})
 
-        shares = [
-            store(self._exploded(*span).groupBy("partition").applyInArrow(total, "gram long, count long"))
-            for span in self.passes
-        ]
+        partitions = [self._exploded(*span).groupBy("partition") for span in self.passes]
+        shares = [store(runs.applyInArrow(total, "gram long, count long")) for runs in partitions]
         return NgramCounts(union_all(shares), self.order, self.n_words)
 
     def scored(self, model: NgramCounts, penalty: float, leave_out: bool) -> DataFrame:
@@ -129,7 +133,7 @@ class _Corpus:
         order, n_words = model.order, model.n_words
 
         def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
-            counts = _flat(answers.sort_by("partition")["counts"])
+            counts = from_count_runs(answers.sort_by("partition"))
             block = next(Block.each(blocks))
             return backoff_scores(block, counts, order, n_words, penalty, leave_out)
 
@@ -146,7 +150,7 @@ class _Corpus:
     def _exploded(self, low: int, high: int) -> DataFrame:
         """Per block and hash partition, the distinct n-grams in a range with their counts."""
         explode = partial(_runs, order=self.order, width=self.width, low=low, high=high)
-        schema = "partition long, block long, grams array<long>, counts array<long>"
+        schema = f"partition long, block long, grams binary, {COUNT_COLUMNS}"
         return self.blocks.mapInArrow(explode, schema)
 
     def _joined(self, table: DataFrame, low: int, high: int) -> DataFrame:
@@ -155,36 +159,30 @@ class _Corpus:
         partitions = project(share, "gram", "count", partition=f"gram DIV {self.width}L")
         questions = self._exploded(low, high).drop("counts").groupBy("partition")
         return questions.cogroup(partitions.groupBy("partition")).applyInArrow(
-            _answers, "block long, partition long, counts array<long>"
+            _answers, f"block long, partition long, {COUNT_COLUMNS}"
         )
 
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return lists.combine_chunks().flatten().to_numpy()
-
-
 def _runs(
     batches: Iterator[pa.RecordBatch], order: int, width: int, low: int, high: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in Block.each(batch):
-            share = [hashes[(hashes >= low) & (hashes <= high)] for _, hashes in block.ngrams(order)]
+            share = [level[(level >= low) & (level <= high)] for _, level in block.ngrams(order)]
             grams, counts = np.unique(np.concatenate(share), return_counts=True)
             partitions, lengths = np.unique(grams // width, return_counts=True)
             yield pa.record_batch(
                 {
                     "partition": partitions,
                     "block": np.full(len(partitions), block.number),
-                    "grams": list_array(grams, lengths),
-                    "counts": list_array(counts, lengths),
+                    "grams": as_runs(grams, lengths),
+                    **as_count_runs(counts, lengths),
                 }
             )
 
 
 def _answers(runs: pa.Table, counts: pa.Table) -> pa.Table:
-    counts, wanted = counts.sort_by("gram"), runs["grams"].combine_chunks()
-    found = looked_up(
-        wanted.flatten().to_numpy(), counts["gram"].to_numpy(), counts["count"].to_numpy()
-    )
-    answers = list_array(found, wanted.value_lengths().to_numpy())
-    return runs.select(["block", "partition"]).append_column("counts", answers)
+    table = summed(counts["gram"].to_numpy(), counts["count"].to_numpy())
+    found = looked_up(from_runs(runs["grams"]), *table)
+    answers = as_count_runs(found, pc.binary_length(runs["grams"]).to_numpy() // 8)
+    return pa.table({"block": runs["block"], "partition": runs["partition"], **answers})

@@ -17,6 +17,9 @@ HASH_RANGE = 1 << 63
 BLOCK_SCHEMA = (
     "block long, n_words long, doc_ids array<long>, lengths binary, vocabulary binary, words binary"
 )
+COUNT_COLUMNS = "small binary, large binary"
+
+_LARGE_COUNT = 255
 
 # The odd multiplier of Fibonacci hashing.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -37,11 +40,22 @@ def pack_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
                 "doc_ids": pa.ListArray.from_arrays([0, len(doc_ids)], doc_ids),
                 "lengths": [split.value_lengths().fill_null(0).to_numpy().tobytes()],
                 "vocabulary": [np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64).tobytes()],
-                "words": [words.indices.to_numpy().tobytes()],
+                "words": [_squeezed(words.indices.to_numpy())],
             }
         )
 
 
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers compress best with their high and their low bytes apart."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unsqueezed(data: pa.Buffer, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd"), np.uint8).reshape(4, -1)
+    return np.stack(planes, axis=1).view("<i4").ravel()
+
+
 @dataclass(frozen=True)
 class Block:
     """Some whole documents: their ids, their lengths in words, and the hashes of those words."""
@@ -56,11 +70,12 @@ class Block:
         """The blocks in rows that ``pack_blocks`` made."""
         for row in range(rows.num_rows):
             vocabulary = np.frombuffer(rows["vocabulary"][row].as_py(), np.uint64)
+            words = _unsqueezed(rows["words"][row].as_buffer(), rows["n_words"][row].as_py())
             yield cls(
                 rows["block"][row].as_py(),
                 rows["doc_ids"][row].values,
                 np.frombuffer(rows["lengths"][row].as_py(), np.int32),
-                vocabulary[np.frombuffer(rows["words"][row].as_py(), np.int32)],
+                vocabulary[words],
             )
 
     def owners(self) -> np.ndarray:
@@ -82,6 +97,34 @@ class Block:
             yield ends, (hashes[ends] >> np.uint64(1)).view(np.int64)
 
 
+def as_runs(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of numbers as binary values, which Spark moves without looking inside."""
+    offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def from_runs(runs: pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
+    """The numbers of all runs in turn."""
+    return np.frombuffer(b"".join(runs.to_numpy()), dtype)
+
+
+def as_count_runs(counts: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:
+    """The ``COUNT_COLUMNS``: a byte per count, and beside it the few counts that need more."""
+    large = np.flatnonzero(counts >= _LARGE_COUNT)
+    return {
+        "small": as_runs(np.minimum(counts, _LARGE_COUNT).astype(np.uint8), lengths),
+        "large": as_runs(counts[large], np.diff(np.searchsorted(large, offsets_of(lengths)))),
+    }
+
+
+def from_count_runs(runs: pa.Table) -> np.ndarray:
+    """The counts of all runs in turn."""
+    counts = from_runs(runs["small"], np.uint8).astype(np.int64)
+    counts[counts == _LARGE_COUNT] = from_runs(runs["large"])
+    return counts
+
+
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in ascending order, with the sum of the counts of each."""
     by_gram = np.argsort(grams)
@@ -105,14 +148,17 @@ def backoff_scores(
     With ``leave_out``, what a document itself added to the counts is taken off again.
     """
     levels, owners = list(block.ngrams(order)), block.owners()
-    grams = np.sort(np.concatenate([hashes for _, hashes in levels]))
-    grams = grams[np.diff(grams, prepend=-1) != 0]
+    found = _per_occurrence(
+        counts,
+        np.concatenate([hashes for _, hashes in levels]),
+        np.concatenate([owners[ends] for ends, _ in levels]) if leave_out else None,
+    )
     others = total - block.lengths.astype(np.int64)[owners] * leave_out
     backed_off = np.zeros(len(owners), bool)
     scores = shorter = None
     for ends, hashes in levels:
         seen = np.zeros(len(owners), np.int64)
-        seen[ends] = _counts_elsewhere(hashes, owners[ends], grams, counts, leave_out)
+        seen[ends], found = np.split(found, [len(hashes)])
         if shorter is None:
             scores = (seen + 1) / (others + 1)
         else:
@@ -134,17 +180,27 @@ def backoff_scores(
     )
 
 
-def _counts_elsewhere(
-    hashes: np.ndarray, owners: np.ndarray, grams: np.ndarray, counts: np.ndarray, leave_out: bool
+def _per_occurrence(
+    counts: np.ndarray, hashes: np.ndarray, owners: np.ndarray | None
 ) -> np.ndarray:
-    """The count of each occurrence's n-gram, if asked without the occurrences in its document."""
-    by_gram = np.argsort(hashes, kind="stable")
-    ordered = hashes[by_gram]
-    found = looked_up(ordered, grams, counts)
-    if leave_out:
-        new_run = (np.diff(ordered, prepend=-1) != 0) | (np.diff(owners[by_gram], prepend=-1) != 0)
-        own = np.diff(np.flatnonzero(new_run), append=len(ordered))
+    """The count of each occurrence's n-gram; given their ``owners``, less those in its document."""
+    by_gram = _stable_order(hashes)
+    new_gram = np.diff(hashes[by_gram], prepend=-1) != 0
+    found = counts[np.cumsum(new_gram) - 1]
+    if owners is not None:
+        new_run = new_gram | (np.diff(owners[by_gram], prepend=-1) != 0)
+        own = np.diff(np.flatnonzero(new_run), append=len(hashes))
         found = np.maximum(found - np.repeat(own, own), 0)
     result = np.empty_like(found)
     result[by_gram] = found
     return result
+
+
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """Sorting values is far faster than sorting places, so each place rides in its hash's low bits.
+
+    That leaves the final, exact sort almost nothing to do.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    nearly = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
