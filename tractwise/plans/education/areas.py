@@ -61,16 +61,17 @@ def gather_inputs(
 ) -> AreaInputs:
     """The inputs of some levels. They are staged only if schools have to be placed in outlines."""
     schools = schools.selectExpr("co_entidade", *_WHEREABOUTS, *metric_inputs(schools))
-    facts = partial(with_measures, schools, measures)
     outlines = partial(current_outlines, boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES)
+    together = partial(run_together, schools.sparkSession)
     if list(levels) == [MUNICIPALITY]:
-        return AreaInputs(*run_together(schools.sparkSession, [facts, outlines]), None)
-    stored, areas = run_together(
-        schools.sparkSession, [lambda: staged(facts()), lambda: staged(outlines())]
-    )
+        return AreaInputs(*together([lambda: with_measures(schools, measures), outlines]), None)
+    stored, areas = together([lambda: checkpoint(schools), lambda: staged(outlines())])
     by_location = areas.where(f"nivel != '{MUNICIPALITY}'").drop(*BOUNDARY_ATTRIBUTES)
-    members = place_schools(stored, by_location).selectExpr("co_entidade", *AREA_KEY)
-    return AreaInputs(stored, areas, checkpoint(members))
+    facts, members = together([
+        lambda: checkpoint(with_measures(stored, measures)),
+        lambda: checkpoint(place_schools(stored, by_location).select("co_entidade", *AREA_KEY)),
+    ])
+    return AreaInputs(facts, areas, members)
 
 
 def inputs_from_tables(tables: Tables, warehouse: Warehouse, levels: Sequence[str]) -> AreaInputs:

@@ -79,7 +79,7 @@ def decode(files: DataFrame, file_format: FileFormat, keep: Sql = "true") -> Dat
     parsed, observation = observed(
         files.select(*FILE_COLUMNS, "content")
         .mapInArrow(_Reader(file_format, to_arrow_schema(pieces)).cut, pieces)
-        .repartition(tasks)
+        .repartition(tasks, "file_id", "record_no")
         .mapInArrow(_Reader(file_format, to_arrow_schema(records)).parse, records)
         .where(f"problem IS NOT NULL OR ({keep})"),
         damaged_parts="count_if(is_part AND problem IS NOT NULL)",
@@ -100,7 +100,9 @@ def decode(files: DataFrame, file_format: FileFormat, keep: Sql = "true") -> Dat
 
 def _tasks(files: DataFrame) -> int:
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return max(cores, _TASKS_PER_SCAN_PARTITION * files.rdd.getNumPartitions())
+    # Spark splits even a small table over all cores; only more partitions than that are full ones.
+    partitions = files.rdd.getNumPartitions()
+    return cores if partitions <= cores else _TASKS_PER_SCAN_PARTITION * partitions
 
 
 @dataclass(frozen=True)
