@@ -6,8 +6,9 @@ from itertools import combinations, count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.sql import Sql, any_of, literal
+from tractwise.functions.sql import Sql, any_of, array, literal
 from tractwise.llm.components import connected_components
+from tractwise.llm.corpus import bound
 from tractwise.llm.scratch import store
 from tractwise.llm.simhash import BITS, bucketed, segment_masks
 from tractwise.operators.relational import aggregate, lookup, project
@@ -16,7 +17,10 @@ _BUCKET = ["bits", "mask_no"]
 _CHANCE_NEIGHBOURS = 64
 _TEAM_LINES = 16
 _TILE_LINES = 1024
-_PIECE_CHARS = (64, 192, 1024)
+
+# Passages start at every word of four or five characters, so an edit moves no other passage.
+_PASSAGE_START = "(?= [^ ]{4,5} )"
+_ANCHOR_CHARS = 20
 
 
 @dataclass(frozen=True)
@@ -80,28 +84,27 @@ def linked_groups(lines: DataFrame, masks: list[int], likeness: Likeness) -> Dat
 def within_edits(a: Sql, b: Sql, allowed: Sql) -> Sql:
     """Whether the edit distance of two texts is at most ``allowed``.
 
-    That takes quadratic time, so upper bounds of linear cost get the chance to say yes first:
-    replacing the words that differ, and aligning the texts piece by piece.
+    That takes quadratic time, so two cheap upper bounds get the chance to say yes first: replacing
+    the words that differ, and editing only the gaps between the passages that both texts have.
     """
-    word_costs = (
-        f"zip_with(split({a}, ' '), split({b}, ' '), "
-        "(x, y) -> IF(x <=> y, 0, greatest(length(x), length(y)) + 1))"
-    )
-    bounds = [
-        f"aggregate({costs}, 0, (total, cost) -> total + cost) <= {allowed}"
-        for costs in (word_costs, *(_piece_costs(a, b, chars) for chars in _PIECE_CHARS))
-    ]
-    return any_of([*bounds, f"levenshtein({a}, {b}, {allowed}) >= 0"])
-
-
-def _piece_costs(a: Sql, b: Sql, chars: int) -> Sql:
-    """The edit distances between two texts that are each cut into the same number of pieces."""
-    pieces = f"(greatest(length({a}), length({b})) DIV {chars} + 1)"
-    cut_a, cut_b = (
-        f"regexp_extract_all({text}, concat('(?s).{{1,', length({text}) DIV {pieces} + 1, '}}'), 0)"
-        for text in (a, b)
-    )
-    return f"zip_with({cut_a}, {cut_b}, (x, y) -> levenshtein(coalesce(x, ''), coalesce(y, '')))"
+
+    def affordable(left: Sql, right: Sql, cost: Sql) -> Sql:
+        costs = f"zip_with({left}, {right}, (x, y) -> IF(x <=> y, 0, {cost}))"
+        return f"aggregate({costs}, 0, (total, cost) -> total + cost) <= {allowed}"
+
+    by_words = affordable(f"split({a}, ' ')", f"split({b}, ' ')", "greatest(len(x), len(y)) + 1")
+    by_gaps = affordable("sides[0].gaps", "sides[1].gaps", "levenshtein(x, y)")
+    anchored = bound("sides", _anchored(a, b), f"sides[0].anchors = sides[1].anchors AND {by_gaps}")
+    return any_of([by_words, anchored, f"levenshtein({a}, {b}, {allowed}) >= 0"])
+
+
+def _anchored(a: Sql, b: Sql) -> Sql:
+    """For both lines: the long passages that the other has too, and the ``gaps`` around them."""
+    shared = f"len(p) >= {_ANCHOR_CHARS} AND array_contains(passages[1 - side], p)"
+    gaps = rf"split(array_join(transform(own, p -> IF({shared}, '\n', p)), ''), '\n')"
+    parts = f"struct(filter(own, p -> {shared}) AS anchors, {gaps} AS gaps)"
+    passages = array(f"split({text}, {literal(_PASSAGE_START)})" for text in (a, b))
+    return bound("passages", passages, f"transform(passages, (own, side) -> {parts})")
 
 
 def _partners(likeness: Likeness) -> Column:
