@@ -18,6 +18,7 @@ from tests.llm.test_warc import digest
 from tests.support import keyed
 from tractwise.llm import jobs
 from tractwise.llm.files import tokenizer_file
+from tractwise.llm.main_text import main_text
 
 
 @pytest.fixture(scope="module")
@@ -100,7 +101,16 @@ def test_secret_spans(run, texts):
     assert run(jobs.report_secrets, "spans", "base_sha256") == expected
 
 
+def article_of(page: str) -> str:
+    body = page.partition("<article>")[2].partition("</article>")[0]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", body)).split())
+
+
 def test_articles(run, pages):
-    bodies = [page.partition("<article>")[2].partition("</article>")[0] for page in pages]
-    expected = [" ".join(html.unescape(re.sub("<[^>]*>", " ", body)).split()) for body in bodies]
-    assert run(jobs.extract_articles, "text", "n_chars") == [(t, len(t)) for t in expected]
+    expected = [(text, len(text)) for text in map(article_of, pages)]
+    assert run(jobs.extract_articles, "text", "n_chars") == expected
+
+
+def test_articles_are_found_without_any_telling_tag_or_class(pages):
+    bare = [re.sub(r"<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in pages]
+    assert list(map(main_text, bare)) == list(map(article_of, pages))

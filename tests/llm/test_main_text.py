@@ -36,8 +36,10 @@ def test_unmarked_blocks_are_judged_by_their_words_and_neighbours():
         f'<div style="display: none">{ASIDE}</div><div hidden>{ASIDE}</div>',
         f'<script>var a = "</p><p>{ASIDE}";</SCRIPT><style>p > b {{}}</style><!-- <p>{ASIDE} -->',
         f'<p><a href="/next">{ASIDE}</a></p>',
+        f'<div id="rightSidebar">{ASIDE}</div><ol class="commentlist"><li>{ASIDE}</ol>',
+        f"<div><h3>2 Comments</h3><div><h4>Ann</h4><p>{ASIDE}</div><div>{ASIDE}</div></div>",
     ],
-    ids=range(11),
+    ids=range(13),
 )
 @pytest.mark.parametrize("wrapper", ["article", "div"])
 def test_furniture_goes_however_much_it_looks_like_prose(furniture, wrapper):
@@ -60,8 +62,15 @@ def test_furniture_goes_however_much_it_looks_like_prose(furniture, wrapper):
         ('<article><p title="a>b">x <span class="ad">Buy</span> y<img alt=it\'s>z</b></p>', "x yz"),
         ('<article class="post tag-cookies"><p>So.</p></article>', "So."),
         (f"<title>Only a title</title>{MENU}", ""),
+        (f"<article><h1>Hi</h1>So.</article><article><h2>Next</h2>{ASIDE}</article>", "Hi So."),
+        (f"<article>{FIRST}</article><article>{SECOND}</article><article>Up", f"{FIRST} {SECOND}"),
+        (f"<article>So.<h2>Comments (1)</h2>{ASIDE}<h2>Update</h2>More.", "So. Update More."),
+        (f"<p>{FIRST}<div><h2>Leave a reply</h2></div><div>{ASIDE}</div>", FIRST),
+        ("<article><h1>Comments</h1><h2>Comments in C</h2>So.", "Comments Comments in C So."),
+        (f"<div>{MEDIUM}</div><div><h1>Hi</h1><p>{KEYWORDS}</div>{MEDIUM}", f"Hi {KEYWORDS}"),
+        (f"<div><h1>Daily Paper</h1>All the news</div>{MENU}<div><p>{FIRST}</div>", FIRST),
     ],
-    ids=range(9),
+    ids=range(16),
 )
 def test_markup(page, text):
     assert main_text(page) == text

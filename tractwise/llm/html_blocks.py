@@ -16,7 +16,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s="'/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 # HTML's elements by what they mean for the text.
@@ -28,8 +28,10 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
 _LANDMARKS = set("nav aside header footer menu dialog".split())
 _CONTROLS = set("button select label svg canvas audio video object".split())
-_CONTAINERS = _LANDMARKS | set("html body main article section div form fieldset center".split())
+_CONTAINERS = _LANDMARKS | set("main article section div form fieldset center".split())
+_WHOLE_PAGE = {"html", "body"}
 _BLOCKS = _CONTAINERS.union(
+    _WHOLE_PAGE,
     _HEADINGS,
     "p pre blockquote address hr ul ol li dl dt dd table caption tr td th".split(),
     "figure figcaption details summary".split(),
@@ -43,10 +45,14 @@ _FURNITURE_WORDS = set(
     masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# Names also run words together, as in "rightSidebar" and "commentlist".
+_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
+_LAYOUT_SUFFIX = re.compile("(?:area|bar|block|box|container|links|list|section|slot|wrapper)$")
 # A name such as "has-sidebar" or "tag-cookies" tells of an element without saying what it is.
 _TRAIT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _ARTICLE_NAME = re.compile(
-    r"(?:^|\s)(?:article|post|entry|story|content|main)(?:[-_]?(?:body|content|text))?(?:\s|$)"
+    r"(?:^|\s)(?:article|post|entry|story|content|main)(?:[-_]?(?:body|content|text))?(?:\s|$)",
+    re.IGNORECASE,
 )
 
 # How plainly markup says that its content is the article.
@@ -54,12 +60,18 @@ UNMARKED, MAIN_AREA, ARTICLE = 0, 1, 2
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags. ``container`` numbers the division around it."""
+    """A run of text between block-level tags.
+
+    Elements are numbered in page order. ``container`` has the numbers of the division around the
+    block and of all inside that, from 0 for the page itself. ``article`` numbers the outermost
+    article around it, if any.
+    """
 
     text: str
     link_chars: int
     heading: int
-    container: int
+    container: range
+    article: int
     marking: int
     furniture: bool
 
@@ -70,6 +82,7 @@ class _Element(NamedTuple):
     tag: str = ""
     number: int = 0
     container: int = 0
+    article: int = 0
     furniture: int = 0
     marking: int = UNMARKED
     heading: int = 0
@@ -116,6 +129,7 @@ class _Outline:
         self._found: list[tuple[str, int, _Element]] = []
         self._named_furniture: dict[int, tuple[str, int]] = {}
         self._wrappers = {0}
+        self._last_inside: dict[int, int] = {}
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -152,18 +166,28 @@ class _Outline:
                 self._end_block()
             if inner.furniture == inner.number:
                 self._end_block()
+            if inner.container == inner.number:
+                self._last_inside[inner.number] = self._count
             self._open[self._stack.pop().tag] -= 1
 
     def blocks(self) -> list[Block]:
         self._end_block()
         return [
-            Block(text, links, e.heading, e.container, e.marking, e.furniture not in self._wrappers)
-            for text, links, e in self._found
+            Block(
+                text,
+                link_chars,
+                element.heading,
+                range(element.container, self._last_inside.get(element.container, self._count) + 1),
+                element.article,
+                element.marking,
+                element.furniture not in self._wrappers,
+            )
+            for text, link_chars, element in self._found
         ]
 
     def _child(self, tag: str, attributes: str) -> _Element:
         parent, number = self._stack[-1], self._count
-        values = {name: v.strip("\"'") for name, v in _ATTRIBUTE.findall(attributes.lower())}
+        values = {name.lower(): v.strip("\"'") for name, v in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
         furniture, marking = parent.furniture, parent.marking
         if tag in _HEADINGS:
@@ -172,7 +196,7 @@ class _Outline:
                 furniture = self._stack[-2].furniture
         elif tag in _LANDMARKS or tag in _CONTROLS:
             furniture = number
-        elif tag == "form" or (tag not in ("html", "body") and _names_furniture(names)):
+        elif tag == "form" or (tag not in _WHOLE_PAGE and _names_furniture(names)):
             furniture = number
             self._named_furniture[number] = tag, parent.furniture
         if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
@@ -185,6 +209,7 @@ class _Outline:
             tag,
             number,
             number if tag in _CONTAINERS else parent.container,
+            parent.article or (number if tag == "article" else 0),
             furniture,
             marking,
             int(tag[1]) if tag in _HEADINGS else parent.heading,
@@ -209,4 +234,8 @@ class _Outline:
 
 
 def _names_furniture(names: str) -> bool:
-    return not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _TRAIT.sub("", names)))
+    spellings = f"{names} {_HUMP.sub('-', names)}".lower()
+    return any(
+        word in _FURNITURE_WORDS or _LAYOUT_SUFFIX.sub("", word) in _FURNITURE_WORDS
+        for word in re.findall("[a-z]+", _TRAIT.sub("", spellings))
+    )

@@ -5,13 +5,16 @@ words, which sentences have and menus lack. The second gives the blocks that sta
 label of their nearest decided neighbours (after Pomikálek, 2011).
 
 Markup sets the scene. Blocks in menus, footers, forms, adverts, comments and the like take no
-part. Where a page marks its article, the passes run inside it and its edges count as content, so
-that a short article, or one in a language without stop words here, is not lost.
+part, nor do those under a heading such as "3 comments". Where a page marks its article, or keeps
+its title and most of its prose in one division, the passes run inside that and its edges count as
+content, so that a short article, or one in a language without stop words here, is not lost.
 
 Every row gives one row, whatever its id or url, and other columns are never read. A null or empty
 page, or one without an article, gives the empty text. An empty table gives an empty result.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum
@@ -36,6 +39,18 @@ STOP_WORDS = frozenset(
 
 _PUNCTUATION = ".,;:!?()\"'"
 
+# Headings, in the same languages, that announce readers' comments or further reading.
+_AFTERMATTER = re.compile(
+    r"(?:\d+ |no |one |readers?'? |user )?"
+    r"(?:comments?|replies|kommentare?|commentaires?|coment[aá]rios?)(?: \(\d+\))?:?"
+    r"|\d+ (?:responses?|thoughts?)(?: (?:to|on) [\"“].*)?|(?:leave|add|post) a (?:reply|comment)"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like",
+    re.IGNORECASE,
+)
+
+# Of several untitled articles, one with less than this share of the longest's text is a teaser.
+_TEASER_SHARE = 1 / 3
+
 
 class Label(Enum):
     """The first two are decided. ``LIKELY`` and ``SHORT`` blocks depend on their neighbours."""
@@ -83,8 +98,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of one page, in order and joined by one space."""
-    judged = [(block, rules.classify(block)) for block in split_blocks(page) if not block.furniture]
-    article = _marked_article(judged)
+    blocks = [block for block in _without_aftermatter(split_blocks(page)) if not block.furniture]
+    judged = [(block, rules.classify(block)) for block in _without_teasers(blocks)]
+    article = _marked_article(judged) or _titled_division(judged, rules)
     return " ".join(block.text for block in _content(article or judged, marked=bool(article)))
 
 
@@ -94,6 +110,38 @@ def _extract(batches: Iterator[pa.RecordBatch], rules: BlockRules) -> Iterator[p
         yield batch.select(["page_id", "url"]).append_column("text", texts)
 
 
+def _without_aftermatter(blocks: list[Block]) -> Iterator[Block]:
+    """Skip from a heading such as "Comments" to the next of its rank or the end of its division.
+
+    A division that holds nothing but the heading is its decoration, and ends nothing.
+    """
+    opener, accompanied = None, False
+    for block in blocks:
+        if opener:
+            inside = block.container.start in opener.container
+            outranks = 0 < block.heading <= opener.heading
+            if outranks or (not inside and (accompanied or block.marking > opener.marking)):
+                opener = None
+            accompanied |= inside
+        if block.heading > 1 and not block.furniture and _AFTERMATTER.fullmatch(block.text):
+            opener, accompanied = (None if block.link_chars else block), False
+        if not opener:
+            yield block
+
+
+def _without_teasers(blocks: list[Block]) -> list[Block]:
+    """Of several articles, those with a title stay, or else all but the much shorter ones."""
+    lengths = Counter()
+    for block in blocks:
+        if block.article:
+            lengths[block.article] += len(block.text) - block.link_chars
+    titled = {block.article for block in blocks if block.article and block.heading == 1}
+    rivals = titled or lengths.keys()
+    least = _TEASER_SHARE * max((lengths[article] for article in rivals), default=0)
+    kept = {article for article in rivals if lengths[article] >= least}
+    return [block for block in blocks if not block.article or block.article in kept]
+
+
 _Judged = tuple[Block, Label]
 
 
@@ -110,6 +158,33 @@ def _marked_article(judged: list[_Judged]) -> list[_Judged]:
     return []
 
 
+def _titled_division(judged: list[_Judged], rules: BlockRules) -> list[_Judged]:
+    """The blocks of the division that itself holds a title and most of the prose, as if marked.
+
+    A block outside counts against it only if it is content on its own, so stray sentences in a
+    footer cannot outweigh a short article.
+    """
+    unlinked, prose = Counter(), Counter()
+    for block, label in judged:
+        if not block.heading:
+            unlinked[block.container] += len(block.text) - block.link_chars
+        if label is Label.CONTENT:
+            prose[block.container] += len(block.text)
+    titled = [b.container for b, _ in judged if b.heading == 1 and b.container.start]
+    division = max(titled, key=unlinked.__getitem__, default=None)
+    if unlinked[division] <= prose.total() - prose[division]:
+        return []
+    own = [place for place, (block, _) in enumerate(judged) if block.container == division]
+    nested = [
+        place
+        for place, (block, label) in enumerate(judged)
+        if label is Label.CONTENT and block.container.start in division
+    ]
+    inside = judged[min(own + nested) : max(own + nested) + 1]
+    marked = [block._replace(marking=MAIN_AREA) for block, _ in inside]
+    return [(block, rules.classify(block)) for block in marked]
+
+
 def _content(judged: list[_Judged], marked: bool) -> Iterator[Block]:
     """The second pass."""
     if marked or not any(label is Label.CONTENT for _, label in judged):
@@ -128,7 +203,7 @@ def _content(judged: list[_Judged], marked: bool) -> Iterator[Block]:
             yield block
 
 
-def _nearest_decided(judged: Iterable[_Judged], edge: bool) -> Iterator[tuple[bool, int | None]]:
+def _nearest_decided(judged: Iterable[_Judged], edge: bool) -> Iterator[tuple[bool, range | None]]:
     """For each block: whether the last decided one before it is content, and its container."""
     nearest = edge, None
     for block, label in judged:
