@@ -9,8 +9,9 @@ import pytest
 
 from tests.llm.texts import ODD_ROWS, prose, unordered, with_clashing_columns
 from tests.support import frame
+from tractwise.llm import joins
 from tractwise.llm.warc_format import Damage, http_payload
-from tractwise.llm.warc_reader import read_records, resolve_revisits
+from tractwise.llm.warc_reader import read_records, reassemble, resolve_revisits
 from tractwise.llm.warc_writer import Archiving, write_archives
 
 PAGES = [
@@ -117,6 +118,30 @@ def test_segments_are_ordered_across_files_and_verified(spark, tmp_path):
     }
 
 
+def test_copies_of_a_segment_do_not_make_its_record_too_large(spark, tmp_path):
+    sound = in_segments("<sound>")
+    (tmp_path / "a.warc").write_bytes(b"".join([*sound, *[sound[2]] * 1_000]))
+    (found,) = read_records(spark, str(tmp_path), max_record_bytes=200).collect()
+    assert (found.payload, found.n_segments) == (b"Wikipedia in\r\n", len(sound))
+
+
+def test_an_origin_with_a_third_of_all_segments_is_never_gathered(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    header = "file record_id record_type page_id url date refers_to_id stated_digest content_type"
+    segments = spark.range(9_000, numPartitions=4).selectExpr(
+        *(f"string(NULL) AS {name}" for name in header.split()),
+        "IF(id < 3000, 'hot', string(id DIV 2)) AS origin_id",
+        "IF(id < 3000, id, 1 - id % 2) + 1 AS segment_number",
+        "binary(lpad(id, 4, '0')) AS block",
+        "IF(id < 3000, 12000L, 8L) AS total_length",
+    )
+    found = reassemble(segments, max_record_bytes=100).collect()
+    assert {row.record_id: (row.problem, row.blocks) for row in found} == {
+        "hot": ("too_large", None),
+        **{str(n): (None, [b"%d" % (2 * n + 1), b"%d" % (2 * n)]) for n in range(1_500, 4_500)},
+    }
+
+
 def test_a_damaged_file_gives_what_came_before_the_damage(spark, tmp_path):
     whole = record(MESSAGE, type="response")
     (tmp_path / "cut.warc").write_bytes(whole + whole[:-20])

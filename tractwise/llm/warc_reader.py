@@ -23,12 +23,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tractwise.functions.sql import packed
 from tractwise.llm import files
-from tractwise.llm.joins import salted_lookup
+from tractwise.llm.joins import salted_lookup, stored_join_side
 from tractwise.llm.scratch import store
 from tractwise.llm.warc_format import Damage, http_payload, parse_records, whole_number
 from tractwise.operators.relational import aggregate, project
 
 MAX_RECORD_BYTES = 128 << 20
+MAX_SEGMENTS = 1 << 20
 
 _TEXT_FIELDS = {
     "record_id": "warc-record-id",
@@ -72,8 +73,8 @@ def read_records(
     """One row per logical record of the ``.warc`` and ``.warc.gz`` files below a folder.
 
     It has the record's header fields, ``n_segments``, and the ``payload`` with its length and its
-    base32 SHA-1. A record must fit in a row: one over ``max_record_bytes`` is reported as
-    ``too_large``. A revisit has no payload.
+    base32 SHA-1. A record must fit in a row: one over ``max_record_bytes`` or ``MAX_SEGMENTS`` is
+    reported as ``too_large``. A revisit has no payload.
     """
     listing = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
@@ -87,7 +88,7 @@ def read_records(
         stored(segmented=False),
         *_FROM_FIRST_SEGMENT,
         "problem",
-        n_segments="1",
+        n_segments="1L",
         blocks="array(block)",
     )
     records = whole.unionByName(reassemble(stored(segmented=True), max_record_bytes))
@@ -99,44 +100,44 @@ def read_records(
 
 
 def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """Per origin, the header of its first segment, its ``blocks`` in order, and any ``problem``."""
-    origins = project(segments, "*", origin="coalesce(origin_id, record_id, file)")
-    # A window can spill, so sizes are known before any blocks are gathered in memory.
-    fits = (
-        f"sum(coalesce(length(block), {max_record_bytes} + 1L)) OVER (PARTITION BY origin)"
-        f" <= {max_record_bytes}"
+    """Per origin, the header of its first segment, and its ``blocks`` in order or its ``problem``.
+
+    Origins are verified from counts and lengths, which every task sums up on its own. Only then
+    are blocks gathered, one copy of each and of sound records alone, so that no task meets more of
+    an origin than a record may hold, however many segments claim it.
+    """
+    measured = project(
+        segments,
+        "*",
+        origin="coalesce(origin_id, record_id, file)",
+        n_bytes=f"coalesce(length(block), {max_record_bytes} + 1L)",
+        block_hash="xxhash64(block)",
+        serial="monotonically_increasing_id()",
     )
-    gathered = aggregate(
-        project(origins, "*", fits=fits),
-        ["origin"],
-        head=f"min_by({packed(_FROM_FIRST_SEGMENT)}, struct(segment_number, file))",
-        fits="bool_and(fits)",
-        parts="sort_array(collect_list(struct(segment_number, block)) FILTER (WHERE fits))",
+    segments = store(measured, large_rows=True)
+    distinct = aggregate(
+        segments,
+        ["origin", "segment_number", "n_bytes", "block_hash"],
+        serial="min(serial)",
+        head=f"min({packed(_FROM_FIRST_SEGMENT)})",
         total_length="max(total_length)",
     )
-    distinct = project(
-        gathered,
-        "head.*",
-        "origin",
-        "fits",
-        "total_length",
-        parts="filter(parts, (part, i) -> i = 0 OR part != parts[i - 1])",
+    origins = store(_verified(distinct, max_record_bytes))
+    verdicts = project(origins, "origin", "problem", copies="n_segments")
+    judged = salted_lookup(distinct.select("origin", "serial"), verdicts, ["origin"], "serial")
+    surplus = segments.select("serial").join(judged.where("problem IS NULL"), "serial", "left_anti")
+    gathered = aggregate(
+        segments.join(stored_join_side(surplus), "serial", "left_anti"),
+        ["origin"],
+        blocks="sort_array(collect_list(struct(segment_number, block))).block",
     )
-    problem = """CASE
-        WHEN NOT fits THEN 'too_large'
-        WHEN size(array_distinct(parts.segment_number)) < size(parts) THEN 'conflicting_segments'
-        WHEN total_length IS NULL OR parts.segment_number != sequence(1L, size(parts))
-            THEN 'missing_segment'
-        WHEN aggregate(parts, 0L, (total, part) -> total + length(part.block)) != total_length
-            THEN 'length_mismatch'
-    END"""
     return project(
-        distinct,
-        *(name for name in _FROM_FIRST_SEGMENT if name != "record_id"),
+        gathered.join(origins.hint("shuffle_hash"), "origin", "right"),
+        *(f"head.{name}" for name in _FROM_FIRST_SEGMENT if name != "record_id"),
+        "problem",
+        "n_segments",
+        "blocks",
         record_id="origin",
-        problem=problem,
-        n_segments="size(parts)",
-        blocks="parts.block",
     )
 
 
@@ -169,6 +170,28 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
+def _verified(distinct: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Each origin's ``head``, and whether its distinct segments fail to make up a record."""
+    totals = aggregate(
+        distinct,
+        ["origin"],
+        head="min(struct(segment_number, head)).head",
+        n_segments="count(*)",
+        n_numbers="count(DISTINCT coalesce(segment_number, 0))",
+        lowest="min(coalesce(segment_number, 0))",
+        highest="max(coalesce(segment_number, 0))",
+        n_bytes="sum(n_bytes)",
+        total_length="max(total_length)",
+    )
+    problem = f"""CASE
+        WHEN n_bytes > {max_record_bytes} OR n_segments > {MAX_SEGMENTS} THEN 'too_large'
+        WHEN n_numbers < n_segments THEN 'conflicting_segments'
+        WHEN total_length IS NULL OR lowest != 1 OR highest != n_segments THEN 'missing_segment'
+        WHEN n_bytes != total_length THEN 'length_mismatch'
+    END"""
+    return project(totals, "origin", "head", "n_segments", problem=problem)
+
+
 def _scan(
     batches: Iterator[pa.RecordBatch], segmented: bool, max_bytes: int
 ) -> Iterator[pa.RecordBatch]:
