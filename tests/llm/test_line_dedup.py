@@ -29,7 +29,9 @@ def normal(line: str) -> str:
 
 
 def fingerprint(line: str) -> int:
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(line.split())]
+    numbers = [word for word in line.split() if word[0] in "0123456789"]
+    silent = numbers if 5 * len("".join(numbers)) <= len(line) else []
+    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(line.split()) - set(silent)]
     return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
@@ -78,6 +80,7 @@ def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, like_a
                     with_word_changed(rng.choice([NOTICE, NOTICE, backwards]), n, f"v{n}"),
                     rng.choice(["", "---", "Accept cookies", "ACCEPT  cookies!\r"]),
                     prose(n, 12),
+                    f"Seen {rng.randrange(10 ** rng.randint(1, 9))} times since day {n}",
                 ]
             ),
         )
@@ -89,6 +92,14 @@ def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, like_a
     assert unordered(found) == unordered(expected)
 
 
+def test_short_lines_that_differ_in_a_number_are_one_group_but_rows_of_figures_are_not(spark):
+    figures = {year: f"{year} | {year**3 % 9973} | {year**5 % 7919}" for year in range(1990, 2030)}
+    notice = "Copyright {} Example Ltd. All rights reserved.".format
+    rows = [(year, f"{notice(year)}\n{row}") for year, row in figures.items()]
+    found = drop_repeated_lines(documents(spark, rows, clashing=False))
+    assert unordered(found) == unordered([rows[0], *list(figures.items())[1:]])
+
+
 def test_odd_rows_keep_their_columns(spark):
     rows = [(5, "Same line\nmine\n\nsame, line"), (None, "same line\nother"), (6, "MINE")]
     rows += ODD_ROWS

@@ -5,6 +5,10 @@ digits, joined by spaces. Each gets the SimHash of its distinct words. Lines tha
 pigeonhole block and pass the ``Likeness`` test are linked, and of each connected group only the
 first occurrence, by document id and line number, stays.
 
+Boilerplate mostly varies in a date or a counter, and one other word moves the SimHash of a short
+line by many bits. Words that begin with a digit therefore do not vote if editing all of them would
+leave the line similar. In a line of figures they do vote, so tables are not heaped into one bucket.
+
 Ids, nulls, repeated rows and other columns are treated as ``corpus`` describes. A line without a
 letter or digit always stays, a null text stays null, and a text that loses all its lines becomes
 empty. An empty table gives an empty result.
@@ -24,6 +28,7 @@ from tractwise.operators.relational import aggregate, project
 _LINES = r"split(text, '\n')"
 # Nested like this, a letter is recognised by the first test.
 _WORD = r"[\p{L}[\p{M}\p{N}]]+"
+_NO_NUMBER = "(?<![^ ])[^ 0-9][^ ]*"
 _PLACE = "struct(doc_key, text_hash, line_no)"
 
 # Two independent 64-bit hashes stand for a normalised line, so its text need not be shuffled.
@@ -33,7 +38,7 @@ _CONTENT = ["line_hash", "fingerprint"]
 def repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The ``KEY`` and ``line_no``, from 0, of each line to remove, and where its ``keeper`` is."""
     texts = keyed_texts(documents)
-    everything, size = store_measured(_fingerprinted(texts))
+    everything, size = store_measured(_fingerprinted(texts, likeness))
     masks = likeness.block_masks(size["rows"])
     occurrences = _with_company(everything, masks, likeness)
     lines = store(
@@ -76,13 +81,23 @@ def _normal_words(line: Sql) -> Sql:
     return words_of(f"lower({line})", _WORD)
 
 
-def _fingerprinted(texts: DataFrame) -> DataFrame:
+def _fingerprinted(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The place and content hashes of every line that has a word."""
     lines = texts.selectExpr(*KEY, f"posexplode({_LINES}) AS (line_no, line)")
     worded = lines.where(f"line RLIKE {literal(_WORD)}")
     words = project(worded, *KEY, "line_no", words=_normal_words("line"))
     place = [*KEY, "line_no"]
-    hashed = project(words, *place, line_hash="xxhash64(words)", terms="array_distinct(words)")
+    normal = "array_join(words, ' ')"
+    # Digits sort before letters, so the smallest word tells cheaply whether there is a number.
+    plain = f"IF(array_min(words) < 'a', {words_of(normal, _NO_NUMBER)}, NULL)"
+    in_numbers = "length(array_join(words, '')) - length(array_join(plain, ''))"
+    allowed = likeness.allowed_edits(f"length({normal})", "0")
+    hashed = project(
+        project(words, "*", plain=plain),
+        *place,
+        line_hash="xxhash64(words)",
+        terms=f"array_distinct(IF(plain IS NOT NULL AND {in_numbers} <= {allowed}, plain, words))",
+    )
     return simhash(hashed, [*place, "line_hash"], "size(terms)", lambda n: f"xxhash64(terms[{n}])")
 
 
