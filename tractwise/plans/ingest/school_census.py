@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,11 +43,13 @@ def in_region(census: DataFrame, region: Region = NORTHEAST) -> DataFrame:
 
 
 def domain_writes(warehouse: Warehouse, schools: DataFrame) -> list[Callable[[], DataFrame]]:
-    """One action per subject, which writes that narrow table."""
+    """One action per subject, which writes that table: the narrower, the fewer its files."""
+    tasks_per_column = max(schools.rdd.getNumPartitions(), 1) / len(schools.columns)
 
     def write(domain: str) -> DataFrame:
         columns = dict.fromkeys([*_IDENTITY, *SCHOOL_DOMAINS[domain]])
-        return warehouse.write(f"silver/school_domains/{domain}", schools.selectExpr(*columns))
+        narrow = schools.selectExpr(*columns).coalesce(ceil(tasks_per_column * len(columns)))
+        return warehouse.write(f"silver/school_domains/{domain}", narrow)
 
     return [partial(write, domain) for domain in SCHOOL_DOMAINS]
 

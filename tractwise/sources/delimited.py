@@ -5,6 +5,7 @@ import io
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import IO
 
 import numpy as np
@@ -64,19 +65,29 @@ def cut_records(stream: IO[bytes]) -> Iterator[pa.RecordBatch]:
     """A file in pieces of raw records, one per row, found without looking at their fields.
 
     Every piece, and there is at least one, carries the header line. Empty lines are no records.
+    The next block is inflated while this one is cut and sent, since all other tasks wait for both.
     """
+
+    def read(size: int) -> tuple[bytes, bool]:
+        block = stream.read(size)
+        return block, bool(block) and bool(stream.peek(1))
+
     header, text, more = None, b"", True
-    while more:
-        block = stream.read(max(BLOCK_BYTES, len(text)))
-        text, more = text + block, bool(block) and bool(stream.peek(1))
-        bounds = np.append(0, _record_ends(text, is_last=not more))
-        if header is None and len(bounds) > 1:
-            header, bounds = text[: bounds[1]], bounds[1:]
-        if len(bounds) > 1 or not more:
-            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
-            records = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-            yield pa.record_batch({"record": records}, metadata={"header": header or b""})
-        text = text[bounds[-1] :]
+    with ThreadPoolExecutor(1) as reader:
+        coming = reader.submit(read, BLOCK_BYTES)
+        while more:
+            block, more = coming.result()
+            if more:
+                coming = reader.submit(read, max(BLOCK_BYTES, len(text)))
+            text += block
+            bounds = np.append(0, _record_ends(text, is_last=not more))
+            if header is None and len(bounds) > 1:
+                header, bounds = text[: bounds[1]], bounds[1:]
+            if len(bounds) > 1 or not more:
+                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
+                records = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+                yield pa.record_batch({"record": records}, metadata={"header": header or b""})
+            text = text[bounds[-1] :]
 
 
 def header_of(piece: pa.RecordBatch) -> list[str]:
