@@ -1,12 +1,11 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
-from itertools import combinations
+from functools import cache
 
 import duckdb
 import pytest
 import regex
-from xxhash import xxh64_intdigest
 
 from tests.llm.texts import ODD_ROWS, documents, groups_of, prose, unordered, with_word_changed
 from tests.support import frame
@@ -28,11 +27,18 @@ def normal(line: str) -> str:
     return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def fingerprint(line: str) -> int:
-    numbers = [word for word in line.split() if word[0] in "0123456789"]
-    silent = numbers if 5 * len("".join(numbers)) <= len(line) else []
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in set(line.split()) - set(silent)]
-    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+@cache
+def similar_pairs(lines: tuple[str, ...]) -> list[tuple]:
+    """All pairs with 80% edit similarity, whatever their fingerprints."""
+    letters = {ord(character): 1 + place for place, character in enumerate(set("".join(lines)))}
+    spelled = {line.translate(letters): line for line in lines}
+    query = """
+        WITH lines AS (SELECT unnest(?) AS text)
+        SELECT a.text, b.text FROM lines a, lines b
+        WHERE a.text < b.text
+            AND 5 * levenshtein(a.text, b.text) <= greatest(len(a.text), len(b.text))
+    """
+    return [(spelled[a], spelled[b]) for a, b in duckdb.execute(query, [[*spelled]]).fetchall()]
 
 
 def by_all_pairs(rows: list[tuple]) -> list[tuple]:
@@ -40,14 +46,9 @@ def by_all_pairs(rows: list[tuple]) -> list[tuple]:
     for doc_id, text in sorted(rows):
         for number, line in enumerate(text.split("\n")):
             first.setdefault(normal(line), (doc_id, number))
-    prints = {line: fingerprint(line) for line in first if line}
-    links = (
-        (a, b)
-        for a, b in combinations(prints, 2)
-        if (prints[a] ^ prints[b]).bit_count() <= 3
-        and 5 * edit_distance(a, b) <= max(len(a), len(b))
-    )
-    keepers = {min(map(first.get, group)) for group in groups_of(prints, links).values()}
+    lines = tuple(line for line in first if line)
+    links = similar_pairs(lines)
+    keepers = {min(map(first.get, group)) for group in groups_of(lines, links).values()}
     return [
         (
             doc_id,
@@ -92,6 +93,26 @@ def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, like_a
     assert unordered(found) == unordered(expected)
 
 
+def test_edit_similarity_decides_however_far_the_fingerprints_are(spark):
+    # Made-up lines, with words and characters changed on purpose.
+    rng, pairs = random.Random(6), []
+    for seed, words in enumerate([6, 8, 12, 20, 35, 57, 100, 250]):
+        line = edited = prose(seed + 200, words)
+        for place in range(2, words, 7):
+            edited = with_word_changed(edited, place, f"w{place}")
+        pairs += [(line, edited), (line, f"{line.split(' ', 1)[1]} new")]
+    for chars in [4, 5, 9, 10, 14, 15, 19]:
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvw", k=chars))
+        pairs += [(line, regex.sub("(..).(..)", r"\1x\2", line)), (line, line[chars // 5 + 1 :])]
+    unspaced = "".join(chr(0x4E00 + rng.randrange(40)) for _ in range(90))
+    pairs.append((unspaced, regex.sub("(.{17}).", r"\1x", unspaced)))
+    rows = [(n, "\n".join(side)) for n, side in enumerate(zip(*pairs))]
+    expected = by_all_pairs(rows)
+    assert 0 < len(expected[1][1].splitlines()) < len(pairs) / 3
+    found = drop_repeated_lines(documents(spark, rows, clashing=False))
+    assert unordered(found) == unordered(expected)
+
+
 def test_short_lines_that_differ_in_a_number_are_one_group_but_rows_of_figures_are_not(spark):
     figures = {year: f"{year} | {year**3 % 9973} | {year**5 % 7919}" for year in range(1990, 2030)}
     notice = "Copyright {} Example Ltd. All rights reserved.".format

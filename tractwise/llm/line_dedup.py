@@ -2,8 +2,8 @@
 
 Lines end at a line feed and are compared in normal form: their lower-cased runs of letters and
 digits, joined by spaces. Each gets the SimHash of its distinct words. Lines that share a
-pigeonhole block and pass the ``Likeness`` test are linked, and of each connected group only the
-first occurrence, by document id and line number, stays.
+pigeonhole block or one of the ``line_keys`` and pass the ``Likeness`` test are linked, and of each
+connected group only the first occurrence, by document id and line number, stays.
 
 Boilerplate mostly varies in a date or a counter, and one other word moves the SimHash of a short
 line by many bits. Words that begin with a digit therefore do not vote if editing all of them would
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.sql import Sql, literal
 from tractwise.llm.corpus import KEY, bound, keyed_texts, words_of
-from tractwise.llm.joins import join_side, salted_lookup
-from tractwise.llm.line_links import Likeness, crowded_fingerprints, linked_groups
+from tractwise.llm.joins import salted_lookup
+from tractwise.llm.line_links import Likeness, linked_groups
 from tractwise.llm.scratch import store, store_measured
 from tractwise.llm.simhash import simhash
-from tractwise.operators.relational import aggregate, project
+from tractwise.operators.relational import aggregate, lookup, project
 
 _LINES = r"split(text, '\n')"
 # Nested like this, a letter is recognised by the first test.
@@ -31,27 +31,27 @@ _WORD = r"[\p{L}[\p{M}\p{N}]]+"
 _NO_NUMBER = "(?<![^ ])[^ 0-9][^ ]*"
 _PLACE = "struct(doc_key, text_hash, line_no)"
 
-# Two independent 64-bit hashes stand for a normalised line, so its text need not be shuffled.
-_CONTENT = ["line_hash", "fingerprint"]
+# Two independent 64-bit hashes stand for a normalised line when its occurrences are looked up.
+_CONTENT = ["line_hash", "second_hash"]
 
 
 def repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The ``KEY`` and ``line_no``, from 0, of each line to remove, and where its ``keeper`` is."""
-    texts = keyed_texts(documents)
-    everything, size = store_measured(_fingerprinted(texts, likeness))
-    masks = likeness.block_masks(size["rows"])
-    occurrences = _with_company(everything, masks, likeness)
-    lines = store(
-        aggregate(occurrences, [*_CONTENT, "fuzzy"], line=f"min({_PLACE})", copies="count(*)")
+    occurrences = store(_normalised(keyed_texts(documents)), large_rows=True)
+    distinct = aggregate(
+        occurrences, [*_CONTENT, "text"], place=f"min({_PLACE})", copies="count(*)"
     )
-    roots = linked_groups(_with_text(lines.where("fuzzy"), texts), masks, likeness)
-    keepers = project(
-        lines.join(roots, "line", "left").where("copies > 1 OR root != line"),
-        *_CONTENT,
-        "copies",
-        keeper="coalesce(root, line)",
+    lines, size = store_measured(
+        project(distinct, "*", line="monotonically_increasing_id()", chars="length(text)"),
+        large_rows=True,
     )
-    judged = salted_lookup(occurrences, store(keepers), _CONTENT, spread_by=_PLACE)
+    fingerprints = store(_fingerprinted(lines, likeness))
+    roots = linked_groups(lines, fingerprints, likeness.block_masks(size["rows"]), likeness)
+    grouped = store(lines.drop("text").join(roots, "line"))
+    firsts = aggregate(grouped, ["root"], keeper="min(place)", total="sum(copies)")
+    keepers = lookup(grouped, firsts.where("total > 1"), ["root"], "inner")
+    keepers = store(keepers.select(*_CONTENT, "copies", "keeper"))
+    judged = salted_lookup(occurrences.drop("text"), keepers, _CONTENT, spread_by=_PLACE)
     return judged.where(f"{_PLACE} != keeper").select(*KEY, "line_no", "keeper")
 
 
@@ -81,61 +81,25 @@ def _normal_words(line: Sql) -> Sql:
     return words_of(f"lower({line})", _WORD)
 
 
-def _fingerprinted(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The place and content hashes of every line that has a word."""
+def _normalised(texts: DataFrame) -> DataFrame:
+    """The place, normal ``text`` and content hashes of every line that has a word."""
     lines = texts.selectExpr(*KEY, f"posexplode({_LINES}) AS (line_no, line)")
     worded = lines.where(f"line RLIKE {literal(_WORD)}")
-    words = project(worded, *KEY, "line_no", words=_normal_words("line"))
-    place = [*KEY, "line_no"]
-    normal = "array_join(words, ' ')"
+    normal = project(worded, *KEY, "line_no", text=f"array_join({_normal_words('line')}, ' ')")
+    return project(normal, "*", line_hash="xxhash64(text)", second_hash="xxhash64(1, text)")
+
+
+def _fingerprinted(lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``fingerprint`` of every ``line``, with its ``chars``."""
+    words = project(lines, "line", "chars", "text", words="split(text, ' ')")
     # Digits sort before letters, so the smallest word tells cheaply whether there is a number.
-    plain = f"IF(array_min(words) < 'a', {words_of(normal, _NO_NUMBER)}, NULL)"
+    plain = f"IF(array_min(words) < 'a', {words_of('text', _NO_NUMBER)}, NULL)"
     in_numbers = "length(array_join(words, '')) - length(array_join(plain, ''))"
-    allowed = likeness.allowed_edits(f"length({normal})", "0")
+    allowed = likeness.allowed_edits("chars", "0")
     hashed = project(
         project(words, "*", plain=plain),
-        *place,
-        line_hash="xxhash64(words)",
-        terms=f"array_distinct(IF(plain IS NOT NULL AND {in_numbers} <= {allowed}, plain, words))",
-    )
-    return simhash(hashed, [*place, "line_hash"], "size(terms)", lambda n: f"xxhash64(terms[{n}])")
-
-
-def _with_company(occurrences: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
-    """The few occurrences that have a copy or, if they are ``fuzzy``, may have a variant."""
-    distinct = store(
-        aggregate(
-            occurrences, ["fingerprint"], copies="count(*)", fuzzy="min(line_hash) < max(line_hash)"
-        )
-    )
-    crowded = project(
-        crowded_fingerprints(distinct, masks, likeness), "*", copies="1", fuzzy="true"
-    )
-    entries = aggregate(
-        distinct.where("copies > 1").unionByName(crowded),
-        ["fingerprint"],
-        copies="max(copies)",
-        fuzzy="bool_or(fuzzy)",
-    )
-    found = salted_lookup(occurrences, store(entries), ["fingerprint"], spread_by=_PLACE)
-    return store(found.drop("salt", "copies"))
-
-
-def _with_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the normalised text of some lines from the documents in which they first occur."""
-    wanted, size = store_measured(
-        aggregate(
-            lines.select("line.*", "line", "fingerprint"),
-            KEY,
-            wanted="collect_list(struct(line, fingerprint))",
-        ),
-        lines="coalesce(sum(size(wanted)), 0)",
-    )
-    holders = project(texts.join(join_side(wanted, size["lines"]), KEY), "wanted", lines=_LINES)
-    fetched = project(
-        holders.selectExpr("lines", "inline(wanted)"),
         "line",
-        "fingerprint",
-        text=f"array_join({_normal_words('lines[line.line_no]')}, ' ')",
+        "chars",
+        terms=f"array_distinct(IF(plain IS NOT NULL AND {in_numbers} <= {allowed}, plain, words))",
     )
-    return store(fetched.distinct())
+    return simhash(hashed, ["line", "chars"], "size(terms)", lambda n: f"xxhash64(terms[{n}])")

@@ -1,0 +1,89 @@
+"""Keys that bring similar lines together however far apart their SimHashes are.
+
+One other word moves a SimHash by many bits, so normalised lines also meet if they share:
+
+- two or three of their longest words. Lines with five words in common always do if neither has more
+  than a fifth of its distinct words, or more than eight, to itself, and mostly beyond that;
+- what is left after deleting a few characters. Similar lines under 20 characters always do;
+- a MinHash band of character runs, which serves lines with few words or without spaces.
+
+Longer lines can still miss each other if small edits are spread over nearly all of their words.
+"""
+
+from pyspark.sql import DataFrame
+
+from tractwise.functions.sql import Sql
+from tractwise.operators.relational import project
+
+_SPARE_WORDS = 8
+# Longer lines would too often share two long words by chance, so they meet on three.
+_PAIRED_CHARS = 125
+# Words of this length are rare enough; preferring still longer ones would only attract typos.
+_RARE_WORD_CHARS = 10
+
+_SHORT_CHARS = 19
+
+_FEW_WORDS = 8
+_UNSPACED_CHARS = 12
+_RUNS = "(?=(.{4}))"
+_BANDS = 64
+_BAND_RUNS = 3
+
+
+def content_keys(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``line`` and its ``chars`` once per key of its ``text``.
+
+    A key is its ``bits`` and a negative ``mask_no`` for its kind, apart from all SimHash blocks.
+    """
+    pairs = _word_sets(lines.where(f"chars <= {_PAIRED_CHARS}"), size=2, classes=1)
+    longer = lines.where(f"chars >= {int(_PAIRED_CHARS * min_similarity)}")
+    by_words = pairs.union(_word_sets(longer, size=3, classes=2))
+    return by_words.union(_remnants(lines, min_similarity)).union(_run_bands(lines))
+
+
+def _keyed(lines: DataFrame, kind: int, parts: Sql) -> DataFrame:
+    return project(lines, "line", "chars", mask_no=str(-kind), bits=f"xxhash64({parts})")
+
+
+def _word_sets(lines: DataFrame, size: int, classes: int) -> DataFrame:
+    """Every set of ``size`` leading words whose hashes fall into the same of some ``classes``.
+
+    All lines rank words alike, so the first few that two lines share come early in both.
+    """
+    rank = f"shiftleft(bigint(least(len(w), {_RARE_WORD_CHARS})), 56) | (xxhash64(w) >>> 8)"
+    ranks = f"sort_array(array_distinct(transform(split(text, ' '), w -> -({rank}))))"
+    ranked = project(lines, "line", "chars", ranks=ranks)
+    enough = classes * (size - 1) + 1
+    count = f"{enough} + least(int(ceil(size(ranks) / 5)), {_SPARE_WORDS})"
+    sets = project(ranked, "line", "chars", words=f"slice(ranks, 1, {count})")
+    # Before an inner explode, Spark would rank the words several more times to filter on them.
+    sets = sets.selectExpr("*", "posexplode_outer(words) AS (place0, word0)")
+    for n in range(1, size):
+        earlier = f"posexplode(slice(words, 1, place{n - 1})) AS (place{n}, word{n})"
+        same_class = f"pmod(word{n}, {classes}) = pmod(word0, {classes})"
+        sets = sets.selectExpr("*", earlier).where(same_class)
+    return _keyed(sets, 1, ", ".join(f"word{n}" for n in range(size)))
+
+
+def _remnants(lines: DataFrame, min_similarity: float) -> DataFrame:
+    """Similar lines become equal when each loses at most its own share of characters."""
+    short = project(lines.where(f"chars <= {_SHORT_CHARS}"), "line", "chars", "text", cut="1")
+    share = 1.0 - min_similarity
+    for lost in range(1, int(_SHORT_CHARS * share + 1e-9) + 1):
+        # A cut past the end deletes nothing.
+        first = f"IF({lost} <= chars * {share}D + 1e-9, cut, len(text) + 1)"
+        cuts = f"explode(sequence({first}, len(text) + 1))"
+        short = project(short, "line", "chars", "text", cut=cuts)
+        short = project(short, "line", "chars", "cut", text="overlay(text, '', cut, 1)")
+    return _keyed(short, 2, "text").distinct()
+
+
+def _run_bands(lines: DataFrame) -> DataFrame:
+    words = "(chars - len(replace(text, ' ')) + 1)"
+    sparse = lines.where(f"{words} <= greatest({_FEW_WORDS}, chars / {_UNSPACED_CHARS})")
+    runs = f"regexp_extract_all(concat('  ', text, '  '), '{_RUNS}')"
+    hashes = f"array_distinct(transform({runs}, run -> xxhash64(run)))"
+    hashed = project(sparse, "line", "chars", runs=hashes)
+    bands = project(hashed, "*", band=f"explode(sequence(1, {_BANDS}))")
+    lowest = f"slice(sort_array(transform(runs, run -> xxhash64(run, band))), 1, {_BAND_RUNS})"
+    return _keyed(bands, 3, lowest)

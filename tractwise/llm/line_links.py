@@ -1,4 +1,4 @@
-"""Which lines are variants of each other: pigeonhole blocks, edit similarity and linked groups."""
+"""Which lines are variants of each other: shared buckets, edit similarity and linked groups."""
 
 from dataclasses import dataclass
 from itertools import combinations, count
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.sql import Sql, any_of, array, literal
 from tractwise.llm.components import connected_components
 from tractwise.llm.corpus import bound
+from tractwise.llm.line_keys import content_keys
 from tractwise.llm.scratch import store
 from tractwise.llm.simhash import BITS, bucketed, segment_masks
 from tractwise.operators.relational import aggregate, lookup, project
@@ -21,14 +22,16 @@ _TILE_LINES = 1024
 # Passages start at every word of four or five characters, so an edit moves no other passage.
 _PASSAGE_START = "(?= [^ ]{4,5} )"
 _ANCHOR_CHARS = 20
+_QUICK_CHARS = 120
 
 
 @dataclass(frozen=True)
 class Likeness:
     """When two normalised lines are linked.
 
-    Their fingerprints differ in at most ``max_distance`` bits, and one minus their edit distance
-    over the longer length, in characters, is at least ``min_similarity``.
+    One minus their edit distance over the longer length, in characters, is at least
+    ``min_similarity``. That is tested for lines whose fingerprints differ in at most
+    ``max_distance`` bits, and for lines at any distance that share one of the ``line_keys``.
     """
 
     max_distance: int = 3
@@ -55,24 +58,18 @@ class Likeness:
         return f"int(greatest({length_a}, {length_b}) * {share} + 1e-9)"
 
 
-def crowded_fingerprints(distinct: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
-    """Those of some distinct fingerprints that are close to another one, some more than once.
-
-    A semi join stops at the first partner, so a dense cluster costs no more than a sparse one.
-    """
-    buckets = bucketed(distinct.select("fingerprint"), masks)
-    mine, theirs = buckets.alias("a"), buckets.alias("b").hint("merge")
-    return mine.join(theirs, _partners(likeness), "left_semi").select("fingerprint")
-
-
-def linked_groups(lines: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
-    """The ``root``, or smallest connected ``line``, of lines with a ``fingerprint`` and ``text``.
+def linked_groups(
+    lines: DataFrame, fingerprints: DataFrame, masks: list[int], likeness: Likeness
+) -> DataFrame:
+    """The ``root``, or smallest connected ``line``, of lines with a ``text`` and its ``chars``.
 
     A popular line can have millions of variants, nearly all linked to each other, so pairs are
     tried in two steps. The first tries a few partners per line, which joins most of a dense
     group. The second tries every pair that is still apart, so the groups are exact.
     """
-    members = bucketed(project(lines, "line", "fingerprint", chars="length(text)"), masks)
+    # With one fingerprint for all, no distance keeps the lines of a content key apart.
+    by_content = project(content_keys(lines, likeness.min_similarity), "*", fingerprint="0L")
+    members = store(_crowded_blocks(fingerprints, masks, likeness).unionByName(by_content))
     sizes = aggregate(members, _BUCKET, size="count(*)").where("size > 1")
     members = store(lookup(members, sizes, _BUCKET, "inner"))
     groups = project(lines, "line", "text", root="line")
@@ -86,6 +83,7 @@ def within_edits(a: Sql, b: Sql, allowed: Sql) -> Sql:
 
     That takes quadratic time, so two cheap upper bounds get the chance to say yes first: replacing
     the words that differ, and editing only the gaps between the passages that both texts have.
+    Short texts are quicker to compare outright.
     """
 
     def affordable(left: Sql, right: Sql, cost: Sql) -> Sql:
@@ -95,7 +93,8 @@ def within_edits(a: Sql, b: Sql, allowed: Sql) -> Sql:
     by_words = affordable(f"split({a}, ' ')", f"split({b}, ' ')", "greatest(len(x), len(y)) + 1")
     by_gaps = affordable("sides[0].gaps", "sides[1].gaps", "levenshtein(x, y)")
     anchored = bound("sides", _anchored(a, b), f"sides[0].anchors = sides[1].anchors AND {by_gaps}")
-    return any_of([by_words, anchored, f"levenshtein({a}, {b}, {allowed}) >= 0"])
+    exactly = f"levenshtein({a}, {b}, {allowed}) >= 0"
+    return f"IF(len({a}) <= {_QUICK_CHARS}, {exactly}, {any_of([by_words, anchored, exactly])})"
 
 
 def _anchored(a: Sql, b: Sql) -> Sql:
@@ -107,10 +106,20 @@ def _anchored(a: Sql, b: Sql) -> Sql:
     return bound("passages", passages, f"transform(passages, (own, side) -> {parts})")
 
 
+def _crowded_blocks(fingerprints: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
+    """Each line once per block in which it meets a line with a close fingerprint.
+
+    A semi join stops at the first partner, so a dense cluster costs no more than a sparse one.
+    """
+    buckets = bucketed(fingerprints, masks)
+    mine, theirs = buckets.alias("a"), buckets.alias("b").hint("merge")
+    return mine.join(theirs, _partners(likeness), "left_semi")
+
+
 def _partners(likeness: Likeness) -> Column:
     """The bits alone nearly always tell the mask, and a single long is the fastest key to sort."""
     close = likeness.close("a.fingerprint", "b.fingerprint")
-    return F.expr(f"a.bits = b.bits AND {close} AND a.fingerprint != b.fingerprint")
+    return F.expr(f"a.bits = b.bits AND {close} AND a.line != b.line")
 
 
 def _candidates(mine: DataFrame, theirs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -123,12 +132,12 @@ def _candidates(mine: DataFrame, theirs: DataFrame, likeness: Likeness) -> DataF
 
 def _dealt(members: DataFrame, lines_per_part: int) -> DataFrame:
     """Cut each bucket at random into parts of about the given size."""
-    part = f"pmod(xxhash64(line, mask_no), ceil(size / {lines_per_part}))"
+    part = f"pmod(xxhash64(line, mask_no, bits), ceil(size / {lines_per_part}))"
     return project(members, "*", part=part)
 
 
 def _some_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """At most one earlier partner per line and bucket, out of a small team."""
+    """At most one earlier partner per line and kind of bucket, out of small teams."""
     teams = _dealt(members, _TEAM_LINES)
     pairs = _candidates(teams, teams, likeness).where("b.line < a.line")
     named = project(pairs, "mask_no", later="a.line", earlier="b.line")
