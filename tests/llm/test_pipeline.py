@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.texts import ODD_ROWS, prose, unordered, with_clashing_columns
+from tests.llm.texts import ODD_ROWS, prose, unordered, with_clashing_columns, with_word_changed
 from tests.support import keyed
 from tractwise.llm import jobs
 from tractwise.llm.scratch import store
@@ -56,6 +56,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, inputs):
     assert encoded.where("round_trips AND size(piece_ids) > 0").count() == docs.count()
 
 
+def test_a_copy_with_one_word_changed_in_each_line_does_not_survive(spark, inputs):
+    lines = [prose(600 + words, words) for words in range(20, 101, 10)]
+    edited = [with_word_changed(line, 7 * n, "other") for n, line in enumerate(lines)]
+    rows = [*CLEAN, *SPAM, (60, "\n".join(lines)), (61, "\n".join(edited))]
+    encoded = corpus_pipeline.run(spark, folder_of(inputs, rows))
+    assert {row.doc_id for row in encoded.collect()} == {*dict(CLEAN), 60}
+
+
 def test_the_pipeline_runs_on_an_empty_corpus(spark, inputs):
     assert corpus_pipeline.run(spark, folder_of(inputs, [])).isEmpty()
 
