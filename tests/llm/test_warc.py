@@ -111,8 +111,8 @@ def test_segments_are_ordered_across_files_and_verified(spark, tmp_path):
         "<short>": "length_mismatch",
         "<forged>": "digest_mismatch",
         "<clash>": "conflicting_segments",
-        "<huge>": "too_large",
-        "<large>": "too_large",
+        "<huge>": "missing_segment",
+        "<large>": "no_http_headers",
         "<chunk>": "bad_chunk",
         "<orphan>": "missing_original",
     }
@@ -133,13 +133,35 @@ def test_an_origin_with_a_third_of_all_segments_is_never_gathered(spark, monkeyp
         "IF(id < 3000, 'hot', string(id DIV 2)) AS origin_id",
         "IF(id < 3000, id, 1 - id % 2) + 1 AS segment_number",
         "binary(lpad(id, 4, '0')) AS block",
+        "CAST(NULL AS struct<start: long, size: long, sha1: binary>) AS extent",
         "IF(id < 3000, 12000L, 8L) AS total_length",
     )
     found = reassemble(segments, max_record_bytes=100).collect()
     assert {row.record_id: (row.problem, row.blocks) for row in found} == {
-        "hot": ("too_large", None),
+        "hot": (None, None),
         **{str(n): (None, [b"%d" % (2 * n + 1), b"%d" % (2 * n)]) for n in range(1_500, 4_500)},
     }
+    (hot,) = (row.streamed for row in found if row.streamed)
+    assert hot.payload_digest == digest(b"".join(b"%04d" % n for n in range(3_000)))
+
+
+@pytest.mark.parametrize("segment_bytes", [70, 700, 70_000])
+def test_a_page_too_large_for_a_row_keeps_its_length_and_digest(spark, tmp_path, segment_bytes):
+    folder, html = str(tmp_path / "crawl"), prose(1, 300)
+    small = Archiving(chunk_bytes=100, segment_bytes=segment_bytes)
+    write_archives(pages(spark, [(1, None, html), (2, None, html)]), folder, small)
+    found = resolve_revisits(read_records(spark, folder, max_record_bytes=200))
+    shown = found.select("page_id", "refers_to", "payload_bytes", "payload_digest", "problem")
+    content = (len(html.encode()), digest(html.encode()), None)
+    assert unordered(shown) == [(1, None, *content), (2, 1, *content)]
+
+
+def test_a_payload_that_inflates_past_a_row_keeps_its_digest(spark, tmp_path):
+    head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: gzip\r\n\r\n"
+    payloads = [b"abc" * 500, b"abc" * 1_000_000]
+    (tmp_path / "a.warc").write_bytes(b"".join(record(head + gzip.compress(p)) for p in payloads))
+    found = read_records(spark, str(tmp_path), max_record_bytes=200).collect()
+    assert {row.payload_digest for row in found} == set(map(digest, payloads))
 
 
 def test_a_damaged_file_gives_what_came_before_the_damage(spark, tmp_path):

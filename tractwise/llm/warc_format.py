@@ -1,17 +1,22 @@
 """The byte layouts of WARC 1.1 records (ISO 28500) and of the HTTP messages inside them."""
 
+import hashlib
+import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from typing import BinaryIO, NamedTuple
 from uuid import NAMESPACE_URL, uuid5
 
 Fields = Mapping[str, str | int | None]
 
-_END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
+_END_OF_HEADERS = (b"\n\n", b"\n\r\n")
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
 _MAX_LINE_BYTES = 1 << 20
+_MAX_HEAD_BYTES = 128 << 20
+_PIECE_BYTES = 1 << 20
 _GZIP_OR_ZLIB = zlib.MAX_WBITS | 32
 
 
@@ -19,6 +24,14 @@ class Damage(ValueError):
     """Bytes that do not follow the format. The message is a short name for what is wrong."""
 
 
+class Extent(NamedTuple):
+    """Where in its inflated file a block lies that is too large to hold."""
+
+    start: int
+    size: int
+    sha1: bytes
+
+
 def record_bytes(fields: Fields, block: bytes) -> bytes:
     """One record. Fields that are None are left out."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
@@ -47,8 +60,8 @@ def segments(fields: Fields, block: bytes, segment_bytes: int) -> Iterator[bytes
         yield record_bytes(continuation, block[start : start + segment_bytes])
 
 
-def parse_records(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[dict, bytes | None]]:
-    """The fields, by lower-case name, and the block of each record; None for too large a block."""
+def parse_records(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[dict, bytes | Extent]]:
+    """The fields, by lower-case name, and the block of each record, or a large one's extent."""
     while line := stream.readline(_MAX_LINE_BYTES):
         if not line.strip():
             continue
@@ -61,14 +74,25 @@ def parse_records(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[dict, byte
         if (length := whole_number(fields.get("content-length"))) is None or length < 0:
             raise Damage("no_content_length" if line else "truncated")
         if length > max_bytes:
-            stream.seek(length, 1)
-            yield fields, None
+            start, sha1 = stream.tell(), hashlib.sha1()
+            for piece in next_bytes(stream, length):
+                sha1.update(piece)
+            yield fields, Extent(start, length, sha1.digest())
         elif len(block := stream.read(length)) < length:
             raise Damage("truncated")
         else:
             yield fields, block
 
 
+def next_bytes(stream: BinaryIO, size: int, if_short: str = "truncated") -> Iterator[bytes]:
+    """Exactly ``size`` bytes of a stream, in pieces."""
+    while size:
+        if not (piece := stream.read(min(size, _PIECE_BYTES))):
+            raise Damage(if_short)
+        size -= len(piece)
+        yield piece
+
+
 def whole_number(text: str | None) -> int | None:
     """A field's value if it is a 64-bit integer."""
     if text and re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63:
@@ -84,42 +108,74 @@ def chunked(payload: bytes, chunk_bytes: int) -> bytes:
 
 def http_payload(message: bytes, max_bytes: int) -> tuple[dict[str, str], bytes]:
     """The headers of an HTTP message, and its body with the transfer codings undone."""
-    if not (gap := _END_OF_HEADERS.search(message)):
-        raise Damage("no_http_headers")
-    headers, body = _named_values(message[: gap.start()].partition(b"\n")[2]), message[gap.end() :]
+    headers, pieces = http_pieces([message])
+    body = bytearray()
+    for piece in pieces:
+        body += piece
+        if len(body) > max_bytes:
+            raise Damage("too_large")
+    return headers, bytes(body)
+
+
+def http_pieces(message: Iterable[bytes]) -> tuple[dict[str, str], Iterator[bytes]]:
+    """``http_payload`` for a message of any size, which comes and goes in pieces."""
+    stream, head = io.BufferedReader(_Joined(message)), bytearray()
+    while not head.endswith(_END_OF_HEADERS):
+        if not (line := stream.readline(_MAX_LINE_BYTES)) or len(head) > _MAX_HEAD_BYTES:
+            raise Damage("no_http_headers")
+        head += line
+    headers = _named_values(head.partition(b"\n")[2])
+    body = iter(partial(stream.read1, io.DEFAULT_BUFFER_SIZE), b"")
     for coding in reversed(re.findall(r"[\w-]+", headers.get("transfer-encoding", "").lower())):
         if coding == "chunked":
             body = _unchunked(body)
         elif coding != "identity":
-            body = _inflated(body, max_bytes)
+            body = _inflated(body)
     return headers, body
 
 
+class _Joined(io.RawIOBase):
+    """Pieces of bytes, read as one stream."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._rest = filter(None, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
 def _named_values(lines: bytes) -> dict[str, str]:
     unfolded = re.sub(r"\r?\n[ \t]+", " ", lines.decode(errors="replace"))
     pairs = (line.partition(":") for line in unfolded.split("\n"))
     return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
 
 
-def _unchunked(body: bytes) -> bytes:
+def _unchunked(body: Iterable[bytes]) -> Iterator[bytes]:
     """The data of all chunks. Extensions and trailers are skipped."""
-    chunks, at = [], 0
-    while header := _CHUNK_SIZE.match(body, at):
+    stream = io.BufferedReader(_Joined(body))
+    while header := _CHUNK_SIZE.match(stream.readline(_MAX_HEAD_BYTES)):
         if not (size := int(header[1], 16)):
-            return b"".join(chunks)
-        if not (line_end := _LINE_END.match(body, header.end() + size)):
+            return
+        yield from next_bytes(stream, size, "bad_chunk")
+        if not _LINE_END.match(stream.readline(2)):
             break
-        chunks.append(body[header.end() : line_end.start()])
-        at = line_end.end()
     raise Damage("bad_chunk")
 
 
-def _inflated(body: bytes, max_bytes: int) -> bytes:
+def _inflated(body: Iterator[bytes]) -> Iterator[bytes]:
     inflater = zlib.decompressobj(_GZIP_OR_ZLIB)
     try:
-        plain = inflater.decompress(body, max_bytes)
+        for packed in body:
+            while not inflater.eof and (plain := inflater.decompress(packed, _PIECE_BYTES)):
+                packed = inflater.unconsumed_tail
+                yield plain
     except zlib.error as error:
         raise Damage("bad_transfer_coding") from error
     if not inflater.eof:
-        raise Damage("too_large" if inflater.unconsumed_tail else "bad_transfer_coding")
-    return plain
+        raise Damage("bad_transfer_coding")

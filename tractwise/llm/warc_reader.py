@@ -3,6 +3,7 @@
 Files are streamed, one task each. Segments are grouped by the id of their origin, ordered by
 number and checked against the total length that the last one states; whole records pass by without
 a shuffle. Then HTTP's transfer framing is removed, and the payload is checked against its digest.
+A record too large for a row goes through the same steps piece by piece.
 
 Nothing is dropped for being wrong: such a record has a ``problem`` and no payload. A damaged file
 gives its records up to the damage, and one row that names it. A segment that is stored twice
@@ -14,8 +15,12 @@ import hashlib
 import io
 import zlib
 from base64 import b32encode
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +29,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tractwise.functions.sql import packed
 from tractwise.llm import files
 from tractwise.llm.joins import salted_lookup, stored_join_side
-from tractwise.llm.scratch import store
-from tractwise.llm.warc_format import Damage, http_payload, parse_records, whole_number
+from tractwise.llm.scratch import store, store_measured
+from tractwise.llm.warc_format import (
+    Damage,
+    Extent,
+    http_payload,
+    http_pieces,
+    next_bytes,
+    parse_records,
+    whole_number,
+)
 from tractwise.operators.relational import aggregate, project
 
 MAX_RECORD_BYTES = 128 << 20
@@ -50,6 +63,7 @@ _STORED = pa.schema(
     dict.fromkeys(["file", *_TEXT_FIELDS, "problem"], pa.string())
     | dict.fromkeys(_NUMBER_FIELDS, pa.int64())
     | {"block": pa.binary()}
+    | {"extent": pa.struct({"start": pa.int64(), "size": pa.int64(), "sha1": pa.binary()})}
 )
 _HEADER = ["file", "record_id", "record_type", "page_id", "url", "date", "refers_to_id"]
 _FROM_FIRST_SEGMENT = [*_HEADER, "stated_digest", "content_type"]
@@ -63,6 +77,7 @@ _CONTENT = pa.schema(
         "problem": pa.string(),
     }
 )
+_CONTENT_TYPE = from_arrow_schema(_CONTENT).simpleString()
 _BATCH_BYTES = 4 << 20
 _GZIP_MAGIC = b"\x1f\x8b"
 
@@ -73,8 +88,8 @@ def read_records(
     """One row per logical record of the ``.warc`` and ``.warc.gz`` files below a folder.
 
     It has the record's header fields, ``n_segments``, and the ``payload`` with its length and its
-    base32 SHA-1. A record must fit in a row: one over ``max_record_bytes`` or ``MAX_SEGMENTS`` is
-    reported as ``too_large``. A revisit has no payload.
+    base32 SHA-1. A record over ``max_record_bytes`` or ``MAX_SEGMENTS`` does not fit in a row: it
+    has the length and digest of its whole payload, but a null ``payload``. A revisit has none.
     """
     listing = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
@@ -88,10 +103,12 @@ def read_records(
         stored(segmented=False),
         *_FROM_FIRST_SEGMENT,
         "problem",
+        "extent",
         n_segments="1L",
         blocks="array(block)",
     )
-    records = whole.unionByName(reassemble(stored(segmented=True), max_record_bytes))
+    reassembled = reassemble(stored(segmented=True), max_record_bytes)
+    records = whole.unionByName(reassembled, allowMissingColumns=True)
     kept = records.select(*_HEADER, "n_segments").schema
     return records.mapInArrow(
         partial(_decode, max_bytes=max_record_bytes),
@@ -103,15 +120,15 @@ def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
     """Per origin, the header of its first segment, and its ``blocks`` in order or its ``problem``.
 
     Origins are verified from counts and lengths, which every task sums up on its own. Only then
-    are blocks gathered, one copy of each and of sound records alone, so that no task meets more of
-    an origin than a record may hold, however many segments claim it.
+    are blocks gathered, one copy of each and of sound records alone, so that no task holds more of
+    an origin than fits in a row. A larger record has no ``blocks`` but its ``streamed`` content.
     """
     measured = project(
         segments,
         "*",
         origin="coalesce(origin_id, record_id, file)",
-        n_bytes=f"coalesce(length(block), {max_record_bytes} + 1L)",
-        block_hash="xxhash64(block)",
+        n_bytes="coalesce(length(block), extent.size)",
+        block_hash="xxhash64(block, extent.sha1)",
         serial="monotonically_increasing_id()",
     )
     segments = store(measured, large_rows=True)
@@ -122,10 +139,18 @@ def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
         head=f"min({packed(_FROM_FIRST_SEGMENT)})",
         total_length="max(total_length)",
     )
-    origins = store(_verified(distinct, max_record_bytes))
-    verdicts = project(origins, "origin", "problem", copies="n_segments")
+    origins, found = store_measured(
+        _verified(distinct, max_record_bytes), large="count_if(large AND problem IS NULL)"
+    )
+    verdicts = project(origins, "origin", "problem", "large", copies="n_segments")
     judged = salted_lookup(distinct.select("origin", "serial"), verdicts, ["origin"], "serial")
-    surplus = segments.select("serial").join(judged.where("problem IS NULL"), "serial", "left_anti")
+    sound = judged.where("problem IS NULL")
+    surplus = segments.select("serial").join(sound.where("NOT large"), "serial", "left_anti")
+    if found["large"]:
+        wanted = stored_join_side(sound.where("large").select("serial"))
+        origins = origins.join(_streamed(segments.join(wanted, "serial")), "origin", "left")
+    else:
+        origins = project(origins, "*", streamed=f"CAST(NULL AS {_CONTENT_TYPE})")
     gathered = aggregate(
         segments.join(stored_join_side(surplus), "serial", "left_anti"),
         ["origin"],
@@ -137,6 +162,7 @@ def reassemble(segments: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) ->
         "problem",
         "n_segments",
         "blocks",
+        "streamed",
         record_id="origin",
     )
 
@@ -183,13 +209,48 @@ def _verified(distinct: DataFrame, max_record_bytes: int) -> DataFrame:
         n_bytes="sum(n_bytes)",
         total_length="max(total_length)",
     )
-    problem = f"""CASE
-        WHEN n_bytes > {max_record_bytes} OR n_segments > {MAX_SEGMENTS} THEN 'too_large'
+    problem = """CASE
         WHEN n_numbers < n_segments THEN 'conflicting_segments'
         WHEN total_length IS NULL OR lowest != 1 OR highest != n_segments THEN 'missing_segment'
         WHEN n_bytes != total_length THEN 'length_mismatch'
     END"""
-    return project(totals, "origin", "head", "n_segments", problem=problem)
+    large = f"n_bytes > {max_record_bytes} OR n_segments > {MAX_SEGMENTS}"
+    return project(totals, "origin", "head", "n_segments", problem=problem, large=large)
+
+
+def _streamed(segments: DataFrame) -> DataFrame:
+    """Each origin's ``streamed`` content. SHA-1 is sequential, so one task sees all its blocks."""
+    return (
+        segments.repartition("origin")
+        .sortWithinPartitions("origin", "segment_number")
+        .select("origin", "file", "content_type", "stated_digest", "block", "extent")
+        .mapInArrow(_stream_origins, f"origin string, streamed {_CONTENT_TYPE}")
+    )
+
+
+def _stream_origins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(batch.num_rows))
+    for origin, segments in groupby(rows, itemgetter("origin")):
+        first = next(segments)
+        content = _measured(first, chain.from_iterable(map(_pieces, chain([first], segments))))
+        streamed = pa.array([content], pa.struct(_CONTENT))
+        yield pa.record_batch({"origin": [origin], "streamed": streamed})
+
+
+def _pieces(row: dict) -> Iterator[bytes]:
+    """A row's block, read again from its file if it was too large to carry."""
+    if not (extent := row["extent"]):
+        yield row["block"]
+        return
+    with _archive(row["file"]) as stream:
+        stream.seek(extent["start"])
+        yield from next_bytes(stream, extent["size"])
+
+
+@contextmanager
+def _archive(path: str) -> Iterator[BinaryIO]:
+    with io.BufferedReader(files.opened(path), 1 << 20) as raw:
+        yield gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
 
 
 def _scan(
@@ -208,15 +269,13 @@ def _scan(
 
 def _stored_records(path: str, segmented: bool, max_bytes: int) -> Iterator[dict]:
     """A file's segments, or else its whole records and its damage."""
-    with io.BufferedReader(files.opened(path), 1 << 20) as raw:
-        stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(_GZIP_MAGIC) else raw
+    with _archive(path) as stream:
         try:
             for fields, block in parse_records(stream, max_bytes):
                 if ("warc-segment-number" in fields) == segmented:
                     yield {
                         "file": path,
-                        "block": block,
-                        "problem": "too_large" if block is None else None,
+                        "extent" if isinstance(block, Extent) else "block": block,
                         **{name: fields.get(field) for name, field in _TEXT_FIELDS.items()},
                         **{name: whole_number(fields.get(f)) for name, f in _NUMBER_FIELDS.items()},
                     }
@@ -228,6 +287,7 @@ def _stored_records(path: str, segmented: bool, max_bytes: int) -> Iterator[dict
 
 def _decode(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     read = ["record_type", "content_type", "stated_digest", "problem", "blocks"]
+    read += ["file", "extent", "streamed"]
     for batch in batches:
         rows = [_content(record, max_bytes) for record in batch.select(read).to_pylist()]
         header = batch.select([*_HEADER, "n_segments"])
@@ -239,21 +299,45 @@ def _decode(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
 def _content(record: dict, max_bytes: int) -> dict:
     if record["problem"] or record["record_type"] == "revisit":
         return {"problem": record["problem"]}
+    if record["streamed"] or record["extent"]:
+        return record["streamed"] or _measured(record, _pieces(record))
     headers, payload = {"content-type": record["content_type"]}, b"".join(record["blocks"])
-    if (record["content_type"] or "").startswith("application/http"):
+    if _is_http(record):
         try:
             headers, payload = http_payload(payload, max_bytes)
-        except Damage as error:
-            return {"problem": str(error)}
-    sha1 = hashlib.sha1(payload).digest()
-    digest = b32encode(sha1).decode()
+        except Damage:
+            # It may only inflate past the bound; real damage shows again.
+            return _measured(record, record["blocks"])
+    content = _described(record, headers, [payload])
+    return content if "problem" in content else content | {"payload": payload}
+
+
+def _is_http(record: dict) -> bool:
+    return (record["content_type"] or "").startswith("application/http")
+
+
+def _measured(record: dict, pieces: Iterable[bytes]) -> dict:
+    """The content of a record of any size, without the payload itself."""
+    try:
+        if _is_http(record):
+            return _described(record, *http_pieces(pieces))
+        return _described(record, {"content-type": record["content_type"]}, pieces)
+    except Damage as error:
+        return {"problem": str(error)}
+
+
+def _described(record: dict, headers: dict, payload: Iterable[bytes]) -> dict:
+    sha1, size = hashlib.sha1(), 0
+    for piece in payload:
+        sha1.update(piece)
+        size += len(piece)
+    digest = b32encode(sha1.digest()).decode()
     algorithm, _, stated = (record["stated_digest"] or "").upper().partition(":")
-    if algorithm == "SHA1" and stated not in (digest, sha1.hex().upper()):
+    if algorithm == "SHA1" and stated not in (digest, sha1.hexdigest().upper()):
         return {"problem": "digest_mismatch"}
     return {
         "content_type": headers.get("content-type"),
         "content_encoding": headers.get("content-encoding"),
-        "payload": payload,
-        "payload_bytes": len(payload),
+        "payload_bytes": size,
         "payload_digest": digest,
     }
