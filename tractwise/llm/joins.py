@@ -9,6 +9,7 @@ from tractwise.operators.relational import project
 
 MAX_BROADCAST_ROWS = 200_000
 
+_FILTER_SLOTS = 1 << 21
 _ROWS_PER_SALT = 256
 _MAX_SALTS = 1 << 16
 _MAX_SALTED_KEYS = 4096
@@ -28,16 +29,28 @@ def stored_join_side(frame: DataFrame) -> DataFrame:
     return join_side(frame, size["rows"])
 
 
+def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Thin out a large table, without shuffling it, to the rows whose key may be a wanted one.
+
+    What is broadcast are the wanted keys' slots in a hash table of fixed size. Some other rows
+    pass too, so an exact join has to follow.
+    """
+    slot = f"xxhash64({key}) & {_FILTER_SLOTS - 1}"
+    slots = F.broadcast(project(wanted, slot=slot).distinct())
+    return project(rows, "*", slot=slot).join(slots, "slot", "left_semi").drop("slot")
+
+
 def salted_lookup(
     rows: DataFrame, entries: DataFrame, keys: list[str], spread_by: Sql, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to the one entry of their key, whose ``copies`` says how many rows have that key.
+    """Join rows to the few entries of their key, whose ``copies`` is the key's number of rows.
 
-    The rows of the most frequent keys are dealt out by the hash of ``spread_by``, and their entry
-    is repeated for each ``salt``. The list of those keys is broadcast and has a fixed maximum
-    length, so a key that is not on it holds less than that fraction of the rows.
+    The rows of the most frequent keys are dealt out by the hash of ``spread_by``, and their
+    entries are repeated for each ``salt``. The list of those keys is broadcast and has a fixed
+    maximum length, so a key that is not on it holds less than that fraction of the rows.
     """
-    frequent = entries.where(f"copies > {_ROWS_PER_SALT}").orderBy(F.desc("copies"), *keys)
+    frequent = entries.where(f"copies > {_ROWS_PER_SALT}").select(*keys, "copies").distinct()
+    frequent = frequent.orderBy(F.desc("copies"), *keys)
     ways = f"least(ceil(copies / {_ROWS_PER_SALT}), {_MAX_SALTS})"
     hot = F.broadcast(project(frequent.limit(_MAX_SALTED_KEYS), *keys, salts=ways))
     dealt = project(
