@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tractwise.functions.sql import Sql, is_in
 from tractwise.llm.decontamination import Overlap, contamination
 from tractwise.llm.files import tokenizer_file
+from tractwise.llm.jaccard_join import jaccard_groups
 from tractwise.llm.language_model import score_against_the_rest
 from tractwise.llm.line_dedup import drop_repeated_lines
 from tractwise.llm.main_text import extract_main_text
 from tractwise.llm.near_duplicates import Ring, near_duplicate_groups
 from tractwise.llm.piece_model import PieceModel
 from tractwise.llm.quality import quality_verdicts
+from tractwise.llm.ranked_search import Scoring, SearchIndex
 from tractwise.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tractwise.llm.sentence_pieces import encode_documents
+from tractwise.llm.spelling_variants import spelling_variants
 from tractwise.llm.text_encoder import Vocabulary
 from tractwise.llm.token_files import Packing, read_token_documents, write_token_files
 from tractwise.llm.warc_reader import read_records, resolve_revisits
@@ -136,3 +139,20 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     articles = extract_main_text(read_table(spark, data_dir, "pages"))
     return project(articles, "*", n_chars="bigint(length(text))")
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each item of the benchmark."""
+    index = SearchIndex.build(read_table(spark, data_dir, "documents"))
+    scoring = Scoring(k1_tenths=12, b_percent=25)
+    return index.search(read_table(spark, data_dir, "benchmark"), k=20, scoring=scoring)
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recurring word of the documents, and the more frequent spelling that it varies."""
+    return spelling_variants(read_table(spark, data_dir, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest id that every document reaches in steps of 90% shared three-word shingles."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
