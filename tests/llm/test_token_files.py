@@ -27,7 +27,6 @@ def vocabulary() -> Vocabulary:
 
 def whole_text_ids(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
     tokenizer = Tokenizer.from_str(vocabulary.definition)
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -107,3 +106,11 @@ def test_a_failed_attempt_leaves_no_visible_file(tmp_path):
     with files.created(f"file:{tmp_path}/a") as stream:
         stream.write(b"whole")
     assert [path.read_bytes() for path in tmp_path.glob("[!.]*")] == [b"whole"]
+
+
+def test_a_special_token_in_a_text_is_encoded_as_the_library_does(vocabulary):
+    end = "<|endoftext|>"
+    texts = [end, f"{end}a", f"a {end} b", f"a{end}b.", f"a  {end}{end}\n", f"it{end}'s", end[:-1]]
+    (found,) = TextEncoder(vocabulary, np.dtype("<u2")).encode([pa.array(texts)])
+    assert found.to_pylist() == whole_text_ids(vocabulary, texts)
+    assert found[2].as_py() == [64, 220, 50256, 275]

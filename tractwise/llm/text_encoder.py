@@ -25,16 +25,24 @@ _SPACE = r"\t-\r\x{85}\pZ"
 _SELF_CONTAINED = f"(?s)^[{_SPACE}].*[^{_SPACE}]$"
 
 
-def _safe_cuts() -> np.ndarray:
-    """For every two bytes, whether a text may be cut between them."""
+def _safe_cuts(added_tokens: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether a text may be cut between them. No added token is ever cut."""
     ends_of_spaces = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
     safe = np.zeros((256, 256), bool)
     safe[:, list(b" \n")] = True
     safe[ends_of_spaces] = False
     safe[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    for spelling in map(str.encode, added_tokens):
+        safe[list(spelling[:-1]), list(spelling[1:])] = False
     return safe
 
 
+def _stands_alone(added_token: dict) -> bool:
+    """Whether an added token is matched whatever surrounds it, and cannot span two words."""
+    by_context = any(added_token.get(name) for name in ("single_word", "lstrip", "rstrip"))
+    return not by_context and all("!" <= character <= "~" for character in added_token["content"])
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON definition, and whether its words encode independently.
@@ -60,7 +68,7 @@ class Vocabulary:
             and not parts.get("normalizer")
             and not any(model.get(name) for name in affixes)
             and sum(len(token) == 1 for token in model["vocab"]) == 256
-            and all(token["special"] for token in parts.get("added_tokens", []))
+            and all(map(_stands_alone, parts.get("added_tokens", [])))
         )
         ids = Tokenizer.from_str(definition).get_vocab()
         token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
@@ -69,13 +77,12 @@ class Vocabulary:
 
 
 class TextEncoder:
-    """Encodes whole texts, adding no special token and reading their spellings as plain text."""
+    """Encodes whole texts, adding no special token. One that a text spells out gets its id."""
 
     def __init__(self, vocabulary: Vocabulary, id_type: np.dtype) -> None:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._vocabulary = vocabulary
@@ -84,7 +91,8 @@ class TextEncoder:
     def encode(self, chunks: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
         """The ids of each array of texts."""
         if self._vocabulary.word_by_word:
-            return encode_by_words(chunks, _safe_cuts(), self._encode_distinct)
+            added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+            return encode_by_words(chunks, _safe_cuts(added), self._encode_distinct)
         return map(self._encode_each, chunks)
 
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:

@@ -12,7 +12,8 @@ lies in the stream. The manifest is written last, and only the files that it nam
 
 Every row is written, also a repeated one. Null ids come last, and rows with one id are ordered by
 the hash of their text. A null or empty text is just the end id. Other columns are never read, and
-an empty table gives a manifest without files.
+an empty table gives a manifest without files. A very long text is encoded whole, with all its ids
+in one task's memory, and runs over as many sequences as it needs.
 """
 
 import zlib
