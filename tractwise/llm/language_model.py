@@ -13,7 +13,7 @@ worked off in ``passes``, each of which shuffles only its share.
 
 Every row is scored, whatever its id, and a repeated row counts like any copy. Other columns are
 never read. A null or empty text has no words, the score 0 and a null perplexity. An empty table
-gives an empty result.
+gives an empty result. A very long text is scored whole, with all its n-grams in one task's memory.
 """
 
 import math

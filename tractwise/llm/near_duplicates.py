@@ -5,7 +5,8 @@ bits, then from some segment on, every chain of ``j`` consecutive segments diffe
 ``j * t / m`` bits (Qin and Xiao, 2018). Pairs without such a chain are pruned, and none is lost.
 
 Ids, nulls, repeated rows and other columns are treated as ``corpus`` describes. Texts without a
-word have the fingerprint zero and so form one group. An empty table gives an empty result.
+word have the fingerprint zero and so form one group. An empty table gives an empty result. A very
+long text is fingerprinted whole, with all its words in memory at once.
 """
 
 from dataclasses import dataclass

@@ -3,9 +3,10 @@
 Statistics and verdicts are Spark expressions over whole texts. Only the fit runs locally, on a
 bounded sample of the labelled documents' statistics.
 
-Every row is judged by its own text, so repeated rows get the same verdict, and ids may be null.
-A null or empty text has no words and fails the base rules. Other columns are never read. Labels
-with a null id or quality are ignored; without usable labels only the base rules apply.
+Every row is judged by its own text, so repeated rows get the same verdict, and ids may be null. A
+null or empty text has no words and fails the base rules. Other columns are never read. Labels with
+a null id or quality are ignored; without usable labels only the base rules apply. An empty corpus
+gives an empty result. A very long text is judged whole, with all its words in memory at once.
 """
 
 from dataclasses import dataclass

@@ -5,7 +5,8 @@ word once in a ``PieceLattice``. The model's own library only normalises the tex
 
 Every row gives one row, whatever its id, and other columns are never read. Null and empty texts
 have no ids; null and empty lists decode to the empty text, and an id that the model lacks decodes
-like its unknown piece. An empty table gives an empty result.
+like its unknown piece. An empty table gives an empty result. A very long text is encoded whole,
+with all its words and ids in one task's memory.
 """
 
 from collections.abc import Iterator
