@@ -1,16 +1,11 @@
 """The ingest jobs: against plain readers on the sample files, and on hand-made awkward files."""
 
-import csv
 import io
 import json
 import re
 import zipfile
-from unittest.mock import patch
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tests import decoding
 from tests.files import GRS80, csv_text, shapefile, workbook, zipped
@@ -22,7 +17,7 @@ from tractwise.plans.ingest.census_themes import census_theme_ingest
 from tractwise.plans.ingest.indicator_sheets import indicator_workbook_ingest
 from tractwise.plans.ingest.postal_codes import postal_lookup_ingest
 from tractwise.plans.ingest.school_census import in_region, scan_unpacked, school_census_ingest
-from tractwise.sources import delimited, scans, workbooks
+from tractwise.sources import delimited, json_arrays, scans, workbooks
 from tractwise.sources.schemas import SCHOOL_COLUMNS, SCHOOL_DOMAINS
 from tractwise.sources.warehouse import Warehouse
 
@@ -35,6 +30,7 @@ def piece_sizes(request, monkeypatch):
     if request.param == "in pieces":
         monkeypatch.setattr(delimited, "BLOCK_BYTES", 8_192)
         monkeypatch.setattr(workbooks, "FRAGMENT_BYTES", 20_000)
+        monkeypatch.setattr(json_arrays, "BLOCK_BYTES", 8_192)
         monkeypatch.setattr(scans, "SHAPES_PER_PIECE", 7)
 
 
@@ -109,7 +105,7 @@ def test_sample_shapefiles(spark, sample_data, piece_sizes):
     assert_same_rows(records(result), expected)
 
 
-def test_sample_postal_files(spark, sample_data):
+def test_sample_postal_files(spark, sample_data, piece_sizes):
     folder, expected = sample_data / "sf0.1", {}
     result = postal_lookup_ingest(spark, str(folder))
     for entry in decoding.postal_objects(folder):
@@ -119,33 +115,6 @@ def test_sample_postal_files(spark, sample_data):
     assert keyed(result, "cep") == expected
 
 
-def read_member(text: str, wanted: list[str]) -> list[list]:
-    rows = []
-    for piece in delimited.cut_records(io.BufferedReader(io.BytesIO(text.encode("latin-1")))):
-        parsed = pa.table(delimited.parse_records(piece, wanted))
-        assert parsed.num_rows == piece.num_rows
-        rows += [list(row.values()) for row in parsed.to_pylist()]
-    return rows
-
-
-@settings(max_examples=1_000, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text('aç;" \r\n', max_size=5).map("x;{}".format), max_size=3).map("\n".join))
-@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
-def test_fast_csv_path_reads_like_the_standard_library(block_bytes, body):
-    rows = [row + [""] for row in csv.reader(io.StringIO(body, newline=""), delimiter=";") if row]
-    with patch.object(delimited, "BLOCK_BYTES", block_bytes):
-        found = read_member(f"\nA;b\r\n{body}", ["b", "c", "a"])
-    assert found == [[r[1] or None, None, r[0] or None] for r in rows]
-
-
-def test_a_ragged_record_late_in_a_large_member_loses_and_repeats_nothing():
-    lines = [f'{number};"{"x" * 200}\n"' for number in range(50_000)]
-    lines[45_000] = "45000"
-    assert [
-        int(row[0]) for row in read_member("\n".join(["n;text", *lines]), ["n"])
-    ] == list(range(50_000))
-
-
 def test_awkward_school_archives(spark, inputs, warehouse):
     text = (
         "extra;No_Regiao;co_entidade;DS_ENDERECO\r\n"
@@ -180,11 +149,12 @@ def test_awkward_school_archives(spark, inputs, warehouse):
     assert keyed(school_census_ingest(spark, inputs.path, warehouse), "record_no") == rows
 
 
-def test_an_unpacked_archive_is_read_by_spark_itself(spark, tmp_path):
+def test_an_unpacked_archive_is_read_where_it_lies(spark, tmp_path):
     text = 'NO_REGIAO;EXTRA;DS_ENDERECO\r\nNordeste;x;"Rua ""A"";\nSão"\r\nSul;x;b\r\n'
     archive = zipped({"dados/ed_basica.csv": text, "dados/suplemento.csv": "OTHER\n1\n"})
     zipfile.ZipFile(io.BytesIO(archive)).extractall(tmp_path)
-    (school,) = records(in_region(scan_unpacked(spark, str(tmp_path))))
+    scanned = in_region(scan_unpacked(spark, str(tmp_path)))
+    (school,) = records(scanned.select("file_id", "record_no", *SCHOOL_COLUMNS))
     assert school == dict.fromkeys(SCHOOL_COLUMNS) | {
         "file_id": 1,
         "record_no": 1,
@@ -267,8 +237,10 @@ def test_fragments_of_a_sheet_with_a_prefix_and_unnumbered_rows(monkeypatch, siz
     parts = {name: plain.read(name) for name in plain.namelist()} | {
         "xl/worksheets/sheet1.xml": xml
     }
-    found = workbooks.fragments(workbooks.open_workbook("a.xlsx", zipped(parts)))
-    filled = {1: "shared", 2: "7"}
+    book = workbooks.open_workbook("a.xlsx", io.BytesIO(zipped(parts)))
+    strings = [item for part in workbooks.string_fragments(book) for item in part.strings().items()]
+    assert strings == [(0, "shared")]
+    found, filled = workbooks.sheet_fragments(book), {1: 0, 2: "7"}
     assert [row for part in found for row in part.rows()] == [
         (1, filled),
         (5, filled),

@@ -79,7 +79,8 @@ class EducationRun:
 
     def school_census(self) -> None:
         """Write the regional school tables."""
-        ingest_school_census(self.tables, self.warehouse, self.region, self.unpacked_census)
+        source = self.unpacked_census or self.tables.read("landed_files")
+        ingest_school_census(source, self.warehouse, self.region)
 
     def indicators(self) -> None:
         """Write the indicator sheets, and each school's record and results."""

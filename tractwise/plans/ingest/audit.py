@@ -1,26 +1,37 @@
 """A look at every download before anything is loaded from it."""
 
-from collections import deque
+import zipfile
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tractwise.operators.relational import project
-from tractwise.sources import json_arrays
-from tractwise.sources.archives import (
-    DAMAGE,
-    UnusableFile,
-    find_member,
-    open_archive,
-    status_of,
-    verify,
-)
-from tractwise.sources.landing import current_file_ids, current_files, spread
+from tractwise.operators.relational import aggregate, project, union_all
+from tractwise.sources.archives import DAMAGE, UnusableFile, find_member, status_of, verify
+from tractwise.sources.byte_ranges import File, open_bytes
+from tractwise.sources.landing import current_file_ids, current_files, one_by_one, spread
+from tractwise.sources.scans import json_elements
 from tractwise.sources.shapefiles import coordinate_system, is_geographic
 from tractwise.sources.tables import Tables
 from tractwise.sources.workbooks import WORKBOOK_PART
 
+_SHOWN = ["file_id", "kind", "size_bytes"]
+
+
+def file_statuses(files: DataFrame) -> DataFrame:
+    """The ``kind``, ``size_bytes`` and ``status`` of each row of a table of files with sizes."""
+    current = current_files(files)
+    archives = spread(current.where("NOT kind <=> 'postal'").drop("modified_at"))
+    arrays = current.where("kind = 'postal'")
+    elements = json_elements(arrays, "cep string").where("problem IS NOT NULL")
+    problems = aggregate(elements, ["file_id"], status="min(problem)")
+    replaced = files.join(current_file_ids(files), "file_id", "left_anti")
+    return union_all([
+        archives.mapInArrow(_judge, "file_id long, kind string, size_bytes long, status string"),
+        arrays.select(_SHOWN).join(problems, "file_id", "left").fillna({"status": "ok"}),
+        project(replaced, *_SHOWN, status="'superseded'"),
+    ])
+
 
 def landed_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which downloaded files are usable, and why the others are not.
@@ -28,31 +39,25 @@ def landed_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The status is ``superseded``, ``empty``, ``unreadable``, ``no_member``, ``projected`` or ``ok``.
     """
     landed = Tables(spark, data_dir).read("landed_files")
-    sized = project(landed, "*", size_bytes="bigint(length(content))")
-    status = F.arrow_udf(_statuses, "string")("kind", "file_path", "content")
-    judged = spread(current_files(sized)).withColumn("status", status)
-    replaced = sized.join(current_file_ids(landed), "file_id", "left_anti")
-    shown = ("file_id", "kind", "size_bytes")
-    return judged.select(*shown, "status").union(project(replaced, *shown, status="'superseded'"))
+    return file_statuses(project(landed, "*", size_bytes="bigint(length(content))"))
+
+
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        statuses = pa.array(map(_status, one_by_one([batch])), pa.string())
+        yield batch.select(_SHOWN).append_column("status", statuses)
 
 
-def _statuses(kinds: pa.Array, paths: pa.Array, contents: pa.Array) -> pa.Array:
-    statuses = []
-    for kind, path, content in zip(kinds.to_pylist(), paths.to_pylist(), contents):
-        try:
-            if kind == "postal":
-                deque(json_arrays.elements(content.as_py()), maxlen=0)
-            else:
-                _check_archive(kind, path, content.as_py())
-            statuses.append("ok")
-        except (UnusableFile, *DAMAGE) as error:
-            statuses.append(status_of(error))
-    return pa.array(statuses, pa.string())
+def _status(file: File) -> str:
+    try:
+        _check_archive(file["kind"], file["file_path"], zipfile.ZipFile(open_bytes(file)))
+        return "ok"
+    except (UnusableFile, *DAMAGE) as error:
+        return status_of(error)
 
 
-def _check_archive(kind: str, file_path: str, content: bytes) -> None:
+def _check_archive(kind: str, file_path: str, archive: zipfile.ZipFile) -> None:
     """Raise unless the archive is intact and holds what its kind needs."""
-    archive = open_archive(content)
     verify(archive)
     if kind == "school_census":
         find_member(archive, ".csv", "basica")

@@ -6,7 +6,7 @@ from tractwise.functions.sql import literal
 from tractwise.operators.relational import project
 from tractwise.plans.ingest.outputs import USABLE, report_rejected
 from tractwise.sources.landing import current_files
-from tractwise.sources.scans import scan_sheet_as_stored
+from tractwise.sources.sheets import scan_sheet_as_stored
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
 

@@ -12,12 +12,14 @@ from tractwise.plans.ingest.outputs import POSITION, report_rejected, source_tab
 from tractwise.plans.schools.eligibility import PUBLIC_NETWORKS
 from tractwise.session import run_together
 from tractwise.sources.landing import FILE_ORDER, current_files
-from tractwise.sources.scans import scan_sheets
 from tractwise.sources.schemas import SHEET_COLUMNS
+from tractwise.sources.sheets import scan_sheets
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import NORTHEAST, Region
 
+SHEET_TABLES = "silver/indicator_sheets"
+
 # The row, from 1, that holds the column names of each published spreadsheet.
 HEADER_ROWS = {
     "afd": 11, "atu": 9, "dsu": 10, "had": 9, "icg": 11, "ideb_af": 10, "ideb_ai": 10,
@@ -65,7 +67,7 @@ def ingest_workbooks(
     scanned = scan_sheets(files, header_row, sheet_name)
     rows = public_school_rows(scanned, region)
     tables = {name: f"dataset = {literal(name)}" for name in datasets or HEADER_ROWS}
-    writes = source_table_writes(warehouse, "silver/indicator_sheets", rows, "co_entidade", tables)
+    writes = source_table_writes(warehouse, SHEET_TABLES, rows, "co_entidade", tables)
     rejects = partial(report_rejected, warehouse, "indicator_sheets", scanned)
     run_together(warehouse.spark, [rejects, *writes])
     return rows

@@ -20,7 +20,7 @@ _ENTRY_COLUMNS = ("bairro", "municipio", "id_mundv", "sg_uf", "latitude", "longi
 def ingest_postal_codes(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the lookup, with the first entry of each code in the current files."""
     scanned = scan_json_objects(current_files(landed, "kind = 'postal'"), POSTAL_ENTRY)
-    entries = postal_entries(project(scanned, "*", row_no=FILE_ORDER), *_ENTRY_COLUMNS)
+    entries = postal_entries(project(scanned, "*", row_no=FILE_ORDER), *_ENTRY_COLUMNS, "file_id")
     actions = [
         partial(warehouse.write, "silver/postal_lookup", entries),
         partial(report_rejected, warehouse, "postal_codes", scanned),
@@ -33,4 +33,4 @@ def postal_lookup_ingest(
 ) -> DataFrame:
     """Load JSON postal-code files into a lookup with the first entry of each code."""
     landed = Tables(spark, data_dir).read("landed_files")
-    return ingest_postal_codes(landed, warehouse or Warehouse.scratch(spark))
+    return ingest_postal_codes(landed, warehouse or Warehouse.scratch(spark)).drop("file_id")

@@ -6,15 +6,14 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.functions.sql import Sql, count_filled, literal
+from tractwise.functions.sql import count_filled, literal
 from tractwise.functions.text import equals_in_any_case
-from tractwise.operators.lineage import staged
 from tractwise.operators.relational import project, union_all
-from tractwise.plans.ingest.outputs import POSITION, report_rejected
+from tractwise.plans.ingest.outputs import POSITION, USABLE, report_rejected
 from tractwise.session import run_together
-from tractwise.sources.delimited import scan_extracted
+from tractwise.sources.delimited import CellTests
 from tractwise.sources.landing import current_files
-from tractwise.sources.scans import scan_csv_columns
+from tractwise.sources.scans import scan_csv_columns, scan_csv_folder
 from tractwise.sources.schemas import SCHOOL_COLUMNS, SCHOOL_DOMAINS
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -29,17 +28,18 @@ _IDENTITY = ("no_entidade", "co_entidade", "sg_uf", "no_municipio")
 
 def scan_archives(files: DataFrame, region: Region = NORTHEAST) -> DataFrame:
     """The region's records in the basic-education member of each census archive."""
-    return scan_csv_columns(files, "basica", SCHOOL_COLUMNS, keep=_is_in(region))
+    return scan_csv_columns(files, "basica", SCHOOL_COLUMNS, keep=_filed_under(region))
 
 
-def scan_unpacked(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of archives that have already been unpacked."""
-    return scan_extracted(spark, folder, "*{basica,Basica,BASICA}*.csv", SCHOOL_COLUMNS)
+def scan_unpacked(spark: SparkSession, folder: str, region: Region = NORTHEAST) -> DataFrame:
+    """The region's records in archives that have already been unpacked."""
+    pattern = "*{basica,Basica,BASICA}*.csv"
+    return scan_csv_folder(spark, folder, pattern, SCHOOL_COLUMNS, keep=_filed_under(region))
 
 
 def in_region(census: DataFrame, region: Region = NORTHEAST) -> DataFrame:
     """The schools that the census files under the region's name."""
-    return census.where(_is_in(region))
+    return census.where(equals_in_any_case("no_regiao", region.name))
 
 
 def domain_writes(warehouse: Warehouse, schools: DataFrame) -> list[Callable[[], DataFrame]]:
@@ -55,24 +55,23 @@ def domain_writes(warehouse: Warehouse, schools: DataFrame) -> list[Callable[[],
 
 
 def ingest_school_census(
-    tables: Tables, warehouse: Warehouse, region: Region = NORTHEAST, unpacked: str | None = None
+    source: DataFrame | str, warehouse: Warehouse, region: Region = NORTHEAST
 ) -> DataFrame:
     """Write the regional and the subject tables, and return the former.
 
-    They come from the current landed archives, or else from the CSV files in ``unpacked``.
+    They come from the current archives of a table of files, or from a folder of CSV files.
     """
-    if unpacked is None:
-        files = current_files(tables.read("landed_files"), SCHOOL_CENSUS_FILES)
-        scanned = scan_archives(files, region)
-        reports = [partial(report_rejected, warehouse, "school_census", scanned)]
+    if isinstance(source, str):
+        scanned = scan_unpacked(warehouse.spark, source, region)
     else:
-        scanned, reports = staged(in_region(scan_unpacked(tables.spark, unpacked), region)), []
-    schools = in_region(scanned, region).selectExpr(*POSITION, *SCHOOL_COLUMNS)
+        scanned = scan_archives(current_files(source, SCHOOL_CENSUS_FILES), region)
+    schools = scanned.where(USABLE).selectExpr(*POSITION, *SCHOOL_COLUMNS)
     writes = [
         partial(warehouse.write, REGIONAL_SCHOOLS, schools),
         *domain_writes(warehouse, schools),
+        partial(report_rejected, warehouse, "school_census", scanned),
     ]
-    return run_together(warehouse.spark, [*writes, *reports])[0]
+    return run_together(warehouse.spark, writes)[0]
 
 
 def school_census_ingest(
@@ -86,9 +85,9 @@ def school_census_ingest(
     ``unpacked_census`` names a folder of CSV files to read in place of the landed archives.
     Returns the main fields of each kept record and how many of its cells are filled.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
+    source = unpacked_census or Tables(spark, data_dir).read("landed_files")
     return project(
-        ingest_school_census(Tables(spark, data_dir), warehouse, unpacked=unpacked_census),
+        ingest_school_census(source, warehouse or Warehouse.scratch(spark)),
         *POSITION,
         *("co_entidade", "no_entidade", "sg_uf", "co_municipio", "ds_endereco", "co_cep"),
         *("in_internet", "in_tablet_aluno", "qt_mat_fund"),
@@ -115,5 +114,5 @@ def school_domain_split(
     )
 
 
-def _is_in(region: Region) -> Sql:
-    return equals_in_any_case("no_regiao", region.name)
+def _filed_under(region: Region) -> CellTests:
+    return {"no_regiao": lambda cell: equals_in_any_case(cell, region.name)}

@@ -1,6 +1,5 @@
-"""Open downloaded ZIP archives inside a task, and say why one is of no use."""
+"""Look into downloaded ZIP archives inside a task, and say why one is of no use."""
 
-import io
 import lzma
 import struct
 import zipfile
@@ -32,13 +31,6 @@ def status_of(error: Exception) -> str:
     return str(error) if isinstance(error, UnusableFile) else "unreadable"
 
 
-def open_archive(content: bytes) -> zipfile.ZipFile:
-    """The archive held by a file's bytes. Reading a member to its end verifies its checksum."""
-    if not content:
-        raise UnusableFile("empty")
-    return zipfile.ZipFile(io.BytesIO(content))
-
-
 def verify(archive: zipfile.ZipFile, but: zipfile.ZipInfo | None = None) -> None:
     """Check all members, in constant memory, but for one that is going to be read anyway."""
     for member in archive.infolist():

@@ -1,70 +1,117 @@
-"""Read the agencies' CSV dialect, Latin-1 with semicolons, from folders and ZIP members."""
+"""Read the agencies' CSV dialect: Latin-1 with semicolons, and line breaks inside quotes.
+
+Tasks only cut the raw bytes between records. Spark splits those into fields, and finds the wanted
+ones by each file's own header. Empty lines are no records. Empty fields, absent columns and the end
+of a short record are null, surplus fields are ignored, and of two columns with one name the first
+counts.
+"""
 
 import csv
 import io
 import re
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import IO
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import csv as arrow_csv
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tractwise.functions.sql import identifier
-from tractwise.operators.lineage import broadcast_if_small, staged
-from tractwise.operators.ranking import running_total
-from tractwise.operators.relational import aggregate, project
+from tractwise.functions.sql import Sql, all_of, array, literal
+from tractwise.operators.relational import project
+from tractwise.sources.byte_ranges import File, open_bytes
+from tractwise.sources.spans import Structure, Syntax
 
-_ENCODING = "latin-1"
-_DELIMITER = ";"
 BLOCK_BYTES = 1 << 22
+PIECE_COLUMNS = "header array<string>, records array<binary>"
+
+CellTests = Mapping[str, Callable[[Sql], Sql]]
+"""For some columns, the condition that a record's cell must meet."""
 
 # A quote opens a field only at its start. One that is still open runs to the end of the text.
 _QUOTED_FIELD = re.compile(rb'"(?<![^;\r\n]")(?:[^"]++|"")*+("|\Z)')
+# A field after its delimiter: what stands in quotes, and what follows them.
+_FIELD = r';(?:"((?:[^"]++|"")*+)"?)?+([^;\r\n]*+)'
+
+
+def index(text: bytes) -> Structure:
+    """The ends of records: the line breaks outside quotes that follow data."""
+    data = np.frombuffer(text, np.uint8)
+    marks = np.flatnonzero(data <= ord('"'))
+    quotes, breaks = marks[data[marks] == ord('"')], marks[np.isin(data[marks], list(b"\r\n"))]
+    opening = quotes[0::2]
+    if not np.isin(data[opening[opening > 0] - 1], list(b';"\r\n')).all():
+        pairs = ((field.start(), field.start(1)) for field in _QUOTED_FIELD.finditer(text))
+        quotes = [at for pair in pairs for at in pair if at < len(text)]
+    breaks = breaks[np.searchsorted(quotes, breaks) % 2 == 0]
+    ends = breaks[np.diff(breaks, prepend=-1) > 1] + 1
+    return Structure(ends, np.zeros_like(ends), 0, bool(len(quotes) % 2))
+
 
+SYNTAX = Syntax(b"\r\n", 0, index)
 
-def scan_extracted(
-    spark: SparkSession, folder: str, name_pattern: str, wanted: Sequence[str]
-) -> DataFrame:
-    """The wanted lower-case columns, all text, of the matching files at any depth of a folder.
 
-    ``file_id`` numbers the files by path, and ``record_no`` the records of each, both from 1.
-    An absent column is null. Files whose headers differ fail the job rather than be misread.
+def cut_records(
+    stream: IO[bytes], header: list[str] | None = None, record_no: int = 1
+) -> Iterator[dict]:
+    """A file in pieces of raw ``records``, each with the lower-case ``header`` and a ``record_no``.
+
+    There is at least one piece. Without a ``header``, the first record is that.
     """
-    table = spark.read.csv(
-        folder,
-        sep=_DELIMITER,
-        encoding="ISO-8859-1",
-        escape='"',
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        pathGlobFilter=name_pattern,
-        recursiveFileLookup=True,
-    )
-    found = {name.lower(): identifier(name) for name in table.columns}
-    # A file whose fields may hold line breaks is read by one task, so its rows count up in order.
-    rows = staged(
-        project(
-            table,
-            _path="_metadata.file_path",
-            _serial="monotonically_increasing_id()",
-            **{name: found.get(name, "string(NULL)") for name in wanted},
-        )
+    for text, bounds in _blocks(stream):
+        if header is None and len(bounds) > 1:
+            header, bounds = _names(text[: bounds[1]]), bounds[1:]
+        if header is not None:
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
+            records = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+            listed = pa.ListArray.from_arrays([0, len(records)], records)
+            yield {"record_no": [record_no], "header": [header], "records": listed}
+            record_no += len(records)
+    if header is None:
+        yield {"record_no": [record_no], "header": [[]], "records": [[]]}
+
+
+def cut_span(file: File) -> Iterator[dict]:
+    """``cut_records`` for a plain file, or for a span of one below the file's own header."""
+    if not file.get("start"):
+        return cut_records(open_bytes(file))
+    (header,) = next(cut_records(open_bytes({**file, "start": 0})))["header"]
+    return cut_records(open_bytes(file), header, file["records_before"])
+
+
+def parse_columns(pieces: DataFrame, wanted: Sequence[str], keep: CellTests) -> DataFrame:
+    """The wanted lower-case columns, all text, of the records to ``keep``.
+
+    A record is split only as far as needed: first to test it, then up to the last wanted column.
+    """
+    places = f"transform({array(map(literal, wanted))}, name -> int(array_position(header, name)))"
+    placed = project(pieces, "* EXCEPT (header)", places=places)
+    records = _records(project(placed, "*", last_place="array_max(places)"))
+    place = {name: f"places[{n}]" for n, name in enumerate(wanted)}
+    kept = all_of(test(_cell(_fields(place[name]), place[name])) for name, test in keep.items())
+    return project(
+        project(records.where(f"problem IS NOT NULL OR {kept}"), "*", fields=_fields("last_place")),
+        "* EXCEPT (places, last_place, record, fields)",
+        **{name: _cell("fields", place[name]) for name in wanted},
     )
-    files = running_total(aggregate(rows, ["_path"], _first="min(_serial)"), [], ["_path"])
-    return rows.join(broadcast_if_small(files), "_path").selectExpr(
-        "running AS file_id", "_serial - _first + 1 AS record_no", *wanted
+
+
+def parse_cells(pieces: DataFrame) -> DataFrame:
+    """The ``cells`` of each record, by the lower-case names of all its file's columns."""
+    named = project(pieces, "*", names="array_remove(array_distinct(header), '')")
+    places = "transform(names, name -> int(array_position(header, name)))"
+    records = _records(project(named, "* EXCEPT (header)", places=places))
+    return project(
+        project(records, "*", fields=_fields("array_max(places)")),
+        "* EXCEPT (names, places, record, fields)",
+        cells="IF(fields IS NULL, NULL,"
+        f" map_from_arrays(names, transform(places, place -> {_cell('fields', 'place')})))",
     )
 
 
-def cut_records(stream: IO[bytes]) -> Iterator[pa.RecordBatch]:
-    """A file in pieces of raw records, one per row, found without looking at their fields.
+def _blocks(stream: IO[bytes]) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Texts of whole records, with the offsets between those.
 
-    Every piece, and there is at least one, carries the header line. Empty lines are no records.
     The next block is inflated while this one is cut and sent, since all other tasks wait for both.
     """
 
@@ -72,7 +119,7 @@ def cut_records(stream: IO[bytes]) -> Iterator[pa.RecordBatch]:
         block = stream.read(size)
         return block, bool(block) and bool(stream.peek(1))
 
-    header, text, more = None, b"", True
+    text, more = b"", True
     with ThreadPoolExecutor(1) as reader:
         coming = reader.submit(read, BLOCK_BYTES)
         while more:
@@ -80,78 +127,39 @@ def cut_records(stream: IO[bytes]) -> Iterator[pa.RecordBatch]:
             if more:
                 coming = reader.submit(read, max(BLOCK_BYTES, len(text)))
             text += block
-            bounds = np.append(0, _record_ends(text, is_last=not more))
-            if header is None and len(bounds) > 1:
-                header, bounds = text[: bounds[1]], bounds[1:]
-            if len(bounds) > 1 or not more:
-                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(text)]
-                records = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-                yield pa.record_batch({"record": records}, metadata={"header": header or b""})
+            bounds = np.append(0, index(text).ends)
+            if not more and text[bounds[-1] :].strip(b"\r\n"):
+                bounds = np.append(bounds, len(text))
+            if len(bounds) > 1:
+                yield text, bounds.astype(np.int32)
             text = text[bounds[-1] :]
 
 
-def header_of(piece: pa.RecordBatch) -> list[str]:
-    """The column names of a piece, in lower case."""
-    return [name.lower() for name in next(_rows(piece.schema.metadata[b"header"]), [])]
+def _names(header: bytes) -> list[str]:
+    lines = io.StringIO(header.decode("latin-1"), newline="")
+    try:
+        return [name.lower() for name in next(filter(None, csv.reader(lines, delimiter=";")))]
+    except csv.Error as error:
+        raise ValueError("the first record is no header") from error
 
 
-def parse_records(piece: pa.RecordBatch, wanted: Sequence[str]) -> dict[str, pa.Array]:
-    """The wanted lower-case columns of a piece, all text.
+def _records(pieces: DataFrame) -> DataFrame:
+    """Each raw ``record`` of some pieces. A row with a problem stays one row."""
+    rows = pieces.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (serial, record)")
+    filled = rows.where("record IS NOT NULL OR problem IS NOT NULL")
+    return project(filled, "* EXCEPT (record_no, serial)", record_no="record_no + serial")
 
-    Empty fields, absent columns and the end of a short record are null. Surplus fields are
-    ignored. Of two columns with one name, the first counts.
-    """
-    header, text = header_of(piece), b"".join(piece["record"].to_numpy(zero_copy_only=False))
-    positions = {name: header.index(name) for name in wanted if name in header}
-    try:
-        found = _regular_columns(text, len(header), positions)
-    except pa.ArrowInvalid:
-        # Arrow's reader is much faster, but refuses a record of another length.
-        rows = list(_rows(text))
-        found = {
-            name: pa.array([(at < len(row) and row[at]) or None for row in rows], pa.string())
-            for name, at in positions.items()
-        }
-    absent = pa.nulls(piece.num_rows, pa.string())
-    return {name: found.get(name, absent) for name in wanted}
-
-
-def _record_ends(text: bytes, is_last: bool) -> np.ndarray:
-    """The offsets just after each record: after a line break outside quotes that follows data."""
-    data = np.frombuffer(text, np.uint8)
-    quotes = np.flatnonzero(data == ord('"'))
-    opening = quotes[0::2]
-    if not np.isin(data[opening[opening > 0] - 1], list(b';"\r\n')).all():
-        fields = _QUOTED_FIELD.finditer(text)
-        quotes = [at for field in fields for at in (field.start(), field.start(1))]
-    breaks = np.flatnonzero((data == ord("\n")) | (data == ord("\r")))
-    breaks = breaks[np.searchsorted(quotes, breaks) % 2 == 0]
-    if is_last:
-        breaks = np.append(breaks, len(text))
-    return np.minimum(breaks[np.diff(breaks, prepend=-1) > 1] + 1, len(text))
-
-
-def _regular_columns(text: bytes, width: int, positions: dict[str, int]) -> dict[str, pa.Array]:
-    chosen = list(map(str, positions.values()))
-    table = arrow_csv.read_csv(
-        pa.py_buffer(text.decode(_ENCODING).encode()),
-        arrow_csv.ReadOptions(
-            column_names=list(map(str, range(width))),
-            block_size=2 * len(text) + 1,
-            use_threads=False,
-        ),
-        arrow_csv.ParseOptions(delimiter=_DELIMITER, newlines_in_values=True),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(chosen, pa.string()),
-            include_columns=chosen,
-            null_values=[""],
-            strings_can_be_null=True,
-        ),
-    )
-    return {name: table[str(at)].combine_chunks() for name, at in positions.items()}
+
+def _fields(count: Sql) -> Sql:
+    """At least the first ``count`` fields of a ``record``, from index 1. Index 0 is empty."""
+    delimited = r"concat(';;', trim(LEADING '\r\n' FROM decode(record, 'ISO-8859-1')))"
+    inside, after = (f"regexp_extract_all({delimited}, {literal(_FIELD)}, {n})" for n in (1, 2))
+    unquoted = f"""zip_with({inside}, {after}, (a, b) -> concat(replace(a, '""', '"'), b))"""
+    # Delimiters and quotes are single bytes, so this much is found before anything is decoded.
+    needed = f"substring_index(string(record), ';', {count})"
+    plain = rf"split(concat(';', btrim(decode(binary({needed}), 'ISO-8859-1'), '\r\n')), ';')"
+    return f"""IF(contains({needed}, '"'), {unquoted}, {plain})"""
 
 
-def _rows(text: bytes) -> Iterator[list[str]]:
-    csv.field_size_limit(sys.maxsize)
-    lines = io.StringIO(text.decode(_ENCODING), newline="")
-    return filter(None, csv.reader(lines, delimiter=_DELIMITER))
+def _cell(fields: Sql, place: Sql) -> Sql:
+    return f"nullif(get({fields}, {place}), '')"

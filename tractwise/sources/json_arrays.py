@@ -1,33 +1,104 @@
-"""Cut a file that holds one JSON array into the texts of its elements."""
+"""Read files that each hold one JSON array.
+
+Tasks only cut the raw bytes between the elements, by an index of quotes and brackets. Spark then
+parses each element, which is also where a file that is no strict JSON shows its damage.
+"""
 
-import json
-import re
 from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import DataFrame
 
+from tractwise.functions.sql import Sql, literal
+from tractwise.operators.relational import project
 from tractwise.sources.archives import UnusableFile
+from tractwise.sources.byte_ranges import File, open_bytes
+from tractwise.sources.spans import Structure, Syntax
+
+BLOCK_BYTES = 1 << 21
+PIECE_COLUMNS = "items array<binary>"
+
+_SPACE = b" \t\r\n"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'rejected')"
+)
+
+
+def index(text: bytes) -> Structure:
+    """The commas outside strings."""
+    places, symbols, depths, ends_quoted = _symbols(text)
+    commas = symbols == ord(",")
+    return Structure(places[commas] + 1, depths[commas], depths[-1:].sum(), ends_quoted)
+
+
+SYNTAX = Syntax(b",", 1, index)
+
+
+def cut_elements(file: File) -> Iterator[dict]:
+    """A file, or a span of one, in pieces of unparsed ``items`` from some ``record_no`` on."""
+    stream, record_no = open_bytes(file), (file.get("records_before") or 0) + 1
+    text, opened = b"", bool(file.get("start"))
+    while block := stream.read(max(BLOCK_BYTES, len(text))):
+        text += block
+        if not opened and (text := text.lstrip(_SPACE)):
+            _require(text.startswith(b"["))
+            text, opened = text[1:], True
+        items, text = _whole_items(text)
+        if items:
+            yield {"record_no": [record_no], "items": [items]}
+            record_no += len(items)
+    if file.get("end") is None:
+        text = text.rstrip(_SPACE)
+        _require(text.endswith(b"]"))
+        if record_no > 1 or text[:-1].strip(_SPACE):
+            items, unfinished = _whole_items(text[:-1] + b",")
+            _require(not unfinished)
+            yield {"record_no": [record_no], "items": [items]}
+
+
+def parse_elements(pieces: DataFrame, schema: str) -> DataFrame:
+    """A row per element, with null for an absent or ill-typed field, or else with a ``problem``."""
+
+    def parsed(item_type: str) -> Sql:
+        layout = literal(f"item {item_type}, rejected string")
+        return f"""from_json(concat('{{"item":', item, '}}'), {layout}, {_STRICT})"""
+
+    items = pieces.selectExpr("* EXCEPT (items)", "posexplode_outer(items) AS (place, raw)")
+    items = project(items, "* EXCEPT (raw)", item="string(raw)")
+    # Only an element that does not fit the schema is looked at again, to tell if it is JSON at all.
+    is_json = f"typed.rejected IS NULL OR {parsed('string')}.rejected IS NULL"
+    return project(
+        project(items, "*", typed=parsed(f"struct<{schema}>")),
+        "* EXCEPT (problem, is_part, record_no, place, item, typed)",
+        "typed.item.*",
+        record_no="record_no + place",
+        is_part="is_part OR problem IS NULL",
+        problem=f"nvl(problem, IF(is_valid_utf8(item) AND ({is_json}), NULL, 'unreadable'))",
+    )
+
+
+def _symbols(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, bool]:
+    """The place and byte of each bracket and comma outside strings, and the depth after it."""
+    data = np.frombuffer(text.replace(b"\\\\", b"__").replace(b'\\"', b"__"), np.uint8)
+    places = np.flatnonzero(np.isin(np.arange(256), list(b'"[]{},'))[data])
+    quotes = data[places] == ord('"')
+    places = places[~quotes & (np.cumsum(quotes) % 2 == 0)]
+    symbols = data[places]
+    steps = np.isin(symbols, list(b"[{")).astype(np.int64) - np.isin(symbols, list(b"]}"))
+    return places, symbols, np.cumsum(steps), bool(quotes.sum() % 2)
+
+
+def _whole_items(text: bytes) -> tuple[list[bytes], bytes]:
+    """The elements that a comma ends in some text inside the array, and the text after them."""
+    places, symbols, depths, _ = _symbols(text)
+    bounds = [0, *(places[(symbols == ord(",")) & (depths == 0)] + 1).tolist()]
+    if len(closings := places[depths < 0]):
+        _require(text[closings[0] :].rstrip(_SPACE) == b"]")
+    return [text[start : end - 1] for start, end in pairwise(bounds)], text[bounds[-1] :]
+
 
-_SPACE = r"[ \t\r\n]*"
-_OPENING = re.compile(rf"{_SPACE}\[{_SPACE}")
-_COMMA = re.compile(f"{_SPACE},{_SPACE}")
-_CLOSING = re.compile(rf"{_SPACE}\]{_SPACE}\Z")
-
-
-def elements(content: bytes) -> Iterator[str]:
-    """Each element in turn. Anything but one strict UTF-8 array raises, perhaps only at its end."""
-    if not content:
-        raise UnusableFile("empty")
-    text, decoder = content.decode(), json.JSONDecoder(parse_constant=_refuse)
-    separator = _OPENING.match(text)
-    if separator and _CLOSING.match(text, separator.end()):
-        return
-    while separator:
-        _, end = decoder.raw_decode(text, separator.end())
-        yield text[separator.end() : end]
-        if _CLOSING.match(text, end):
-            return
-        separator = _COMMA.match(text, end)
-    raise UnusableFile("unreadable")
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+def _require(is_array: bool) -> None:
+    if not is_array:
+        raise UnusableFile("unreadable")

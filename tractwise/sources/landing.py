@@ -7,12 +7,9 @@ Records carry ``file_id`` and ``record_no``. A file that cannot be used, whereve
 gives one row with a ``problem`` and no records, and never fails the job.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain, islice
-from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,9 +20,9 @@ from tractwise.operators.lineage import broadcast_if_small, observed, scratch_pa
 from tractwise.operators.relational import aggregate, lookup, union_all
 from tractwise.sources import folders
 from tractwise.sources.archives import DAMAGE, UnusableFile, status_of
+from tractwise.sources.byte_ranges import File
 from tractwise.sources.schemas import text_columns
 
-File = Mapping[str, Any]
 Columns = Mapping[str, pa.Array | Sequence]
 
 FILE_COLUMNS = ("file_id", "file_path", "kind", "nivel", "dataset", "uf")
@@ -33,24 +30,11 @@ FILE_ORDER = "struct(file_id, record_no)"
 
 _TASKS_PER_SCAN_PARTITION = 4
 _STAGED_BYTES_PER_TASK = 1 << 20
-_FILE_SCHEMA = f"file_id bigint, {text_columns(FILE_COLUMNS[1:])}, problem string, record_no bigint"
-
-
-def as_columns(piece: pa.RecordBatch) -> Columns:
-    """Parse a piece that already holds its records."""
-    return dict(zip(piece.schema.names, piece.columns))
-
-
-@dataclass(frozen=True)
-class FileFormat:
-    """How to read one kind of file."""
-
-    columns: str
-    """The schema text of a record."""
-    split: Callable[[File], Iterator[pa.RecordBatch]]
-    """Cuts a row of the files table into pieces of bounded size, in a layout of its own."""
-    parse: Callable[[pa.RecordBatch], Columns] = as_columns
-    """Gives a piece's records: one per row of the piece, or else with their own ``record_no``."""
+# ``is_part`` marks the rows of a file that may have records beside a problem.
+_EVERY_ROW = (
+    f"file_id bigint, {text_columns(FILE_COLUMNS[1:])},"
+    " problem string, is_part boolean, record_no bigint"
+)
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -71,19 +55,50 @@ def current_files(landed: DataFrame, wanted: Sql = "true") -> DataFrame:
     )
 
 
-def decode(files: DataFrame, file_format: FileFormat, keep: Sql = "true") -> DataFrame:
-    """The problems of all files and the records to ``keep``, computed once and staged."""
-    pieces = StructType.fromDDL(f"{_FILE_SCHEMA}, piece binary, is_part boolean")
-    records = StructType.fromDDL(f"{_FILE_SCHEMA}, {file_format.columns}, is_part boolean")
-    spark, tasks = files.sparkSession, _tasks(files)
-    parsed, observation = observed(
-        files.select(*FILE_COLUMNS, "content")
-        .mapInArrow(_Reader(file_format, to_arrow_schema(pieces)).cut, pieces)
-        .repartition(tasks, "file_id", "record_no")
-        .mapInArrow(_Reader(file_format, to_arrow_schema(records)).parse, records)
-        .where(f"problem IS NOT NULL OR ({keep})"),
-        damaged_parts="count_if(is_part AND problem IS NOT NULL)",
-    )
+def cut(files: DataFrame, columns: str, split: Callable[[File], Iterator[Columns]]) -> DataFrame:
+    """The pieces that ``split`` cuts each file into, dealt out to many tasks.
+
+    A piece is one row of bounded size, with a ``record_no`` of its own and the declared ``columns``.
+    """
+    layout = StructType.fromDDL(f"{_EVERY_ROW}, {columns}")
+    schema = to_arrow_schema(layout)
+
+    def cut_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in one_by_one(batches):
+            file["is_part"] = file.get("start") is not None
+            try:
+                pieces = split(file)
+                file["is_part"] |= len(leading := list(islice(pieces, 2))) > 1
+                for piece in chain(leading, pieces):
+                    yield _rows(schema, file, piece)
+            except (UnusableFile, *DAMAGE) as error:
+                yield _rows(schema, file, {"problem": [status_of(error)]})
+
+    pieces = files.drop("modified_at").mapInArrow(cut_each, layout)
+    return pieces.repartition(_tasks(files), "file_id", "record_no")
+
+
+def parse_in_tasks(pieces: DataFrame, columns: str, parse: Callable[[File], Columns]) -> DataFrame:
+    """The records, with a ``record_no`` and the declared ``columns``, that ``parse`` finds."""
+    layout = StructType.fromDDL(f"{_EVERY_ROW}, {columns}")
+    schema = to_arrow_schema(layout)
+
+    def parse_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in one_by_one(batches):
+            try:
+                if piece["problem"]:
+                    raise UnusableFile(piece["problem"])
+                yield _rows(schema, piece, parse(piece))
+            except (UnusableFile, *DAMAGE) as error:
+                yield _rows(schema, piece, {"problem": [status_of(error)]})
+
+    return pieces.mapInArrow(parse_each, layout)
+
+
+def settled(parsed: DataFrame) -> DataFrame:
+    """The problems of all files and the records of the sound ones, computed once and staged."""
+    spark = parsed.sparkSession
+    parsed, observation = observed(parsed, damaged_parts="count(IF(is_part, problem, NULL))")
     parsed, path = parsed.drop("is_part"), scratch_path(spark, "records")
     parsed.write.parquet(path)
     # Many tables are written from the records, and a small load should not shatter them.
@@ -98,6 +113,13 @@ def decode(files: DataFrame, file_format: FileFormat, keep: Sql = "true") -> Dat
     return union_all([intact, problems])
 
 
+def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row in turn, so that only one file or piece is copied at a time."""
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield from batch.slice(index, 1).to_pylist()
+
+
 def _tasks(files: DataFrame) -> int:
     cores = files.sparkSession.sparkContext.defaultParallelism
     # Spark splits even a small table over all cores; only more partitions than that are full ones.
@@ -105,60 +127,14 @@ def _tasks(files: DataFrame) -> int:
     return cores if partitions <= cores else _TASKS_PER_SCAN_PARTITION * partitions
 
 
-@dataclass(frozen=True)
-class _Reader:
-    """The parts of ``decode`` that run in tasks. ``is_part`` marks a file of several pieces."""
-
-    file_format: FileFormat
-    schema: pa.Schema
-
-    def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn each file's ``content`` into pieces."""
-        for file in _one_by_one(batches):
-            first_record, is_part = 1, False
-            try:
-                pieces = self.file_format.split(file)
-                is_part = len(leading := list(islice(pieces, 2))) > 1
-                for piece in chain(leading, pieces):
-                    row = {"record_no": [first_record], "piece": [_packed(piece)]}
-                    yield self._rows({**file, "is_part": is_part}, row)
-                    first_record += piece.num_rows
-            except (UnusableFile, *DAMAGE) as error:
-                yield self._rows({**file, "is_part": is_part}, {"problem": [status_of(error)]})
-
-    def parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn each ``piece`` into records."""
-        for row in _one_by_one(batches):
-            try:
-                if row["problem"]:
-                    raise UnusableFile(row["problem"])
-                piece = pa.ipc.open_stream(row["piece"]).read_next_batch()
-                numbers = np.arange(piece.num_rows) + row["record_no"]
-                yield self._rows(row, {"record_no": numbers, **self.file_format.parse(piece)})
-            except (UnusableFile, *DAMAGE) as error:
-                yield self._rows(row, {"problem": [status_of(error)]})
-
-    def _rows(self, file: File, columns: Columns) -> pa.RecordBatch:
-        """The given columns, the file's own repeated in every row, and nulls in the rest."""
-        size = len(next(iter(columns.values())))
-        constants = {name: file[name] for name in (*FILE_COLUMNS, "is_part")}
-        arrays = [
-            pa.array(columns[field.name], field.type)
-            if field.name in columns
-            else pa.repeat(pa.scalar(constants.get(field.name), field.type), size)
-            for field in self.schema
-        ]
-        return pa.record_batch(arrays, schema=self.schema)
-
-
-def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[File]:
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield from batch.slice(index, 1).to_pylist()
-
-
-def _packed(piece: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, piece.schema) as writer:
-        writer.write_batch(piece)
-    return sink.getvalue().to_pybytes()
+def _rows(schema: pa.Schema, file: File, columns: Columns) -> pa.RecordBatch:
+    """The given columns, the file's own repeated in every row, and nulls in the rest."""
+    size = len(next(iter(columns.values())))
+    constants = {name: file[name] for name in (*FILE_COLUMNS, "is_part")}
+    arrays = [
+        pa.array(columns[field.name], field.type)
+        if field.name in columns
+        else pa.repeat(pa.scalar(constants.get(field.name), field.type), size)
+        for field in schema
+    ]
+    return pa.record_batch(arrays, schema=schema)

@@ -1,111 +1,67 @@
-"""Scans of the formats that the agencies publish, over a table of files. See ``landing``."""
+"""Scans of CSV files, JSON arrays and shapefiles over a table of files. See ``landing``."""
 
-from collections.abc import Callable, Iterator, Sequence
+import zipfile
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import COORDINATES_TYPE
-from tractwise.functions.parsing import NOT_OFFERED
-from tractwise.functions.sql import Sql, literal
+from tractwise.operators.lineage import checkpoint
 from tractwise.operators.outlines.batch import to_coordinates
+from tractwise.operators.ranking import running_total
 from tractwise.operators.relational import project
-from tractwise.sources import delimited, json_arrays, shapefiles, workbooks
-from tractwise.sources.archives import UnusableFile, find_member, open_archive, verify
-from tractwise.sources.landing import Columns, File, FileFormat, decode
+from tractwise.sources import delimited, json_arrays, shapefiles
+from tractwise.sources.archives import UnusableFile, find_member, verify
+from tractwise.sources.byte_ranges import File, open_bytes
+from tractwise.sources.delimited import CellTests
+from tractwise.sources.landing import FILE_COLUMNS, Columns, cut, parse_in_tasks, settled, spread
 from tractwise.sources.projections import unprojector
-from tractwise.sources.schemas import text_columns
+from tractwise.sources.spans import in_spans
 
 SHAPES_PER_PIECE = 2_000
-ITEMS_PER_PIECE = 10_000
-
-_CELLS = "cells map<string, string>"
 
 
 def scan_csv_columns(
-    files: DataFrame, member_word: str, columns: Sequence[str], keep: Sql = "true"
+    files: DataFrame, member_word: str, columns: Sequence[str], keep: CellTests
 ) -> DataFrame:
     """Declared text columns of the zipped CSV file whose name contains ``member_word``."""
-    split = partial(_csv_pieces, member_word=member_word)
-    parse = partial(delimited.parse_records, wanted=columns)
-    return decode(files, FileFormat(text_columns(columns), split, parse), keep)
-
-
-def scan_csv_cells(files: DataFrame, key_columns: Sequence[str]) -> DataFrame:
-    """All ``cells``, by lower-case header, of zipped CSV files that have one of ``key_columns``."""
+    pieces = cut(files, delimited.PIECE_COLUMNS, partial(_csv_pieces, member_word=member_word))
+    return settled(delimited.parse_columns(pieces, columns, keep))
 
-    def parse(piece: pa.RecordBatch) -> Columns:
-        names = [name for name in dict.fromkeys(delimited.header_of(piece)) if name]
-        if set(names).isdisjoint(key_columns):
-            raise UnusableFile("no_key")
-        columns = delimited.parse_records(piece, names).values()
-        return {"cells": _cell_maps(names, list(columns), piece.num_rows)}
 
-    return decode(files, FileFormat(_CELLS, _csv_pieces, parse))
-
-
-def scan_sheets(
-    files: DataFrame, header_row: Callable[[str | None], int], sheet_name: str | None = None
+def scan_csv_folder(
+    spark: SparkSession, folder: str, name_pattern: str, columns: Sequence[str], keep: CellTests
 ) -> DataFrame:
-    """The ``cells``, by header, of each row below the header row of bare or zipped workbooks.
+    """Declared text columns of the matching plain CSV files at any depth of a folder.
 
-    ``header_row`` gives that row's number for a file's dataset. ``record_no`` is the sheet's own
-    row number, and every header is a key of ``cells``, with null for an absent or dashed cell.
+    ``file_id`` numbers the files by path, from 1. A large file is read by many tasks.
     """
+    options = {"pathGlobFilter": name_pattern, "recursiveFileLookup": True}
+    listed = spark.read.load(folder, "binaryFile", **options).select("path", "length")
+    files = project(
+        running_total(listed, [], ["path"]),
+        **{**dict.fromkeys(FILE_COLUMNS, "string(NULL)"), "file_id": "running", "file_path": "path"},
+        location="path",
+        size_bytes="length",
+    )
+    spans = in_spans(checkpoint(spread(checkpoint(files))), delimited.SYNTAX)
+    pieces = cut(spans, delimited.PIECE_COLUMNS, delimited.cut_span)
+    return settled(delimited.parse_columns(pieces, columns, keep))
 
-    def split(file: File) -> Iterator[pa.RecordBatch]:
-        workbook = workbooks.open_workbook(file["file_path"], file["content"])
-        top, positions = header_row(file["dataset"]), {}
-        for fragment in workbooks.fragments(workbook, sheet_name):
-            for position, name in fragment.row(top).items():
-                if _offered(name) is not None:
-                    positions.setdefault(name, position)
-            header = {"top": top, "names": list(positions), "positions": list(positions.values())}
-            yield pa.RecordBatch.from_pylist([{**header, "fragment": fragment._asdict()}])
-
-    def parse(piece: pa.RecordBatch) -> Columns:
-        (part,) = piece.to_pylist()
-        fragment = workbooks.Fragment(**part["fragment"])
-        rows = {number: cells for number, cells in fragment.rows() if number > part["top"]}
-        columns = [
-            pa.array([_offered(cells.get(position)) for cells in rows.values()], pa.string())
-            for position in part["positions"]
-        ]
-        return {"record_no": list(rows), "cells": _cell_maps(part["names"], columns, len(rows))}
-
-    return decode(files, FileFormat(_CELLS, split, parse))
-
-
-def scan_sheet_as_stored(files: DataFrame, sheet_name: str) -> DataFrame:
-    """The filled ``cells`` of each row below the first of one sheet of bare workbooks.
-
-    A cell is filed under its header. If it has none, or a column to its left has the same, it is
-    filed under ``column_<number>``. ``record_no`` is the sheet's own row number.
-    """
 
-    def split(file: File) -> Iterator[pa.RecordBatch]:
-        workbook, positions = workbooks.open_workbook(".xlsx", file["content"]), {}
-        for fragment in workbooks.fragments(workbook, sheet_name):
-            for position, name in sorted(fragment.row(1).items()):
-                if name:
-                    positions.setdefault(name, position)
-            header = {"names": list(positions), "positions": list(positions.values())}
-            yield pa.RecordBatch.from_pylist([{**header, "fragment": fragment._asdict()}])
-
-    def parse(piece: pa.RecordBatch) -> Columns:
-        (part,) = piece.to_pylist()
-        names = dict(zip(part["positions"], part["names"]))
-        rows = {
-            number: [(names.get(at, f"column_{at}"), text) for at, text in cells.items() if text]
-            for number, cells in workbooks.Fragment(**part["fragment"]).rows()
-            if number > 1 and any(cells.values())
-        }
-        return {"record_no": list(rows), "cells": list(rows.values())}
+def scan_csv_cells(files: DataFrame, key_columns: Sequence[str]) -> DataFrame:
+    """All ``cells``, by lower-case header, of zipped CSV files that have one of ``key_columns``."""
+
+    def split(file: File) -> Iterator[Columns]:
+        for piece in _csv_pieces(file):
+            if set(piece["header"][0]).isdisjoint(key_columns):
+                raise UnusableFile("no_key")
+            yield piece
 
-    return decode(files, FileFormat(_CELLS, split, parse))
+    return settled(delimited.parse_cells(cut(files, delimited.PIECE_COLUMNS, split)))
 
 
 def scan_shapefiles(files: DataFrame, reproject: bool = False) -> DataFrame:
@@ -114,56 +70,52 @@ def scan_shapefiles(files: DataFrame, reproject: bool = False) -> DataFrame:
     Projected ones are a problem, unless ``reproject`` brings them to longitude and latitude.
     """
 
-    def split(file: File) -> Iterator[pa.RecordBatch]:
-        archive = open_archive(file["content"])
+    def split(file: File) -> Iterator[Columns]:
+        archive, record_no = zipfile.ZipFile(open_bytes(file)), 1
         system = shapefiles.coordinate_system(archive)
         if not (reproject or shapefiles.is_geographic(system)):
             raise UnusableFile("projected")
-        return shapefiles.cut_records(archive, system, SHAPES_PER_PIECE)
-
-    def parse(piece: pa.RecordBatch) -> Columns:
-        system = shapefiles.system_of(piece)
-        outlines = shapefiles.shapes_of(piece, unprojector(system) if reproject else None)
+        for shapes in shapefiles.cut_records(archive, system, SHAPES_PER_PIECE):
+            yield {"record_no": [record_no], "shapes": [_packed(shapes)]}
+            record_no += shapes.num_rows
+
+    def parse(piece: File) -> Columns:
+        shapes = pa.ipc.open_stream(piece["shapes"]).read_next_batch()
+        system = shapefiles.system_of(shapes)
+        outlines = shapefiles.shapes_of(shapes, unprojector(system) if reproject else None)
         return {
-            "attributes": list(shapefiles.attributes_of(piece)),
+            "record_no": np.arange(shapes.num_rows) + piece["record_no"],
+            "attributes": list(shapefiles.attributes_of(shapes)),
             "coordinates": to_coordinates(outlines),
-            "reprojected": [not shapefiles.is_geographic(system)] * piece.num_rows,
+            "reprojected": [not shapefiles.is_geographic(system)] * shapes.num_rows,
         }
 
     columns = f"attributes map<string, string>, coordinates {COORDINATES_TYPE}, reprojected boolean"
-    return decode(files, FileFormat(columns, split, parse))
+    return settled(parse_in_tasks(cut(files, "shapes binary", split), columns, parse))
 
 
 def scan_json_objects(files: DataFrame, schema: str) -> DataFrame:
     """The elements of files that each hold one JSON array, read against a declared schema."""
+    return settled(json_elements(files, schema))
 
-    def split(file: File) -> Iterator[pa.RecordBatch]:
-        for items in batched(json_arrays.elements(file["content"]), ITEMS_PER_PIECE):
-            yield pa.record_batch({"item": items})
 
-    items = decode(files, FileFormat("item string", split))
-    objects = project(items, "* EXCEPT (item)", fields=f"from_json(item, {literal(schema)})")
-    return objects.selectExpr("* EXCEPT (fields)", "fields.*")
+def json_elements(files: DataFrame, schema: str) -> DataFrame:
+    """``scan_json_objects`` before it is settled: a damaged file may still have sound elements."""
+    spans = in_spans(files, json_arrays.SYNTAX)
+    pieces = cut(spans, json_arrays.PIECE_COLUMNS, json_arrays.cut_elements)
+    return json_arrays.parse_elements(pieces, schema)
 
 
-def _csv_pieces(file: File, member_word: str = "") -> Iterator[pa.RecordBatch]:
-    archive = open_archive(file["content"])
+def _csv_pieces(file: File, member_word: str = "") -> Iterator[Columns]:
+    archive = zipfile.ZipFile(open_bytes(file))
     member = find_member(archive, ".csv", member_word)
     verify(archive, but=member)
     with archive.open(member) as stream:
         yield from delimited.cut_records(stream)
 
 
-def _cell_maps(names: Sequence[str], columns: Sequence[pa.Array], rows: int) -> pa.MapArray:
-    """Turn equally long text columns into one map from column name to text per row."""
-    width = len(names)
-    row_by_row = np.arange(rows * width).reshape(width, rows).T.ravel()
-    return pa.MapArray.from_arrays(
-        np.arange(rows + 1, dtype=np.int32) * width,
-        pa.array(names, pa.string()).take(np.tile(np.arange(width), rows)),
-        pa.concat_arrays([pa.array([], pa.string()), *columns]).take(row_by_row),
-    )
-
-
-def _offered(text: str | None) -> str | None:
-    return None if text == NOT_OFFERED else text
+def _packed(piece: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, piece.schema) as writer:
+        writer.write_batch(piece)
+    return sink.getvalue().to_pybytes()

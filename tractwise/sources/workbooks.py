@@ -12,32 +12,36 @@ from typing import IO, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-from tractwise.sources.archives import UnusableFile, find_member, open_archive, verify
+from tractwise.sources.archives import UnusableFile, find_member, verify
 
 WORKBOOK_PART = "xl/workbook.xml"
 _RELATIONSHIPS_PART = "xl/_rels/workbook.xml.rels"
 _SHARED_STRINGS_PART = "xl/sharedStrings.xml"
 
 FRAGMENT_BYTES = 1 << 21
+# A larger workbook inside an archive is not held in memory, but inflated again for each part.
+_NESTED_BYTES = 64 << 20
+
 _DATA_START = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
+_STRINGS_START = re.compile(rb"<((?:\w+:)?)sst\b[^>]*>")
 _ROW_ATTRIBUTES = rb"""\b(?:[^>]*?\sr=["'](\d+))?"""
+_SHARED_STRING = re.compile(rb"<(?:\w+:)?si[\s/>]")
 _SHARED_STRING_CELL = re.compile(rb"""s["'][^<>]*>\s*<(?:\w+:)?v>\s*(\d+)""")
 
-Cells = dict[int, str | None]
+Cells = dict[int, str | int | None]
+"""A row's cells by column number: stored text, or the number of a shared string."""
 
 
 class Fragment(NamedTuple):
-    """Some consecutive rows of a sheet, with all that it takes to read them on their own."""
+    """Some consecutive rows of a sheet, or some consecutive shared strings, as a document."""
 
     xml: bytes
-    after_row: int
-    string_numbers: list[int]
-    strings: list[str]
+    before: int
+    """The number of the last row, or the number of strings, in the fragments before it."""
 
     def rows(self) -> Iterator[tuple[int, Cells]]:
-        """Each row's number, from 1, and its stored text by column number."""
-        strings = dict(zip(self.string_numbers, self.strings))
-        number, column_number = self.after_row, cache(_column_number)
+        """Each row's number, from 1, and its cells."""
+        number, column_number = self.before, cache(_column_number)
         for row in _elements(io.BytesIO(self.xml), "row"):
             number = int(row.get("r", number + 1))
             namespace = row.tag.removesuffix("row")
@@ -45,46 +49,61 @@ class Fragment(NamedTuple):
             for cell in row.findall(f"{namespace}c"):
                 column = column_number(cell.get("r", "").rstrip(digits)) or column + 1
                 kind, text = cell.get("t"), cell.findtext(value_tag)
-                if kind == "s" and text:
-                    text = strings[int(text)]
-                elif kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
+                if kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
                     text = _rich_text(inline)
-                cells[column] = text
+                cells[column] = int(text) if kind == "s" and text else text
             yield number, cells
 
     def row(self, number: int) -> Cells:
         """One row, empty if it is not here. The rows after it are not read."""
         return dict(takewhile(lambda row: row[0] <= number, self.rows())).get(number, {})
 
+    def string_numbers(self) -> set[int]:
+        """The shared strings that the rows refer to, found without parsing them."""
+        return set(map(int, set(_SHARED_STRING_CELL.findall(self.xml))))
+
+    def strings(self) -> dict[int, str]:
+        """The shared strings by their number."""
+        texts = [_rich_text(item) for item in _elements(io.BytesIO(self.xml), "si")]
+        if len(texts) != len(_SHARED_STRING.findall(self.xml)):
+            raise ValueError("the shared strings cannot be numbered")
+        return dict(enumerate(texts, self.before))
+
 
-def open_workbook(file_path: str, content: bytes) -> zipfile.ZipFile:
+def open_workbook(file_path: str, stream: IO[bytes]) -> zipfile.ZipFile:
     """A bare workbook, or the first one inside a ZIP archive."""
-    archive = open_archive(content)
+    archive = zipfile.ZipFile(stream)
     if not file_path.endswith(".xlsx"):
         inner = find_member(archive, ".xlsx")
-        verify(archive, but=inner)
-        archive = open_archive(archive.read(inner))
+        is_small = inner.file_size <= _NESTED_BYTES
+        verify(archive, but=inner if is_small else None)
+        stream = io.BytesIO(archive.read(inner)) if is_small else archive.open(inner)
+        archive = zipfile.ZipFile(stream)
     if WORKBOOK_PART not in archive.namelist():
         raise UnusableFile("no_member")
     return archive
 
 
-def fragments(workbook: zipfile.ZipFile, sheet_name: str | None = None) -> Iterator[Fragment]:
+def sheet_fragments(workbook: zipfile.ZipFile, sheet_name: str | None = None) -> Iterator[Fragment]:
     """The named or first listed sheet in fragments, cut without parsing its cells."""
-    sheet, strings = workbook.getinfo(_sheet_part(workbook, sheet_name)), []
+    sheet, last_row = workbook.getinfo(_sheet_part(workbook, sheet_name)), 0
     verify(workbook, but=sheet)
-    if _SHARED_STRINGS_PART in workbook.namelist():
-        with workbook.open(_SHARED_STRINGS_PART) as stream:
-            strings = [_rich_text(item) for item in _elements(stream, "si")]
-    last_row = 0
     with workbook.open(sheet) as stream:
-        for xml in _cut_between_rows(stream):
-            numbers = map(int, set(_SHARED_STRING_CELL.findall(xml)))
-            used = [number for number in numbers if number < len(strings)]
-            yield Fragment(xml, last_row, used, [strings[number] for number in used])
+        for xml in _cut_between(stream, _DATA_START, b"row", [b"sheetData", b"worksheet"]):
+            yield Fragment(xml, last_row)
             last_row = _last_row_number(xml, last_row)
 
 
+def string_fragments(workbook: zipfile.ZipFile) -> Iterator[Fragment]:
+    """The table of shared strings in fragments, cut without parsing them."""
+    if _SHARED_STRINGS_PART in workbook.namelist():
+        with workbook.open(_SHARED_STRINGS_PART) as stream:
+            count = 0
+            for xml in _cut_between(stream, _STRINGS_START, b"si", [b"sst"]):
+                yield Fragment(xml, count)
+                count += len(_SHARED_STRING.findall(xml))
+
+
 def _last_row_number(xml: bytes, number: int) -> int:
     """A row that states no number follows the one before it."""
     if opening := _DATA_START.search(xml):
@@ -93,14 +112,16 @@ def _last_row_number(xml: bytes, number: int) -> int:
     return number
 
 
-def _cut_between_rows(stream: IO[bytes]) -> Iterator[bytes]:
-    """A sheet's XML as smaller documents, each with the original's opening and some whole rows."""
+def _cut_between(
+    stream: IO[bytes], start: re.Pattern, item: bytes, around: list[bytes]
+) -> Iterator[bytes]:
+    """A part's XML as smaller documents, each with the original's opening and some whole items."""
     text = stream.read(FRAGMENT_BYTES)
     while more := stream.read(FRAGMENT_BYTES):
-        if opening := _DATA_START.search(text):
-            rows, row_end, rest = text.rpartition(b"</%brow>" % opening[1])
-            if row_end:
-                yield rows + row_end + b"</%bsheetData></%bworksheet>" % (opening[1], opening[1])
+        if opening := start.search(text):
+            items, item_end, rest = text.rpartition(b"</%b%b>" % (opening[1], item))
+            if item_end:
+                yield items + item_end + b"".join(b"</%b%b>" % (opening[1], tag) for tag in around)
                 text = text[: opening.end()] + rest
         text += more
     yield text
