@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the previous stage kept, and the folder of the input
 tables, where it finds ``labels`` and ``benchmark``. All but the last return the columns that they
-were given. Nulls, repeated rows and empty tables are treated as the operators describe.
+were given. Nulls, repeated rows and empty tables are treated as the operators describe. Every stage
+takes a very long text whole, so a task needs a multiple of the longest text in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -10,8 +10,12 @@ import regex
 from tests.llm.texts import ODD_ROWS, documents, groups_of, prose, unordered, with_word_changed
 from tests.support import frame
 from tractwise.llm import joins, line_links
-from tractwise.llm.line_dedup import drop_repeated_lines
-from tractwise.llm.line_links import Likeness, within_edits
+from tractwise.llm.bit_votes import bundled, count_votes, majorities, pool_votes
+from tractwise.llm.edit_distance import within_edits
+from tractwise.llm.line_dedup import drop_repeated_lines, repeated_lines
+from tractwise.llm.line_links import Likeness
+from tractwise.llm.line_sketches import Blocking, sketches
+from tractwise.llm.simhash import segment_masks
 
 NOTICE = prose(1, 120)
 
@@ -68,8 +72,10 @@ def test_one_occurrence_of_each_connected_group_stays(spark, monkeypatch, like_a
         monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(line_links, "_TEAM_LINES", 2)
         monkeypatch.setattr(line_links, "_TILE_LINES", 8)
-        masks = Likeness().block_masks(10**9)
-        monkeypatch.setattr(Likeness, "block_masks", lambda self, lines: masks)
+        monkeypatch.setattr(line_links, "_ONE_LINE_IN", 1)
+        monkeypatch.setattr(line_links, "_CROWDED_LINES", 10)
+        blocking = Blocking.for_corpus(10**9, Likeness.differing_bits, Likeness.recall)
+        monkeypatch.setattr(Blocking, "for_corpus", lambda *_: blocking)
     rng = random.Random(3)
     backwards = " ".join(reversed(NOTICE.split()))
     rows = [
@@ -149,10 +155,70 @@ def test_the_shortcuts_never_change_the_verdict_on_an_edit_distance(spark):
     assert table.where(f"{within_edits('a', 'b', 'allowed')} = expected").count() == len(cases)
 
 
-@pytest.mark.parametrize("lines", [0, 10**8, 10**12])
+@pytest.mark.parametrize("lines", [0, 10**5, 10**8, 10**12])
 def test_close_fingerprints_share_a_block_at_any_size(lines):
-    masks, rng = Likeness().block_masks(lines), random.Random(5)
-    assert lines >> min(mask.bit_count() for mask in masks) < 1000
-    for _ in range(500):
-        difference = sum(1 << bit for bit in rng.sample(range(64), 3))
-        assert any(not mask & difference for mask in masks)
+    likeness, rng = Likeness(), random.Random(5)
+    blocking = Blocking.for_corpus(lines, likeness.differing_bits, likeness.recall)
+    masks = segment_masks(blocking.blocks)
+    assert lines >> min(mask.bit_count() for mask in masks) < 2000
+
+    def meet(bits: int) -> bool:
+        flipped = (rng.sample(range(64), bits) for _ in range(4 * blocking.seeds))
+        return any(not mask & sum(1 << bit for bit in some) for some in flipped for mask in masks)
+
+    assert all(meet(3) for _ in range(500))
+
+
+def test_votes_are_counted_and_pooled_like_plain_sums(spark):
+    rng = random.Random(7)
+    rows = [
+        (text, part, [rng.getrandbits(64) - 2**63 for _ in range(rng.choice([0, 1, 15, 16, 200]))])
+        for text in range(20)
+        for part in (0, 1)
+    ]
+    bundles = bundled(frame(spark, "text int, part int, hashes array<long>", rows), "size(hashes)")
+    votes = count_votes(bundles, ["text", "part"], lambda n: f"hashes[first + {n}]")
+    found = majorities(pool_votes(votes, ["text"], "part = 1"), ["text"], {"bits": "true"})
+    for text, bits in found.collect():
+        hashes = rows[2 * text][2] + [~value for value in rows[2 * text + 1][2]]
+        counts = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
+        assert [bits >> bit & 1 for bit in range(64)] == [2 * n > len(hashes) for n in counts]
+
+
+def with_typos(line: str, share: float, rng: random.Random) -> str:
+    """A made-up line with characters inserted, deleted and replaced all over it."""
+    characters = list(line)
+    for place in rng.sample(range(len(line)), max(int(len(line) * share), 1)):
+        characters[place] = rng.choice(["", "x", f"{line[place]}y"])
+    return "".join(characters)
+
+
+def test_other_spellings_typos_and_very_long_lines_are_found(spark):
+    rng = random.Random(8)
+    sentence = "we {} and {} the {} and {} of the {} {} at the {}".format
+    british = sentence(*"organise recognise colour flavour neighbour programme centre".split())
+    american = sentence(*"organize recognize color flavor neighbor program center".split())
+    accented = "a informação sobre a educação e a população do município está disponível na página"
+    very_long = prose(9, 8_000)
+    pairs = [
+        (british, american),
+        (accented, accented.translate(str.maketrans("çãíá", "caia"))),
+        (very_long, with_typos(very_long, 0.02, rng)),
+        (prose(10, 8_000), prose(11, 8_000)),
+    ]
+    for seed in range(300):
+        line = prose(1_000 + seed, rng.choice([4, 8, 15, 40, 100]))
+        pairs.append((line, with_typos(line, rng.uniform(0.01, 0.17), rng)))
+    rows = [(n, "\n".join(side)) for n, side in enumerate(zip(*pairs))]
+    removed = repeated_lines(documents(spark, rows)).collect()
+    assert all(row.doc_key == 1 and row.keeper.line_no == row.line_no for row in removed)
+    assert sorted(row.line_no for row in removed if row.line_no < 4) == [0, 1, 2]
+    assert len(removed) >= 0.95 * len(pairs)
+
+
+def test_a_common_phrase_makes_few_unrelated_lines_candidates(spark):
+    rows = [(n, f"additional information {prose(n, 12)}") for n in range(400)]
+    sketched = sketches(frame(spark, "line long, text string", rows), seed=0)
+    sketched = sketched.selectExpr("*", f"{Likeness().radius()} AS radius")
+    pairs = sketched.alias("a").join(sketched.alias("b"), "view").where("a.line < b.line")
+    assert pairs.where(Likeness().may_link()).count() < 0.01 * pairs.count()

@@ -1,34 +1,34 @@
 """Remove the lines that a corpus repeats, exactly or nearly, using Spark functions only.
 
 Lines end at a line feed and are compared in normal form: their lower-cased runs of letters and
-digits, joined by spaces. Each gets the SimHash of its distinct words. Lines that share a
-pigeonhole block or one of the ``line_keys`` and pass the ``Likeness`` test are linked, and of each
-connected group only the first occurrence, by document id and line number, stays.
-
-Boilerplate mostly varies in a date or a counter, and one other word moves the SimHash of a short
-line by many bits. Words that begin with a digit therefore do not vote if editing all of them would
-leave the line similar. In a line of figures they do vote, so tables are not heaped into one bucket.
+digits, joined by spaces. Each distinct line is SimHashed (``line_sketches``). Lines that share a
+pigeonhole block, have close sketches and pass the edit test of ``Likeness`` are linked, and of each
+connected group only the first occurrence, by document id and line number, stays. Equal lines are
+always found and unlike ones never linked; similar ones are found with high probability.
 
 Ids, nulls, repeated rows and other columns are treated as ``corpus`` describes. A line without a
 letter or digit always stays, a null text stays null, and a text that loses all its lines becomes
 empty. An empty table gives an empty result.
+
+Very long texts and lines are taken whole, in a few times their size of memory. Near copies of a
+long line are confirmed from the passages that they share. Only long lines with close sketches for
+which that fails take the full edit check, whose time grows with the square of their length.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.sql import Sql, literal
-from tractwise.llm.corpus import KEY, bound, keyed_texts, words_of
+from tractwise.functions.sql import literal
+from tractwise.llm.corpus import KEY, bound, keyed_texts
 from tractwise.llm.joins import salted_lookup
 from tractwise.llm.line_links import Likeness, linked_groups
 from tractwise.llm.scratch import store, store_measured
-from tractwise.llm.simhash import simhash
-from tractwise.operators.relational import aggregate, lookup, project
+from tractwise.operators.relational import aggregate, project
 
 _LINES = r"split(text, '\n')"
-# Nested like this, a letter is recognised by the first test.
-_WORD = r"[\p{L}[\p{M}\p{N}]]+"
-_NO_NUMBER = "(?<![^ ])[^ 0-9][^ ]*"
+_IN_A_WORD = r"[\p{L}\p{M}\p{N}]"
+# Anything else but a space. The first test spares most characters the look into Unicode's tables.
+_PUNCTUATION = rf"[^a-z ](?<!{_IN_A_WORD}) ?"
 _PLACE = "struct(doc_key, text_hash, line_no)"
 
 # Two independent 64-bit hashes stand for a normalised line when its occurrences are looked up.
@@ -38,20 +38,18 @@ _CONTENT = ["line_hash", "second_hash"]
 def repeated_lines(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The ``KEY`` and ``line_no``, from 0, of each line to remove, and where its ``keeper`` is."""
     occurrences = store(_normalised(keyed_texts(documents)), large_rows=True)
-    distinct = aggregate(
-        occurrences, [*_CONTENT, "text"], place=f"min({_PLACE})", copies="count(*)"
+    first = {"line": "min(line)", "place": f"min({_PLACE})"}
+    lines, size = store_measured(aggregate(occurrences, _CONTENT, **first, copies="count(*)"))
+    texts = occurrences.select("line", "text")
+    roots = linked_groups(texts, lines.select("line"), size["rows"], likeness)
+    repeated = lines.join(roots, "line", "left").where("root IS NOT NULL OR copies > 1")
+    grouped = store(
+        project(repeated, *_CONTENT, "place", own="copies", root="coalesce(root, line)")
     )
-    lines, size = store_measured(
-        project(distinct, "*", line="monotonically_increasing_id()", chars="length(text)"),
-        large_rows=True,
-    )
-    fingerprints = store(_fingerprinted(lines, likeness))
-    roots = linked_groups(lines, fingerprints, likeness.block_masks(size["rows"]), likeness)
-    grouped = store(lines.drop("text").join(roots, "line"))
-    firsts = aggregate(grouped, ["root"], keeper="min(place)", total="sum(copies)")
-    keepers = lookup(grouped, firsts.where("total > 1"), ["root"], "inner")
-    keepers = store(keepers.select(*_CONTENT, "copies", "keeper"))
-    judged = salted_lookup(occurrences.drop("text"), keepers, _CONTENT, spread_by=_PLACE)
+    firsts = store(aggregate(grouped, ["root"], keeper="min(place)", copies="count(*)"))
+    keepers = salted_lookup(grouped, firsts, ["root"], spread_by="line_hash")
+    keepers = store(project(keepers, *_CONTENT, "keeper", copies="own"))
+    judged = salted_lookup(occurrences.drop("line", "text"), keepers, _CONTENT, spread_by=_PLACE)
     return judged.where(f"{_PLACE} != keeper").select(*KEY, "line_no", "keeper")
 
 
@@ -77,29 +75,20 @@ def drop_repeated_lines(
     return joined.select(whole.alias("whole")).select("whole.*")
 
 
-def _normal_words(line: Sql) -> Sql:
-    return words_of(f"lower({line})", _WORD)
-
-
 def _normalised(texts: DataFrame) -> DataFrame:
-    """The place, normal ``text`` and content hashes of every line that has a word."""
+    """The place, normal ``text``, content hashes and a ``line`` id of every line with a word."""
     lines = texts.selectExpr(*KEY, f"posexplode({_LINES}) AS (line_no, line)")
-    worded = lines.where(f"line RLIKE {literal(_WORD)}")
-    normal = project(worded, *KEY, "line_no", text=f"array_join({_normal_words('line')}, ' ')")
-    return project(normal, "*", line_hash="xxhash64(text)", second_hash="xxhash64(1, text)")
-
-
-def _fingerprinted(lines: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``fingerprint`` of every ``line``, with its ``chars``."""
-    words = project(lines, "line", "chars", "text", words="split(text, ' ')")
-    # Digits sort before letters, so the smallest word tells cheaply whether there is a number.
-    plain = f"IF(array_min(words) < 'a', {words_of('text', _NO_NUMBER)}, NULL)"
-    in_numbers = "length(array_join(words, '')) - length(array_join(plain, ''))"
-    allowed = likeness.allowed_edits("chars", "0")
-    hashed = project(
-        project(words, "*", plain=plain),
-        "line",
-        "chars",
-        terms=f"array_distinct(IF(plain IS NOT NULL AND {in_numbers} <= {allowed}, plain, words))",
+    spaced = project(
+        lines.where(f"line RLIKE {literal(_IN_A_WORD)}"),
+        *KEY,
+        "line_no",
+        text=f"trim(regexp_replace(lower(line), {literal(_PUNCTUATION)}, ' '))",
+    )
+    single = "IF(contains(text, '  '), regexp_replace(text, ' +', ' '), text)"
+    return project(
+        project(spaced, *KEY, "line_no", text=single),
+        "*",
+        line_hash="xxhash64(text)",
+        second_hash="xxhash64(1, text)",
+        line="monotonically_increasing_id()",
     )
-    return simhash(hashed, ["line", "chars"], "size(terms)", lambda n: f"xxhash64(terms[{n}])")

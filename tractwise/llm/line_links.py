@@ -1,56 +1,67 @@
-"""Which lines are variants of each other: shared buckets, edit similarity and linked groups."""
+"""Which lines are variants of each other: shared blocks, edit similarity and linked groups."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations, count
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.sql import Sql, any_of, array, literal
+from tractwise.functions.sql import Sql, labelled, literal
 from tractwise.llm.components import connected_components
-from tractwise.llm.corpus import bound
-from tractwise.llm.line_keys import content_keys
-from tractwise.llm.scratch import store
-from tractwise.llm.simhash import BITS, bucketed, segment_masks
-from tractwise.operators.relational import aggregate, lookup, project
-
-_BUCKET = ["bits", "mask_no"]
-_CHANCE_NEIGHBOURS = 64
+from tractwise.llm.edit_distance import within_edits
+from tractwise.llm.joins import join_side, salted_lookup, stored_join_side
+from tractwise.llm.line_sketches import (
+    CHARACTER_PAIRS,
+    SKETCH,
+    WORDS,
+    Blocking,
+    expected_distance,
+    sketches,
+)
+from tractwise.llm.scratch import store, store_measured
+from tractwise.operators.relational import aggregate, lookup, project, union_all
+
+_CROWDED_LINES = 2048
+_ONE_LINE_IN = 64
 _TEAM_LINES = 16
 _TILE_LINES = 1024
 
-# Passages start at every word of four or five characters, so an edit moves no other passage.
-_PASSAGE_START = "(?= [^ ]{4,5} )"
-_ANCHOR_CHARS = 20
-_QUICK_CHARS = 120
-
 
 @dataclass(frozen=True)
 class Likeness:
-    """When two normalised lines are linked.
+    """When two normalised lines are linked, and how hard such pairs are looked for.
 
-    One minus their edit distance over the longer length, in characters, is at least
-    ``min_similarity``. That is tested for lines whose fingerprints differ in at most
-    ``max_distance`` bits, and for lines at any distance that share one of the ``line_keys``.
+    Lines are linked if one minus their edit distance over the longer length, in characters, is at
+    least ``min_similarity``. That is tested where they share a block and have close sketches.
+    Lines whose SimHashes differ in the share ``differing_bits`` share a block with the probability
+    ``recall`` or more, in a corpus of any size. An eighth of the bits is one word in thirteen.
     """
 
-    max_distance: int = 3
     min_similarity: float = 0.8
+    differing_bits: float = 0.125
+    recall: float = 0.95
+
+    def __post_init__(self) -> None:
+        searched = self.differing_bits, self.recall
+        if not (0 < self.min_similarity <= 1 and all(0 < share < 1 for share in searched)):
+            raise ValueError(f"All numbers must be shares between 0 and 1: {self}")
 
-    def block_masks(self, lines: int) -> list[int]:
-        """Sets of blocks such that any two close fingerprints agree on one of them.
+    def radius(self) -> Sql:
+        """The Hamming distance up to which a sketch of some ``view`` and ``chars`` is close.
 
-        Of ``max_distance + n`` blocks, ``n`` are equal. More lines take a larger ``n``, so that
-        few share a bucket by chance; which pairs are found does not depend on it.
+        An edit changes two character pairs. A short line has few features, so its sketch varies
+        more, and a needless edit check costs little.
         """
-        for equal in count(1):
-            blocks = self.max_distance + equal
-            if lines >> BITS * equal // blocks <= _CHANCE_NEIGHBOURS:
-                return [sum(chosen) for chosen in combinations(segment_masks(blocks), equal)]
+        edited = 1.0 - self.min_similarity
+        usual = {WORDS: expected_distance(edited), CHARACTER_PAIRS: expected_distance(1.5 * edited)}
+        return f"int({labelled('view', usual)} + least(80 / sqrt(chars), 18))"
 
-    def close(self, a: Sql, b: Sql) -> Sql:
-        """Whether two fingerprints are within the distance."""
-        return f"bit_count({a} ^ {b}) <= {self.max_distance}"
+    def may_link(self) -> Sql:
+        """Whether neither the sketches nor the lengths of lines ``a`` and ``b`` rule out a link."""
+        distance = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in SKETCH)
+        allowed = self.allowed_edits("a.chars", "b.chars")
+        return f"{distance} <= greatest(a.radius, b.radius) AND abs(a.chars - b.chars) <= {allowed}"
 
     def allowed_edits(self, length_a: Sql, length_b: Sql) -> Sql:
         """The largest edit distance at which texts of these lengths are similar."""
@@ -58,115 +69,100 @@ class Likeness:
         return f"int(greatest({length_a}, {length_b}) * {share} + 1e-9)"
 
 
-def linked_groups(
-    lines: DataFrame, fingerprints: DataFrame, masks: list[int], likeness: Likeness
-) -> DataFrame:
-    """The ``root``, or smallest connected ``line``, of lines with a ``text`` and its ``chars``.
+def linked_groups(texts: DataFrame, lines: DataFrame, count: int, likeness: Likeness) -> DataFrame:
+    """The ``root``, or smallest connected ``line``, of those of some lines that have a candidate.
 
+    ``texts`` has the ``text`` of each ``line``, and ``lines`` the ``count`` ids that take part.
     A popular line can have millions of variants, nearly all linked to each other, so pairs are
-    tried in two steps. The first tries a few partners per line, which joins most of a dense
-    group. The second tries every pair that is still apart, so the groups are exact.
+    tried in two steps. The first tries three partners per line, which joins most of a dense
+    group. The second tries every candidate that is still apart, so no link between groups is lost.
     """
-    # With one fingerprint for all, no distance keeps the lines of a content key apart.
-    by_content = project(content_keys(lines, likeness.min_similarity), "*", fingerprint="0L")
-    members = store(_crowded_blocks(fingerprints, masks, likeness).unionByName(by_content))
-    sizes = aggregate(members, _BUCKET, size="count(*)").where("size > 1")
-    members = store(lookup(members, sizes, _BUCKET, "inner"))
-    groups = project(lines, "line", "text", root="line")
-    groups = store(_merged(groups, _some_pairs(members, likeness), likeness))
-    members = store(members.join(groups.select("line", "root"), "line"))
-    return _merged(groups, _pairs_still_apart(members, likeness), likeness).select("line", "root")
-
-
-def within_edits(a: Sql, b: Sql, allowed: Sql) -> Sql:
-    """Whether the edit distance of two texts is at most ``allowed``.
-
-    That takes quadratic time, so two cheap upper bounds get the chance to say yes first: replacing
-    the words that differ, and editing only the gaps between the passages that both texts have.
-    Short texts are quicker to compare outright.
-    """
-
-    def affordable(left: Sql, right: Sql, cost: Sql) -> Sql:
-        costs = f"zip_with({left}, {right}, (x, y) -> IF(x <=> y, 0, {cost}))"
-        return f"aggregate({costs}, 0, (total, cost) -> total + cost) <= {allowed}"
-
-    by_words = affordable(f"split({a}, ' ')", f"split({b}, ' ')", "greatest(len(x), len(y)) + 1")
-    by_gaps = affordable("sides[0].gaps", "sides[1].gaps", "levenshtein(x, y)")
-    anchored = bound("sides", _anchored(a, b), f"sides[0].anchors = sides[1].anchors AND {by_gaps}")
-    exactly = f"levenshtein({a}, {b}, {allowed}) >= 0"
-    return f"IF(len({a}) <= {_QUICK_CHARS}, {exactly}, {any_of([by_words, anchored, exactly])})"
-
-
-def _anchored(a: Sql, b: Sql) -> Sql:
-    """For both lines: the long passages that the other has too, and the ``gaps`` around them."""
-    shared = f"len(p) >= {_ANCHOR_CHARS} AND array_contains(passages[1 - side], p)"
-    gaps = rf"split(array_join(transform(own, p -> IF({shared}, '\n', p)), ''), '\n')"
-    parts = f"struct(filter(own, p -> {shared}) AS anchors, {gaps} AS gaps)"
-    passages = array(f"split({text}, {literal(_PASSAGE_START)})" for text in (a, b))
-    return bound("passages", passages, f"transform(passages, (own, side) -> {parts})")
-
-
-def _crowded_blocks(fingerprints: DataFrame, masks: list[int], likeness: Likeness) -> DataFrame:
-    """Each line once per block in which it meets a line with a close fingerprint.
-
-    A semi join stops at the first partner, so a dense cluster costs no more than a sparse one.
+    distinct = texts.join(lines.hint("shuffle_hash"), "line", "left_semi")
+    blocking = Blocking.for_corpus(count, likeness.differing_bits, likeness.recall)
+    by_seed = (_members(distinct, blocking, seed, likeness) for seed in range(blocking.seeds))
+    members = union_all(chain.from_iterable(by_seed))
+    sizes = store(aggregate(members, ["bucket"], copies="count(*)"))
+    members = store(salted_lookup(members, sizes, ["bucket"], "line").drop("salt"))
+    compared = texts.join(stored_join_side(members.select("line").distinct()), "line", "left_semi")
+    compared = store(compared, large_rows=True)
+    groups = project(compared, "line", root="line")
+    groups = store(_merged(groups, _some_pairs(members, likeness), compared, likeness))
+    members = store(members.join(groups, "line"))
+    return _merged(groups, _pairs_still_apart(members, likeness), compared, likeness)
+
+
+def _members(
+    lines: DataFrame, blocking: Blocking, seed: int, likeness: Likeness
+) -> Iterator[DataFrame]:
+    """Each line once per bucket in which it has a candidate, one table of buckets at a time.
+
+    A semi join stops at the first candidate. Crowded buckets, which a sample reveals, skip it and
+    keep all their lines, to be dealt out later.
     """
-    buckets = bucketed(fingerprints, masks)
-    mine, theirs = buckets.alias("a"), buckets.alias("b").hint("merge")
-    return mine.join(theirs, _partners(likeness), "left_semi")
-
-
-def _partners(likeness: Likeness) -> Column:
-    """The bits alone nearly always tell the mask, and a single long is the fastest key to sort."""
-    close = likeness.close("a.fingerprint", "b.fingerprint")
-    return F.expr(f"a.bits = b.bits AND {close} AND a.line != b.line")
+    sketched = store(project(sketches(lines, seed), "*", radius=likeness.radius()))
+    sample = sketched.where(f"xxhash64(line) % {_ONE_LINE_IN} = 0")
+    sampled = union_all(blocking.tables(sample, seed, likeness.min_similarity))
+    crowds = aggregate(sampled, ["bucket"], lines=f"count(*) * {_ONE_LINE_IN}")
+    crowded, size = store_measured(crowds.where(f"lines > {_CROWDED_LINES}").select("bucket"))
+    partners = F.expr(f"a.bucket = b.bucket AND {likeness.may_link()} AND a.line != b.line")
+    for table in blocking.tables(sketched, seed, likeness.min_similarity):
+        if size["rows"]:
+            yield table.join(join_side(crowded, size["rows"]), "bucket", "left_semi")
+            table = table.join(join_side(crowded, size["rows"]), "bucket", "left_anti")
+        yield store(table.alias("a").join(table.alias("b").hint("merge"), partners, "left_semi"))
 
 
 def _candidates(mine: DataFrame, theirs: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs ``a``, ``b`` in one part of a bucket that neither fingerprint nor length rules out."""
-    pairs = mine.alias("a").join(theirs.alias("b").hint("merge"), [*_BUCKET, "part"])
-    return pairs.where(likeness.close("a.fingerprint", "b.fingerprint")).where(
-        f"abs(a.chars - b.chars) <= {likeness.allowed_edits('a.chars', 'b.chars')}"
-    )
+    """Pairs ``a``, ``b`` in one part of a bucket that neither sketch nor length rules out."""
+    pairs = mine.alias("a").join(theirs.alias("b").hint("merge"), ["bucket", "part"])
+    return pairs.where(likeness.may_link())
 
 
 def _dealt(members: DataFrame, lines_per_part: int) -> DataFrame:
     """Cut each bucket at random into parts of about the given size."""
-    part = f"pmod(xxhash64(line, mask_no, bits), ceil(size / {lines_per_part}))"
+    part = f"pmod(xxhash64(line, bucket), ceil(copies / {lines_per_part}))"
     return project(members, "*", part=part)
 
 
 def _some_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """At most one earlier partner per line and kind of bucket, out of small teams."""
+    """Of each line's earlier partners in small teams: the first, the last and one at random."""
     teams = _dealt(members, _TEAM_LINES)
     pairs = _candidates(teams, teams, likeness).where("b.line < a.line")
-    named = project(pairs, "mask_no", later="a.line", earlier="b.line")
-    return aggregate(named, ["later", "mask_no"], earlier="min(earlier)")
+    picks = "array(min(earlier), max(earlier), min_by(earlier, xxhash64(earlier, later)))"
+    chosen = aggregate(project(pairs, later="a.line", earlier="b.line"), ["later"], picks=picks)
+    some = project(chosen, "later", earlier="explode(array_distinct(picks))")
+    return project(some, "*", a="earlier", b="later")
 
 
 def _pairs_still_apart(members: DataFrame, likeness: Likeness) -> DataFrame:
     """All candidates across groups. The largest group of a bucket never meets itself."""
-    shares = aggregate(members, [*_BUCKET, "root"], share="count(*)")
-    largest = aggregate(shares, _BUCKET, largest="max(struct(share, root)).root")
-    outsiders = project(
-        lookup(members, largest, _BUCKET).where("root != largest"),
-        "*",
-        part=f"explode(sequence(0L, ceil(size / {_TILE_LINES}) - 1))",
+    shares = aggregate(members, ["bucket", "root"], share="count(*)")
+    mixed = aggregate(
+        shares,
+        ["bucket"],
+        copies="sum(share)",
+        groups="count(*)",
+        largest="max(struct(share, root)).root",
     )
+    mixed = store(mixed.where("groups > 1").drop("groups"))
+    members = salted_lookup(members.drop("copies"), mixed, ["bucket"], "line").drop("salt")
+    tiles = f"explode(sequence(0L, ceil(copies / {_TILE_LINES}) - 1))"
+    outsiders = project(members.where("root != largest"), "*", part=tiles)
     pairs = _candidates(outsiders, _dealt(members, _TILE_LINES), likeness).where("a.root != b.root")
-    return project(pairs, later="greatest(a.line, b.line)", earlier="least(a.line, b.line)")
-
-
-def _merged(groups: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFrame:
-    """The lines with their roots after joining the groups of all pairs that prove similar."""
-    compared = (
-        pairs.select("later", "earlier")
-        .distinct()
-        .join(project(groups, earlier="line", a="root", text_a="text"), "earlier")
-        .join(project(groups, later="line", b="root", text_b="text"), "later")
-    )
+    return project(
+        pairs,
+        later="greatest(a.line, b.line)",
+        earlier="least(a.line, b.line)",
+        a="least(a.root, b.root)",
+        b="greatest(a.root, b.root)",
+    ).distinct()
+
+
+def _merged(groups: DataFrame, pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The lines with their roots after joining the groups ``a`` and ``b`` of all similar pairs."""
+    halved = lookup(pairs, project(texts, earlier="line", text_a="text"), ["earlier"], "inner")
+    compared = lookup(halved, project(texts, later="line", text_b="text"), ["later"], "inner")
     allowed = likeness.allowed_edits("length(text_a)", "length(text_b)")
     links = compared.where(within_edits("text_a", "text_b", allowed))
     moves = project(connected_components(links), root="node", new_root="root")
-    moved = groups.join(moves, "root", "left")
-    return project(moved, "line", "text", root="coalesce(new_root, root)")
+    return project(lookup(groups, moves, ["root"]), "line", root="coalesce(new_root, root)")
