@@ -6,8 +6,8 @@ import re
 import pytest
 
 from tests.llm.texts import ODD_ROWS, documents, prose, unordered
-from tests.support import frame
-from tractwise.llm import joins
+from tests.support import frame, settings
+from tractwise.llm import joins, phrase_index
 from tractwise.llm.decontamination import Overlap, contamination, drop_contaminated
 from tractwise.llm.phrase_index import PhraseIndex
 
@@ -103,3 +103,21 @@ def test_an_empty_benchmark_and_an_empty_corpus(spark):
     found = contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
     assert unordered(found) == [(1, 2, 0, [], [], False)]
     assert contamination(documents(spark, []), benchmark(spark)).isEmpty()
+
+
+def test_a_large_benchmark_shuffles_only_the_postings_of_its_terms(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    items = [(n, prose(10_000 + n, 50)) for n in range(600)]
+    rows = [(n, f"{prose(n, 20)} {' '.join(items[n][1].split()[: n % 30])} .") for n in range(90)]
+    table = documents(spark, rows)
+    index, store = PhraseIndex.build(table), phrase_index.store
+    monkeypatch.setattr(phrase_index, "store", lambda step: step.explain() or store(step))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        found = contamination(table, benchmark(spark, items), index=index).collect()
+    assert {row.doc_id: (row.n_hit, row["items"]) for row in found if row.n_hit} == {
+        n: (n % 30, [str(n)]) for n in range(90) if n % 30 >= 13
+    }
+    # Between each scan of the postings and the shuffle above it lies the broadcast filter.
+    *scans, _ = capsys.readouterr().out.split("/postings]")
+    assert len(scans) == 2
+    assert all("BroadcastHashJoin [slot" in scan.rpartition("Exchange")[2] for scan in scans)

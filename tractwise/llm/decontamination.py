@@ -6,7 +6,9 @@ occurrence of a window.
 
 Ids, nulls, repeated rows and other columns of documents are treated as ``corpus`` describes. An
 item without words matches nothing, items that share an id count once, and an item with a null id
-hits words but is not listed. With an empty benchmark every document is clean.
+hits words but is not listed. With an empty benchmark every document is clean, and an empty
+corpus gives an empty result. A very long text is indexed whole, in some ten times its
+size of memory.
 """
 
 from dataclasses import dataclass

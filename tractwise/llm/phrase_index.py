@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.sql import Sql
+from tractwise.llm import joins
 from tractwise.llm.corpus import KEY, ascii_lower, keyed_texts, words_of
-from tractwise.llm.joins import join_side, stored_join_side
+from tractwise.llm.joins import among, join_side, salted_lookup, stored_join_side
 from tractwise.llm.scratch import store, store_measured
 from tractwise.operators.lineage import scratch_path
 from tractwise.operators.relational import aggregate, project
@@ -18,6 +19,9 @@ from tractwise.operators.relational import aggregate, project
 # Digits, a to z and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The empty word, which is indexed after the last word of every document.
+_END = "''"
+
 _MATCH = ["phrase", "length", *KEY, "start"]
 
 
@@ -31,8 +35,8 @@ class PhraseIndex:
     """The tables of an index. A ``term`` is the 64-bit hash of a word.
 
     ``postings`` has the ``term``, document ``KEY`` and ``position``, from 0, of every word, and
-    ``terms`` the ``frequency`` of each term. Null and empty texts have no postings. A repeated
-    row repeats its postings, which changes no match.
+    ``terms`` the ``frequency`` of each term. Null and empty texts have only their end mark. A
+    repeated row repeats its postings, which changes no match.
     """
 
     postings: DataFrame
@@ -42,9 +46,8 @@ class PhraseIndex:
     def build(cls, documents: DataFrame, folder: str | None = None) -> "PhraseIndex":
         """Index all words of all documents, in a new folder or else in scratch space."""
         folder = folder or scratch_path(documents.sparkSession, "index")
-        words = keyed_texts(documents).selectExpr(
-            *KEY, f"posexplode({indexed_words('text')}) AS (position, word)"
-        )
+        marked = f"concat({indexed_words('text')}, array({_END}))"
+        words = keyed_texts(documents).selectExpr(*KEY, f"posexplode({marked}) AS (position, word)")
         shards = words.selectExpr("xxhash64(word) AS term", *KEY, "position")
         postings = store(shards.sortWithinPartitions("term"), f"{folder}/postings")
         terms = store(aggregate(postings, ["term"], frequency="count(*)"), f"{folder}/terms")
@@ -56,8 +59,9 @@ class PhraseIndex:
         return cls(spark.read.parquet(f"{folder}/postings"), spark.read.parquet(f"{folder}/terms"))
 
     def lengths(self) -> DataFrame:
-        """The ``KEY`` and ``n_words`` of every document that has a word."""
-        return aggregate(self.postings, KEY, n_words="max(position) + 1L")
+        """The ``KEY`` and ``n_words`` of every document, read from the postings of its end."""
+        ends = self.postings.where(f"term = xxhash64({_END})")
+        return aggregate(ends, KEY, n_words="bigint(max(position))")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of some phrases, each given as a unique ``phrase`` id and its ``words``.
@@ -69,19 +73,27 @@ class PhraseIndex:
         The postings of each phrase's rarest term propose starts, and those of its second rarest
         refute most of them. Common terms are then read only for the documents that are left.
         """
-        steps, size = store_measured(self._rarest_first(phrases))
-
-        def ranked(condition: Sql) -> DataFrame:
-            return join_side(steps.where(condition), size["rows"])
-
+        later = {"second": "rank = 2", "others": "rank > 2"}
+        ranks = {"first": "rank = 1", **later}
+        steps, sizes = store_measured(
+            self._rarest_first(phrases), **{name: f"count_if({ranks[name]})" for name in ranks}
+        )
         delays = f"explode(sequence(0, {slop}))"
-        seeds = project(self.postings.join(ranked("rank = 1"), "term"), "*", delay=delays)
+        seeds = project(self._seeds(steps.where(ranks["first"]), sizes["first"]), "*", delay=delays)
         proposed = project(seeds, "*", start="position - offset - delay")
         matches = aggregate(proposed, _MATCH, lead="min(delay)", drift="min(delay)")
-        for condition, terms in (("rank = 2", "least(length, 2) - 1"), ("rank > 2", "length - 2")):
-            matches = self._intersect(store(matches), ranked(condition), terms, delays)
+        for name, terms in zip(later, ("least(length, 2) - 1", "length - 2")):
+            further = steps.where(later[name]).select("phrase", "offset", "term")
+            matches = self._intersect(store(matches), further, sizes[name], terms, delays)
         return matches.where("lead = 0").drop("lead")
 
+    def _seeds(self, steps: DataFrame, size: int) -> DataFrame:
+        """Each step with the postings of its term. Only those of wanted terms are ever shuffled."""
+        if size <= joins.MAX_BROADCAST_ROWS:
+            return self.postings.join(join_side(steps, size), "term")
+        postings = among(self.postings, steps, "term")
+        return salted_lookup(postings, steps, ["term"], spread_by="doc_key, position")
+
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each word of each phrase, with its ``offset`` there and its ``rank`` by frequency."""
         words = phrases.selectExpr(
@@ -91,18 +103,18 @@ class PhraseIndex:
         return project(
             terms.join(self.terms, "term", "left"),
             *terms.columns,
+            copies="frequency",
             rank="row_number() OVER (PARTITION BY phrase ORDER BY frequency NULLS FIRST, offset)",
         )
 
     def _intersect(
-        self, matches: DataFrame, steps: DataFrame, terms: Sql, delays: Sql
+        self, matches: DataFrame, steps: DataFrame, size: int, terms: Sql, delays: Sql
     ) -> DataFrame:
         """The matches that also have all of some further ``terms`` of their phrase in place."""
-        needs = project(matches.join(steps.drop("length", "rank"), "phrase"), "*", delay=delays)
+        needs = project(matches.join(join_side(steps, size), "phrase"), "*", delay=delays)
         places = project(needs, "*", position="start + offset + delay")
-        postings = self.postings.join(
-            stored_join_side(matches.select("doc_key").distinct()), "doc_key", "left_semi"
-        ).join(steps.select("term"), "term", "left_semi")
+        documents = stored_join_side(matches.select("doc_key").distinct())
+        postings = among(self.postings, steps, "term").join(documents, "doc_key", "left_semi")
         found = places.join(postings.hint("merge"), [*KEY, "position", "term"], "left_semi")
         nearest = aggregate(found, [*_MATCH, "lead", "drift", "offset"], delay="min(delay)")
         checked = aggregate(
