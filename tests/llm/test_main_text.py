@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import prose, unordered, with_clashing_columns
 from tests.support import frame
-from tractwise.llm.main_text import extract_main_text, main_text
+from tractwise.llm.main_text import STOP_WORDS, BlockRules, Label, extract_main_text, main_text
 
 FIRST = "The river rose in the night and the people of the town went up to the hill. " * 3 + "One."
 SECOND = "By the morning it had gone down, and they came back to look at the damage. " * 3 + "Two."
@@ -76,6 +76,71 @@ def test_markup(page, text):
     assert main_text(page) == text
 
 
+STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout sidebar-right"><h1>Hi</h1>{STORY}</div>',
+        f'<div class="sidebar-left"><div><h1>Hi</h1>{STORY}</div><div id="sidebar">{ASIDE * 9}',
+        f'<div class="content-sidebar-wrap"><article><h2>Hi</h2>{STORY}</article></div>',
+        f'<article class="post comments-open"><h2>Hi</h2>{STORY}</article>',
+        f'<article><h1>Hi</h1><p>{FIRST}</p><section id="social-impact">{SECOND}</section>',
+        f'<article><section id="related-work"><h2>Hi</h2></section>{STORY}</article>',
+        f"<article><header><div><h1>Hi</h1></div><p>By me</p></header>{STORY}</article>",
+        f'<article><pre><span class="hljs-comment">Hi</span></pre>{STORY}</article>',
+        f'<main><h1>Hi</h1>{STORY}<div id="disqus_thread"><p>{ASIDE * 9}</p></div></main>',
+        f"<main><h1>Hi</h1><article>{STORY}</article></main>",
+    ],
+    ids=range(10),
+)
+def test_names_are_only_evidence(page):
+    assert main_text(f"{MENU}{page}") == f"Hi {FIRST} {SECOND}"
+
+
+def by_two_plain_passes(blocks: list[tuple[str, bool]]) -> str:
+    def label(text: str, linked: bool) -> str:
+        words = text.lower().replace(".", "").replace(",", "").split()
+        density = sum(word in STOP_WORDS for word in words) / len(words)
+        if linked or (len(text) >= 70 and density < 0.12):
+            return "bad"
+        if len(text) < 70:
+            return "short"
+        return "good" if len(text) >= 200 and density >= 0.2 else "likely"
+
+    labels = [label(*block) for block in blocks]
+    if "good" not in labels:
+        labels = [name.replace("likely", "good") for name in labels]
+
+    def is_kept(place: int) -> bool:
+        sides = labels[:place][::-1], labels[place + 1 :]
+        nearest = [next((name for name in side if name in ("good", "bad")), "") for side in sides]
+        needed = {"good": 0, "likely": 1, "short": 2, "bad": 3}[labels[place]]
+        return nearest.count("good") >= needed
+
+    return " ".join(text for place, (text, _) in enumerate(blocks) if is_kept(place))
+
+
+WORDS = st.builds(
+    lambda stops, others: " ".join(["the"] * stops + ["levee"] * others),
+    st.integers(0, 14),
+    st.integers(1, 50),
+)
+
+
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(WORDS, st.sampled_from([False, False, False, True])), max_size=12))
+def test_generated_layouts_agree_with_a_plain_statement_of_the_passes(blocks):
+    shown = (f'<a href="/">{text}</a>' if linked else text for text, linked in blocks)
+    assert main_text("".join(f"<div>{text}</div>" for text in shown)) == by_two_plain_passes(blocks)
+
+
+def test_no_block_is_dropped_before_the_first_pass(monkeypatch):
+    monkeypatch.setattr(BlockRules, "classify", lambda *_: Label.CONTENT)
+    assert main_text("<nav>a</nav><div class=ad>b</div><article>c</article><p>d") == "a b c d"
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text(), min_size=1, max_size=4))
 def test_an_article_comes_back_whatever_it_says(paragraphs):

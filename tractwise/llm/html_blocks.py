@@ -6,8 +6,10 @@ pages that break off.
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from enum import IntEnum
+from itertools import compress
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -38,16 +40,27 @@ _BLOCKS = _CONTAINERS.union(
 )
 _CLOSED_BY_THE_NEXT = {"li", "dt", "dd", "td", "th", "tr", "a"}
 
-# Words by which a class, id or role commonly names the furniture of a page, or its article.
-_FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog footer header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
-    replies reply share sharing sidebar social sponsor sponsored subscribe widget""".split()
+# Words by which a class, id or role commonly names what is set into a page, a part of its layout,
+# or just the kind or place of an element.
+_INSET_WORDS = set(
+    """ad ads advert adverts advertisement advertising comment comments consent cookie cookies
+    copyright disqus newsletter notice promo related replies reply share sharing social sponsor
+    sponsored subscribe""".split()
+)
+_LAYOUT_WORDS = set(
+    """banner breadcrumb breadcrumbs complementary contentinfo dialog footer header masthead menu
+    modal nav navbar navigation pagination popup sidebar widget""".split()
+)
+_PLAIN_WORDS = set(
+    """area article articles bar block body bottom box button buttons container content entry form
+    icons inner item left links list main media outer page panel post posts primary reader right
+    secondary section signup site slot stories text thread top unit user wrap wrapper""".split()
 )
 # Names also run words together, as in "rightSidebar" and "commentlist".
-_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
-_LAYOUT_SUFFIX = re.compile("(?:area|bar|block|box|container|links|list|section|slot|wrapper)$")
+_WORD_BREAK = re.compile(
+    r"(?<=[a-z])(?=[A-Z])|(?<=[a-z])(?<![sS]ide)(?<![nN]av)"
+    r"(?=(?:area|bar|block|box|container|links|list|section|slot|wrapper)\b)"
+)
 # A name such as "has-sidebar" or "tag-cookies" tells of an element without saying what it is.
 _TRAIT = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _ARTICLE_NAME = re.compile(
@@ -58,6 +71,22 @@ _ARTICLE_NAME = re.compile(
 # How plainly markup says that its content is the article.
 UNMARKED, MAIN_AREA, ARTICLE = 0, 1, 2
 
+_SENTENCE_CHARS = 70
+
+
+class Setting(IntEnum):
+    """What markup says against a block, the weakest evidence first."""
+
+    PLAIN = 0
+    HINTED = 1
+    """A name has a telling word among others, like ``social-impact``."""
+    MARGIN = 2
+    """It is in a form, or in what is named like a part of the layout and nothing else."""
+    INSET = 3
+    """It is in what is named like an advert, a notice or a comment and nothing else."""
+    LANDMARK = 4
+    """It is in a landmark or a control, or is hidden."""
+
 
 class Block(NamedTuple):
     """A run of text between block-level tags.
@@ -73,22 +102,30 @@ class Block(NamedTuple):
     container: range
     article: int
     marking: int
-    furniture: bool
+    setting: Setting
 
 
 class _Element(NamedTuple):
-    """An open element and all that it inherits. ``furniture`` numbers the nearest such element."""
+    """An open element and all that it inherits. ``region`` numbers the nearest with a setting."""
 
     tag: str = ""
     number: int = 0
     container: int = 0
     article: int = 0
-    furniture: int = 0
+    region: int = 0
     marking: int = UNMARKED
     heading: int = 0
     link: bool = False
 
 
+class _Region(NamedTuple):
+    """An element with a setting of its own, and the region around it."""
+
+    setting: Setting
+    outer: int
+    is_header: bool
+
+
 def split_blocks(page: str) -> list[Block]:
     """A page's blocks in order, with references decoded and white space collapsed."""
     outline = _Outline()
@@ -127,8 +164,7 @@ class _Outline:
         self._pieces: list[str] = []
         self._link_chars = 0
         self._found: list[tuple[str, int, _Element]] = []
-        self._named_furniture: dict[int, tuple[str, int]] = {}
-        self._wrappers = {0}
+        self._regions: dict[int, _Region] = {}
         self._last_inside: dict[int, int] = {}
 
     def add_text(self, text: str) -> None:
@@ -149,12 +185,10 @@ class _Outline:
             return
         self._count += 1
         element = self._child(tag, attributes)
-        if element.furniture != self._stack[-1].furniture:
+        if element.region != self._stack[-1].region:
             self._end_block()
         self._stack.append(element)
         self._open[tag] += 1
-        if tag in ("main", "h1"):
-            self._acquit_wrappers(element)
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -164,7 +198,7 @@ class _Outline:
             inner = self._stack[-1]
             if inner.tag in _BLOCKS and tag not in _BLOCKS:
                 self._end_block()
-            if inner.furniture == inner.number:
+            if inner.region == inner.number:
                 self._end_block()
             if inner.container == inner.number:
                 self._last_inside[inner.number] = self._count
@@ -172,6 +206,7 @@ class _Outline:
 
     def blocks(self) -> list[Block]:
         self._end_block()
+        settings = self._settings(self._wrappers())
         return [
             Block(
                 text,
@@ -180,7 +215,7 @@ class _Outline:
                 range(element.container, self._last_inside.get(element.container, self._count) + 1),
                 element.article,
                 element.marking,
-                element.furniture not in self._wrappers,
+                settings[element.region],
             )
             for text, link_chars, element in self._found
         ]
@@ -189,18 +224,15 @@ class _Outline:
         parent, number = self._stack[-1], self._count
         values = {name.lower(): v.strip("\"'") for name, v in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        furniture, marking = parent.furniture, parent.marking
-        if tag in _HEADINGS:
-            # The title of an article belongs to it, also where it stands in the article's header.
-            if parent.tag == "header" and marking:
-                furniture = self._stack[-2].furniture
-        elif tag in _LANDMARKS or tag in _CONTROLS:
-            furniture = number
-        elif tag == "form" or (tag not in _WHOLE_PAGE and _names_furniture(names)):
-            furniture = number
-            self._named_furniture[number] = tag, parent.furniture
+        region, marking, setting = parent.region, parent.marking, self._own_setting(tag, names)
         if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
-            furniture = number
+            setting = Setting.LANDMARK
+        if setting:
+            is_header = bool(marking) and (tag == "header" or "header" in names.lower())
+            region, self._regions[number] = number, _Region(setting, region, is_header)
+        elif tag in _HEADINGS and region and self._regions[region].is_header:
+            # The title of an article belongs to it, also where it stands in the article's header.
+            region = self._regions[region].outer
         if tag == "article":
             marking = ARTICLE
         elif tag == "main" or (tag in ("div", "section", "td") and _ARTICLE_NAME.search(names)):
@@ -210,21 +242,53 @@ class _Outline:
             number,
             number if tag in _CONTAINERS else parent.container,
             parent.article or (number if tag == "article" else 0),
-            furniture,
+            region,
             marking,
             int(tag[1]) if tag in _HEADINGS else parent.heading,
             parent.link or (tag == "a" and "href" in values),
         )
 
-    def _acquit_wrappers(self, element: _Element) -> None:
-        """What holds the main area or its title is a wrapper, whatever its name, or a form."""
-        number = element.furniture
-        while number in self._named_furniture and number not in self._wrappers:
-            tag, outer = self._named_furniture[number]
-            if not element.marking and tag != "form":
-                break
-            self._wrappers.add(number)
-            number = outer
+    def _own_setting(self, tag: str, names: str) -> Setting:
+        if tag in _LANDMARKS or tag in _CONTROLS:
+            return Setting.LANDMARK
+        if tag in _HEADINGS or tag in _WHOLE_PAGE or self._open["pre"] or self._open["code"]:
+            return Setting.PLAIN
+        named = Setting.PLAIN if names.isspace() else _setting_named(names)
+        if tag == "form":
+            return max(named, Setting.MARGIN)
+        return Setting.PLAIN if named is Setting.HINTED and tag not in _BLOCKS else named
+
+    def _settings(self, wrappers: set[int]) -> dict[int, Setting]:
+        """The strongest setting of each region and those around it, but for the wrappers'."""
+        settings = {0: Setting.PLAIN}
+        for number, region in self._regions.items():
+            own = Setting.PLAIN if number in wrappers else region.setting
+            settings[number] = max(own, settings[region.outer])
+        return settings
+
+    def _wrappers(self) -> set[int]:
+        """The regions around the page's own text, whose names say nothing against it.
+
+        That text lies where most signs of an article meet: a title, a marking, whole sentences.
+        Between equals, a named region needs twice the text of the rest. An inset needs a title.
+        """
+        signs, chars, settings = defaultdict(set, {0: set()}), Counter(), self._settings(set())
+        for text, link_chars, element in self._found:
+            unlinked = 0 if element.heading else len(text) - link_chars
+            chars[element.region] += unlinked * (1 if element.region else 2)
+            shown = element.heading == 1, element.marking and unlinked, unlinked >= _SENTENCE_CHARS
+            signs[element.region].update(compress(("title", "marking", "sentences"), shown))
+        rivals = [
+            number
+            for number, own in signs.items()
+            if (own or not number)
+            and settings[number] <= (Setting.INSET if "title" in own else Setting.MARGIN)
+        ]
+        number, wrappers = max(rivals, key=lambda n: (len(signs[n]), chars[n])), set()
+        while number:
+            wrappers.add(number)
+            number = self._regions[number].outer
+        return wrappers
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -233,9 +297,12 @@ class _Outline:
             self._pieces, self._link_chars = [], 0
 
 
-def _names_furniture(names: str) -> bool:
-    spellings = f"{names} {_HUMP.sub('-', names)}".lower()
-    return any(
-        word in _FURNITURE_WORDS or _LAYOUT_SUFFIX.sub("", word) in _FURNITURE_WORDS
-        for word in re.findall("[a-z]+", _TRAIT.sub("", spellings))
-    )
+def _setting_named(names: str) -> Setting:
+    strongest = Setting.PLAIN
+    for name in _TRAIT.sub("", _WORD_BREAK.sub("-", names).lower()).split():
+        words = set(re.findall("[a-z]+", name)) - _PLAIN_WORDS
+        others = words - _INSET_WORDS - _LAYOUT_WORDS
+        if others != words:
+            whole = Setting.MARGIN if words.isdisjoint(_INSET_WORDS) else Setting.INSET
+            strongest = max(strongest, Setting.HINTED if others else whole)
+    return strongest

@@ -4,26 +4,28 @@ The first pass judges each block alone, by its link density, its length and its
 words, which sentences have and menus lack. The second gives the blocks that stayed ambiguous the
 label of their nearest decided neighbours (after Pomikálek, 2011).
 
-Markup sets the scene. Blocks in menus, footers, forms, adverts, comments and the like take no
-part, nor do those under a heading such as "3 comments". Where a page marks its article, or keeps
-its title and most of its prose in one division, the passes run inside that and its edges count as
-content, so that a short article, or one in a language without stop words here, is not lost.
+Every block goes through both passes; markup only adds to the evidence of the first. It speaks for
+blocks in what a page marks as its article, or in the division with its title and most of its prose,
+so that a short article, or one in a language without stop words here, is not lost. It speaks
+against blocks outside that, and strongly against those in menus, adverts and comments.
 
 Every row gives one row, whatever its id or url, and other columns are never read. A null or empty
-page, or one without an article, gives the empty text. An empty table gives an empty result.
+page, or one without an article, gives the empty text. A very long page is read whole, in linear
+time and some ten times its size of memory. An empty table gives an empty result.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tractwise.llm.html_blocks import ARTICLE, MAIN_AREA, Block, split_blocks
+from tractwise.llm.html_blocks import ARTICLE, MAIN_AREA, Block, Setting, split_blocks
 
 # The commonest function words of English, German, French, Spanish and Portuguese.
 STOP_WORDS = frozenset(
@@ -48,8 +50,10 @@ _AFTERMATTER = re.compile(
     re.IGNORECASE,
 )
 
-# Of several untitled articles, one with less than this share of the longest's text is a teaser.
-_TEASER_SHARE = 1 / 3
+# The text of a block gives it from -1 to 2 points. Its place on the page adds these.
+_SETTING_POINTS = {Setting.PLAIN: 0, Setting.HINTED: -1}
+_FURNITURE_POINTS = -4
+_ARTICLE_POINTS = {True: 1, None: 0, False: -2}
 
 
 class Label(Enum):
@@ -72,20 +76,28 @@ class BlockRules:
     high_stop_density: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
-    def classify(self, block: Block) -> Label:
-        """What a block is by itself."""
-        linked = block.link_chars >= self.link_density * len(block.text)
-        if linked and not (block.heading == 1 and block.marking):
+    def classify(self, block: Block, in_article: bool | None = None) -> Label:
+        """What a block is by itself. ``in_article`` is None if the page shows no article."""
+        is_title = bool(block.heading == 1 and in_article)
+        if block.link_chars >= self.link_density * len(block.text) and not is_title:
             return Label.BOILERPLATE
+        points = self.prose_points(block) + _ARTICLE_POINTS[in_article] + is_title
+        points += _SETTING_POINTS.get(block.setting, _FURNITURE_POINTS)
+        if points < 0:
+            return Label.BOILERPLATE
+        return (Label.SHORT, Label.LIKELY, Label.CONTENT)[min(points, 2)]
+
+    def prose_points(self, block: Block) -> int:
+        """How much a block reads like sentences, by its length and its density of stop words."""
         if len(block.text) < self.short_length:
-            return Label.SHORT
+            return 0
         words = block.text.lower().split(" ")
         density = sum(word.strip(_PUNCTUATION) in self.stop_words for word in words) / len(words)
         if density >= self.high_stop_density and len(block.text) >= self.long_length:
-            return Label.CONTENT
+            return 2
         if density >= self.low_stop_density:
-            return Label.LIKELY
-        return Label.SHORT if block.marking or block.heading else Label.BOILERPLATE
+            return 1
+        return 0 if block.heading else -1
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -98,10 +110,31 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The content blocks of one page, in order and joined by one space."""
-    blocks = [block for block in _without_aftermatter(split_blocks(page)) if not block.furniture]
-    judged = [(block, rules.classify(block)) for block in _without_teasers(blocks)]
-    article = _marked_article(judged) or _titled_division(judged, rules)
-    return " ".join(block.text for block in _content(article or judged, marked=bool(article)))
+    blocks = list(_with_aftermatter_marked(split_blocks(page)))
+    return " ".join(block.text for block in content_blocks(blocks, _article(blocks, rules), rules))
+
+
+def content_blocks(blocks: list[Block], article: set[int], rules: BlockRules) -> Iterator[Block]:
+    """Both passes. ``article`` has the places of the blocks in the page's article, if it shows one.
+
+    An ambiguous block is content if its neighbours are: one of them if it is ``LIKELY``, and both
+    if it is ``SHORT``, unless it heads that one or shares its division. An advert or a menu does
+    not end the text that it is set into, so it is no neighbour. An article's edges count as
+    content.
+    """
+    inside = [place in article if article else None for place in range(len(blocks))]
+    labels = list(map(rules.classify, blocks, inside))
+    if not article and Label.CONTENT not in labels:
+        labels = [Label.CONTENT if label is Label.LIKELY else label for label in labels]
+    judged = list(zip(blocks, labels, inside))
+    before, after = _content_neighbours(judged), list(_content_neighbours(judged[::-1]))[::-1]
+    for (block, label, in_article), *sides in zip(judged, before, after):
+        if label is Label.SHORT and not in_article:
+            keep = all(sides) or block.container in sides or (block.heading and sides[1])
+        else:
+            keep = label is Label.CONTENT or (label is not Label.BOILERPLATE and any(sides))
+        if keep:
+            yield block
 
 
 def _extract(batches: Iterator[pa.RecordBatch], rules: BlockRules) -> Iterator[pa.RecordBatch]:
@@ -110,8 +143,19 @@ def _extract(batches: Iterator[pa.RecordBatch], rules: BlockRules) -> Iterator[p
         yield batch.select(["page_id", "url"]).append_column("text", texts)
 
 
-def _without_aftermatter(blocks: list[Block]) -> Iterator[Block]:
-    """Skip from a heading such as "Comments" to the next of its rank or the end of its division.
+def _content_neighbours(judged: list[tuple[Block, Label, bool | None]]) -> Iterator[range | None]:
+    """For each block, the division of the last decided one before it, if that is content."""
+    nearest, was_inside = None, None
+    for block, label, inside in judged:
+        if inside != was_inside:
+            nearest, was_inside = (block.container if inside else None), inside
+        yield nearest
+        if label in (Label.CONTENT, Label.BOILERPLATE) and block.setting <= Setting.HINTED:
+            nearest = block.container if label is Label.CONTENT else None
+
+
+def _with_aftermatter_marked(blocks: list[Block]) -> Iterator[Block]:
+    """An inset runs from a heading like "Comments" to the next of its rank or its division's end.
 
     A division that holds nothing but the heading is its decoration, and ends nothing.
     """
@@ -123,90 +167,76 @@ def _without_aftermatter(blocks: list[Block]) -> Iterator[Block]:
             if outranks or (not inside and (accompanied or block.marking > opener.marking)):
                 opener = None
             accompanied |= inside
-        if block.heading > 1 and not block.furniture and _AFTERMATTER.fullmatch(block.text):
+        is_subheading = block.heading > 1 and block.setting <= Setting.HINTED
+        if is_subheading and _AFTERMATTER.fullmatch(block.text):
             opener, accompanied = (None if block.link_chars else block), False
-        if not opener:
-            yield block
+        yield block._replace(setting=max(block.setting, Setting.INSET)) if opener else block
 
 
-def _without_teasers(blocks: list[Block]) -> list[Block]:
-    """Of several articles, those with a title stay, or else all but the much shorter ones."""
-    lengths = Counter()
-    for block in blocks:
-        if block.article:
-            lengths[block.article] += len(block.text) - block.link_chars
-    titled = {block.article for block in blocks if block.article and block.heading == 1}
-    rivals = titled or lengths.keys()
-    least = _TEASER_SHARE * max((lengths[article] for article in rivals), default=0)
-    kept = {article for article in rivals if lengths[article] >= least}
-    return [block for block in blocks if not block.article or block.article in kept]
+class _Judged(NamedTuple):
+    place: int
+    block: Block
+    label: Label
+
+
+def _article(blocks: list[Block], rules: BlockRules) -> set[int]:
+    """The places from the first to the last block of the article, but for teasers among them."""
+    judged = [
+        _Judged(place, block, rules.classify(block))
+        for place, block in enumerate(blocks)
+        if block.setting <= Setting.HINTED
+    ]
+    teasers = _teasers(judged)
+    judged = [one for one in judged if one.block.article not in teasers]
+    found = _marked_article(judged) or _titled_division(judged)
+    span = range(min(found), max(found) + 1) if found else ()
+    return {place for place in span if blocks[place].article not in teasers}
 
 
-_Judged = tuple[Block, Label]
+def _teasers(judged: list[_Judged]) -> set[int]:
+    """The articles that lack a title where another has one, or else sentences where another has."""
+    within = [one for one in judged if one.block.article]
+    titled = {block.article for _, block, _ in within if block.heading == 1}
+    worded = {block.article for _, block, label in within if label in (Label.CONTENT, Label.LIKELY)}
+    articles = {block.article for _, block, _ in within}
+    return articles - (titled & worded or titled or worded or articles)
 
 
-def _marked_article(judged: list[_Judged]) -> list[_Judged]:
-    """The blocks of the plainest marking that holds the title or prose, and not just teasers."""
-    has_prose = any(label is Label.CONTENT for _, label in judged)
+def _marked_article(judged: list[_Judged]) -> list[int]:
+    """The places of the plainest marking that holds the title or prose, and not just teasers."""
+    has_prose = any(one.label is Label.CONTENT for one in judged)
     for marking in (ARTICLE, MAIN_AREA):
-        inside = [(block, label) for block, label in judged if block.marking >= marking]
-        if any(
-            block.heading == 1 or (label is Label.CONTENT if has_prose else not block.link_chars)
-            for block, label in inside
+        inside = [one for one in judged if one.block.marking >= marking]
+        titled = any(one.block.heading == 1 for one in inside)
+        if titled or any(
+            label is Label.CONTENT if has_prose else not block.link_chars
+            for _, block, label in inside
         ):
-            return inside
+            above = [one for one in judged if one.place < inside[0].place][-1:]
+            title = [one for one in above if one.block.heading == 1 and one.block.marking]
+            return [one.place for one in (inside if titled else title + inside)]
     return []
 
 
-def _titled_division(judged: list[_Judged], rules: BlockRules) -> list[_Judged]:
-    """The blocks of the division that itself holds a title and most of the prose, as if marked.
+def _titled_division(judged: list[_Judged]) -> list[int]:
+    """The places of the division that itself holds a title and most of the prose.
 
     A block outside counts against it only if it is content on its own, so stray sentences in a
     footer cannot outweigh a short article.
     """
     unlinked, prose = Counter(), Counter()
-    for block, label in judged:
+    for _, block, label in judged:
         if not block.heading:
             unlinked[block.container] += len(block.text) - block.link_chars
         if label is Label.CONTENT:
             prose[block.container] += len(block.text)
-    titled = [b.container for b, _ in judged if b.heading == 1 and b.container.start]
+    titled = [b.container for _, b, _ in judged if b.heading == 1 and b.container.start]
     division = max(titled, key=unlinked.__getitem__, default=None)
     if unlinked[division] <= prose.total() - prose[division]:
         return []
-    own = [place for place, (block, _) in enumerate(judged) if block.container == division]
-    nested = [
+    return [
         place
-        for place, (block, label) in enumerate(judged)
-        if label is Label.CONTENT and block.container.start in division
+        for place, block, label in judged
+        if block.container == division
+        or (label is Label.CONTENT and block.container.start in division)
     ]
-    inside = judged[min(own + nested) : max(own + nested) + 1]
-    marked = [block._replace(marking=MAIN_AREA) for block, _ in inside]
-    return [(block, rules.classify(block)) for block in marked]
-
-
-def _content(judged: list[_Judged], marked: bool) -> Iterator[Block]:
-    """The second pass."""
-    if marked or not any(label is Label.CONTENT for _, label in judged):
-        judged = [(b, Label.CONTENT if label is Label.LIKELY else label) for b, label in judged]
-    before = list(_nearest_decided(judged, marked))
-    after = list(_nearest_decided(reversed(judged), marked))[::-1]
-    for (block, label), *neighbours in zip(judged, before, after):
-        sides = [container for is_content, container in neighbours if is_content]
-        if label is Label.SHORT and len(sides) == 1 and not marked:
-            # Between content and boilerplate, a block goes with the text that it heads or adjoins.
-            heads_content = block.heading and neighbours[1][0]
-            keep = heads_content or block.container in sides
-        else:
-            keep = label is Label.CONTENT or (label is not Label.BOILERPLATE and sides)
-        if keep:
-            yield block
-
-
-def _nearest_decided(judged: Iterable[_Judged], edge: bool) -> Iterator[tuple[bool, range | None]]:
-    """For each block: whether the last decided one before it is content, and its container."""
-    nearest = edge, None
-    for block, label in judged:
-        yield nearest
-        if label in (Label.CONTENT, Label.BOILERPLATE):
-            nearest = label is Label.CONTENT, block.container
