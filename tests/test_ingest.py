@@ -348,7 +348,8 @@ def test_projected_shapefiles_are_brought_to_degrees(spark, inputs, warehouse):
     add_files(inputs, "boundary", files, nivel="municipio", uf="PB")
     (row,) = reproject_boundaries(spark, inputs.path, warehouse).collect()
     assert (row.min_lon, row.min_lat, row.max_lon, row.max_lat) == pytest.approx((-36, -8, -35, -7))
-    assert row.reprojected
+    assert (row.source, row.status) == ("landed_files", "ok")
+    assert (row.mean_lon, row.mean_lat) == pytest.approx((-35.6, -7.6))
     assert problems(warehouse, "reprojected_boundaries") == {"unknown": "projected"}
     assert boundary_ingest(spark, inputs.path, warehouse).isEmpty()
 
@@ -359,8 +360,12 @@ def test_an_outline_with_a_vertex_off_the_map_is_reported(spark, inputs, warehou
     inputs.add("landed_files", [])
     inputs.add("projected_archives", [{"file_path": "a", "nivel": "municipio", "content": survey}])
     found = keyed(reproject_boundaries(spark, inputs.path, warehouse), "cd_area")
-    assert found["1"]["off_the_map"] and found["1"]["coordinates"] is None
-    assert not found["2"]["off_the_map"] and found["2"]["vertices"] == 5
+    assert [(row["status"], row["vertices"], row["min_lon"]) for row in map(found.get, "12")] == [
+        ("unmappable", 5, None),
+        ("ok", 5, 0),
+    ]
+    stored = keyed(warehouse.read("silver/reprojected/municipio"), "cd_area")
+    assert stored["1"]["geometria"] is None and stored["2"]["geometria"]
     assert warehouse.report.messages("error") == [
         "1 outline(s) have a vertex that is no place on earth"
     ]

@@ -1,10 +1,12 @@
 """Inverse projections against the worked examples in Snyder's manual of map projections."""
 
-import numpy as np
 import pytest
 
+from tests.support import frame
+from tractwise.functions.geo import COORDINATES_TYPE
+from tractwise.operators.unprojection import unprojected
 from tractwise.sources.archives import UnusableFile
-from tractwise.sources.projections import unprojector
+from tractwise.sources.projections import SYSTEM_TYPE, parse_system
 
 CLARKE_1866 = "6378206.4,294.9786982"
 WGS_84 = "6378137.0,298.257223563"
@@ -18,6 +20,12 @@ def system(
     return f'PROJCS["P",{globe},PROJECTION["{projection}"],{listed}UNIT["U",{unit}]]'
 
 
+def in_degrees(spark, text: str, *vertices: tuple) -> list:
+    row = parse_system(text), [[list(vertices)]]
+    shapes = frame(spark, f"system {SYSTEM_TYPE}, coordinates {COORDINATES_TYPE}", [row])
+    return unprojected(shapes).first().coordinates[0][0]
+
+
 CONE = {"Central_Meridian": -96, "Latitude_Of_Origin": 23}
 
 
@@ -63,20 +71,28 @@ CONE = {"Central_Meridian": -96, "Latitude_Of_Origin": 23}
         ),
     ],
 )
-def test_published_examples(text, projected, degrees):
-    assert tuple(unprojector(text)(np.array([projected]))[0]) == pytest.approx(degrees, abs=2e-6)
+def test_published_examples(spark, text, projected, degrees):
+    assert tuple(in_degrees(spark, text, projected)[0]) == pytest.approx(degrees, abs=2e-6)
+
+
+@pytest.mark.parametrize("name", ["Plate_Carree", "Transverse_Mercator", "Polyconic", "Albers"])
+def test_a_point_off_the_map_is_null(spark, name):
+    text = system(name, Standard_Parallel_1=-12)
+    *lost, origin = in_degrees(spark, text, (0, 5e7), (1e12, 0), (float("nan"), 0), (0, 0))
+    assert lost == [None] * 3 and origin == pytest.approx([0, 0], abs=1e-9)
 
 
-def test_a_point_off_the_map_is_not_a_number():
-    degrees = unprojector(system("Plate_Carree"))(np.array([[0.0, 5e7], [0.0, 0.0]]))
-    assert np.isnan(degrees[0]).all() and not degrees[1].any()
+def test_an_absent_parallel_is_the_equator(spark):
+    short = system("Albers", Standard_Parallel_1=-12)
+    full = system("Albers", Standard_Parallel_1=-12, Standard_Parallel_2=0)
+    assert in_degrees(spark, short, (9e5, -7e5)) == in_degrees(spark, full, (9e5, -7e5))
 
 
-def test_longitudes_count_from_the_prime_meridian():
+def test_longitudes_count_from_the_prime_meridian(spark):
     paris = system("Plate_Carree").replace('UNIT["Degree"', 'PRIMEM["Paris",\n2.5],UNIT["Degree"')
     geographic = paris[paris.index("GEOGCS") : paris.index(",PROJECTION")]
-    assert unprojector(paris)(np.zeros((1, 2))).tolist() == [[2.5, 0]]
-    assert unprojector(geographic)(np.array([[179.0, 5.0]])).tolist() == [[-178.5, 5]]
+    assert in_degrees(spark, paris, (0, 0)) == [[2.5, 0]]
+    assert in_degrees(spark, geographic, (179, 5)) == [[-178.5, 5]]
 
 
 @pytest.mark.parametrize(
@@ -90,4 +106,4 @@ def test_longitudes_count_from_the_prime_meridian():
 )
 def test_a_system_that_cannot_be_converted_is_refused(text):
     with pytest.raises(UnusableFile):
-        unprojector(text)
+        parse_system(text)

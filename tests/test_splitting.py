@@ -23,7 +23,8 @@ def files_of(spark, contents: list[bytes], folder=None, suffix: str = ""):
     rows = [(n, f"{n:05}{suffix}", None, None, None, None) for n in range(1, len(contents) + 1)]
     if folder is None:
         return frame(spark, f"{labels}, content binary", [(*r, c) for r, c in zip(rows, contents)])
-    placed = [(*r, str(folder / r[1]), (folder / r[1]).write_bytes(c)) for r, c in zip(rows, contents)]
+    paths = [folder / name for _, name, *_ in rows]
+    placed = [(*r, str(path), path.write_bytes(c)) for r, path, c in zip(rows, paths, contents)]
     return frame(spark, f"{labels}, location string, size_bytes long", placed)
 
 
@@ -100,19 +101,21 @@ def test_json_arrays_are_read_or_rejected_like_the_standard_library_does(
         return rng.choice([whole, whole, whole, text, None, [1, 2]])
 
     arrays = [[element() for _ in range(n % 7)] for n in range(60)]
-    sound = [json.dumps(a, ensure_ascii=False, indent=rng.choice([None, 0])).encode() for a in arrays]
+    texts = [json.dumps(a, ensure_ascii=False, indent=rng.choice([None, 0])) for a in arrays]
+    sound = list(map(str.encode, texts))
     odd = [b"[1,]", b"[,]", b" [ ] ", b"[NaN]", b"[{} {}]", b'[1}, {"a": 1]', b"[01]", b'["\t"]']
     contents = sound + odd + [scrambled(content, rng) for content in sound * 5]
     files = files_of(spark, contents, tmp_path if where_they_lie else None)
     found = by_file(scan_json_objects(files, "text string, size double"), "text")
-    assert {c: found[n] for n, c in enumerate(contents, 1)} == {c: load_plainly(c) for c in contents}
+    for file_id, content in enumerate(contents, 1):
+        assert found[file_id] == load_plainly(content), content
 
 
 def test_no_task_gets_all_shared_strings_of_a_large_zipped_workbook(spark, monkeypatch):
     monkeypatch.setattr(workbooks, "FRAGMENT_BYTES", 5_000)
     monkeypatch.setattr(workbooks, "_NESTED_BYTES", 0)
-    joined, with_strings = [], sheets._with_strings
-    monkeypatch.setattr(sheets, "_with_strings", lambda p: joined.append(with_strings(p)) or joined[0])
+    joined, join = [], sheets._with_strings
+    monkeypatch.setattr(sheets, "_with_strings", lambda p: joined.append(join(p)) or joined[0])
     rows = {n: [f"a{n}", f"b{n}"] for n in range(1, 2_000)}
     files = files_of(spark, [zipped({"inner.xlsx": workbook({"S": rows})})])
     found = by_file(sheets.scan_sheets(files, lambda dataset: 1), "cells")

@@ -4,10 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.functions.geo import BOX_COLUMNS, is_shape, multi_polygon
+from tractwise.functions.geo import BOX_COLUMNS, is_shape, multi_polygon, vertices_of
 from tractwise.functions.sql import any_of, choose, literal
+from tractwise.operators.lineage import staged
 from tractwise.operators.relational import project, union_all
 from tractwise.operators.spatial import with_box
+from tractwise.operators.unprojection import unprojected
 from tractwise.plans.ingest.outputs import POSITION, USABLE, report_rejected, with_remainder
 from tractwise.session import run_together
 from tractwise.sources.landing import FILE_ORDER, current_files
@@ -20,6 +22,7 @@ from tractwise.territory import LEVELS, MUNICIPALITY, NEIGHBOURHOOD, TRACT
 _KEY_ATTRIBUTES = {MUNICIPALITY: "cd_mun", NEIGHBOURHOOD: "cd_bairro", TRACT: "cd_setor"}
 
 _LAYERS = with_remainder({level: f"nivel = '{level}'" for level in LEVELS})
+_RINGS = "coalesce(array_size(flatten(geometria.coordinates)), 0)"
 
 
 def layer_table(layer: str) -> str:
@@ -27,15 +30,15 @@ def layer_table(layer: str) -> str:
     return f"silver/boundaries/{layer}"
 
 
-def boundary_records(scanned: DataFrame) -> DataFrame:
+def boundary_records(scanned: DataFrame, *kept: str) -> DataFrame:
     """Shapefile records with the usual attributes as columns and all of them in ``attributes``."""
     codes = {level: f"attributes['{name}']" for level, name in _KEY_ATTRIBUTES.items()}
     return project(
         scanned.where(USABLE),
+        *kept,
         *POSITION,
         "nivel",
         "uf",
-        "reprojected",
         cd_area=choose("nivel", codes),
         **{name: f"attributes['{name}']" for name in BOUNDARY_ATTRIBUTES},
         attributes="attributes",
@@ -103,7 +106,7 @@ def boundary_ingest(
     return with_box(records).selectExpr(
         *POSITION,
         *("nivel", "uf", "cd_area", "cd_mun", "nm_mun", "nm_bairro"),
-        "coalesce(array_size(flatten(geometria.coordinates)), 0) AS rings",
+        f"{_RINGS} AS rings",
         "vertices",
         *BOX_COLUMNS,
     )
@@ -115,36 +118,63 @@ def reproject_boundaries(
     """Bring shapefiles in map projections to longitude and latitude, instead of skipping them.
 
     Reads the landed boundary files and, if there is such a table, the ``projected_archives``, each
-    as a ``source`` of its own. The result is stored apart from the official layers. A file whose
-    coordinate system is unknown is rejected, and an outline with a vertex that is ``off_the_map``
-    is left without coordinates; both are reported.
+    as a ``source`` of its own, and writes one table per layer apart from the official ones. A file
+    whose coordinate system is unknown is rejected. A record with a vertex that is no place on earth
+    is ``unmappable`` and keeps no geometry. Both are reported.
+
+    Returns each record's status and size, with the bounds and the mean of its vertices.
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    sources = {
-        "boundaries": current_files(tables.read("landed_files"), "kind = 'boundary'"),
-        "surveys": current_files(tables.optional("projected_archives")),
+
+    def scan(source: str, report_as: str, files: DataFrame) -> DataFrame:
+        scanned = scan_shapefiles(files, with_system=True)
+        report_rejected(warehouse, f"reprojected_{report_as}", scanned)
+        return project(scanned, "*", source=literal(source))
+
+    landed = current_files(tables.read("landed_files"), "kind = 'boundary'")
+    surveys = current_files(tables.optional("projected_archives"))
+    scans = [
+        partial(scan, "landed_files", "boundaries", landed),
+        partial(scan, "projected_archives", "surveys", surveys),
+    ]
+    stored = _write_reprojected(union_all(run_together(spark, scans)), warehouse)
+    means = {
+        f"mean_{axis}": f"aggregate({vertices_of('geometria')}, 0D, (sum, v) -> sum + v[{place}])"
+        " / nullif(vertices, 0)"
+        for place, axis in enumerate(("lon", "lat"))
     }
-    writes = [partial(_write_reprojected, *source, warehouse) for source in sources.items()]
-    return with_box(union_all(run_together(spark, writes))).selectExpr(
-        "source",
-        *POSITION,
-        *("nivel", "uf", "cd_area", "reprojected", "off_the_map", "vertices"),
+    return project(
+        with_box(stored),
+        *("source", *POSITION, "nivel", "uf", "cd_area", "status", "rings"),
+        "delivered_vertices AS vertices",
         *BOX_COLUMNS,
-        "geometria.coordinates",
+        **means,
     )
 
 
-def _write_reprojected(source: str, files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    scanned, name = scan_shapefiles(files, reproject=True), f"silver/reprojected/{source}"
-    report_rejected(warehouse, f"reprojected_{source}", scanned)
-    records = project(
-        boundary_records(scanned),
-        "* EXCEPT (geometria)",
-        source=literal(source),
-        off_the_map=f"geometria IS NOT NULL AND NOT {is_shape('geometria')}",
-        geometria=f"IF({is_shape('geometria')}, geometria, NULL)",
+def _write_reprojected(scanned: DataFrame, warehouse: Warehouse) -> DataFrame:
+    converted = project(
+        boundary_records(unprojected(scanned), "source"),
+        "*",
+        rings=_RINGS,
+        delivered_vertices=f"coalesce(array_size({vertices_of('geometria')}), 0)",
+        is_mapped=is_shape("geometria"),
+    )
+    records = staged(
+        project(
+            converted,
+            "* EXCEPT (geometria, is_mapped)",
+            status="IF(is_mapped, 'ok', IF(delivered_vertices = 0, 'empty', 'unmappable'))",
+            geometria="IF(is_mapped, geometria, NULL)",
+        )
     )
-    stored = warehouse.write(name, records, off_the_map="count_if(off_the_map)")
-    if lost := warehouse.report.figures[name]["off_the_map"]:
-        warehouse.report.error(name, f"{lost} outline(s) have a vertex that is no place on earth")
-    return stored
+
+    def write(layer: str) -> DataFrame:
+        name, rows = f"silver/reprojected/{layer}", records.where(_LAYERS[layer])
+        stored = warehouse.write(name, rows, unmappable="count_if(status = 'unmappable')")
+        if lost := warehouse.report.figures[name]["unmappable"]:
+            message = f"{lost} outline(s) have a vertex that is no place on earth"
+            warehouse.report.error(name, message)
+        return stored
+
+    return union_all(run_together(warehouse.spark, [partial(write, layer) for layer in _LAYERS]))

@@ -75,7 +75,7 @@ def ingest_folder(
 
 
 def _located(folder: str, listing: DataFrame) -> DataFrame:
-    """The listing with each file's ``location`` and size, in as many tasks as the sizes call for."""
+    """The listing with each file's ``location`` and size, in as many tasks as the sizes need."""
 
     def given(name: str) -> str:
         return f"string({name if name in listing.columns else 'NULL'})"

@@ -1,198 +1,74 @@
-"""Bring projected coordinates back to longitude and latitude.
+"""Read the coordinate system of a shapefile from its .prj text, as a few numbers.
 
-Each projection is stated in its forward direction, after Snyder's "Map Projections: A Working
-Manual" (1987) and Krüger's series for the transverse Mercator, and inverted by Newton's method.
-The datum is kept: SIRGAS 2000 and WGS 84 agree to within a metre.
+``operators.unprojection`` turns coordinates into longitude and latitude with them.
 """
 
+import math
 import re
-from collections.abc import Callable
-from dataclasses import dataclass
-
-import numpy as np
-from numpy import arcsinh, arctan2, arctanh, cos, exp, hypot, log, sin, sinh, sqrt, tan
 
 from tractwise.sources.archives import UnusableFile
 
-_NUMBER = r"\s*([-+0-9.eE]+)"
-_NEWTON_STEPS = 40
-_TOLERANCE_M = 1e-5
-
-Plane = tuple[np.ndarray, np.ndarray]
-
-
-@dataclass(frozen=True)
-class _Globe:
-    """A spheroid of radius 1 and a projection's standard parallels. Angles are in radians."""
-
-    flattening: float
-    parallels: tuple[float, float]
-
-    @property
-    def e(self) -> float:
-        return sqrt(self.flattening * (2 - self.flattening))
-
-    @property
-    def n(self) -> float:
-        return self.flattening / (2 - self.flattening)
-
-    @property
-    def meridian_radius(self) -> float:
-        return (1 + self.n**2 / 4 + self.n**4 / 64) / (1 + self.n)
-
-    def parallel_radius(self, lat: np.ndarray) -> np.ndarray:
-        return cos(lat) / sqrt(1 - (self.e * sin(lat)) ** 2)
-
-    def isometric(self, lat: np.ndarray) -> np.ndarray:
-        return arcsinh(tan(lat)) - self.e * arctanh(self.e * sin(lat))
-
-    def authalic(self, lat: np.ndarray) -> np.ndarray:
-        e, s = max(self.e, 1e-9), sin(lat)
-        return (1 - e**2) * (s / (1 - (e * s) ** 2) + arctanh(e * s) / e)
-
-    def meridian_arc(self, lat: np.ndarray) -> np.ndarray:
-        n = self.n
-        terms = (-3 / 2 * n + 9 / 16 * n**3, 15 / 16 * n**2, -35 / 48 * n**3)
-        return self.meridian_radius * _sine_series(lat, terms)
-
-
-def _sine_series(angle: np.ndarray, terms: tuple[float, ...]) -> np.ndarray:
-    return angle + sum(term * sin(2 * k * angle) for k, term in enumerate(terms, 1))
-
-
-def _equirectangular(globe: _Globe, lon: np.ndarray, lat: np.ndarray) -> Plane:
-    return lon * cos(globe.parallels[0]), lat
-
-
-def _mercator(globe: _Globe, lon: np.ndarray, lat: np.ndarray) -> Plane:
-    scale = globe.parallel_radius(globe.parallels[0])
-    return scale * lon, scale * globe.isometric(lat)
-
-
-def _web_mercator(globe: _Globe, lon: np.ndarray, lat: np.ndarray) -> Plane:
-    return _mercator(_Globe(0.0, globe.parallels), lon, lat)
-
-
-def _transverse_mercator(globe: _Globe, lon: np.ndarray, lat: np.ndarray) -> Plane:
-    n, t = globe.n, sinh(globe.isometric(lat))
-    spherical = arctan2(t, cos(lon)) + 1j * arcsinh(sin(lon) / hypot(t, cos(lon)))
-    terms = (n / 2 - 2 / 3 * n**2 + 5 / 16 * n**3, 13 / 48 * n**2 - 3 / 5 * n**3, 61 / 240 * n**3)
-    plane = globe.meridian_radius * _sine_series(spherical, terms)
-    return plane.imag, plane.real
-
-
-def _polyconic(globe: _Globe, lon: np.ndarray, lat: np.ndarray) -> Plane:
-    arc, half_turn = lon * globe.parallel_radius(lat), lon * sin(lat) / 2
-    chord = arc * np.sinc(half_turn / np.pi)
-    return chord * cos(half_turn), globe.meridian_arc(lat) + chord * sin(half_turn)
-
-
-def _conformal_conic(globe: _Globe, lon: np.ndarray, lat: np.ndarray) -> Plane:
-    parallels = np.array(globe.parallels)
-    (m1, m2), (psi1, psi2) = globe.parallel_radius(parallels), globe.isometric(parallels)
-    cone = log(m1 / m2) / (psi2 - psi1) if psi1 != psi2 else sin(parallels[0])
-    radius = m1 / cone * exp(cone * (psi1 - globe.isometric(lat)))
-    return radius * sin(cone * lon), -radius * cos(cone * lon)
-
-
-def _equal_area_conic(globe: _Globe, lon: np.ndarray, lat: np.ndarray) -> Plane:
-    parallels = np.array(globe.parallels)
-    (m1, m2), (q1, q2) = globe.parallel_radius(parallels), globe.authalic(parallels)
-    cone = (m1**2 - m2**2) / (q2 - q1) if q1 != q2 else sin(parallels[0])
-    radius = sqrt(m1**2 + cone * (q1 - globe.authalic(lat))) / cone
-    return radius * sin(cone * lon), -radius * cos(cone * lon)
-
+SYSTEM_TYPE = (
+    "struct<family: string, radius: double, flattening: double, false_easting: double,"
+    " false_northing: double, meridian: double, origin: double, first: double, second: double>"
+)
+"""``radius`` is in the unit of the coordinates and includes the scale factor. The central
+``meridian`` is in degrees east of Greenwich; the ``origin`` and both parallels are in radians."""
 
 # Patterns for the names that projections have in .prj files. The first match counts.
-_PROJECTIONS = {
-    "plate_carree|equirectangular|equidistant_cylindrical": _equirectangular,
-    "transverse_mercator|gauss_kruger": _transverse_mercator,
-    "mercator_auxiliary_sphere|.*pseudo_mercator": _web_mercator,
-    "mercator(_[12]sp)?": _mercator,
-    "(american_)?polyconic": _polyconic,
-    "lambert_conformal_conic(_[12]sp)?": _conformal_conic,
-    "albers.*": _equal_area_conic,
+_FAMILIES = {
+    "equirectangular": "plate_carree|equirectangular|equidistant_cylindrical",
+    "transverse_mercator": "transverse_mercator|gauss_kruger",
+    "mercator": "mercator(_[12]sp|_auxiliary_sphere)?|.*pseudo_mercator",
+    "polyconic": "(american_)?polyconic",
+    "conformal_conic": "lambert_conformal_conic(_[12]sp)?",
+    "equal_area_conic": "albers.*",
 }
+_ON_A_SPHERE = "mercator_auxiliary_sphere|.*pseudo_mercator"
+_NUMBER = "([-+0-9.e]+)"
 
 
-def unprojector(system: str) -> Callable[[np.ndarray], np.ndarray]:
-    """The function from ``(n, 2)`` coordinates in the system of a .prj text to Greenwich degrees.
+def parse_system(wkt: str) -> dict[str, str | float]:
+    """The fields of ``SYSTEM_TYPE``. An absent parameter is 0, and an absent scale or unit 1.
 
-    A point that is no place on earth in that system comes out as NaN. A text that is cut off, is
-    not tied to the earth, or has an unknown projection or unit of angle raises ``UnusableFile``.
+    A text that is cut off, is not tied to the earth, or has an unknown projection or unit of angle
+    raises ``UnusableFile``.
     """
-    text = re.sub(r"\s+", "", system.lower())
-    angle = re.search(rf'unit\["[^"]*",{_NUMBER}', text.partition("projection[")[0])
-    in_degrees = not angle or abs(np.degrees(float(angle[1])) - 1) < 1e-3
-    whole = text.count("[") == text.count("]") > 0
-    if not (whole and in_degrees and text.startswith(("geogcs", "projcs"))):
+    text = re.sub(r"\s+", "", wkt.lower())
+    globe, _, projection = text.partition('projection["')
+    in_degrees = abs(math.degrees(_value("unit", globe, math.radians(1))) - 1) < 1e-3
+    is_whole = text.count("[") == text.count("]") > 0
+    if not (is_whole and in_degrees and text.startswith(("geogcs", "projcs"))):
         raise UnusableFile("projected")
-    meridian = re.search(rf'primem\["[^"]*",{_NUMBER}', text)
-    locate = _inverse_projection(text) if text.startswith("projcs") else np.asarray
-
-    def to_degrees(xy: np.ndarray) -> np.ndarray:
-        lon, lat = locate(xy).T
-        on_earth = (abs(lon) <= 180) & (abs(lat) <= 90)
-        from_greenwich = _wrapped(lon + (float(meridian[1]) if meridian else 0.0))
-        return np.where(on_earth[:, None], np.column_stack([from_greenwich, lat]), np.nan)
-
-    return to_degrees
+    prime_meridian = _value("primem", text, 0.0)
+    if text.startswith("geogcs"):
+        return {"family": "geographic", "meridian": prime_meridian}
 
-
-def _wrapped(lon: np.ndarray) -> np.ndarray:
-    return np.where(abs(lon) > 180, lon - np.copysign(360, lon), lon)
-
-
-def _inverse_projection(text: str) -> Callable[[np.ndarray], np.ndarray]:
-    name = re.search(r'projection\["([^"]*)"', text)
+    name = projection.partition('"')[0]
+    families = [family for family, pattern in _FAMILIES.items() if re.fullmatch(pattern, name)]
     spheroid = re.search(rf'spheroid\["[^"]*",{_NUMBER},{_NUMBER}', text)
-    known = [f for pattern, f in _PROJECTIONS.items() if name and re.fullmatch(pattern, name[1])]
-    if not known or not spheroid:
+    unit_m = _value("unit", projection, 1.0)
+    if not (families and spheroid and unit_m):
         raise UnusableFile("projected")
-    values = {
-        key: float(value) for key, value in re.findall(rf'parameter\["([^"]*)",{_NUMBER}', text)
-    }
-    unit = re.search(rf'unit\["[^"]*",{_NUMBER}', text[name.end() :])
-    unit_m = float(unit[1]) if unit else 1.0
-
-    origin_lon = values.get("central_meridian", values.get("longitude_of_center", 0.0))
-    origin_lat = values.get("latitude_of_origin", values.get("latitude_of_center", 0.0))
-    first = values.get("standard_parallel_1", origin_lat)
-    parallels = np.radians([first, values.get("standard_parallel_2", first)])
     radius_m, inverse_flattening = map(float, spheroid.groups())
-    globe = _Globe(1 / inverse_flattening if inverse_flattening else 0.0, tuple(parallels))
-    false_origin = np.array([values.get("false_easting", 0.0), values.get("false_northing", 0.0)])
-
-    def forward(angles: np.ndarray) -> np.ndarray:
-        plane = np.column_stack(known[0](globe, *angles.T))
-        return plane * radius_m * values.get("scale_factor", 1.0)
-
-    origin = np.array([[0.0, np.radians(origin_lat)]])
-
-    def to_degrees(xy: np.ndarray) -> np.ndarray:
-        wanted = (xy - false_origin) * unit_m + forward(origin)
-        lon, lat = np.degrees(_invert(forward, wanted, origin)).T
-        return np.column_stack([np.where(abs(lon) <= 180, _wrapped(lon + origin_lon), np.nan), lat])
-
-    return to_degrees
+    is_sphere = not inverse_flattening or re.fullmatch(_ON_A_SPHERE, name)
+    given = {key: float(v) for key, v in re.findall(rf'parameter\["([^"]*)",{_NUMBER}', text)}
+    meridian = given.get("central_meridian", given.get("longitude_of_center", 0.0))
+    origin = given.get("latitude_of_origin", given.get("latitude_of_center", 0.0))
+    tangent = origin if name.endswith("_1sp") else 0.0
+    return {
+        "family": families[0],
+        "radius": radius_m * given.get("scale_factor", 1.0) / unit_m,
+        "flattening": 0.0 if is_sphere else 1 / inverse_flattening,
+        "false_easting": given.get("false_easting", 0.0),
+        "false_northing": given.get("false_northing", 0.0),
+        "meridian": prime_meridian + meridian,
+        "origin": math.radians(origin),
+        "first": math.radians(given.get("standard_parallel_1", tangent)),
+        "second": math.radians(given.get("standard_parallel_2", tangent)),
+    }
 
 
-def _invert(
-    forward: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """A point that is found stays put, so a vertex comes out the same in every outline."""
-    angles, open_rows = np.repeat(start, len(wanted), axis=0), np.arange(len(wanted))
-    with np.errstate(all="ignore"):
-        for _ in range(_NEWTON_STEPS):
-            reached = forward(angles[open_rows])
-            missed = ~(hypot(*(wanted[open_rows] - reached).T) <= _TOLERANCE_M)
-            open_rows, reached = open_rows[missed], reached[missed]
-            if not len(open_rows):
-                break
-            guess, (miss_x, miss_y) = angles[open_rows], (wanted[open_rows] - reached).T
-            (a, c), (b, d) = ((forward(guess + h) - reached).T / 1e-7 for h in 1e-7 * np.eye(2))
-            step = np.column_stack([d * miss_x - b * miss_y, a * miss_y - c * miss_x])
-            angles[open_rows] += np.clip(step / (a * d - b * c)[:, None], -0.3, 0.3)
-            angles[:, 1] = np.clip(angles[:, 1], -1.5707, 1.5707)
-    angles[open_rows] = np.nan
-    return angles
+def _value(keyword: str, text: str, default: float) -> float:
+    found = re.search(rf'{keyword}\["[^"]*",{_NUMBER}', text)
+    return float(found[1]) if found else default

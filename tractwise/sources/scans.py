@@ -18,11 +18,13 @@ from tractwise.sources.archives import UnusableFile, find_member, verify
 from tractwise.sources.byte_ranges import File, open_bytes
 from tractwise.sources.delimited import CellTests
 from tractwise.sources.landing import FILE_COLUMNS, Columns, cut, parse_in_tasks, settled, spread
-from tractwise.sources.projections import unprojector
+from tractwise.sources.projections import SYSTEM_TYPE, parse_system
 from tractwise.sources.spans import in_spans
 
 SHAPES_PER_PIECE = 2_000
 
+_SHAPE = f"attributes map<string, string>, coordinates {COORDINATES_TYPE}, system {SYSTEM_TYPE}"
+
 
 def scan_csv_columns(
     files: DataFrame, member_word: str, columns: Sequence[str], keep: CellTests
@@ -43,7 +45,9 @@ def scan_csv_folder(
     listed = spark.read.load(folder, "binaryFile", **options).select("path", "length")
     files = project(
         running_total(listed, [], ["path"]),
-        **{**dict.fromkeys(FILE_COLUMNS, "string(NULL)"), "file_id": "running", "file_path": "path"},
+        file_id="running",
+        file_path="path",
+        **dict.fromkeys(FILE_COLUMNS[2:], "string(NULL)"),
         location="path",
         size_bytes="length",
     )
@@ -64,16 +68,16 @@ def scan_csv_cells(files: DataFrame, key_columns: Sequence[str]) -> DataFrame:
     return settled(delimited.parse_cells(cut(files, delimited.PIECE_COLUMNS, split)))
 
 
-def scan_shapefiles(files: DataFrame, reproject: bool = False) -> DataFrame:
+def scan_shapefiles(files: DataFrame, with_system: bool = False) -> DataFrame:
     """The ``attributes`` and ``coordinates`` of zipped polygon shapefiles.
 
-    Projected ones are a problem, unless ``reproject`` brings them to longitude and latitude.
+    Projected ones are a problem, unless every record is read ``with_system`` of coordinates.
     """
 
     def split(file: File) -> Iterator[Columns]:
         archive, record_no = zipfile.ZipFile(open_bytes(file)), 1
         system = shapefiles.coordinate_system(archive)
-        if not (reproject or shapefiles.is_geographic(system)):
+        if not (with_system or shapefiles.is_geographic(system)):
             raise UnusableFile("projected")
         for shapes in shapefiles.cut_records(archive, system, SHAPES_PER_PIECE):
             yield {"record_no": [record_no], "shapes": [_packed(shapes)]}
@@ -81,17 +85,15 @@ def scan_shapefiles(files: DataFrame, reproject: bool = False) -> DataFrame:
 
     def parse(piece: File) -> Columns:
         shapes = pa.ipc.open_stream(piece["shapes"]).read_next_batch()
-        system = shapefiles.system_of(shapes)
-        outlines = shapefiles.shapes_of(shapes, unprojector(system) if reproject else None)
+        system = parse_system(shapefiles.system_of(shapes)) if with_system else None
         return {
             "record_no": np.arange(shapes.num_rows) + piece["record_no"],
             "attributes": list(shapefiles.attributes_of(shapes)),
-            "coordinates": to_coordinates(outlines),
-            "reprojected": [not shapefiles.is_geographic(system)] * shapes.num_rows,
+            "coordinates": to_coordinates(shapefiles.shapes_of(shapes)),
+            "system": [system] * shapes.num_rows,
         }
 
-    columns = f"attributes map<string, string>, coordinates {COORDINATES_TYPE}, reprojected boolean"
-    return settled(parse_in_tasks(cut(files, "shapes binary", split), columns, parse))
+    return settled(parse_in_tasks(cut(files, "shapes binary", split), _SHAPE, parse))
 
 
 def scan_json_objects(files: DataFrame, schema: str) -> DataFrame:

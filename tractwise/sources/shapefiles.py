@@ -2,7 +2,7 @@
 
 import struct
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import IO
 
 import numpy as np
@@ -74,18 +74,11 @@ def attributes_of(piece: pa.RecordBatch) -> Iterator[dict[str, str | None]]:
         yield {name: text[span].rstrip(" \0") or None for name, span in fields.items()}
 
 
-def shapes_of(
-    piece: pa.RecordBatch, to_degrees: Callable[[np.ndarray], np.ndarray] | None = None
-) -> list[Polygons | None]:
+def shapes_of(piece: pa.RecordBatch) -> list[Polygons | None]:
     """Each record's polygons as stored, without repair."""
-    shapes = list(map(_ring_starts_and_vertices, piece["shape"].to_pylist()))
-    vertices = [xy for _, xy in shapes]
-    if to_degrees:
-        ends = np.cumsum(list(map(len, vertices)))
-        vertices = np.split(to_degrees(np.concatenate(vertices)), ends)
     return [
         None if starts is None else _polygons(np.split(xy, starts)[1:])
-        for (starts, _), xy in zip(shapes, vertices)
+        for starts, xy in map(_ring_starts_and_vertices, piece["shape"].to_pylist())
     ]
 
 
