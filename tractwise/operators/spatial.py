@@ -11,6 +11,7 @@ without their geometry, so they should be ``staged``.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,8 +134,12 @@ def spots_in_areas(points: DataFrame, areas: DataFrame, include_edges: bool = Fa
     A spot is inside if a ray from it crosses the edges of all rings an odd number of times, which
     covers holes, exclaves and self-crossing rings. One exactly on an edge needs ``include_edges``.
     """
-    pair = [*SPOT, *_area_attributes(areas)]
     edges = _spots_with_edges(points, areas, reach_degrees=0.0)
+    return contained(edges, [*SPOT, *area_attributes(areas)], include_edges)
+
+
+def contained(edges: DataFrame, pair: Sequence[str], include_edges: bool) -> DataFrame:
+    """The ``pair`` columns of each spot and ``_area`` that contains it, given their edges."""
     at_latitude = edges.where("latitude >= least(y1, y2) AND latitude <= greatest(y1, y2)")
     tested = aggregate(
         at_latitude,
@@ -142,8 +147,8 @@ def spots_in_areas(points: DataFrame, areas: DataFrame, include_edges: bool = Fa
         _odd=f"count_if({_CROSSES_EASTWARD_RAY}) % 2 = 1",
         _on_edge=f"bool_or({_ON_EDGE})",
     )
-    contained = "_odd OR _on_edge" if include_edges else "_odd AND NOT _on_edge"
-    return tested.where(contained).selectExpr(*pair)
+    inside = "_odd OR _on_edge" if include_edges else "_odd AND NOT _on_edge"
+    return tested.where(inside).selectExpr(*pair)
 
 
 def spots_near_areas(
@@ -155,7 +160,7 @@ def spots_near_areas(
     point is found in a plane scaled to the spot's latitude. The way to it is measured in the same
     plane, or along the great circle if ``on_sphere``. The search reaches across longitude 180.
     """
-    pair = [*SPOT, *_area_attributes(areas)]
+    pair = [*SPOT, *area_attributes(areas)]
     edges = _spots_with_edges(points, areas, reach_degrees=metres / SPHERE_M_PER_DEGREE)
     squeeze = "pow(cos(radians(latitude)), 2)"
     along = (
@@ -179,7 +184,8 @@ def spots_near_areas(
     return project(near, *pair, "inside", distance_m="IF(inside, 0D, _to_edge)")
 
 
-def _area_attributes(areas: DataFrame) -> list[str]:
+def area_attributes(areas: DataFrame) -> list[str]:
+    """The columns of areas that a join carries into its result."""
     return [name for name in areas.columns if name not in ("row_no", *_EXTENT)]
 
 

@@ -1,15 +1,17 @@
 """The boundary layers: their current outlines, their condition, and versions fit for maps."""
 
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import geojson, geojson_type, vertices_of
 from tractwise.functions.sql import all_filled, is_in, labelled
-from tractwise.operators.lineage import broadcast_if_small
+from tractwise.operators.area_index import AreaIndex
+from tractwise.operators.lineage import broadcast_if_small, staged
 from tractwise.operators.outlines import audited, repaired, simplified, with_area
 from tractwise.operators.overlaps import shared_ground
-from tractwise.operators.relational import aggregate, last_per_key, project
+from tractwise.operators.relational import aggregate, constant_rows, last_per_key, project
 from tractwise.operators.spatial import with_extent
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -55,6 +57,31 @@ def current_outlines(
     return with_extent(counted.selectExpr("row_no", *AREA_KEY, *columns, "geometria"))
 
 
+def stored_index(boundaries: DataFrame, levels: Sequence[str], warehouse: Warehouse) -> AreaIndex:
+    """The spatial index of some levels, which the warehouse keeps until their boundaries change.
+
+    Boundaries are only ever revised by new rows, so their keys tell whether they have.
+    """
+    folder = f"gold/area_index/{'_'.join(levels)}"
+    keys = boundaries.where(is_in("nivel", levels))
+    edition = str(keys.selectExpr("bit_xor(xxhash64(row_no, nivel, cd_area, uf))").first()[0])
+    marker = f"{folder}/edition"
+    if warehouse.has(marker) and warehouse.read(marker).first()[0] == edition:
+        warehouse.report.record(folder, reused=True)
+        return AreaIndex(*(warehouse.read(f"{folder}/{part.name}") for part in fields(AreaIndex)))
+
+    def mark(value: str) -> None:
+        warehouse.write(marker, constant_rows(warehouse.spark, ["edition"], [[value]]))
+
+    if warehouse.has(marker):
+        mark("being rebuilt")
+    areas = staged(current_outlines(boundaries, levels, "uf"))
+    index = AreaIndex.build(areas, lambda name, table: warehouse.write(f"{folder}/{name}", table))
+    mark(edition)
+    warehouse.report.record(folder, reused=False)
+    return index
+
+
 def fit_for_maps(areas: DataFrame, level: str) -> DataFrame:
     """Repair ``geometria`` and simplify it as far as the level allows, as a GeoJSON struct."""
     return repaired(areas, MAP_TOLERANCES.get(level, 0.0))

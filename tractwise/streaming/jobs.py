@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.geo import is_valid_point
 from tractwise.operators.geocoding import ADDRESS
-from tractwise.operators.lineage import checkpoint, staged
+from tractwise.operators.lineage import checkpoint
 from tractwise.operators.relational import aggregate, last_per_key, lookup, project
-from tractwise.operators.spatial import SPOT, spots_in_areas
-from tractwise.plans.geography.layers import current_outlines
+from tractwise.operators.spatial import SPOT
+from tractwise.plans.geography.layers import stored_index
 from tractwise.plans.ingest.outputs import POSITION, report_rejected
 from tractwise.plans.ingest.school_census import SCHOOL_CENSUS_FILES, in_region, scan_archives
 from tractwise.plans.yearly.records import PASS_RATE, latest_per_school, measure
@@ -85,11 +85,11 @@ def stream_geocodes_by_tract(
     A reply that lies in no tract is stored with a null tract, so that it displaces older ones.
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    tracts = staged(current_outlines(tables.read("boundaries"), [TRACT]))
+    tracts = stored_index(tables.read("boundaries"), [TRACT], warehouse)
 
     def place(batch: DataFrame, batch_id: int) -> DataFrame:
         replies = last_per_key(batch, [ADDRESS])
-        found = spots_in_areas(replies.where(is_valid_point()), tracts)
+        found = tracts.spots_in_areas(replies.where(is_valid_point()))
         placed = lookup(replies, found, SPOT)
         return checkpoint(project(placed, "row_no", ADDRESS, cd_setor="cd_area"))
 
