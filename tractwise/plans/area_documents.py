@@ -3,12 +3,15 @@
 Each load owns one block of a document and a few root fields, and leaves the rest alone.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from tractwise.functions.geo import is_shape
 from tractwise.functions.sql import Sql, is_in
 from tractwise.operators.merge import OUTCOME, FieldRules, outcome_with_match_as, upsert_fields
 from tractwise.operators.relational import project, union_all
+from tractwise.sources.published import PARTS, part_of
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import AREA_KEY, LEVELS
@@ -22,15 +25,18 @@ class AreaDocuments:
         self._warehouse = warehouse
         self._loaded: dict[str, DataFrame] = {}
 
-    def current(self, level: str) -> DataFrame:
-        """The documents of one level as readers see them now."""
-        published = self._warehouse.published(level)
+    def current(self, level: str, parts: Collection[str] = PARTS) -> DataFrame:
+        """The documents of one level, or of some of its parts, as readers see them now."""
+        published = self._warehouse.documents(level).read(parts)
         return self._handed_over.where(f"nivel = '{level}'") if published is None else published
 
     def upsert(self, level: str, updates: DataFrame, rules: FieldRules) -> None:
-        """Merge one row per area into a level's documents and publish them."""
-        merged = upsert_fields(self.current(level), updates, AREA_KEY, rules, unique_keys=True)
-        self._loaded[level] = self._warehouse.publish(level, merged)
+        """Merge one row per area into the documents of those areas' states, and publish them."""
+        part = part_of("cd_area")
+        parts = self._warehouse.documents(level).reach(updates, part)
+        target = self.current(level, parts)
+        merged = upsert_fields(target, updates, AREA_KEY, rules, unique_keys=True)
+        self._loaded[level] = self._warehouse.publish(level, merged, part, parts)
 
     def everything(self) -> DataFrame:
         """All documents, each with the ``outcome`` of the latest ``upsert`` made through here."""

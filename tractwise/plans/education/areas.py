@@ -29,6 +29,8 @@ from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import AREA_KEY, MUNICIPALITY
 
+MEMBERS = "gold/education/members"
+
 # The census's codes for the types of tract.
 TRACT_TYPES = {
     "0": "comum",
@@ -56,16 +58,27 @@ class AreaInputs(NamedTuple):
     """Which school lies in which neighbourhood and tract, if those levels are wanted."""
 
 
+def school_facts(schools: DataFrame) -> DataFrame:
+    """Of geocoded schools, where they are and the census columns that the metrics read."""
+    return schools.selectExpr("co_entidade", *_WHEREABOUTS, *metric_inputs(schools))
+
+
 def gather_inputs(
-    schools: DataFrame, measures: Sequence[DataFrame], boundaries: DataFrame, levels: Sequence[str]
+    schools: DataFrame,
+    measures: Sequence[DataFrame],
+    boundaries: DataFrame,
+    levels: Sequence[str],
+    is_stored: bool = False,
 ) -> AreaInputs:
     """The inputs of some levels. They are staged only if schools have to be placed in outlines."""
-    schools = schools.selectExpr("co_entidade", *_WHEREABOUTS, *metric_inputs(schools))
+    schools = school_facts(schools)
     outlines = partial(current_outlines, boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES)
     together = partial(run_together, schools.sparkSession)
     if list(levels) == [MUNICIPALITY]:
         return AreaInputs(*together([lambda: with_measures(schools, measures), outlines]), None)
-    stored, areas = together([lambda: checkpoint(schools), lambda: staged(outlines())])
+    stored, areas = together(
+        [lambda: schools if is_stored else checkpoint(schools), lambda: staged(outlines())]
+    )
     by_location = areas.where(f"nivel != '{MUNICIPALITY}'").drop(*BOUNDARY_ATTRIBUTES)
     facts, members = together([
         lambda: checkpoint(with_measures(stored, measures)),
@@ -87,6 +100,13 @@ def inputs_from_tables(tables: Tables, warehouse: Warehouse, levels: Sequence[st
     )
 
 
+def declared_members(schools: DataFrame) -> DataFrame:
+    """Each school that declares a municipality, with that area's key."""
+    code = f"string({whole('co_municipio')})"
+    declared = project(schools, "co_entidade", nivel=literal(MUNICIPALITY), cd_area=code)
+    return declared.where("cd_area IS NOT NULL")
+
+
 def declared_metrics(facts: DataFrame) -> DataFrame:
     """Metrics by the municipality that each school declares, so that unlocated ones count too.
 

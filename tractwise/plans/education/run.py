@@ -64,7 +64,10 @@ def education_full_run(
 
 @dataclass
 class EducationRun:
-    """The steps of the education side, which hand over through the warehouse."""
+    """The steps of the education side, which hand over through the warehouse.
+
+    The tables with one row per school are written in buckets of its id, and join without a shuffle.
+    """
 
     tables: Tables
     warehouse: Warehouse
@@ -87,9 +90,10 @@ class EducationRun:
         rows = ingest_workbooks(self.tables.read("landed_files"), self.warehouse, self.region)
         sheets = as_indicator_sheets(rows)
         results = indicators.school_results(sheets)
+        write_records = partial(indicators.write_indicator_records, in_buckets=True)
         writes = [
-            partial(indicators.write_indicator_records, sheets, self.warehouse, self.region),
-            partial(self.warehouse.write, indicators.SCHOOL_RESULTS, results),
+            partial(write_records, sheets, self.warehouse, self.region),
+            partial(self.warehouse.write_in_buckets, indicators.SCHOOL_RESULTS, results),
         ]
         run_together(self.warehouse.spark, writes)
 
@@ -102,7 +106,7 @@ class EducationRun:
         )
         if geocoder is not None:
             locations.look_up_pending(locate(), self.tables, self.warehouse, geocoder, pace)
-        locations.write_geocoded_schools(locate(), self.warehouse)
+        locations.write_geocoded_schools(locate(), self.warehouse, in_buckets=True)
 
     def load_schools(self) -> None:
         """Write and publish the school documents."""
@@ -129,6 +133,7 @@ class EducationRun:
             [self._records(), results.selectExpr("co_entidade AS id_escola", "inse_valor")],
             as_boundaries(layers),
             self.levels,
+            is_stored=True,
         )
 
     def _records(self) -> DataFrame:

@@ -154,10 +154,10 @@ def per_stage(records: DataFrame) -> DataFrame:
 
 
 def write_indicator_records(
-    sheets: DataFrame, warehouse: Warehouse, region: Region = NORTHEAST
+    sheets: DataFrame, warehouse: Warehouse, region: Region = NORTHEAST, in_buckets: bool = False
 ) -> DataFrame:
     """Write the records, and warn if they are suspiciously few or from outside the region."""
-    records = warehouse.write(
+    records = (warehouse.write_in_buckets if in_buckets else warehouse.write)(
         INDICATOR_RECORDS,
         indicator_records(sheets, region),
         in_other_states=f"count_if(NOT {region.has_area('ltrim(id_municipio)')})",

@@ -87,11 +87,13 @@ def school_points(schools: DataFrame, *columns: str) -> DataFrame:
     return schools.where("located").selectExpr("co_entidade", *columns, "longitude", "latitude")
 
 
-def write_geocoded_schools(schools: DataFrame, warehouse: Warehouse) -> DataFrame:
+def write_geocoded_schools(
+    schools: DataFrame, warehouse: Warehouse, in_buckets: bool = False
+) -> DataFrame:
     """Write the schools with all their census columns, and report how many have coordinates."""
-    return warehouse.write(
+    return (warehouse.write_in_buckets if in_buckets else warehouse.write)(
         GEOCODED_SCHOOLS,
-        schools,
+        schools.selectExpr("co_entidade", "* EXCEPT (co_entidade)"),
         matched="count_if(origin != 'pending')",
         pending="count_if(origin = 'pending')",
         located="count_if(located)",

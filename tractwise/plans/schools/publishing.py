@@ -1,11 +1,12 @@
 """Loading and patching the published school documents."""
 
+from collections.abc import Collection
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractwise.functions.parsing import trimmed
+from tractwise.functions.parsing import non_blank, trimmed
 from tractwise.functions.sql import record
 from tractwise.operators.merge import (
     MATCHED_ROWS,
@@ -28,17 +29,24 @@ from tractwise.plans.schools.eligibility import eligible_schools
 from tractwise.plans.schools.indicators import RESULT_FIELDS, indicator_records, school_results
 from tractwise.plans.schools.locations import geocoded_schools
 from tractwise.session import run_together
+from tractwise.sources.published import PARTS, part_of
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
-from tractwise.territory import NORTHEAST
+from tractwise.territory import NORTHEAST, Region, state_code
 
 _KEYS = ("escola_id_inep", "co_entidade")
 _LOADABLE = "escola_id_inep != '' AND localizacao IS NOT NULL"
 
+# A document whose two keys name different states lies in the part that every merge reads.
+_STATES = ", ".join(state_code(non_blank(key)) for key in _KEYS)
+_PART = part_of(f"IF(least({_STATES}) = greatest({_STATES}), least({_STATES}), NULL)")
 
-def current_school_documents(tables: Tables, warehouse: Warehouse) -> DataFrame:
+
+def current_school_documents(
+    tables: Tables, warehouse: Warehouse, parts: Collection[str] = PARTS
+) -> DataFrame:
     """The warehouse's published schools or, before its first load, those that were handed over."""
-    published = warehouse.published(SCHOOLS)
+    published = warehouse.documents(SCHOOLS).read(parts)
     return tables.optional("published_schools") if published is None else published
 
 
@@ -49,13 +57,14 @@ def loadable(documents: DataFrame) -> DataFrame:
 
 def load_documents(documents: DataFrame, tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Purge keyless documents, replace or insert the loadable ones, and publish the result."""
-    target = current_school_documents(tables, warehouse)
+    parts = warehouse.documents(SCHOOLS).reach(documents, part_of("escola_id_inep"))
+    target = current_school_documents(tables, warehouse, parts)
     updates = with_published_names(loadable(documents)).drop("co_entidade")
     merged = replace_rows(target.where(has_any_key(_KEYS)), updates, *_KEYS, identity="doc_id")
     published, purged, skipped = run_together(
         warehouse.spark,
         [
-            partial(warehouse.publish, SCHOOLS, merged),
+            partial(warehouse.publish, SCHOOLS, merged, _PART, parts),
             target.where(f"NOT {has_any_key(_KEYS)}").count,
             documents.where(f"NOT ({_LOADABLE})").count,
         ],
@@ -75,10 +84,11 @@ def patch_documents(
     updates = project(updates, "*", escola_id_inep="school_id")
     # Only a patch inserts documents with an untidy id, and those have no doc_id.
     matched_by = f"IF(doc_id IS NULL, coalesce(escola_id_inep, {SCHOOL_ID}), {SCHOOL_ID})"
-    target = project(current_school_documents(tables, warehouse), "*", school_id=matched_by)
+    parts = warehouse.documents(SCHOOLS).reach(updates, part_of(trimmed("school_id")))
+    target = project(current_school_documents(tables, warehouse, parts), "*", school_id=matched_by)
     rules = replace(rules, on_insert=(*rules.on_insert, "escola_id_inep"))
     merged = upsert_fields(target, updates, ["school_id"], rules).drop("school_id")
-    return project(warehouse.publish(SCHOOLS, merged), "*", school_id=SCHOOL_ID)
+    return project(warehouse.publish(SCHOOLS, merged, _PART, parts), "*", school_id=SCHOOL_ID)
 
 
 def build_and_load(tables: Tables, warehouse: Warehouse) -> DataFrame:
@@ -120,12 +130,15 @@ def school_results_enrichment(
 
 
 def patch_school_documents(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    region: Region = NORTHEAST,
 ) -> DataFrame:
     """Refresh name, state and pupils from the census, nulls included; tell changes from no-ops."""
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
     updates = project(
-        tables.read("school_census").where(NORTHEAST.has_state("sg_uf")),
+        tables.read("school_census").where(region.has_state("sg_uf")),
         school_id="co_entidade",
         escola_nome=trimmed("no_entidade"),
         estado_sigla="sg_uf",

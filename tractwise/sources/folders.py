@@ -1,5 +1,6 @@
 """Look into folders on whatever file system Spark is configured for. Nothing here changes them."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
@@ -7,8 +8,8 @@ _COMMIT_MARKER = "_SUCCESS"
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    location = _hadoop_path(spark, path)
-    return _file_system(spark, location).exists(location)
+    system, location = locate(spark, path)
+    return system.exists(location)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -18,25 +19,21 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of all files below a folder."""
-    location = _hadoop_path(spark, path)
-    return _file_system(spark, location).getContentSummary(location).getLength()
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The ascending numbers of the folder's children that are named ``<prefix><number>``."""
     if not exists(spark, path):
         return []
-    location = _hadoop_path(spark, path)
-    names = [
-        child.getPath().getName() for child in _file_system(spark, location).listStatus(location)
-    ]
+    system, location = locate(spark, path)
+    names = [child.getPath().getName() for child in system.listStatus(location)]
     suffixes = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
     return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-
-
-def _file_system(spark: SparkSession, location):
-    return location.getFileSystem(spark._jsc.hadoopConfiguration())
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as that takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -58,7 +58,8 @@ def current_files(landed: DataFrame, wanted: Sql = "true") -> DataFrame:
 def cut(files: DataFrame, columns: str, split: Callable[[File], Iterator[Columns]]) -> DataFrame:
     """The pieces that ``split`` cuts each file into, dealt out to many tasks.
 
-    A piece is one row of bounded size, with a ``record_no`` of its own and the declared ``columns``.
+    A piece is one row of bounded size, with a ``record_no`` of its own and the declared
+    ``columns``.
     """
     layout = StructType.fromDDL(f"{_EVERY_ROW}, {columns}")
     schema = to_arrow_schema(layout)

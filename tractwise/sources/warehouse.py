@@ -1,22 +1,20 @@
 """Where jobs write: Parquet tables under one root folder.
 
 ``silver/`` holds filtered inputs and ``gold/`` derived tables; a rerun overwrites them. The
-documents in ``published/`` are the target of merges and are being read by others, so each load
-goes to a new ``version=N`` folder, and the current table is the highest version that committed.
+documents in ``published/`` are the target of merges and are being read by others, so a load
+rewrites only the parts that it changes and then switches to them at once; see ``published``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tractwise.functions.sql import Sql
+from tractwise.functions.sql import Sql, literal
 from tractwise.operators.lineage import observed, scratch_path
-from tractwise.operators.merge import MATCHED_ROWS, OUTCOME, OUTCOME_COUNTS
 from tractwise.report import Report
-from tractwise.sources import folders
-
-_VERSION = "version="
+from tractwise.sources import buckets, folders
+from tractwise.sources.published import NO_STATE, PARTS, PublishedTable
 
 
 @dataclass
@@ -46,7 +44,7 @@ class Warehouse:
         """A table that an earlier step wrote."""
         if not self.has(name):
             raise FileNotFoundError(f"{self.path(name)} is missing; run the step that writes it.")
-        return self.spark.read.parquet(self.path(name))
+        return buckets.read_with_buckets(self.spark, self.path(name))
 
     def write(
         self, name: str, frame: DataFrame, /, partition_by: Sequence[str] = (), **figures: Sql
@@ -60,6 +58,18 @@ class Warehouse:
         self.report.record(name, **observation.get)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
+    def write_in_buckets(self, name: str, frame: DataFrame, /, **figures: Sql) -> DataFrame:
+        """``write`` a table in buckets of its first column, on which it then joins unshuffled."""
+        key = frame.columns[0]
+        dealt = frame.repartition(buckets.bucket_count(self.spark), key)
+        counted, observation = observed(dealt, **figures)
+        buckets.write_in_buckets(self.spark, _writer(counted), self.path(name), key)
+        if not observation.get["rows"]:
+            # No bucket has a file then, from which a reader could learn the columns.
+            return self.write(name, frame, **figures)
+        self.report.record(name, **observation.get)
+        return self.read(name)
+
     def export(self, name: str, lines: DataFrame) -> DataFrame:
         """Overwrite a folder of text lines and return them as stored, in the column ``value``."""
         counted, observation = observed(lines)
@@ -67,25 +77,29 @@ class Warehouse:
         self.report.record(f"exports/{name}", **observation.get)
         return self.spark.read.text(self.path(f"exports/{name}"))
 
-    def publish(self, name: str, merged: DataFrame) -> DataFrame:
-        """Make the result of a merge the current version of a published table, and return it.
+    def documents(self, name: str) -> PublishedTable:
+        """A published table, for reading or merging some of its parts."""
+        return PublishedTable(self.spark, self.path(f"published/{name}"))
+
+    def publish(
+        self,
+        name: str,
+        merged: DataFrame,
+        part: Sql = literal(NO_STATE),
+        parts: Collection[str] = PARTS,
+    ) -> DataFrame:
+        """Make the result of a merge into some ``parts`` current, and return the whole table.
 
-        If the write fails, the error is raised and the previous version stays current.
+        ``part`` tells each document's part. If the write fails, the error is raised and the
+        previous documents stay current.
         """
-        folder = self.path(f"published/{name}")
-        version = max(folders.numbered(self.spark, folder, _VERSION), default=0) + 1
-        counted, observation = observed(merged, **OUTCOME_COUNTS)
-        _writer(counted).parquet(f"{folder}/{_VERSION}{version}")
-        self.report.record(f"published/{name}", version=version, **observation.get)
-        return self.spark.read.schema(merged.schema).parquet(f"{folder}/{_VERSION}{version}")
+        documents, figures = self.documents(name).replace(merged, part, parts)
+        self.report.record(f"published/{name}", **figures)
+        return documents
 
     def published(self, name: str) -> DataFrame | None:
         """The current documents of a published table, or None before its first load."""
-        folder = self.path(f"published/{name}")
-        for version in reversed(folders.numbered(self.spark, folder, _VERSION)):
-            if folders.is_complete(self.spark, path := f"{folder}/{_VERSION}{version}"):
-                return self.spark.read.parquet(path).drop(OUTCOME, MATCHED_ROWS)
-        return None
+        return self.documents(name).read()
 
 
 def _writer(frame: DataFrame) -> DataFrameWriter:
