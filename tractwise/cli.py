@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 
 from tractwise.catalog import jobs
 from tractwise.operators.geocoding import Pace
+from tractwise.plans.education.refresh import apply_delivery, landed_delivery
 from tractwise.plans.education.run import STAGES, education_full_run
 from tractwise.plans.first_load import initial_load
+from tractwise.plans.ingest.folder import ingest_folder
 from tractwise.plans.ingest.landing import KINDS, land
 from tractwise.plans.quality.acceptance import (
     NORTHEAST_2022,
@@ -44,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     failure = None
     try:
         args.action(spark, warehouse, args)
-    except (StageFailed, NotAccepted, AnalysisException, ValueError) as error:
+    except (StageFailed, NotAccepted, AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error, exc_info=error.__cause__)
         failure = str(error)
     findings = [finding._asdict() for finding in warehouse.report.findings]
@@ -60,6 +62,16 @@ def _land(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -
     warehouse.report.record("landed_files", added=files)
 
 
+def _ingest(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    listing = spark.read.csv(args.listing, header=True)
+    ingest_folder(args.data, listing, warehouse, Region(args.region, tuple(args.states)))
+
+
+def _deliver(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    tables = Tables(spark, args.data)
+    apply_delivery(landed_delivery(tables, warehouse, args.after_file), tables, warehouse)
+
+
 def _education(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     region = Region(args.region, tuple(args.states))
     education_full_run(spark, args.data, warehouse, args.stages, region, **_school_options(args))
@@ -132,6 +144,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--dataset", help="the name of a census theme or an indicator sheet")
     sub.add_argument("--state", metavar="UF", help="of boundaries")
 
+    sub = command("ingest", _ingest, "ingest the downloads in the --data folder in place", True)
+    sub.add_argument("listing", help="CSV file of file_id, file_path, kind, nivel, dataset and uf")
+
+    sub = command("deliver", _deliver, "carry landed census archives into a published store")
+    sub.add_argument("--after-file", type=int, metavar="FILE_ID", help="skip the files up to this")
+
     load = command("load", _load, "build a whole store from landed files alone", True)
     education = command("education", _education, "from archives to school and area documents", True)
     education.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)

@@ -13,7 +13,9 @@ from tractwise.operators.merge import FieldRules
 from tractwise.operators.relational import project, union_all
 from tractwise.plans.area_documents import AreaDocuments
 from tractwise.plans.education.areas import (
+    MEMBERS,
     AreaInputs,
+    declared_members,
     declared_metrics,
     inputs_from_tables,
     municipality_rows,
@@ -93,26 +95,30 @@ def education_block() -> Sql:
     return record(fields)
 
 
-def publish_level(
-    level: str, inputs: AreaInputs, warehouse: Warehouse, documents: AreaDocuments
+def load_level(
+    level: str, inputs: AreaInputs, warehouse: Warehouse, documents: AreaDocuments, folder: str
 ) -> DataFrame:
     """Write one level's metrics with outlines for maps, load them, and return them as stored."""
     areas = inputs.areas.where(f"nivel = '{level}'")
     if level == MUNICIPALITY:
-        rows, reports = municipality_rows(inputs.facts, areas), []
+        rows = municipality_rows(inputs.facts, areas)
     else:
-        members = inputs.members.where(f"nivel = '{level}'")
-        rows = placed_rows(inputs.facts, members, areas)
-        reports = [partial(report_placement, warehouse.report, level, inputs.facts, members)]
+        rows = placed_rows(inputs.facts, inputs.members.where(f"nivel = '{level}'"), areas)
+    stored = warehouse.write(f"{folder}/{level}", fit_for_maps(rows, level), **OUTLINE_COUNTS)
+    updates = project(stored, *AREA_KEY, educacao=education_block(), **_ROOT_FIELDS[level])
+    documents.upsert(level, updates, _RULES[level])
+    return stored
 
-    def write_and_load() -> DataFrame:
-        name = f"gold/education/{level}"
-        stored = warehouse.write(name, fit_for_maps(rows, level), **OUTLINE_COUNTS)
-        updates = project(stored, *AREA_KEY, educacao=education_block(), **_ROOT_FIELDS[level])
-        documents.upsert(level, updates, _RULES[level])
-        return stored
 
-    return run_together(warehouse.spark, [write_and_load, *reports])[0]
+def publish_level(
+    level: str, inputs: AreaInputs, warehouse: Warehouse, documents: AreaDocuments
+) -> DataFrame:
+    """``load_level`` for all schools, with a report on how many of them could be placed."""
+    actions = [partial(load_level, level, inputs, warehouse, documents, "gold/education")]
+    if level != MUNICIPALITY:
+        members = inputs.members.where(f"nivel = '{level}'")
+        actions.append(partial(report_placement, warehouse.report, level, inputs.facts, members))
+    return run_together(warehouse.spark, actions)[0]
 
 
 def education_overview(documents: AreaDocuments) -> DataFrame:
@@ -133,7 +139,11 @@ def _publish_from_tables(
     inputs = inputs_from_tables(tables, warehouse, levels)
     documents = AreaDocuments(tables, warehouse)
     loads = [partial(publish_level, level, inputs, warehouse, documents) for level in levels]
-    return run_together(spark, loads), documents
+    if levels == LEVELS:
+        # A later delivery finds here which areas it has to recompute.
+        members = union_all([inputs.members, declared_members(inputs.facts)])
+        loads.append(partial(warehouse.write, MEMBERS, members))
+    return run_together(spark, loads)[: len(levels)], documents
 
 
 def education_by_municipality(
