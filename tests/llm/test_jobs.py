@@ -12,9 +12,12 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tests.llm.test_jaccard_join import by_all_pairs
 from tests.llm.test_near_duplicates import fingerprint
 from tests.llm.test_quality import COUNTS, counts
+from tests.llm.test_ranked_search import by_scoring_all
 from tests.llm.test_warc import digest
+from tests.llm.texts import unordered
 from tests.support import keyed
 from tractwise.llm import jobs
 from tractwise.llm.files import tokenizer_file
@@ -114,3 +117,18 @@ def test_articles(run, pages):
 def test_articles_are_found_without_any_telling_tag_or_class(pages):
     bare = [re.sub(r"<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in pages]
     assert list(map(main_text, bare)) == list(map(article_of, pages))
+
+
+def ids_and_texts(folder, table: str) -> list[tuple]:
+    columns = pq.read_table(folder / f"{table}.parquet").to_pydict()
+    return list(zip(next(iter(columns.values())), columns["text"]))
+
+
+def test_best_documents_of_the_benchmark_items(spark, folder):
+    tables = (ids_and_texts(folder, name) for name in ("documents", "benchmark"))
+    assert unordered(jobs.search_benchmark_items(spark, str(folder))) == by_scoring_all(*tables, 20)
+
+
+def test_groups_of_similar_documents(spark, folder):
+    expected = by_all_pairs(ids_and_texts(folder, "documents"), length=3, percent=90)
+    assert unordered(jobs.join_similar_documents(spark, str(folder))) == expected
