@@ -6,16 +6,16 @@ from tractwise.llm.corpus import bound
 # Passages start at every word of four or five characters, so an edit moves no other passage.
 _PASSAGE_START = "(?= [^ ]{4,5} )"
 _ANCHOR_CHARS = 20
-_QUICK_CHARS = 500
+_QUICK_CHARS = 400
 _PIECE_CHARS = 200
 
 
 def within_edits(a: Sql, b: Sql, allowed: Sql) -> Sql:
     """Whether the edit distance of two texts without line feeds is at most ``allowed``.
 
-    That takes quadratic time, so cheaper upper bounds get the chance to say yes first: replacing
-    the words that differ, editing only the gaps between the passages that two long texts share,
-    and staying in a narrow band around the diagonal.
+    That takes quadratic time, so what both texts begin and end with is taken off, and cheaper upper
+    bounds get the chance to say yes first: replacing the words that differ, editing only the gaps
+    between the passages that two long texts share, and staying in a narrow band.
     """
 
     def affordable(left: Sql, right: Sql, cost: Sql) -> Sql:
@@ -25,13 +25,25 @@ def within_edits(a: Sql, b: Sql, allowed: Sql) -> Sql:
     by_words = affordable(f"split({a}, ' ')", f"split({b}, ' ')", "greatest(len(x), len(y)) + 1")
     by_gaps = affordable("sides[0].gaps", "sides[1].gaps", _piece_by_piece("x", "y"))
     same_anchors = "size(sides[0].anchors) > 0 AND sides[0].anchors = sides[1].anchors"
-    anchored = bound("sides", _anchored(a, b), f"{same_anchors} AND {by_gaps}")
-    return any_of([
-        by_words,
-        f"len({a}) > {_QUICK_CHARS} AND {anchored}",
-        f"levenshtein({a}, {b}, int({allowed} / 4)) >= 0",
-        f"levenshtein({a}, {b}, {allowed}) >= 0",
+    anchored = bound("sides", _anchored("core.a", "core.b"), f"{same_anchors} AND {by_gaps}")
+    narrowly = f"levenshtein(core.a, core.b, int({allowed} / 4)) >= 0"
+    by_cores = any_of([
+        f"greatest(len(core.a), len(core.b)) <= {allowed}",
+        f"len(core.a) > {_QUICK_CHARS} AND ({anchored} OR {narrowly})",
+        f"levenshtein(core.a, core.b, {allowed}) >= 0",
     ])
+    backwards = _after_common_start(f"reverse({a})", f"reverse({b})")
+    cores = bound("ends", backwards, _after_common_start("reverse(ends.a)", "reverse(ends.b)"))
+    return any_of([by_words, bound("core", cores, by_cores)])
+
+
+def _after_common_start(a: Sql, b: Sql) -> Sql:
+    """Both texts, as ``a`` and ``b``, from the first character in which they differ."""
+    halvings = f"sequence(int(log2(least(len({a}), len({b})) + 1)), 0, -1)"
+    longer = "same + shiftleft(1, power)"
+    step = f"(same, power) -> IF(left({a}, {longer}) = left({b}, {longer}), {longer}, same)"
+    rests = f"same -> struct(substring({a}, same + 1) AS a, substring({b}, same + 1) AS b)"
+    return f"aggregate({halvings}, 0, {step}, {rests})"
 
 
 def _anchored(a: Sql, b: Sql) -> Sql:
