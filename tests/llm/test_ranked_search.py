@@ -1,7 +1,6 @@
 """Ranked search against scoring every document for every query."""
 
 import math
-import random
 import re
 from collections import Counter
 
