@@ -7,6 +7,7 @@ import pytest
 
 from tests.files import csv_text, zipped
 from tests.support import assert_same_rows, frame, keyed, records
+from tractwise.cli import main
 from tractwise.plans.ingest.audit import landed_archive_audit
 from tractwise.plans.ingest.boundaries import boundary_ingest
 from tractwise.plans.ingest.census_themes import census_theme_ingest
@@ -91,3 +92,11 @@ def test_failing_storage_is_not_taken_for_a_damaged_file(monkeypatch):
     with pytest.raises(byte_ranges.StorageFailure) as failure:
         byte_ranges.open_bytes({"location": "somewhere", "size_bytes": 1})
     assert not isinstance(failure.value, DAMAGE)
+
+
+def test_the_command_takes_a_listing_in_csv(warehouse, tmp_path):
+    (tmp_path / "a.json").write_text('[{"cep": 1}]')
+    (listing := tmp_path / "listing.csv").write_text("file_id,file_path,kind\n7,a.json,postal\n")
+    folders = ["--data", str(tmp_path), "--warehouse", warehouse.root]
+    assert main(["ingest", str(listing), *folders]) == 0
+    assert warehouse.read("gold/ingest_ledger").first()[:5] == (7, "postal", 12, "ok", 1)

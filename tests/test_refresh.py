@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same_rows, duckdb_views, keyed, records
 from tractwise import crosscheck
+from tractwise.cli import main
 from tractwise.plans.education import refresh
 from tractwise.plans.education.publishing import publish_education_areas
 from tractwise.plans.education.refresh import (
@@ -87,3 +88,9 @@ def test_deliveries_end_like_a_whole_load(
         for name in PUBLISHED:
             counts = figures[f"published/{name}"]
             assert (counts["inserted"], counts["modified"], counts["rewritten_parts"]) == (0, 0, [])
+
+
+def test_the_command_refuses_a_store_that_was_never_loaded(sample_data, warehouse, capsys):
+    folders = ["--data", str(sample_data / "sf0.001"), "--warehouse", warehouse.root]
+    assert main(["deliver", *folders, "--after-file", "3"]) == 1
+    assert "members is missing" in capsys.readouterr().out

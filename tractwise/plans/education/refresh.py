@@ -68,10 +68,12 @@ def apply_delivery(delivery: DataFrame, tables: Tables, warehouse: Warehouse) ->
     together = partial(run_together, warehouse.spark)
     members, delivery = warehouse.read(MEMBERS), staged(delivery)
     census, placed = tables.read("school_census"), _placed(delivery, tables, warehouse)
+    holders = [_of(members, delivery), placed]
     if (earlier := warehouse.published(DELIVERED)) is not None:
         census = _revised(census, earlier, earlier.drop("areas"))
         members = _revised(members, earlier, earlier.selectExpr(*_SCHOOL, "inline(areas)"))
-    touched = union_all([_of(members, delivery), placed]).select(*AREA_KEY).distinct()
+        holders.append(_of(members, delivery))
+    touched = union_all(holders).select(*AREA_KEY).distinct()
     members = _revised(members, delivery, placed)
     members = checkpoint(lookup(members, touched, AREA_KEY, "left_semi"))
     census = _revised(census, delivery, delivery)
