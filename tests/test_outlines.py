@@ -2,109 +2,190 @@
 
 import math
 import random
+from fractions import Fraction
 
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tests import geometry
 from tests.geometry import areas, assert_thinned, blob, box
-from tests.support import keyed
-from tractwise.operators.outlines import audited, repaired, simplified, with_area
-from tractwise.operators.outlines.audit import audit_batch
-from tractwise.operators.outlines.repair import area_batch, repair_batch
-from tractwise.operators.outlines.simplify import simplify_batch
+from tests.support import frame, keyed
+from tractwise.functions.plane import turn
+from tractwise.operators.lineage import staged
+from tractwise.operators.outlines import audit, audited, repaired, simplified, with_area
+from tractwise.operators.outlines.contacts import CELL, drawn_edges, in_cells
 
 BOW_TIE = [[[[0, 0], [4, 4], [4, 0], [0, 4], [0, 0]]]]
+NESTED = [[box(0, 0, 9, 9)[:-1]], [box(1, 1, 8, 8), box(3, 3, 4, 4)], [box(2, 2, 7, 7)]]
+RETRACED_TRIANGLE = [[[
+    *([-35.0923, -7.1846], [-35.0945, -7.189], [-35.0998, -7.1996], [-35.0972, -7.1944]),
+    *([-35.095, -7.19], [-35.0982, -7.1964], [-35.0996, -7.1992], [-35.0908, -7.1816]),
+    *([-35.08, -7.2], [-35.0923, -7.1846]),
+]]]
 
 # On a coarse lattice, random rings touch, overlap and run through each other's vertices.
 LATTICE = st.integers(0, 5).map(lambda step: -35 + step / 1024)
 DECIMALS = st.integers(0, 9_999).map(lambda step: round(-35 + step / 1e6, 6))
 # Around zero, differences of decimals are rounded, and points that look collinear are not quite.
 EQUATOR = st.integers(-3, 3).map(lambda step: step / 10)
-thorough = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
 
-def batches(coordinate):
+def examples(strategy, count: int) -> list:
+    """The same draws in every run, gathered so that one Spark job can take them all."""
+    drawn = []
+
+    @settings(
+        max_examples=count,
+        deadline=None,
+        derandomize=True,
+        database=None,
+        suppress_health_check=[HealthCheck.too_slow],
+    )
+    @given(strategy)
+    def draw(example):
+        drawn.append(example)
+
+    draw()
+    return drawn
+
+
+def scribbles(coordinate):
     ring = st.lists(st.lists(coordinate, min_size=2, max_size=2), max_size=8)
     polygon = st.lists(ring | ring.map(lambda open_ring: open_ring + open_ring[:1]), max_size=2)
-    return st.lists(st.lists(polygon, min_size=1, max_size=2), min_size=1, max_size=3)
+    outline = st.lists(polygon, min_size=1, max_size=2)
+    return outline.filter(lambda polygons: any(geometry.rings_of(polygons)))
+
+
+@st.composite
+def retraced_borders(draw):
+    """A triangle, one side of which is run up and down through many vertices."""
+    vertices = draw(st.integers(5, 200))
+    origin = draw(st.sampled_from([(-35.1, -7.2), (-32.01, -0.01), (0.0, 0.0), (179.0, 63.99)]))
+    step = draw(st.tuples(st.integers(1, 7), st.integers(-7, 7)))
+    rng = draw(st.randoms(use_true_random=False))
+
+    def at(along: int, aside: int = 0) -> list[float]:
+        east, north = along * step[0], along * step[1] + aside
+        return [round(origin[0] + east / 1e4, 4), round(origin[1] + north / 1e4, 4)]
+
+    side = [at(n) for n in (40, *rng.sample(range(300), vertices - 4), 250)]
+    return [[[*side, at(99, 500), at(40)]]]
+
+
+@st.composite
+def tiny_tangles(draw):
+    """A triangle with a knot of a few last digits in one corner."""
+    offset = st.lists(st.integers(-6, 6), min_size=2, max_size=2)
+    offsets = draw(st.lists(offset, min_size=4, max_size=14))
+    tangle = [[-35 + x * math.ulp(35) * 9, -8 + y * math.ulp(7) * 9] for x, y in offsets]
+    return [[[*tangle, [-34, -8], [-35, -7]]]]
+
+
+@pytest.fixture(scope="module")
+def drawn() -> dict[str, list]:
+    families = {
+        "scribble-lattice": examples(scribbles(LATTICE), 300),
+        "scribble-decimals": examples(scribbles(DECIMALS), 150),
+        "scribble-equator": examples(scribbles(EQUATOR), 150),
+        "retraced": examples(retraced_borders(), 40),
+        "tangle": examples(tiny_tangles(), 150),
+        "triangle": [RETRACED_TRIANGLE],
+        "nested": [NESTED],
+    }
+    return {
+        f"{family}-{number}": outline
+        for family, outlines in families.items()
+        for number, outline in enumerate(outlines)
+    }
 
 
-def column(outlines: list) -> pa.Array:
-    """A slice of a longer array, as tasks may get one."""
-    nested = pa.list_(pa.list_(pa.list_(pa.list_(pa.float64()))))
-    return pa.array([BOW_TIE, *outlines], nested).slice(1)
+@pytest.fixture(scope="module")
+def layer(spark, drawn):
+    return staged(areas(spark, drawn))
 
 
-@thorough
-@given(batches(LATTICE) | batches(DECIMALS) | batches(EQUATOR))
-def test_audit_finds_what_comparing_all_edges_finds(outlines):
-    assert audit_batch(column(outlines)).to_pylist() == list(map(geometry.faults, outlines))
+@pytest.fixture(scope="module")
+def repairs(drawn, layer):
+    """For the start of a family's name: each outline before and after repair, and its status."""
+    found = keyed(repaired(layer), "code")
+    return lambda family: [
+        (before, found[code]["geometria"]["coordinates"], found[code]["repair_status"])
+        for code, before in drawn.items()
+        if code.startswith(family)
+    ]
 
 
-@thorough
-@given(batches(LATTICE) | batches(DECIMALS) | batches(EQUATOR))
-def test_repair_gives_valid_outlines_around_the_same_ground(outlines):
-    coordinates, statuses = (array.to_pylist() for array in repair_batch(column(outlines)))
-    for before, after, status in zip(outlines, coordinates, statuses):
+def is_valid(polygons: list) -> bool:
+    return not any(geometry.faults(polygons).values())
+
+
+def test_turns_are_exact_for_points_that_are_nearly_on_a_line(spark):
+    rng, triangles = random.Random(3), []
+    for _ in range(2_000):
+        ax, ay, bx, by = (rng.randint(-30, 30) / 10 for _ in range(4))
+        along = rng.randint(-10, 20) / 10
+        triangles.append((ax, ay, bx, by, ax + along * (bx - ax), ay + along * (by - ay)))
+    corners = [(f"x{n}", f"y{n}") for n in range(3)]
+    table = frame(spark, ", ".join(f"{x} double, {y} double" for x, y in corners), triangles)
+    for *numbers, found in table.selectExpr("*", turn(*corners)).collect():
+        exact = list(map(Fraction, numbers))
+        area = geometry.turn(exact[:2], exact[2:4], exact[4:])
+        assert found == (area > 0) - (area < 0)
+
+
+def test_audit_finds_what_comparing_all_edges_finds(drawn, layer):
+    found = keyed(audited(layer.where("code LIKE 'scribble%' OR code LIKE 'tangle%'")), "code")
+    assert len(found) == sum(code.startswith(("scribble", "tangle")) for code in drawn)
+    for code, row in found.items():
+        expected = geometry.faults(drawn[code])
+        assert {fault: row[fault] for fault in expected} == expected
+        assert row["is_valid"] == (not any(expected.values()))
+
+
+def test_repair_gives_valid_outlines_around_the_same_ground(repairs):
+    for before, after, status in repairs("scribble"):
         area = geometry.enclosed_area(before)
-        if not any(geometry.faults(before).values()):
+        if is_valid(before):
             assert (status, after) == ("valid", before)
         elif not area:
             assert (status, after) == ("failed", before)
         else:
-            assert status == "repaired" and not any(geometry.faults(after).values())
+            assert status == "repaired" and is_valid(after), before
             # Drawing both on top of each other leaves only the ground on which they differ.
             assert geometry.enclosed_area(before + after) <= area / 10**6
 
 
-@thorough
-@given(batches(LATTICE) | batches(DECIMALS) | batches(EQUATOR))
-def test_area_is_that_of_the_enclosed_ground(outlines):
-    expected = [float(geometry.enclosed_area(outline)) for outline in outlines]
-    assert area_batch(column(outlines)).to_pylist() == pytest.approx(expected, rel=1e-6, abs=1e-15)
+def test_area_is_that_of_the_enclosed_ground(drawn, layer):
+    for code, row in keyed(with_area(layer.where("code LIKE 'scribble%'")), "code").items():
+        expected = float(geometry.enclosed_area(drawn[code]))
+        assert row["area_deg2"] == pytest.approx(expected, rel=1e-6, abs=1e-15)
 
 
-def test_a_triangle_whose_slanted_side_is_retraced():
-    ring = [[-35.0923, -7.1846], [-35.0945, -7.189], [-35.0998, -7.1996], [-35.0972, -7.1944]]
-    ring += [[-35.095, -7.19], [-35.0982, -7.1964], [-35.0996, -7.1992], [-35.0908, -7.1816]]
-    coordinates, statuses = repair_batch(column([[[[*ring, [-35.08, -7.2], ring[0]]]]]))
-    assert statuses.to_pylist() == ["repaired"]
-    assert not any(geometry.faults(coordinates[0].as_py()).values())
-    assert area_batch(coordinates).to_pylist() == [pytest.approx(3.0e-5)]
+def test_a_triangle_whose_slanted_side_is_retraced(repairs):
+    ((_, after, status),) = repairs("triangle")
+    assert status == "repaired" and is_valid(after)
+    assert float(geometry.enclosed_area(after)) == pytest.approx(3.0e-5)
 
 
-@settings(max_examples=40, deadline=None, derandomize=True, database=None)
-@given(
-    st.integers(5, 200),
-    st.sampled_from([(-35.1, -7.2), (-32.01, -0.01), (0.0, 0.0), (179.0, 63.99)]),
-    st.tuples(st.integers(1, 7), st.integers(-7, 7)),
-    st.randoms(use_true_random=False),
-)
-def test_retraced_borders_cancel_without_growing(vertices, origin, step, rng):
-    def at(along: int, aside: int = 0) -> list[float]:
-        east, north = along * step[0], along * step[1] + aside
-        return [round(origin[0] + east / 1e4, 4), round(origin[1] + north / 1e4, 4)]
-
-    ring = [at(n) for n in (40, *rng.sample(range(300), vertices - 4), 250)] + [at(99, 500), at(40)]
-    coordinates, _ = repair_batch(column([[[ring]]]))
-    after, triangle = coordinates[0].as_py(), [[ring[-3:]]]
-    assert not any(audit_batch(coordinates)[0].as_py().values())
-    assert sum(map(len, geometry.rings_of(after))) <= 2 * vertices
-    expected = float(geometry.enclosed_area(triangle))
-    assert area_batch(coordinates)[0].as_py() == pytest.approx(expected)
-    assert area_batch(column([after + triangle]))[0].as_py() < 1e-12
+def test_retraced_borders_cancel_without_growing(spark, repairs):
+    outlines, expected = {}, {}
+    for number, (((ring,),), after, _) in enumerate(repairs("retraced")):
+        assert sum(map(len, geometry.rings_of(after))) <= 2 * len(ring)
+        triangle = [[ring[-3:]]]
+        outlines |= {f"after-{number}": after, f"difference-{number}": after + triangle}
+        expected[number] = float(geometry.enclosed_area(triangle))
+    found = keyed(with_area(audited(areas(spark, outlines))), "code")
+    for number, area in expected.items():
+        assert found[f"after-{number}"]["is_valid"]
+        assert found[f"after-{number}"]["area_deg2"] == pytest.approx(area)
+        assert found[f"difference-{number}"]["area_deg2"] < 1e-12
 
 
-@thorough
-@given(st.lists(st.lists(st.integers(-6, 6), min_size=2, max_size=2), min_size=4, max_size=14))
-def test_a_tangle_of_a_few_last_digits_is_repaired_too(offsets):
-    tangle = [[-35 + x * math.ulp(35) * 9, -8 + y * math.ulp(7) * 9] for x, y in offsets]
-    (after,) = repair_batch(column([[[[*tangle, [-34, -8], [-35, -7]]]]]))[0].to_pylist()
-    assert not any(geometry.faults(after).values())
-    assert float(geometry.enclosed_area(after)) == pytest.approx(0.5)
+def test_a_tangle_of_a_few_last_digits_is_repaired_too(repairs):
+    for _, after, _ in repairs("tangle"):
+        assert is_valid(after)
+        assert float(geometry.enclosed_area(after)) == pytest.approx(0.5)
 
 
 def douglas_peucker_size(ring: list, tolerance: float) -> int:
@@ -117,16 +198,17 @@ def douglas_peucker_size(ring: list, tolerance: float) -> int:
     ) - 1
 
 
-@thorough
-@given(batches(LATTICE), st.sampled_from([0.0005, 0.002, 1.0]))
-def test_simplified_outlines_stay_valid_and_close(outlines, tolerance):
-    thinned = simplify_batch(column(outlines), pa.array([tolerance] * len(outlines))).to_pylist()
-    for before, after in zip(outlines, thinned):
-        if any(geometry.faults(before).values()):
-            assert after == before
+def test_simplified_outlines_stay_valid_and_close(drawn, layer):
+    tried = layer.where("code LIKE 'scribble%'").selectExpr(
+        "*", "explode(array(0.0005D, 0.002D, 1D)) AS tolerance"
+    )
+    for row in simplified(tried, "tolerance").collect():
+        before, after = drawn[row["code"]], row["geometria"]["coordinates"]
+        if is_valid(before):
+            assert is_valid(after)
+            assert_thinned(before, after, row["tolerance"])
         else:
-            assert not any(geometry.faults(after).values())
-            assert_thinned(before, after, tolerance)
+            assert after == before
 
 
 def test_simplification_is_about_as_short_as_douglas_peucker(spark):
@@ -170,7 +252,19 @@ def test_repair_statuses_and_repeating_a_repair(spark):
     assert all(twice[code]["geometria"] == found[code]["geometria"] for code in outlines)
 
 
-def test_repair_keeps_holes_with_their_shells_and_islands_apart():
-    nested = [[box(0, 0, 9, 9)[:-1]], [box(1, 1, 8, 8), box(3, 3, 4, 4)], [box(2, 2, 7, 7)]]
-    (polygons,) = repair_batch(column([nested]))[0].to_pylist()
+def test_repair_keeps_holes_with_their_shells_and_islands_apart(repairs):
+    ((_, polygons, _),) = repairs("nested")
     assert sorted([min(ring)[0] for ring in polygon] for polygon in polygons) == [[0, 1], [2, 3]]
+
+
+def test_a_long_outline_is_searched_in_many_small_cells_and_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(audit, "_BROADCAST_CONTACTS", 0)
+    angles = [math.tau * step / 20_000 for step in range(20_000)]
+    circle = [[-35 + math.cos(angle), -7 + math.sin(angle)] for angle in angles]
+    spike = [[-37, -9], [-33, -5], [-33, -5.1], [-37, -9]]
+    outlines = {"round": [[circle + circle[:1]]], "pierced": [[circle + circle[:1]], [spike]]}
+    inspected = audit.inspect(areas(spark, outlines)).outlines
+    assert dict(inspected.select("code", "_crosses").collect()) == {"round": False, "pierced": True}
+    cells = in_cells(drawn_edges(inspected.where("code = 'pierced'"))).groupBy(*CELL).count()
+    fullest, filed = cells.selectExpr("max(count)", "sum(count)").first()
+    assert fullest <= 12 and filed < 30_000

@@ -1,7 +1,12 @@
 """Audit, simplify, repair and measure the ``geometria`` column of a table of areas.
 
-An outline depends on no other, so these operators need no shuffle: each task works through its
-Arrow batches with NumPy. Shapes must be usable or null, as ``spatial.with_extent`` leaves them.
+Outlines are taken apart into edges. Joins on grid cells find where those cross or touch
+(``contacts``), and joins and aggregates cut and cancel them (``noding``). Two steps need the whole
+outline that they return in one row, and run on NumPy: stringing the remaining edges into rings
+(``tracing``) and thinning rings (``simplify``).
+
+Shapes must be usable or null, as ``spatial.with_extent`` leaves them. They need no key. Each
+operator stores its input in the shared checkpoint folder when it is called.
 """
 
 from collections.abc import Callable
@@ -10,16 +15,28 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractwise.functions.geo import COORDINATES_TYPE, multi_polygon
-from tractwise.operators.outlines.audit import audit_batch
-from tractwise.operators.outlines.repair import area_batch, oriented_batch, repair_batch
+from tractwise.functions.geo import COORDINATES_TYPE, multi_polygon, vertices_of
+from tractwise.functions.plane import side
+from tractwise.functions.sql import Sql, any_of, array, identifier, literal
+from tractwise.operators.outlines.audit import FAULTS, IS_FAULTY, inspect
+from tractwise.operators.outlines.contacts import EDGE, OUTLINE
+from tractwise.operators.outlines.noding import moved_vertices, noded_edges
 from tractwise.operators.outlines.simplify import simplify_batch
-from tractwise.operators.relational import project
+from tractwise.operators.outlines.tracing import trace_batch
+from tractwise.operators.relational import aggregate, never_broadcast, project, union_all
 
 # The working arrays are several times the size of the outlines, so a batch is taken in slices.
 _OUTLINES_PER_SLICE = 500
 
-_FAULTS_TYPE = "struct<open_rings: int, repeated_vertices: int, flat_rings: int, crosses: boolean>"
+_VERTICES = vertices_of("geometria")
+# Anything but one simple ring. Vertices whose hashes collide only cost a needless redrawing.
+_IS_INTRICATE = "geometria IS NOT NULL AND " + any_of([
+    f"{IS_FAULTY} OR _touches",
+    "size(flatten(geometria.coordinates)) > 1",
+    f"size(array_distinct(transform({_VERTICES}, vertex -> xxhash64(vertex[0], vertex[1]))))"
+    f" < size({_VERTICES}) - 1",
+])
+_ORIENTED = "coalesce(_redrawn, geometria.coordinates)"
 
 
 def audited(shapes: DataFrame) -> DataFrame:
@@ -28,11 +45,12 @@ def audited(shapes: DataFrame) -> DataFrame:
     The faults are a missing geometry, rings that are open or have under three distinct vertices,
     vertices that repeat the one before, and edges that cross away from their ends.
     """
-    faults = shapes.withColumn("_faults", _per_outline(audit_batch, _FAULTS_TYPE))
     return project(
-        faults.selectExpr(*shapes.columns, "geometria IS NULL AS no_geometry", "_faults.*"),
-        "*",
-        is_valid="NOT (no_geometry OR crosses OR open_rings + repeated_vertices + flat_rings > 0)",
+        inspect(shapes).outlines,
+        *map(identifier, shapes.columns),
+        no_geometry="geometria IS NULL",
+        **{fault: f"_{fault}" for fault in FAULTS},
+        is_valid=f"geometria IS NOT NULL AND NOT {IS_FAULTY}",
     )
 
 
@@ -42,56 +60,91 @@ def simplified(shapes: DataFrame, tolerance: float | str) -> DataFrame:
     ``tolerance`` is a number or an expression. A valid outline keeps all its rings and stays
     valid; an invalid one is left for ``repaired``.
     """
-    thinned = _per_outline(simplify_batch, COORDINATES_TYPE, F.expr(f"double({tolerance})"))
-    return project(
-        shapes.withColumn("_thinned", thinned),
-        "* EXCEPT (geometria, _thinned)",
-        geometria=multi_polygon("_thinned"),
-    )
+    thinned = _thinned(inspect(shapes).outlines, f"IF({IS_FAULTY}, NULL, double({tolerance}))")
+    return thinned.selectExpr(*_attributes(shapes), "geometria")
 
 
 def repaired(shapes: DataFrame, tolerance: float = 0.0) -> DataFrame:
     """Redraw invalid outlines around the same ground, and tell what was done in ``repair_status``.
 
     The status is ``absent``, ``valid``, ``repaired``, or ``failed`` for an outline that encloses
-    nothing and is left as it was. With a ``tolerance``, the same pass also does ``simplified``.
+    nothing and is left as it was. With a ``tolerance``, the result is also ``simplified``.
     """
-
-    def mend(coordinates: pa.Array) -> pa.Array:
-        coordinates, status = repair_batch(coordinates)
-        if tolerance:
-            coordinates = simplify_batch(coordinates, pa.repeat(tolerance, len(coordinates)))
-        return pa.StructArray.from_arrays([coordinates, status], ["coordinates", "status"])
-
-    mended = _per_outline(mend, f"struct<coordinates: {COORDINATES_TYPE}, status: string>")
-    return project(
-        shapes.withColumn("_mended", mended),
-        "* EXCEPT (geometria, _mended)",
-        geometria=multi_polygon("_mended.coordinates"),
-        repair_status="_mended.status",
+    has_ground = "array_size(_redrawn) > 0"
+    mended = project(
+        _redrawn(shapes, IS_FAULTY),
+        *_attributes(shapes),
+        geometria=multi_polygon(f"IF({has_ground}, _redrawn, geometria.coordinates)"),
+        repair_status="CASE WHEN geometria IS NULL THEN 'absent' WHEN _redrawn IS NULL THEN 'valid'"
+        f" WHEN {has_ground} THEN 'repaired' ELSE 'failed' END",
     )
+    if not tolerance:
+        return mended
+    return _thinned(mended, f"IF(repair_status = 'failed', NULL, {literal(float(tolerance))})")
 
 
 def with_area(shapes: DataFrame) -> DataFrame:
     """Add ``area_deg2``, the plane area of the points inside each outline."""
-    return shapes.withColumn("area_deg2", _per_outline(area_batch, "double"))
+    return project(
+        _redrawn(shapes, _IS_INTRICATE),
+        *map(identifier, shapes.columns),
+        area_deg2=f"abs({_signed_area(_ORIENTED)})",
+    )
 
 
 def oriented(shapes: DataFrame) -> DataFrame:
     """Draw each outline with its ground on one side: the left if ``signed_deg2`` is positive."""
-    result_type = f"struct<coordinates: {COORDINATES_TYPE}, signed_deg2: double>"
     return project(
-        shapes.withColumn("_turned", _per_outline(oriented_batch, result_type)),
-        "* EXCEPT (geometria, _turned)",
-        geometria=multi_polygon("_turned.coordinates"),
-        signed_deg2="_turned.signed_deg2",
+        _redrawn(shapes, _IS_INTRICATE),
+        *_attributes(shapes),
+        geometria=multi_polygon(_ORIENTED),
+        signed_deg2=_signed_area(_ORIENTED),
     )
 
 
-def _per_outline(function: Callable, result_type: str, *arguments: Column) -> Column:
+def _redrawn(shapes: DataFrame, wanted: Sql) -> DataFrame:
+    """Add ``_redrawn``: simple rings around the ground of the wanted outlines, else null.
+
+    The others pass by all joins.
+    """
+    outlines, contacts = inspect(shapes)
+    chosen = outlines.where(wanted)
+    edges = project(noded_edges(chosen, contacts), OUTLINE, edge=array(EDGE))
+    gathered = aggregate(
+        union_all([edges, moved_vertices(chosen)]),
+        [OUTLINE],
+        edges="sort_array(collect_list(edge))",
+        moves="sort_array(collect_list(move))",
+    )
+    rings = _per_outline(trace_batch, "edges", "moves").alias("_redrawn")
+    traced = gathered.where("size(edges) > 0").select(OUTLINE, rings)
+    drawn = chosen.join(never_broadcast(traced), OUTLINE, "left")
+    drawn = drawn.withColumn("_redrawn", F.expr("coalesce(_redrawn, array())"))
+    return union_all([drawn, outlines.where(f"NOT ({wanted})")])
+
+
+def _thinned(shapes: DataFrame, tolerance: Sql) -> DataFrame:
+    rings = _per_outline(simplify_batch, "geometria.coordinates", tolerance)
+    thinned = shapes.withColumn("_thinned", rings)
+    return thinned.withColumn("geometria", F.expr(multi_polygon("_thinned"))).drop("_thinned")
+
+
+def _signed_area(coordinates: Sql) -> Sql:
+    """The sum of the triangles between each edge and the first vertex of its ring."""
+    corners = ((f"{at}[0]", f"{at}[1]") for at in ("ring[0]", "get(ring, at - 1)", "vertex"))
+    triangles = f"transform(ring, (vertex, at) -> coalesce({side(*corners)}, 0D))"
+    doubled = f"flatten(transform(flatten({coordinates}), ring -> {triangles}))"
+    return f"aggregate({doubled}, 0D, (total, part) -> total + part) / 2"
+
+
+def _attributes(shapes: DataFrame) -> list[Sql]:
+    return [identifier(name) for name in shapes.columns if name != "geometria"]
+
+
+def _per_outline(function: Callable[..., pa.Array], *arguments: Sql) -> Column:
     def in_slices(*columns: pa.Array) -> pa.Array:
         starts = range(0, len(columns[0]), _OUTLINES_PER_SLICE)
         slices = ([column.slice(at, _OUTLINES_PER_SLICE) for column in columns] for at in starts)
         return pa.concat_arrays([function(*parts) for parts in slices])
 
-    return F.arrow_udf(in_slices, result_type)("geometria.coordinates", *arguments)
+    return F.arrow_udf(in_slices, COORDINATES_TYPE)(*map(F.expr, arguments))

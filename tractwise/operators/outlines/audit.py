@@ -1,41 +1,68 @@
-"""Find the faults of a batch of outlines."""
+"""The faults of outlines: those of single rings from the row itself, crossings from a join."""
 
-import numpy as np
-import pyarrow as pa
+from typing import NamedTuple
 
-from tractwise.operators.outlines.batch import Outlines, meetings, run_ends
+from pyspark.sql import DataFrame
 
+from tractwise.functions.plane import Point, same_point
+from tractwise.functions.sql import Sql
+from tractwise.operators.lineage import observed, staged
+from tractwise.operators.outlines.contacts import OUTLINE, contacts, grid_of
+from tractwise.operators.relational import aggregate, project
 
-def audit_batch(coordinates: pa.Array) -> pa.Array:
-    """The faults of each outline, as a struct."""
-    found = faults(Outlines.of(coordinates))
-    return pa.StructArray.from_arrays(list(found.values()), names=list(found))
+FAULTS = ("open_rings", "repeated_vertices", "flat_rings", "crosses")
+IS_FAULTY = "(_crosses OR _open_rings + _repeated_vertices + _flat_rings > 0)"
 
+# With no more contacts than this, the outlines that have one, a number and two flags, are broadcast.
+_BROADCAST_CONTACTS = 500_000
 
-def faults(outlines: Outlines) -> dict[str, np.ndarray]:
-    """Per outline: its open rings, repeated vertices and flat rings, and whether edges cross."""
-    xy, outline, count = outlines.xy, outlines.outline, outlines.count_per_outline
-    everything = np.arange(len(xy))
-    first, last = run_ends(outlines.ring)
-    repeated = (xy[1:] == xy[:-1]).all(axis=1) & (np.diff(outlines.ring) == 0)
-    edge, _, proper = meetings(xy, xy[outlines.edge_ends(everything)], outline)
-    return {
-        "open_rings": count(outline[first][(xy[first] != xy[last]).any(axis=1)]),
-        "repeated_vertices": count(outline[1:][repeated]),
-        "flat_rings": count(outlines.outline_of_ring[is_flat(outlines, everything)]),
-        "crosses": count(outline[edge[proper]]) > 0,
-    }
+_RINGS = "flatten(geometria.coordinates)"
 
 
-def is_faulty(outlines: Outlines) -> np.ndarray:
-    """Per outline, whether it has any fault."""
-    return sum(faults(outlines).values()) > 0
+class Inspection(NamedTuple):
+    """Two stored tables, so that the steps that follow can each read a part of them."""
 
+    outlines: DataFrame
+    """The shapes with their number and grid, ``_`` and each of the ``FAULTS``, and ``_touches``."""
+    contacts: DataFrame
+    """Their edges that cross or touch."""
 
-def is_flat(outlines: Outlines, vertices: np.ndarray) -> np.ndarray:
-    """Per ring, whether fewer than three distinct points are among the ascending ``vertices``."""
-    for _ in range(2):
-        first, last = run_ends(outlines.ring[vertices])
-        leader = np.repeat(vertices[first], last - first + 1)
-        vertices = vertices[(outlines.xy[vertices] != outlines.xy[leader]).any(axis=1)]
-    return np.bincount(outlines.ring[vertices], minlength=len(outlines.outline_of_ring)) == 0
+
+def inspect(shapes: DataFrame) -> Inspection:
+    """Number the shapes and find their faults. While few have contacts, none is shuffled whole."""
+    numbered = staged(_with_ring_faults(shapes))
+    found, observation = observed(contacts(numbered))
+    found = staged(found)
+    flags = aggregate(found, [OUTLINE], _crosses="max(crosses)", _touches="max(stop.exact)")
+    flags = flags.hint("broadcast" if observation.get["rows"] <= _BROADCAST_CONTACTS else "merge")
+    outlines = numbered.join(flags, OUTLINE, "left").fillna(False, ["_crosses", "_touches"])
+    return Inspection(outlines, found)
+
+
+def _with_ring_faults(shapes: DataFrame) -> DataFrame:
+    step = " + ".join(f"abs(vertex[{axis}] - get(ring, at - 1)[{axis}])" for axis in (0, 1))
+    steps = f"flatten(transform({_RINGS}, ring -> transform(ring, (vertex, at) -> {step})))"
+    length = "aggregate(_steps, 0D, (total, step) -> total + coalesce(step, 0D))"
+    is_closed = same_point(_point("get(ring, 0)"), _point("try_element_at(ring, -1)"))
+    is_known = f"exists(seen, other -> {same_point(_point('other'), _point('vertex'))})"
+    first_three = (
+        "aggregate(ring, cast(array() AS array<array<double>>),"
+        f" (seen, vertex) -> IF(size(seen) = 3 OR {is_known}, seen, concat(seen, array(vertex))))"
+    )
+    return project(
+        project(shapes, "*", _steps=steps),
+        "* EXCEPT (_steps)",
+        f"monotonically_increasing_id() AS {OUTLINE}",
+        _grid=grid_of("geometria", f"try_divide({length}, size(_steps))"),
+        _open_rings=_count(_RINGS, f"ring -> NOT {is_closed}"),
+        _repeated_vertices=_count("_steps", "step -> step = 0"),
+        _flat_rings=_count(_RINGS, f"ring -> size({first_three}) < 3"),
+    )
+
+
+def _point(vertex: Sql) -> Point:
+    return f"{vertex}[0]", f"{vertex}[1]"
+
+
+def _count(items: Sql, test: Sql) -> Sql:
+    return f"coalesce(array_size(filter({items}, {test})), 0)"

@@ -1,4 +1,4 @@
-"""A batch of outlines as flat NumPy arrays, and the plane geometry that the operators share."""
+"""A batch of outlines as flat NumPy arrays, and the plane geometry of tracing and thinning."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,10 +39,6 @@ class Outlines:
             outline_of_ring,
         )
 
-    def count_per_outline(self, outlines: np.ndarray) -> np.ndarray:
-        """How often each outline's number occurs."""
-        return np.bincount(outlines, minlength=len(self.levels[0])).astype(np.int32)
-
     def keeping(self, keep: np.ndarray) -> pa.ListArray:
         """The column of coordinates with only the marked vertices."""
         outlines, polygons, rings, vertices = self.levels

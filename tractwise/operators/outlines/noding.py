@@ -1,130 +1,162 @@
-"""Cut the edges of one outline so that they meet only at their ends, in a fixed number of steps.
+"""Cut the edges of outlines until they meet only at their ends, in a fixed number of joins.
+
+Edges are first split at the vertices that lie on them, and pieces that are drawn an even number of
+times cancel, since they bound nothing. That settles an outline without crossings.
 
 A crossing has to be rounded, and pieces that bend to the rounded point could cross anew. Snap
 rounding (Hobby, 1999) rules that out: every vertex and crossing marks a pixel, and each edge is
-led through the centres of all marked pixels that it passes. Pixels are as small as doubles allow.
+led through the centres of all marked pixels that it passes. Pixels are as small as doubles allow,
+and are counted in whole numbers, whose products fit a decimal exactly.
 """
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable
-from fractions import Fraction
-from itertools import pairwise
-
-import numpy as np
-
-from tractwise.operators.outlines.batch import cross, meetings, nearby_edges, turn
-
-Point = tuple[float, float]
-Edge = tuple[Point, Point]
-
-# How far, in pixels, rounding its decimals can have moved a vertex off the edge it was drawn on.
-_DRAWN_ON_PIXELS = 4
-_HALF = Fraction(1, 2)
-
-
-def noded(edges: Iterable[Edge]) -> list[Edge]:
-    """Edges around the same ground that neither cross nor overlap nor end inside one another."""
-    edges = _uncancelled(edges)
-    if not edges:
-        return []
-    if not _crossing_pairs(edges):
-        return _split_at_vertices(edges, reach=0.0)
-    pixel = np.spacing(abs(np.array(edges)).max(axis=(0, 1)))
-    # A border that is retraced through other vertices would cross itself all along; so it cancels.
-    edges = _split_at_vertices(edges, _DRAWN_ON_PIXELS * pixel.max())
-    return _snap_rounded(edges, pixel) if edges else []
-
-
-def _uncancelled(edges: Iterable[Edge]) -> list[Edge]:
-    """The edges that bound something: not empty, and not drawn an even number of times."""
-    drawn = Counter((min(edge), max(edge)) for edge in edges if edge[0] != edge[1])
-    return [edge for edge, times in drawn.items() if times % 2]
-
-
-def _crossing_pairs(edges: list[Edge]) -> list[tuple[Edge, Edge]]:
-    ends = np.array(edges, float).reshape(-1, 2, 2)
-    first, second, proper = meetings(ends[:, 0], ends[:, 1], np.zeros(len(edges), int))
-    return [(edges[i], edges[j]) for i, j in zip(first[proper], second[proper])]
-
-
-def _vertices(edges: list[Edge]) -> list[Point]:
-    return list(dict.fromkeys(end for edge in edges for end in edge))
-
-
-def _points_beside(
-    edges: list[Edge], points: list[Point], reach: float
-) -> list[tuple[Edge, Point]]:
-    """Each edge with the points between its ends and within ``reach``; 0 means exactly on it."""
-    ends, spots = np.array(edges, float).reshape(-1, 2, 2), np.array(points, float).reshape(-1, 2)
-    starts, stops = np.vstack([ends[:, 0], spots - reach]), np.vstack([ends[:, 1], spots + reach])
-    found = []
-    for pairs in nearby_edges(starts, stops, np.zeros(len(starts), int)):
-        edge, spot = pairs.min(axis=0), pairs.max(axis=0) - len(edges)
-        edge, spot = (numbers[(edge < len(edges)) & (spot >= 0)] for numbers in (edge, spot))
-        a, b, c = ends[edge, 0], ends[edge, 1], spots[spot]
-        if reach:
-            near = abs(cross(b - a, c - a)) <= reach * np.hypot(*(b - a).T)
-        else:
-            near = turn(a, b, c) == 0
-        near &= (((c - a) * (b - a)).sum(axis=1) > 0) & (((c - b) * (a - b)).sum(axis=1) > 0)
-        found += [(edges[i], points[j]) for i, j in zip(edge[near], spot[near])]
-    return found
-
-
-def _led_through(edges: list[Edge], stops: Iterable[tuple[Edge, Point]]) -> list[Edge]:
-    inner = defaultdict(list)
-    for edge, point in stops:
-        inner[edge].append(point)
-    pieces = []
-    for start, end in edges:
-        east, north = end[0] - start[0], end[1] - start[1]
-        inner[start, end].sort(key=lambda p: (p[0] - start[0]) * east + (p[1] - start[1]) * north)
-        pieces += pairwise([start, *inner[start, end], end])
-    return _uncancelled(pieces)
-
-
-def _split_at_vertices(edges: list[Edge], reach: float) -> list[Edge]:
-    return _led_through(edges, _points_beside(edges, _vertices(edges), reach))
-
-
-def _snap_rounded(edges: list[Edge], pixel: np.ndarray) -> list[Edge]:
-    """Works in whole pixels. Vertices get their own coordinates back unless that tangles edges."""
-    width, height = pixel.tolist()
-    centre = {(x, y): (round(x / width), round(y / height)) for x, y in _vertices(edges)}
-    whole = _uncancelled((centre[start], centre[end]) for start, end in edges)
-    marked = list({*_vertices(whole), *(_crossing_pixel(*pair) for pair in _crossing_pairs(whole))})
-    near = _points_beside(whole, marked, reach=8.0)
-    snapped = _led_through(whole, (pair for pair in near if _passes_through(*pair)))
-
-    def in_degrees(originals: dict) -> list[Edge]:
-        return _uncancelled(
-            tuple(originals.get((x, y), (x * width, y * height)) for x, y in edge)
-            for edge in snapped
-        )
-
-    restored = in_degrees({at: vertex for vertex, at in centre.items()})
-    tangled = _crossing_pairs(restored) or _points_beside(restored, _vertices(restored), 0.0)
-    return in_degrees({}) if tangled else restored
-
-
-def _crossing_pixel(edge: Edge, other: Edge) -> Point:
-    (x1, y1), (x2, y2), (x3, y3), (x4, y4) = *edge, *other
-    along = Fraction(
-        (x3 - x1) * (y4 - y3) - (y3 - y1) * (x4 - x3), (x2 - x1) * (y4 - y3) - (y2 - y1) * (x4 - x3)
+from pyspark.sql import DataFrame
+
+from tractwise.functions.geo import vertices_of
+from tractwise.functions.plane import Point, same_point
+from tractwise.functions.sql import Sql, array, record
+from tractwise.operators.lineage import staged
+from tractwise.operators.outlines.contacts import (
+    CELL,
+    EDGE,
+    END,
+    OTHER_EDGE,
+    OTHER_END,
+    OTHER_START,
+    OUTLINE,
+    START,
+    boxes_touch,
+    drawn_edges,
+    in_cells,
+)
+from tractwise.operators.relational import aggregate, never_broadcast, project, union_all
+
+_PIXEL = {"x": "_grid.width", "y": "_grid.height"}
+
+
+def noded_edges(outlines: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Edges around the ground of some inspected outlines, each from its lesser end.
+
+    In an outline that crosses itself, a vertex also splits the edges that it only just misses. A
+    border that is retraced through other vertices then cancels, instead of crossing all along.
+    """
+    stops = contacts.where("stop IS NOT NULL").drop("crosses")
+    split = staged(_led_through(drawn_edges(outlines, "_crosses"), stops))
+    return union_all([split.where("NOT _crosses"), _snap_rounded(split.where("_crosses"))])
+
+
+def moved_vertices(outlines: DataFrame) -> DataFrame:
+    """Each vertex that rounding moves, as ``move``: its new coordinates and then its own."""
+    vertices = project(
+        outlines.where("_crosses"), OUTLINE, "_grid", vertex=f"explode({vertices_of('geometria')})"
+    )
+    spots = project(vertices, OUTLINE, "_grid", x="vertex[0]", y="vertex[1]")
+    centre = (_centred("x"), _centred("y"))
+    moved = spots.where(f"NOT {same_point(centre, ('x', 'y'))}")
+    return project(moved, OUTLINE, move=array([*centre, "x", "y"]))
+
+
+def _led_through(edges: DataFrame, stops: DataFrame) -> DataFrame:
+    """The pieces of the edges between their stops that are drawn an odd number of times."""
+    gathered = aggregate(
+        union_all([edges, stops]),
+        [OUTLINE, *EDGE],
+        times="count(_crosses)",
+        _crosses="max(_crosses)",
+        _grid="first(_grid, true)",
+        stops="collect_set(stop)",
+    )
+    eastward, northward = "stop.x * sign(x2 - x1)", "stop.y * sign(y2 - y1)"
+    progress = (
+        f"IF(abs(x2 - x1) >= abs(y2 - y1),"
+        f" array({eastward}, {northward}), array({northward}, {eastward}))"
+    )
+    in_order = (
+        "sort_array(transform(filter(stops, stop -> stop.exact OR _crosses),"
+        f" stop -> {record({'progress': progress, 'spot': 'array(stop.x, stop.y)'})})).spot"
+    )
+    kept = (OUTLINE, "_grid", "_crosses")
+    ways = project(gathered.where("times % 2 = 1"), *kept, *EDGE, via=in_order)
+    ends = "concat(array(array(x1, y1)), via), concat(via, array(array(x2, y2)))"
+    pieces = ways.selectExpr(*kept, f"inline(arrays_zip({ends})) AS (a, b)").where("a != b")
+    undirected = project(
+        pieces,
+        *kept,
+        x1="least(a, b)[0]",
+        y1="least(a, b)[1]",
+        x2="greatest(a, b)[0]",
+        y2="greatest(a, b)[1]",
+    )
+    counted = aggregate(undirected, [*kept, *EDGE], times="count(*)")
+    return counted.where("times % 2 = 1").drop("times")
+
+
+def _snap_rounded(edges: DataFrame) -> DataFrame:
+    """Both joins are on the cell, which holds all edges that pass any of its pixels."""
+    in_pixels = {name: _in_pixels(name) for name in EDGE}
+    filed = project(in_cells(edges), *CELL, "_grid", **in_pixels)
+    near = filed.join(never_broadcast(_marked_pixels(filed.drop("_grid"))), CELL).where(
+        "x >= least(x1, x2) AND x <= greatest(x1, x2)"
+        " AND y >= least(y1, y2) AND y <= greatest(y1, y2)"
+    )
+    # A pixel owns its west and south sides, and so only the corner between them.
+    passed = project(near, "*", aside=f"2 * {_whole_side(START, END, ('x', 'y'))}").where(
+        "abs(aside) < abs(x2 - x1) + abs(y2 - y1) OR aside = (x2 - x1) - (y2 - y1)"
+    )
+    stops = project(
+        passed,
+        OUTLINE,
+        **{name: _in_degrees(name) for name in EDGE},
+        stop=record({"x": _in_degrees("x"), "y": _in_degrees("y"), "exact": "true"}),
+    )
+    centred = {name: _centred(name) for name in EDGE}
+    return _led_through(project(edges, OUTLINE, "_grid", "_crosses", **centred), stops)
+
+
+def _marked_pixels(filed: DataFrame) -> DataFrame:
+    """Per cell, the pixels ``x, y`` of the ends and crossings of its edges.
+
+    Where doubles cannot tell in which pixel a crossing lies, all that it may lie in are marked.
+    """
+    others = filed.toDF(*CELL, *OTHER_EDGE)
+    pairs = filed.join(never_broadcast(others), CELL).where(
+        f"{boxes_touch()} AND {array(EDGE)} < {array(OTHER_EDGE)}"
     )
-    return math.floor(x1 + along * (x2 - x1) + _HALF), math.floor(y1 + along * (y2 - y1) + _HALF)
-
-
-def _passes_through(edge: Edge, pixel: Point) -> bool:
-    """Whether a point of the edge rounds to the pixel, which owns its west and south sides."""
-    enters, leaves = Fraction(0), Fraction(1)
-    for start, end, centre in zip(*edge, pixel):
-        if start != end:
-            low, high = sorted((centre + side - start) / (end - start) for side in (-_HALF, _HALF))
-            enters, leaves = max(enters, low), min(leaves, high)
-    middle = (enters + leaves) / 2
-    return enters <= leaves and all(
-        math.floor(start + middle * (end - start) + _HALF) == centre
-        for start, end, centre in zip(*edge, pixel)
+    sides = project(
+        pairs,
+        *CELL,
+        *EDGE,
+        at_start=f"double({_whole_side(OTHER_START, OTHER_END, START)})",
+        at_end=f"double({_whole_side(OTHER_START, OTHER_END, END)})",
+        at_other_start=f"double({_whole_side(START, END, OTHER_START)})",
+        at_other_end=f"double({_whole_side(START, END, OTHER_END)})",
     )
+
+    def possible(axis: str) -> Sql:
+        way = f"at_start / (at_start - at_end) * ({axis}2 - {axis}1)"
+        ends = (f"{axis}1 + floor({way} * (1 {sign} 1e-15) + 0.5D)" for sign in "-+")
+        return f"explode(sequence({', '.join(ends)}))"
+
+    crossing = sides.where("at_start * at_end < 0 AND at_other_start * at_other_end < 0")
+    crossings = project(crossing, *CELL, x=possible("x"), y=possible("y"))
+    return crossings.union(filed.selectExpr(*CELL, "stack(2, x1, y1, x2, y2)")).distinct()
+
+
+def _whole_side(a: Point, b: Point, c: Point) -> Sql:
+    """``plane.side`` of pixels, without rounding."""
+
+    def offset(point: Point, axis: int) -> Sql:
+        return f"cast({point[axis]} - {a[axis]} AS decimal(17, 0))"
+
+    return f"({offset(b, 0)} * {offset(c, 1)} - {offset(b, 1)} * {offset(c, 0)})"
+
+
+def _in_pixels(column: str) -> Sql:
+    return f"bigint(rint({column} / {_PIXEL[column[0]]}))"
+
+
+def _in_degrees(column: str) -> Sql:
+    return f"{column} * {_PIXEL[column[0]]}"
+
+
+def _centred(column: str) -> Sql:
+    return f"{_in_pixels(column)} * {_PIXEL[column[0]]}"

@@ -3,15 +3,14 @@
 import numpy as np
 import pyarrow as pa
 
-from tractwise.operators.outlines.audit import is_faulty, is_flat
 from tractwise.operators.outlines.batch import Outlines, meetings, run_ends
 
 
 def simplify_batch(coordinates: pa.Array, tolerances: pa.Array) -> pa.Array:
-    """Each outline without the vertices that its tolerance lets go."""
+    """Each outline without the vertices that its tolerance lets go; a null one lets none go."""
     outlines = Outlines.of(coordinates)
-    tolerance = tolerances.to_numpy()[outlines.outline]
-    keep = is_faulty(outlines)[outlines.outline]
+    tolerance = tolerances.to_numpy(zero_copy_only=False)[outlines.outline]
+    keep = np.isnan(tolerance)
     keep[np.concatenate(run_ends(outlines.ring))] = True
     changed = np.unique(outlines.outline[~keep])
     while len(changed):
@@ -40,7 +39,7 @@ def _needed_for_validity(outlines: Outlines, keep: np.ndarray, vertices: np.ndar
     xy, starts, dropped = outlines.xy, vertices[keep[vertices]], vertices[~keep[vertices]]
     shortcut, distance = _deviations(xy, keep, dropped)
     ring = outlines.ring[dropped]
-    in_flat_ring = is_flat(outlines, starts)[ring]
+    in_flat_ring = _is_flat(outlines, starts)[ring]
     ends = outlines.edge_ends(starts)
     edge, other, proper = meetings(xy[starts], xy[ends], outlines.outline[starts])
     empty = starts[(xy[starts] == xy[ends]).all(axis=1)]
@@ -51,6 +50,15 @@ def _needed_for_validity(outlines: Outlines, keep: np.ndarray, vertices: np.ndar
     ])
 
 
+def _is_flat(outlines: Outlines, vertices: np.ndarray) -> np.ndarray:
+    """Per ring, whether fewer than three distinct points are among the ascending ``vertices``."""
+    for _ in range(2):
+        first, last = run_ends(outlines.ring[vertices])
+        leader = np.repeat(vertices[first], last - first + 1)
+        vertices = vertices[(outlines.xy[vertices] != outlines.xy[leader]).any(axis=1)]
+    return np.bincount(outlines.ring[vertices], minlength=len(outlines.outline_of_ring)) == 0
+
+
 def _deviations(
     xy: np.ndarray, keep: np.ndarray, dropped: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
