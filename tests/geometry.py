@@ -67,7 +67,10 @@ def position(point, edges: list) -> str:
 def crossings(polygons: list) -> list:
     """The points where two edges meet at an end of neither."""
     found = []
-    for (a, b), (c, d) in combinations(edges_of(polygons), 2):
+    boxes = [(*map(min, a, b), *map(max, a, b)) for a, b in edges_of(polygons, float)]
+    for ((a, b), one), ((c, d), other) in combinations(zip(edges_of(polygons), boxes), 2):
+        if one[0] > other[2] or one[1] > other[3] or other[0] > one[2] or other[1] > one[3]:
+            continue
         if turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0:
             t = turn(c, d, a) / (turn(c, d, a) - turn(c, d, b))
             found.append((a[0] + t * (b[0] - a[0]), a[1] + t * (b[1] - a[1])))

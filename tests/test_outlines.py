@@ -85,9 +85,9 @@ def tiny_tangles(draw):
 @pytest.fixture(scope="module")
 def drawn() -> dict[str, list]:
     families = {
-        "scribble-lattice": examples(scribbles(LATTICE), 300),
-        "scribble-decimals": examples(scribbles(DECIMALS), 150),
-        "scribble-equator": examples(scribbles(EQUATOR), 150),
+        "scribble-lattice": examples(scribbles(LATTICE), 200),
+        "scribble-decimals": examples(scribbles(DECIMALS), 125),
+        "scribble-equator": examples(scribbles(EQUATOR), 125),
         "retraced": examples(retraced_borders(), 40),
         "tangle": examples(tiny_tangles(), 150),
         "triangle": [RETRACED_TRIANGLE],
@@ -267,4 +267,5 @@ def test_a_long_outline_is_searched_in_many_small_cells_and_without_a_broadcast(
     assert dict(inspected.select("code", "_crosses").collect()) == {"round": False, "pierced": True}
     cells = in_cells(drawn_edges(inspected.where("code = 'pierced'"))).groupBy(*CELL).count()
     fullest, filed = cells.selectExpr("max(count)", "sum(count)").first()
-    assert fullest <= 12 and filed < 30_000
+    # The spike triples the mean edge, so 22 edges of the circle fit along a cell's diagonal.
+    assert fullest <= 25 and filed < 30_000

@@ -62,6 +62,12 @@ def staged(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def measured_staged(frame: DataFrame, /, **figures: Sql) -> tuple[DataFrame, dict[str, Any]]:
+    """``staged``, with the row count and the named aggregates taken in the same pass."""
+    frame, observation = observed(frame, **figures)
+    return staged(frame), observation.get
+
+
 def staged_all(*frames: DataFrame) -> list[DataFrame]:
     """``staged`` for several independent tables at the same time."""
     _shared_folder(frames[0].sparkSession)

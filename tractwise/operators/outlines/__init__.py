@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tractwise.functions.geo import COORDINATES_TYPE, multi_polygon, vertices_of
 from tractwise.functions.plane import side
 from tractwise.functions.sql import Sql, any_of, array, identifier, literal
-from tractwise.operators.outlines.audit import FAULTS, IS_FAULTY, inspect
+from tractwise.operators.outlines.audit import FAULTS, IS_FAULTY, Inspection, inspect
 from tractwise.operators.outlines.contacts import EDGE, OUTLINE
 from tractwise.operators.outlines.noding import moved_vertices, noded_edges
 from tractwise.operators.outlines.simplify import simplify_batch
@@ -70,9 +70,14 @@ def repaired(shapes: DataFrame, tolerance: float = 0.0) -> DataFrame:
     The status is ``absent``, ``valid``, ``repaired``, or ``failed`` for an outline that encloses
     nothing and is left as it was. With a ``tolerance``, the result is also ``simplified``.
     """
+    inspection = inspect(shapes)
+    if inspection.any_faulty:
+        drawn = _redrawn(inspection, IS_FAULTY)
+    else:
+        drawn = project(inspection.outlines, "*", _redrawn=f"cast(NULL AS {COORDINATES_TYPE})")
     has_ground = "array_size(_redrawn) > 0"
     mended = project(
-        _redrawn(shapes, IS_FAULTY),
+        drawn,
         *_attributes(shapes),
         geometria=multi_polygon(f"IF({has_ground}, _redrawn, geometria.coordinates)"),
         repair_status="CASE WHEN geometria IS NULL THEN 'absent' WHEN _redrawn IS NULL THEN 'valid'"
@@ -86,7 +91,7 @@ def repaired(shapes: DataFrame, tolerance: float = 0.0) -> DataFrame:
 def with_area(shapes: DataFrame) -> DataFrame:
     """Add ``area_deg2``, the plane area of the points inside each outline."""
     return project(
-        _redrawn(shapes, _IS_INTRICATE),
+        _redrawn(inspect(shapes), _IS_INTRICATE),
         *map(identifier, shapes.columns),
         area_deg2=f"abs({_signed_area(_ORIENTED)})",
     )
@@ -95,19 +100,19 @@ def with_area(shapes: DataFrame) -> DataFrame:
 def oriented(shapes: DataFrame) -> DataFrame:
     """Draw each outline with its ground on one side: the left if ``signed_deg2`` is positive."""
     return project(
-        _redrawn(shapes, _IS_INTRICATE),
+        _redrawn(inspect(shapes), _IS_INTRICATE),
         *_attributes(shapes),
         geometria=multi_polygon(_ORIENTED),
         signed_deg2=_signed_area(_ORIENTED),
     )
 
 
-def _redrawn(shapes: DataFrame, wanted: Sql) -> DataFrame:
+def _redrawn(inspection: Inspection, wanted: Sql) -> DataFrame:
     """Add ``_redrawn``: simple rings around the ground of the wanted outlines, else null.
 
     The others pass by all joins.
     """
-    outlines, contacts = inspect(shapes)
+    outlines, contacts, _ = inspection
     chosen = outlines.where(wanted)
     edges = project(noded_edges(chosen, contacts), OUTLINE, edge=array(EDGE))
     gathered = aggregate(

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 
 from tractwise.functions.plane import Point, same_point
 from tractwise.functions.sql import Sql
-from tractwise.operators.lineage import observed, staged
+from tractwise.operators.lineage import measured_staged
 from tractwise.operators.outlines.contacts import OUTLINE, contacts, grid_of
 from tractwise.operators.relational import aggregate, project
 
 FAULTS = ("open_rings", "repeated_vertices", "flat_rings", "crosses")
-IS_FAULTY = "(_crosses OR _open_rings + _repeated_vertices + _flat_rings > 0)"
+_HAS_RING_FAULT = "_open_rings + _repeated_vertices + _flat_rings > 0"
+IS_FAULTY = f"(_crosses OR {_HAS_RING_FAULT})"
 
-# With no more contacts than this, the outlines that have one, a number and two flags, are broadcast.
+# Up to this many contacts, a number and two flags for each outline that has one are broadcast.
 _BROADCAST_CONTACTS = 500_000
 
 _RINGS = "flatten(geometria.coordinates)"
@@ -26,17 +27,18 @@ class Inspection(NamedTuple):
     """The shapes with their number and grid, ``_`` and each of the ``FAULTS``, and ``_touches``."""
     contacts: DataFrame
     """Their edges that cross or touch."""
+    any_faulty: bool
 
 
 def inspect(shapes: DataFrame) -> Inspection:
     """Number the shapes and find their faults. While few have contacts, none is shuffled whole."""
-    numbered = staged(_with_ring_faults(shapes))
-    found, observation = observed(contacts(numbered))
-    found = staged(found)
+    counted = _with_ring_faults(shapes)
+    numbered, rings = measured_staged(counted, faulty=f"count_if({_HAS_RING_FAULT})")
+    found, edges = measured_staged(contacts(numbered), faulty="count_if(crosses)")
     flags = aggregate(found, [OUTLINE], _crosses="max(crosses)", _touches="max(stop.exact)")
-    flags = flags.hint("broadcast" if observation.get["rows"] <= _BROADCAST_CONTACTS else "merge")
+    flags = flags.hint("broadcast" if edges["rows"] <= _BROADCAST_CONTACTS else "merge")
     outlines = numbered.join(flags, OUTLINE, "left").fillna(False, ["_crosses", "_touches"])
-    return Inspection(outlines, found)
+    return Inspection(outlines, found, rings["faulty"] + edges["faulty"] > 0)
 
 
 def _with_ring_faults(shapes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tractwise.functions.geo import vertices_of
 from tractwise.functions.plane import Point, same_point
 from tractwise.functions.sql import Sql, array, record
-from tractwise.operators.lineage import staged
+from tractwise.operators.lineage import measured_staged
 from tractwise.operators.outlines.contacts import (
     CELL,
     EDGE,
@@ -40,7 +40,10 @@ def noded_edges(outlines: DataFrame, contacts: DataFrame) -> DataFrame:
     border that is retraced through other vertices then cancels, instead of crossing all along.
     """
     stops = contacts.where("stop IS NOT NULL").drop("crosses")
-    split = staged(_led_through(drawn_edges(outlines, "_crosses"), stops))
+    pieces = _led_through(drawn_edges(outlines, "_crosses"), stops)
+    split, found = measured_staged(pieces, tangled="count_if(_crosses)")
+    if not found["tangled"]:
+        return split
     return union_all([split.where("NOT _crosses"), _snap_rounded(split.where("_crosses"))])
 
 
@@ -67,7 +70,7 @@ def _led_through(edges: DataFrame, stops: DataFrame) -> DataFrame:
     )
     eastward, northward = "stop.x * sign(x2 - x1)", "stop.y * sign(y2 - y1)"
     progress = (
-        f"IF(abs(x2 - x1) >= abs(y2 - y1),"
+        "IF(abs(x2 - x1) >= abs(y2 - y1),"
         f" array({eastward}, {northward}), array({northward}, {eastward}))"
     )
     in_order = (
