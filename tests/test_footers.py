@@ -1,0 +1,41 @@
+"""Small lookup tables are told from large ones by their footers, and spare schools a shuffle."""
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests.support import keyed
+from tests.test_geocoding import address, school
+from tractwise.plans.schools.locations import geocoded_schools
+from tractwise.sources.footers import is_small
+from tractwise.sources.tables import Tables, empty_table
+
+
+def test_a_file_counts_with_its_unpacked_texts_and_all_its_rows(spark, tmp_path):
+    def table(name: str, keys: list[str]):
+        path = tmp_path / f"{name} keys.parquet"
+        pq.write_table(pa.table({"key": keys}), path, compression="zstd", write_statistics=False)
+        assert path.stat().st_size < 10_000
+        return spark.read.schema("key string").parquet(str(path))
+
+    assert is_small(table("few", ["a", "b"]), max_bytes=10_000)
+    assert not is_small(table("long", ["a" * 50_000]), max_bytes=10_000)
+    assert not is_small(table("many", ["a"] * 50_000), max_bytes=10_000)
+    assert is_small(empty_table(spark, "geocode_cache"), max_bytes=0)
+
+
+def test_schools_are_shuffled_only_for_a_large_cache_and_get_the_same_points(spark, inputs):
+    def located():
+        schools = geocoded_schools(Tables(spark, inputs.path))
+        plan = schools._jdf.queryExecution().sparkPlan().toString()
+        found = keyed(schools, "co_entidade")
+        points = {key: (row["origin"], row["latitude"]) for key, row in found.items()}
+        return plan.count("BroadcastHashJoin"), points
+
+    inputs.add("school_census", [school(*item) for item in enumerate(["a", "b", "c"])])
+    inputs.add("known_coordinates", [{"co_entidade": "0", "latitude": -7.0, "longitude": -35.0}])
+    inputs.add("geocode_cache", [{"endereco_completo": address("b"), "latitude": -8.0}])
+    expected = {"0": ("known", -7.0), "1": ("cache", -8.0), "2": ("pending", None)}
+    assert located() == (2, expected)
+    for number in range(40):
+        inputs.add("geocode_cache", [{"endereco_completo": address(str(number))}])
+    assert located() == (1, expected)

@@ -12,6 +12,7 @@ from tractwise.operators.geocoding import ADDRESS, Geocoder, Pace, ReplyStore, g
 from tractwise.operators.relational import aggregate, last_per_key, lookup, project, union_all
 from tractwise.plans.schools.addresses import postal_entries
 from tractwise.plans.schools.eligibility import eligible_schools
+from tractwise.sources.footers import is_small
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
 from tractwise.territory import NORTHEAST, Region
@@ -42,9 +43,11 @@ def with_coordinates(schools: DataFrame, known: DataFrame, cache: DataFrame) ->
 
     A known latitude wins; then the last reply for exactly that address, even a failed one. A
     school with neither is ``pending``. Both coordinates always come from the same row.
+
+    ``known`` and ``cache`` are Parquet tables. While they are small, no school is shuffled.
     """
-    by_id = project(last_per_key(known, ["co_entidade"]), "co_entidade", _known=_POINT)
-    by_address = project(last_per_key(cache, [ADDRESS]), ADDRESS, _cached=_POINT)
+    by_id = _last_points(known, "co_entidade", "_known")
+    by_address = _last_points(cache, ADDRESS, "_cached")
     addressed = project(schools, "*", **{ADDRESS: address_line(_ADDRESS_PARTS)})
     is_known = "_known.latitude IS NOT NULL"
     chosen = project(
@@ -58,6 +61,11 @@ def with_coordinates(schools: DataFrame, known: DataFrame, cache: DataFrame) ->
     return project(chosen, "*", located=is_valid_point())
 
 
+def _last_points(table: DataFrame, key: str, name: str) -> DataFrame:
+    points = project(last_per_key(table, [key]), key, **{name: _POINT})
+    return points.hint("broadcast") if is_small(table) else points
+
+
 def reply_store(warehouse: Warehouse) -> ReplyStore:
     """Where a warehouse keeps the replies of its geocoder."""
     return ReplyStore(warehouse.spark, *map(warehouse.path, (SAVED_REPLIES, FOLDED_REPLIES)))

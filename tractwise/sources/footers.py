@@ -1,0 +1,39 @@
+"""Tell from the footers of Parquet files, without a Spark job, whether a table is small."""
+
+from pyspark.sql import DataFrame
+
+_MAX_FILES = 32
+# What a row of a few numbers takes in a hash table, however tightly the file encodes it.
+_ROW_BYTES = 96
+
+
+def is_small(table: DataFrame, max_bytes: int = 16 << 20) -> bool:
+    """Whether a table, reduced to one row per text key and a few numbers, is fit to broadcast.
+
+    All its rows must come from Parquet files. Their uncompressed size holds every distinct text in
+    full, and each row is charged on top of that. A table of many files counts as large unseen.
+    """
+    files = table.inputFiles()
+    if len(files) > _MAX_FILES:
+        return False
+    spark = table.sparkSession
+    uri, path, input_file, reader = (
+        getattr(spark._jvm, name)
+        for name in (
+            "java.net.URI",
+            "org.apache.hadoop.fs.Path",
+            "org.apache.parquet.hadoop.util.HadoopInputFile",
+            "org.apache.parquet.hadoop.ParquetFileReader",
+        )
+    )
+    size = 0
+    for file in files:
+        footer = reader.open(input_file.fromPath(path(uri(file)), spark._jsc.hadoopConfiguration()))
+        try:
+            for group in footer.getRowGroups():
+                size += group.getTotalByteSize() + group.getRowCount() * _ROW_BYTES
+                if size > max_bytes:
+                    return False
+        finally:
+            footer.close()
+    return True
