@@ -1,7 +1,9 @@
 """Intermediate tables of corpus size, written to the cluster's shared checkpoint folder."""
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,11 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.max": 16,
 }
 
+# Per session, how many steps are being written, and its own setting from before the first of them.
+_writing: Counter[str] = Counter()
+_own_setting: dict[str, str] = {}
+_lock = Lock()
+
 
 def store(frame: DataFrame, path: str | None = None, large_rows: bool = False) -> DataFrame:
     """Compute a table once and return it as written, so that no lost executor can take it along.
@@ -45,10 +52,19 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free a step's shuffle files when it ends, not at some later garbage collection.
 
     Executors then need disk for the largest step of an operator instead of the sum of its steps.
+    Of steps in parallel threads, the last to end gives the session its own setting back.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    session = spark._jsparkSession.sessionUUID()
+    with _lock:
+        if not _writing[session]:
+            _own_setting[session] = spark.conf.get(_RELEASE_SHUFFLES)
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _writing[session] += 1
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _lock:
+            _writing[session] -= 1
+            if not _writing[session]:
+                del _writing[session]
+                spark.conf.set(_RELEASE_SHUFFLES, _own_setting.pop(session))
