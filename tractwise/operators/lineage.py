@@ -54,6 +54,12 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = 16 << 20) -> DataFrame
     return frame.hint("broadcast" if found["size"] <= max_bytes else "merge")
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to work on, if they come from fewer files than cores."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.hint("rebalance") if len(frame.inputFiles()) < cores else frame
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Compute a wide table once and keep it as Parquet, so that readers can prune columns."""
     spark = frame.sparkSession

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tractwise.functions.geo import COORDINATES_TYPE, multi_polygon, vertices_of
 from tractwise.functions.plane import side
-from tractwise.functions.sql import Sql, any_of, array, identifier, literal
+from tractwise.functions.sql import Sql, any_of, array, identifier
 from tractwise.operators.outlines.audit import FAULTS, IS_FAULTY, Inspection, inspect
 from tractwise.operators.outlines.contacts import EDGE, OUTLINE
 from tractwise.operators.outlines.noding import moved_vertices, noded_edges
@@ -64,7 +64,7 @@ def simplified(shapes: DataFrame, tolerance: float | str) -> DataFrame:
     return thinned.selectExpr(*_attributes(shapes), "geometria")
 
 
-def repaired(shapes: DataFrame, tolerance: float = 0.0) -> DataFrame:
+def repaired(shapes: DataFrame, tolerance: float | str = 0.0) -> DataFrame:
     """Redraw invalid outlines around the same ground, and tell what was done in ``repair_status``.
 
     The status is ``absent``, ``valid``, ``repaired``, or ``failed`` for an outline that encloses
@@ -85,7 +85,7 @@ def repaired(shapes: DataFrame, tolerance: float = 0.0) -> DataFrame:
     )
     if not tolerance:
         return mended
-    return _thinned(mended, f"IF(repair_status = 'failed', NULL, {literal(float(tolerance))})")
+    return _thinned(mended, f"IF(repair_status = 'failed', NULL, double({tolerance}))")
 
 
 def with_area(shapes: DataFrame) -> DataFrame:

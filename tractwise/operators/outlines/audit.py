@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tractwise.functions.plane import Point, same_point
 from tractwise.functions.sql import Sql
-from tractwise.operators.lineage import measured_staged
+from tractwise.operators.lineage import measured_staged, spread
 from tractwise.operators.outlines.contacts import OUTLINE, contacts, grid_of
 from tractwise.operators.relational import aggregate, project
 
@@ -31,8 +31,8 @@ class Inspection(NamedTuple):
 
 
 def inspect(shapes: DataFrame) -> Inspection:
-    """Number the shapes and find their faults. While few have contacts, none is shuffled whole."""
-    counted = _with_ring_faults(shapes)
+    """Number the shapes and find their faults. While few have contacts, no join shuffles them."""
+    counted = _with_ring_faults(spread(shapes))
     numbered, rings = measured_staged(counted, faulty=f"count_if({_HAS_RING_FAULT})")
     found, edges = measured_staged(contacts(numbered), faulty="count_if(crosses)")
     flags = aggregate(found, [OUTLINE], _crosses="max(crosses)", _touches="max(stop.exact)")

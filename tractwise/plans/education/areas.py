@@ -19,7 +19,7 @@ from tractwise.plans.education.metrics import (
     metric_inputs,
     with_measures,
 )
-from tractwise.plans.geography.layers import current_outlines
+from tractwise.plans.geography.layers import current_outlines, fit_for_maps
 from tractwise.plans.geography.placement import place_schools
 from tractwise.plans.schools.indicators import school_measures
 from tractwise.plans.schools.locations import geocoded_schools
@@ -53,7 +53,7 @@ class AreaInputs(NamedTuple):
     facts: DataFrame
     """Per school, where it is and all that the metrics need to know about it."""
     areas: DataFrame
-    """The current boundaries with their attributes."""
+    """The current boundaries with their attributes, as ``fit_for_maps`` leaves them."""
     members: DataFrame | None
     """Which school lies in which neighbourhood and tract, if those levels are wanted."""
 
@@ -69,25 +69,37 @@ def gather_inputs(
     boundaries: DataFrame,
     levels: Sequence[str],
     is_stored: bool = False,
+    for_maps: bool = True,
 ) -> AreaInputs:
-    """The inputs of some levels. They are staged only if schools have to be placed in outlines."""
+    """The inputs of some levels. Without ``for_maps``, the outlines stay as they are stored.
+
+    Schools are always placed in the stored outlines, so those for maps are drawn at the same time.
+    """
+
+    def drawn(areas: DataFrame) -> DataFrame:
+        return staged(fit_for_maps(areas, levels)) if for_maps else areas
+
     schools = school_facts(schools)
     outlines = partial(current_outlines, boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES)
     together = partial(run_together, schools.sparkSession)
     if list(levels) == [MUNICIPALITY]:
-        return AreaInputs(*together([lambda: with_measures(schools, measures), outlines]), None)
+        both = [lambda: checkpoint(with_measures(schools, measures)), lambda: drawn(outlines())]
+        return AreaInputs(*together(both), None)
     stored, areas = together(
         [lambda: schools if is_stored else checkpoint(schools), lambda: staged(outlines())]
     )
     by_location = areas.where(f"nivel != '{MUNICIPALITY}'").drop(*BOUNDARY_ATTRIBUTES)
-    facts, members = together([
+    inputs = together([
         lambda: checkpoint(with_measures(stored, measures)),
+        lambda: drawn(areas),
         lambda: checkpoint(place_schools(stored, by_location).select("co_entidade", *AREA_KEY)),
     ])
-    return AreaInputs(facts, areas, members)
+    return AreaInputs(*inputs)
 
 
-def inputs_from_tables(tables: Tables, warehouse: Warehouse, levels: Sequence[str]) -> AreaInputs:
+def inputs_from_tables(
+    tables: Tables, warehouse: Warehouse, levels: Sequence[str], for_maps: bool = True
+) -> AreaInputs:
     """``gather_inputs`` from the input tables."""
     sheets = tables.optional("indicator_sheets")
     # Municipalities group by declared code, and need boundaries only to draw them.
@@ -97,6 +109,7 @@ def inputs_from_tables(tables: Tables, warehouse: Warehouse, levels: Sequence[st
         [school_measures(sheets)],
         read("boundaries"),
         levels,
+        for_maps=for_maps,
     )
 
 
@@ -140,8 +153,9 @@ def placed_metrics(facts: DataFrame, members: DataFrame) -> DataFrame:
 
 def municipality_rows(facts: DataFrame, areas: DataFrame) -> DataFrame:
     """``declared_metrics`` with each municipality's outline, where there is one."""
-    outlines = never_broadcast(areas.selectExpr("cd_area", "geometria"))
-    return declared_metrics(facts).join(outlines, "cd_area", "left")
+    outlines = never_broadcast(areas.selectExpr("cd_area", "geometria", "repair_status"))
+    rows = declared_metrics(facts).join(outlines, "cd_area", "left")
+    return rows.fillna("absent", "repair_status")
 
 
 def placed_rows(facts: DataFrame, members: DataFrame, areas: DataFrame) -> DataFrame:
@@ -152,8 +166,9 @@ def placed_rows(facts: DataFrame, members: DataFrame, areas: DataFrame) -> DataF
         *AREA_KEY,
         *BOUNDARY_ATTRIBUTES,
         *METRICS,
-        "geometria",
         nome_area=f"coalesce({neighbourhood}, {usable_name('nm_mun')})",
         tem_bairro_oficial=f"{neighbourhood} IS NOT NULL",
         tipo_setor=labelled("cd_tipo", TRACT_TYPES, literal(OTHER_TRACT_TYPE)),
+        geometria="geometria",
+        repair_status="repair_status",
     )

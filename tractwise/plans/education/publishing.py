@@ -23,7 +23,7 @@ from tractwise.plans.education.areas import (
     placed_rows,
 )
 from tractwise.plans.education.metrics import MEANS, METRICS
-from tractwise.plans.geography.layers import OUTLINE_COUNTS, fit_for_maps
+from tractwise.plans.geography.layers import OUTLINE_COUNTS
 from tractwise.plans.geography.placement import report_placement
 from tractwise.session import run_together
 from tractwise.sources.tables import Tables
@@ -104,7 +104,7 @@ def load_level(
         rows = municipality_rows(inputs.facts, areas)
     else:
         rows = placed_rows(inputs.facts, inputs.members.where(f"nivel = '{level}'"), areas)
-    stored = warehouse.write(f"{folder}/{level}", fit_for_maps(rows, level), **OUTLINE_COUNTS)
+    stored = warehouse.write(f"{folder}/{level}", rows, **OUTLINE_COUNTS)
     updates = project(stored, *AREA_KEY, educacao=education_block(), **_ROOT_FIELDS[level])
     documents.upsert(level, updates, _RULES[level])
     return stored
@@ -188,7 +188,8 @@ def education_blocks(
     Returns one row per area and field, read back from the export. Null metrics are left out.
     """
     tables, warehouse = Tables(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    facts, _, members = inputs_from_tables(tables, warehouse, [NEIGHBOURHOOD, TRACT])
+    levels = [NEIGHBOURHOOD, TRACT]
+    facts, _, members = inputs_from_tables(tables, warehouse, levels, for_maps=False)
     metrics = union_all(
         [declared_metrics(facts).selectExpr(*AREA_KEY, *METRICS), placed_metrics(facts, members)]
     )

@@ -20,7 +20,7 @@ from tractwise.plans.area_documents import AreaDocuments
 from tractwise.plans.education.areas import MEMBERS, AreaInputs, declared_members, school_facts
 from tractwise.plans.education.metrics import with_measures
 from tractwise.plans.education.publishing import load_level, publish_education_areas
-from tractwise.plans.geography.layers import current_outlines, stored_index
+from tractwise.plans.geography.layers import current_outlines, fit_for_maps, stored_index
 from tractwise.plans.geography.placement import BELONGS
 from tractwise.plans.ingest.outputs import USABLE, report_rejected
 from tractwise.plans.ingest.school_census import SCHOOL_CENSUS_FILES, scan_archives
@@ -176,7 +176,7 @@ def _refresh_areas(
     boundaries = lookup(tables.read("boundaries"), touched, AREA_KEY, "left_semi")
     facts, outlines = staged_all(
         with_measures(schools, [measures]),
-        current_outlines(boundaries, LEVELS, "uf", *BOUNDARY_ATTRIBUTES),
+        fit_for_maps(current_outlines(boundaries, LEVELS, "uf", *BOUNDARY_ATTRIBUTES), LEVELS),
     )
     documents = AreaDocuments(tables, warehouse)
 

@@ -82,15 +82,16 @@ def stored_index(boundaries: DataFrame, levels: Sequence[str], warehouse: Wareho
     return index
 
 
-def fit_for_maps(areas: DataFrame, level: str) -> DataFrame:
-    """Repair ``geometria`` and simplify it as far as the level allows, as a GeoJSON struct."""
-    return repaired(areas, MAP_TOLERANCES.get(level, 0.0))
+def fit_for_maps(areas: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Repair ``geometria`` and simplify it as far as each area's level allows, as GeoJSON."""
+    tolerances = {level: MAP_TOLERANCES[level] for level in levels if level in MAP_TOLERANCES}
+    return repaired(areas, labelled("nivel", tolerances) if tolerances else 0.0)
 
 
 def write_map_outlines(boundaries: DataFrame, level: str, warehouse: Warehouse) -> DataFrame:
     """Write the outline, fit for maps, of each area of a level that has one."""
     outlines = current_outlines(boundaries, [level]).where("geometria IS NOT NULL")
-    drawn = fit_for_maps(outlines.selectExpr("cd_area", "geometria"), level)
+    drawn = fit_for_maps(outlines.selectExpr(*AREA_KEY, "geometria"), [level]).drop("nivel")
     return warehouse.write(f"gold/outlines/{level}", drawn, repaired=OUTLINE_COUNTS["repaired"])
 
 
