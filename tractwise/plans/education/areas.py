@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tractwise.functions.arithmetic import exact_mean
 from tractwise.functions.geo import point_or_null
 from tractwise.functions.parsing import whole
-from tractwise.functions.sql import labelled, literal
+from tractwise.functions.sql import is_in, labelled, literal
 from tractwise.functions.text import usable_name
 from tractwise.operators.lineage import checkpoint, staged
 from tractwise.operators.relational import never_broadcast, project
@@ -20,9 +20,10 @@ from tractwise.plans.education.metrics import (
     with_measures,
 )
 from tractwise.plans.geography.layers import current_outlines, fit_for_maps
-from tractwise.plans.geography.placement import place_schools
+from tractwise.plans.geography.placement import store_placement
 from tractwise.plans.schools.indicators import school_measures
 from tractwise.plans.schools.locations import geocoded_schools
+from tractwise.report import Report
 from tractwise.session import run_together
 from tractwise.sources.schemas import BOUNDARY_ATTRIBUTES
 from tractwise.sources.tables import Tables
@@ -68,33 +69,40 @@ def gather_inputs(
     measures: Sequence[DataFrame],
     boundaries: DataFrame,
     levels: Sequence[str],
+    report: Report,
     is_stored: bool = False,
     for_maps: bool = True,
 ) -> AreaInputs:
     """The inputs of some levels. Without ``for_maps``, the outlines stay as they are stored.
 
     Schools are always placed in the stored outlines, so those for maps are drawn at the same time.
+    How many schools could be placed goes to the report.
     """
-
-    def drawn(areas: DataFrame) -> DataFrame:
-        return staged(fit_for_maps(areas, levels)) if for_maps else areas
-
     schools = school_facts(schools)
-    outlines = partial(current_outlines, boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES)
+    outlines = current_outlines(boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES)
+    by_location = [level for level in levels if level != MUNICIPALITY]
     together = partial(run_together, schools.sparkSession)
-    if list(levels) == [MUNICIPALITY]:
-        both = [lambda: checkpoint(with_measures(schools, measures)), lambda: drawn(outlines())]
-        return AreaInputs(*together(both), None)
-    stored, areas = together(
-        [lambda: schools if is_stored else checkpoint(schools), lambda: staged(outlines())]
-    )
-    by_location = areas.where(f"nivel != '{MUNICIPALITY}'").drop(*BOUNDARY_ATTRIBUTES)
-    inputs = together([
-        lambda: checkpoint(with_measures(stored, measures)),
-        lambda: drawn(areas),
-        lambda: checkpoint(place_schools(stored, by_location).select("co_entidade", *AREA_KEY)),
-    ])
-    return AreaInputs(*inputs)
+
+    def drawn() -> DataFrame:
+        return staged(fit_for_maps(outlines, levels)) if for_maps else outlines
+
+    def as_members(placed: DataFrame) -> DataFrame:
+        return checkpoint(placed.select("co_entidade", *AREA_KEY))
+
+    def facts_and_members() -> Sequence[DataFrame | None]:
+        if not by_location:
+            return checkpoint(with_measures(schools, measures)), None
+        wanted = outlines.where(is_in("nivel", by_location)).drop(*BOUNDARY_ATTRIBUTES)
+        stored, areas = together(
+            [lambda: schools if is_stored else checkpoint(schools), partial(staged, wanted)]
+        )
+        return together([
+            lambda: checkpoint(with_measures(stored, measures)),
+            partial(store_placement, stored, areas, by_location, report, as_members),
+        ])
+
+    areas, (facts, members) = together([drawn, facts_and_members])
+    return AreaInputs(facts, areas, members)
 
 
 def inputs_from_tables(
@@ -109,6 +117,7 @@ def inputs_from_tables(
         [school_measures(sheets)],
         read("boundaries"),
         levels,
+        warehouse.report,
         for_maps=for_maps,
     )
 

@@ -24,7 +24,6 @@ from tractwise.plans.education.areas import (
 )
 from tractwise.plans.education.metrics import MEANS, METRICS
 from tractwise.plans.geography.layers import OUTLINE_COUNTS
-from tractwise.plans.geography.placement import report_placement
 from tractwise.session import run_together
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -113,12 +112,8 @@ def load_level(
 def publish_level(
     level: str, inputs: AreaInputs, warehouse: Warehouse, documents: AreaDocuments
 ) -> DataFrame:
-    """``load_level`` for all schools, with a report on how many of them could be placed."""
-    actions = [partial(load_level, level, inputs, warehouse, documents, "gold/education")]
-    if level != MUNICIPALITY:
-        members = inputs.members.where(f"nivel = '{level}'")
-        actions.append(partial(report_placement, warehouse.report, level, inputs.facts, members))
-    return run_together(warehouse.spark, actions)[0]
+    """``load_level`` for all schools."""
+    return load_level(level, inputs, warehouse, documents, "gold/education")
 
 
 def education_overview(documents: AreaDocuments) -> DataFrame:

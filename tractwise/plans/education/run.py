@@ -133,6 +133,7 @@ class EducationRun:
             [self._records(), results.selectExpr("co_entidade AS id_escola", "inse_valor")],
             as_boundaries(layers),
             self.levels,
+            self.warehouse.report,
             is_stored=True,
         )
 
