@@ -46,9 +46,11 @@ def with_coordinates(schools: DataFrame, known: DataFrame, cache: DataFrame) ->
     by_id = project(last_per_key(known, ["co_entidade"]), "co_entidade", _known=_POINT)
     by_address = project(last_per_key(cache, [ADDRESS]), ADDRESS, _cached=_POINT)
     addressed = project(schools, "*", **{ADDRESS: address_line(_ADDRESS_PARTS)})
+    # Ids are unique, so each task hashes an even share of the points and sorts no wide row.
+    with_known = addressed.join(by_id.hint("shuffle_hash"), "co_entidade", "left")
     is_known = "_known.latitude IS NOT NULL"
     chosen = project(
-        lookup(addressed.join(by_id, "co_entidade", "left"), by_address, [ADDRESS]),
+        lookup(with_known, by_address, [ADDRESS]),
         "* EXCEPT (_known, _cached)",
         origin=f"CASE WHEN {is_known} THEN 'known' WHEN _cached IS NULL THEN 'pending'"
         " ELSE 'cache' END",
