@@ -24,6 +24,7 @@ from tractwise.plans.quality.acceptance import (
     NotAccepted,
     run_acceptance,
 )
+from tractwise.plans.socioeconomic.refresh import apply_corrections, landed_corrections
 from tractwise.plans.socioeconomic.run import run_socioeconomic
 from tractwise.report import StageFailed, log
 from tractwise.session import build_session
@@ -72,6 +73,12 @@ def _deliver(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace
     apply_delivery(landed_delivery(tables, warehouse, args.after_file), tables, warehouse)
 
 
+def _correct(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    tables = Tables(spark, args.data)
+    corrections = landed_corrections(tables, warehouse, args.after_file)
+    apply_corrections(corrections, tables, warehouse, args.max_lost_figures)
+
+
 def _education(spark: SparkSession, warehouse: Warehouse, args: argparse.Namespace) -> None:
     region = Region(args.region, tuple(args.states))
     education_full_run(spark, args.data, warehouse, args.stages, region, **_school_options(args))
@@ -147,8 +154,11 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("ingest", _ingest, "ingest the downloads in the --data folder in place", True)
     sub.add_argument("listing", help="CSV file of file_id, file_path, kind, nivel, dataset and uf")
 
-    sub = command("deliver", _deliver, "carry landed census archives into a published store")
-    sub.add_argument("--after-file", type=int, metavar="FILE_ID", help="skip the files up to this")
+    deliver = command("deliver", _deliver, "carry landed census archives into a published store")
+    correct = command("correct", _correct, "carry landed census themes into a published store")
+    correct.add_argument("--max-lost-figures", type=int, help="refuse to turn more into null")
+    for sub in (deliver, correct):
+        sub.add_argument("--after-file", type=int, metavar="FILE_ID", help="skip files up to this")
 
     load = command("load", _load, "build a whole store from landed files alone", True)
     education = command("education", _education, "from archives to school and area documents", True)

@@ -41,6 +41,11 @@ def _by_first_header(branches: Mapping[str, Sql], default: Sql) -> Sql:
     return f"CASE {cases} ELSE {default} END"
 
 
+def scan_themes(files: DataFrame) -> DataFrame:
+    """The records of some census-theme archives, and a row for each archive that is unusable."""
+    return scan_csv_cells(files, _KEY_HEADERS)
+
+
 def keyed_records(scanned: DataFrame, region: Region = NORTHEAST) -> DataFrame:
     """Give each record its ``cd_area``, whatever its file calls it, and the mark ``regional``."""
     in_region = {
@@ -70,7 +75,7 @@ def ingest_themes(
     require_known("theme", themes or (), DOWNLOADED_THEMES)
     choices = {"kind": ["census_theme"], "nivel": levels, "dataset": themes}
     chosen = all_of(is_in(column, names) for column, names in choices.items() if names)
-    scanned = scan_csv_cells(current_files(landed, chosen), _KEY_HEADERS)
+    scanned = scan_themes(current_files(landed, chosen))
     records = keyed_records(scanned, region)
     kept = records.where("regional").drop("regional")
     tables = {

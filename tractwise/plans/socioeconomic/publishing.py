@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractwise.functions.geo import SHAPE_TYPE
 from tractwise.functions.nested import camel_case
 from tractwise.functions.sql import Sql, literal, record
 from tractwise.operators.lineage import checkpoint
@@ -73,19 +74,30 @@ def publish_level(
     write = partial(write_profiles, level, profiles, warehouse)
     if level == MUNICIPALITY:
         stored = write()
-        documents.upsert(level, _as_updates(level, stored), _RULES[level])
+        load_profiles(level, stored, None, documents)
         return stored
 
     draw = partial(write_map_outlines, level_boundaries(tables, warehouse, level), level, warehouse)
     stored, outlines = run_together(warehouse.spark, [write, draw])
-    updates = _as_updates(level, stored).join(never_broadcast(outlines), "cd_area", "left")
     undrawn = stored.join(outlines, "cd_area", "left_anti")
-    load = partial(documents.upsert, level, updates, _RULES[level])
+    load = partial(load_profiles, level, stored, outlines, documents)
     _, without_geometry = run_together(warehouse.spark, [load, undrawn.count])
     warehouse.report.record(profile_table(level), without_geometry=without_geometry)
     return stored
 
 
+def load_profiles(
+    level: str, profiles: DataFrame, outlines: DataFrame | None, documents: AreaDocuments
+) -> None:
+    """Upsert some profiles of a level. An area that is not in ``outlines`` keeps its geometry."""
+    updates = _as_updates(level, profiles)
+    if outlines is None:
+        updates = project(updates, "*", geometria=f"cast(NULL AS {SHAPE_TYPE})")
+    else:
+        updates = updates.join(never_broadcast(outlines), "cd_area", "left")
+    documents.upsert(level, updates, _RULES[level])
+
+
 def profile_table(level: str) -> str:
     """The name of a level's indicator table in the warehouse."""
     return f"gold/socioeconomic/{level}"
