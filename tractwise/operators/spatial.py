@@ -25,7 +25,7 @@ from tractwise.functions.geo import (
     vertices_of,
 )
 from tractwise.functions.sql import Sql, array, literal
-from tractwise.operators.lineage import broadcast_if_small, measured_checkpoint
+from tractwise.operators.lineage import broadcast_if_small, checkpoint
 from tractwise.operators.relational import aggregate, lookup, never_broadcast, project
 
 SPOT = ("longitude", "latitude")
@@ -38,8 +38,6 @@ _GRIDS = (2.0**-9, 2.0**-6, 2.0**-3, 1.0)
 _CELLS_ACROSS = 4
 _CELL = ["_column", "_row", "_grid"]
 _SPOTS_PER_KEY = 10_000
-# Up to this many pairs of a spot and a box, three numbers per area need no measuring of their own.
-_FEW_PAIRS = 300_000
 
 _EXTENT = ("geometria", "vertices", *BOX_COLUMNS)
 
@@ -137,7 +135,9 @@ def spots_in_areas(points: DataFrame, areas: DataFrame, include_edges: bool = Fa
     covers holes, exclaves and self-crossing rings. One exactly on an edge needs ``include_edges``.
     """
     edges = _spots_with_edges(points, areas, reach_degrees=0.0)
-    return contained(edges, [*SPOT, *area_attributes(areas)], include_edges)
+    # A spot has one band and salt per area, so its edges are counted where the join left them.
+    pair = ["_band", "_salt", *SPOT, *area_attributes(areas)]
+    return contained(edges, pair, include_edges).drop("_band", "_salt")
 
 
 def contained(edges: DataFrame, pair: Sequence[str], include_edges: bool) -> DataFrame:
@@ -228,12 +228,13 @@ def _spots_with_edges(points: DataFrame, areas: DataFrame, reach_degrees: float)
     )
     boxes = drawn.drop("geometria", "row_no")
     boxes = _widened(boxes, reach_degrees) if reach_degrees else project(boxes, "*", _turn="0")
-    spots = points.select(*SPOT).distinct()
-    pairs, found = measured_checkpoint(points_in_boxes(spots, boxes).drop(*BOX_COLUMNS))
+    pairs = checkpoint(points_in_boxes(points.select(*SPOT).distinct(), boxes).drop(*BOX_COLUMNS))
     bands = "ceil(least(max(vertices) / 4, sqrt(max(vertices) * count(*)) / 2))"
-    salts = f"ceil(count(*) / {bands} / {_SPOTS_PER_KEY})"
-    cuts = aggregate(pairs, ["_area"], _bands=bands, _salts=salts)
-    cuts = F.broadcast(cuts) if found["rows"] <= _FEW_PAIRS else broadcast_if_small(cuts)
+    cuts = broadcast_if_small(
+        aggregate(
+            pairs, ["_area"], _bands=bands, _salts=f"ceil(count(*) / {bands} / {_SPOTS_PER_KEY})"
+        )
+    )
     reach = literal(reach_degrees)
     probes = project(
         pairs.join(cuts, "_area"),
