@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.functions.sql import Sql, is_in, literal
 from tractwise.operators.relational import project
-from tractwise.plans.ingest.outputs import POSITION, report_rejected, source_table_writes
+from tractwise.plans.ingest.outputs import (
+    POSITION,
+    cells_as_struct,
+    report_rejected,
+    source_table_writes,
+)
 from tractwise.plans.schools.eligibility import PUBLIC_NETWORKS
 from tractwise.session import run_together
 from tractwise.sources.landing import FILE_ORDER, current_files
-from tractwise.sources.schemas import SHEET_COLUMNS
+from tractwise.sources.schemas import SHEET_COLUMNS, text_columns
 from tractwise.sources.sheets import scan_sheets
 from tractwise.sources.tables import Tables
 from tractwise.sources.warehouse import Warehouse
@@ -74,14 +79,24 @@ def ingest_workbooks(
 
 
 def as_indicator_sheets(rows: DataFrame) -> DataFrame:
-    """Ingested rows in the layout of the ``indicator_sheets`` table."""
+    """Ingested rows in the layout of the ``indicator_sheets`` table.
+
+    A sheet lacks most measures, and looking one up would pass all its cells in vain. So the
+    measures are picked in one pass. The few descriptive columns, which readers filter on, are not.
+    """
     headers = {column: re.sub(r"^c(?=\d)", "", column) for column in SHEET_COLUMNS}
-    cells = {
-        column: f"coalesce(cells[{literal(header.upper())}], cells[{literal(header)}])"
-        for column, header in headers.items()
-        if column != "co_entidade"
-    }
-    return project(rows, "co_entidade", row_no=FILE_ORDER, fonte="dataset", **cells)
+    del headers["co_entidade"]
+    cells, spellings = {}, {}
+    for column, header in headers.items():
+        if re.match(_DESCRIPTIVE_HEADER, header.upper()):
+            cells[column] = f"coalesce(cells[{literal(header.upper())}], cells[{literal(header)}])"
+        else:
+            spellings |= {f"upper_{column}": header.upper(), column: header}
+            cells[column] = f"coalesce(measures.upper_{column}, measures.{column})"
+    # The cast renames the fields, which Spark could not tell apart by their case.
+    measures = f"cast({cells_as_struct(spellings.values())} AS struct<{text_columns(spellings)}>)"
+    picked = project(rows, "*", measures=measures)
+    return project(picked, "co_entidade", row_no=FILE_ORDER, fonte="dataset", **cells)
 
 
 def indicator_workbook_ingest(

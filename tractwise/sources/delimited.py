@@ -11,6 +11,7 @@ import io
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import IO
 
 import numpy as np
@@ -113,6 +114,7 @@ def _blocks(stream: IO[bytes]) -> Iterator[tuple[bytes, np.ndarray]]:
     """Texts of whole records, with the offsets between those.
 
     The next block is inflated while this one is cut and sent, since all other tasks wait for both.
+    A file of one block needs no thread for that.
     """
 
     def read(size: int) -> tuple[bytes, bool]:
@@ -121,11 +123,11 @@ def _blocks(stream: IO[bytes]) -> Iterator[tuple[bytes, np.ndarray]]:
 
     text, more = b"", True
     with ThreadPoolExecutor(1) as reader:
-        coming = reader.submit(read, BLOCK_BYTES)
+        coming = partial(read, BLOCK_BYTES)
         while more:
-            block, more = coming.result()
+            block, more = coming()
             if more:
-                coming = reader.submit(read, max(BLOCK_BYTES, len(text)))
+                coming = reader.submit(read, max(BLOCK_BYTES, len(text))).result
             text += block
             bounds = np.append(0, index(text).ends)
             if not more and text[bounds[-1] :].strip(b"\r\n"):

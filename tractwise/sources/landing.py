@@ -30,6 +30,8 @@ FILE_ORDER = "struct(file_id, record_no)"
 
 _TASKS_PER_SCAN_PARTITION = 4
 _STAGED_BYTES_PER_TASK = 1 << 20
+# A reader skips the pages whose least and greatest value rule out its filter.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 1_000}
 # ``is_part`` marks the rows of a file that may have records beside a problem.
 _EVERY_ROW = (
     f"file_id bigint, {text_columns(FILE_COLUMNS[1:])},"
@@ -79,6 +81,14 @@ def cut(files: DataFrame, columns: str, split: Callable[[File], Iterator[Columns
     return pieces.repartition(_tasks(files), "file_id", "record_no")
 
 
+def by_label(pieces: DataFrame) -> DataFrame:
+    """Order each task's pieces so that the ``settled`` records of a level and dataset lie together.
+
+    Each of the many tables that are written from one scan then reads little but its own records.
+    """
+    return pieces.sortWithinPartitions("nivel", "dataset")
+
+
 def parse_in_tasks(pieces: DataFrame, columns: str, parse: Callable[[File], Columns]) -> DataFrame:
     """The records, with a ``record_no`` and the declared ``columns``, that ``parse`` finds."""
     layout = StructType.fromDDL(f"{_EVERY_ROW}, {columns}")
@@ -101,7 +111,7 @@ def settled(parsed: DataFrame) -> DataFrame:
     spark = parsed.sparkSession
     parsed, observation = observed(parsed, damaged_parts="count(IF(is_part, problem, NULL))")
     parsed, path = parsed.drop("is_part"), scratch_path(spark, "records")
-    parsed.write.parquet(path)
+    parsed.write.options(**_SHORT_PAGES).parquet(path)
     # Many tables are written from the records, and a small load should not shatter them.
     rows = spark.read.schema(parsed.schema).parquet(path)
     rows = rows.coalesce(2 + folders.size(spark, path) // _STAGED_BYTES_PER_TASK)

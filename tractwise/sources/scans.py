@@ -17,7 +17,15 @@ from tractwise.sources import delimited, json_arrays, shapefiles
 from tractwise.sources.archives import UnusableFile, find_member, verify
 from tractwise.sources.byte_ranges import File, open_bytes
 from tractwise.sources.delimited import CellTests
-from tractwise.sources.landing import FILE_COLUMNS, Columns, cut, parse_in_tasks, settled, spread
+from tractwise.sources.landing import (
+    FILE_COLUMNS,
+    Columns,
+    by_label,
+    cut,
+    parse_in_tasks,
+    settled,
+    spread,
+)
 from tractwise.sources.projections import SYSTEM_TYPE, parse_system
 from tractwise.sources.spans import in_spans
 
@@ -65,7 +73,7 @@ def scan_csv_cells(files: DataFrame, key_columns: Sequence[str]) -> DataFrame:
                 raise UnusableFile("no_key")
             yield piece
 
-    return settled(delimited.parse_cells(cut(files, delimited.PIECE_COLUMNS, split)))
+    return settled(delimited.parse_cells(by_label(cut(files, delimited.PIECE_COLUMNS, split))))
 
 
 def scan_shapefiles(files: DataFrame, with_system: bool = False) -> DataFrame:

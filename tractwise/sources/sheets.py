@@ -18,7 +18,7 @@ from tractwise.functions.parsing import NOT_OFFERED
 from tractwise.operators.lineage import checkpoint
 from tractwise.operators.relational import aggregate, never_broadcast, project
 from tractwise.sources.byte_ranges import File, open_bytes
-from tractwise.sources.landing import Columns, cut, parse_in_tasks, settled
+from tractwise.sources.landing import Columns, by_label, cut, parse_in_tasks, settled
 from tractwise.sources.workbooks import Fragment, open_workbook, sheet_fragments, string_fragments
 
 # A piece without a header holds shared strings.
@@ -99,7 +99,7 @@ def _scan(
         return shape(spelled(dict(json.loads(piece["header"]))), below)
 
     pieces = _with_strings(checkpoint(cut(files, _PIECE_COLUMNS, split)))
-    return settled(parse_in_tasks(pieces, "cells map<string, string>", parse))
+    return settled(parse_in_tasks(by_label(pieces), "cells map<string, string>", parse))
 
 
 def _with_strings(pieces: DataFrame) -> DataFrame:
