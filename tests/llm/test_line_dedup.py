@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from itertools import combinations
 
 import duckdb
 import pytest
@@ -222,3 +223,23 @@ def test_a_common_phrase_makes_few_unrelated_lines_candidates(spark):
     sketched = sketched.selectExpr("*", f"{Likeness().radius()} AS radius")
     pairs = sketched.alias("a").join(sketched.alias("b"), "view").where("a.line < b.line")
     assert pairs.where(Likeness().may_link()).count() < 0.01 * pairs.count()
+
+
+def test_every_candidate_is_made_once_however_many_buckets_its_lines_share(spark, monkeypatch):
+    rng = random.Random(9)
+    buckets = {line: rng.sample(range(12), 4) for line in range(60)}
+    roots = {line: rng.choice([0, 0, 1, line]) for line in buckets}
+    members = frame(
+        spark,
+        "line long, root long, bucket long, copies long, chars int, radius int,"
+        " simhash0 long, simhash1 long, simhash2 long",
+        [(n, roots[n], bucket, 20, 50, 30, 0, 0, 0) for n in buckets for bucket in buckets[n]],
+    )
+    monkeypatch.setattr(line_links, "_TILE_LINES", 8)
+    monkeypatch.setattr(type(members), "distinct", lambda rows: rows)
+    made = line_links._pairs_still_apart(members, Likeness())
+    assert sorted(made.select("earlier", "later").collect()) == [
+        (a, b)
+        for a, b in combinations(buckets, 2)
+        if roots[a] != roots[b] and set(buckets[a]) & set(buckets[b])
+    ]
