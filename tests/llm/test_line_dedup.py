@@ -12,7 +12,7 @@ from tests.llm.texts import ODD_ROWS, documents, groups_of, prose, unordered, wi
 from tests.support import frame
 from tractwise.llm import joins, line_links
 from tractwise.llm.bit_votes import bundled, count_votes, majorities, pool_votes
-from tractwise.llm.edit_distance import within_edits
+from tractwise.llm.edit_distance import character_counts, fewest_edits, within_edits
 from tractwise.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tractwise.llm.line_links import Likeness
 from tractwise.llm.line_sketches import Blocking, sketches
@@ -237,9 +237,28 @@ def test_every_candidate_is_made_once_however_many_buckets_its_lines_share(spark
     )
     monkeypatch.setattr(line_links, "_TILE_LINES", 8)
     monkeypatch.setattr(type(members), "distinct", lambda rows: rows)
-    made = line_links._pairs_still_apart(members, Likeness())
+    texts = frame(spark, "line long, counts array<int>", [(line, [50]) for line in buckets])
+    made = line_links._pairs_still_apart(members, texts, Likeness())
     assert sorted(made.select("earlier", "later").collect()) == [
         (a, b)
         for a, b in combinations(buckets, 2)
         if roots[a] != roots[b] and set(buckets[a]) & set(buckets[b])
     ]
+
+
+def test_character_counts_never_overstate_an_edit_distance(spark):
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("abz09 éö漢😀", k=rng.randint(0, 12))) for _ in range(20)]
+    pairs = [*combinations(texts, 2), ("aaaa 1", "bbbb 2"), ("ab", "abé漢😀")]
+    fewest = fewest_edits(character_counts("a"), character_counts("b"))
+    bounds = [n for (n,) in frame(spark, "a string, b string", pairs).selectExpr(fewest).collect()]
+    assert all(n <= edit_distance(*pair) for n, pair in zip(bounds, pairs, strict=True))
+    assert bounds[-2:] == [5, 3]
+
+
+def test_lines_of_unlike_characters_are_spared_the_edit_check(spark, monkeypatch):
+    # Made-up lines of one length and the same words, and so with the same sketch of words.
+    rows = [(1, "aaa " * 30 + "bbb"), (2, "bbb " * 30 + "aaa")]
+    check = "boolean(raise_error(concat(text_a, text_b)))"
+    monkeypatch.setattr(line_links, "within_edits", lambda *_: check)
+    assert repeated_lines(documents(spark, rows)).isEmpty()
