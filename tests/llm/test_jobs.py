@@ -93,7 +93,7 @@ def test_secret_spans(run, texts):
     expected = []
     for text in texts:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for (kind, pattern), least in zip(patterns, (6, 20, 24))
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least

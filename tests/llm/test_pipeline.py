@@ -81,7 +81,7 @@ def sha256(text: str) -> str:
         (
             jobs.report_secrets,
             f"token={'ab' * 12}",
-            {"n_assign": 1, "n_access": 0, "base_sha256": sha256("assign:6:30,hex:6:30")},
+            {"n_assign": 1, "n_access": 0, "base_sha256": sha256("assign:0:30,hex:6:30")},
         ),
     ],
     ids=range(4),
