@@ -64,6 +64,11 @@ def school_facts(schools: DataFrame) -> DataFrame:
     return schools.selectExpr("co_entidade", *_WHEREABOUTS, *metric_inputs(schools))
 
 
+def described_outlines(boundaries: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """The current boundaries of some levels, with all their attributes."""
+    return current_outlines(boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES)
+
+
 def gather_inputs(
     schools: DataFrame,
     measures: Sequence[DataFrame],
@@ -72,18 +77,21 @@ def gather_inputs(
     report: Report,
     is_stored: bool = False,
     for_maps: bool = True,
+    map_areas: DataFrame | None = None,
 ) -> AreaInputs:
     """The inputs of some levels. Without ``for_maps``, the outlines stay as they are stored.
 
-    Schools are always placed in the stored outlines, so those for maps are drawn at the same time.
-    How many schools could be placed goes to the report.
+    Schools are always placed in the stored outlines, so those for maps are drawn at the same time,
+    unless they are given as ``map_areas``. How many schools could be placed goes to the report.
     """
     schools = school_facts(schools)
-    outlines = current_outlines(boundaries, levels, "uf", *BOUNDARY_ATTRIBUTES)
+    outlines = described_outlines(boundaries, levels)
     by_location = [level for level in levels if level != MUNICIPALITY]
     together = partial(run_together, schools.sparkSession)
 
     def drawn() -> DataFrame:
+        if map_areas is not None:
+            return map_areas
         return staged(fit_for_maps(outlines, levels)) if for_maps else outlines
 
     def as_members(placed: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """The whole education side, from downloaded archives to published school and area documents."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tractwise.operators.geocoding import Geocoder, Pace
+from tractwise.operators.lineage import staged
 from tractwise.operators.relational import last_per_key, union_all
 from tractwise.plans.area_documents import AreaDocuments
-from tractwise.plans.education.areas import AreaInputs, gather_inputs
+from tractwise.plans.education.areas import AreaInputs, described_outlines, gather_inputs
 from tractwise.plans.education.publishing import education_overview, publish_level
+from tractwise.plans.geography.layers import fit_for_maps
 from tractwise.plans.ingest.boundaries import as_boundaries, ingest_boundaries, layer_table
 from tractwise.plans.ingest.indicator_sheets import as_indicator_sheets, ingest_workbooks
 from tractwise.plans.ingest.outputs import POSITION
@@ -74,6 +76,7 @@ class EducationRun:
     region: Region
     levels: list[str]
     unpacked_census: str | None = None
+    map_areas: DataFrame | None = field(default=None, init=False)
 
     @cached_property
     def documents(self) -> AreaDocuments:
@@ -119,6 +122,11 @@ class EducationRun:
         """Write the map layers that are not complete yet."""
         ingest_boundaries(self.tables.read("landed_files"), self.warehouse)
 
+    def draw_areas(self) -> None:
+        """Fit the outlines for maps ahead of the area stages, so that others can share them."""
+        outlines = described_outlines(self._layers(), self.levels)
+        self.map_areas = staged(fit_for_maps(outlines, self.levels))
+
     def areas(self, level: str) -> None:
         """Write and publish the metrics of one level."""
         publish_level(level, self._area_inputs, self.warehouse, self.documents)
@@ -126,17 +134,21 @@ class EducationRun:
     @cached_property
     def _area_inputs(self) -> AreaInputs:
         """Gathered by the first area stage, for all that this run includes."""
-        layers = union_all(self.warehouse.read(layer_table(level)) for level in self.levels)
         results = self._from_sheets(indicators.SCHOOL_RESULTS, indicators.school_results)
         return gather_inputs(
             self.warehouse.read(locations.GEOCODED_SCHOOLS),
             [self._records(), results.selectExpr("co_entidade AS id_escola", "inse_valor")],
-            as_boundaries(layers),
+            self._layers(),
             self.levels,
             self.warehouse.report,
             is_stored=True,
+            map_areas=self.map_areas,
         )
 
+    def _layers(self) -> DataFrame:
+        layers = (self.warehouse.read(layer_table(level)) for level in self.levels)
+        return as_boundaries(union_all(layers))
+
     def _records(self) -> DataFrame:
         return self._from_sheets(indicators.INDICATOR_RECORDS, indicators.indicator_records)
 

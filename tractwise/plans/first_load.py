@@ -45,11 +45,12 @@ def initial_load(
         run.indicators()
     with stage("boundaries"):
         run.boundaries()
+        run.draw_areas()
     with stage("postal_codes"):
         streets = ingest_postal_codes(tables.read("landed_files"), warehouse)
     with stage("geocoding"):
         run.locate_schools(geocoder or PostalCodeGeocoder(project(streets, "*", row_no="0L")), pace)
-    load_census(tables, warehouse, region=region, enforce_gate=False)
+    load_census(tables, warehouse, region=region, enforce_gate=False, map_areas=run.map_areas)
     with stage("schools"):
         run.load_schools()
     for name, level in AREA_STAGES.items():

@@ -68,7 +68,12 @@ def socioeconomic_block(level: str, columns: Iterable[str]) -> Sql:
 
 
 def publish_level(
-    level: str, profiles: DataFrame, tables: Tables, warehouse: Warehouse, documents: AreaDocuments
+    level: str,
+    profiles: DataFrame,
+    tables: Tables,
+    warehouse: Warehouse,
+    documents: AreaDocuments,
+    map_areas: DataFrame | None = None,
 ) -> DataFrame:
     """Write one level's profiles, check them, load them, and return them as stored."""
     write = partial(write_profiles, level, profiles, warehouse)
@@ -77,7 +82,8 @@ def publish_level(
         load_profiles(level, stored, None, documents)
         return stored
 
-    draw = partial(write_map_outlines, level_boundaries(tables, warehouse, level), level, warehouse)
+    boundaries = level_boundaries(tables, warehouse, level)
+    draw = partial(write_map_outlines, boundaries, level, warehouse, map_areas)
     stored, outlines = run_together(warehouse.spark, [write, draw])
     undrawn = stored.join(outlines, "cd_area", "left_anti")
     load = partial(load_profiles, level, stored, outlines, documents)
@@ -191,12 +197,15 @@ def socioeconomic_by_tract(
 
 
 def publish_levels(
-    profiles: Mapping[str, DataFrame], tables: Tables, warehouse: Warehouse
+    profiles: Mapping[str, DataFrame],
+    tables: Tables,
+    warehouse: Warehouse,
+    map_areas: DataFrame | None = None,
 ) -> DataFrame:
     """Load the profiles of several levels side by side, and list all documents afterwards."""
     documents = AreaDocuments(tables, warehouse)
     loads = [
-        partial(publish_level, level, rows, tables, warehouse, documents)
+        partial(publish_level, level, rows, tables, warehouse, documents, map_areas)
         for level, rows in profiles.items()
     ]
     run_together(warehouse.spark, loads)

@@ -21,13 +21,15 @@ def load_census(
     region: Region = NORTHEAST,
     enforce_gate: bool = True,
     with_dwellings: bool = False,
+    map_areas: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest, compute and publish the chosen levels, and list the area documents afterwards.
 
     The municipal themes must pass the input gate before anything is published; without
     ``enforce_gate`` a failure is only reported. A stopped run can simply be started again.
     Readers have always had a null for the number of dwellings; ``with_dwellings`` fills it.
-    Without a ``boundaries`` table, the outlines come from the landed boundary files.
+    Without a ``boundaries`` table, the outlines come from the landed boundary files. A caller that
+    has fitted them for maps already hands them over as ``map_areas``.
     """
     report = warehouse.report
     with report.stage("ingest"):
@@ -42,7 +44,7 @@ def load_census(
     names = FORMULAS if with_dwellings else PROFILE
     profiles = {level: area_profiles(themes, [level], names, region) for level in levels}
     with report.stage("publishing"):
-        return publish_levels(profiles, tables, warehouse)
+        return publish_levels(profiles, tables, warehouse, map_areas)
 
 
 def run_socioeconomic(
