@@ -12,7 +12,14 @@ from tests.llm.texts import ODD_ROWS, documents, groups_of, prose, unordered, wi
 from tests.support import frame
 from tractwise.llm import joins, line_links
 from tractwise.llm.bit_votes import bundled, count_votes, majorities, pool_votes
-from tractwise.llm.edit_distance import character_counts, fewest_edits, within_edits
+from tractwise.llm.edit_distance import (
+    _excerpts_within,
+    _gap_by_gap,
+    _word_by_word,
+    character_counts,
+    fewest_edits,
+    within_edits,
+)
 from tractwise.llm.line_dedup import drop_repeated_lines, repeated_lines
 from tractwise.llm.line_links import Likeness
 from tractwise.llm.line_sketches import Blocking, sketches
@@ -262,3 +269,54 @@ def test_lines_of_unlike_characters_are_spared_the_edit_check(spark, monkeypatch
     check = "boolean(raise_error(concat(text_a, text_b)))"
     monkeypatch.setattr(line_links, "within_edits", lambda *_: check)
     assert repeated_lines(documents(spark, rows)).isEmpty()
+
+
+def test_a_pair_that_failed_the_edit_check_is_not_checked_again(spark, monkeypatch):
+    # Made-up lines with the same words and characters, in opposite order.
+    rows = [(1, NOTICE), (2, " ".join(reversed(NOTICE.split())))]
+    checks = iter([within_edits, lambda *_: "boolean(raise_error(concat(text_a, text_b)))"])
+    monkeypatch.setattr(line_links, "within_edits", lambda *texts: next(checks)(*texts))
+    assert repeated_lines(documents(spark, rows)).isEmpty()
+
+
+def test_inserted_and_deleted_words_need_no_comparison_of_characters(spark):
+    words = prose(12, 60).split()
+    edited = ["new", *words[:20], *words[22:40], "two", "more", *words[40:-1]]
+    table = frame(spark, "a string, b string", [(" ".join(words), " ".join(edited))])
+    check = within_edits("a", "b", "int(len(a) / 5)")
+    assert table.selectExpr(check.replace("levenshtein(", "hash(raise_error(a), ")).first()[0]
+
+
+def test_the_bounds_on_an_edit_distance_hold_for_any_texts(spark):
+    # Made-up texts, edited at random.
+    rng, cases = random.Random(11), []
+    for _ in range(300):
+        a = b = "".join(rng.choices("abé😀  ", k=rng.choice([0, 3, 40, 300])))
+        for _ in range(rng.randint(0, 8)):
+            at = rng.randrange(len(b) + 1)
+            new = "".join(rng.choices("abc ", k=rng.choice([0, 1, 5, 80])))
+            b = b[:at] + new + b[at + rng.choice([0, 1, 5, 80]) :]
+        cases.append((a, b, edit_distance(a, b)))
+    holds = [
+        f"{_word_by_word('a', 'b')} >= distance",
+        f"{_gap_by_gap('a', 'b', '1000')} >= distance",
+        _excerpts_within("a", "b", "distance"),
+        within_edits("a", "b", "distance"),
+        f"distance = 0 OR NOT {within_edits('a', 'b', 'distance - 1')}",
+    ]
+    table = frame(spark, "a string, b string, distance int", cases)
+    assert all(map(all, table.selectExpr(*holds).collect()))
+
+
+def test_excerpts_rule_out_lines_whose_shared_passage_has_moved_too_far(spark):
+    pairs = [(f"{prose(n, 25)} {NOTICE}", f"{NOTICE} {prose(n + 1, 25)}") for n in range(20, 30)]
+    possible = _excerpts_within("a", "b", "int(len(a) / 5)")
+    assert frame(spark, "a string, b string", pairs).where(possible).isEmpty()
+
+
+def test_gaps_confirm_edited_copies_of_a_line_that_repeats_one_phrase(spark):
+    line = " ".join([prose(13, 7)] * 200)
+    edited = with_typos(line, 0.003, random.Random(12))[:-300]
+    table = frame(spark, "a string, b string", [(line, edited), (edited, line)])
+    allowed = len(line) // 5
+    assert table.where(f"{_gap_by_gap('a', 'b', str(allowed))} > {allowed}").isEmpty()
